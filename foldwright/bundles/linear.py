@@ -1,0 +1,89 @@
+"""Fitting the linear model of one small bundle, inside the task that holds its features."""
+
+import numpy as np
+import pandas as pd
+
+from foldwright.models.vocabulary import MIN_COMMON_COUNT
+
+MAX_NEWTON_STEPS = 50
+MAX_SOLVER_STEPS = 500
+TOLERANCE = 1e-6
+
+
+def design_matrix(numbers: np.ndarray, texts: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """An intercept, standardised numbers and one-hot texts, with statistics from the ``fitted`` rows.
+
+    Both inputs have one row per feature; the result has one row per record.
+    """
+    numbers = numbers[~np.isnan(numbers[:, fitted]).all(axis=1)]
+    filled = np.where(np.isnan(numbers), np.nanmedian(numbers[:, fitted], axis=1, keepdims=True), numbers)
+    filled = filled[np.ptp(filled[:, fitted], axis=1) > 0]
+    known = filled[:, fitted]
+    scaled = (filled - known.mean(axis=1, keepdims=True)) / known.std(axis=1, keepdims=True)
+    intercept = np.ones((1, numbers.shape[1]))
+    blocks = [intercept, np.nan_to_num(scaled, posinf=0, neginf=0), *(_one_hot(column, fitted) for column in texts)]
+    return np.vstack(blocks).T
+
+
+def _one_hot(column: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    codes, categories = pd.factorize(column, sort=True)
+    counts = np.bincount(codes[fitted] + 1, minlength=len(categories) + 1)[1:]
+    if not counts.any():
+        return np.empty((0, len(column)))
+    codes = np.where(codes < 0, counts.argmax(), codes)
+    counts = np.bincount(codes[fitted], minlength=len(categories))
+    is_rare = (counts > 0) & (counts < MIN_COMMON_COUNT)
+    return np.vstack([codes == np.flatnonzero(counts >= MIN_COMMON_COUNT)[:, None], is_rare[codes]])
+
+
+def fit_ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients with a penalty of strength 1 on all but the intercept."""
+    gram = design.T @ design + np.diag(_penalised(design))
+    return np.linalg.solve(gram, design.T @ targets)
+
+
+def fit_logistic(design: np.ndarray, labels: np.ndarray, class_count: int) -> np.ndarray:
+    """Logistic coefficients, one column per class, by truncated Newton steps; penalty as in ridge.
+
+    With two classes, a doubled penalty makes this the usual model with a single coefficient vector.
+    """
+    truth = labels[:, None] == np.arange(class_count)
+    penalty = _penalised(design)[:, None] * (2.0 if class_count == 2 else 1.0)
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = design @ weights
+        margins -= margins.max(axis=1, keepdims=True)
+        log_shares = margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
+        return (penalty * weights**2).sum() / 2 - log_shares[truth].sum(), np.exp(log_shares)
+
+    weights = np.zeros((design.shape[1], class_count))
+    loss, shares = evaluate(weights)
+    for _ in range(MAX_NEWTON_STEPS):
+        gradient = design.T @ (shares - truth) + penalty * weights
+        if np.abs(gradient).max() <= TOLERANCE * len(design):
+            break
+        step = _newton_step(design, shares, penalty, gradient)
+        while (trial := evaluate(weights + step))[0] > loss:
+            step /= 2
+        weights, (loss, shares) = weights + step, trial
+    return weights
+
+
+def _newton_step(design: np.ndarray, shares: np.ndarray, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve for the step by conjugate gradients, to a tenth of the gradient's length."""
+    step, residual, direction = np.zeros_like(gradient), -gradient, -gradient
+    start = size = np.vdot(residual, residual)
+    for _ in range(MAX_SOLVER_STEPS):
+        change = shares * (design @ direction)
+        curved = design.T @ (change - shares * change.sum(axis=1, keepdims=True)) + penalty * direction
+        length = size / np.vdot(direction, curved)
+        step, residual = step + length * direction, residual - length * curved
+        previous, size = size, np.vdot(residual, residual)
+        if size <= start / 100:
+            break
+        direction = residual + size / previous * direction
+    return step
+
+
+def _penalised(design: np.ndarray) -> np.ndarray:
+    return (np.arange(design.shape[1]) > 0).astype(float)

@@ -1,0 +1,145 @@
+"""Linear models and forests, trained by MLlib.
+
+Penalties are stated against the *summed* loss, so that they mean the same at any row count, and
+are translated here into MLlib's terms.
+"""
+
+import math
+from dataclasses import dataclass, replace
+
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+
+from foldwright.functions.sql import array, literal, quote
+from foldwright.models.training import Labels, ModelSizes
+from foldwright.models.vectors import NARROW_ONE_HOT, ONE_HOT, Packer
+from foldwright.operators.folds import DEFAULT_SEED
+from foldwright.operators.frames import project
+
+# Up to this many inputs, ridge regression is solved exactly from a single scan.
+MAX_NORMAL_EQUATION_WIDTH = 1024
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises ``c`` times the summed log loss plus half the squared coefficients.
+
+    If ``balanced``, rows are weighted so that every class counts equally.
+    """
+
+    name: str
+    c: float
+    max_iterations: int
+    balanced: bool = False
+    tolerance: float = 1e-12
+
+    layout = ONE_HOT
+
+    def within(self, sizes: ModelSizes) -> "Logistic":
+        return replace(self, tolerance=max(self.tolerance, sizes.tolerance))
+
+    def fit(self, matrix: DataFrame, labels: Labels) -> Model:
+        estimator = LogisticRegression(
+            family="binomial" if labels.class_count == 2 else "multinomial",
+            regParam=1 / (self.c * labels.row_count),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        if not self.balanced:
+            return estimator.fit(matrix)
+        weights = [labels.row_count / (labels.class_count * max(size, 1)) for size in labels.class_sizes]
+        weighted = matrix.selectExpr("*", f"{literal(weights)}[int(label)] AS weight")
+        return estimator.setWeightCol("weight").fit(weighted)
+
+
+@dataclass(frozen=True)
+class Ridge:
+    """Minimises the summed squared errors plus ``alpha`` times the squared coefficients."""
+
+    name: str
+    alpha: float
+    tolerance: float = 1e-12
+
+    layout = ONE_HOT
+
+    def within(self, sizes: ModelSizes) -> "Ridge":
+        return replace(self, tolerance=max(self.tolerance, sizes.tolerance))
+
+    def fit(self, matrix: DataFrame, labels: Labels) -> Model:
+        is_narrow = matrix.first().features.size <= MAX_NORMAL_EQUATION_WIDTH
+        # MLlib divides the penalty by the label's deviation: that of the population in its direct
+        # solver, and that of the sample in its iterative one.
+        deviation = labels.deviation * (1 if is_narrow else math.sqrt(1 + 1 / max(labels.row_count - 1, 1)))
+        return LinearRegression(
+            solver="normal" if is_narrow else "l-bfgs",
+            regParam=self.alpha * deviation / labels.row_count,
+            standardization=False,
+            maxIter=2000,
+            tol=self.tolerance,
+        ).fit(matrix)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Averaged trees that try a random subset of the inputs at each split.
+
+    Without ``resample``, every tree is grown on all rows.
+    """
+
+    name: str
+    trees: int
+    resample: bool
+    max_depth: int = 30
+    min_leaf_rows: int = 1
+    bins: int = 64
+    seed: int = DEFAULT_SEED
+
+    layout = NARROW_ONE_HOT
+
+    def within(self, sizes: ModelSizes) -> "Forest":
+        return replace(
+            self,
+            trees=min(self.trees, sizes.trees),
+            max_depth=min(self.max_depth, sizes.forest_depth),
+            bins=min(self.bins, sizes.bins),
+        )
+
+    def fit(self, matrix: DataFrame, labels: Labels) -> Model:
+        estimator = RandomForestClassifier if labels.class_count else RandomForestRegressor
+        return estimator(
+            numTrees=self.trees,
+            bootstrap=self.resample,
+            featureSubsetStrategy="sqrt" if labels.class_count else "onethird",
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
+            seed=self.seed,
+        ).fit(matrix)
+
+
+MllibLearner = Logistic | Ridge | Forest
+
+
+@dataclass(frozen=True)
+class MllibModel:
+    """A fitted MLlib model that reads packed vectors of the given layout."""
+
+    model: Model
+    layout: str
+    class_count: int
+
+    def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
+        return {f"_{self.layout}": packer.vectors(self.layout)}
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        scored = self.model.transform(rows.selectExpr("*", f"{quote(f'_{self.layout}')} AS features"))
+        if not self.class_count:
+            return project(scored, rows.columns, {output: "prediction"})
+        scored = scored.withColumn("probability", vector_to_array("probability"))
+        # MLlib's vector ends at the highest class that the training rows held.
+        shares = [f"coalesce(get(probability, {code}), 0D)" for code in range(self.class_count)]
+        return project(scored, rows.columns, {output: shares[1] if self.class_count == 2 else array(shares)})

@@ -1,0 +1,61 @@
+"""Summing fixed-size NumPy summaries over a table: ``treeAggregate`` for Arrow batches."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+# At most this many partial sums per key are gathered; more are first merged on the executors.
+MAX_GATHERED = 8
+FAN_IN = 32
+
+_SCHEMA = "key bigint, task bigint, partial binary"
+
+Summaries = Iterable[tuple[int, Any]]
+
+
+def sum_by_key(table: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Summaries]) -> dict[int, Any]:
+    """Add up the (key, summary) pairs of all batches of a table with at most that many partitions.
+
+    Sums are taken in task order, so they do not depend on which task finishes first.
+    """
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _add(pair for batch in batches if batch.num_rows for pair in summarise(batch))
+        yield from _encode(sums, TaskContext.get().partitionId()).to_batches()
+
+    def sum_group(group: pa.Table) -> pa.Table:
+        return _encode(_add(_decode(group)), group["parent"][0].as_py())
+
+    partials = table.mapInArrow(sum_task, _SCHEMA)
+    while partitions > MAX_GATHERED:
+        grouped = partials.selectExpr("*", f"task DIV {FAN_IN} AS parent").groupBy("key", "parent")
+        partials = grouped.applyInArrow(sum_group, _SCHEMA)
+        partitions = math.ceil(partitions / FAN_IN)
+    return _add(_decode(partials.toArrow()))
+
+
+def _add(summaries: Summaries) -> dict[int, Any]:
+    sums = {}
+    for key, summary in summaries:
+        sums[key] = sums[key] + summary if key in sums else summary
+    return sums
+
+
+def _encode(sums: dict[int, Any], task: int) -> pa.Table:
+    return pa.table(
+        {
+            "key": pa.array(list(sums), pa.int64()),
+            "task": pa.array([task] * len(sums), pa.int64()),
+            "partial": pa.array([pickle.dumps(summary) for summary in sums.values()], pa.binary()),
+        }
+    )
+
+
+def _decode(partials: pa.Table) -> Summaries:
+    rows = sorted(partials.to_pylist(), key=lambda row: row["task"])
+    return ((row["key"], pickle.loads(row["partial"])) for row in rows)

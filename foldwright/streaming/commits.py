@@ -1,0 +1,51 @@
+"""Exactly-once Parquet output for ``foreachBatch``.
+
+Spark may run a micro-batch again after a failure. Each attempt therefore writes to a folder of its
+own, and a batch counts only once a small marker names that folder. All tables of a batch become
+visible together, a batch that has a marker is not run again, and nothing is ever overwritten.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from foldwright.sources.files import Files
+
+# The batch number of data that was there before the stream.
+INITIAL_BATCH = -1
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._files = Files(spark)
+        self._folder = folder
+
+    def batches(self) -> list[int]:
+        names = self._files.names(f"{self._folder}/commits")
+        return sorted(int(name) for name in names if name.removeprefix("-").isdigit())
+
+    def commit(self, batch_id: int, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder and commit it, unless the batch is already committed."""
+        marker = f"{self._folder}/commits/{batch_id}"
+        if not self._files.exists(marker):
+            attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+            write(f"{self._folder}/data/{attempt}")
+            self._files.write_text(marker, attempt)
+
+    def folder_of(self, batch_id: int) -> str:
+        return f"{self._folder}/data/{self._files.read_text(f'{self._folder}/commits/{batch_id}')}"
+
+    def read(self, table: str, schema: str, batches: Sequence[int]) -> DataFrame:
+        """The rows that the given committed batches wrote to a table."""
+        return self._spark.read.schema(schema).parquet(*(f"{self.folder_of(batch)}/{table}" for batch in batches))
+
+    def writer(self, stream: DataFrame, process: Callable[[DataFrame, int, str], None]) -> DataStreamWriter:
+        """A writer that calls ``process(batch, batch_id, folder)`` until each batch is committed."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self.commit(batch_id, lambda folder: process(batch, batch_id, folder))
+
+        return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{self._folder}/checkpoint")

@@ -1,0 +1,58 @@
+"""A table with one row per key, updated by the batches of a ``CommitLog``."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from foldwright.operators.frames import aggregate
+from foldwright.streaming.commits import CommitLog
+
+SNAPSHOT_INTERVAL = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A batch writes only the rows it changes, and the latest version of a key wins.
+
+    Every ``snapshot_interval`` batches the whole table is written, so that reading it never needs
+    more than that many batches.
+    """
+
+    log: CommitLog
+    name: str
+    key: str
+    schema: str
+    snapshot_interval: int = SNAPSHOT_INTERVAL
+
+    def read(self) -> DataFrame:
+        return self._latest(self._versions())
+
+    def keys(self) -> DataFrame:
+        """The keys present, for semi and anti joins. A key may appear more than once."""
+        return self._versions().select(self.key)
+
+    def upsert(self, rows: DataFrame, batch_id: int, folder: str) -> None:
+        """Write new or replacement rows as part of a batch."""
+        versions = rows.selectExpr("*", f"{batch_id}L AS version")
+        if self._is_snapshot(batch_id):
+            versions = self._latest(self._versions().unionByName(versions)).selectExpr("*", f"{batch_id}L AS version")
+        versions.write.parquet(f"{folder}/{self.name}")
+
+    def merge(self, changes: DataFrame, combine: Mapping[str, str], batch_id: int, folder: str) -> None:
+        """Upsert one row per key, combined with the key's current row by the named aggregates."""
+        current = self._latest(self._versions().join(changes, self.key, "left_semi"))
+        measures = {name: f"{function}({name})" for name, function in combine.items()}
+        self.upsert(aggregate(current.unionByName(changes), [self.key], measures), batch_id, folder)
+
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id > 0 and batch_id % self.snapshot_interval == 0
+
+    def _versions(self) -> DataFrame:
+        batches = self.log.batches()
+        start = max((place for place, batch in enumerate(batches) if self._is_snapshot(batch)), default=0)
+        return self.log.read(self.name, f"{self.schema}, version bigint", batches[start:])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in (self.key, "version")]
+        return aggregate(versions, [self.key], {name: f"max_by({name}, version)" for name in values})
