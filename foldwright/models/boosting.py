@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwright.concurrency import map_together
 from foldwright.models.training import Labels, ModelSizes, TrainingSet
-from foldwright.models.trees import QuantileSketch, Sapling, Tree, TreeShape, histograms
+from foldwright.models.trees import Sapling, Tree, TreeShape, bin_edges, histograms, merge_sketches, quantile_sketch
 from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, as_lists
 from foldwright.operators.partial_sums import Summaries, sum_by_key
 from foldwright.schema import LABEL
@@ -74,7 +74,7 @@ class BoostedModel:
 def fit_boosting(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[BoostedModel]]:
     """Fit every learner on every training set. They share the finest binning that any asks for."""
     bins = max(learner.bins for learner in learners)
-    edges = map_together(sets[0].rows.sparkSession, lambda training: _bin_edges(training, bins), sets)
+    edges = map_together(sets[0].rows.sparkSession, lambda training: _fit_edges(training, bins), sets)
     runs = [[_Run(learner, set_no, training.labels) for learner in learners] for set_no, training in enumerate(sets)]
     all_runs = [run for set_runs in runs for run in set_runs]
 
@@ -142,14 +142,15 @@ class _Run:
         return BoostedModel(self.class_count, self.base, rounds)
 
 
-def _bin_edges(training: TrainingSet, bins: int) -> list[np.ndarray]:
+def _fit_edges(training: TrainingSet, bins: int) -> list[np.ndarray]:
     packer = training.packer
 
     def sketch(batch: pa.RecordBatch) -> Summaries:
         columns = packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T
-        yield 0, QuantileSketch.of(columns, _SKETCH_POINTS_PER_BIN * bins)
+        yield 0, quantile_sketch(columns, _SKETCH_POINTS_PER_BIN * bins)
 
-    return sum_by_key(training.rows.selectExpr(NUMBERS, ORDINALS), training.partitions, sketch)[0].bin_edges(bins)
+    sketches = sum_by_key(training.rows.selectExpr(NUMBERS, ORDINALS), training.partitions, sketch, merge_sketches)
+    return bin_edges(sketches[0], bins)
 
 
 def _bin_rows(training: TrainingSet, set_no: int, edges: list[np.ndarray]) -> DataFrame:

@@ -34,7 +34,7 @@ class Logistic:
     c: float
     max_iterations: int
     balanced: bool = False
-    tolerance: float = 1e-12
+    tolerance: float = 1e-10
 
     layout = ONE_HOT
 
@@ -62,7 +62,7 @@ class Ridge:
 
     name: str
     alpha: float
-    tolerance: float = 1e-12
+    tolerance: float = 1e-10
 
     layout = ONE_HOT
 

@@ -12,39 +12,37 @@ _GRADIENT, _HESSIAN, _ROWS = range(3)
 _MIN_HESSIAN = 1e-3
 _CELLS_PER_CHUNK = 2**16
 
-
-@dataclass(frozen=True)
-class QuantileSketch:
-    """Evenly spaced order statistics of every input; a fixed size, however many rows are merged."""
-
-    row_count: int
-    points: np.ndarray
-
-    @classmethod
-    def of(cls, columns: np.ndarray, size: int) -> "QuantileSketch":
-        row_count = columns.shape[1]
-        return cls(row_count, np.sort(columns, axis=1)[:, _midpoints(size, row_count).astype(int)])
-
-    def __add__(self, other: "QuantileSketch") -> "QuantileSketch":
-        size = self.points.shape[1]
-        row_count = self.row_count + other.row_count
-        weights = np.repeat([self.row_count / size, other.row_count / size], size)
-        merged = np.empty_like(self.points)
-        for index, points in enumerate(np.hstack([self.points, other.points])):
-            order = np.argsort(points, kind="stable")
-            merged[index] = points[order[np.searchsorted(np.cumsum(weights[order]), _midpoints(size, row_count))]]
-        return QuantileSketch(row_count, merged)
-
-    def bin_edges(self, bins: int) -> list[np.ndarray]:
-        """Per input, the inclusive upper ends of all bins but the last."""
-        edges = []
-        for points in self.points:
-            values = np.unique(points)
-            if len(values) <= bins:
-                edges.append(values[:-1] / 2 + values[1:] / 2)
-            else:
-                edges.append(np.unique(points[np.arange(1, bins) * len(points) // bins]))
-        return edges
+# A row count, and a fixed number of evenly spaced order statistics of every input.
+Sketch = tuple[int, np.ndarray]
+
+
+def quantile_sketch(columns: np.ndarray, size: int) -> Sketch:
+    row_count = columns.shape[1]
+    return row_count, np.sort(columns, axis=1)[:, _midpoints(size, row_count).astype(int)]
+
+
+def merge_sketches(*sketches: Sketch) -> Sketch:
+    row_counts, points = zip(*sketches)
+    size = points[0].shape[1]
+    weights = np.repeat(row_counts, size) / size
+    ranks = _midpoints(size, sum(row_counts))
+    merged = np.empty_like(points[0])
+    for index, values in enumerate(np.hstack(points)):
+        order = np.argsort(values, kind="stable")
+        merged[index] = values[order[np.searchsorted(np.cumsum(weights[order]), ranks)]]
+    return sum(row_counts), merged
+
+
+def bin_edges(sketch: Sketch, bins: int) -> list[np.ndarray]:
+    """Per input, the inclusive upper ends of all bins but the last."""
+    edges = []
+    for points in sketch[1]:
+        values = np.unique(points)
+        if len(values) <= bins:
+            edges.append(values[:-1] / 2 + values[1:] / 2)
+        else:
+            edges.append(np.unique(points[np.arange(1, bins) * len(points) // bins]))
+    return edges
 
 
 def _midpoints(size: int, row_count: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Summing fixed-size NumPy summaries over a table: ``treeAggregate`` for Arrow batches."""
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -18,31 +19,33 @@ _SCHEMA = "key bigint, task bigint, partial binary"
 Summaries = Iterable[tuple[int, Any]]
 
 
-def sum_by_key(table: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Summaries]) -> dict[int, Any]:
+def sum_by_key(
+    table: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Summaries], plus: Callable = operator.add
+) -> dict[int, Any]:
     """Add up the (key, summary) pairs of all batches of a table with at most that many partitions.
 
     Sums are taken in task order, so they do not depend on which task finishes first.
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _add(pair for batch in batches if batch.num_rows for pair in summarise(batch))
+        sums = _add((pair for batch in batches if batch.num_rows for pair in summarise(batch)), plus)
         yield from _encode(sums, TaskContext.get().partitionId()).to_batches()
 
     def sum_group(group: pa.Table) -> pa.Table:
-        return _encode(_add(_decode(group)), group["parent"][0].as_py())
+        return _encode(_add(_decode(group), plus), group["parent"][0].as_py())
 
     partials = table.mapInArrow(sum_task, _SCHEMA)
     while partitions > MAX_GATHERED:
         grouped = partials.selectExpr("*", f"task DIV {FAN_IN} AS parent").groupBy("key", "parent")
         partials = grouped.applyInArrow(sum_group, _SCHEMA)
         partitions = math.ceil(partitions / FAN_IN)
-    return _add(_decode(partials.toArrow()))
+    return _add(_decode(partials.toArrow()), plus)
 
 
-def _add(summaries: Summaries) -> dict[int, Any]:
+def _add(summaries: Summaries, plus: Callable) -> dict[int, Any]:
     sums = {}
     for key, summary in summaries:
-        sums[key] = sums[key] + summary if key in sums else summary
+        sums[key] = plus(sums[key], summary) if key in sums else summary
     return sums
 
 

@@ -5,9 +5,9 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.functions.sql import aliased, expressions
+from foldwright.functions.sql import aliased
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +41,6 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a table and evaluate SQL aggregates over it in the same pass."""
-    observation = Observation()
-    stored = materialize(table.observe(observation, *expressions(aliased(measures))))
-    return stored, observation.get
+    """Materialize a table and evaluate SQL aggregates over the stored copy."""
+    stored = materialize(table)
+    return stored, stored.selectExpr(*aliased(measures)).first().asDict()
