@@ -8,10 +8,12 @@ from foldwright.features.steps import Derive, LookUp, Step, named
 from foldwright.functions.numbers import finite
 from foldwright.functions.sql import aliased, literal, quote
 from foldwright.functions.text import prefix
-from foldwright.operators.lookup import FOUND, LookupTable, keyed_cells
+from foldwright.operators.lookup import LookupTable, keyed_cells
 
 STATISTICS = ("mean", "max", "min")
 
+_GROUPS = "_groups"
+
 
 def group_key(column: str, separator: str) -> str:
     return prefix(quote(column), literal(separator))
@@ -32,11 +34,16 @@ def group_fields(entry: str, value_names: Iterable[str]) -> dict[str, str]:
     return {"size": f"coalesce({entry}.size, 0)"} | {field: f"{entry}.{quote(field)}" for field in fields}
 
 
-def fit_group_features(table: DataFrame, keys: Mapping[str, str], values: Mapping[str, str]) -> Step:
-    """A step that adds ``<key>__size`` and ``<key>__<value>__<statistic>`` for each named key."""
+def fit_group_features(
+    table: DataFrame, keys: Mapping[str, str], values: Mapping[str, str]
+) -> tuple[Step, dict[str, str]]:
+    """A step that looks up each named key's group, and expressions over its output.
+
+    Those are the key itself, ``<key>__size`` and ``<key>__<value>__<statistic>``.
+    """
     if not keys:
-        return Derive({})
+        return Derive({}), {}
     columns = {}
-    for key_no, name in enumerate(keys):
-        columns |= named(name, group_fields(f"{FOUND}[{key_no}]", values))
-    return LookUp(fit_group_table(table, list(keys.values()), values), list(keys.values()), columns)
+    for key_no, (name, key) in enumerate(keys.items()):
+        columns |= {name: key} | named(name, group_fields(f"{_GROUPS}[{key_no}]", values))
+    return LookUp(fit_group_table(table, list(keys.values()), values), list(keys.values()), _GROUPS), columns

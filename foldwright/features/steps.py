@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from foldwright.operators.frames import project, with_columns
 from foldwright.operators.lookup import FOUND, LookupTable, found, keyed_cells
-from foldwright.schema import BOOKKEEPING
+from foldwright.schema import bookkeeping_columns
+
+_COUNTS = "_counts"
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,6 @@ def row_local(features: Features) -> dict[str, str]:
     return {name: feature for name, feature in features.items() if isinstance(feature, str)}
 
 
-def counted(features: Features) -> Features:
-    return {name: feature for name, feature in features.items() if isinstance(feature, CountOf)}
-
-
 @dataclass(frozen=True)
 class Derive:
     """Adds or replaces columns."""
@@ -51,19 +49,19 @@ class Select:
     columns: dict[str, str]
 
     def transform(self, table: DataFrame) -> DataFrame:
-        return project(table, [name for name in table.columns if name in BOOKKEEPING], self.columns)
+        return project(table, bookkeeping_columns(table), self.columns)
 
 
 @dataclass(frozen=True)
 class LookUp:
-    """Adds columns computed from the entries that a row's keys find."""
+    """Adds one array column with the entries that a row's keys find. Later steps read from it."""
 
     table: LookupTable
     keys: list[str]
-    columns: dict[str, str]
+    column: str
 
     def transform(self, table: DataFrame) -> DataFrame:
-        return with_columns(self.table.attach(table, self.keys), self.columns).drop(FOUND)
+        return self.table.attach(table, self.keys).withColumnRenamed(FOUND, self.column)
 
 
 Step = Derive | Select | LookUp
@@ -83,16 +81,14 @@ class FeatureModel:
         return reduce(lambda rows, step: step.transform(rows), self.steps, table)
 
 
-def fit_counts(table: DataFrame, features: Features) -> Step:
-    """A step that adds the features, counting all their keys in one aggregation.
+def fit_counts(table: DataFrame, features: Features) -> tuple[Step, dict[str, str]]:
+    """A step that looks up all counted keys, and the features as expressions over its output.
 
-    A value that the table does not hold later gets the count 0.
+    The keys are counted in one aggregation. A value that the table does not hold later counts 0.
     """
-    keys = list(dict.fromkeys(feature.key for feature in counted(features).values()))
-    columns = {
-        name: f"coalesce({found(keys.index(feature.key), 'size')}, 0)" if isinstance(feature, CountOf) else feature
-        for name, feature in features.items()
-    }
+    keys = list(dict.fromkeys(feature.key for feature in features.values() if isinstance(feature, CountOf)))
+    counts = {CountOf(key): f"coalesce({found(key_no, 'size', _COUNTS)}, 0)" for key_no, key in enumerate(keys)}
+    columns = {name: counts.get(feature, feature) for name, feature in features.items()}
     if not keys:
-        return Derive(columns)
-    return LookUp(LookupTable.summarising(keyed_cells(table, keys), {"size": "count(*)"}), keys, columns)
+        return Derive({}), columns
+    return LookUp(LookupTable.summarising(keyed_cells(table, keys), {"size": "count(*)"}), keys, _COUNTS), columns

@@ -5,9 +5,11 @@ counted together, and jobs that do not depend on each other run side by side.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import islice
+from operator import or_
 
 from pyspark.sql import DataFrame
 
@@ -22,19 +24,18 @@ from foldwright.features.steps import (
     Features,
     Select,
     Step,
-    counted,
     fit_counts,
     named,
     row_local,
 )
 from foldwright.functions.numbers import number, row_statistics
-from foldwright.functions.sql import quote
+from foldwright.functions.sql import quote, themselves
 from foldwright.functions.text import string_profile
 from foldwright.operators.cleaning import coerce_numeric, normalize_booleans, prune_features
-from foldwright.operators.frames import with_columns
+from foldwright.operators.frames import project, with_columns, without_rows
 from foldwright.operators.profiling import MAX_NON_NEGATIVE_COLUMNS, Measure, Profiles, profile_columns
 from foldwright.operators.sampling import TextSample, sample_text
-from foldwright.schema import boolean_columns, data_columns, text_columns
+from foldwright.schema import boolean_columns, data_columns, numeric_columns, text_columns
 
 
 @dataclass(frozen=True)
@@ -99,32 +100,32 @@ def fit_features(table: DataFrame, settings: FeatureSettings = ALL_FEATURES) ->
     Identifier columns are dropped at the end, so what was derived from them stays.
     """
     inputs = _inspect(table, settings)
-    text_features = _text_features(inputs, settings)
+    text_features, extracted = _text_features(inputs, settings)
     group_keys = _group_keys(inputs, settings)
-    # Text is taken apart before retyping, because "-12" is both a number and delimited text.
-    preparation = [Derive(row_local(text_features) | group_keys), Derive(inputs.retyped)]
-    prepared = FeatureModel(preparation).transform(table)
+    _require_distinct([*table.columns, *extracted, *group_keys])
+    # One projection, so that "-12" is both parsed as a number and taken apart as delimited text.
+    preparation = Derive(inputs.retyped | extracted | group_keys)
+    prepared = preparation.transform(table)
 
     group_values = {name: number(quote(name)) for name in inputs.numbers[: settings.group_values]}
-    numeric_features, (text_profiles, crosses, counts), groups = run_together(
+    numeric_features, (text_profiles, counting, counted_features), (grouping, group_features) = run_together(
         table.sparkSession,
         lambda: _numeric_features(prepared, inputs, settings),
         lambda: _cross_and_count(prepared, inputs, text_features, settings),
-        lambda: fit_group_features(prepared, {name: quote(name) for name in group_keys}, group_values),
+        lambda: fit_group_features(prepared, themselves(group_keys), group_values),
     )
-    transforms = Derive(numeric_features | row_local(crosses))
-    lean = [*inputs.profiles, *numeric_features, *text_features, *crosses]
-    statistics = _row_statistics(transforms.transform(prepared), inputs, lean, settings)
+    lean = [themselves(inputs.profiles), numeric_features, counted_features]
+    summed = _summed_numbers(prepared, inputs, reduce(or_, lean), counting, settings)
+    statistics = row_statistics(list(summed)) if summed else {}
     interactions = _interactions(prepared, inputs, text_profiles) if settings.flag_interactions else {}
 
-    grouped = [name for key in group_keys for name in (key, *groups.columns) if name.startswith(key)]
-    order = [*lean, *statistics, *grouped, *interactions]
-    _require_distinct(order)
-    steps = [*preparation, counts, groups, transforms, Derive(statistics | interactions)]
+    # Rows stay narrow through the lookups, which may shuffle them, and widen only in the last step.
+    steps = [preparation, counting, grouping, Derive(summed), Derive(statistics)]
+    families = [*lean, themselves(statistics), group_features, interactions]
+    _require_distinct([name for family in families for name in family])
     droppable = {name: profile for name, profile in inputs.raw_profiles.items() if name not in settings.keep_columns}
-    kept = prune_features(FeatureModel(steps).transform(table.limit(0)), droppable)
-    final = Select({name: kept[name] for name in order if name in kept})
-    return FeatureModel([*steps, final], expensive=[*grouped, *interactions])
+    kept = prune_features(FeatureModel(steps).transform(without_rows(table)), reduce(or_, families), droppable)
+    return FeatureModel([*steps, Select(kept)], expensive=[*group_features, *interactions])
 
 
 def _inspect(table: DataFrame, settings: FeatureSettings) -> _Inputs:
@@ -149,13 +150,20 @@ def _inspect(table: DataFrame, settings: FeatureSettings) -> _Inputs:
     return _Inputs(samples, raw_profiles, profiles, parsed | flags, splits)
 
 
-def _text_features(inputs: _Inputs, settings: FeatureSettings) -> Features:
-    features = {}
+def _text_features(inputs: _Inputs, settings: FeatureSettings) -> tuple[Features, dict[str, str]]:
+    """The text features in order, and the words and pieces among them, which are extracted first."""
+    features, extracted = {}, {}
     for name in inputs.texts[: settings.profiled_columns]:
-        features |= named(name, string_profile(quote(name)) | text.edge_token_fields(quote(name)))
+        words = named(name, text.edge_token_fields(quote(name)))
+        features |= named(name, string_profile(quote(name))) | words
+        extracted |= row_local(words)
     for split in inputs.splits:
-        features |= named(split.column, split.fields)
-    return features
+        pieces = named(split.column, split.fields)
+        features |= pieces
+        extracted |= row_local(pieces)
+    stored = {sql: quote(name) for name, sql in extracted.items()}
+    stored |= {CountOf(sql): CountOf(column) for sql, column in stored.items()}
+    return {name: stored.get(feature, feature) for name, feature in features.items()}, extracted
 
 
 def _group_keys(inputs: _Inputs, settings: FeatureSettings) -> dict[str, str]:
@@ -179,7 +187,7 @@ def _numeric_features(prepared: DataFrame, inputs: _Inputs, settings: FeatureSet
 
 def _cross_and_count(
     prepared: DataFrame, inputs: _Inputs, text_features: Features, settings: FeatureSettings
-) -> tuple[Profiles, Features, Step]:
+) -> tuple[Profiles, Step, dict[str, str]]:
     """Profile the derived text, cross the most repetitive columns, and count every counted key."""
     derived = [name for name in text_columns(prepared) if name not in inputs.profiles]
     profiles = {name: inputs.profiles[name] for name in inputs.texts}
@@ -190,23 +198,22 @@ def _cross_and_count(
     crosses = {}
     for name, value in text.cross_pairs(chosen, settings.cross_pairs).items():
         crosses |= {name: value, f"{name}__freq": CountOf(value)}
-    return profiles, crosses, fit_counts(prepared, counted(text_features | crosses))
+    return profiles, *fit_counts(prepared, text_features | crosses)
 
 
-def _row_statistics(
-    table: DataFrame, inputs: _Inputs, columns: Sequence[str], settings: FeatureSettings
+def _summed_numbers(
+    prepared: DataFrame, inputs: _Inputs, features: Mapping[str, str], counting: Step, settings: FeatureSettings
 ) -> dict[str, str]:
-    """Statistics across the leading mostly non-negative numbers among ``columns``."""
+    """What row statistics are taken across: the leading mostly non-negative numbers among the features."""
     limit = settings.row_statistic_columns
-    ruled_out = {*text_columns(table), *(name for name in inputs.numbers if not inputs.profiles[name].is_non_negative)}
-    candidates = [name for name in columns if name not in ruled_out]
+    numbers = numeric_columns(project(counting.transform(without_rows(prepared)), [], features))
+    candidates = [name for name in numbers if name not in inputs.profiles or inputs.profiles[name].is_non_negative]
     # Other derived numbers are counts, flags, squares and logarithms, which cannot be negative.
     signed = [name for name in candidates if name not in inputs.profiles and name.endswith(("__z_like", "_part1_num"))]
     if not set(signed).isdisjoint(candidates[:limit]):
-        signs = profile_columns(table, signed, Measure.SIGNS)
+        signs = profile_columns(project(prepared, [], {name: features[name] for name in signed}), signed, Measure.SIGNS)
         candidates = [name for name in candidates if name not in signs or signs[name].is_non_negative]
-    chosen = [number(quote(name)) for name in candidates[:limit]]
-    return row_statistics(chosen) if chosen else {}
+    return {f"_summed_{place}": number(features[name]) for place, name in enumerate(candidates[:limit])}
 
 
 def _interactions(prepared: DataFrame, inputs: _Inputs, text_profiles: Profiles) -> dict[str, str]:

@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from foldwright.concurrency import run_together
-from foldwright.features.steps import LookUp
 from foldwright.features.text import repeats_enough, repetition
 from foldwright.functions.sql import array, literal, quote
 from foldwright.functions.text import SEPARATORS, category
+from foldwright.operators.frames import project
 from foldwright.operators.lookup import LookupTable, found, keyed_cells
 from foldwright.operators.profiling import Measure, profile_columns
 from foldwright.operators.sampling import SHORT_SAMPLE, leading_rows
@@ -83,13 +83,17 @@ class TargetEncoder:
         cells = keyed_cells(labelled, [category(quote(name)) for name in columns], *carried)
         return cls(LookupTable.summarising(cells, measures), list(columns), prior, fold_count)
 
+    @property
+    def outputs(self) -> list[str]:
+        return [f"{name}__te" for name in self.columns]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         keys = [category(quote(name) if name in rows.columns else "NULL") for name in self.columns]
         encoded = {}
-        for key_no, name in enumerate(self.columns):
+        for key_no, name in enumerate(self.outputs):
             value = found(key_no, "all_folds")
             if self.fold_count and FOLD in rows.columns:
                 by_fold = array(found(key_no, f"without_{fold}") for fold in range(self.fold_count))
                 value = f"if({FOLD} IS NULL, {value}, {by_fold}[{FOLD}])"
-            encoded[f"{name}__te"] = f"coalesce({value}, {literal(self.prior)})"
-        return LookUp(self.table, keys, encoded).transform(rows)
+            encoded[name] = f"coalesce({value}, {literal(self.prior)})"
+        return project(self.table.attach(rows, keys), rows.columns, encoded)

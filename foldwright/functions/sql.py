@@ -55,6 +55,11 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
+def themselves(names: Iterable[str]) -> dict[str, str]:
+    """Existing columns as named expressions."""
+    return {name: quote(name) for name in names}
+
+
 def aliased(columns: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {quote(name)}" for name, sql in columns.items()]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.concurrency import map_together
-from foldwright.functions.sql import literal
+from foldwright.functions.sql import literal, themselves
 from foldwright.jobs.tables import BOOKING, LISTING, TICKET, Domain, labelled_bookings, publish, write_report
 from foldwright.operators import cleaning
 from foldwright.operators.folds import assign_folds
@@ -33,7 +33,8 @@ def normalize_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket cells that are safe to model: no identifier columns, and only finite numbers."""
     tickets = TICKET.features(spark, data_dir)
-    kept = cleaning.prune_features(tickets, profile_columns(tickets, data_columns(tickets), Measure.DISTINCT))
+    profiles = profile_columns(tickets, data_columns(tickets), Measure.DISTINCT)
+    kept = cleaning.prune_features(tickets, themselves(profiles), profiles)
     texts = text_columns(tickets)
     groups = {name: {"text_value" if name in texts else "number_value": sql} for name, sql in kept.items()}
     return publish(melt(tickets, [ROW], "column_name", groups, "number_value double, text_value string"))

@@ -22,23 +22,19 @@ from foldwright.workspace import materialize
 BOOKING_CATEGORIES = ("seller_code", "berth", "port")
 
 
-def _encoded_names(encoder: TargetEncoder) -> list[str]:
-    return [f"{name}__te" for name in encoder.columns]
-
-
 def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled booking's categories as their cancellation rates in the other folds."""
     labelled = project(labelled_bookings(spark, data_dir), [ROW, LABEL, *BOOKING_CATEGORIES], {})
     folded, fold_count = assign_folds(labelled, stratified=True)
     folded = materialize(folded)
     encoder = TargetEncoder.fit(folded, BOOKING_CATEGORIES, fold_count)
-    return publish(project(encoder.transform(folded), [ROW, LABEL, FOLD, *_encoded_names(encoder)], {}))
+    return publish(project(encoder.transform(folded), [ROW, LABEL, FOLD, *encoder.outputs], {}))
 
 
 def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test booking's categories as their cancellation rates over all labelled bookings."""
     encoder = TargetEncoder.fit(labelled_bookings(spark, data_dir), BOOKING_CATEGORIES)
-    return publish(project(encoder.transform(BOOKING.test(spark, data_dir)), [ROW, *_encoded_names(encoder)], {}))
+    return publish(project(encoder.transform(BOOKING.test(spark, data_dir)), [ROW, *encoder.outputs], {}))
 
 
 def target_encode_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +47,7 @@ def target_encode_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = with_fixed_folds(project(train, [ROW, *columns], {LABEL: target.label}))
     encoder = TargetEncoder.fit(folded, columns, FIXED_FOLDS)
     rows = encoder.transform(stack_train_test(folded, project(LISTING.test(spark, data_dir), [ROW, *columns], {})))
-    encoded = dict(zip(columns, map(quote, _encoded_names(encoder))))
+    encoded = dict(zip(columns, map(quote, encoder.outputs)))
     return publish(unpivot(rows, [SPLIT, ROW], "column_name", "encoded", encoded, "double"))
 
 
@@ -110,7 +106,7 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored entries of each test ticket's two model vectors: ``ohe`` and ``ord``."""
-    preprocessor = Preprocessor.fit(TICKET.inputs.gather(TICKET.train(spark, data_dir)), TICKET.inputs)
+    preprocessor = Preprocessor.fit(TICKET.inputs.gather(TICKET.train(spark, data_dir)))
     encoded = preprocessor.encode(preprocessor.look_up(TICKET.inputs.gather(TICKET.test(spark, data_dir))))
     layouts = {"ohe": ONE_HOT, "ord": ORDINAL}
     vectors = encoded.withColumns(

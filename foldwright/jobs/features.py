@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.concurrency import run_together
 from foldwright.features import numeric, text
 from foldwright.features.groups import fit_group_features, fit_group_table, group_fields, group_key
-from foldwright.features.steps import CountOf, Derive, FeatureModel, Features, fit_counts, named
+from foldwright.features.steps import CountOf, FeatureModel, Features, Select, fit_counts, named
 from foldwright.features.synthesis import ALL_FEATURES, FeatureSettings, fit_features
 from foldwright.functions import text as text_functions
 from foldwright.functions.numbers import finite, number, row_statistics
-from foldwright.functions.sql import literal, quote
+from foldwright.functions.sql import literal, quote, themselves
 from foldwright.jobs.tables import BOOKING, LISTING, ORDER_COLUMN, TICKET, publish
 from foldwright.operators.cleaning import prune_features, stack_train_test
 from foldwright.operators.frames import aggregate, melt, project, spread, unpivot
@@ -37,12 +37,14 @@ def _feature_rows(table: DataFrame, features: dict[str, str]) -> DataFrame:
 def _counted_groups(table: DataFrame, name_column: str, groups: dict[str, Features], schema: str) -> DataFrame:
     """One row per table row and group of features, some of which are counts."""
     features = {name: feature for prefix, fields in groups.items() for name, feature in named(prefix, fields).items()}
-    columns = {prefix: {field: quote(f"{prefix}__{field}") for field in fields} for prefix, fields in groups.items()}
-    return publish(melt(fit_counts(table, features).transform(table), [ROW], name_column, columns, schema))
+    counting, columns = fit_counts(table, features)
+    values = {prefix: {field: columns[f"{prefix}__{field}"] for field in fields} for prefix, fields in groups.items()}
+    return publish(melt(counting.transform(table), [ROW], name_column, values, schema))
 
 
 def _counted(table: DataFrame, features: Features) -> DataFrame:
-    return publish(project(fit_counts(table, features).transform(table), [*row_key(table), *features], {}))
+    counting, columns = fit_counts(table, features)
+    return publish(project(counting.transform(table), row_key(table), columns))
 
 
 def row_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def row_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = non_negative_columns(profile_columns(bookings, numeric_columns(bookings), Measure.SIGNS))
     statistics = row_statistics([number(quote(name)) for name in columns])
     rows = project(bookings, [ROW], statistics)
-    return publish(project(rows, [ROW], prune_features(rows, {})))
+    return publish(project(rows, [ROW], prune_features(rows, themselves(statistics), {})))
 
 
 def flag_numeric_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def synthesize_features(
 
 def _describe_features(features: DataFrame) -> DataFrame:
     def summary(columns: list[str], data_type: str, measures: dict[str, str]) -> DataFrame:
-        cells = unpivot(features, ["split"], "feature", "value", {name: quote(name) for name in columns}, data_type)
+        cells = unpivot(features, ["split"], "feature", "value", themselves(columns), data_type)
         kind = {"is_numeric": literal(data_type == "double"), "non_null": "count(value)"}
         return aggregate(cells, ["split", "feature"], kind | measures)
 
@@ -175,14 +177,18 @@ def save_booking_features(spark: SparkSession, data_dir: str, folder: str) -> No
     """Fit seller frequencies, party statistics and the fare's scale to the training bookings, and save them."""
     train = BOOKING.train(spark, data_dir)
     fare = {"fare": finite("fare")}
-    sellers, parties, scales = run_together(
+    (sellers, seller_features), (parties, party_features), scales = run_together(
         spark,
         lambda: fit_counts(train, {"seller_freq": CountOf("seller_code")}),
         lambda: fit_group_features(train, {"group": group_key("booking_id", BOOKING_GROUPS["booking_id"])}, fare),
         lambda: numeric.fit_robust_scales(train, fare),
     )
-    scaling = Derive({"fare_z_like": scales["fare"].apply(fare["fare"])})
-    save_artifact(spark, FeatureModel([sellers, parties, scaling]), folder)
+    features = seller_features | {
+        "group_size": party_features["group__size"],
+        "group_fare_mean": party_features["group__fare__mean"],
+        "fare_z_like": scales["fare"].apply(fare["fare"]),
+    }
+    save_artifact(spark, FeatureModel([sellers, parties, Select(features)]), folder)
 
 
 def apply_saved_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -190,9 +196,4 @@ def apply_saved_features(spark: SparkSession, data_dir: str, folder: str | None
     folder = folder or new_folder(spark, "booking-features")
     if not has_artifact(spark, folder):
         save_booking_features(spark, data_dir, folder)
-    features = load_artifact(spark, folder).transform(BOOKING.test(spark, data_dir))
-    return publish(
-        features.selectExpr(
-            ROW, "seller_freq", "group__size AS group_size", "group__fare__mean AS group_fare_mean", "fare_z_like"
-        )
-    )
+    return publish(load_artifact(spark, folder).transform(BOOKING.test(spark, data_dir)))

@@ -141,7 +141,8 @@ def gradient_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSiz
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's negated RMSE on each fixed fold, with preprocessing refitted per fold."""
     rows = with_fixed_folds(rents(spark, data_dir).training_only().rows)
-    board = leaderboard.cross_validate(Experiment(rows, LISTING.inputs, 0, [FIXED_FOLDS]), [catalog.RIDGE], FIXED_FOLDS)
+    experiment = Experiment(LISTING.inputs.gather(rows), 0, [FIXED_FOLDS])
+    board = leaderboard.cross_validate(experiment, [catalog.RIDGE], FIXED_FOLDS)
     (ridge,) = board.candidates
     return local_table(
         spark,

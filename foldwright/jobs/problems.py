@@ -29,7 +29,7 @@ class Problem:
         return self.rows.where(f"{SPLIT} = '{TRAIN}'").count()
 
     def experiment(self, fold_counts: Sequence[int] = ()) -> Experiment:
-        return Experiment(self.rows, self.domain.inputs, self.class_count, fold_counts)
+        return Experiment(self.domain.inputs.gather(self.rows), self.class_count, fold_counts)
 
     def training_only(self) -> "Problem":
         return Problem(self.domain, self.rows.where(f"{SPLIT} = '{TRAIN}'"), self.class_count, self.classes)

@@ -29,7 +29,7 @@ def score_stream(spark: SparkSession, data_dir: str, state: str | None = None) -
 
     def fit() -> Predictor:
         labelled = cancellations(spark, data_dir).training_only().rows
-        return Experiment(labelled, BOOKING.inputs, 2, for_new_rows=True).predictor(LOGISTIC_BINARY)
+        return Experiment(BOOKING.inputs.gather(labelled), 2, for_new_rows=True).predictor(LOGISTIC_BINARY)
 
     scorer = StreamScorer(spark, state or new_folder(spark, "scoring"), fit)
     arriving = with_row_order(stream_table(spark, data_dir, "booking_test", SCORED_BOOKING_SCHEMA), ORDER_COLUMN)

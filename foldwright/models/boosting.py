@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwright.concurrency import map_together
 from foldwright.models.training import Labels, ModelSizes, TrainingSet
-from foldwright.models.trees import Sapling, Tree, TreeShape, bin_edges, histograms, merge_sketches, quantile_sketch
+from foldwright.models.trees import Binning, Sapling, Tree, TreeShape, histograms, merge_sketches, quantile_sketch
 from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, as_lists
 from foldwright.operators.partial_sums import Summaries, sum_by_key
 from foldwright.schema import LABEL
@@ -73,25 +73,26 @@ class BoostedModel:
 
 def fit_boosting(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[BoostedModel]]:
     """Fit every learner on every training set. They share the finest binning that any asks for."""
+    spark = sets[0].rows.sparkSession
     bins = max(learner.bins for learner in learners)
-    edges = map_together(sets[0].rows.sparkSession, lambda training: _fit_edges(training, bins), sets)
-    runs = [[_Run(learner, set_no, training.labels) for learner in learners] for set_no, training in enumerate(sets)]
+    binnings = map_together(spark, lambda training: _fit_binning(training, bins), sets)
+    runs = [[_Run(learner, n, sets[n].labels, binnings[n]) for learner in learners] for n in range(len(sets))]
     all_runs = [run for set_runs in runs for run in set_runs]
 
-    cores = sets[0].rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, sum(training.partitions for training in sets))
-    binned = (_bin_rows(training, set_no, edges[set_no]) for set_no, training in enumerate(sets))
-    blocks = materialize(reduce(DataFrame.union, binned)).persist()
+    partitions = sum(training.partitions for training in sets)
+    tasks = min(spark.sparkContext.defaultParallelism, partitions)
+    binned = (_bin_rows(training, set_no, binnings[set_no]) for set_no, training in enumerate(sets))
+    blocks = materialize(reduce(DataFrame.union, binned).coalesce(partitions)).persist()
     try:
         while growing := [run for run in all_runs if run.saplings]:
             if any(len(run.unstored_rounds) >= ROUNDS_PER_CHECKPOINT for run in growing):
                 previous, blocks = blocks, _store_margins(blocks, growing).persist()
                 previous.unpersist()
             # One task per core, since each returns whole histograms however few rows it saw.
-            _grow_one_level(blocks.coalesce(tasks), tasks, growing, bins, len(edges[0]))
+            _grow_one_level(blocks.coalesce(tasks), tasks, growing)
     finally:
         blocks.unpersist()
-    return [[run.model(edges[run.set_no]) for run in set_runs] for set_runs in runs]
+    return [[run.model() for run in set_runs] for set_runs in runs]
 
 
 @dataclass(frozen=True)
@@ -110,12 +111,18 @@ class _Request:
         start = _start(self.base, block["binned"]) if stored is None else stored
         return _add_rounds(start, self.unstored_rounds, block["binned"])
 
+    def measure(self, block: dict[str, Any]) -> Summaries:
+        gradient, hessian = _derivatives(self.margins(block), block["labels"], self.class_count)
+        for key, (output, tree, nodes) in self.wanted.items():
+            yield key, histograms(block["binned"], block["bin_counts"], tree, nodes, gradient[output], hessian[output])
+
 
 class _Run:
     """One model in training."""
 
-    def __init__(self, learner: Boosting, set_no: int, labels: Labels) -> None:
+    def __init__(self, learner: Boosting, set_no: int, labels: Labels, binning: Binning) -> None:
         self.learner = learner
+        self.binning = binning
         self.set_no = set_no
         self.class_count = labels.class_count
         self.base = _base_margins(labels)
@@ -124,8 +131,9 @@ class _Run:
         self.saplings = self._plant()
 
     def _plant(self) -> list[Sapling]:
-        is_finished = len(self.rounds) >= self.learner.rounds
-        return [] if is_finished else [Sapling(self.learner.shape, self.learner.rate) for _ in self.base]
+        if len(self.rounds) >= self.learner.rounds:
+            return []
+        return [Sapling(self.learner.shape, self.learner.rate, self.binning.bin_counts) for _ in self.base]
 
     def request(self) -> _Request:
         return _Request(self.learner.name, self.set_no, self.class_count, self.base, self.unstored_rounds)
@@ -137,29 +145,33 @@ class _Run:
             self.unstored_rounds.append(trees)
             self.saplings = self._plant()
 
-    def model(self, edges: list[np.ndarray]) -> BoostedModel:
-        rounds = [[tree.unbinned(edges) for tree in trees] for trees in self.rounds]
+    def model(self) -> BoostedModel:
+        rounds = [[tree.unbinned(self.binning) for tree in trees] for trees in self.rounds]
         return BoostedModel(self.class_count, self.base, rounds)
 
 
-def _fit_edges(training: TrainingSet, bins: int) -> list[np.ndarray]:
+def _fit_binning(training: TrainingSet, bins: int) -> Binning:
     packer = training.packer
 
     def sketch(batch: pa.RecordBatch) -> Summaries:
         columns = packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T
         yield 0, quantile_sketch(columns, _SKETCH_POINTS_PER_BIN * bins)
 
-    sketches = sum_by_key(training.rows.selectExpr(NUMBERS, ORDINALS), training.partitions, sketch, merge_sketches)
-    return bin_edges(sketches[0], bins)
+    rows = training.rows.selectExpr(NUMBERS, ORDINALS).coalesce(training.partitions)
+    return Binning.of(sum_by_key(rows, training.partitions, sketch, merge_sketches)[0], bins)
 
 
-def _bin_rows(training: TrainingSet, set_no: int, edges: list[np.ndarray]) -> DataFrame:
+def _bin_rows(training: TrainingSet, set_no: int, binning: Binning) -> DataFrame:
     packer = training.packer
 
     def to_blocks(batch: pa.RecordBatch) -> Iterable[dict[str, Any]]:
-        columns = packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T
-        binned = np.array([np.searchsorted(ends, values) for ends, values in zip(edges, columns)], dtype=np.uint8)
-        yield {"set_no": set_no, "binned": binned, "labels": batch[LABEL].to_numpy(), "margins": {}}
+        yield {
+            "set_no": set_no,
+            "binned": binning.apply(packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T),
+            "bin_counts": binning.bin_counts,
+            "labels": batch[LABEL].to_numpy(),
+            "margins": {},
+        }
 
     return _map_to_blocks(training.rows.selectExpr(LABEL, NUMBERS, ORDINALS), to_blocks)
 
@@ -178,14 +190,14 @@ def _store_margins(blocks: DataFrame, runs: Sequence[_Run]) -> DataFrame:
     return stored
 
 
-def _grow_one_level(blocks: DataFrame, tasks: int, runs: Sequence[_Run], bins: int, width: int) -> None:
-    node_budget = math.ceil(HISTOGRAM_BYTES / (3 * 8 * bins * width))
+def _grow_one_level(blocks: DataFrame, tasks: int, runs: Sequence[_Run]) -> None:
+    budget = HISTOGRAM_BYTES
     requests = [run.request() for run in runs]
     saplings: list[Sapling] = []
     for run, request in zip(runs, requests):
         for output, sapling in enumerate(run.saplings):
-            if sapling.nodes and node_budget > 0:
-                node_budget -= len(sapling.nodes)
+            if sapling.nodes and budget > 0:
+                budget -= sapling.histogram_bytes
                 request.wanted[len(saplings)] = output, sapling.tree, sapling.nodes
                 saplings.append(sapling)
 
@@ -193,9 +205,7 @@ def _grow_one_level(blocks: DataFrame, tasks: int, runs: Sequence[_Run], bins: i
         for block in _read_blocks(batch):
             for request in requests:
                 if request.wanted and request.set_no == block["set_no"]:
-                    gradient, hessian = _derivatives(request.margins(block), block["labels"], request.class_count)
-                    for key, (output, tree, nodes) in request.wanted.items():
-                        yield key, histograms(block["binned"], bins, tree, nodes, gradient[output], hessian[output])
+                    yield from request.measure(block)
 
     for key, measured in sum_by_key(blocks, tasks, measure).items():
         saplings[key].grow(measured)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,13 +12,13 @@ from foldwright.errors import ModellingError
 from foldwright.functions.sql import array, quote, struct
 from foldwright.models.catalog import Learner
 from foldwright.models.fitting import Fit, FittedModel, fit_all, score_rows
-from foldwright.models.preprocessing import Inputs, Preprocessor
+from foldwright.models.preprocessing import Gathered, Preprocessor
 from foldwright.models.training import Labels, TrainingSet
 from foldwright.operators.folds import DEFAULT_SEED, assign_folds
 from foldwright.operators.frames import aggregate, project, with_columns
 from foldwright.operators.metrics import decide
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT, TRAIN, row_key
-from foldwright.workspace import materialize, materialize_and_measure
+from foldwright.workspace import materialize
 
 # Training partitions are sized by cells; a row also costs about as much as this many cells.
 _ROW_OVERHEAD_CELLS = 40
@@ -90,8 +90,7 @@ class Experiment:
 
     def __init__(
         self,
-        table: DataFrame,
-        inputs: Inputs,
+        gathered: Gathered,
         class_count: int,
         fold_counts: Sequence[int] = (),
         seed: int = DEFAULT_SEED,
@@ -99,24 +98,23 @@ class Experiment:
         for_new_rows: bool = False,
     ) -> None:
         self.class_count = class_count
-        self._spark = table.sparkSession
-        self._width = inputs.width
+        self._spark = gathered.rows.sparkSession
+        self._width = gathered.inputs.width
         self._subsets = [_Subset(), *(_Subset(count, fold) for count in sorted(set(fold_counts)) for fold in range(count))]
         self._out_of_fold: dict[int, Scores] = {}
 
-        gathered, measured = materialize_and_measure(
-            self._with_slices(inputs.gather(table), fold_counts, seed), row_count="count(*)"
-        )
+        gathered = replace(gathered, rows=materialize(self._with_slices(gathered.rows, fold_counts, seed)))
         conditions = [subset.fitted for subset in self._subsets]
-        self._preprocessor, self._labels = run_together(
+        self._preprocessor, self._labels, row_count = run_together(
             self._spark,
-            lambda: Preprocessor.fit(gathered, inputs, conditions, known_gaps_only=not for_new_rows),
-            lambda: summarise_labels(gathered, class_count, conditions),
+            lambda: Preprocessor.fit(gathered, conditions, known_gaps_only=not for_new_rows),
+            lambda: summarise_labels(gathered.rows, class_count, conditions),
+            gathered.rows.count,
         )
         # A fixed order makes resampling repeatable, also when a lost partition is recomputed.
         self._rows = materialize(
             self._preprocessor.look_up(gathered)
-            .repartition(self._partitions(measured["row_count"], concurrent_sets=1), SPLIT, ROW)
+            .repartition(self._partitions(row_count, concurrent_sets=1), SPLIT, ROW)
             .sortWithinPartitions(SPLIT, ROW)
         )
 
@@ -143,8 +141,8 @@ class Experiment:
             raise ModellingError(fits[learner.name].error)
         return Predictor(self._preprocessor, fits[learner.name].model)
 
-    def _with_slices(self, gathered: DataFrame, fold_counts: Sequence[int], seed: int) -> DataFrame:
-        used = gathered.where(f"{SPLIT} != '{TRAIN}' OR {LABEL} IS NOT NULL")
+    def _with_slices(self, rows: DataFrame, fold_counts: Sequence[int], seed: int) -> DataFrame:
+        used = rows.where(f"{SPLIT} != '{TRAIN}' OR {LABEL} IS NOT NULL")
         if FOLD in used.columns or not fold_counts:
             return with_columns(used, {FOLD: f"if({SPLIT} = '{TRAIN}', {FOLD if FOLD in used.columns else 0}, NULL)"})
         sliced, _ = assign_folds(
@@ -155,13 +153,13 @@ class Experiment:
     def _partitions(self, row_count: int, concurrent_sets: int) -> int:
         """Enough partitions to fit in memory, and more only while cores would otherwise idle."""
         cells = max(row_count, 1) * (self._width + _ROW_OVERHEAD_CELLS)
-        cores = math.ceil(self._spark.sparkContext.defaultParallelism / concurrent_sets)
+        cores = self._spark.sparkContext.defaultParallelism // concurrent_sets
         return max(math.ceil(cells / _MAX_PARTITION_CELLS), min(math.ceil(cells / _MIN_PARTITION_CELLS), cores))
 
     def _training_set(self, subset: _Subset, concurrent_sets: int) -> TrainingSet:
         number = self._subsets.index(subset)
         partitions = self._partitions(self._labels[number].row_count, concurrent_sets)
-        rows = self._preprocessor.encode(self._rows.where(subset.fitted), number).coalesce(partitions)
+        rows = self._preprocessor.encode(self._rows.where(subset.fitted), number)
         return TrainingSet(rows, partitions, self._preprocessor.packer(number), self._labels[number])
 
     def _fit_and_score(self, learners: Sequence[Learner], subsets: Sequence[_Subset]) -> Scores:

@@ -75,7 +75,8 @@ def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) ->
 def _fit_with_mllib(learners: Sequence[MllibLearner], training: TrainingSet) -> dict[str, Fit]:
     """Pack the set once per layout, and keep it in memory while its learners read it."""
     matrices = {
-        layout: training.rows.select(F.expr(f"double({LABEL})"), training.packer.vectors(layout))
+        layout: training.rows.coalesce(training.partitions)
+        .select(F.expr(f"double({LABEL})"), training.packer.vectors(layout))
         .toDF("label", "features")
         .persist()
         for layout in {learner.layout for learner in learners}

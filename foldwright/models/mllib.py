@@ -39,7 +39,7 @@ class Logistic:
     layout = ONE_HOT
 
     def within(self, sizes: ModelSizes) -> "Logistic":
-        return replace(self, tolerance=max(self.tolerance, sizes.tolerance))
+        return _stopped_earlier(self, sizes)
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
         estimator = LogisticRegression(
@@ -62,12 +62,13 @@ class Ridge:
 
     name: str
     alpha: float
+    max_iterations: int = 2000
     tolerance: float = 1e-10
 
     layout = ONE_HOT
 
     def within(self, sizes: ModelSizes) -> "Ridge":
-        return replace(self, tolerance=max(self.tolerance, sizes.tolerance))
+        return _stopped_earlier(self, sizes)
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
         is_narrow = matrix.first().features.size <= MAX_NORMAL_EQUATION_WIDTH
@@ -78,11 +79,19 @@ class Ridge:
             solver="normal" if is_narrow else "l-bfgs",
             regParam=self.alpha * deviation / labels.row_count,
             standardization=False,
-            maxIter=2000,
+            maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(matrix)
 
 
+def _stopped_earlier[Linear: (Logistic, Ridge)](learner: Linear, sizes: ModelSizes) -> Linear:
+    return replace(
+        learner,
+        max_iterations=min(learner.max_iterations, sizes.iterations),
+        tolerance=max(learner.tolerance, sizes.tolerance),
+    )
+
+
 @dataclass(frozen=True)
 class Forest:
     """Averaged trees that try a random subset of the inputs at each split.

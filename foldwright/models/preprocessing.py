@@ -1,6 +1,6 @@
 """From named columns to model inputs: imputation, scaling and category codes together."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from foldwright.models.scaling import NumberScale, fit_number_scales
 from foldwright.models.vectors import NUMBERS, ORDINALS, SLOTS, Packer
 from foldwright.models.vocabulary import CODES, Vocabulary
 from foldwright.operators.frames import project, with_columns
-from foldwright.schema import BOOKKEEPING, numeric_columns, text_columns
+from foldwright.schema import bookkeeping_columns, numeric_columns, text_columns
 
 CATEGORIES = "_categories"
 
@@ -32,17 +32,50 @@ class Inputs:
     def width(self) -> int:
         return len(self.numbers) + len(self.categories)
 
-    def gather(self, table: DataFrame, *carried: str) -> DataFrame:
-        """Reduce a table to two arrays, so that later plans stay small however wide it is."""
+    def gather(self, table: DataFrame, *carried: str) -> "Gathered":
         arrays = {
-            NUMBERS: f"CAST({array(finite(quote(name)) for name in self.numbers)} AS ARRAY<DOUBLE>)",
-            CATEGORIES: f"CAST({array(map(quote, self.categories))} AS ARRAY<STRING>)",
+            NUMBERS: _numbers(finite(quote(name)) for name in self.numbers),
+            CATEGORIES: _categories(map(quote, self.categories)),
         }
-        return project(table, [*(name for name in table.columns if name in BOOKKEEPING), *carried], arrays)
+        return Gathered(self, project(table, [*bookkeeping_columns(table), *carried], arrays))
 
 
-def _elements(column: str, names: Sequence[str]) -> list[str]:
-    return [f"get({column}, {index})" for index in range(len(names))]
+@dataclass(frozen=True)
+class Gathered:
+    """Rows with their inputs in two arrays, so that plans stay small however many inputs there are."""
+
+    inputs: Inputs
+    rows: DataFrame
+
+    @property
+    def numbers(self) -> dict[str, str]:
+        return {name: f"get({NUMBERS}, {index})" for index, name in enumerate(self.inputs.numbers)}
+
+    @property
+    def categories(self) -> dict[str, str]:
+        return {name: f"get({CATEGORIES}, {index})" for index, name in enumerate(self.inputs.categories)}
+
+    def without(self, names: Collection[str]) -> "Gathered":
+        numbers, categories = (
+            {name: sql for name, sql in elements.items() if name not in names}
+            for elements in (self.numbers, self.categories)
+        )
+        arrays = {NUMBERS: _numbers(numbers.values()), CATEGORIES: _categories(categories.values())}
+        return Gathered(Inputs(list(numbers), list(categories)), with_columns(self.rows, arrays))
+
+    def with_numbers(self, columns: Sequence[str]) -> "Gathered":
+        """Move further columns of the rows into the inputs, and drop any others."""
+        inputs = Inputs([*self.inputs.numbers, *columns], self.inputs.categories)
+        numbers = f"concat({NUMBERS}, {_numbers(finite(quote(name)) for name in columns)})"
+        return Gathered(inputs, project(self.rows, [*bookkeeping_columns(self.rows), CATEGORIES], {NUMBERS: numbers}))
+
+
+def _numbers(values: Iterable[str]) -> str:
+    return f"CAST({array(values)} AS ARRAY<DOUBLE>)"
+
+
+def _categories(values: Iterable[str]) -> str:
+    return f"CAST({array(values)} AS ARRAY<STRING>)"
 
 
 @dataclass(frozen=True)
@@ -55,20 +88,20 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, gathered: DataFrame, inputs: Inputs, subsets: Sequence[str] = ("true",), *, known_gaps_only: bool = False
+        cls, gathered: Gathered, subsets: Sequence[str] = ("true",), *, known_gaps_only: bool = False
     ) -> "Preprocessor":
-        """Fit on the output of ``Inputs.gather``. The first subset must contain the others."""
-        numbers = _elements(NUMBERS, inputs.numbers)
+        """Subsets are conditions on ``_fold``. The first must contain the others."""
+        rows = gathered.rows
         scales, vocabulary = run_together(
-            gathered.sparkSession,
-            lambda: fit_number_scales(gathered, numbers, subsets, known_gaps_only=known_gaps_only),
-            lambda: Vocabulary.fit(gathered, _elements(CATEGORIES, inputs.categories), subsets),
+            rows.sparkSession,
+            lambda: fit_number_scales(rows, list(gathered.numbers.values()), subsets, known_gaps_only=known_gaps_only),
+            lambda: Vocabulary.fit(rows, list(gathered.categories.values()), subsets),
         )
-        return cls(inputs, scales, vocabulary)
+        return cls(gathered.inputs, scales, vocabulary)
 
-    def look_up(self, gathered: DataFrame) -> DataFrame:
+    def look_up(self, gathered: Gathered) -> DataFrame:
         """Replace the categories by their vocabulary entries, which serve every subset."""
-        return self.vocabulary.attach(gathered, _elements(CATEGORIES, self.inputs.categories)).drop(CATEGORIES)
+        return self.vocabulary.attach(gathered.rows, list(gathered.categories.values())).drop(CATEGORIES)
 
     def encode(self, looked_up: DataFrame, subset: int = 0) -> DataFrame:
         """The columns that the subset's ``packer`` reads."""

@@ -17,11 +17,12 @@ class ModelSizes:
     rounds: int = 10_000
     boost_depth: int = 30
     bins: int = 255
+    iterations: int = 10_000
     tolerance: float = 0.0
 
 
 FULL_SIZE = ModelSizes()
-COMPACT = ModelSizes(trees=20, forest_depth=8, rounds=20, boost_depth=4, bins=64, tolerance=1e-4)
+COMPACT = ModelSizes(trees=20, forest_depth=8, rounds=20, boost_depth=4, bins=32, iterations=50, tolerance=1e-4)
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Labels:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled, encoded rows in ``partitions`` partitions, and the means to pack them."""
+    """Labelled, encoded rows, the number of partitions to train in, and the means to pack them."""
 
     rows: DataFrame
     partitions: int

@@ -5,12 +5,13 @@ Matrices have one row per input and one column per table row.
 """
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
 _GRADIENT, _HESSIAN, _ROWS = range(3)
 _MIN_HESSIAN = 1e-3
-_CELLS_PER_CHUNK = 2**16
+_CELLS_PER_CHUNK = 2**15
 
 # A row count, and a fixed number of evenly spaced order statistics of every input.
 Sketch = tuple[int, np.ndarray]
@@ -33,16 +34,37 @@ def merge_sketches(*sketches: Sketch) -> Sketch:
     return sum(row_counts), merged
 
 
-def bin_edges(sketch: Sketch, bins: int) -> list[np.ndarray]:
-    """Per input, the inclusive upper ends of all bins but the last."""
-    edges = []
-    for points in sketch[1]:
-        values = np.unique(points)
-        if len(values) <= bins:
-            edges.append(values[:-1] / 2 + values[1:] / 2)
-        else:
-            edges.append(np.unique(points[np.arange(1, bins) * len(points) // bins]))
-    return edges
+@dataclass(frozen=True)
+class Binning:
+    """The inputs that vary, and for each the inclusive upper ends of all its bins but the last."""
+
+    inputs: list[int]
+    edges: list[np.ndarray]
+
+    @classmethod
+    def of(cls, sketch: Sketch, bins: int) -> "Binning":
+        edges = [_edges(points, bins) for points in sketch[1]]
+        inputs = [index for index, ends in enumerate(edges) if len(ends)] or [0]
+        return cls(inputs, [edges[index] for index in inputs])
+
+    @cached_property
+    def bin_counts(self) -> np.ndarray:
+        return np.array([len(ends) + 1 for ends in self.edges])
+
+    def apply(self, columns: np.ndarray) -> np.ndarray:
+        binned = [np.searchsorted(ends, columns[index]) for index, ends in zip(self.inputs, self.edges)]
+        return np.array(binned, dtype=np.uint8)
+
+
+def _edges(points: np.ndarray, bins: int) -> np.ndarray:
+    values = _without_repeats(points)
+    if len(values) <= bins:
+        return values[:-1] / 2 + values[1:] / 2
+    return _without_repeats(np.minimum(points[np.arange(1, bins) * len(points) // bins], values[-2]))
+
+
+def _without_repeats(ascending: np.ndarray) -> np.ndarray:
+    return ascending[np.append(True, ascending[1:] > ascending[:-1])]
 
 
 def _midpoints(size: int, row_count: int) -> np.ndarray:
@@ -65,32 +87,36 @@ class Tree:
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaves(columns))
 
-    def unbinned(self, edges: list[np.ndarray]) -> "Tree":
-        """The same tree with its cuts moved from bin numbers to input values."""
-        return Tree([(node, feature, float(edges[feature][cut])) for node, feature, cut in self.splits], self.values)
+    def unbinned(self, binning: Binning) -> "Tree":
+        """The same tree for the original inputs instead of their bins."""
+        splits = [(node, binning.inputs[row], float(binning.edges[row][cut])) for node, row, cut in self.splits]
+        return Tree(splits, self.values)
 
 
 def histograms(
-    binned: np.ndarray, bins: int, tree: Tree, nodes: list[int], gradient: np.ndarray, hessian: np.ndarray
+    binned: np.ndarray, bin_counts: np.ndarray, tree: Tree, nodes: list[int], gradient: np.ndarray, hessian: np.ndarray
 ) -> np.ndarray:
-    """Summed gradient, summed hessian and row count, shaped (3, inputs, nodes, bins)."""
+    """Summed gradient, summed hessian and row count, shaped (3, nodes, the bins of all inputs in turn)."""
     places = np.full(len(tree.values), -1)
     places[nodes] = np.arange(len(nodes))
     place = places.take(tree.leaves(binned))
     rows = np.flatnonzero(place >= 0)
 
-    stride = len(nodes) * bins
+    # Inputs are counted a few at a time, so that the working set stays in the processor's cache.
     step = int(np.clip(_CELLS_PER_CHUNK // max(len(rows), 1), 1, len(binned)))
-    first_cell = np.arange(step)[:, None] * stride + place[rows] * bins
-    weights = np.tile(gradient[rows], step), np.tile(hessian[rows], step)
-    sums = np.empty((3, len(binned) * stride))
+    first_bins = np.cumsum(bin_counts) - bin_counts
+    node_start = place[rows] * bin_counts.sum()
+    # As the two parts of a complex number, gradient and hessian are summed in one operation.
+    derivatives = np.tile(gradient[rows] + 1j * hessian[rows], step)
+    sums = np.zeros(len(nodes) * bin_counts.sum(), dtype=complex)
+    counts = np.zeros(len(sums))
     for start in range(0, len(binned), step):
         chunk = binned[start : start + step]
-        cells = (first_cell[: len(chunk)] + (chunk.take(rows, axis=1) if tree.splits else chunk)).ravel()
-        target = sums[:, start * stride : (start + len(chunk)) * stride]
-        target[_GRADIENT], target[_HESSIAN] = (np.bincount(cells, w[: cells.size], target.shape[1]) for w in weights)
-        target[_ROWS] = np.bincount(cells, minlength=target.shape[1])
-    return sums.reshape(3, len(binned), len(nodes), bins)
+        cells = first_bins[start : start + step, None] + node_start
+        cells += chunk.take(rows, axis=1) if tree.splits else chunk
+        np.add.at(sums, cells.ravel(), derivatives[: cells.size])
+        np.add.at(counts, cells.ravel(), 1.0)
+    return np.stack([sums.real, sums.imag, counts]).reshape(3, len(nodes), -1)
 
 
 @dataclass(frozen=True)
@@ -108,42 +134,56 @@ class Sapling:
     only the smaller is measured; the other is its parent minus it.
     """
 
-    def __init__(self, shape: TreeShape, rate: float) -> None:
+    def __init__(self, shape: TreeShape, rate: float, bin_counts: np.ndarray) -> None:
         self.tree = Tree()
         self.nodes = [0]
         self._shape = shape
         self._rate = rate
+        self._bin_counts = bin_counts
+        self._first_bins = np.cumsum(bin_counts) - bin_counts
         self._depth = 0
         self._parents: np.ndarray | None = None
 
+    @property
+    def histogram_bytes(self) -> int:
+        return 3 * 8 * len(self.nodes) * self._bin_counts.sum()
+
     def grow(self, measured: np.ndarray) -> None:
         nodes = self.nodes
         if self._parents is not None:
             nodes = nodes + [node + 1 if node % 2 else node - 1 for node in nodes]
-            measured = np.concatenate([measured, self._parents - measured], axis=2)
-        left = measured.cumsum(axis=3)
+            measured = np.concatenate([measured, self._parents - measured], axis=1)
+        left = self._running_sums(measured)
         whole = left[..., -1:]
         right = whole - left
         if self._depth == 0:
-            self.tree.values[0] = self._value(whole[:, 0, 0, 0])
+            self.tree.values[0] = self._value(whole[:, 0, 0])
 
-        gains = (self._merit(left) + self._merit(right)).transpose(1, 0, 2).reshape(len(nodes), -1)
-        best = gains.argmax(axis=1)
-        gain = gains.max(axis=1) - np.maximum(self._merit(whole)[0, :, 0], 0)
+        merits = self._merit(left) + self._merit(right)
+        gain = merits.max(axis=1) - np.maximum(self._merit(whole)[:, 0], 0)
         room = self._shape.max_leaves - 1 - len(self.tree.splits)
         chosen = [place for place in np.argsort(-gain, kind="stable")[:room] if gain[place] > 0]
 
         self.nodes = []
         for place in chosen:
-            feature, cut = divmod(int(best[place]), measured.shape[3])
-            sides = left[:, feature, place, cut], right[:, feature, place, cut]
-            self.nodes.append(len(self.tree.values) + int(sides[1][_ROWS] < sides[0][_ROWS]))
-            self.tree.splits.append((nodes[place], feature, cut))
-            self.tree.values.extend(map(self._value, sides))
+            best = merits[place].argmax()
+            self._split(nodes[place], best, left[:, place, best], right[:, place, best])
         self._depth += 1
         if self._depth == self._shape.max_depth or len(chosen) == room:
             self.nodes = []
-        self._parents = measured[:, :, chosen] if self.nodes else None
+        self._parents = measured[:, chosen] if self.nodes else None
+
+    def _running_sums(self, measured: np.ndarray) -> np.ndarray:
+        """Per bin, the sums over it and the lower bins of its input."""
+        running = measured.cumsum(axis=2)
+        earlier_inputs = running[..., self._first_bins] - measured[..., self._first_bins]
+        return running - np.repeat(earlier_inputs, self._bin_counts, axis=2)
+
+    def _split(self, node: int, flat_bin: int, left: np.ndarray, right: np.ndarray) -> None:
+        feature = int(np.searchsorted(self._first_bins, flat_bin, side="right")) - 1
+        self.nodes.append(len(self.tree.values) + int(right[_ROWS] < left[_ROWS]))
+        self.tree.splits.append((node, feature, int(flat_bin - self._first_bins[feature])))
+        self.tree.values += [self._value(left), self._value(right)]
 
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums[_HESSIAN], _MIN_HESSIAN) + self._shape.leaf_penalty

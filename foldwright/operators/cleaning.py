@@ -11,7 +11,7 @@ from foldwright.functions.sql import literal, quote
 from foldwright.operators.frames import project
 from foldwright.operators.profiling import Profiles
 from foldwright.operators.sampling import TextSample
-from foldwright.schema import SPLIT, TEST, TRAIN, data_columns
+from foldwright.schema import SPLIT, TEST, TRAIN
 
 _NUMERIC_TYPES = {"boolean", "int", "bigint", "double"}
 
@@ -55,13 +55,12 @@ def normalize_booleans(profiles: Profiles) -> dict[str, str]:
     return {name: flag_value(quote(name)) for name, profile in profiles.items() if profile.is_filled_flag}
 
 
-def prune_features(table: DataFrame, input_profiles: Profiles) -> dict[str, str]:
-    """The columns that are safe to model: no identifiers, and only finite numbers."""
-    types = dict(table.dtypes)
+def prune_features(table: DataFrame, features: Mapping[str, str], profiles: Profiles) -> dict[str, str]:
+    """The features of a table made safe to model: no profiled identifiers, and only finite numbers."""
     return {
-        name: finite(quote(name)) if types[name] == "double" else quote(name)
-        for name in data_columns(table)
-        if not (name in input_profiles and input_profiles[name].is_id)
+        name: finite(features[name]) if data_type == "double" else features[name]
+        for name, data_type in project(table, [], features).dtypes
+        if not (name in profiles and profiles[name].is_id)
     }
 
 

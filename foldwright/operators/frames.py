@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwright.functions.sql import aliased, array, expressions, literal, quote, struct
+from foldwright.functions.sql import aliased, array, expressions, literal, quote, struct, themselves
 
 
 def project(table: DataFrame, keep: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
@@ -19,7 +19,7 @@ def with_columns(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace columns in place and append new ones, in one projection."""
     if columns.keys().isdisjoint(table.columns):
         return table.selectExpr("*", *aliased(columns)) if columns else table
-    return table.selectExpr(*aliased({name: quote(name) for name in table.columns} | dict(columns)))
+    return table.selectExpr(*aliased(themselves(table.columns) | dict(columns)))
 
 
 def aggregate(table: DataFrame, keys: Iterable[str], measures: Mapping[str, str]) -> DataFrame:
@@ -62,6 +62,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def without_rows(table: DataFrame) -> DataFrame:
+    """An empty stand-in, for finding the types that a transformation yields."""
+    return table.limit(0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

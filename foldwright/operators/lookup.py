@@ -35,9 +35,9 @@ def keyed_cells(table: DataFrame, keys: Sequence[str], *carried: str) -> DataFra
     return table.selectExpr(f"posexplode(CAST({array(keys)} AS ARRAY<STRING>)) AS (key_no, key)", *carried)
 
 
-def found(key_no: int, field: str) -> str:
+def found(key_no: int, field: str, entries: str = FOUND) -> str:
     """A field of the entry that ``LookupTable.attach`` found for a key; null without an entry."""
-    return f"{FOUND}[{key_no}].{quote(field)}"
+    return f"{entries}[{key_no}].{quote(field)}"
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Summing fixed-size NumPy summaries over a table: ``treeAggregate`` for Arrow batches."""
 
+import gc
 import math
 import operator
 import pickle
@@ -28,6 +29,10 @@ def sum_by_key(
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task. Going through the objects of pandas and Arrow
+        # again and again would cost an iterative job more than its sums do.
+        if not gc.get_freeze_count():
+            gc.freeze()
         sums = _add((pair for batch in batches if batch.num_rows for pair in summarise(batch)), plus)
         yield from _encode(sums, TaskContext.get().partitionId()).to_batches()
 

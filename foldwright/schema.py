@@ -29,6 +29,10 @@ def row_order(table: DataFrame) -> list[str]:
     return [f"{SPLIT} != '{TRAIN}'", ROW] if SPLIT in table.columns else [ROW]
 
 
+def bookkeeping_columns(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name in BOOKKEEPING]
+
+
 def data_columns(table: DataFrame) -> list[str]:
     """All columns but the bookkeeping ones, in schema order."""
     return [name for name in table.columns if name not in BOOKKEEPING]
