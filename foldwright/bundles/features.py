@@ -72,7 +72,7 @@ def _column_choices(cells: DataFrame, settings: FeatureSettings) -> DataFrame:
     )
     is_flag = (
         f"count_if({flag_token('cell')} = '') = 0 "
-        f"AND {count_flag_tokens('cell')} <= {profiling.MAX_FLAG_SPELLINGS} "
+        f"AND {count_flag_tokens(flag_token('cell'))} <= {profiling.MAX_FLAG_SPELLINGS} "
         f"AND {reaches_share('count(cell)', profiling.FILLED_FLAG_SHARE, 'count(*)')}"
     )
     profiles = aggregate(
@@ -175,8 +175,8 @@ def _crosses(values: DataFrame, settings: FeatureSettings) -> DataFrame:
     pairs = islice(combinations(range(settings.cross_columns), 2), settings.cross_pairs)
     crosses = {}
     for first, second in pairs:
-        value = crossed(f"value_{first}", f"value_{second}")
-        crosses[f"width > greatest({first}, {second})"] = [value, CountOf(value)]
+        value = crossed(f"get(chosen, {first})", f"get(chosen, {second})")
+        crosses[f"size(chosen) > greatest({first}, {second})"] = [value, CountOf(value)]
     return _count_keys(_emit(rows, _Stage.CROSS, crosses))
 
 
@@ -185,16 +185,15 @@ def _row_statistics(values: DataFrame, settings: FeatureSettings) -> DataFrame:
     qualifies = reaches_share("count_if(number >= 0)", profiling.NON_NEGATIVE_SHARE, "count(number)")
     eligible = aggregate(numbers, _FEATURE_KEY, {"qualifies": qualifies}).where("qualifies")
     rows = _leading_features(numbers, eligible, "feature", "number", settings.row_statistic_columns)
-    statistics = row_statistics([f"value_{place}" for place in range(settings.row_statistic_columns)], "width")
-    return _emit(with_columns(rows, statistics), _Stage.ROW_STATISTIC, {"true": list(statistics)})
+    return _emit(rows, _Stage.ROW_STATISTIC, {"true": list(row_statistics("chosen").values())})
 
 
 def _leading_features(values: DataFrame, eligible: DataFrame, order: str, column: str, limit: int) -> DataFrame:
-    """Per row, its bundle's first eligible features as ``value_0`` onward, and their number as ``width``."""
+    """Per row, its bundle's first eligible features as the array ``chosen``."""
     place = f"row_number() OVER (PARTITION BY {BUNDLE} ORDER BY {order}) - 1"
     chosen = project(eligible, _FEATURE_KEY, {"place": place}).where(f"place < {limit}")
-    by_place = {f"value_{place}": f"max(if(place = {place}, {column}, NULL))" for place in range(limit)}
-    return aggregate(values.join(chosen, _FEATURE_KEY), _ROW_KEY, by_place | {"width": "count(*)"})
+    by_place = array(f"max(if(place = {place}, {column}, NULL))" for place in range(limit))
+    return aggregate(values.join(chosen, _FEATURE_KEY), _ROW_KEY, {"chosen": f"slice({by_place}, 1, int(count(*)))"})
 
 
 def _emit(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from foldwright.bundles.reading import BUNDLE, IS_USABLE, MISSING_FILES, OK, read_bundles, with_template_roles
+from foldwright.bundles.reading import BUNDLE, IS_USABLE, MISSING_FILES, OK, read_bundles
 from foldwright.bundles.solving import solve_bundles
 from foldwright.bundles.submissions import fallback_records, is_valid, predicted_records
 from foldwright.operators.frames import aggregate, project, shuffle_partitions, with_columns
@@ -72,7 +72,7 @@ def _screen(unpacked: DataFrame, bundles: DataFrame) -> DataFrame:
     unusable = bundles.where(f"NOT ({IS_USABLE})").selectExpr(
         BUNDLE, f"if(status = '{OK}', '{BAD_TEMPLATE}', status) AS fault", "reason AS detail"
     )
-    usable = with_template_roles(bundles).selectExpr(BUNDLE, f"{is_valid(fallback_records())} AS is_valid").selectExpr(
+    usable = bundles.where(IS_USABLE).selectExpr(BUNDLE, f"{is_valid(fallback_records())} AS is_valid").selectExpr(
         BUNDLE, f"if(is_valid, NULL, '{BAD_TEMPLATE}') AS fault", "if(is_valid, NULL, 'null cells in the template') AS detail"
     )
     verdicts = unusable.union(usable).selectExpr(f"{BUNDLE} AS request_id", "fault", "detail", "true AS has_files")

@@ -28,7 +28,7 @@ def _filled_template(id_column: str, prediction: str) -> str:
 
 
 def fallback_records() -> str:
-    """The submission that needs no model, for bundles ``with_template_roles``."""
+    """The submission that needs no model, for a usable bundle."""
     return _filled_template("template.header[0]", "get(example, 1)")
 
 

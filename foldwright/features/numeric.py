@@ -10,6 +10,7 @@ from foldwright.functions.numbers import NULL_DOUBLE, clipped_log1p, number, squ
 from foldwright.functions.sql import indicator, literal, quote, total
 from foldwright.operators.profiling import ColumnProfile, Profiles
 from foldwright.operators.quantiles import approximate_quantiles, exact_quantiles
+from foldwright.schema import boolean_columns
 
 MAX_MISSING_FLAGS = 20
 MAX_TRANSFORMED_COLUMNS = 12
@@ -68,11 +69,17 @@ def robust_features(table: DataFrame, profiles: Profiles, *, exact: bool = True)
     return {f"{name}__z_like": scale.apply(values[name]) for name, scale in scales.items() if scale.is_usable}
 
 
-def flag_interactions(flags: Sequence[str], numbers: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Per pair of a leading flag and number: is the flag set while the number is zero, or missing?"""
+def leading_flags(table: DataFrame, text_profiles: Profiles) -> dict[str, str]:
+    """The first boolean or flag-like text columns, each as 1 where it is set and otherwise 0."""
+    is_flag = {*boolean_columns(table), *(name for name, profile in text_profiles.items() if profile.is_flag)}
+    flags = [name for name in table.columns if name in is_flag][:MAX_INTERACTION_FLAGS]
+    return {name: f"coalesce({flag_value(quote(name))}, 0)" for name in flags}
+
+
+def flag_interactions(flags: Mapping[str, str], numbers: Sequence[str]) -> dict[str, dict[str, str]]:
+    """Per flag and leading number: is the flag set while the number is zero, or missing?"""
     pairs = {}
-    for flag in flags[:MAX_INTERACTION_FLAGS]:
-        is_set = f"coalesce({flag_value(quote(flag))}, 0)"
+    for flag, is_set in flags.items():
         for name in numbers[:MAX_INTERACTION_NUMBERS]:
             value = number(quote(name))
             pairs[f"{flag}__x__{name}"] = {

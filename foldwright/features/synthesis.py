@@ -29,13 +29,15 @@ from foldwright.features.steps import (
     row_local,
 )
 from foldwright.functions.numbers import number, row_statistics
-from foldwright.functions.sql import quote, themselves
+from foldwright.functions.sql import array, quote, themselves
 from foldwright.functions.text import string_profile
 from foldwright.operators.cleaning import coerce_numeric, normalize_booleans, prune_features
 from foldwright.operators.frames import project, with_columns, without_rows
 from foldwright.operators.profiling import MAX_NON_NEGATIVE_COLUMNS, Measure, Profiles, profile_columns
 from foldwright.operators.sampling import TextSample, sample_text
-from foldwright.schema import boolean_columns, data_columns, numeric_columns, text_columns
+from foldwright.schema import data_columns, numeric_columns, text_columns
+
+_SUMMED = "_summed"
 
 
 @dataclass(frozen=True)
@@ -116,11 +118,11 @@ def fit_features(table: DataFrame, settings: FeatureSettings = ALL_FEATURES) ->
     )
     lean = [themselves(inputs.profiles), numeric_features, counted_features]
     summed = _summed_numbers(prepared, inputs, reduce(or_, lean), counting, settings)
-    statistics = row_statistics(list(summed)) if summed else {}
+    statistics = row_statistics(_SUMMED) if summed else {}
     interactions = _interactions(prepared, inputs, text_profiles) if settings.flag_interactions else {}
 
     # Rows stay narrow through the lookups, which may shuffle them, and widen only in the last step.
-    steps = [preparation, counting, grouping, Derive(summed), Derive(statistics)]
+    steps = [preparation, counting, grouping, Derive({_SUMMED: array(summed)}), Derive(statistics)]
     families = [*lean, themselves(statistics), group_features, interactions]
     _require_distinct([name for family in families for name in family])
     droppable = {name: profile for name, profile in inputs.raw_profiles.items() if name not in settings.keep_columns}
@@ -203,7 +205,7 @@ def _cross_and_count(
 
 def _summed_numbers(
     prepared: DataFrame, inputs: _Inputs, features: Mapping[str, str], counting: Step, settings: FeatureSettings
-) -> dict[str, str]:
+) -> list[str]:
     """What row statistics are taken across: the leading mostly non-negative numbers among the features."""
     limit = settings.row_statistic_columns
     numbers = numeric_columns(project(counting.transform(without_rows(prepared)), [], features))
@@ -213,13 +215,12 @@ def _summed_numbers(
     if not set(signed).isdisjoint(candidates[:limit]):
         signs = profile_columns(project(prepared, [], {name: features[name] for name in signed}), signed, Measure.SIGNS)
         candidates = [name for name in candidates if name not in signs or signs[name].is_non_negative]
-    return {f"_summed_{place}": number(features[name]) for place, name in enumerate(candidates[:limit])}
+    return [number(features[name]) for name in candidates[:limit]]
 
 
 def _interactions(prepared: DataFrame, inputs: _Inputs, text_profiles: Profiles) -> dict[str, str]:
     """Interactions of the flags that were too often null to become numbers."""
-    is_flag = {*boolean_columns(prepared), *(name for name, profile in text_profiles.items() if profile.is_flag)}
-    flags = [name for name in prepared.columns if name in is_flag]
+    flags = numeric.leading_flags(prepared, text_profiles)
     features = {}
     for pair, fields in numeric.flag_interactions(flags, inputs.numbers).items():
         features |= named(pair, fields)

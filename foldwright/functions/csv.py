@@ -80,7 +80,7 @@ def _parse_double(cell: str, infinities: bool) -> str:
     if not infinities:
         return parse_number(cell)
     infinity = extract_trimmed(cell, "[+-]?(?i:inf|infinity)")
-    return f"coalesce({parse_number(cell)}, try_cast(nullif({infinity}, '') AS DOUBLE))"
+    return f"coalesce({parse_number(cell)}, double({infinity}))"
 
 
 def narrowest_type(cell: str, infinities: bool = False) -> str:

@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable
 
-from foldwright.functions.sql import array, is_in, literal
+from foldwright.functions.sql import is_in, literal
 from foldwright.functions.text import extract_trimmed
 
 # Spellings of a set and an unset flag, once trimmed and lower-cased.
@@ -17,16 +17,21 @@ ZERO_ONE = "zero_one"
 OTHER = "other"
 
 
-def flag_token(value: str) -> str:
-    """The value's spelling if it is one of ``FLAG_TOKENS``, else empty. Null stays null."""
+def _spelling(value: str) -> str:
+    """The value as one of ``FLAG_TOKENS``, or null."""
     spelling = extract_trimmed(f"CAST({value} AS STRING)", f"(?i:{'|'.join(FLAG_TOKENS)})")
     # The spellings are ASCII, and lower() makes every JVM spend seconds loading ICU case tables.
     return f"translate({spelling}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def flag_token(value: str) -> str:
+    """The value's spelling if it is one of ``FLAG_TOKENS``, else empty. Null stays null."""
+    return f"coalesce({_spelling(value)}, if({value} IS NULL, NULL, ''))"
+
+
 def _bit(value: str, ones: tuple[str, ...], zeros: tuple[str, ...]) -> str:
     pairs = [f"'{token}', 1" for token in ones] + [f"'{token}', 0" for token in zeros]
-    return f"try_element_at(map({', '.join(pairs)}), {flag_token(value)})"
+    return f"try_element_at(map({', '.join(pairs)}), {_spelling(value)})"
 
 
 def flag_value(value: str) -> str:
@@ -39,9 +44,9 @@ def truth_value(value: str) -> str:
     return _bit(value, ("true",), ("false",))
 
 
-def count_flag_tokens(value: str) -> str:
-    """Aggregate: how many different flag spellings occur. Its state is one bit mask."""
-    position = f"int(array_position({array(map(literal, FLAG_TOKENS))}, {flag_token(value)}))"
+def count_flag_tokens(token: str) -> str:
+    """Aggregate: how many different spellings ``flag_token`` gave. Its state is one bit mask."""
+    position = f"int(array_position({literal(FLAG_TOKENS)}, {token}))"
     return f"coalesce(bit_count(shiftright(bit_or(shiftleft(1, {position})), 1)), 0)"
 
 

@@ -1,8 +1,5 @@
 """Expressions over numbers, and over text that may hold them. None of them fails on bad input."""
 
-from collections.abc import Sequence
-
-from foldwright.functions.sql import indicator, total
 from foldwright.functions.text import extract_trimmed, matches
 
 # What makes a column look numeric: plain digits of any script.
@@ -31,13 +28,13 @@ def looks_numeric(text: str) -> str:
 
 def parse_number(text: str) -> str:
     """Text as a finite double, or null. A bare cast would also accept ``12d`` and ``0x1p3``."""
-    parsed = f"try_cast(nullif({extract_trimmed(text, DECIMAL)}, '') AS DOUBLE)"
-    return f"nullif(nullif({parsed}, double('inf')), double('-inf'))"
+    # The remainder keeps every finite number and makes an overflow NaN, with the text matched only once.
+    return f"nanvl(double({extract_trimmed(text, DECIMAL)}) % double('inf'), {NULL_DOUBLE})"
 
 
 def parse_integer(text: str) -> str:
     """Text as a 64-bit integer, or null."""
-    return f"try_cast(nullif({extract_trimmed(text, INTEGER)}, '') AS BIGINT)"
+    return f"try_cast({extract_trimmed(text, INTEGER)} AS BIGINT)"
 
 
 def clipped_log1p(value: str) -> str:
@@ -48,25 +45,26 @@ def square(value: str) -> str:
     return f"({value} * {value})"
 
 
-def row_statistics(values: Sequence[str], width: str | None = None) -> dict[str, str]:
-    """Statistics across the doubles of one row, skipping nulls.
+def row_statistics(values: str) -> dict[str, str]:
+    """Statistics across an array of one row's doubles, skipping nulls."""
+
+    def sum_of(term: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, x) -> so_far + coalesce({term}, 0D))"
+
+    def count_of(condition: str) -> str:
+        return f"size(filter({values}, x -> {condition}))"
 
-    ``width`` says how many of the values are real columns, if the rest are null padding. The
-    expressions belong in one projection, as the deviation refers to the mean by its alias.
-    """
-    width = width or str(len(values))
-    present = total([indicator(f"{value} IS NOT NULL") for value in values])
-    value_sum = total([f"coalesce({value}, 0D)" for value in values])
-    squares = total([f"coalesce({square(f'({value} - __num_mean)')}, 0D)" for value in values])
-    padded = ", ".join([*values, NULL_DOUBLE, NULL_DOUBLE])
+    present = count_of("x IS NOT NULL")
+    mean = f"try_divide({sum_of('x')}, {present})"
+    squares = f"transform(array({mean}), mean -> {sum_of(square('(x - mean)'))})[0]"
     return {
-        "__num_sum": f"double({value_sum})",
-        "__num_mean": f"try_divide({value_sum}, {present})",
-        "__num_std": f"if({present} > 1, sqrt(try_divide({squares}, {present} - 1)), NULL)",
-        "__num_max": f"greatest({padded})",
-        "__num_min": f"least({padded})",
-        "__num_missing_count": f"{width} - {present}",
-        "__num_zero_count": f"{width} - {total([indicator(f'{value} != 0') for value in values])}",
-        "__num_positive_count": total([indicator(f"{value} > 0") for value in values]),
-        "__num_log1p_sum": total([f"coalesce({clipped_log1p(value)}, 0D)" for value in values] or ["0D"]),
+        "__num_sum": sum_of("x"),
+        "__num_mean": mean,
+        "__num_std": f"sqrt(try_divide({squares}, greatest({present} - 1, 0)))",
+        "__num_max": f"array_max({values})",
+        "__num_min": f"array_min({values})",
+        "__num_missing_count": count_of("x IS NULL"),
+        "__num_zero_count": count_of("coalesce(x, 0D) = 0"),
+        "__num_positive_count": count_of("x > 0"),
+        "__num_log1p_sum": sum_of(clipped_log1p("x")),
     }

@@ -30,8 +30,10 @@ def literal(value: Any) -> str:
     return str(value)
 
 
-def array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+def array(items: Iterable[str], element_type: str | None = None) -> str:
+    """Give the ``element_type`` where there may be no items to infer it from."""
+    untyped = f"array({', '.join(items)})"
+    return f"CAST({untyped} AS ARRAY<{element_type}>)" if element_type else untyped
 
 
 def struct(fields: Mapping[str, str]) -> str:

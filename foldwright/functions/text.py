@@ -4,6 +4,7 @@ from foldwright.functions.sql import indicator, is_in, literal
 
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
+DIGIT = r"\p{Nd}"
 
 # Characters that delimit the pieces of structured text, in the order they are tried.
 SEPARATORS = ("_", "/", "-", "|", ":")
@@ -22,9 +23,9 @@ def matches(text: str, pattern: str) -> str:
 
 
 def extract_trimmed(text: str, pattern: str) -> str:
-    """The text without surrounding white space if that matches, else the empty string."""
+    """The text without surrounding white space if that matches, else null."""
     padded = rf"\A{SPACE}*+({pattern}){SPACE}*+\z"
-    return f"regexp_extract({text}, {literal(padded)}, 1)"
+    return f"get(regexp_extract_all({text}, {literal(padded)}, 1), 0)"
 
 
 def or_empty(text: str) -> str:
@@ -42,13 +43,12 @@ def crossed(first: str, second: str) -> str:
 def string_profile(text: str) -> dict[str, str]:
     """Counts and flags that describe the shape of a text; null reads as empty."""
     text = or_empty(text)
-    digits = _count_without(text, r"\P{Nd}+")
     return {
         "len": f"length({text})",
         "word_count": f"regexp_count({text}, {literal(NON_SPACE + '+')})",
-        "digit_count": digits,
+        "digit_count": _count_without(text, f"[^{DIGIT}]+"),
         "alpha_count": _count_without(text, f"[^{LETTERS}]+"),
-        "has_digit": indicator(f"{digits} > 0"),
+        "has_digit": indicator(f"{text} RLIKE {literal(DIGIT)}"),
         "is_missing_like": indicator(is_in(text, MISSING_LIKE)),
         "unique_char_count": f"if({text} = '', 0, size(array_distinct(split({text}, ''))))",
         "is_all_caps": indicator(matches(text, "[A-Z]+")),

@@ -9,14 +9,14 @@ from foldwright.features.steps import CountOf, FeatureModel, Features, Select, f
 from foldwright.features.synthesis import ALL_FEATURES, FeatureSettings, fit_features
 from foldwright.functions import text as text_functions
 from foldwright.functions.numbers import finite, number, row_statistics
-from foldwright.functions.sql import literal, quote, themselves
+from foldwright.functions.sql import array, literal, quote
 from foldwright.jobs.tables import BOOKING, LISTING, ORDER_COLUMN, TICKET, publish
 from foldwright.operators.cleaning import prune_features, stack_train_test
 from foldwright.operators.frames import aggregate, melt, project, spread, unpivot
 from foldwright.operators.lookup import ENTRY
 from foldwright.operators.profiling import Measure, non_negative_columns, profile_columns
 from foldwright.operators.sampling import sample_text
-from foldwright.schema import ROW, SPLIT, boolean_columns, numeric_columns, row_key, text_columns
+from foldwright.schema import ROW, SPLIT, numeric_columns, row_key, text_columns
 from foldwright.sources.artifacts import has_artifact, load_artifact, save_artifact
 from foldwright.workspace import new_folder
 
@@ -106,18 +106,18 @@ def row_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking summarised across its mostly non-negative numbers."""
     bookings = BOOKING.features(spark, data_dir)
     columns = non_negative_columns(profile_columns(bookings, numeric_columns(bookings), Measure.SIGNS))
-    statistics = row_statistics([number(quote(name)) for name in columns])
-    rows = project(bookings, [ROW], statistics)
-    return publish(project(rows, [ROW], prune_features(rows, themselves(statistics), {})))
+    rows = project(bookings, [ROW], {"amounts": array((number(quote(name)) for name in columns), "double")})
+    return publish(project(rows, [ROW], prune_features(rows, row_statistics("amounts"), {})))
 
 
 def flag_numeric_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings where a flag is set while a number is zero or missing."""
     listings = LISTING.features(spark, data_dir)
     profiles = profile_columns(listings, text_columns(listings), Measure.FLAG_TOKENS)
-    is_flag = {*boolean_columns(listings), *(name for name, profile in profiles.items() if profile.is_flag)}
-    pairs = numeric.flag_interactions([name for name in listings.columns if name in is_flag], numeric_columns(listings))
-    return publish(melt(listings, [ROW], "pair", pairs, "zero int, missing int"))
+    flags = numeric.leading_flags(listings, profiles)
+    read_once = with_columns(listings, {f"{name}__is_set": is_set for name, is_set in flags.items()})
+    pairs = numeric.flag_interactions({name: f"{name}__is_set" for name in flags}, numeric_columns(listings))
+    return publish(melt(read_once, [ROW], "pair", pairs, "zero int, missing int"))
 
 
 def categorical_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +164,10 @@ def synthesize_features(
 
 def _describe_features(features: DataFrame) -> DataFrame:
     def summary(columns: list[str], data_type: str, measures: dict[str, str]) -> DataFrame:
-        cells = unpivot(features, ["split"], "feature", "value", themselves(columns), data_type)
-        kind = {"is_numeric": literal(data_type == "double"), "non_null": "count(value)"}
-        return aggregate(cells, ["split", "feature"], kind | measures)
+        values = array((f"{data_type}({quote(name)})" for name in columns), data_type)
+        cells = features.selectExpr("split", f"posexplode({values}) AS (place, value)")
+        kind = {"feature": f"{literal(columns)}[place]", "is_numeric": literal(data_type == "double")}
+        return aggregate(cells, ["split", "place"], kind | {"non_null": "count(value)"} | measures).drop("place")
 
     numbers = summary(numeric_columns(features), "double", {"mean_value": "avg(value)"})
     texts = summary(text_columns(features.drop("split")), "string", {"distinct_count": "count(DISTINCT value)"})

@@ -1,6 +1,6 @@
 """From named columns to model inputs: imputation, scaling and category codes together."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,8 +34,8 @@ class Inputs:
 
     def gather(self, table: DataFrame, *carried: str) -> "Gathered":
         arrays = {
-            NUMBERS: _numbers(finite(quote(name)) for name in self.numbers),
-            CATEGORIES: _categories(map(quote, self.categories)),
+            NUMBERS: _finite_numbers(self.numbers),
+            CATEGORIES: array(map(quote, self.categories), "string"),
         }
         return Gathered(self, project(table, [*bookkeeping_columns(table), *carried], arrays))
 
@@ -60,22 +60,18 @@ class Gathered:
             {name: sql for name, sql in elements.items() if name not in names}
             for elements in (self.numbers, self.categories)
         )
-        arrays = {NUMBERS: _numbers(numbers.values()), CATEGORIES: _categories(categories.values())}
+        arrays = {NUMBERS: array(numbers.values(), "double"), CATEGORIES: array(categories.values(), "string")}
         return Gathered(Inputs(list(numbers), list(categories)), with_columns(self.rows, arrays))
 
     def with_numbers(self, columns: Sequence[str]) -> "Gathered":
         """Move further columns of the rows into the inputs, and drop any others."""
         inputs = Inputs([*self.inputs.numbers, *columns], self.inputs.categories)
-        numbers = f"concat({NUMBERS}, {_numbers(finite(quote(name)) for name in columns)})"
+        numbers = f"concat({NUMBERS}, {_finite_numbers(columns)})"
         return Gathered(inputs, project(self.rows, [*bookkeeping_columns(self.rows), CATEGORIES], {NUMBERS: numbers}))
 
 
-def _numbers(values: Iterable[str]) -> str:
-    return f"CAST({array(values)} AS ARRAY<DOUBLE>)"
-
-
-def _categories(values: Iterable[str]) -> str:
-    return f"CAST({array(values)} AS ARRAY<STRING>)"
+def _finite_numbers(columns: Sequence[str]) -> str:
+    return array((finite(quote(name)) for name in columns), "double")
 
 
 @dataclass(frozen=True)

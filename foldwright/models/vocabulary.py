@@ -79,7 +79,7 @@ class Vocabulary:
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_codes``, from which ``ordinals`` and ``slots`` are read for any subset."""
-        nulls = f"CAST({array(f'{key} IS NULL' for key in keys)} AS ARRAY<BOOLEAN>)"
+        nulls = array((f"{key} IS NULL" for key in keys), "boolean")
         fields = {name: f"entry.{name}" for name in ("ordinal", "slot", "seen_in", "common_in")}
         codes = f"zip_with({nulls}, {FOUND}, (is_null, entry) -> {struct({'is_null': 'is_null'} | fields)})"
         return project(self.table.attach(rows, keys), rows.columns, {CODES: codes})
@@ -105,7 +105,7 @@ class Vocabulary:
 
     def _per_column(self, subset: int, code: str) -> str:
         if not self.codes[subset]:
-            return "CAST(array() AS ARRAY<BIGINT>)"
+            return array([], "bigint")
         fitted = literal([asdict(column) for column in self.codes[subset]])
         return f"zip_with({CODES}, {fitted}, (cell, fitted) -> {code})"
 

@@ -49,8 +49,8 @@ def unpivot(
     table: DataFrame, keep: Sequence[str], name_column: str, value_column: str, values: Mapping[str, str], data_type: str
 ) -> DataFrame:
     """``melt`` for a single value per name. Its plan stays small for hundreds of columns."""
-    typed = array(f"CAST({sql} AS {data_type})" for sql in values.values())
-    cells = table.selectExpr(*map(quote, keep), f"posexplode(CAST({typed} AS ARRAY<{data_type}>)) AS (_place, _value)")
+    typed = array((f"CAST({sql} AS {data_type})" for sql in values.values()), data_type)
+    cells = table.selectExpr(*map(quote, keep), f"posexplode({typed}) AS (_place, _value)")
     name = f"string({literal(list(values))}[_place])"
     return project(cells, keep, {name_column: name, value_column: "_value"})
 

@@ -32,7 +32,7 @@ _ENTRY_OVERHEAD_BYTES = 48
 
 def keyed_cells(table: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
     """One row per input row and key expression: ``key_no``, the text ``key`` and what is carried."""
-    return table.selectExpr(f"posexplode(CAST({array(keys)} AS ARRAY<STRING>)) AS (key_no, key)", *carried)
+    return table.selectExpr(f"posexplode({array(keys, 'string')}) AS (key_no, key)", *carried)
 
 
 def found(key_no: int, field: str, entries: str = FOUND) -> str:
@@ -71,7 +71,7 @@ class LookupTable:
         """Add ``_found``: an array with each key's entry, or null where there is none."""
         if not keys:
             entry_type = self._addressed(large=False).schema[ENTRY].dataType.simpleString()
-            return rows.selectExpr("*", f"CAST(array() AS ARRAY<{entry_type}>) AS {FOUND}")
+            return rows.selectExpr("*", f"{array([], entry_type)} AS {FOUND}")
         if rows.isStreaming or (len(keys) <= MAX_DIRECT_JOINS and len(self.large_keys) <= 1):
             return self._join_each(rows, keys)
         identity = row_key(rows)

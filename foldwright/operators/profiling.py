@@ -14,7 +14,7 @@ from foldwright.functions.flags import count_flag_tokens, flag_token
 from foldwright.functions.numbers import looks_numeric, number
 from foldwright.functions.sql import array, literal, quote
 from foldwright.functions.text import NULL_CATEGORY, SEPARATORS
-from foldwright.operators.frames import aggregate
+from foldwright.operators.frames import aggregate, with_columns
 from foldwright.operators.sampling import reaches
 
 # Names of identifier columns: they end in "id" or mention a record or row id.
@@ -115,6 +115,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str], *measures: Measure
     for data_type, names in by_type.items():
         values = [number(quote(name)) if data_type in ("float", "double") else quote(name) for name in names]
         cells = table.selectExpr(f"posexplode({array(values)}) AS (column_no, value)")
+        cells = with_columns(cells, {"token": flag_token("value")} if Measure.FLAG_TOKENS in measures else {})
         aggregates = {"name": f"{literal(names)}[column_no]", "rows": "count(*)", "non_null": "count(value)"}
         for measure in measures:
             aggregates |= _aggregates(measure, data_type)
@@ -140,8 +141,8 @@ def _aggregates(measure: Measure, data_type: str) -> dict[str, str]:
         case Measure.DISTINCT:
             return {"distinct": "count(DISTINCT value)"} | (text_shape if is_text else {})
         case Measure.DISTINCT_ESTIMATE:
-            # 2^14 registers: under 1% standard error. Adding zero makes -0.0 and 0.0 one value.
-            sketch = f"hll_sketch_agg(string({'value + 0D' if is_fractional else 'value'}), 14)"
+            # 2^14 registers give a standard error under 1%.
+            sketch = "hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14)"
             estimate = f"least(hll_sketch_estimate({sketch}), count(value))"
             return {"distinct": estimate} | (text_shape if is_text else {})
         case Measure.MEDIAN_ESTIMATE if not is_text and data_type != "boolean":
@@ -149,10 +150,7 @@ def _aggregates(measure: Measure, data_type: str) -> dict[str, str]:
         case Measure.SIGNS if not is_text:
             return {"non_negative": "count_if(double(value) >= 0)"}
         case Measure.FLAG_TOKENS if not is_fractional:
-            return {
-                "flag_spellings": count_flag_tokens("value"),
-                "non_flags": f"count_if({flag_token('value')} = '')",
-            }
+            return {"flag_spellings": count_flag_tokens("token"), "non_flags": "count_if(token = '')"}
         case Measure.NUMERIC_TEXT if is_text:
             return {"numeric_matches": f"count_if({looks_numeric('value')})"}
         case Measure.SEPARATORS if is_text:

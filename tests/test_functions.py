@@ -3,7 +3,7 @@ import math
 import pytest
 
 from foldwright.functions import flags, numbers, text
-from foldwright.functions.sql import literal, quote, struct, total
+from foldwright.functions.sql import array, literal, quote, struct, total
 from foldwright.operators.frames import melt, project, unpivot
 from foldwright.schema import ROW
 from tests.support import column, evaluate, table
@@ -65,10 +65,11 @@ def test_text_profiles_count_code_points(spark):
 
 def test_row_statistics_skip_nulls(spark):
     rows = table(spark, "a double, b double, c double", [(0.0, None, 3.0), (None, None, None)])
-    mixed, empty = sorted(project(rows, [ROW], numbers.row_statistics(["a", "b", "c"])).collect())
+    mixed, empty = sorted(project(rows, [ROW], numbers.row_statistics("array(a, b, c)")).collect())
     assert mixed[1:] == pytest.approx((3, 1.5, math.sqrt(4.5), 3, 0, 1, 2, 1, math.log(4)))
     assert empty[1:] == (0, None, None, None, None, 3, 3, 0, 0)
-    assert project(rows, [], numbers.row_statistics([])).first() == (0, None, None, None, None, 0, 0, 0, 0)
+    no_columns = project(rows, [], numbers.row_statistics(array([], "double")))
+    assert no_columns.first() == (0, None, None, None, None, 0, 0, 0, 0)
 
 
 def test_reshaping_no_columns_gives_no_rows(spark):
