@@ -1,12 +1,14 @@
 """Fitting the linear model of one small bundle, inside the task that holds its features."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
 from foldwright.models.vocabulary import MIN_COMMON_COUNT
 
 MAX_NEWTON_STEPS = 50
-MAX_SOLVER_STEPS = 500
+MAX_SOLVER_STEPS = 2000
 TOLERANCE = 1e-6
 
 
@@ -38,8 +40,14 @@ def _one_hot(column: np.ndarray, fitted: np.ndarray) -> np.ndarray:
 
 def fit_ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Least-squares coefficients with a penalty of strength 1 on all but the intercept."""
-    gram = design.T @ design + np.diag(_penalised(design))
-    return np.linalg.solve(gram, design.T @ targets)
+    penalty = _penalised(design)
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        return design.T @ (design @ direction) + penalty * direction
+
+    weights = _conjugate_gradients(curvature, design.T @ (targets - targets.mean()), precision=1e-10)
+    weights[0] += targets.mean()
+    return weights
 
 
 def fit_logistic(design: np.ndarray, labels: np.ndarray, class_count: int) -> np.ndarray:
@@ -56,33 +64,36 @@ def fit_logistic(design: np.ndarray, labels: np.ndarray, class_count: int) -> np
         log_shares = margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
         return (penalty * weights**2).sum() / 2 - log_shares[truth].sum(), np.exp(log_shares)
 
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        change = shares * (design @ direction)
+        return design.T @ (change - shares * change.sum(axis=1, keepdims=True)) + penalty * direction
+
     weights = np.zeros((design.shape[1], class_count))
     loss, shares = evaluate(weights)
     for _ in range(MAX_NEWTON_STEPS):
         gradient = design.T @ (shares - truth) + penalty * weights
         if np.abs(gradient).max() <= TOLERANCE * len(design):
             break
-        step = _newton_step(design, shares, penalty, gradient)
+        step = _conjugate_gradients(curvature, -gradient, precision=0.1)
         while (trial := evaluate(weights + step))[0] > loss:
             step /= 2
         weights, (loss, shares) = weights + step, trial
     return weights
 
 
-def _newton_step(design: np.ndarray, shares: np.ndarray, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Solve for the step by conjugate gradients, to a tenth of the gradient's length."""
-    step, residual, direction = np.zeros_like(gradient), -gradient, -gradient
+def _conjugate_gradients(times_matrix: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, precision: float) -> np.ndarray:
+    """Solve a linear system without forming its matrix, until the residual has shrunk by ``precision``."""
+    solution, residual, direction = np.zeros_like(goal), goal, goal
     start = size = np.vdot(residual, residual)
     for _ in range(MAX_SOLVER_STEPS):
-        change = shares * (design @ direction)
-        curved = design.T @ (change - shares * change.sum(axis=1, keepdims=True)) + penalty * direction
+        if size <= start * precision**2:
+            break
+        curved = times_matrix(direction)
         length = size / np.vdot(direction, curved)
-        step, residual = step + length * direction, residual - length * curved
+        solution, residual = solution + length * direction, residual - length * curved
         previous, size = size, np.vdot(residual, residual)
-        if size <= start / 100:
-            break
         direction = residual + size / previous * direction
-    return step
+    return solution
 
 
 def _penalised(design: np.ndarray) -> np.ndarray:

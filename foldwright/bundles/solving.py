@@ -20,6 +20,7 @@ from foldwright.errors import describe
 from foldwright.functions.flags import OTHER, truth_value
 from foldwright.functions.numbers import parse_number
 from foldwright.functions.sql import literal
+from foldwright.models.vocabulary import MIN_COMMON_COUNT
 from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions, with_columns
 from foldwright.operators.labels import REGRESSION
 from foldwright.operators.roles import CLASSIFICATION
@@ -31,22 +32,25 @@ from foldwright.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
-# A bundle is fitted inside one task only within both limits, which bound its design matrix.
-MAX_TASK_RECORDS = 5_000
-MAX_TASK_CELLS = 250_000
+# A bundle is fitted inside one task only if its design matrix cannot exceed this many cells, even
+# with every text feature at its most one-hot slots. That allows about 5,000 records of ten columns.
+MAX_DESIGN_CELLS = 2**28
+_DERIVED_TEXTS = 2 * SAFE.features.profiled_columns + 4 * SAFE.features.split_columns + SAFE.features.cross_pairs
+# What a column costs at the least, in such cells, for its feature rows.
+_MIN_COLUMN_COST = 100
 
 _SOLUTION = pa.schema({BUNDLE: pa.int64(), "estimates": pa.list_(pa.float64()), "failure": pa.string()})
 
 
-def solve_bundles(bundles: DataFrame, max_task_records: int = MAX_TASK_RECORDS) -> DataFrame:
+def solve_bundles(bundles: DataFrame, max_design_cells: int = MAX_DESIGN_CELLS) -> DataFrame:
     """The usable ones among stored bundles, with their roles and ``predictions``.
 
     ``predictions`` is an array with a text per test record. Where no model could be fitted it is
     null, and ``fallback_reason`` says why.
     """
-    records = "size(train.records) + size(test.records)"
-    cells = f"bigint({records}) * size(array_union(train.header, test.header))"
-    is_small = f"{records} <= {max_task_records} AND {cells} <= {MAX_TASK_CELLS}"
+    columns = f"size(array_union(train.header, test.header)) + {_DERIVED_TEXTS}"
+    widest = f"({columns}) * greatest(size(train.records) / {MIN_COMMON_COUNT}, {_MIN_COLUMN_COST})"
+    is_small = f"(size(train.records) + size(test.records)) * {widest} <= {max_design_cells}"
     tasks, measured = materialize_and_measure(
         with_columns(_with_labels(with_roles(bundles)), {"is_small": is_small}),
         large="count_if(obstacle IS NULL AND NOT is_small)",

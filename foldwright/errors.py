@@ -1,5 +1,8 @@
 """Errors that say what is wrong with the input, and their short form for reports."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 
 class DatasetError(ValueError):
     """The input files or tables cannot be used."""
@@ -13,6 +16,14 @@ class InvalidSubmission(ValueError):
     """A submission does not match its template."""
 
 
+def summarise(errors: Mapping[str, str]) -> str:
+    """Failures by name in one line, with each distinct reason stated once."""
+    names_by_reason = defaultdict(list)
+    for name, reason in errors.items():
+        names_by_reason[reason].append(name)
+    return "; ".join(f"{reason} ({', '.join(names)})" for reason, names in names_by_reason.items())
+
+
 def describe(error: BaseException) -> str:
     """One line for a run report; JVM errors carry pages of stack trace."""
     first_lines = str(error).strip().splitlines()[:2]

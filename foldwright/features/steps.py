@@ -1,6 +1,6 @@
 """Fitted feature steps: SQL expressions, plus lookup tables for whatever depends on other rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -42,16 +42,6 @@ class Derive:
         return with_columns(table, self.columns)
 
 
-@dataclass(frozen=True)
-class Select:
-    """Keeps only the bookkeeping columns and these."""
-
-    columns: dict[str, str]
-
-    def transform(self, table: DataFrame) -> DataFrame:
-        return project(table, bookkeeping_columns(table), self.columns)
-
-
 @dataclass(frozen=True)
 class LookUp:
     """Adds one array column with the entries that a row's keys find. Later steps read from it."""
@@ -64,21 +54,28 @@ class LookUp:
         return self.table.attach(table, self.keys).withColumnRenamed(FOUND, self.column)
 
 
-Step = Derive | Select | LookUp
+Step = Derive | LookUp
+
+
+def apply_steps(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    return reduce(lambda rows, step: step.transform(rows), steps, table)
 
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """Steps applied in turn. It needs no training rows, and can be stored with ``save_artifact``.
+    """Features as expressions over the output of some steps.
 
-    ``expensive`` names the group and interaction features, which lean recipes leave out.
+    It needs no training rows, and can be stored with ``save_artifact``. ``expensive`` names the
+    group and interaction features, which lean recipes leave out.
     """
 
     steps: list[Step]
+    features: dict[str, str]
     expensive: list[str] = field(default_factory=list)
 
-    def transform(self, table: DataFrame) -> DataFrame:
-        return reduce(lambda rows, step: step.transform(rows), self.steps, table)
+    def transform(self, table: DataFrame, *carried: str) -> DataFrame:
+        """The bookkeeping columns, the carried columns and the features."""
+        return project(apply_steps(table, self.steps), [*bookkeeping_columns(table), *carried], self.features)
 
 
 def fit_counts(table: DataFrame, features: Features) -> tuple[Step, dict[str, str]]:

@@ -22,8 +22,8 @@ from foldwright.features.steps import (
     Derive,
     FeatureModel,
     Features,
-    Select,
     Step,
+    apply_steps,
     fit_counts,
     named,
     row_local,
@@ -126,8 +126,8 @@ def fit_features(table: DataFrame, settings: FeatureSettings = ALL_FEATURES) ->
     families = [*lean, themselves(statistics), group_features, interactions]
     _require_distinct([name for family in families for name in family])
     droppable = {name: profile for name, profile in inputs.raw_profiles.items() if name not in settings.keep_columns}
-    kept = prune_features(FeatureModel(steps).transform(without_rows(table)), reduce(or_, families), droppable)
-    return FeatureModel([*steps, Select(kept)], expensive=[*group_features, *interactions])
+    kept = prune_features(apply_steps(without_rows(table), steps), reduce(or_, families), droppable)
+    return FeatureModel(steps, kept, expensive=[*group_features, *interactions])
 
 
 def _inspect(table: DataFrame, settings: FeatureSettings) -> _Inputs:

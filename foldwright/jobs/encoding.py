@@ -107,7 +107,7 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored entries of each test ticket's two model vectors: ``ohe`` and ``ord``."""
     preprocessor = Preprocessor.fit(TICKET.inputs.gather(TICKET.train(spark, data_dir)))
-    encoded = preprocessor.encode(preprocessor.look_up(TICKET.inputs.gather(TICKET.test(spark, data_dir))))
+    encoded = preprocessor.transform(TICKET.test(spark, data_dir))
     layouts = {"ohe": ONE_HOT, "ord": ORDINAL}
     vectors = encoded.withColumns(
         {recipe: F.unwrap_udt(preprocessor.packer().vectors(layout)) for recipe, layout in layouts.items()}

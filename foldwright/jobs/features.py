@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.concurrency import run_together
 from foldwright.features import numeric, text
 from foldwright.features.groups import fit_group_features, fit_group_table, group_fields, group_key
-from foldwright.features.steps import CountOf, FeatureModel, Features, Select, fit_counts, named
+from foldwright.features.steps import CountOf, FeatureModel, Features, fit_counts, named
 from foldwright.features.synthesis import ALL_FEATURES, FeatureSettings, fit_features
 from foldwright.functions import text as text_functions
 from foldwright.functions.numbers import finite, number, row_statistics
 from foldwright.functions.sql import array, literal, quote
 from foldwright.jobs.tables import BOOKING, LISTING, ORDER_COLUMN, TICKET, publish
 from foldwright.operators.cleaning import prune_features, stack_train_test
-from foldwright.operators.frames import aggregate, melt, project, spread, unpivot
+from foldwright.operators.frames import aggregate, melt, project, spread, unpivot, with_columns
 from foldwright.operators.lookup import ENTRY
 from foldwright.operators.profiling import Measure, non_negative_columns, profile_columns
 from foldwright.operators.sampling import sample_text
@@ -189,7 +189,7 @@ def save_booking_features(spark: SparkSession, data_dir: str, folder: str) -> No
         "group_fare_mean": party_features["group__fare__mean"],
         "fare_z_like": scales["fare"].apply(fare["fare"]),
     }
-    save_artifact(spark, FeatureModel([sellers, parties, Select(features)]), folder)
+    save_artifact(spark, FeatureModel([sellers, parties], features), folder)
 
 
 def apply_saved_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

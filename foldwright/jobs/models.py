@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.errors import ModellingError
+from foldwright.errors import ModellingError, summarise
 from foldwright.functions.sql import literal
 from foldwright.jobs.problems import Problem, cancellations, rents, routing
 from foldwright.jobs.tables import FIXED_FOLDS, LISTING, publish, with_fixed_folds, write_report
@@ -29,7 +29,7 @@ from foldwright.workspace import new_folder
 def _refit(problem: Problem, *learners: Learner) -> DataFrame:
     scores = problem.experiment().refit(learners)
     if scores.errors:
-        raise ModellingError(f"fitting failed: {scores.errors}")
+        raise ModellingError(f"fitting failed: {summarise(scores.errors)}")
     return scores.table
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from foldwright.errors import ModellingError, describe
+from foldwright.errors import ModellingError, describe, summarise
 from foldwright.functions.sql import quote
 from foldwright.models.catalog import Learner
 from foldwright.models.experiment import Experiment, prediction
@@ -142,7 +142,7 @@ def predict(experiment: Experiment, ensemble: Ensemble, raw: DataFrame) -> tuple
         if ensemble.config == SINGLE:
             scores = experiment.refit(ensemble.learners)
     if ensemble.config == SINGLE and scores.errors:
-        raise ModellingError(f"refitting failed: {scores.errors}")
+        raise ModellingError(f"refitting failed: {summarise(scores.errors)}")
 
     key = [SPLIT, ROW]
     combined = project(scores.table, key, {"output": ensemble.output})

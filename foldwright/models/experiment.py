@@ -67,8 +67,8 @@ class Predictor:
 
     def transform(self, rows: DataFrame, output: str, *carried: str) -> DataFrame:
         """The row key, the carried columns and the model's output."""
-        looked_up = self.preprocessor.look_up(self.preprocessor.inputs.gather(rows, *carried))
-        scored = score_rows(self.preprocessor.encode(looked_up), self.preprocessor.packer(), {"_output": self.model})
+        encoded = self.preprocessor.transform(rows, *carried)
+        scored = score_rows(encoded, self.preprocessor.packer(), {"_output": self.model})
         return project(scored, [*row_key(rows), *carried], {output: "_output"})
 
 

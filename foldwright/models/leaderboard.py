@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from foldwright.errors import ModellingError
+from foldwright.errors import ModellingError, summarise
 from foldwright.functions.sql import quote
 from foldwright.models.catalog import Learner
 from foldwright.models.experiment import Experiment, prediction
@@ -45,7 +45,7 @@ def cross_validate(experiment: Experiment, learners: Sequence[Learner], fold_cou
     """Score by accuracy, or by negated RMSE for a numeric target. Only total failure is an error."""
     scores = experiment.out_of_fold(learners, fold_count)
     if all(learner.name in scores.errors for learner in learners):
-        raise ModellingError(f"every candidate failed: {scores.errors}")
+        raise ModellingError(f"every candidate failed: {summarise(scores.errors)}")
 
     metric = accuracy if experiment.class_count else neg_rmse
     measures = {learner.name: metric(prediction(quote(learner.name), experiment.class_count)) for learner in learners}

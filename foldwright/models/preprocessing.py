@@ -95,6 +95,10 @@ class Preprocessor:
         )
         return cls(gathered.inputs, scales, vocabulary)
 
+    def transform(self, table: DataFrame, *carried: str) -> DataFrame:
+        """New rows, ready for the ``packer`` of the first subset."""
+        return self.encode(self.look_up(self.inputs.gather(table, *carried)))
+
     def look_up(self, gathered: Gathered) -> DataFrame:
         """Replace the categories by their vocabulary entries, which serve every subset."""
         return self.vocabulary.attach(gathered.rows, list(gathered.categories.values())).drop(CATEGORIES)

@@ -6,6 +6,7 @@ visible together, a batch that has a marker is not run again, and nothing is eve
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +24,25 @@ class CommitLog:
         self._files = Files(spark)
         self._folder = folder
 
-    def batches(self) -> list[int]:
-        names = self._files.names(f"{self._folder}/commits")
-        return sorted(int(name) for name in names if name.removeprefix("-").isdigit())
+    def batches(self) -> range:
+        """The committed batches. Their numbers have no gaps, so the last is found without a listing."""
+        limit = 1
+        while self._is_committed(limit):
+            limit *= 2
+        end = bisect_left(range(limit), True, key=lambda batch_id: not self._is_committed(batch_id))
+        return range(INITIAL_BATCH if self._is_committed(INITIAL_BATCH) else 0, end)
 
     def commit(self, batch_id: int, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new folder and commit it, unless the batch is already committed."""
-        marker = f"{self._folder}/commits/{batch_id}"
-        if not self._files.exists(marker):
+        if not self._is_committed(batch_id):
             attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
             write(f"{self._folder}/data/{attempt}")
-            self._files.write_text(marker, attempt)
-
-    def folder_of(self, batch_id: int) -> str:
-        return f"{self._folder}/data/{self._files.read_text(f'{self._folder}/commits/{batch_id}')}"
+            self._files.write_text(self._marker(batch_id), attempt)
 
     def read(self, table: str, schema: str, batches: Sequence[int]) -> DataFrame:
         """The rows that the given committed batches wrote to a table."""
-        return self._spark.read.schema(schema).parquet(*(f"{self.folder_of(batch)}/{table}" for batch in batches))
+        attempts = [self._files.read_text(self._marker(batch_id)) for batch_id in batches]
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/data/{name}/{table}" for name in attempts))
 
     def writer(self, stream: DataFrame, process: Callable[[DataFrame, int, str], None]) -> DataStreamWriter:
         """A writer that calls ``process(batch, batch_id, folder)`` until each batch is committed."""
@@ -49,3 +51,9 @@ class CommitLog:
             self.commit(batch_id, lambda folder: process(batch, batch_id, folder))
 
         return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{self._folder}/checkpoint")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self._folder}/commits/{batch_id}"
+
+    def _is_committed(self, batch_id: int) -> bool:
+        return self._files.exists(self._marker(batch_id))

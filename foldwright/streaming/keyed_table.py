@@ -50,8 +50,8 @@ class KeyedTable:
 
     def _versions(self) -> DataFrame:
         batches = self.log.batches()
-        start = max((place for place, batch in enumerate(batches) if self._is_snapshot(batch)), default=0)
-        return self.log.read(self.name, f"{self.schema}, version bigint", batches[start:])
+        start = next(filter(self._is_snapshot, reversed(batches)), batches.start)
+        return self.log.read(self.name, f"{self.schema}, version bigint", range(start, batches.stop))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (self.key, "version")]

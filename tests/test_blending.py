@@ -3,6 +3,7 @@ import math
 import pytest
 
 from foldwright.operators import blending, consensus
+from foldwright.operators.metrics import member_accuracy
 from foldwright.operators.thresholds import (
     FAST_BLEND_RULE,
     FULL_BLEND_RULE,
@@ -67,3 +68,11 @@ def test_a_separator_with_too_few_groups_gives_way_to_the_next(spark):
     groupings = consensus.measure_groupings(table(spark, f"code string, noise string, {LABEL} int", rows))
     assert consensus.choose_grouping(groupings) == consensus.Grouping("code", "/", 12, 1.0, 0.5)
     assert consensus.choose_grouping([consensus.Grouping("code", "/", 12, 0.58, 0.08)]) is None
+
+
+def test_without_labelled_rows_members_are_still_reported(spark):
+    unlabelled = table(spark, f"p double, {LABEL} int", [(0.7, None)])
+    assert member_accuracy(unlabelled, ["p"]).collect() == [("p", 0, 0, None)]
+    complete = blending.complete_rows(unlabelled, ["p"])
+    assert blending.measure_coverage(complete, ["p"]) == blending.Coverage(0, 0, {"p": 0})
+    assert blending.tune_configs(complete, blending.blend_configs(blending.score_members(complete, ["p"]), None)) == {}

@@ -112,7 +112,7 @@ def test_awkward_bundles_do_not_affect_each_other(spark):
 
 def test_a_large_bundle_gets_the_distributed_search(spark):
     short = GOOD_BUNDLE | {"data/train.csv": b"\n".join(GOOD_BUNDLE["data/train.csv"].split(b"\n")[:20])}
-    solved = solve_bundles(stored(spark, GOOD_BUNDLE, short), max_task_records=30)
+    solved = solve_bundles(stored(spark, GOOD_BUNDLE, short), max_design_cells=100_000)
     assert sorted(solved.select("is_small", "predictions").collect()) == [(False, ["small", "big"]), (True, ["small", "big"])]
 
 
