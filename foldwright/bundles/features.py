@@ -123,7 +123,10 @@ def _column_features(typed: DataFrame, settings: FeatureSettings) -> DataFrame:
     gaps = aggregate(
         typed,
         _ROW_KEY,
-        {"gaps": "count_if(if(is_numeric, value IS NULL, cell IS NULL))", "width": "count(*) + count_if(gets_flag) + 1"},
+        {
+            "gaps": "count_if(if(is_numeric, value IS NULL, cell IS NULL))",
+            "width": "count(*) + count_if(gets_flag) + 1",
+        },
     )
     transforms = {
         "is_non_negative": [clipped_log1p("value")],

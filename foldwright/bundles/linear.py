@@ -81,7 +81,9 @@ def fit_logistic(design: np.ndarray, labels: np.ndarray, class_count: int) -> np
     return weights
 
 
-def _conjugate_gradients(times_matrix: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, precision: float) -> np.ndarray:
+def _conjugate_gradients(
+    times_matrix: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, precision: float
+) -> np.ndarray:
     """Solve a linear system without forming its matrix, until the residual has shrunk by ``precision``."""
     solution, residual, direction = np.zeros_like(goal), goal, goal
     start = size = np.vdot(residual, residual)

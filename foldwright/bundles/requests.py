@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from foldwright.bundles.reading import BUNDLE, IS_USABLE, MISSING_FILES, OK, read_bundles
 from foldwright.bundles.solving import solve_bundles
-from foldwright.bundles.submissions import fallback_records, is_valid, predicted_records
+from foldwright.bundles.submissions import NULL_CELLS, fallback_records, is_valid, predicted_records
 from foldwright.operators.frames import aggregate, project, shuffle_partitions, with_columns
 from foldwright.operators.lookup import LookupTable, found
 from foldwright.schema import ROW
@@ -34,7 +34,8 @@ def unpack_requests(distinct: DataFrame) -> DataFrame:
     rejection = f"""CASE WHEN coalesce(length(payload), 0) = 0 THEN '{NO_ARCHIVE}'
                          WHEN archive.problem IS NOT NULL THEN '{BAD_ARCHIVE}' END"""
     outcome = {"files": "archive.files", "rejection": rejection, "reason": "archive.problem"}
-    return materialize(project(even.withColumn("archive", unpack("payload")), ["request_id", "context", "sent_at"], outcome))
+    opened = even.withColumn("archive", unpack("payload"))
+    return materialize(project(opened, ["request_id", "context", "sent_at"], outcome))
 
 
 def request_files(unpacked: DataFrame) -> DataFrame:
@@ -63,25 +64,26 @@ def triage(unpacked: DataFrame, bundles: DataFrame) -> DataFrame:
     return project(
         accepted.attach(with_columns(screened, {ROW: "request_id"}), ["context"]),
         ["request_id", "context"],
-        {"status": f"if({is_late}, '{SKIPPED}', coalesce(rejection, '{ACCEPTED}'))", "reason": f"if({is_late}, NULL, reason)"},
+        {
+            "status": f"if({is_late}, '{SKIPPED}', coalesce(rejection, '{ACCEPTED}'))",
+            "reason": f"if({is_late}, NULL, reason)",
+        },
     )
 
 
 def _screen(unpacked: DataFrame, bundles: DataFrame) -> DataFrame:
     """Each request's ``rejection`` on its own merits; null if it could be answered."""
-    unusable = bundles.where(f"NOT ({IS_USABLE})").selectExpr(
-        BUNDLE, f"if(status = '{OK}', '{BAD_TEMPLATE}', status) AS fault", "reason AS detail"
-    )
-    usable = bundles.where(IS_USABLE).selectExpr(BUNDLE, f"{is_valid(fallback_records())} AS is_valid").selectExpr(
-        BUNDLE, f"if(is_valid, NULL, '{BAD_TEMPLATE}') AS fault", "if(is_valid, NULL, 'null cells in the template') AS detail"
-    )
-    verdicts = unusable.union(usable).selectExpr(f"{BUNDLE} AS request_id", "fault", "detail", "true AS has_files")
+    fault = f"""CASE WHEN status != '{OK}' THEN status
+                     WHEN NOT ({IS_USABLE}) OR NOT {is_valid(fallback_records())} THEN '{BAD_TEMPLATE}' END"""
+    verdicts = project(bundles, [], {"request_id": BUNDLE, "fault": fault, "detail": "reason", "has_files": "true"})
+    detail = f"""CASE WHEN has_files IS NULL THEN 'the archive holds no files'
+                      WHEN fault IS NOT NULL THEN coalesce(detail, '{NULL_CELLS}') END"""
     return project(
         unpacked.drop("files").join(verdicts, "request_id", "left"),
         ["request_id", "context", "sent_at"],
         {
             "rejection": f"coalesce(rejection, if(has_files, fault, '{MISSING_FILES}'))",
-            "reason": "coalesce(reason, if(has_files, detail, 'the archive holds no files'))",
+            "reason": f"coalesce(reason, {detail})",
         },
     )
 

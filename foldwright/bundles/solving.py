@@ -65,7 +65,10 @@ def solve_bundles(bundles: DataFrame, max_design_cells: int = MAX_DESIGN_CELLS)
                        ELSE string(int(estimate)) END"""
     return with_columns(
         tasks.join(reduce(DataFrame.unionByName, solutions), BUNDLE, "left"),
-        {"predictions": f"transform(estimates, estimate -> {as_text})", "fallback_reason": "coalesce(obstacle, failure)"},
+        {
+            "predictions": f"transform(estimates, estimate -> {as_text})",
+            "fallback_reason": "coalesce(obstacle, failure)",
+        },
     )
 
 
@@ -98,14 +101,19 @@ def _classes(bundles: DataFrame) -> DataFrame:
     return aggregate(
         classes,
         [BUNDLE, "is_true_false"],
-        {"classes": "sort_array(collect_list(struct(class, written))).written", "repeated_classes": "count_if(size > 1)"},
+        {
+            "classes": "sort_array(collect_list(struct(class, written))).written",
+            "repeated_classes": "count_if(size > 1)",
+        },
     )
 
 
 def _solve_small(bundles: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(bundles.sparkSession)
     features = bundle_features(bundles.repartition(partitions, BUNDLE), SAFE.features)
-    labels = project(bundles, ["labels"], {BUNDLE: f"bigint({BUNDLE})", "class_count": "coalesce(array_size(classes), 0)"})
+    labels = project(
+        bundles, ["labels"], {BUNDLE: f"bigint({BUNDLE})", "class_count": "coalesce(array_size(classes), 0)"}
+    )
     # Fitting is costly for its size in bytes, so the partition count is fixed rather than coalesced.
     groups = [table.repartition(partitions, BUNDLE).groupBy(BUNDLE) for table in (labels, features)]
     return groups[0].cogroup(groups[1]).applyInArrow(_solve_group, from_arrow_schema(_SOLUTION))
@@ -159,6 +167,8 @@ def _solve_large(bundles: DataFrame) -> list[DataFrame]:
             return local_table(spark, [(bundle[BUNDLE], None, describe(error))], from_arrow_schema(_SOLUTION).toDDL())
         # The estimates return to the bundle's row, which already holds all its test records.
         estimates = f"sort_array(collect_list(struct({ROW}, double(prediction) AS estimate))).estimate"
-        return project(predictions, [], {BUNDLE: f"{bundle[BUNDLE]}L", "estimates": estimates, "failure": "string(NULL)"})
+        return project(
+            predictions, [], {BUNDLE: f"{bundle[BUNDLE]}L", "estimates": estimates, "failure": "string(NULL)"}
+        )
 
     return map_together(spark, solve, project(bundles, [BUNDLE, "target_col", "task"], headers).collect())

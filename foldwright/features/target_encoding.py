@@ -48,7 +48,9 @@ def rank_encoding_columns(train: DataFrame) -> list[EncodingCandidate]:
         train.sparkSession, lambda: profile_columns(train, columns, Measure.DISTINCT), early.collect
     )
     candidates = [
-        EncodingCandidate(column.name, column.category_count, delimited, repetition(column) + delimited * SEPARATOR_BONUS)
+        EncodingCandidate(
+            column.name, column.category_count, delimited, repetition(column) + delimited * SEPARATOR_BONUS
+        )
         for column, delimited in zip(profiles.values(), map(any, zip(*early_rows)))
         if repeats_enough(column, 3, ENCODED_CATEGORIES)
     ]

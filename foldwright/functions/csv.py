@@ -91,8 +91,9 @@ def narrowest_type(cell: str, infinities: bool = False) -> str:
                     WHEN {_parse_double(cell, infinities)} IS NOT NULL THEN {double}
                     WHEN {matches(cell, "(?i:true|false)")} THEN {boolean}
                     ELSE {text} END"""
-    types = f"map(0, 'double', {integer}, 'bigint', {double}, 'double', {integer | double}, 'double', {boolean}, 'boolean')"
-    return f"coalesce(try_element_at({types}, bit_or({kind})), 'string')"
+    types = {0: "double", integer: "bigint", double: "double", integer | double: "double", boolean: "boolean"}
+    by_kinds = ", ".join(f"{kinds}, '{name}'" for kinds, name in types.items())
+    return f"coalesce(try_element_at(map({by_kinds}), bit_or({kind})), 'string')"
 
 
 def as_type(cell: str, data_type: str) -> str:

@@ -48,7 +48,7 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test tickets as one numbered table, so that features can span both."""
     stacked = cleaning.stack_train_test(TICKET.features(spark, data_dir), TICKET.test(spark, data_dir))
-    return publish(project(with_position(stacked), [SPLIT, ROW, POSITION, *data_columns(stacked)], {}))
+    return publish(project(with_position(stacked), [SPLIT, ROW, POSITION, *data_columns(stacked)]))
 
 
 def encode_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -24,29 +24,31 @@ BOOKING_CATEGORIES = ("seller_code", "berth", "port")
 
 def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled booking's categories as their cancellation rates in the other folds."""
-    labelled = project(labelled_bookings(spark, data_dir), [ROW, LABEL, *BOOKING_CATEGORIES], {})
+    labelled = project(labelled_bookings(spark, data_dir), [ROW, LABEL, *BOOKING_CATEGORIES])
     folded, fold_count = assign_folds(labelled, stratified=True)
     folded = materialize(folded)
     encoder = TargetEncoder.fit(folded, BOOKING_CATEGORIES, fold_count)
-    return publish(project(encoder.transform(folded), [ROW, LABEL, FOLD, *encoder.outputs], {}))
+    return publish(project(encoder.transform(folded), [ROW, LABEL, FOLD, *encoder.outputs]))
 
 
 def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test booking's categories as their cancellation rates over all labelled bookings."""
     encoder = TargetEncoder.fit(labelled_bookings(spark, data_dir), BOOKING_CATEGORIES)
-    return publish(project(encoder.transform(BOOKING.test(spark, data_dir)), [ROW, *encoder.outputs], {}))
+    return publish(project(encoder.transform(BOOKING.test(spark, data_dir)), [ROW, *encoder.outputs]))
 
 
 def target_encode_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best listing categories as mean rents: out of fold for training rows, in full for test rows."""
     train = LISTING.train(spark, data_dir)
     target, ranked = run_together(
-        spark, lambda: NumericTarget.fit(train, LISTING.target), lambda: rank_encoding_columns(train.drop(LISTING.target))
+        spark,
+        lambda: NumericTarget.fit(train, LISTING.target),
+        lambda: rank_encoding_columns(train.drop(LISTING.target)),
     )
     columns = [candidate.column for candidate in ranked[:MAX_ENCODED_COLUMNS]]
     folded = with_fixed_folds(project(train, [ROW, *columns], {LABEL: target.label}))
     encoder = TargetEncoder.fit(folded, columns, FIXED_FOLDS)
-    rows = encoder.transform(stack_train_test(folded, project(LISTING.test(spark, data_dir), [ROW, *columns], {})))
+    rows = encoder.transform(stack_train_test(folded, project(LISTING.test(spark, data_dir), [ROW, *columns])))
     encoded = dict(zip(columns, map(quote, encoder.outputs)))
     return publish(unpivot(rows, [SPLIT, ROW], "column_name", "encoded", encoded, "double"))
 

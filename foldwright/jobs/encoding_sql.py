@@ -29,7 +29,8 @@ RENT_ENCODINGS = f"""
 WITH rented AS {t.RENTED_LISTINGS},
 chosen AS (FROM ({profiling_sql.ENCODING_COLUMN_RANKING}) WHERE selected AND table_name = 'listing_train'),
 pooled AS (
-    FROM (SELECT 'train' AS split, (row_no % 3 + 3) % 3 AS fold, * FROM {t.cells("listing_train", _LISTING_TEXTS, _CATEGORY)}
+    FROM (SELECT 'train' AS split, (row_no % 3 + 3) % 3 AS fold, *
+          FROM {t.cells("listing_train", _LISTING_TEXTS, _CATEGORY)}
           UNION ALL SELECT 'test', -1, * FROM {t.cells("listing_test", _LISTING_TEXTS, _CATEGORY)})
     SEMI JOIN chosen USING (column_name)),
 sums AS (
@@ -70,7 +71,8 @@ def _coded_categories(dataset: str, names: Sequence[str]) -> str:
         FROM known GROUP BY column_name),
     vocabulary AS (
         SELECT column_name, filled, row_number() OVER (PARTITION BY column_name ORDER BY filled) - 1 AS ordinal,
-               if(is_common, row_number() OVER (PARTITION BY column_name, is_common ORDER BY filled) - 1, common) AS slot
+               if(is_common, row_number() OVER (PARTITION BY column_name, is_common ORDER BY filled) - 1,
+                  common) AS slot
         FROM known JOIN widths USING (column_name))
     FROM (SELECT *, coalesce(cell, commonest) AS filled
           FROM {t.cells(f"{dataset}_test", names)} LEFT JOIN modes USING (column_name))
@@ -86,7 +88,8 @@ MEDIAN_FILLED = f"SELECT row_no, column_name, imputed, cell IS NULL AS was_gap F
 STANDARDISED = f"SELECT row_no, column_name, scaled FROM {_LISTING_NUMBERS}"
 
 MODE_FILLED = f"""
-SELECT row_no, {_by_column(_MODE_COLUMNS, "filled")} FROM {_coded_categories("booking", _MODE_COLUMNS)} GROUP BY row_no"""
+SELECT row_no, {_by_column(_MODE_COLUMNS, "filled")}
+FROM {_coded_categories("booking", _MODE_COLUMNS)} GROUP BY row_no"""
 
 ONE_HOT_SLOTS = f"""
 SELECT row_no, column_name, slot, coalesce(slot_count, 0) AS slot_count

@@ -21,7 +21,8 @@ SEMI JOIN (SELECT column_name FROM numbers WHERE cell IS NOT NULL GROUP BY ALL
            HAVING 10 * count(*) FILTER (cell >= 0) >= 9 * count(*)) USING (column_name)
 UNION ALL
 SELECT row_no, column_name || '__sq', {t.finite("cell * cell")}
-FROM numbers SEMI JOIN (SELECT column_name FROM numbers GROUP BY ALL HAVING count(DISTINCT cell) >= 10) USING (column_name)"""
+FROM numbers
+SEMI JOIN (SELECT column_name FROM numbers GROUP BY ALL HAVING count(DISTINCT cell) >= 10) USING (column_name)"""
 
 ROBUSTLY_SCALED = f"""
 WITH numbers AS {_LEADING_NUMBERS}
@@ -50,7 +51,8 @@ FROM (SELECT row_no, coalesce(words[1], '') AS first_token, coalesce(words[-1],
 SPLIT_PIECES = f"""
 WITH texts AS {t.feature_cells([t.TEXT], tables=["listing_train"])},
 structured AS (
-    SELECT DISTINCT column_name, place FROM texts JOIN ({profiling_sql.STRUCTURED_COLUMNS}) USING (table_name, column_name)
+    SELECT DISTINCT column_name, place
+    FROM texts JOIN ({profiling_sql.STRUCTURED_COLUMNS}) USING (table_name, column_name)
     WHERE is_first ORDER BY place LIMIT 5),
 chosen AS (
     SELECT column_name, min_by(separator, turn) AS separator
@@ -58,7 +60,8 @@ chosen AS (
           WHERE rank <= 500 GROUP BY ALL HAVING 5 * count(*) FILTER (contains(cell, separator)) >= 3 * count(*))
     GROUP BY ALL),
 pieces AS (
-    SELECT row_no, column_name, string_split(coalesce(cell, ''), separator) AS parts FROM texts JOIN chosen USING (column_name)),
+    SELECT row_no, column_name, string_split(coalesce(cell, ''), separator) AS parts
+    FROM texts JOIN chosen USING (column_name)),
 shaped AS (
     SELECT *, parts[1] AS head, parts[2] AS second, parts[max(len(parts)) OVER own] AS tail,
            max(len(parts)) OVER own >= 3 AS is_wide,
@@ -123,7 +126,8 @@ _GROUP_MEASURES = ", ".join(
     for statistic in ("mean", "max", "min")
 )
 _GROUPED_BOOKINGS = t.union(
-    f"SELECT *, '{name}' AS column_name, split_part(coalesce({name}, ''), '{separator}', 1) AS groupkey FROM {t.ALL_BOOKINGS}"
+    f"""SELECT *, '{name}' AS column_name, split_part(coalesce({name}, ''), '{separator}', 1) AS groupkey
+        FROM {t.ALL_BOOKINGS}"""
     for name, separator in {"booking_id": "_", "berth": "/", "booked_on": "-"}.items()
 )
 
@@ -132,7 +136,8 @@ SELECT split, row_no, column_name, groupkey, count(*) OVER own AS groupkey__size
 FROM {_GROUPED_BOOKINGS} WINDOW own AS (PARTITION BY column_name, groupkey)"""
 
 SAVED_BOOKING_FEATURES = f"""
-WITH train AS (SELECT seller_code, split_part(booking_id, '_', 1) AS party, {t.finite("fare")} AS fare FROM booking_train),
+WITH train AS (
+    SELECT seller_code, split_part(booking_id, '_', 1) AS party, {t.finite("fare")} AS fare FROM booking_train),
 sellers AS (SELECT seller_code AS seller, count(*) AS sold FROM train GROUP BY ALL),
 parties AS (SELECT party, count(*) AS members, avg(fare) AS group_fare_mean FROM train GROUP BY ALL),
 scale AS (SELECT quantile_cont(fare, 0.5) AS center, nullif(quantile_cont(abs(fare), 0.95), 0) AS spread FROM train)

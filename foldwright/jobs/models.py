@@ -4,6 +4,7 @@ Linear models are fitted to convergence. Tree models take ``sizes``, and also pr
 part of the training rows, so that their quality can be checked.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from foldwright.operators.metrics import decide
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT
 from foldwright.workspace import new_folder
 
+# A split on a one-hot slot isolates a single category, so the many ticket products need more levels.
+DEEPER = replace(COMPACT, forest_depth=14)
+
 
 def _refit(problem: Problem, *learners: Learner) -> DataFrame:
     scores = problem.experiment().refit(learners)
@@ -86,7 +90,7 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear(rents(spark, data_dir), catalog.RIDGE)
 
 
-def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes = DEEPER) -> DataFrame:
     """Queues from randomised trees, each grown on all fitted tickets."""
     return _trees(routing(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_CLASSIFIER.within(sizes))
 
@@ -161,7 +165,10 @@ def model_leaderboard(
     ranks = {candidate.name: rank for rank, candidate in enumerate(board.ranked, 1)}
     return local_table(
         spark,
-        [(entry.name, place, fold_count, entry.score, ranks.get(entry.name)) for place, entry in enumerate(board.candidates, 1)],
+        [
+            (entry.name, place, fold_count, entry.score, ranks.get(entry.name))
+            for place, entry in enumerate(board.candidates, 1)
+        ],
         "model string, list_pos int, fold_count int, score double, rank_no int",
     )
 

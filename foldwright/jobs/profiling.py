@@ -62,7 +62,8 @@ def detect_structured_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                 counts = len(sample.values), sample.separator_hits(separator), all_hits
                 yield name, separator, *counts, separator in common, separator in common[:1]
 
-    schema = "separator string, sample_size bigint, sample_hits bigint, all_hits bigint, qualifies boolean, is_first boolean"
+    schema = """separator string, sample_size bigint, sample_hits bigint, all_hits bigint,
+                qualifies boolean, is_first boolean"""
     return _report(spark, data_dir, describe, schema)
 
 
@@ -85,7 +86,8 @@ def detect_id_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             verdicts = is_id_name(name), profile.has_id_values, profile.is_id
             yield name, profile.non_null, profile.distinct, profile.mean_length, *verdicts
 
-    schema = "non_null bigint, distinct_count bigint, mean_length double, by_name boolean, by_value boolean, is_id boolean"
+    schema = """non_null bigint, distinct_count bigint, mean_length double,
+                by_name boolean, by_value boolean, is_id boolean"""
     return _report(spark, data_dir, describe, schema)
 
 
@@ -98,7 +100,8 @@ def detect_nonnegative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, profile in profiles.items():
             yield name, profile.non_null, profile.non_negative, profile.is_non_negative, name in selected
 
-    return _report(spark, data_dir, describe, "non_null bigint, non_negative bigint, qualifies boolean, selected boolean")
+    schema = "non_null bigint, non_negative bigint, qualifies boolean, selected boolean"
+    return _report(spark, data_dir, describe, schema)
 
 
 def rank_cross_columns(spark: SparkSession, data_dir: str) -> DataFrame:

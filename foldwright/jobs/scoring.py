@@ -74,7 +74,10 @@ def filter_complete_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     can_blend = train.is_enough_to_blend and bool(usable)
     return local_table(
         spark,
-        [(name, train.gaps[name], test.gaps[name], name in usable, train.complete_rows, can_blend) for name in RISK_SCORES],
+        [
+            (name, train.gaps[name], test.gaps[name], name in usable, train.complete_rows, can_blend)
+            for name in RISK_SCORES
+        ],
         "member string, train_gaps bigint, test_gaps bigint, usable boolean, complete_rows bigint, can_blend boolean",
     )
 
@@ -100,7 +103,10 @@ def select_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned = blending.tune_configs(complete, blending.blend_configs(blending.score_members(complete, members), stack))
     return local_table(
         spark,
-        [(name, result.threshold, result.accuracy, name == blending.best_config(tuned)) for name, result in tuned.items()],
+        [
+            (name, result.threshold, result.accuracy, name == blending.best_config(tuned))
+            for name, result in tuned.items()
+        ],
         "config string, threshold double, accuracy double, chosen boolean",
     )
 
@@ -139,7 +145,9 @@ def scores_to_submission(spark: SparkSession, data_dir: str, output: str | None
     if members := coverage.gapless_members:
         adjusted = _party_consensus(test, blending.weighted_blend({name: scores[name] for name in members}, 2))
         answer = true_false_text(f"adjusted >= {literal(thresholds.NEUTRAL)}")
-        filled = template.fill(project(adjusted, [ROW], {ANSWER_ID: "booking_id", ANSWER: answer, "probability": "adjusted"}))
+        filled = template.fill(
+            project(adjusted, [ROW], {ANSWER_ID: "booking_id", ANSWER: answer, "probability": "adjusted"})
+        )
     else:
         filled = with_columns(template.fallback(test), {"probability": NULL_DOUBLE})
 

@@ -6,13 +6,16 @@ _MEMBERS = ("risk_a", "risk_b", "risk_c")
 _TRAIN_SCORES = f"""(
     SELECT column_name AS member, cell AS p, label
     FROM {t.cells("booking_train", _MEMBERS, t.finite("{0}"))} JOIN {t.LABELLED_BOOKINGS} USING (row_no))"""
-_TEST_SCORES = f"(SELECT row_no, column_name AS member, cell AS p FROM {t.cells('booking_test', _MEMBERS, t.finite('{0}'))})"
+_TEST_SCORES = f"""(
+    SELECT row_no, column_name AS member, cell AS p FROM {t.cells("booking_test", _MEMBERS, t.finite("{0}"))})"""
+_DECISION = "CASE WHEN adjusted >= 0.5 THEN 'True' WHEN adjusted < 0.5 THEN 'False' ELSE cancelled END"
 _ACCURACIES = ", ".join(
     f"greatest(avg(CAST(({name} >= 0.5) = (label = 1) AS INTEGER)) OVER (), 1e-6) AS {name[-1]}" for name in _MEMBERS
 )
 # The complete rows, each with the three members' accuracies as a, b and c.
 _COMPLETE = f"""(
-    SELECT *, {_ACCURACIES} FROM {t.LABELLED_BOOKINGS} WHERE isfinite(risk_a) AND isfinite(risk_b) AND isfinite(risk_c))"""
+    SELECT *, {_ACCURACIES} FROM {t.LABELLED_BOOKINGS}
+    WHERE isfinite(risk_a) AND isfinite(risk_b) AND isfinite(risk_c))"""
 
 
 def _sweep(scores: str) -> str:
@@ -75,7 +78,8 @@ FROM (SELECT member, count(*) AS labelled, count(*) - count(p) AS train_gaps,
       FROM {_TRAIN_SCORES} GROUP BY member)
 JOIN (SELECT member, count(*) - count(p) AS test_gaps FROM {_TEST_SCORES} GROUP BY ALL) USING (member)"""
 
-WEIGHTED_BLENDS = f"SELECT row_no, {_blend(1)} AS blend_1, {_blend(2)} AS blend_2, {_blend(3)} AS blend_3 FROM {_COMPLETE}"
+WEIGHTED_BLENDS = f"""
+SELECT row_no, {_blend(1)} AS blend_1, {_blend(2)} AS blend_2, {_blend(3)} AS blend_3 FROM {_COMPLETE}"""
 
 BLEND_CHOICE = f"""
 WITH blends AS (
@@ -106,7 +110,8 @@ splittable AS (
 parties AS (
     SELECT column_name, place, turn, separator, split_part(coalesce(cell, ''), separator, 1) AS party,
            count(*) AS n, greatest(sum(label), sum(1 - label)) AS majority
-    FROM options SEMI JOIN splittable USING (column_name, turn) JOIN labelled USING (row_no) GROUP BY ALL HAVING n >= 2),
+    FROM options SEMI JOIN splittable USING (column_name, turn) JOIN labelled USING (row_no)
+    GROUP BY ALL HAVING n >= 2),
 measured AS (
     FROM (SELECT column_name, place, turn, separator, count(*) AS group_count, sum(majority) / sum(n) AS purity
           FROM parties GROUP BY ALL HAVING group_count >= 12)
@@ -129,8 +134,7 @@ blended AS (
     SELECT row_no, booking_id, sum(weight * p) / sum(weight) AS p
     FROM gapless JOIN weights USING (member) JOIN booking_test USING (row_no) GROUP BY ALL)
 SELECT row_pos, coalesce(test.booking_id, template.booking_id) AS booking_id, adjusted AS probability,
-       {t.in_booking_format("CASE WHEN adjusted >= 0.5 THEN 'True' WHEN adjusted < 0.5 THEN 'False' ELSE cancelled END")}
-       AS cancelled
+       {t.in_booking_format(_DECISION)} AS cancelled
 FROM {t.ranked("booking_template")} AS template
 LEFT JOIN {t.ranked("booking_test")} AS test USING (row_pos)
 LEFT JOIN {_consensus("blended")} AS answer ON answer.row_no = test.row_no"""

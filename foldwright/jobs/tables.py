@@ -67,10 +67,14 @@ class Domain:
 
 
 BOOKING = Domain(
-    "booking", "cancelled", Inputs(("age", "nights", "fare", "meal_spend", "balance"), ("port", "fare_class", "prepaid"))
+    "booking",
+    "cancelled",
+    Inputs(("age", "nights", "fare", "meal_spend", "balance"), ("port", "fare_class", "prepaid")),
 )
 TICKET = Domain(
-    "ticket", "queue_no", Inputs(("wait_minutes", "reopen_count", "mood", "reply_ratio"), ("channel", "tier", "product"))
+    "ticket",
+    "queue_no",
+    Inputs(("wait_minutes", "reopen_count", "mood", "reply_ratio"), ("channel", "tier", "product")),
 )
 LISTING = Domain(
     "listing",

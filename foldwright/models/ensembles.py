@@ -73,7 +73,11 @@ class Ensemble:
             return quote(self.members[0].name)
         if self.config == FAST_BLEND:
             return blending.weighted_blend(self.scores, 1)
-        return blending.blend_configs(self.scores, self.stack and self.stack.probability)[self.config]
+        return self.full_blend_outputs[self.config]
+
+    @property
+    def full_blend_outputs(self) -> dict[str, str]:
+        return blending.blend_configs(self.scores, self.stack.probability if self.stack else None)
 
     def summary(self) -> dict:
         weights = blending.blend_weights(self.scores, _WEIGHT_POWERS.get(self.config, 2))
@@ -122,7 +126,7 @@ def full_blend(experiment: Experiment, leaderboard: Leaderboard, raw: DataFrame,
         blend = replace(blend, stack=fit_stack(complete, names))
     except Exception as error:
         blend = replace(blend, notes=[f"no stack: {describe(error)}"])
-    tuned = blending.tune_configs(complete, blending.blend_configs(blend.scores, blend.stack and blend.stack.probability))
+    tuned = blending.tune_configs(complete, blend.full_blend_outputs)
     config = blending.best_config(tuned)
     return replace(
         blend,

@@ -100,7 +100,10 @@ class Experiment:
         self.class_count = class_count
         self._spark = gathered.rows.sparkSession
         self._width = gathered.inputs.width
-        self._subsets = [_Subset(), *(_Subset(count, fold) for count in sorted(set(fold_counts)) for fold in range(count))]
+        self._subsets = [
+            _Subset(),
+            *(_Subset(count, fold) for count in sorted(set(fold_counts)) for fold in range(count)),
+        ]
         self._out_of_fold: dict[int, Scores] = {}
 
         gathered = replace(gathered, rows=materialize(self._with_slices(gathered.rows, fold_counts, seed)))

@@ -67,7 +67,8 @@ def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) ->
         models = fit_boosting(sets, learners)
     except Exception as error:
         logger.warning("Boosting failed", exc_info=True)
-        return [{learner.name: Fit(None, time.monotonic() - started, describe(error)) for learner in learners}] * len(sets)
+        failure = Fit(None, time.monotonic() - started, describe(error))
+        return [{learner.name: failure for learner in learners} for _ in sets]
     seconds = time.monotonic() - started
     return [{learner.name: Fit(model, seconds) for learner, model in zip(learners, row)} for row in models]
 

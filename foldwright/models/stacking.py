@@ -40,7 +40,7 @@ class Stack:
 
 def fit_stack(complete: DataFrame, members: Sequence[str]) -> Stack:
     """Choose the penalty by cross-validated accuracy, then refit on all the complete rows."""
-    folded, _ = assign_folds(project(complete, [ROW, LABEL, *members], {}), FOLD_COUNT, seed=FOLD_SEED, stratified=True)
+    folded, _ = assign_folds(project(complete, [ROW, LABEL, *members]), FOLD_COUNT, seed=FOLD_SEED, stratified=True)
     features = array_to_vector(F.expr(array(map(quote, members))))
     matrix = materialize(folded.withColumns({"label": F.expr(f"double({LABEL})"), "features": features}))
     subsets = [*(f"{FOLD} != {fold}" for fold in range(FOLD_COUNT)), "true"]

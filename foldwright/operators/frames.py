@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from foldwright.functions.sql import aliased, array, expressions, literal, quote, struct, themselves
 
 
-def project(table: DataFrame, keep: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+def project(table: DataFrame, keep: Iterable[str], columns: Mapping[str, str] | None = None) -> DataFrame:
     """The kept columns followed by the named expressions."""
-    return table.selectExpr(*map(quote, keep), *aliased(columns))
+    return table.selectExpr(*map(quote, keep), *aliased(columns or {}))
 
 
 def with_columns(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -46,7 +46,12 @@ def melt(
 
 
 def unpivot(
-    table: DataFrame, keep: Sequence[str], name_column: str, value_column: str, values: Mapping[str, str], data_type: str
+    table: DataFrame,
+    keep: Sequence[str],
+    name_column: str,
+    value_column: str,
+    values: Mapping[str, str],
+    data_type: str,
 ) -> DataFrame:
     """``melt`` for a single value per name. Its plan stays small for hundreds of columns."""
     typed = array((f"CAST({sql} AS {data_type})" for sql in values.values()), data_type)

@@ -78,7 +78,7 @@ class LookupTable:
         in_key_order = f"sort_array(collect_list(struct(key_no, {ENTRY}))).{ENTRY}"
         gathered = aggregate(self.cells(rows, keys), identity, {FOUND: in_key_order})
         # Both sides are as long as the table, whatever the optimizer estimates.
-        return project(rows.join(gathered.hint("merge"), identity), [*rows.columns, FOUND], {})
+        return project(rows.join(gathered.hint("merge"), identity), [*rows.columns, FOUND])
 
     def cells(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One narrow row per input row and key: the row key, ``key_no``, ``key`` and ``_entry``."""
@@ -90,7 +90,8 @@ class LookupTable:
                 if (key_no in self.large_keys) == large
             ]
             if cells:
-                parts.append(self._join(rows.selectExpr(*row_key(rows), f"inline({array(cells)})"), "key_no", "key", large))
+                exploded = rows.selectExpr(*row_key(rows), f"inline({array(cells)})")
+                parts.append(self._join(exploded, "key_no", "key", large))
         return reduce(DataFrame.unionByName, parts)
 
     def _join_each(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -87,8 +87,9 @@ def read_records(spark: SparkSession, path: str, null_markers: tuple[str, ...] =
     fields = _join_lines(lines.join(F.broadcast(placement), _SPLIT_KEY)).selectExpr(
         f"rows_before + record_no AS {ROW}", "record_no = 0 AS is_header", f"{csv.split_fields('record')} AS fields"
     )
+    cells = f"if(is_header, fields, {csv.null_markers('fields', null_markers)})"
     records, shape = materialize_and_measure(
-        project(fields, [ROW, "is_header"], {"cells": f"if(is_header, fields, {csv.null_markers('fields', null_markers)})"}),
+        project(fields, [ROW, "is_header"], {"cells": cells}),
         header="min(if(is_header, cells, NULL))",
         other_header="max(if(is_header, cells, NULL))",
         widest="max(size(cells))",
@@ -120,7 +121,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # is that of the latest line of the third kind, else the split's start, plus the flips since.
     flipped = with_columns(lines, {"flips": f"count_if(opens > keeps_open) {_SO_FAR}"})
     anchored = with_columns(flipped, {"anchor": f"last(if(opens = keeps_open, opens + flips, NULL), true) {_SO_FAR}"})
-    states = with_columns(anchored, {"ends_inside": array(f"(coalesce(anchor, {case}) + flips) % 2" for case in _CASES)})
+    ends_inside = array(f"(coalesce(anchor, {case}) + flips) % 2" for case in _CASES)
+    states = with_columns(anchored, {"ends_inside": ends_inside})
     ended = array(f"count_if({_ends_record(case)}) {_SO_FAR}" for case in _CASES)
     before = "lag(ends_inside) OVER (PARTITION BY file, split_start ORDER BY line_no)"
     return project(
@@ -164,7 +166,7 @@ def _join_lines(placed: DataFrame) -> DataFrame:
     )
     key = ["file", "rows_before", "record_no"]
     in_order = r"array_join(sort_array(collect_list(struct(split_start, line_no, text))).text, '\n')"
-    records = project(lines.where("is_whole"), [*key, "text"], {}).union(
+    records = project(lines.where("is_whole"), [*key, "text"]).union(
         aggregate(lines.where("NOT is_whole"), key, {"text": in_order})
     )
     return project(records.where(r"text NOT IN ('', '\r')"), key, {"record": csv.without_carriage_return("text")})

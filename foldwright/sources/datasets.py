@@ -60,12 +60,10 @@ def locate_tables(files: DataFrame, key: str, carried: Mapping[str, str]) -> Dat
     under = " ".join(f"WHEN startswith(path, '{root}/') THEN {rank}" for rank, root in enumerate(ROOTS[:-1]))
     ranked = files.selectExpr("*", f"CASE {under} ELSE {len(ROOTS) - 1} END AS rank", "split(path, '/') AS names")
     candidate = struct({"rank": "rank", "names": "names", "path": "path"} | dict(carried))
-    firsts = aggregate(
-        ranked,
-        [key],
-        {"root_rank": f"min(if(endswith(path, '.csv'), rank, {len(ROOTS) - 1}))"}
-        | {role: f"min({candidate}) FILTER (WHERE element_at(names, -1) = '{name}')" for role, name in FILE_NAMES.items()},
-    )
+    measures = {"root_rank": f"min(if(endswith(path, '.csv'), rank, {len(ROOTS) - 1}))"}
+    for role, name in FILE_NAMES.items():
+        measures[role] = f"min({candidate}) FILTER (WHERE element_at(names, -1) = '{name}')"
+    firsts = aggregate(ranked, [key], measures)
     chosen = {role: f"if({role}.rank = root_rank, {role}, NULL)" for role in FILE_NAMES}
     return project(firsts, [key], {"root": f"{literal(ROOTS)}[root_rank]"} | chosen)
 
@@ -77,8 +75,8 @@ def _find_tables(spark: SparkSession, folder: str) -> list[str]:
     listing = spark.read.load(escape_glob(folder), format="binaryFile", recursiveFileLookup=True).inputFiles()
     depth = len(_names(files.qualified(folder)))
     paths = {_table_path(list(map(unquote, _names(uri)[depth:]))) for uri in listing}
-    located = locate_tables(local_table(spark, ((0, path) for path in paths), "dataset int, path string"), "dataset", {})
-    tables = located.first()
+    candidates = local_table(spark, ((0, path) for path in paths), "dataset int, path string")
+    tables = locate_tables(candidates, "dataset", {}).first()
     missing = [name for role, name in FILE_NAMES.items() if tables is None or tables[role] is None]
     if missing:
         raise DatasetError(f"{folder} lacks {', '.join(missing)}")

@@ -4,6 +4,8 @@ Only sums, counts and extremes are stored. They merge in any order, so late rows
 and the result always equals a fresh computation over everything seen.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,10 +23,13 @@ from foldwright.workspace import materialize
 class EncodingStatistics:
     """The target encoding of one column, kept in ``folder``."""
 
+    _SCHEMA = "category string, row_count bigint, label_sum bigint"
+    _COMBINE = {"row_count": "sum", "label_sum": "sum"}
+
     def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
         self._column = column
         self._log = CommitLog(spark, folder)
-        self._counts = KeyedTable(self._log, "counts", "category", "category string, row_count bigint, label_sum bigint")
+        self._counts = KeyedTable(self._log, "counts", "category", self._SCHEMA)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that adds the stream's rows that have a ``_label``."""
@@ -39,7 +44,7 @@ class EncodingStatistics:
     def _add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
         key = f"{category(quote(self._column))} AS category"
         changes = aggregate(rows, [key], {"row_count": "count(*)", "label_sum": f"sum({LABEL})"})
-        self._counts.merge(materialize(changes), {"row_count": "sum", "label_sum": "sum"}, batch_id, folder)
+        self._counts.merge(materialize(changes), self._COMBINE, batch_id, folder)
 
 
 class GroupStatistics:
@@ -60,7 +65,7 @@ class GroupStatistics:
     def start_from(self, table: DataFrame) -> None:
         """Store the statistics of existing rows, before any stream. Later calls do nothing."""
         if not self._log.batches():
-            self._log.commit(INITIAL_BATCH, lambda folder: self._groups.upsert(self._sums(table), INITIAL_BATCH, folder))
+            self._log.commit(INITIAL_BATCH, partial(self._groups.upsert, self._sums(table), INITIAL_BATCH))
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that updates known groups and inserts new ones."""

@@ -26,7 +26,11 @@ def test_the_command_line_turns_a_folder_into_a_submission(spark, tmp_path, caps
         return f'{n:04}_01,{n % 9 - 4},"Größe ""{n % 4}""\nsecond line",{n % 5}'
 
     files = {
-        "train.csv": ["guest id,Net.Weight,note,split,label", *(f"{record(n)},{'leave' if n % 9 > 4 else 'stay'}" for n in range(200)), record(0)],
+        "train.csv": [
+            "guest id,Net.Weight,note,split,label",
+            *(f"{record(n)},{'leave' if n % 9 > 4 else 'stay'}" for n in range(200)),
+            record(0),
+        ],
         "test.csv": ["guest id,Net.Weight,note,split", record(1007), record(1008)],
         "sample_submission.csv": ["guest id,label", "x,stay", "y,stay", "surplus,leave"],
     }
@@ -36,14 +40,17 @@ def test_the_command_line_turns_a_folder_into_a_submission(spark, tmp_path, caps
 
     main([f"{tmp_path}/in", f"{tmp_path}/out", "--mode", "safe"])
 
-    assert (tmp_path / "out/submission.csv").read_text() == "guest id,label\n1007_01,leave\n1008_01,stay\nsurplus,leave\n"
+    submission = (tmp_path / "out/submission.csv").read_text()
+    assert submission == "guest id,label\n1007_01,leave\n1008_01,stay\nsurplus,leave\n"
     report = json.loads((tmp_path / "out/report.json").read_text())
     assert (report["task"], report["unlabelled_rows"], report["fallback_reason"]) == ("binary", 1, None)
     assert "safe_baseline" in capsys.readouterr().out
 
 
 def test_fast_mode_tries_all_its_recipes(spark, odd_dir, tmp_path):
-    rows = prediction.strategy_search(spark, odd_dir, str(tmp_path), Settings("fast", sizes=SMALLEST, time_budget=1e6)).collect()
+    rows = prediction.strategy_search(
+        spark, odd_dir, str(tmp_path), Settings("fast", sizes=SMALLEST, time_budget=1e6)
+    ).collect()
     assert [row[:4] for row in rows] == [
         ("quick_baseline", 1, 42, "done"),
         ("data_first", 2, 314, "done"),
@@ -76,12 +83,15 @@ def test_tickets_are_routed_to_their_products_queue(spark, data_dir):
     usual = {product: counts.most_common(1)[0][0] for product, counts in queues.items()}
     rows = sorted(prediction.auto_predict_multiclass(spark, data_dir, settings=QUICK).collect())
     assert not rows[0].used_fallback
-    assert np.mean([row.routed_to == usual.get(test["product"]) for row, test in zip(rows, read_rows(data_dir, "ticket_test"))]) > 0.5
+    tickets = read_rows(data_dir, "ticket_test")
+    assert np.mean([row.routed_to == usual.get(ticket["product"]) for row, ticket in zip(rows, tickets)]) > 0.5
 
 
 def test_rents_follow_the_area(spark, data_dir):
     rows = sorted(prediction.auto_predict_regression(spark, data_dir, settings=QUICK).collect())
-    pairs = [(row.rent, test["area"]) for row, test in zip(rows, read_rows(data_dir, "listing_test")) if finite(test["area"])]
+    pairs = [
+        (row.rent, test["area"]) for row, test in zip(rows, read_rows(data_dir, "listing_test")) if finite(test["area"])
+    ]
     mean_rent = np.mean([row["label"] for row in rented_listings(read_rows(data_dir, "listing_train"))])
     assert not rows[0].used_fallback
     assert np.corrcoef(np.array(pairs).T)[0, 1] > 0.7
@@ -98,7 +108,9 @@ def test_the_run_report(spark, odd_dir):
 
 def hopeless(spark, example):
     train = table(spark, "id bigint, remark string", [(n, f"text {n}") for n in range(30)])
-    return Dataset(train, table(spark, "id bigint", [(101,)]), table(spark, "id bigint, remark string", [(1, "tbd"), (2, example)]))
+    return Dataset(
+        train, table(spark, "id bigint", [(101,)]), table(spark, "id bigint, remark string", [(1, "tbd"), (2, example)])
+    )
 
 
 def test_a_run_that_cannot_model_submits_the_template(spark, tmp_path):
@@ -114,7 +126,9 @@ def test_a_fallback_with_a_null_is_an_error(spark, tmp_path):
 
 
 def test_an_explicit_task_overrides_a_template_of_zeros(spark, tmp_path):
-    train = spark.range(300).selectExpr("id AS seq", "int(id % 7) AS rooms", "date'2024-01-01' AS day", "100 + 50 * rooms AS price")
+    train = spark.range(300).selectExpr(
+        "id AS seq", "int(id % 7) AS rooms", "date'2024-01-01' AS day", "100 + 50 * rooms AS price"
+    )
     template = spark.range(2).selectExpr("id AS seq", "id AS line", "0 AS price")
     dataset = Dataset.of(train, train.where("seq < 2").drop("price"), template, order_by="seq")
     submission = auto_predict(dataset, str(tmp_path), Settings("safe", task="regression")).submission

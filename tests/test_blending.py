@@ -24,7 +24,9 @@ def test_values_on_and_next_to_every_threshold_fall_on_the_right_side(spark):
     values += [-1e308, 1e308]
     rows = table(spark, f"p double, {LABEL} int", [(value, 1) for value in [*values, None, math.nan, math.inf]])
     sweeps = collect_sweeps(rows, {"p": "p", "absent": "double(NULL)"})
-    assert list(map(sweeps["p"].correct.get, WIDE_GRID)) == [sum(value >= point for value in values) for point in points]
+    assert list(map(sweeps["p"].correct.get, WIDE_GRID)) == [
+        sum(value >= point for value in values) for point in points
+    ]
     assert (sweeps["p"].row_count, sweeps["absent"].row_count) == (len(values), 0)
 
 

@@ -23,7 +23,9 @@ def exhaustive_tree(inputs, gradient, hessian, fitted, shape, depth=0):
     if depth == shape.max_depth or max(gains, default=0) <= 0:
         return np.full(len(inputs), -gradient[fitted].sum() / (hessian[fitted].sum() + shape.leaf_penalty))
     left = allowed[np.argmax(gains)]
-    return np.where(left, *(exhaustive_tree(inputs, gradient, hessian, fitted & side, shape, depth + 1) for side in (left, ~left)))
+    return np.where(
+        left, *(exhaustive_tree(inputs, gradient, hessian, fitted & side, shape, depth + 1) for side in (left, ~left))
+    )
 
 
 def exhaustive_boosting(inputs, labels, fitted, class_count, learner):
@@ -71,7 +73,9 @@ def test_a_tree_stops_at_its_leaf_limit():
     binned = binning.apply(columns)
     sapling = Sapling(TreeShape(max_depth=30, max_leaves=31, min_leaf_rows=20), 1.0, binning.bin_counts)
     while sapling.nodes:
-        sapling.grow(histograms(binned, binning.bin_counts, sapling.tree, sapling.nodes, columns.sum(axis=0), np.ones(5000)))
+        sapling.grow(
+            histograms(binned, binning.bin_counts, sapling.tree, sapling.nodes, columns.sum(axis=0), np.ones(5000))
+        )
 
     _, leaf_sizes = np.unique(sapling.tree.leaves(binned), return_counts=True)
     assert len(leaf_sizes) == 31

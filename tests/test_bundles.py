@@ -8,6 +8,7 @@ from foldwright.bundles.features import bundle_features
 from foldwright.bundles.reading import read_bundles, with_roles
 from foldwright.bundles.solving import solve_bundles
 from foldwright.jobs import files
+from foldwright.jobs.tables import read_table
 from foldwright.models.preprocessing import Inputs
 from foldwright.operators.frames import local_table
 from foldwright.plans.recipes import SAFE
@@ -46,13 +47,15 @@ def test_inferring_roles(spark, data_dir, usable):
 
 
 def test_fallback_submissions(spark, data_dir, usable):
-    expected = [(number, place, *record[:2]) for number, b in usable.items() for place, record in enumerate(b.fallback(), 1)]
+    expected = [
+        (number, place, *record[:2]) for number, b in usable.items() for place, record in enumerate(b.fallback(), 1)
+    ]
     assert sorted(files.fallback_predictions(spark, data_dir).collect()) == expected
 
 
 def test_bundles_get_the_same_features_as_tables(spark, data_dir, usable):
-    with_targets = with_roles(read_bundles(spark.read.parquet(f"{data_dir}/bundle_files.parquet"))).where("task IS NOT NULL")
-    cells = bundle_features(with_targets, SAFE.features).toArrow().sort_by([("feature", "ascending"), ("row_no", "ascending")])
+    with_targets = with_roles(read_bundles(read_table(spark, data_dir, "bundle_files"))).where("task IS NOT NULL")
+    cells = bundle_features(with_targets, SAFE.features).orderBy("feature", "row_no").toArrow()
     actual = defaultdict(lambda: defaultdict(list))
     for cell in cells.to_pylist():
         actual[cell["bundle_id"]][cell["feature"]].append(cell["text"] if cell["is_text"] else cell["number"])
@@ -72,7 +75,13 @@ def test_bundles_get_the_same_features_as_tables(spark, data_dir, usable):
 def test_the_small_models_reach_their_minima():
     rng = np.random.default_rng(0)
     rows = [
-        {"a": rng.choice([None, rng.normal()]), "b": 3.0, "c": None, "word": rng.choice([None, *"ppqqrs", str(n)]), "d": None}
+        {
+            "a": rng.choice([None, rng.normal()]),
+            "b": 3.0,
+            "c": None,
+            "word": rng.choice([None, *"ppqqrs", str(n)]),
+            "d": None,
+        }
         for n in range(120)
     ]
     inputs = Inputs("abc", ["word", "d"])
@@ -83,9 +92,13 @@ def test_the_small_models_reach_their_minima():
 
     assert design @ linear.fit_ridge(design[:90], labels) == pytest.approx(brute_force.ridge(plain[:90], labels, plain))
     shares = np.exp(design @ linear.fit_logistic(design[:90], labels, 3))
-    assert shares / shares.sum(axis=1)[:, None] == pytest.approx(brute_force.multinomial(plain[:90], labels, plain), rel=1e-4)
+    assert shares / shares.sum(axis=1)[:, None] == pytest.approx(
+        brute_force.multinomial(plain[:90], labels, plain), rel=1e-4
+    )
     shares = np.exp(design @ linear.fit_logistic(design[:90], labels % 2, 2))
-    assert shares[:, 1] / shares.sum(axis=1) == pytest.approx(brute_force.logistic(plain[:90], labels % 2, plain), rel=1e-4)
+    assert shares[:, 1] / shares.sum(axis=1) == pytest.approx(
+        brute_force.logistic(plain[:90], labels % 2, plain), rel=1e-4
+    )
 
 
 def test_awkward_bundles_do_not_affect_each_other(spark):
@@ -113,7 +126,10 @@ def test_awkward_bundles_do_not_affect_each_other(spark):
 def test_a_large_bundle_gets_the_distributed_search(spark):
     short = GOOD_BUNDLE | {"data/train.csv": b"\n".join(GOOD_BUNDLE["data/train.csv"].split(b"\n")[:20])}
     solved = solve_bundles(stored(spark, GOOD_BUNDLE, short), max_design_cells=100_000)
-    assert sorted(solved.select("is_small", "predictions").collect()) == [(False, ["small", "big"]), (True, ["small", "big"])]
+    assert sorted(solved.select("is_small", "predictions").collect()) == [
+        (False, ["small", "big"]),
+        (True, ["small", "big"]),
+    ]
 
 
 def must_fall_back(bundle):
@@ -139,7 +155,10 @@ def test_predicting_for_all_bundles(spark, data_dir, tmp_path, bundles, usable):
             continue
         assert [row.id_value for row in rows] == [record[0] for record in bundle.fallback(id_column)]
         answers = {row.prediction for row in rows[: bundle.lengths[1]]}
-        assert None not in map(to_number, answers) if task == "regression" else answers <= set(bundle.flag_words or bundle.train[target])
+        if task == "regression":
+            assert None not in map(to_number, answers)
+        else:
+            assert answers <= set(bundle.flag_words or bundle.train[target])
         varied.append(len(answers) > 1)
     assert np.mean(varied) > 0.8
 

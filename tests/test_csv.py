@@ -33,7 +33,8 @@ def test_stored_files_are_parsed_like_the_plain_parser_does(spark):
 
 def test_a_very_long_field_needs_no_stack(spark):
     content = b'long\n"' + b'line ""quoted""\n' * 100_000 + b'"'
-    assert in_order(parse_csv(column(spark, "binary", [content]), ["x"]), "x.records") == [[['line "quoted"\n' * 100_000]]]
+    parsed = parse_csv(column(spark, "binary", [content]), ["x"])
+    assert in_order(parsed, "x.records") == [[['line "quoted"\n' * 100_000]]]
 
 
 @pytest.mark.parametrize(("encoding", "split_bytes"), [("utf-8", 97), ("utf-8-sig", 1000), ("latin-1", 211)])
@@ -54,7 +55,13 @@ def test_a_large_file_is_read_in_splits_that_start_anywhere(spark, tmp_path, enc
 
 @pytest.mark.parametrize(
     ("parts", "problem"),
-    [([""], "no header"), (["\n\r\n"], "no header"), (['a\n"b\nc\n'], "unclosed"), (["a\n1,2\n"], "longer"), (["a\n", "b\n"], "different")],
+    [
+        ([""], "no header"),
+        (["\n\r\n"], "no header"),
+        (['a\n"b\nc\n'], "unclosed"),
+        (["a\n1,2\n"], "longer"),
+        (["a\n", "b\n"], "different"),
+    ],
 )
 def test_an_unreadable_table_is_an_error(spark, tmp_path, parts, problem):
     for number, text in enumerate(parts):
@@ -64,7 +71,11 @@ def test_an_unreadable_table_is_an_error(spark, tmp_path, parts, problem):
 
 
 def test_types_are_judged_from_all_values(spark, tmp_path):
-    lines = ["whole,huge,real,flag,day,code,gone,late", "007,1,1e3,TRUE,2020-01-02,12_1,NA,1", " -4,9223372036854775808,-inf,false,,,,7d"]
+    lines = [
+        "whole,huge,real,flag,day,code,gone,late",
+        "007,1,1e3,TRUE,2020-01-02,12_1,NA,1",
+        " -4,9223372036854775808,-inf,false,,,,7d",
+    ]
     (tmp_path / "t.csv").write_text("\n".join(lines))
     rows = read_csv(spark, f"{tmp_path}/t.csv")
     assert [kind for _, kind in rows.dtypes[1:]] == "bigint double double boolean string string double string".split()
@@ -105,7 +116,13 @@ def test_a_single_file_is_replaced_even_by_an_empty_table(spark, tmp_path):
 
 def test_the_tables_of_a_folder_are_found_by_name(spark, tmp_path):
     folder = tmp_path / "my 100% [data]"
-    paths = ["train.csv", "data/set-old/train.csv", "data/set/train.csv", "data/a é/test.csv", "data/sample_submission.csv/0.csv"]
+    paths = [
+        "train.csv",
+        "data/set-old/train.csv",
+        "data/set/train.csv",
+        "data/a é/test.csv",
+        "data/sample_submission.csv/0.csv",
+    ]
     for path in paths:
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(f"origin\n{path}\n")

@@ -100,7 +100,8 @@ def test_one_candidate_is_not_blended(experiment, leaderboard, parties):
 
 
 def test_the_candidate_lists():
-    assert [len(standard_candidates("binary", *shape)) for shape in [(50_000, 1200), (50_001, 1), (1, 1201)]] == [7, 5, 5]
+    shapes = [(50_000, 1200), (50_001, 1), (1, 1201)]
+    assert [len(standard_candidates("binary", *shape)) for shape in shapes] == [7, 5, 5]
     assert [learner.rounds for learner in fast_candidates("multiclass", 1, 1)[2:]] == [180, 240]
     assert [(learner.c, learner.max_iterations) for learner in safe_candidates("binary", 1, 1)] == [(1.0, 1500)]
 
@@ -114,7 +115,9 @@ def test_every_booking_candidate_beats_the_majority(spark, data_dir, tmp_path):
     assert [np.mean(entry["fold_scores"]) for entry in recorded] == pytest.approx([row.score for row in rows])
 
 
-@pytest.mark.parametrize("job", [prediction.predict_best_model, prediction.predict_fast_blend, prediction.predict_full_blend])
+@pytest.mark.parametrize(
+    "job", [prediction.predict_best_model, prediction.predict_fast_blend, prediction.predict_full_blend]
+)
 def test_ensembles_beat_the_majority_on_held_out_bookings(spark, data_dir, tmp_path, job):
     rows = job(spark, data_dir, str(tmp_path), SMALLEST).collect()
     recorded = json.loads((tmp_path / "report.json").read_text())

@@ -10,7 +10,18 @@ from tests.support import column, evaluate, table
 
 
 def test_literals_and_names_survive_the_parser(spark):
-    values = ["it's", "back\\slash\\", "line\nbreak", "${spark.app.name}", "\\u0041", "🙂", "", -1.5e-300, math.inf, 2**40]
+    values = [
+        "it's",
+        "back\\slash\\",
+        "line\nbreak",
+        "${spark.app.name}",
+        "\\u0041",
+        "🙂",
+        "",
+        -1.5e-300,
+        math.inf,
+        2**40,
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     odd_name = "a.b `c`"
     assert project(spark.range(1), [], {odd_name: "7"}).selectExpr(quote(odd_name)).first()[0] == 7

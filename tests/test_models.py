@@ -80,7 +80,9 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir):
     assert [(row.row_no, row.label) for row in linear] == [(row["row_no"], row["label"]) for row in labelled]
     assert [row.fold for row in boosted] == [row.fold for row in linear]
     for fold in range(5):
-        fitted, held_out = ([b for b, row in zip(labelled, linear) if (row.fold == fold) == held] for held in (False, True))
+        fitted, held_out = (
+            [b for b, row in zip(labelled, linear) if (row.fold == fold) == held] for held in (False, True)
+        )
         expected = brute_force.logistic(*designs(fitted, held_out, BOOKING), c=1.2)
         assert [row.probability for row in linear if row.fold == fold] == pytest.approx(expected, rel=1e-3)
     assert lead_over_majority([(int(row.probability >= 0.5), row.label) for row in boosted]) > 0.05
@@ -120,15 +122,21 @@ def test_cancellation_trees_beat_the_majority(spark, data_dir, job):
         assert lead_over_majority(held_out_pairs(own, truths, data_dir, BOOKING)) > 0.05
 
 
-@pytest.mark.parametrize("job", [models.extra_trees_classifier, models.hist_boost_multiclass, models.gradient_boost_multiclass])
+@pytest.mark.parametrize(
+    "job", [models.extra_trees_classifier, models.hist_boost_multiclass, models.gradient_boost_multiclass]
+)
 def test_routing_trees_beat_the_majority(spark, data_dir, job):
-    truths = {row["row_no"]: row["queue_no"] for row in read_rows(data_dir, "ticket_train") if row["queue_no"] is not None}
+    truths = {
+        row["row_no"]: row["queue_no"] for row in read_rows(data_dir, "ticket_train") if row["queue_no"] is not None
+    }
     rows = job(spark, data_dir).collect()
     assert all(0 < row.probability <= 1 for row in rows)
     assert lead_over_majority(held_out_pairs(rows, truths, data_dir, TICKET)) > 0.2
 
 
-@pytest.mark.parametrize("job", [models.extra_trees_regressor, models.hist_boost_regressor, models.gradient_boost_regressor])
+@pytest.mark.parametrize(
+    "job", [models.extra_trees_regressor, models.hist_boost_regressor, models.gradient_boost_regressor]
+)
 def test_rent_trees_beat_the_mean(spark, data_dir, job):
     truths = {row["row_no"]: to_number(row["rent"]) for row in read_rows(data_dir, "listing_train")}
     pairs = held_out_pairs(job(spark, data_dir).collect(), truths, data_dir, LISTING)

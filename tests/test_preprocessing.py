@@ -31,7 +31,9 @@ def test_each_fold_gets_the_inputs_that_a_separate_fit_would_give(spark):
         }
         for n in range(90)
     ]
-    schema = ", ".join([*(f"{n} double" for n in inputs.numbers), *(f"{n} string" for n in inputs.categories), f"{FOLD} int"])
+    schema = ", ".join(
+        [*(f"{n} double" for n in inputs.numbers), *(f"{n} string" for n in inputs.categories), f"{FOLD} int"]
+    )
     rows = table(spark, schema, (record.values() for record in records))
     preprocessor = Preprocessor.fit(inputs.gather(rows), [f"{FOLD} != {fold}" for fold in (-1, 0, 1, 2)])
 
@@ -47,7 +49,9 @@ def test_wide_columns_keep_vectors_bounded(spark, monkeypatch):
     rows = column(spark, "string", [f"{n % 100:03}" for n in range(300)])
     preprocessor = Preprocessor.fit(Inputs([], ["x"]).gather(rows))
     assert packed(preprocessor, rows, vectors.NARROW_ONE_HOT).tolist() == [[n % 100] for n in range(300)]
-    assert packed(preprocessor, rows, vectors.ONE_HOT).tolist() == [np.eye(80)[n % 100 % 80].tolist() for n in range(300)]
+    assert packed(preprocessor, rows, vectors.ONE_HOT).tolist() == [
+        np.eye(80)[n % 100 % 80].tolist() for n in range(300)
+    ]
 
 
 def test_a_table_of_numbers_only(spark):

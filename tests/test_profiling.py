@@ -85,7 +85,11 @@ def test_stacking_reconciles_types_without_failing(spark):
 
 
 def test_other_types_are_made_plain(spark):
-    rows = table(spark, "a date, b decimal(5,2), c array<int>, d smallint", [(datetime.date(2024, 3, 9), Decimal("1.25"), [1], 4)])
+    rows = table(
+        spark,
+        "a date, b decimal(5,2), c array<int>, d smallint",
+        [(datetime.date(2024, 3, 9), Decimal("1.25"), [1], 4)],
+    )
     assert plain_types(rows).first().asDict() == {ROW: 0, "a": "2024-03-09", "b": 1.25, "d": 4}
 
 
@@ -96,7 +100,8 @@ def test_the_target_is_the_most_repetitive_column_that_test_lacks(spark):
         [(n, 1, f"stamp-{n}", n % 7, n % 3) for n in range(30)],
     )
     test = table(spark, "key bigint", [(1,)])
-    assert infer_roles(train, test, table(spark, "line int, answer int, key int", [])) == Roles("key", "answer", "grade")
+    template = table(spark, "line int, answer int, key int", [])
+    assert infer_roles(train, test, template) == Roles("key", "answer", "grade")
     assert infer_roles(train, test, table(spark, "line int, amount int", [])) == Roles("line", "amount", "amount")
     with pytest.raises(DatasetError, match="no target"):
         infer_roles(test, test, table(spark, "key int, answer int", []))

@@ -32,7 +32,13 @@ def test_quantiles_of_overlapping_subsets_are_exact(spark, monkeypatch, final_ra
 
 @pytest.mark.parametrize(
     ("values", "median"),
-    [([], None), ([None], None), ([1.0, 2.0, None, 3.0, 4.0], 2.5), ([-math.inf, 7.0, math.inf], 7.0), ([1.0, math.inf], math.inf)],
+    [
+        ([], None),
+        ([None], None),
+        ([1.0, 2.0, None, 3.0, 4.0], 2.5),
+        ([-math.inf, 7.0, math.inf], 7.0),
+        ([1.0, math.inf], math.inf),
+    ],
 )
 def test_medians_of_odd_columns(spark, values, median):
     assert quantiles.exact_quantiles(column(spark, "double", values), [("x", 0.5)]) == [median]

@@ -35,8 +35,9 @@ def test_broken_and_unsafe_archives_give_no_files(spark, monkeypatch):
 
 def members_of(payload):
     try:
-        with tarfile.open(fileobj=io.BytesIO(gzip.decompress(payload) if payload[:2] == b"\x1f\x8b" else payload)) as tar:
-            members = {member.name.removeprefix("./"): tar.extractfile(member).read() for member in tar if member.isfile()}
+        plain = gzip.decompress(payload) if payload[:2] == b"\x1f\x8b" else payload
+        with tarfile.open(fileobj=io.BytesIO(plain)) as tar:
+            members = {entry.name.removeprefix("./"): tar.extractfile(entry).read() for entry in tar if entry.isfile()}
     except (EOFError, tarfile.TarError):
         return None
     return None if any(path.startswith("../") for path in members) else members
@@ -50,7 +51,8 @@ def own_status(request):
     bundle = Bundle(members)
     if bundle.status != "ok":
         return bundle.status
-    return "accepted" if bundle.is_usable and all(None not in record for record in bundle.fallback()) else "bad_template"
+    is_complete = bundle.is_usable and all(None not in record for record in bundle.fallback())
+    return "accepted" if is_complete else "bad_template"
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def requests(data_dir):
 
 
 def test_unpacking_all_requests(spark, data_dir, tmp_path, requests):
-    members = {request_id: request["payload"] and members_of(request["payload"]) for request_id, request in requests.items()}
+    members = {
+        request_id: request["payload"] and members_of(request["payload"]) for request_id, request in requests.items()
+    }
     expected = [
         (request_id, path, len(content), hashlib.sha256(content).hexdigest())
         for request_id, contents in members.items()
@@ -85,7 +89,9 @@ def test_the_stream_answers_every_context_that_it_can(spark, data_dir, tmp_path,
     assert {row.context for row in contexts} == {request["context"] for request in requests.values()}
     for row in contexts:
         own = [request for request in requests.values() if request["context"] == row.context]
-        usable = {r["request_id"]: Bundle(members_of(r["payload"])).lengths[2] for r in own if own_status(r) == "accepted"}
+        usable = {
+            r["request_id"]: Bundle(members_of(r["payload"])).lengths[2] for r in own if own_status(r) == "accepted"
+        }
         assert (row.request_count, row.answered) == (len(own), bool(usable))
         assert (row.request_id, row.submission_rows) in (usable.items() or [(None, None)])
     assert len(list(tmp_path.rglob("submission.csv"))) == sum(row.answered for row in contexts)

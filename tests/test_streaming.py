@@ -92,14 +92,21 @@ def test_a_context_is_answered_once_across_restarts(spark, tmp_path):
     def send(*requests):
         ids, contexts, days, payloads = zip(*requests)
         times = [datetime.datetime(2024, 1, day, tzinfo=datetime.UTC) for day in days]
-        deliver(tmp_path, "bundle_requests", pa.table({"request_id": ids, "context_id": contexts, "sent_at": times, "payload": payloads}))
+        deliver(
+            tmp_path,
+            "bundle_requests",
+            pa.table({"request_id": ids, "context_id": contexts, "sent_at": times, "payload": payloads}),
+        )
         return sorted(streams.answer_requests_stream(spark, str(tmp_path), f"{tmp_path}/state").collect())
 
     good = pack(GOOD_BUNDLE.items())
     first = [(1, None, 9, good), (1, None, 9, good), (2, "chat", 9, b"no archive")]
     assert send(*first) == [("chat", 1, False, None, None), ("default", 1, True, 1, 3)]
     assert send(*first, (3, "", 1, good), (4, "chat", 1, good)) == [("chat", 2, True, 4, 3), ("default", 2, True, 1, 3)]
-    assert send((5, "chat", 20, good), (6, "new", 20, pack([])))[::2] == [("chat", 3, True, 4, 3), ("new", 1, False, None, None)]
+    assert send((5, "chat", 20, good), (6, "new", 20, pack([])))[::2] == [
+        ("chat", 3, True, 4, 3),
+        ("new", 1, False, None, None),
+    ]
 
     desk = RequestDesk(spark, f"{tmp_path}/state")
     statuses = [row.status for row in sorted(desk.ledger.read().collect())]

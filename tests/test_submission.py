@@ -11,7 +11,10 @@ def test_classes_are_numbered_as_text_and_decoded_as_stored(spark):
     rows = column(spark, "bigint", [1, 2, 10, None])
     target = ClassTarget.fit(rows, "x")
     assert (in_order(rows, target.label), target.task, target.unlabelled_rows) == ([0, 2, 1, None], "multiclass", 1)
-    decoded = {wanted: evaluate(spark, target.decode("x", wanted), "int", [1, 2, 3]) for wanted in ("other", "true_false", "zero_one")}
+    decoded = {
+        wanted: evaluate(spark, target.decode("x", wanted), "int", [1, 2, 3])
+        for wanted in ("other", "true_false", "zero_one")
+    }
     assert decoded == {"other": [10, 2, None], "true_false": ["True", "False", "False"], "zero_one": [1, 2, 3]}
 
 
@@ -44,7 +47,11 @@ def template(spark):
 
 def test_predictions_replace_rows_by_position(spark, template):
     answers = table(spark, f"{ANSWER_ID} bigint, {ANSWER} string", [(7, "1"), (7, "yes")])
-    assert sorted(template.fill(answers).collect()) == [(1, "7", "True", "a"), (2, "7", "False", "b"), (3, "slot-3", "True", "c")]
+    assert sorted(template.fill(answers).collect()) == [
+        (1, "7", "True", "a"),
+        (2, "7", "False", "b"),
+        (3, "slot-3", "True", "c"),
+    ]
 
 
 def test_the_fallback_takes_test_ids_when_there_are_any(spark, template):

@@ -40,7 +40,9 @@ def orders(spark):
         )
         for n in range(120)
     ]
-    return table(spark, "`order id` string, `net.fee` double, debt string, slot string, `it's` string, gone string", rows)
+    return table(
+        spark, "`order id` string, `net.fee` double, debt string, slot string, `it's` string, gone string", rows
+    )
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,9 @@ def test_a_saved_model_gives_the_same_features_and_handles_unseen_keys(spark, tm
     save_artifact(spark, order_features, str(tmp_path))
     unseen = orders.limit(1).selectExpr("9999L", "'new_1'", "1D", "'-1'", "'z/9/z'", "'maybe'", "'here'")
     loaded = as_columns(load_artifact(spark, str(tmp_path)).transform(orders.union(unseen)))
-    assert_same_columns({name: values[:-1] for name, values in loaded.items()}, synthesize(as_columns(orders), ALL_FEATURES))
+    assert_same_columns(
+        {name: values[:-1] for name, values in loaded.items()}, synthesize(as_columns(orders), ALL_FEATURES)
+    )
     looked_up = ("slot__split_part0_freq", "order id__groupkey__size", "order id__groupkey__net.fee__mean")
     assert [loaded[name][-1] for name in looked_up] == [0, 0, None]
 

@@ -4,8 +4,10 @@ import gzip
 import io
 import tarfile
 
+_RECORDS = [b"%d,%d,%s\n" % (n, n % 8, b"big" if n % 8 > 3 else b"small") for n in range(40)]
+
 GOOD_BUNDLE = {
-    "data/train.csv": b"id,size,label\n" + b"".join(b"%d,%d,%s\n" % (n, n % 8, b"big" if n % 8 > 3 else b"small") for n in range(40)),
+    "data/train.csv": b"id,size,label\n" + b"".join(_RECORDS),
     "data/test.csv": b'id,size\n"a,1",0\nb,7\n',
     "data/sample_submission.csv": b"id,label,note\n1,big,x\n2,big,y\n3,big,z\n",
 }
