@@ -7,7 +7,7 @@ shared with it, and so is the result: sorted by ``feature``, the features are th
 Windows and exact aggregates here span one bundle at most. Callers keep large bundles out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from enum import IntEnum
 from functools import reduce
 from itertools import combinations, islice
@@ -15,6 +15,7 @@ from itertools import combinations, islice
 from pyspark.sql import DataFrame
 
 from foldwright.bundles.reading import BUNDLE, cells_of, has_id_name, has_id_values
+from foldwright.concurrency import run_together
 from foldwright.features import numeric, text
 from foldwright.features.steps import CountOf
 from foldwright.features.synthesis import FeatureSettings
@@ -47,9 +48,12 @@ def bundle_features(bundles: DataFrame, settings: FeatureSettings) -> DataFrame:
         cells.join(materialize(_column_choices(cells, settings)), _COLUMN_KEY),
         {"value": f"if(is_parsed, {parse_number('cell')}, double({flag_value('cell')}))"},
     )
-    values = materialize(_count_keys(materialize(_column_features(typed, settings))))
-    derived = [values.where("NOT is_dropped"), _crosses(values, settings), _row_statistics(values, settings)]
-    return project(_union(derived), [*_ROW_KEY, "feature", "is_text", "text"], {"number": finite("number")})
+    values = _with_counts(_column_features(typed))
+    crosses, statistics = run_together(
+        bundles.sparkSession, lambda: _crosses(values, settings), lambda: materialize(_row_statistics(values, settings))
+    )
+    features = _union([values.where("NOT is_dropped"), crosses, statistics])
+    return project(features, [*_ROW_KEY, "feature", "is_text", "text"], {"number": finite("number")})
 
 
 def _stacked_cells(bundles: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def _first_separator(in_sample: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _column_features(typed: DataFrame, settings: FeatureSettings) -> DataFrame:
+def _column_features(typed: DataFrame) -> DataFrame:
     gaps = aggregate(
         typed,
         _ROW_KEY,
@@ -128,19 +132,19 @@ def _column_features(typed: DataFrame, settings: FeatureSettings) -> DataFrame:
             "width": "count(*) + count_if(gets_flag) + 1",
         },
     )
-    transforms = {
-        "is_non_negative": [clipped_log1p("value")],
-        "many_valued": [square("value")],
-        "many_valued AND spread > 0": ["try_divide(value - center, spread)"],
-    }
+    transforms = [
+        ("is_non_negative", clipped_log1p("value")),
+        ("many_valued", square("value")),
+        ("many_valued AND spread > 0", "try_divide(value - center, spread)"),
+    ]
     profile = string_profile("cell") | text.edge_token_fields("cell")
     return _union(
         [
-            _emit(typed, _Stage.INPUT, {"is_numeric": ["value"], "NOT is_numeric": ["cell"]}, dropped="is_id"),
-            _emit(typed.where("gets_flag"), _Stage.GAP_FLAG, {"true": [indicator("value IS NULL")]}),
-            _emit(gaps, _Stage.ROW_GAPS, {"true": ["gaps", "gaps / width"]}),
+            _emit(typed, _Stage.INPUT, [("is_numeric", "value"), ("NOT is_numeric", "cell")], dropped="is_id"),
+            _emit(typed.where("gets_flag"), _Stage.GAP_FLAG, _always([indicator("value IS NULL")])),
+            _emit(gaps, _Stage.ROW_GAPS, _always(["gaps", "gaps / width"])),
             _emit(typed.where("gets_transforms"), _Stage.TRANSFORM, transforms),
-            _emit(typed.where("gets_profile"), _Stage.TEXT, {"true": list(profile.values())}),
+            _emit(typed.where("gets_profile"), _Stage.TEXT, _always(profile.values())),
             _split_features(typed.where("gets_split")),
         ]
     )
@@ -162,10 +166,11 @@ def _split_features(cells: DataFrame) -> DataFrame:
         "numeric_second": "numeric_second",
         "text_second": "NOT numeric_second",
         "last": f"width >= {text.MIN_WIDTH_FOR_LAST}",
-        "group": "width >= 1",
+        "group": "true",
     }
     cases = text.split_fields("cell", "separator", "width")
-    return _emit(shaped, _Stage.SPLIT, {conditions[case]: list(fields.values()) for case, fields in cases.items()})
+    features = [(conditions[case], feature) for case, fields in cases.items() for feature in fields.values()]
+    return _emit(shaped, _Stage.SPLIT, features)
 
 
 def _crosses(values: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -176,11 +181,11 @@ def _crosses(values: DataFrame, settings: FeatureSettings) -> DataFrame:
     eligible = sizes.where(f"categories BETWEEN 2 AND {most}")
     rows = _leading_features(texts, eligible, "categories, feature", "text", settings.cross_columns)
     pairs = islice(combinations(range(settings.cross_columns), 2), settings.cross_pairs)
-    crosses = {}
+    crosses = []
     for first, second in pairs:
         value = crossed(f"get(chosen, {first})", f"get(chosen, {second})")
-        crosses[f"size(chosen) > greatest({first}, {second})"] = [value, CountOf(value)]
-    return _count_keys(_emit(rows, _Stage.CROSS, crosses))
+        crosses += [(f"size(chosen) > {second}", feature) for feature in (value, CountOf(value))]
+    return _with_counts(_emit(rows, _Stage.CROSS, crosses))
 
 
 def _row_statistics(values: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -188,7 +193,7 @@ def _row_statistics(values: DataFrame, settings: FeatureSettings) -> DataFrame:
     qualifies = reaches_share("count_if(number >= 0)", profiling.NON_NEGATIVE_SHARE, "count(number)")
     eligible = aggregate(numbers, _FEATURE_KEY, {"qualifies": qualifies}).where("qualifies")
     rows = _leading_features(numbers, eligible, "feature", "number", settings.row_statistic_columns)
-    return _emit(rows, _Stage.ROW_STATISTIC, {"true": list(row_statistics("chosen").values())})
+    return _emit(rows, _Stage.ROW_STATISTIC, _always(row_statistics("chosen").values()))
 
 
 def _leading_features(values: DataFrame, eligible: DataFrame, order: str, column: str, limit: int) -> DataFrame:
@@ -199,14 +204,18 @@ def _leading_features(values: DataFrame, eligible: DataFrame, order: str, column
     return aggregate(values.join(chosen, _FEATURE_KEY), _ROW_KEY, {"chosen": f"slice({by_place}, 1, int(count(*)))"})
 
 
+def _always(features: Iterable[str | CountOf]) -> list[tuple[str, str | CountOf]]:
+    return [("true", feature) for feature in features]
+
+
 def _emit(
-    rows: DataFrame, stage: _Stage, features: Mapping[str, Sequence[str | CountOf]], dropped: str = "false"
+    rows: DataFrame, stage: _Stage, features: Iterable[tuple[str, str | CountOf]], dropped: str = "false"
 ) -> DataFrame:
-    """Turn expressions into feature rows. Each list is emitted only where its condition holds.
+    """Turn (condition, expression) pairs into feature rows, each only where its condition holds.
 
     A feature's number sorts by stage, then by source column, then by its place here.
     """
-    listed = [(condition, feature) for condition, group in features.items() for feature in group]
+    listed = list(features)
     sqls = [feature.key if isinstance(feature, CountOf) else feature for _, feature in listed]
     types = [data_type for _, data_type in project(rows, [], {f"_{n}": sql for n, sql in enumerate(sqls)}).dtypes]
     column_no = "column_no" if "column_no" in rows.columns else "0"
@@ -227,11 +236,12 @@ def _emit(
     return emitted.where("applies").drop("applies")
 
 
-def _count_keys(values: DataFrame) -> DataFrame:
-    """Replace each counted text by the number of its bundle's rows that share it."""
+def _with_counts(emitted: DataFrame) -> DataFrame:
+    """Stored feature rows, with each counted text replaced by the number of rows that share it."""
+    values = materialize(emitted)
     size = f"double(count(*) OVER (PARTITION BY {BUNDLE}, feature, text))"
-    counts = with_columns(values.where("is_counted"), {"is_text": "false", "number": size})
-    return values.where("NOT is_counted").unionByName(with_columns(counts, {"text": "string(NULL)"}))
+    counts = with_columns(values.where("is_counted"), {"is_text": "false", "number": size}).drop("text")
+    return values.where("NOT is_counted").unionByName(materialize(counts), allowMissingColumns=True)
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:

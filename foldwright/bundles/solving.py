@@ -111,9 +111,8 @@ def _classes(bundles: DataFrame) -> DataFrame:
 def _solve_small(bundles: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(bundles.sparkSession)
     features = bundle_features(bundles.repartition(partitions, BUNDLE), SAFE.features)
-    labels = project(
-        bundles, ["labels"], {BUNDLE: f"bigint({BUNDLE})", "class_count": "coalesce(array_size(classes), 0)"}
-    )
+    # The id is given a new alias because both sides of the cogroup stem from the same table.
+    labels = project(bundles, ["labels"], {BUNDLE: BUNDLE, "class_count": "coalesce(array_size(classes), 0)"})
     # Fitting is costly for its size in bytes, so the partition count is fixed rather than coalesced.
     groups = [table.repartition(partitions, BUNDLE).groupBy(BUNDLE) for table in (labels, features)]
     return groups[0].cogroup(groups[1]).applyInArrow(_solve_group, from_arrow_schema(_SOLUTION))

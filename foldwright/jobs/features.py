@@ -156,7 +156,7 @@ def synthesize_features(
 ) -> DataFrame:
     """Write the listings' full feature tables, ``split=train`` and ``split=test``, and describe them."""
     output = output or new_folder(spark, "features")
-    stacked = spread(stack_train_test(LISTING.features(spark, data_dir), LISTING.test(spark, data_dir)))
+    stacked = spread(stack_train_test(LISTING.features(spark, data_dir), LISTING.test(spark, data_dir)), store=True)
     features = publish(fit_features(stacked, settings).transform(stacked))
     features.write.partitionBy("split").parquet(output)
     return _describe_features(spark.read.schema(features.schema).parquet(output).drop(ORDER_COLUMN))

@@ -1,6 +1,7 @@
 """Reshaping helpers that take SQL expressions."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwright.functions.sql import aliased, array, expressions, literal, quote, struct, themselves
+from foldwright.sources.files import Files
+from foldwright.workspace import materialize
+
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def project(table: DataFrame, keep: Iterable[str], columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -76,10 +81,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table read from fewer files than there are cores.
+def spread(table: DataFrame, *keys: str, store: bool = False) -> DataFrame:
+    """Give every core a share of a table whose files are too few and too small for Spark to split.
 
-    Use it ahead of costly per-row work. Tables of many files are left as they are.
+    Use it ahead of costly per-row work, with ``store`` if the table is read many times. Any larger
+    table is returned as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if 0 < len(table.inputFiles()) < cores else table
+    uris = table.inputFiles()
+    sizes = map(Files(table.sparkSession).size_of, uris)
+    if not 0 < len(uris) < cores or any(size > cores * _SMALLEST_SPLIT_BYTES for size in accumulate(sizes)):
+        return table
+    even = table.repartition(cores, *keys)
+    return materialize(even) if store else even

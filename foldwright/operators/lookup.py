@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.sql import array, is_in, quote
 from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions
 from foldwright.schema import row_key
-from foldwright.workspace import materialize_and_measure
+from foldwright.workspace import materialize
 
 FOUND = "_found"
 ENTRY = "_entry"
@@ -51,15 +51,14 @@ class LookupTable:
     def of(cls, entries: DataFrame) -> "LookupTable":
         """Store the entries and find the key columns that are too large to broadcast."""
         size = f"sum(coalesce(octet_length(key), 0) + {_ENTRY_OVERHEAD_BYTES + 8 * len(entries.columns)})"
-        entries, measured = materialize_and_measure(entries, size=size)
+        entries = materialize(entries)
+        sizes = aggregate(entries, ["key_no"], {"size": size}).collect()
         budget = broadcast_budget(entries.sparkSession)
         large_keys = []
-        if (measured["size"] or 0) > budget:
-            sizes = aggregate(entries, ["key_no"], {"size": size}).collect()
-            for column in sorted(sizes, key=lambda column: (column.size, column.key_no)):
-                budget -= column.size
-                if budget < 0:
-                    large_keys.append(column.key_no)
+        for column in sorted(sizes, key=lambda column: (column.size, column.key_no)):
+            budget -= column.size
+            if budget < 0:
+                large_keys.append(column.key_no)
         return cls(entries, large_keys)
 
     @classmethod

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def size_of(self, uri: str) -> int:
+        """The length of a file that ``DataFrame.inputFiles`` named."""
+        system, location = self._resolve(unquote(uri))
+        return system.getFileStatus(location).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._resolve(folder)
