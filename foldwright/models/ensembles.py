@@ -84,24 +84,23 @@ class Ensemble:
         return vars(self) | {"members": self.scores, "weights": weights}
 
 
-def best_model(experiment: Experiment, leaderboard: Leaderboard, *, tune: bool = True) -> Ensemble:
-    """The top candidate alone, for any task. Only two classes have a threshold to tune."""
-    ensemble = Ensemble(leaderboard.ranked[:1])
-    return _tuned(experiment, ensemble, SINGLE_MODEL_RULE) if tune and experiment.class_count == 2 else ensemble
+def best_model(experiment: Experiment, leaderboard: Leaderboard, tuning_folds: int = TUNING_FOLDS) -> Ensemble:
+    """The top candidate alone, at a threshold tuned on out-of-fold scores."""
+    return _tuned(experiment, Ensemble(leaderboard.ranked[:1]), SINGLE_MODEL_RULE, tuning_folds)
 
 
-def fast_blend(experiment: Experiment, leaderboard: Leaderboard) -> Ensemble:
-    """The top candidates averaged by their accuracy."""
+def fast_blend(experiment: Experiment, leaderboard: Leaderboard, tuning_folds: int = TUNING_FOLDS) -> Ensemble:
+    """The top candidates averaged by their accuracy, at a threshold tuned on out-of-fold scores."""
     members = leaderboard.ranked[:FAST_BLEND_MEMBERS]
     if len(members) < 2:
-        return best_model(experiment, leaderboard)
-    return _tuned(experiment, Ensemble(members, FAST_BLEND), FAST_BLEND_RULE)
+        return best_model(experiment, leaderboard, tuning_folds)
+    return _tuned(experiment, Ensemble(members, FAST_BLEND), FAST_BLEND_RULE, tuning_folds)
 
 
-def _tuned(experiment: Experiment, ensemble: Ensemble, rule: TuningRule) -> Ensemble:
+def _tuned(experiment: Experiment, ensemble: Ensemble, rule: TuningRule, fold_count: int) -> Ensemble:
     if experiment.labelled_rows < rule.min_labelled:
         return ensemble
-    scores = experiment.out_of_fold(ensemble.learners, TUNING_FOLDS)
+    scores = experiment.out_of_fold(ensemble.learners, fold_count)
     (sweep,) = collect_sweeps(scores.table, {ensemble.config: ensemble.output}).values()
     tuned = rule.tune_with_evidence(sweep, experiment.labelled_rows)
     return replace(ensemble, threshold=tuned.threshold, accuracy=tuned.accuracy)

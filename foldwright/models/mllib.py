@@ -71,17 +71,16 @@ class Ridge:
         return _stopped_earlier(self, sizes)
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
-        is_narrow = matrix.first().features.size <= MAX_NORMAL_EQUATION_WIDTH
-        # MLlib divides the penalty by the label's deviation: that of the population in its direct
-        # solver, and that of the sample in its iterative one.
-        deviation = labels.deviation * (1 if is_narrow else math.sqrt(1 + 1 / max(labels.row_count - 1, 1)))
-        return LinearRegression(
-            solver="normal" if is_narrow else "l-bfgs",
-            regParam=self.alpha * deviation / labels.row_count,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(matrix)
+        # MLlib divides the penalty by the label's deviation: that of the population when it solves
+        # the normal equations, and that of the sample when it iterates over the rows.
+        penalty = self.alpha * labels.deviation / labels.row_count
+        if matrix.first().features.size <= MAX_NORMAL_EQUATION_WIDTH:
+            # With a constant input, MLlib solves the equations by local iterations, which cost no scans.
+            solver = {"solver": "normal", "regParam": penalty, "maxIter": 2000, "tol": 1e-12}
+        else:
+            penalty *= math.sqrt(1 + 1 / max(labels.row_count - 1, 1))
+            solver = {"solver": "l-bfgs", "regParam": penalty, "maxIter": self.max_iterations, "tol": self.tolerance}
+        return LinearRegression(standardization=False, **solver).fit(matrix)
 
 
 def _stopped_earlier[Linear: (Logistic, Ridge)](learner: Linear, sizes: ModelSizes) -> Linear:

@@ -106,17 +106,18 @@ def histograms(
     step = int(np.clip(_CELLS_PER_CHUNK // max(len(rows), 1), 1, len(binned)))
     first_bins = np.cumsum(bin_counts) - bin_counts
     node_start = place[rows] * bin_counts.sum()
-    # As the two parts of a complex number, gradient and hessian are summed in one operation.
-    derivatives = np.tile(gradient[rows] + 1j * hessian[rows], step)
+    # One complex addition yields all three sums. The real part holds the gradient. The imaginary
+    # part holds the hessian, which is at most 1, and counts rows in a unit that hessians cannot reach.
+    row_unit = 2.0 ** len(rows).bit_length()
+    addends = np.tile(gradient[rows] + 1j * (hessian[rows] + row_unit), step)
     sums = np.zeros(len(nodes) * bin_counts.sum(), dtype=complex)
-    counts = np.zeros(len(sums))
     for start in range(0, len(binned), step):
         chunk = binned[start : start + step]
         cells = first_bins[start : start + step, None] + node_start
         cells += chunk.take(rows, axis=1) if tree.splits else chunk
-        np.add.at(sums, cells.ravel(), derivatives[: cells.size])
-        np.add.at(counts, cells.ravel(), 1.0)
-    return np.stack([sums.real, sums.imag, counts]).reshape(3, len(nodes), -1)
+        np.add.at(sums, cells.ravel(), addends[: cells.size])
+    counts, hessians = np.divmod(sums.imag, row_unit)
+    return np.stack([sums.real, hessians, counts]).reshape(3, len(nodes), -1)
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,20 @@ def test_shared_scans_give_the_models_of_an_exhaustive_search(spark, monkeypatch
             assert actual[folds == fold] == pytest.approx(expected[folds == fold])
 
 
+def test_losing_the_cached_rows_between_scans_changes_nothing(spark, monkeypatch):
+    rows = [(float(n % 11), float(n % 11 > 4) + n % 3, "train" if n % 5 else "test") for n in range(300)]
+    experiment = Experiment(Inputs("x", []).gather(table(spark, f"x double, {LABEL} double, {SPLIT} string", rows)), 0)
+    learners = [Boosting("estimate", 0.5, 3, TreeShape(2))]
+    undisturbed = in_order(experiment.refit(learners).table, "estimate")
+
+    def scan_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return sum_by_key(*arguments)
+
+    monkeypatch.setattr(boosting, "sum_by_key", scan_after_loss)
+    assert in_order(experiment.refit(learners).table, "estimate") == undisturbed
+
+
 def test_a_tree_stops_at_its_leaf_limit():
     rng = np.random.default_rng(0)
     columns = np.vstack([np.zeros(5000), rng.normal(size=(3, 5000))])

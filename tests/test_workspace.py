@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from foldwright.concurrency import map_together
+from foldwright.operators import frames
 from foldwright.sources.artifacts import MANIFEST, load_artifact
 from foldwright.workspace import CHECKPOINT_SETTING, shared_folder
 
@@ -31,6 +32,14 @@ def test_a_local_session_needs_no_setting():
     assert [shared_folder(session)] == used
 
 
+def test_only_small_tables_are_spread(spark, tmp_path, monkeypatch):
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/one file")
+    stored = spark.read.parquet(f"{tmp_path}/one file")
+    assert frames.spread(stored, store=True).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(frames, "_SMALLEST_SPLIT_BYTES", 1)
+    assert frames.spread(stored) is stored
+
+
 def test_side_by_side_jobs_keep_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "pricing")
