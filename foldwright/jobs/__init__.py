@@ -2,4 +2,5 @@
 
 Each job takes a session and the folder of Parquet tables, and returns a DataFrame. A job that also
 writes something takes an optional ``output`` folder, by default a new one in the shared folder.
+A rerun into the same folder replaces submissions and reports, but never overwrites a Parquet table.
 """

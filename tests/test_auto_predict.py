@@ -15,7 +15,7 @@ from foldwright.plans import search
 from foldwright.plans.recipes import FAST, STANDARD
 from foldwright.schema import ROW
 from tests.brute_force import finite, rented_listings
-from tests.support import read_rows, table
+from tests.support import column, read_rows, table
 from tests.test_ensembles import SMALLEST
 
 QUICK = Settings(sizes=SMALLEST, time_budget=0)
@@ -115,7 +115,7 @@ def hopeless(spark, example):
 
 def test_a_run_that_cannot_model_submits_the_template(spark, tmp_path):
     report = auto_predict(hopeless(spark, "tbd"), str(tmp_path)).report
-    assert "none of them is a number" in report.fallback_reason
+    assert "none of its values is a number" in report.fallback_reason
     assert (tmp_path / "submission.csv").read_text() == "id,remark\n101,tbd\n2,tbd\n"
 
 
@@ -137,5 +137,12 @@ def test_an_explicit_task_overrides_a_template_of_zeros(spark, tmp_path):
         Dataset.of(train.selectExpr("*", f"1 AS {ROW}"), train, template, order_by="seq")
 
 
+def test_a_flag_template_does_not_turn_many_numbers_into_classes(spark):
+    amounts = column(spark, "double", [n * 1.5 for n in range(21)])
+    spellings = column(spark, "string", [" " * n + str(n % 2 == 0) for n in range(21)])
+    assert search.fit_target(amounts, "x", "zero_one").task == "regression"
+    assert search.fit_target(spellings, "x", "true_false").task == "binary"
+
+
 def test_unknown_modes_mean_standard():
     assert [replace(QUICK, mode=mode).plan for mode in (" FAST ", "heavy")] == [FAST, STANDARD]
