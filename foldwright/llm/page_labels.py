@@ -21,8 +21,10 @@ _PARAGRAPH_CHARS = 1_200
 _NEUTRAL_NAMES = ("wrapper", "container", "row", "inner", "page", "box", "layout has-sidebar")
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 400, html_column: str = "html") -> DataFrame:
-    """``html, main_text`` for up to ``max_pages`` pages drawn by hash, and about ``layouts`` resettings of their text."""
+def self_labelled_pages(
+    pages: DataFrame, max_pages: int = 200, layouts: int = 600, html_column: str = "html"
+) -> DataFrame:
+    """``html, main_text`` for up to ``max_pages`` pages drawn by hash, and their text in about ``layouts`` layouts."""
     drawn = pages.select(text_of(html_column).alias("html")).where("html != ''")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +70,8 @@ class _Layout:
         middle = self._article() + self._some(0.4, self._comments, self._furniture)
         if self._random.random() < 0.4:
             middle = self._region("main", "content", middle)
+        if not self._semantic and self._random.random() < 0.15:
+            middle = f"<table><tr><td>{self._links()}<td>{middle}</table>"
         middle = self._some(0.2, self._sidebar) + middle + self._some(0.4, self._sidebar)
         top = self._some(0.5, self._masthead, self._menu, self._furniture) + self._some(0.15, self._stray)
         bottom = self._some(0.15, self._stray) + self._some(0.5, self._furniture, self._footer)
@@ -117,7 +121,7 @@ class _Layout:
         return self._region("footer", "furniture", self._filler(20) + self._some(0.4, self._links, self._prose))
 
     def _furniture(self) -> str:
-        inner = self._prose() if self._random.random() < 0.5 else self._filler(40)
+        inner = self._prose(self._random.choice([40, 600])) if self._random.random() < 0.5 else self._filler(40)
         return f"<form>{inner}</form>" if self._random.random() < 0.15 else self._region(None, "furniture", inner)
 
     def _stray(self) -> str:
@@ -127,15 +131,16 @@ class _Layout:
 
     def _comments(self) -> str:
         shape = self._random.choice(["<div class=comment>{}</div>", "<article>{}</article>", "<div>{}</div>", "{}"])
-        entries = "".join(shape.format(self._prose()) for _ in range(self._random.randint(1, 5)))
+        longest = self._random.choice([30, 90, 1500])
+        entries = "".join(shape.format(self._prose(longest)) for _ in range(self._random.randint(1, 5)))
         return self._region(None, "discussion", f"<h3>{self._filler(3)}</h3>{entries}")
 
     def _links(self) -> str:
         links = [f"<a href=/>{self._filler(4)}</a>" for _ in range(self._random.randint(1, 4))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._random.random() < 0.6 else " | ".join(links) + "<br>"
 
-    def _prose(self) -> str:
-        return f"<p>{self._filler(90)}</p>"
+    def _prose(self, longest: int = 90) -> str:
+        return f"<p>{self._filler(longest)}</p>"
 
     def _region(self, tag: str | None, hint: str, inner: str, unnamed: float = 0) -> str:
         if tag and self._semantic:

@@ -1,8 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight for each term, the machine learns one for every pair of terms, so it can tell an
-insult aimed at a group from either word alone. A text's terms are its words and their first five
-bytes, which lets evidence carry over between inflections.
+insult aimed at a group from either word alone. A text's terms are its words and their first four and
+six bytes, which lets evidence carry over between inflections.
 """
 
 from collections.abc import Iterator
@@ -23,8 +23,10 @@ from foldwright.llm.words import split_terms
 
 HASH_BITS = 24
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _LENGTH_POWER = 0.25
+_CHANCE_SURPRISE = 5.0
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Training:
     common_terms: int = 256
     rank: int = 8
     steps: int = 400
-    weight_scale: float = 4.0
+    weight_scale: float = 12.0
     factor_scale: float = 0.25
 
 
@@ -71,7 +73,7 @@ def fit_toxicity(
     with scratch_tables(docs.sparkSession) as store:
         counted = with_computed(texts, "text", _count_terms, "terms array<int>, counts array<int>, words long")
         examples = store(counted.drop("text").dropDuplicates(["id"]))
-        terms, log_ratios = _choose_terms(examples, training)
+        terms, evidence = _choose_terms(examples, training)
         schema = "draw long, label int, places array<short>, inputs array<float>"
         narrowed = examples.withColumn("draw", F.xxhash64("id")).mapInArrow(partial(_narrow, terms), schema)
         sample = narrowed.toArrow().sort_by("draw")
@@ -80,7 +82,7 @@ def fit_toxicity(
     machine = fit_machine(
         lambda rows: _matrix(places.take(rows), inputs.take(rows).values, len(terms)),
         sample["label"].to_numpy(),
-        training.weight_scale * np.abs(log_ratios),
+        training.weight_scale * evidence,
         training.factor_scale,
         training.rank,
         training.steps,
@@ -100,7 +102,7 @@ def score_toxicity(
     def score(texts: pa.Array) -> list:
         terms = _hashed_terms(texts)
         places, counts = place_of(terms)[0].distinct()
-        inputs = _strengths(counts, terms.lengths[places.owners()] // 2)
+        inputs = _strengths(counts, terms.lengths[places.owners()] // _TERMS_PER_WORD)
         return [model.machine.probabilities(_matrix(places, inputs, len(model.terms), np.float64))]
 
     return with_computed(docs, text_column, score, f"`{score_column}` double")
@@ -122,8 +124,9 @@ class _PlaceTable:
 
 def _hashed_terms(texts: pa.Array) -> Ragged:
     words = split_terms(texts)
-    hashes = np.column_stack([words.hashes().values, mix(words.hashes(_STEM_BYTES).values)])
-    return Ragged((hashes.ravel() >> np.uint64(64 - HASH_BITS)).astype(np.int32), 2 * words.offsets)
+    stems = [mix(words.hashes(length).values, length) for length in _STEM_BYTES]
+    terms = [(hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32) for hashes in (words.hashes().values, *stems)]
+    return Ragged(np.column_stack(terms).ravel(), _TERMS_PER_WORD * words.offsets)
 
 
 def _strengths(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -140,24 +143,26 @@ def _matrix(places: Ragged, inputs: np.ndarray, width: int, dtype: type = np.flo
 def _count_terms(texts: pa.Array) -> list:
     hashed = _hashed_terms(texts)
     terms, counts = hashed.distinct()
-    return [terms.to_lists(), Ragged(counts.astype(np.int32), terms.offsets).to_lists(), hashed.lengths // 2]
+    counts = Ragged(counts.astype(np.int32), terms.offsets)
+    return [terms.to_lists(), counts.to_lists(), hashed.lengths // _TERMS_PER_WORD]
 
 
 def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The machine's terms, and for each the log ratio of its shares of toxic and of clean documents."""
+    """The machine's terms, and how far each shifts the log odds alone, discounted if that may be chance."""
     total, toxic = examples.selectExpr("count(*) + 2", "coalesce(sum(label), 0) + 1").first()
     base_rate = toxic / total
     terms = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
     counts = terms.agg(F.count("*").alias("seen"), F.sum("label").alias("toxic")).where("seen > 1")
     rate = (F.col("toxic") + 2 * base_rate) / (F.col("seen") + 2)
     surprise = F.col("seen") * (rate * F.log(rate / base_rate) + (1 - rate) * F.log((1 - rate) / (1 - base_rate)))
-    ranked = counts.withColumn("log_ratio", F.log(rate / (1 - rate) * (1 - base_rate) / base_rate))
+    shift = F.abs(F.log(rate / (1 - rate) * (1 - base_rate) / base_rate))
+    ranked = counts.withColumn("evidence", shift * surprise / (surprise + _CHANCE_SURPRISE))
 
     telling = ranked.orderBy(surprise.desc(), "term").limit(training.telling_terms)
     common = ranked.orderBy(F.desc("seen"), "term").limit(training.common_terms)
-    chosen = telling.union(common).select("term", "log_ratio").toArrow()
+    chosen = telling.union(common).select("term", "evidence").toArrow()
     terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["log_ratio"].to_numpy()[first]
+    return terms, chosen["evidence"].to_numpy()[first]
 
 
 def _narrow(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,8 @@ import numpy as np
 from foldwright.llm.arrays import offsets_of
 from foldwright.llm.optimizing import log_sigmoid, minimize, sigmoid
 
-_PENALTY = 0.05
+# Evidence adds up over a subtree, so its weights are held tighter than those of the edges.
+_PENALTIES = np.array([0.05, 0.05, 2.0])
 _STEPS = 80
 
 
@@ -77,7 +78,7 @@ def fit_weights(forest: Forest, labels: np.ndarray, feature_count: int) -> np.nd
             (surplus[:, 0, 1] + surplus[:, 1, 1]) * forest.text_shares,
         ]
         by_kind = np.column_stack([np.bincount(kind_of, values, len(kinds)) for values in by_node])
-        gradient = _PENALTY * weights
+        gradient = _PENALTIES * weights
         np.add.at(gradient, kinds, by_kind[:, None, :])
         return [gradient]
 
