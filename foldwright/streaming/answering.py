@@ -13,7 +13,7 @@ from foldwright.operators.lookup import LookupTable, found
 from foldwright.schema import ROW
 from foldwright.sources.csv_writer import SUBMISSION_FILE
 from foldwright.streaming.commits import CommitLog
-from foldwright.streaming.keyed_table import KeyedTable
+from foldwright.streaming.keyed_table import BUCKETS, KeyedTable
 from foldwright.workspace import materialize
 
 _LEDGER_SCHEMA = "request_id bigint, context string, status string, reason string"
@@ -24,13 +24,15 @@ class RequestDesk:
     """Keeps in ``folder`` a ledger of all requests, the finished contexts and their submissions.
 
     The three are committed together per batch. Repeats are recognised from the ledger rather than
-    within a watermark, so a request may arrive arbitrarily late.
+    within a watermark, so a request may arrive arbitrarily late. ``max_bytes`` limits what one
+    request may unpack to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS, max_bytes: int | None = None) -> None:
+        self._max_bytes = max_bytes
         self._log = CommitLog(spark, folder)
-        self.ledger = KeyedTable(self._log, "requests", "request_id", _LEDGER_SCHEMA)
-        self.finished = KeyedTable(self._log, "finished_contexts", "context", _FINISHED_SCHEMA)
+        self.ledger = KeyedTable(self._log, "requests", "request_id", _LEDGER_SCHEMA, buckets)
+        self.finished = KeyedTable(self._log, "finished_contexts", "context", _FINISHED_SCHEMA, buckets)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that handles a stream with ``REQUEST_SCHEMA``."""
@@ -43,10 +45,11 @@ class RequestDesk:
             "context", "request_count", "request_id IS NOT NULL AS answered", "request_id", "submission_rows"
         )
 
-    def _handle(self, batch: DataFrame, batch_id: int, folder: str) -> None:
-        new = materialize(requests.distinct_requests(batch).join(self.ledger.keys(), "request_id", "left_anti"))
+    def _handle(self, batch: DataFrame, folder: str) -> None:
+        known = self.ledger.keys_among(batch)
+        new = materialize(requests.distinct_requests(batch).join(known, "request_id", "left_anti"))
         marked = self._mark_finished(new)
-        unpacked = requests.unpack_requests(marked.where("NOT is_finished"))
+        unpacked = requests.unpack_requests(marked.where("NOT is_finished"), self._max_bytes)
         bundles = requests.request_bundles(unpacked)
         statuses = materialize(requests.triage(unpacked, bundles))
 
@@ -67,13 +70,14 @@ class RequestDesk:
         run_together(
             batch.sparkSession,
             lambda: write_submissions(answers, f"{folder}/submissions"),
-            lambda: self.finished.upsert(finished, batch_id, folder),
-            lambda: self.ledger.upsert(statuses.unionByName(skipped), batch_id, folder),
+            lambda: self.finished.upsert(finished, folder),
+            lambda: self.ledger.upsert(statuses.unionByName(skipped), folder),
         )
 
     def _mark_finished(self, new: DataFrame) -> DataFrame:
         """Add ``is_finished``, so that requests of closed contexts are not even unpacked."""
-        closed = self.finished.keys().join(new.select("context").distinct(), "context", "left_semi").distinct()
+        contexts = new.select("context").distinct()
+        closed = self.finished.keys_among(new).join(contexts, "context", "left_semi").distinct()
         table = LookupTable.of(closed.selectExpr("0 AS key_no", "context AS key", "true AS closed"))
         attached = table.attach(with_columns(new, {ROW: "request_id"}), ["context"])
         return project(attached, new.columns, {"is_finished": f"{found(0, 'closed')} IS NOT NULL"})

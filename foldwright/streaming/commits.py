@@ -7,30 +7,27 @@ visible together, a batch that has a marker is not run again, and nothing is eve
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwright.sources.files import Files
 
-# The batch number of data that was there before the stream.
-INITIAL_BATCH = -1
-
 
 class CommitLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._files = Files(spark)
         self._folder = folder
 
-    def batches(self) -> range:
-        """The committed batches. Their numbers have no gaps, so the last is found without a listing."""
+    def latest(self) -> str | None:
+        """The folder of the last committed batch. Batch numbers have no gaps, so it is found without a listing."""
         limit = 1
         while self._is_committed(limit):
             limit *= 2
         end = bisect_left(range(limit), True, key=lambda batch_id: not self._is_committed(batch_id))
-        return range(INITIAL_BATCH if self._is_committed(INITIAL_BATCH) else 0, end)
+        return f"{self._folder}/data/{self._files.read_text(self._marker(end - 1))}" if end else None
 
     def commit(self, batch_id: int, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new folder and commit it, unless the batch is already committed."""
@@ -39,16 +36,14 @@ class CommitLog:
             write(f"{self._folder}/data/{attempt}")
             self._files.write_text(self._marker(batch_id), attempt)
 
-    def read(self, table: str, schema: str, batches: Sequence[int]) -> DataFrame:
-        """The rows that the given committed batches wrote to a table."""
-        attempts = [self._files.read_text(self._marker(batch_id)) for batch_id in batches]
-        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/data/{name}/{table}" for name in attempts))
-
-    def writer(self, stream: DataFrame, process: Callable[[DataFrame, int, str], None]) -> DataStreamWriter:
-        """A writer that calls ``process(batch, batch_id, folder)`` until each batch is committed."""
+    def writer(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+        """A writer that calls ``process(batch, folder)`` until each batch is committed."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            self.commit(batch_id, lambda folder: process(batch, batch_id, folder))
+            if self._is_committed(batch_id):
+                # Stateful operators upstream must still see the batch to its end.
+                batch.write.format("noop").mode("append").save()
+            self.commit(batch_id, lambda folder: process(batch, folder))
 
         return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{self._folder}/checkpoint")
 

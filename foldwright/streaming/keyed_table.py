@@ -1,58 +1,92 @@
-"""A table with one row per key, updated by the batches of a ``CommitLog``."""
+"""A Parquet table with one row per key, partitioned by key bucket and updated by the batches of a ``CommitLog``."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from foldwright.operators.frames import aggregate
+from foldwright.sources.files import Files, escape_glob
 from foldwright.streaming.commits import CommitLog
+from foldwright.workspace import materialize
 
-SNAPSHOT_INTERVAL = 16
+BUCKETS = 16
+MAX_FOLDERS_PER_BUCKET = 16
+
+_LISTING = "_folders.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A batch writes only the rows it changes, and the latest version of a key wins.
 
-    Every ``snapshot_interval`` batches the whole table is written, so that reading it never needs
-    more than that many batches.
+    Lookups read only the buckets of their keys, and a bucket is rewritten on its own once its rows
+    lie in ``max_folders`` folders. Choose ``buckets`` by the expected size; the first batch fixes it.
     """
 
     log: CommitLog
     name: str
     key: str
     schema: str
-    snapshot_interval: int = SNAPSHOT_INTERVAL
+    buckets: int = BUCKETS
+    max_folders: int = MAX_FOLDERS_PER_BUCKET
 
     def read(self) -> DataFrame:
-        return self._latest(self._versions())
+        return self._latest(self._versions(self._listing(), None))
+
+    def keys_among(self, rows: DataFrame) -> DataFrame:
+        """At least those stored keys that the rows have, for semi and anti joins. A key may repeat."""
+        listing = self._listing()
+        return self._versions(listing, self._buckets_of(rows, listing)).select(self.key)
 
-    def keys(self) -> DataFrame:
-        """The keys present, for semi and anti joins. A key may appear more than once."""
-        return self._versions().select(self.key)
+    def upsert(self, rows: DataFrame, folder: str) -> None:
+        """Write new or replacement rows as part of the batch that fills ``folder``."""
+        listing, rows = self._listing(), materialize(rows)
+        touched = self._buckets_of(rows, listing)
+        crowded = [bucket for bucket in touched if len(listing.folders[bucket]) >= self.max_folders]
+        version = f"{listing.version + 1}L AS version"
+        if crowded:
+            rows = self._latest(self._versions(listing, crowded).unionByName(rows.selectExpr("*", version)))
+        bucketed = rows.selectExpr("*", version, self._bucket(listing)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{folder}/{self.name}")
 
-    def upsert(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        """Write new or replacement rows as part of a batch."""
-        versions = rows.selectExpr("*", f"{batch_id}L AS version")
-        if self._is_snapshot(batch_id):
-            versions = self._latest(self._versions().unionByName(versions)).selectExpr("*", f"{batch_id}L AS version")
-        versions.write.parquet(f"{folder}/{self.name}")
+        for bucket in crowded:
+            listing.folders[bucket].clear()
+        for bucket in touched:
+            listing.folders[bucket].append(folder.rpartition("/")[2])
+        written = json.dumps([listing.version + 1, listing.folders])
+        Files(self.log.spark).write_text(f"{folder}/{self.name}/{_LISTING}", written)
 
-    def merge(self, changes: DataFrame, combine: Mapping[str, str], batch_id: int, folder: str) -> None:
-        """Upsert one row per key, combined with the key's current row by the named aggregates."""
-        current = self._latest(self._versions().join(changes, self.key, "left_semi"))
-        measures = {name: f"{function}({name})" for name, function in combine.items()}
-        self.upsert(aggregate(current.unionByName(changes), [self.key], measures), batch_id, folder)
+    def _listing(self) -> "_Listing":
+        if (folder := self.log.latest()) is None:
+            return _Listing("", 0, [[] for _ in range(self.buckets)])
+        stored = Files(self.log.spark).read_text(f"{folder}/{self.name}/{_LISTING}")
+        return _Listing(folder.rpartition("/")[0], *json.loads(stored))
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id > 0 and batch_id % self.snapshot_interval == 0
+    def _bucket(self, listing: "_Listing") -> str:
+        return f"pmod(xxhash64({self.key}), {len(listing.folders)}) AS bucket"
 
-    def _versions(self) -> DataFrame:
-        batches = self.log.batches()
-        start = next(filter(self._is_snapshot, reversed(batches)), batches.start)
-        return self.log.read(self.name, f"{self.schema}, version bigint", range(start, batches.stop))
+    def _buckets_of(self, rows: DataFrame, listing: "_Listing") -> list[int]:
+        return [row.bucket for row in rows.selectExpr(self._bucket(listing)).distinct().collect()]
+
+    def _versions(self, listing: "_Listing", buckets: Iterable[int] | None) -> DataFrame:
+        paths = [
+            escape_glob(f"{listing.root}/{folder}/{self.name}/bucket={bucket}")
+            for bucket in (range(len(listing.folders)) if buckets is None else buckets)
+            for folder in listing.folders[bucket]
+        ]
+        return self.log.spark.read.schema(f"{self.schema}, version bigint").parquet(*paths)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (self.key, "version")]
         return aggregate(versions, [self.key], {name: f"max_by({name}, version)" for name in values})
+
+
+@dataclass(frozen=True)
+class _Listing:
+    """For each bucket, the batch folders under ``root`` that hold its current rows."""
+
+    root: str
+    version: int
+    folders: list[list[str]]

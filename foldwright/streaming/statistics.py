@@ -1,11 +1,10 @@
 """Feature statistics that stay current as rows arrive.
 
-Only sums, counts and extremes are stored. They merge in any order, so late rows need no watermark,
-and the result always equals a fresh computation over everything seen.
+Only sums, counts and extremes are kept, by Spark's stateful aggregation. They merge in any order,
+so late rows need no watermark, and the result always equals a fresh computation over everything
+seen. A batch looks up and publishes only the keys that it changes.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,25 +14,26 @@ from foldwright.functions.sql import quote
 from foldwright.functions.text import category
 from foldwright.operators.frames import aggregate, project, with_columns
 from foldwright.schema import LABEL
-from foldwright.streaming.commits import INITIAL_BATCH, CommitLog
-from foldwright.streaming.keyed_table import KeyedTable
-from foldwright.workspace import materialize
+from foldwright.streaming.commits import CommitLog
+from foldwright.streaming.keyed_table import BUCKETS, KeyedTable
 
 
 class EncodingStatistics:
     """The target encoding of one column, kept in ``folder``."""
 
     _SCHEMA = "category string, row_count bigint, label_sum bigint"
-    _COMBINE = {"row_count": "sum", "label_sum": "sum"}
 
-    def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, column: str, buckets: int = BUCKETS) -> None:
         self._column = column
         self._log = CommitLog(spark, folder)
-        self._counts = KeyedTable(self._log, "counts", "category", self._SCHEMA)
+        self._counts = KeyedTable(self._log, "counts", "category", self._SCHEMA, buckets)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that adds the stream's rows that have a ``_label``."""
-        return self._log.writer(stream.where(f"{LABEL} IS NOT NULL"), self._add)
+        key = f"{category(quote(self._column))} AS category"
+        measures = {"row_count": "count(*)", "label_sum": f"sum({LABEL})"}
+        counts = aggregate(stream.where(f"{LABEL} IS NOT NULL"), [key], measures)
+        return self._log.writer(counts, self._counts.upsert).outputMode("update")
 
     def read(self) -> DataFrame:
         """The counts and ``encoded`` value per category, smoothed toward the current overall mean."""
@@ -41,11 +41,6 @@ class EncodingStatistics:
         (prior,) = counts.selectExpr("sum(label_sum) / sum(row_count)").first()
         return with_columns(counts, {"encoded": smoothed_mean("label_sum", "row_count", prior)})
 
-    def _add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        key = f"{category(quote(self._column))} AS category"
-        changes = aggregate(rows, [key], {"row_count": "count(*)", "label_sum": f"sum({LABEL})"})
-        self._counts.merge(materialize(changes), self._COMBINE, batch_id, folder)
-
 
 class GroupStatistics:
     """Group sizes and the statistics of one column's finite values, kept in ``folder``.
@@ -56,25 +51,29 @@ class GroupStatistics:
     _SCHEMA = "groupkey string, group_size bigint, value_count bigint, total double, high double, low double"
     _COMBINE = {"group_size": "sum", "value_count": "sum", "total": "sum", "high": "max", "low": "min"}
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, column: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: str, column: str, buckets: int = BUCKETS) -> None:
         self._key = key
         self._column = column
         self._log = CommitLog(spark, folder)
-        self._groups = KeyedTable(self._log, "groups", "groupkey", self._SCHEMA)
+        self._start = CommitLog(spark, f"{folder}/start")
+        self._groups = KeyedTable(self._log, "groups", "groupkey", self._SCHEMA, buckets)
 
     def start_from(self, table: DataFrame) -> None:
-        """Store the statistics of existing rows, before any stream. Later calls do nothing."""
-        if not self._log.batches():
-            self._log.commit(INITIAL_BATCH, partial(self._groups.upsert, self._sums(table), INITIAL_BATCH))
+        """Store the statistics of existing rows, which those of the stream add to. Later calls do nothing."""
+        self._start.commit(0, self._sums(table).write.parquet)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that updates known groups and inserts new ones."""
-        return self._log.writer(stream, self._add)
+        return self._log.writer(self._sums(stream), self._groups.upsert).outputMode("update")
 
     def read(self) -> DataFrame:
         statistics = {"mean": "try_divide(total, value_count)", "max": "high", "min": "low"}
         named = {f"{self._column}_{name}": sql for name, sql in statistics.items()}
-        return project(self._groups.read(), ["groupkey", "group_size"], named)
+        sums = self._groups.read()
+        if (start := self._start.latest()) is not None:
+            both = sums.unionByName(self._log.spark.read.schema(self._SCHEMA).parquet(start))
+            sums = aggregate(both, ["groupkey"], {name: f"{merge}({name})" for name, merge in self._COMBINE.items()})
+        return project(sums, ["groupkey", "group_size"], named)
 
     def _sums(self, rows: DataFrame) -> DataFrame:
         value = finite(quote(self._column))
@@ -84,6 +83,3 @@ class GroupStatistics:
             [f"{self._key} AS groupkey"],
             {"group_size": "count(*)"} | {name: f"{function}({value})" for name, function in measures.items()},
         )
-
-    def _add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        self._groups.merge(materialize(self._sums(rows)), self._COMBINE, batch_id, folder)

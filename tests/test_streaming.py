@@ -1,6 +1,7 @@
 """Streams are stopped, fed and restarted, and must end as if they had seen everything once."""
 
 import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,9 +30,11 @@ def crash_at_commit(monkeypatch, *, committed: bool) -> None:
     write_text = Files.write_text
 
     def failing(files, path, text):
-        if committed:
+        is_marker = "/commits/" in path
+        if committed or not is_marker:
             write_text(files, path, text)
-        raise OSError("made-up outage")
+        if is_marker:
+            raise OSError("made-up outage")
 
     monkeypatch.setattr(Files, "write_text", failing)
 
@@ -78,14 +81,19 @@ def test_a_restarted_scorer_keeps_its_model(spark, tmp_path, bookings):
     assert [row[1:] for row in scored[:50]] == [row[1:] for row in scored[50:]]
 
 
-def test_a_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
-    totals = KeyedTable(log, "totals", "name", "name string, amount bigint", snapshot_interval=2)
-    for batch in range(4):
-        changes = local_table(spark, [("always", 1), (f"only-{batch}", batch)], totals.schema)
-        log.commit(batch, lambda folder: totals.merge(changes, {"amount": "sum"}, batch, folder))
-    assert dict(totals.read().collect()) == {"always": 4, "only-0": 0, "only-1": 1, "only-2": 2, "only-3": 3}
-    assert {Path(file).parts[-3].split("-")[1] for file in totals.read().inputFiles()} == {"2", "3"}
+    totals = KeyedTable(log, "totals", "name", "name string, amount bigint", buckets=8, max_folders=2)
+    batches = [[(str(n), 0) for n in range(200)], *([("7", amount)] for amount in (1, 2, 3))]
+    for batch_id, rows in enumerate(batches):
+        log.commit(batch_id, partial(totals.upsert, local_table(spark, rows, totals.schema)))
+
+    assert dict(totals.read().collect()) == dict(batches[0]) | {"7": 3}
+    assert [len(list(tmp_path.glob(f"data/batch-{n}-*/totals/bucket=*"))) for n in range(4)] == [8, 1, 1, 1]
+    one_key = local_table(spark, batches[1], totals.schema)
+    looked_up = [Path(file).parts for file in totals.keys_among(one_key).inputFiles()]
+    assert len({parts[-2] for parts in looked_up}) == 1
+    assert sorted(parts[-4].split("-")[1] for parts in looked_up) == ["2", "3"]
 
 
 def test_a_context_is_answered_once_across_restarts(spark, tmp_path):
