@@ -2,32 +2,34 @@
 
 Spark's reader supports quoted line breaks only by giving each whole file to one task, and it
 reports neither record positions nor unclosed quotes. So files are read as splittable text lines.
-A split cannot know whether it begins inside a quoted field, and is numbered for both cases; one
-summary row per split then settles which case holds.
+A split cannot know whether it begins inside a quoted field, so a first pass summarises it for both
+cases, and chaining those summaries settles which one holds. The second pass numbers the records
+where they are read. Only a record that straddles two splits is ever shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from foldwright.errors import DatasetError
 from foldwright.functions import csv
 from foldwright.functions.sql import array
-from foldwright.operators.frames import aggregate, local_table, project, with_columns
+from foldwright.operators.frames import aggregate, project
 from foldwright.schema import BOOKKEEPING, ROW
 from foldwright.sources.files import escape_glob
-from foldwright.workspace import materialize, materialize_and_measure
+from foldwright.workspace import materialize
 
-_SPLIT_KEY = ["file", "split_start"]
-_SO_FAR = "OVER (PARTITION BY file, split_start ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-_CASES = (0, 1)
-_PLACEMENT_SCHEMA = (
-    "file string, split_start bigint, starts_inside int, records_before bigint, rows_before bigint, is_utf8 boolean"
-)
+_SUMMARIES = "split long, file string, start long, is_utf8 boolean, ends_inside array<long>, records array<long>"
+_PIECES = f"{ROW} long, is_header boolean, file_no long, start long, is_whole boolean, text string"
 
 
 @dataclass(frozen=True)
@@ -77,23 +79,27 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str, null_markers: tuple[str, ...] = csv.NULL_MARKERS) -> CsvRecords:
     """Split the files into records and fields. Raises ``DatasetError`` if they are unreadable."""
-    lines = materialize(_numbered_lines(spark, path))
-    last_of_split = {
-        name: array(f"max_by({name}[{case}], line_no)" for case in _CASES) for name in ("ends_inside", "records_ended")
-    }
-    splits = aggregate(lines, _SPLIT_KEY, last_of_split | {"is_utf8": "bool_and(is_valid)"}).collect()
-    placement = local_table(spark, _place_splits(splits), _PLACEMENT_SCHEMA)
-
-    fields = _join_lines(lines.join(F.broadcast(placement), _SPLIT_KEY)).selectExpr(
-        f"rows_before + record_no AS {ROW}", "record_no = 0 AS is_header", f"{csv.split_fields('record')} AS fields"
-    )
-    cells = f"if(is_header, fields, {csv.null_markers('fields', null_markers)})"
-    records, shape = materialize_and_measure(
-        project(fields, [ROW, "is_header"], {"cells": cells}),
-        header="min(if(is_header, cells, NULL))",
-        other_header="max(if(is_header, cells, NULL))",
-        widest="max(size(cells))",
-    )
+    lines = _lines(spark, path)
+    summaries = lines.drop("line").mapInArrow(_summarise, _SUMMARIES).collect()
+    # Six numbers a split, which is 40 MB for 100 TB.
+    placement = spark.sparkContext.broadcast(_place_splits(summaries))
+    pieces = lines.drop("file", "is_valid").mapInArrow(partial(_cut_into_pieces, placement), _PIECES)
+
+    def cells(text: str) -> str:
+        fields = f"transform(array({csv.without_carriage_return(text)}), record -> {csv.split_fields('record')})"
+        return f"transform({fields}, fields -> if(is_header, fields, {csv.null_markers('fields', null_markers)}))[0]"
+
+    key = [ROW, "is_header", "file_no"]
+    parsed = {"cells": f"if(is_whole, {cells('text')}, NULL)", "fragment": "if(is_whole, NULL, struct(start, text))"}
+    stored = materialize(project(pieces, key, parsed))
+    in_order = r"array_join(sort_array(collect_list(fragment)).text, '\n')"
+    straddling = aggregate(stored.where("fragment IS NOT NULL"), key, {"text": in_order})
+    rejoined = materialize(project(straddling, key, {"cells": cells("text")}))
+    records = stored.where("fragment IS NULL").drop("fragment").union(rejoined).drop("file_no")
+
+    headers = "if(is_header, cells, NULL)"
+    measures = {"header": f"min({headers})", "other_header": f"max({headers})", "widest": "max(size(cells))"}
+    shape = project(records, [], measures).first()
     if shape["header"] is None:
         raise DatasetError(f"{path}: {csv.NO_HEADER}")
     if shape["header"] != shape["other_header"]:
@@ -103,70 +109,107 @@ def read_records(spark: SparkSession, path: str, null_markers: tuple[str, ...] =
     return CsvRecords(shape["header"], records.where("NOT is_header").drop("is_header"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with two-element arrays: for a split that starts outside a quoted field, and inside one."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines, and whether each ends inside a quoted field if it begins outside one (``opens``) or inside."""
     # Quotes and commas are the same bytes in both encodings.
     text = "make_valid_utf8(value)"
     continued = f"""concat('"', {text})"""
-    lines = spark.read.text(escape_glob(path), lineSep="\n").selectExpr(
+    return spark.read.text(escape_glob(path), lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
+        "_metadata.file_block_start AS start",
+        "CAST(value AS BINARY) AS line",
+        r"int(value NOT IN ('', '\r')) AS has_text",
         f"{csv.is_utf8('value')} AS is_valid",
         f"int({csv.leaves_quote_open(text)}) AS opens",
         f"""int(NOT contains(value, '"') OR {csv.leaves_quote_open(continued)}) AS keeps_open""",
     )
-    # A line keeps the state, flips it, or ends in the same state however it began. So the state
-    # is that of the latest line of the third kind, else the split's start, plus the flips since.
-    flipped = with_columns(lines, {"flips": f"count_if(opens > keeps_open) {_SO_FAR}"})
-    anchored = with_columns(flipped, {"anchor": f"last(if(opens = keeps_open, opens + flips, NULL), true) {_SO_FAR}"})
-    ends_inside = array(f"(coalesce(anchor, {case}) + flips) % 2" for case in _CASES)
-    states = with_columns(anchored, {"ends_inside": ends_inside})
-    ended = array(f"count_if({_ends_record(case)}) {_SO_FAR}" for case in _CASES)
-    before = "lag(ends_inside) OVER (PARTITION BY file, split_start ORDER BY line_no)"
-    return project(
-        states,
-        [*_SPLIT_KEY, "line_no", "line", "is_valid", "ends_inside"],
-        {"records_ended": ended, "begins_inside": f"coalesce({before}, array(0L, 1L))"},
-    )
 
 
-def _ends_record(case: int | str) -> str:
-    return rf"(ends_inside[{case}] = 0 AND line NOT IN ('', '\r'))"
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each split that a task reads, with its lines in order."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            splits = batch["split"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]):
+                yield int(splits[start]), batch[start:end]
+
+    return ((split, map(itemgetter(1), own)) for split, own in groupby(slices(), itemgetter(0)))
+
+
+def _follow_quotes(lines: pa.RecordBatch, inside: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line ends inside a quoted field, and whether it ends a record.
 
+    A line keeps the state, flips it, or ends in the same state however it began. So the state is
+    that of the latest line of the third kind, else the first one, plus the flips since.
+    """
+    opens, keeps_open = lines["opens"].to_numpy(), lines["keeps_open"].to_numpy()
+    flips = np.cumsum(opens > keeps_open)
+    anchors = np.maximum.accumulate(np.where(opens == keeps_open, np.arange(len(lines)), -1))
+    ends_inside = (np.where(anchors < 0, inside, (opens + flips)[anchors]) + flips) % 2
+    return ends_inside, lines["has_text"].to_numpy() > ends_inside
 
-def _place_splits(splits: Sequence[Row]) -> list[tuple]:
-    """Chain the summaries in order, to learn how each split starts and what came before it."""
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, how it ends and how many records end in it, if it begins outside a quoted field and if inside."""
+    for _, parts in _by_split(batches):
+        inside, records, is_utf8 = [0, 1], [0, 0], True
+        for lines in parts:
+            is_utf8 &= pc.all(lines["is_valid"]).as_py()
+            for case, state in enumerate(inside):
+                ends_inside, ends_record = _follow_quotes(lines, state)
+                inside[case], records[case] = ends_inside[-1], records[case] + ends_record.sum()
+        (origin,) = lines.select(["split", "file", "start"])[:1].to_pylist()
+        yield pa.RecordBatch.from_pylist([origin | {"is_utf8": is_utf8, "ends_inside": inside, "records": records}])
+
+
+def _place_splits(splits: Sequence[Row]) -> np.ndarray:
+    """Chain the summaries in order, to learn how each split starts and what came before it.
+
+    The result has a column per split, sorted by its first row, the split's key.
+    """
     placed = []
     rows_before = 0
-    in_order = sorted(splits, key=lambda split: (unquote(split.file), split.split_start))
-    for file, group in groupby(in_order, key=lambda split: split.file):
+    in_order = sorted(splits, key=lambda split: (unquote(split.file), split.start))
+    for file_no, (file, group) in enumerate(groupby(in_order, key=lambda split: split.file)):
         file_splits = list(group)
         is_utf8 = all(split.is_utf8 for split in file_splits)
         inside, records = 0, 0
         for split in file_splits:
-            placed.append((file, split.split_start, inside, records, rows_before, is_utf8))
-            inside, records = split.ends_inside[inside], records + split.records_ended[inside]
+            placed.append((split["split"], file_no, inside, records, rows_before, is_utf8))
+            inside, records = split.ends_inside[inside], records + split.records[inside]
         if inside:
             raise DatasetError(f"{unquote(file)}: {csv.UNCLOSED_QUOTE}")
         rows_before += max(records - 1, 0)
-    return placed
-
-
-def _join_lines(placed: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0. Only records of several lines are shuffled."""
-    lines = placed.selectExpr(
-        *_SPLIT_KEY,
-        "line_no",
-        "rows_before",
-        f"records_before + records_ended[starts_inside] - int({_ends_record('starts_inside')}) AS record_no",
-        f"if(is_utf8, line, {csv.from_latin1('line')}) AS text",
-        "begins_inside[starts_inside] + ends_inside[starts_inside] = 0 AS is_whole",
-    )
-    key = ["file", "rows_before", "record_no"]
-    in_order = r"array_join(sort_array(collect_list(struct(split_start, line_no, text))).text, '\n')"
-    records = project(lines.where("is_whole"), [*key, "text"]).union(
-        aggregate(lines.where("NOT is_whole"), key, {"text": in_order})
-    )
-    return project(records.where(r"text NOT IN ('', '\r')"), key, {"record": csv.without_carriage_return("text")})
+    return np.array(sorted(placed), np.int64).T.copy()
+
+
+def _cut_into_pieces(placement: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each record joined, as far as one batch of one split has them."""
+    for split, parts in _by_split(batches):
+        place = np.searchsorted(placement.value[0], split)
+        found, file_no, inside, records_before, rows_before, is_utf8 = placement.value.take(place, 1, mode="clip")
+        if found != split:
+            raise RuntimeError("The files were split differently in two passes; did they or the cluster change?")
+        lines_before = 0
+        for lines in parts:
+            ends_inside, ends_record = _follow_quotes(lines, inside)
+            used = np.flatnonzero(ends_record | (ends_inside > 0))
+            record_numbers = records_before + np.cumsum(ends_record) - ends_record
+            numbers, starts = np.unique(record_numbers[used], return_index=True)
+            offsets = np.append(starts, len(used)).astype(np.int32)
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, lines["line"].take(used)), b"\n")
+            texts = joined if is_utf8 else pa.array([raw.decode("latin-1") for raw in joined.to_pylist()])
+            yield pa.record_batch(
+                {
+                    ROW: rows_before + numbers,
+                    "is_header": numbers == 0,
+                    "file_no": np.full(len(numbers), file_no),
+                    "start": lines["start"].take(used[starts]).to_numpy() + lines_before,
+                    "is_whole": ends_record[used[offsets[1:] - 1]] & ((numbers > records_before) | (not inside)),
+                    "text": texts.cast(pa.string()),
+                }
+            )
+            inside, records_before = ends_inside[-1], records_before + ends_record.sum()
+            lines_before += len(lines)
