@@ -18,6 +18,7 @@ ACCEPTED = "accepted"
 SKIPPED = "skipped"
 NO_ARCHIVE = "no_archive"
 BAD_ARCHIVE = "bad_archive"
+TOO_LARGE = "too_large"
 BAD_TEMPLATE = "bad_template"
 
 
@@ -27,19 +28,25 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return project(requests.dropDuplicates(["request_id"]), ["request_id", "sent_at", "payload"], {"context": context})
 
 
-def unpack_requests(distinct: DataFrame) -> DataFrame:
-    """Stored requests with their ``files``, or else a ``rejection`` and its ``reason``."""
+def unpack_requests(distinct: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Stored rows for ``request_files`` and ``request_outcomes``. ``max_bytes`` limits what one request unpacks to."""
     # Compressed payloads are small for the work they hold, so their partitions are not coalesced.
     even = distinct.repartition(shuffle_partitions(distinct.sparkSession), "request_id")
-    rejection = f"""CASE WHEN coalesce(length(payload), 0) = 0 THEN '{NO_ARCHIVE}'
-                         WHEN archive.problem IS NOT NULL THEN '{BAD_ARCHIVE}' END"""
-    outcome = {"files": "archive.files", "rejection": rejection, "reason": "archive.problem"}
-    opened = even.withColumn("archive", unpack("payload"))
-    return materialize(project(opened, ["request_id", "context", "sent_at"], outcome))
+    identity = ["request_id", "context", "sent_at"]
+    opened = unpack(project(even, [*identity, "payload"], {"has_payload": "length(payload) > 0"}), "payload", max_bytes)
+    rejection = f"""CASE WHEN has_payload IS NOT TRUE THEN '{NO_ARCHIVE}'
+                         WHEN too_large THEN '{TOO_LARGE}'
+                         WHEN problem IS NOT NULL THEN '{BAD_ARCHIVE}' END"""
+    return materialize(project(opened, [*identity, "path", "content"], {"rejection": rejection, "reason": "problem"}))
 
 
 def request_files(unpacked: DataFrame) -> DataFrame:
-    return unpacked.selectExpr("request_id", "inline(files)")
+    return unpacked.where("path IS NOT NULL").selectExpr("request_id", "path", "content")
+
+
+def request_outcomes(unpacked: DataFrame) -> DataFrame:
+    """Each request, with a ``rejection`` and its ``reason`` if it could not be unpacked."""
+    return unpacked.where("path IS NULL").drop("path", "content")
 
 
 def request_bundles(unpacked: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def _screen(unpacked: DataFrame, bundles: DataFrame) -> DataFrame:
     detail = f"""CASE WHEN has_files IS NULL THEN 'the archive holds no files'
                       WHEN fault IS NOT NULL THEN coalesce(detail, '{NULL_CELLS}') END"""
     return project(
-        unpacked.drop("files").join(verdicts, "request_id", "left"),
+        request_outcomes(unpacked).join(verdicts, "request_id", "left"),
         ["request_id", "context", "sent_at"],
         {
             "rejection": f"coalesce(rejection, if(has_files, fault, '{MISSING_FILES}'))",

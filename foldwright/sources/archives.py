@@ -1,74 +1,105 @@
-"""Unpacking uploaded tar archives into rows. Nothing is ever extracted to a file system."""
+"""Unpacking uploaded tar archives into rows. Nothing is ever extracted to a file system.
+
+An archive is read as a stream twice: once to check all of it, and once to emit its files one by
+one. So a task holds a payload and one file at a time, however much the archive unpacks to.
+"""
 
 import gzip
 import io
 import posixpath
 import tarfile
 import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-# An unpacked archive is one Spark value, which this keeps well within Spark's 2 GB limit.
-MAX_UNPACKED_BYTES = 2**30
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_FILE = pa.struct({"path": pa.string(), "content": pa.binary()})
-_ARCHIVE = pa.struct({"files": pa.list_(_FILE), "problem": pa.string()})
+_CHUNK_BYTES = 2**22
+_UNPACKED = "path string, content binary, problem string, too_large boolean"
+_ROW = pa.struct({"path": pa.string(), "content": pa.binary(), "problem": pa.string(), "too_large": pa.bool_()})
+_DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError, OverflowError, RecursionError)
+# Spark cannot hold a longer binary value.
+_LARGEST_FILE = 2**31 - 2**24
 
 
-def unpack(payload: str) -> Column:
-    """A struct of ``files``, each with ``path`` and ``content``, or else the ``problem``."""
+def unpack(table: DataFrame, payload: str, max_bytes: int | None = None) -> DataFrame:
+    """Replace the payload by ``path``, ``content``, ``problem`` and ``too_large``.
 
-    def unpack_batch(payloads: pa.Array) -> pa.Array:
-        return pa.array([_unpack_one(value.as_py()) for value in payloads], _ARCHIVE)
+    Each archive gives one row without a path, which has its problem if any. A sound one also gives
+    a row per regular file. It is ``too_large`` if its files exceed ``max_bytes`` in all, which
+    guards against decompression bombs, or if one of them cannot be a Spark value.
+    """
 
-    return F.arrow_udf(unpack_batch, from_arrow_type(_ARCHIVE))(payload)
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, rows, held = [], [], 0
+            for place, value in enumerate(batch[payload]):
+                for row in _rows(value.as_py(), max_bytes):
+                    if held >= _CHUNK_BYTES:
+                        yield _extended(batch.drop_columns(payload).take(places), rows)
+                        places, rows, held = [], [], 0
+                    places.append(place)
+                    rows.append(row)
+                    held += len(row.get("content", b"")) + tarfile.BLOCKSIZE
+            if rows:
+                yield _extended(batch.drop_columns(payload).take(places), rows)
 
+    return table.mapInArrow(unpack_all, StructType([*table.drop(payload).schema, *StructType.fromDDL(_UNPACKED)]))
 
-def _unpack_one(payload: bytes | None) -> dict:
-    if not payload:
-        return {"problem": "no payload"}
+
+def _extended(carried: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
+    return pa.record_batch([*carried.columns, *pa.array(rows, _ROW).flatten()], [*carried.column_names, *_ROW.names])
+
+
+def _rows(payload: bytes | None, max_bytes: int | None) -> Iterator[dict]:
     try:
-        members = _regular_files(_decompressed(payload))
-    except (tarfile.TarError, zlib.error, EOFError, OSError, ValueError, OverflowError, RecursionError) as error:
-        return {"problem": str(error) or type(error).__name__}
-    return {"files": [{"path": path, "content": content} for path, content in members.items()]}
-
-
-def _decompressed(payload: bytes) -> bytes:
-    if not payload.startswith(_GZIP_MAGIC):
-        return payload
-    unpacked = io.BytesIO()
-    with gzip.GzipFile(fileobj=io.BytesIO(payload)) as stream:
-        while chunk := stream.read(2**20):
-            unpacked.write(chunk)
-            _check_size(unpacked.tell())
-    return unpacked.getvalue()
-
-
-def _regular_files(tar: bytes) -> dict[str, bytes]:
-    """Content by path; of several members with one path, the last decides."""
-    files = {}
-    unpacked_bytes = 0
-    with tarfile.open(fileobj=io.BytesIO(tar), mode="r:", encoding="utf-8", errors="replace") as archive:
+        files = _regular_files(payload, max_bytes)
+    except (_TooLarge, *_DAMAGE) as error:
+        yield {"problem": str(error) or type(error).__name__, "too_large": isinstance(error, _TooLarge)}
+        return
+    yield {"too_large": False}
+    with _open(_stream(payload)) as archive:
+        for path, member in files.items():
+            yield {"path": path, "content": archive.extractfile(member).read()}
+
+
+class _TooLarge(Exception):
+    pass
+
+
+def _stream(payload: bytes) -> BinaryIO:
+    return gzip.GzipFile(fileobj=io.BytesIO(payload)) if payload.startswith(_GZIP_MAGIC) else io.BytesIO(payload)
+
+
+def _open(stream: BinaryIO) -> tarfile.TarFile:
+    return tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace")
+
+
+def _regular_files(payload: bytes | None, max_bytes: int | None) -> dict[str, tarfile.TarInfo]:
+    """Members by path in archive order; of several with one path, the last decides."""
+    if not payload:
+        raise ValueError("no payload")
+    files, total, stream = {}, 0, _stream(payload)
+    with _open(stream) as archive:
         for member in archive:
             path = posixpath.normpath(member.name.lstrip("/"))
             if path.partition("/")[0] == "..":
                 raise ValueError(f"path leads out of the archive: {member.name}")
             files.pop(path, None)
             if member.isfile():
-                unpacked_bytes += member.size
-                _check_size(unpacked_bytes)
-                files[path] = archive.extractfile(member).read()
+                files[path], total = member, total + member.size
+            if max_bytes is not None and total > max_bytes:
+                raise _TooLarge(f"the archive unpacks to more than {max_bytes} bytes")
         # tarfile takes a cut or damaged header for the end, so look for the real end marker.
-        if not tar.startswith(bytes(tarfile.BLOCKSIZE), archive.offset):
-            raise ValueError("the archive is cut off or damaged")
+        stream.seek(archive.offset)
+    if stream.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+        raise ValueError("the archive is cut off or damaged")
+    # The checksum of compressed data is checked only at its very end.
+    while stream.read(_CHUNK_BYTES):
+        pass
+    if oversized := [path for path, member in files.items() if member.size > _LARGEST_FILE]:
+        raise _TooLarge(f"{oversized[0]} is larger than a Spark value can be")
     return files
-
-
-def _check_size(unpacked_bytes: int) -> None:
-    if unpacked_bytes > MAX_UNPACKED_BYTES:
-        raise ValueError(f"the archive unpacks to more than {MAX_UNPACKED_BYTES} bytes")

@@ -8,29 +8,45 @@ import pytest
 from foldwright.jobs import files, streams
 from foldwright.sources import archives
 from tests.brute_force import Bundle
-from tests.support import column, in_order, read_rows
+from tests.support import column, read_rows
 from tests.uploads import pack
 
 
-def unpacked(spark, payloads):
-    return in_order(column(spark, "binary", payloads).withColumn("archive", archives.unpack("x")), "archive")
+def unpacked(spark, payloads, max_bytes=None):
+    """For each payload, its own row and its files."""
+    rows = sorted(archives.unpack(column(spark, "binary", payloads), "x", max_bytes).collect(), key=lambda row: row[0])
+    own_rows = [row for row in rows if row.path is None]
+    assert len(own_rows) == len(payloads)
+    return [(own, {row.path: row.content for row in rows if row.path and row[0] == own[0]}) for own in own_rows]
 
 
 def test_the_last_member_of_a_path_decides(spark):
     members = [("./a", b"old"), ("/a", b"new"), ("A", b""), ("was_file", b"x"), ("was_file", "a"), ("d/../b", b"in")]
-    for archive in unpacked(spark, [pack(members), pack(members, compressed=False)]):
-        assert dict(archive.files) == {"a": b"new", "A": b"", "b": b"in"}
+    for _, contents in unpacked(spark, [pack(members), pack(members, compressed=False)]):
+        assert contents == {"a": b"new", "A": b"", "b": b"in"}
 
 
-def test_broken_and_unsafe_archives_give_no_files(spark, monkeypatch):
+def test_broken_and_unsafe_archives_give_no_files(spark):
     # These archives are corrupted on purpose.
-    monkeypatch.setattr(archives, "MAX_UNPACKED_BYTES", 100_000)
     plain = pack([("a", b"1"), ("b", b"2" * 600)], compressed=False)
     cut_off = [gzip.compress(plain)[:-4], plain[:1024], plain[:1100], plain[:1800]]
     unsafe = [pack([("a", b""), ("./x/../../up", b"")]), pack([("bomb", bytes(200_000))])]
-    for archive in unpacked(spark, [None, b"", b"no archive", b"\x1f\x8bnor this", *cut_off, *unsafe]):
-        assert archive.files is None
-        assert archive.problem
+    results = unpacked(spark, [None, b"", b"no archive", b"\x1f\x8bnor this", *cut_off, *unsafe], max_bytes=100_000)
+    assert all(own.problem and not contents for own, contents in results)
+    assert [own.too_large for own, _ in results] == [False] * 9 + [True]
+
+
+def test_an_archive_of_more_than_a_gibibyte_is_unpacked(spark):
+    # Compressed streams may be concatenated, so one block of zeros serves as every file's content.
+    size, count, parts = 2**24, 70, []
+    zeros = gzip.compress(bytes(size))
+    for number in range(count):
+        header = tarfile.TarInfo(str(number))
+        header.size = size
+        parts += [gzip.compress(header.tobuf()), zeros]
+    payload = column(spark, "binary", [b"".join(parts) + gzip.compress(bytes(1024))])
+    rows = archives.unpack(payload, "x")
+    assert rows.selectExpr("count(problem)", "sum(length(content))").first() == (0, count * size)
 
 
 def members_of(payload):
