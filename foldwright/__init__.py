@@ -4,12 +4,27 @@ import sys
 
 from pyspark import cloudpickle
 
-from foldwright.models.training import COMPACT, FULL_SIZE, ModelSizes
+from foldwright.models.catalog import SizeGate
+from foldwright.models.training import ModelSizes
 from foldwright.plans.auto_predict import Outcome, auto_predict, predict_folder
+from foldwright.plans.backtest import backtest
 from foldwright.plans.recipes import Settings
-from foldwright.sources.datasets import Dataset
+from foldwright.plans.saved_run import predict_saved, train_and_save
+from foldwright.sources.datasets import Dataset, with_row_order
 
-__all__ = ["COMPACT", "FULL_SIZE", "Dataset", "ModelSizes", "Outcome", "Settings", "auto_predict", "predict_folder"]
+__all__ = [
+    "Dataset",
+    "ModelSizes",
+    "Outcome",
+    "Settings",
+    "SizeGate",
+    "auto_predict",
+    "backtest",
+    "predict_folder",
+    "predict_saved",
+    "train_and_save",
+    "with_row_order",
+]
 
 # The few helpers that run inside tasks travel with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

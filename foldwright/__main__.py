@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
-from foldwright import COMPACT, FULL_SIZE, Settings, predict_folder
+from foldwright import ModelSizes, Settings, predict_folder
 from foldwright.errors import DatasetError, InvalidSubmission
 from foldwright.operators.labels import REGRESSION
 from foldwright.operators.roles import CLASSIFICATION
@@ -19,7 +19,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--threshold-policy", choices=POLICIES, default=Settings.threshold_policy)
     parser.add_argument("--time-budget", type=float, default=Settings.time_budget, metavar="SECONDS")
     parser.add_argument("--task", choices=(CLASSIFICATION, REGRESSION), help="override the inferred task")
-    parser.add_argument("--full-size", action="store_true", help="hundreds of deep trees instead of compact models")
+    parser.add_argument("--sizes", type=ModelSizes.parse, default="", help="smaller models, like trees=50,rounds=80")
+    parser.add_argument("--parts", action="store_true", help="write the submission in parallel, as a folder of parts")
     arguments = parser.parse_args(argv)
 
     settings = Settings(
@@ -27,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         threshold_policy=arguments.threshold_policy,
         time_budget=arguments.time_budget,
         task=arguments.task,
-        sizes=FULL_SIZE if arguments.full_size else COMPACT,
+        sizes=arguments.sizes,
+        single_file=not arguments.parts,
     )
     try:
         report = predict_folder(build_session(), arguments.input, arguments.output, settings).report

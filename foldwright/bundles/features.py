@@ -4,7 +4,7 @@ Bundles differ in their columns, so the data is held as one row per cell, and ea
 ``fit_features`` makes for a table becomes a column of a per-bundle aggregate. The expressions are
 shared with it, and so is the result: sorted by ``feature``, the features are the same.
 
-Windows and exact aggregates here span one bundle at most. Callers keep large bundles out.
+Windows and exact aggregates here span one bundle at most, whose files were single values.
 """
 
 from collections.abc import Iterable, Sequence

@@ -1,84 +1,95 @@
-"""Fitting the linear model of one small bundle, inside the task that holds its features."""
+"""Fitting the linear model of one bundle, inside the task that holds its features.
+
+The inputs and the objective are those of a large table's linear models, and both are solved to
+convergence, so a bundle gets the model that its tables would get from a safe-mode run.
+"""
 
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 
+from foldwright.models.vectors import Design
 from foldwright.models.vocabulary import MIN_COMMON_COUNT
 
-MAX_NEWTON_STEPS = 50
-MAX_SOLVER_STEPS = 2000
-TOLERANCE = 1e-6
+GRADIENT_SHRINKAGE = 1e-9
+MAX_NEWTON_STEPS = 500
 
 
-def design_matrix(numbers: np.ndarray, texts: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """An intercept, standardised numbers and one-hot texts, with statistics from the ``fitted`` rows.
+def design_of(numbers: np.ndarray, texts: np.ndarray, fitted: np.ndarray) -> Design:
+    """An intercept, standardised numbers and one-hot texts, with statistics from the ``fitted`` records.
 
-    Both inputs have one row per feature; the result has one row per record.
+    Both inputs have one row per feature. The result takes no more space than they do.
     """
     numbers = numbers[~np.isnan(numbers[:, fitted]).all(axis=1)]
     filled = np.where(np.isnan(numbers), np.nanmedian(numbers[:, fitted], axis=1, keepdims=True), numbers)
     filled = filled[np.ptp(filled[:, fitted], axis=1) > 0]
     known = filled[:, fitted]
     scaled = (filled - known.mean(axis=1, keepdims=True)) / known.std(axis=1, keepdims=True)
-    intercept = np.ones((1, numbers.shape[1]))
-    blocks = [intercept, np.nan_to_num(scaled, posinf=0, neginf=0), *(_one_hot(column, fitted) for column in texts)]
-    return np.vstack(blocks).T
+    dense = np.vstack([np.ones(numbers.shape[1]), np.nan_to_num(scaled, posinf=0, neginf=0)]).T
+
+    slots, width = np.full((len(dense), len(texts)), -1), dense.shape[1]
+    for place, column in enumerate(texts):
+        own = _slots(column, fitted)
+        slots[:, place] = np.where(own < 0, -1, width + own)
+        width += own.max() + 1
+    return Design(dense, slots, width)
 
 
-def _one_hot(column: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+def _slots(column: np.ndarray, fitted: np.ndarray) -> np.ndarray:
     codes, categories = pd.factorize(column, sort=True)
     counts = np.bincount(codes[fitted] + 1, minlength=len(categories) + 1)[1:]
     if not counts.any():
-        return np.empty((0, len(column)))
+        return np.full(len(column), -1)
     codes = np.where(codes < 0, counts.argmax(), codes)
     counts = np.bincount(codes[fitted], minlength=len(categories))
-    is_rare = (counts > 0) & (counts < MIN_COMMON_COUNT)
-    return np.vstack([codes == np.flatnonzero(counts >= MIN_COMMON_COUNT)[:, None], is_rare[codes]])
-
+    is_common = counts >= MIN_COMMON_COUNT
+    return np.select([is_common, counts > 0], [np.cumsum(is_common) - 1, is_common.sum()], -1)[codes]
 
-def fit_ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Least-squares coefficients with a penalty of strength 1 on all but the intercept."""
-    penalty = _penalised(design)
 
-    def curvature(direction: np.ndarray) -> np.ndarray:
-        return design.T @ (design @ direction) + penalty * direction
-
-    weights = _conjugate_gradients(curvature, design.T @ (targets - targets.mean()), precision=1e-10)
+def fit_ridge(design: Design, targets: np.ndarray) -> np.ndarray:
+    """A column of least-squares coefficients, with a penalty of strength 1 on all but the intercept."""
+    centred = (targets - targets.mean())[:, None]
+    weights = _minimize(design, 1, 1.0, lambda margins: (margins - centred, lambda change: change))
     weights[0] += targets.mean()
     return weights
 
 
-def fit_logistic(design: np.ndarray, labels: np.ndarray, class_count: int) -> np.ndarray:
-    """Logistic coefficients, one column per class, by truncated Newton steps; penalty as in ridge.
+def fit_logistic(design: Design, labels: np.ndarray, class_count: int) -> np.ndarray:
+    """Logistic coefficients, one column per class, with the penalty of ridge.
 
     With two classes, a doubled penalty makes this the usual model with a single coefficient vector.
     """
     truth = labels[:, None] == np.arange(class_count)
-    penalty = _penalised(design)[:, None] * (2.0 if class_count == 2 else 1.0)
 
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = design @ weights
-        margins -= margins.max(axis=1, keepdims=True)
-        log_shares = margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
-        return (penalty * weights**2).sum() / 2 - log_shares[truth].sum(), np.exp(log_shares)
+    def derivatives(margins: np.ndarray) -> tuple[np.ndarray, Callable]:
+        shares = np.exp(margins - margins.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        return shares - truth, lambda change: shares * (change - (shares * change).sum(axis=1, keepdims=True))
+
+    return _minimize(design, class_count, 2.0 if class_count == 2 else 1.0, derivatives)
+
 
-    def curvature(direction: np.ndarray) -> np.ndarray:
-        change = shares * (design @ direction)
-        return design.T @ (change - shares * change.sum(axis=1, keepdims=True)) + penalty * direction
+def _minimize(design: Design, outputs: int, strength: float, derivatives: Callable) -> np.ndarray:
+    """Truncated Newton steps. ``derivatives`` gives the loss's slope at some margins, and its curvature."""
+    penalty = strength * (np.arange(design.width) > 0)[:, None]
 
-    weights = np.zeros((design.shape[1], class_count))
-    loss, shares = evaluate(weights)
+    def measure(weights: np.ndarray) -> tuple[np.ndarray, Callable]:
+        slopes, bend = derivatives(design.times(weights))
+        gradient = design.transposed_times(slopes) + penalty * weights
+        return gradient, lambda direction: design.transposed_times(bend(design.times(direction))) + penalty * direction
+
+    weights = np.zeros((design.width, outputs))
+    gradient, curvature = measure(weights)
+    goal = GRADIENT_SHRINKAGE * max(np.linalg.norm(np.asarray_chkfinite(gradient)), 1e-3)
     for _ in range(MAX_NEWTON_STEPS):
-        gradient = design.T @ (shares - truth) + penalty * weights
-        if np.abs(gradient).max() <= TOLERANCE * len(design):
-            break
-        step = _conjugate_gradients(curvature, -gradient, precision=0.1)
-        while (trial := evaluate(weights + step))[0] > loss:
+        if (size := np.linalg.norm(gradient)) <= goal:
+            return weights
+        step = _conjugate_gradients(curvature, -gradient, precision=0.05)
+        while np.linalg.norm((trial := measure(weights + step))[0]) > size:
             step /= 2
-        weights, (loss, shares) = weights + step, trial
-    return weights
+        weights, (gradient, curvature) = weights + step, trial
+    raise ArithmeticError(f"not converged after {MAX_NEWTON_STEPS} Newton steps")
 
 
 def _conjugate_gradients(
@@ -87,7 +98,7 @@ def _conjugate_gradients(
     """Solve a linear system without forming its matrix, until the residual has shrunk by ``precision``."""
     solution, residual, direction = np.zeros_like(goal), goal, goal
     start = size = np.vdot(residual, residual)
-    for _ in range(MAX_SOLVER_STEPS):
+    for _ in range(2 * goal.size):
         if size <= start * precision**2:
             break
         curved = times_matrix(direction)
@@ -96,7 +107,3 @@ def _conjugate_gradients(
         previous, size = size, np.vdot(residual, residual)
         direction = residual + size / previous * direction
     return solution
-
-
-def _penalised(design: np.ndarray) -> np.ndarray:
-    return (np.arange(design.shape[1]) > 0).astype(float)

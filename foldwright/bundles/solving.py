@@ -1,70 +1,40 @@
 """Predicting for every bundle in safe mode.
 
-Small bundles share one set of feature jobs and are then fitted side by side, one per group. A
-bundle too large for that gets the distributed search of the large tables instead.
+All bundles share one set of feature jobs and are then fitted side by side, one per group. A
+bundle's files are single values, and its sparse inputs grow only in proportion to them.
 """
 
-import logging
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwright.bundles.features import bundle_features
-from foldwright.bundles.linear import design_matrix, fit_logistic, fit_ridge
+from foldwright.bundles.linear import design_of, fit_logistic, fit_ridge
 from foldwright.bundles.reading import BUNDLE, cells_of, with_roles
-from foldwright.concurrency import map_together
 from foldwright.errors import describe
 from foldwright.functions.flags import OTHER, truth_value
 from foldwright.functions.numbers import parse_number
-from foldwright.functions.sql import literal
-from foldwright.models.vocabulary import MIN_COMMON_COUNT
-from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions, with_columns
+from foldwright.operators.frames import aggregate, project, shuffle_partitions, with_columns
 from foldwright.operators.labels import REGRESSION
-from foldwright.operators.roles import CLASSIFICATION
-from foldwright.plans.recipes import SAFE, Settings
-from foldwright.plans.search import Search, fit_target
-from foldwright.schema import ROW
-from foldwright.sources.csv_reader import CsvRecords
-from foldwright.workspace import materialize, materialize_and_measure
-
-logger = logging.getLogger(__name__)
-
-# A bundle is fitted inside one task only if its design matrix cannot exceed this many cells, even
-# with every text feature at its most one-hot slots. That allows about 5,000 records of ten columns.
-MAX_DESIGN_CELLS = 2**28
-_DERIVED_TEXTS = 2 * SAFE.features.profiled_columns + 4 * SAFE.features.split_columns + SAFE.features.cross_pairs
-# What a column costs at the least, in such cells, for its feature rows.
-_MIN_COLUMN_COST = 100
+from foldwright.plans.recipes import SAFE
+from foldwright.workspace import materialize
 
 _SOLUTION = pa.schema({BUNDLE: pa.int64(), "estimates": pa.list_(pa.float64()), "failure": pa.string()})
 
 
-def solve_bundles(bundles: DataFrame, max_design_cells: int = MAX_DESIGN_CELLS) -> DataFrame:
+def solve_bundles(bundles: DataFrame) -> DataFrame:
     """The usable ones among stored bundles, with their roles and ``predictions``.
 
     ``predictions`` is an array with a text per test record. Where no model could be fitted it is
     null, and ``fallback_reason`` says why.
     """
-    columns = f"size(array_union(train.header, test.header)) + {_DERIVED_TEXTS}"
-    widest = f"({columns}) * greatest(size(train.records) / {MIN_COMMON_COUNT}, {_MIN_COLUMN_COST})"
-    is_small = f"(size(train.records) + size(test.records)) * {widest} <= {max_design_cells}"
-    tasks, measured = materialize_and_measure(
-        with_columns(_with_labels(with_roles(bundles)), {"is_small": is_small}),
-        large="count_if(obstacle IS NULL AND NOT is_small)",
-    )
-    learnable = tasks.where("obstacle IS NULL")
-    solutions = [_solve_small(learnable.where("is_small"))]
-    if measured["large"]:
-        solutions += _solve_large(materialize(learnable.where("NOT is_small")))
-
+    tasks = materialize(_with_labels(with_roles(bundles)))
     as_text = f"""CASE WHEN task = '{REGRESSION}' THEN string(estimate)
                        WHEN format = '{OTHER}' THEN classes[int(estimate)]
                        ELSE string(int(estimate)) END"""
     return with_columns(
-        tasks.join(reduce(DataFrame.unionByName, solutions), BUNDLE, "left"),
+        tasks.join(_solutions(tasks.where("obstacle IS NULL")), BUNDLE, "left"),
         {
             "predictions": f"transform(estimates, estimate -> {as_text})",
             "fallback_reason": "coalesce(obstacle, failure)",
@@ -108,7 +78,7 @@ def _classes(bundles: DataFrame) -> DataFrame:
     )
 
 
-def _solve_small(bundles: DataFrame) -> DataFrame:
+def _solutions(bundles: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(bundles.sparkSession)
     features = bundle_features(bundles.repartition(partitions, BUNDLE), SAFE.features)
     # The id is given a new alias because both sides of the cogroup stem from the same table.
@@ -138,36 +108,8 @@ def _estimate(features: pa.Table, labels: np.ndarray, class_count: int) -> np.nd
     if not class_count:
         labels = np.where(np.isnan(labels), np.nanmedian(labels), labels)
     fitted = np.flatnonzero(~np.isnan(labels))
-    design = design_matrix(numbers, texts, fitted)
-    known, unknown = design[fitted], design[len(labels) :]
+    design = design_of(numbers, texts, fitted)
+    known, unknown = design.take(fitted), design.take(slice(len(labels), None))
     if class_count:
-        return (unknown @ fit_logistic(known, labels[fitted], class_count)).argmax(axis=1).astype(float)
-    return np.asarray_chkfinite(unknown @ fit_ridge(known, labels))
-
-
-def _solve_large(bundles: DataFrame) -> list[DataFrame]:
-    spark = bundles.sparkSession
-    headers = {f"{role}_header": f"{role}.header" for role in ("train", "test")}
-
-    def table(bundle: Row, role: str) -> DataFrame:
-        own = bundles.where(f"{BUNDLE} = {literal(bundle[BUNDLE])}")
-        records = own.selectExpr(f"posexplode({role}.records) AS ({ROW}, cells)").repartition(ROW)
-        typed = CsvRecords(bundle[f"{role}_header"], materialize(records)).with_inferred_types([bundle.target_col])
-        return materialize(typed)
-
-    def solve(bundle: Row) -> DataFrame:
-        try:
-            train = table(bundle, "train")
-            task = REGRESSION if bundle.task == REGRESSION else CLASSIFICATION
-            target = fit_target(train, bundle.target_col, OTHER, task)
-            predictions = Search(train, table(bundle, "test"), bundle.target_col, target, Settings(mode="safe")).run()
-        except Exception as error:
-            logger.warning("Bundle %s failed", bundle[BUNDLE], exc_info=True)
-            return local_table(spark, [(bundle[BUNDLE], None, describe(error))], from_arrow_schema(_SOLUTION).toDDL())
-        # The estimates return to the bundle's row, which already holds all its test records.
-        estimates = f"sort_array(collect_list(struct({ROW}, double(prediction) AS estimate))).estimate"
-        return project(
-            predictions, [], {BUNDLE: f"{bundle[BUNDLE]}L", "estimates": estimates, "failure": "string(NULL)"}
-        )
-
-    return map_together(spark, solve, project(bundles, [BUNDLE, "target_col", "task"], headers).collect())
+        return unknown.times(fit_logistic(known, labels[fitted], class_count)).argmax(axis=1).astype(float)
+    return np.asarray_chkfinite(unknown.times(fit_ridge(known, labels))[:, 0])

@@ -76,12 +76,12 @@ def leading_flags(table: DataFrame, text_profiles: Profiles) -> dict[str, str]:
     return {name: f"coalesce({flag_value(quote(name))}, 0)" for name in flags}
 
 
-def flag_interactions(flags: Mapping[str, str], numbers: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Per flag and leading number: is the flag set while the number is zero, or missing?"""
+def flag_interactions(flags: Mapping[str, str], numbers: Mapping[str, str]) -> dict[str, dict[str, str]]:
+    """Per named flag and leading named number: is the flag set while the number is zero, or missing?"""
     pairs = {}
     for flag, is_set in flags.items():
-        for name in numbers[:MAX_INTERACTION_NUMBERS]:
-            value = number(quote(name))
+        for name in list(numbers)[:MAX_INTERACTION_NUMBERS]:
+            value = number(numbers[name])
             pairs[f"{flag}__x__{name}"] = {
                 "zero": f"{is_set} & int(coalesce({value}, 0D) = 0)",
                 "missing": f"{is_set} & int({value} IS NULL)",

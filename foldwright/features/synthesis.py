@@ -99,6 +99,7 @@ def fit_features(table: DataFrame, settings: FeatureSettings = ALL_FEATURES) ->
 
     In the order of the output: the retyped inputs, gap flags, numeric transforms, text profiles,
     pieces of delimited text, crosses, row statistics, group statistics and flag interactions.
+    The last three choose among all numbers before them, derived ones included.
     Identifier columns are dropped at the end, so what was derived from them stays.
     """
     inputs = _inspect(table, settings)
@@ -109,20 +110,28 @@ def fit_features(table: DataFrame, settings: FeatureSettings = ALL_FEATURES) ->
     preparation = Derive(inputs.retyped | extracted | group_keys)
     prepared = preparation.transform(table)
 
-    group_values = {name: number(quote(name)) for name in inputs.numbers[: settings.group_values]}
-    numeric_features, (text_profiles, counting, counted_features), (grouping, group_features) = run_together(
+    numeric_features, (text_profiles, counting, counted_features) = run_together(
         table.sparkSession,
         lambda: _numeric_features(prepared, inputs, settings),
         lambda: _cross_and_count(prepared, inputs, text_features, settings),
-        lambda: fit_group_features(prepared, themselves(group_keys), group_values),
     )
     lean = [themselves(inputs.profiles), numeric_features, counted_features]
-    summed = _summed_numbers(prepared, inputs, reduce(or_, lean), counting, settings)
+    so_far = reduce(or_, lean)
+    typed = project(counting.transform(without_rows(prepared)), [], so_far)
+    numbers = {name: so_far[name] for name in numeric_columns(typed)}
+    summed = _summed_numbers(prepared, inputs, numbers, settings)
     statistics = row_statistics(_SUMMED) if summed else {}
-    interactions = _interactions(prepared, inputs, text_profiles) if settings.flag_interactions else {}
+    numbers |= themselves(statistics)
+
+    # Rows stay narrow through the lookups, which may shuffle them, and widen only in the last projection.
+    steps = [preparation, counting, Derive({_SUMMED: array(summed)}), Derive(statistics)]
+    group_values = {name: number(sql) for name, sql in islice(numbers.items(), settings.group_values)}
+    needs_counts = group_keys and not group_values.keys() <= {*inputs.profiles, *numeric_features}
+    grouped = apply_steps(table, steps) if needs_counts else prepared
+    grouping, group_features = fit_group_features(grouped, themselves(group_keys), group_values)
+    steps.append(grouping)
+    interactions = _interactions(prepared, numbers, text_profiles) if settings.flag_interactions else {}
 
-    # Rows stay narrow through the lookups, which may shuffle them, and widen only in the last step.
-    steps = [preparation, counting, grouping, Derive({_SUMMED: array(summed)}), Derive(statistics)]
     families = [*lean, themselves(statistics), group_features, interactions]
     _require_distinct([name for family in families for name in family])
     droppable = {name: profile for name, profile in inputs.raw_profiles.items() if name not in settings.keep_columns}
@@ -204,25 +213,24 @@ def _cross_and_count(
 
 
 def _summed_numbers(
-    prepared: DataFrame, inputs: _Inputs, features: Mapping[str, str], counting: Step, settings: FeatureSettings
+    prepared: DataFrame, inputs: _Inputs, numbers: Mapping[str, str], settings: FeatureSettings
 ) -> list[str]:
     """What row statistics are taken across: the leading mostly non-negative numbers among the features."""
     limit = settings.row_statistic_columns
-    numbers = numeric_columns(project(counting.transform(without_rows(prepared)), [], features))
     candidates = [name for name in numbers if name not in inputs.profiles or inputs.profiles[name].is_non_negative]
     # Other derived numbers are counts, flags, squares and logarithms, which cannot be negative.
     signed = [name for name in candidates if name not in inputs.profiles and name.endswith(("__z_like", "_part1_num"))]
     if not set(signed).isdisjoint(candidates[:limit]):
-        signs = profile_columns(project(prepared, [], {name: features[name] for name in signed}), signed, Measure.SIGNS)
+        signs = profile_columns(project(prepared, [], {name: numbers[name] for name in signed}), signed, Measure.SIGNS)
         candidates = [name for name in candidates if name not in signs or signs[name].is_non_negative]
-    return [number(features[name]) for name in candidates[:limit]]
+    return [number(numbers[name]) for name in candidates[:limit]]
 
 
-def _interactions(prepared: DataFrame, inputs: _Inputs, text_profiles: Profiles) -> dict[str, str]:
+def _interactions(prepared: DataFrame, numbers: Mapping[str, str], text_profiles: Profiles) -> dict[str, str]:
     """Interactions of the flags that were too often null to become numbers."""
     flags = numeric.leading_flags(prepared, text_profiles)
     features = {}
-    for pair, fields in numeric.flag_interactions(flags, inputs.numbers).items():
+    for pair, fields in numeric.flag_interactions(flags, numbers).items():
         features |= named(pair, fields)
     return features
 

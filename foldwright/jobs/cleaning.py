@@ -61,10 +61,10 @@ def encode_labels(spark: SparkSession, data_dir: str, output: str | None = None)
     def encode(domain: Domain) -> DataFrame:
         train = domain.train(spark, data_dir)
         target = ClassTarget.fit(train, domain.target)
-        report = {"labels": dict(enumerate(target.classes)), "unlabelled_rows": target.unlabelled_rows}
-        write_report(spark, f"{output}/{domain.name}", report)
-        columns = {"dataset": literal(domain.name), ROW: ROW, "code": target.label, "task": literal(target.task)}
-        return project(train.where(f"{target.value} IS NOT NULL"), [], columns)
+        target.classes(spark).write.parquet(f"{output}/{domain.name}/classes")
+        write_report(spark, f"{output}/{domain.name}", {"unlabelled_rows": target.unlabelled_rows})
+        columns = {"dataset": literal(domain.name), ROW: ROW, "code": LABEL, "task": literal(target.task)}
+        return project(target.with_labels(train.where(f"{target.value} IS NOT NULL")), [], columns)
 
     bookings, tickets = map_together(spark, encode, (BOOKING, TICKET))
     return publish(bookings.union(tickets))

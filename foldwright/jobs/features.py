@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.concurrency import run_together
 from foldwright.features import numeric, text
-from foldwright.features.groups import fit_group_features, fit_group_table, group_fields, group_key
+from foldwright.features.groups import STATISTICS, fit_group_features, fit_group_table, group_fields, group_key
 from foldwright.features.steps import CountOf, FeatureModel, Features, fit_counts, named
 from foldwright.features.synthesis import ALL_FEATURES, FeatureSettings, fit_features
 from foldwright.functions import text as text_functions
 from foldwright.functions.numbers import finite, number, row_statistics
-from foldwright.functions.sql import array, literal, quote
+from foldwright.functions.sql import array, literal, quote, themselves
 from foldwright.jobs.tables import BOOKING, LISTING, ORDER_COLUMN, TICKET, publish
-from foldwright.operators.cleaning import prune_features, stack_train_test
+from foldwright.operators.cleaning import align_columns, prune_features, stack_train_test
 from foldwright.operators.frames import aggregate, melt, project, spread, unpivot, with_columns
 from foldwright.operators.lookup import ENTRY
 from foldwright.operators.profiling import Measure, non_negative_columns, profile_columns
 from foldwright.operators.sampling import sample_text
-from foldwright.schema import ROW, SPLIT, numeric_columns, row_key, text_columns
+from foldwright.schema import ROW, SPLIT, TEST, numeric_columns, row_key, text_columns
 from foldwright.sources.artifacts import has_artifact, load_artifact, save_artifact
 from foldwright.workspace import new_folder
 
@@ -116,7 +116,8 @@ def flag_numeric_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = profile_columns(listings, text_columns(listings), Measure.FLAG_TOKENS)
     flags = numeric.leading_flags(listings, profiles)
     read_once = with_columns(listings, {f"{name}__is_set": is_set for name, is_set in flags.items()})
-    pairs = numeric.flag_interactions({name: f"{name}__is_set" for name in flags}, numeric_columns(listings))
+    numbers = themselves(numeric_columns(listings))
+    pairs = numeric.flag_interactions({name: f"{name}__is_set" for name in flags}, numbers)
     return publish(melt(read_once, [ROW], "pair", pairs, "zero int, missing int"))
 
 
@@ -162,6 +163,34 @@ def synthesize_features(
     return _describe_features(spark.read.schema(features.schema).parquet(output).drop(ORDER_COLUMN))
 
 
+def derived_number_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Party statistics and insurance interactions of bookings with only two numbers, so that derived ones count.
+
+    The columns are fixed. One that the data does not give rise to is null.
+    """
+    stacked = project(_all_bookings(spark, data_dir), [SPLIT, ROW, "booking_id", "age", "meal_spend", "insured"])
+    features = fit_features(stacked).transform(stacked)
+    inputs = ["age", "meal_spend"]
+    numbers = [*inputs, *(f"{name}__is_missing" for name in inputs), "__row_missing_count", "__row_missing_ratio"]
+    wanted = {SPLIT: "string", ROW: "bigint", "booking_id__groupkey": "string", "booking_id__groupkey__size": "bigint"}
+    wanted |= {f"booking_id__groupkey__{name}__{statistic}": "double" for name in numbers for statistic in STATISTICS}
+    wanted |= {f"insured__x__{name}__{test}": "int" for name in numbers for test in ("zero", "missing")}
+    return publish(align_columns(features, wanted))
+
+
+def apply_saved_synthesis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and describe all features of the test bookings, from a feature set fitted to the training bookings.
+
+    The feature set is kept in ``<output>/model`` and the test features in ``<output>/features``.
+    """
+    output = output or new_folder(spark, "saved-synthesis")
+    save_artifact(spark, fit_features(spread(BOOKING.features(spark, data_dir), store=True)), f"{output}/model")
+    features = publish(load_artifact(spark, f"{output}/model").transform(spread(BOOKING.test(spark, data_dir))))
+    features.write.parquet(f"{output}/features")
+    written = spark.read.schema(features.schema).parquet(f"{output}/features").drop(ORDER_COLUMN)
+    return _describe_features(with_columns(written, {"split": literal(TEST)})).drop("split")
+
+
 def _describe_features(features: DataFrame) -> DataFrame:
     def summary(columns: list[str], data_type: str, measures: dict[str, str]) -> DataFrame:
         values = array((f"{data_type}({quote(name)})" for name in columns), data_type)

@@ -4,7 +4,6 @@ Linear models are fitted to convergence. Tree models take ``sizes``, and also pr
 part of the training rows, so that their quality can be checked.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.errors import ModellingError, summarise
 from foldwright.functions.sql import literal
 from foldwright.jobs.problems import Problem, cancellations, rents, routing
-from foldwright.jobs.tables import FIXED_FOLDS, LISTING, publish, with_fixed_folds, write_report
+from foldwright.jobs.sizes import job_sizes
+from foldwright.jobs.tables import BOOKING, FIXED_FOLDS, LISTING, publish, with_fixed_folds, write_report
 from foldwright.models import catalog, leaderboard
 from foldwright.models.boosting import Boosting
 from foldwright.models.catalog import Learner
 from foldwright.models.experiment import Experiment, prediction
+from foldwright.models.extra_trees import ExtraTrees
 from foldwright.models.mllib import Forest
-from foldwright.models.training import COMPACT, ModelSizes
+from foldwright.models.training import ModelSizes
 from foldwright.operators.folds import default_fold_count
 from foldwright.operators.frames import local_table, project, unpivot
 from foldwright.operators.labels import BINARY
@@ -26,9 +27,6 @@ from foldwright.operators.metrics import decide
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT
 from foldwright.workspace import new_folder
 
-# A split on a one-hot slot isolates a single category, so the many ticket products need more levels.
-DEEPER = replace(COMPACT, forest_depth=14)
-
 
 def _refit(problem: Problem, *learners: Learner) -> DataFrame:
     scores = problem.experiment().refit(learners)
@@ -42,23 +40,25 @@ def _class_shares(problem: Problem, output: str) -> str:
 
 
 def _answer(problem: Problem, output: str) -> dict[str, str]:
-    """A model's output column in the terms of its problem."""
+    """A model's output column in the terms of its problem, with classes still as codes."""
     if problem.classes is not None:
-        likeliest = problem.classes.class_of(prediction(output, problem.class_count))
+        likeliest = prediction(output, problem.class_count)
         return {"prediction": likeliest, "probability": f"array_max({_class_shares(problem, output)})"}
     return {"probability": output, "prediction": decide(output)} if problem.class_count else {"prediction": output}
 
 
-def _size(learner: Forest | Boosting) -> dict[str, str]:
-    return {"tree_count": str(learner.trees)} if isinstance(learner, Forest) else {"round_count": str(learner.rounds)}
+def _size(learner: Forest | ExtraTrees | Boosting) -> dict[str, str]:
+    return {"round_count": str(learner.rounds)} if isinstance(learner, Boosting) else {"tree_count": str(learner.trees)}
 
 
 def _linear(problem: Problem, learner: Learner) -> DataFrame:
     return publish(project(_refit(problem, learner), [ROW], _answer(problem, learner.name)))
 
 
-def _trees(problem: Problem, learner: Forest | Boosting) -> DataFrame:
-    return publish(project(_refit(problem, learner), [SPLIT, ROW], _answer(problem, learner.name) | _size(learner)))
+def _trees(problem: Problem, learner: Forest | ExtraTrees | Boosting, sizes: ModelSizes | None) -> DataFrame:
+    learner = learner.within(job_sizes(sizes))
+    answers = project(_refit(problem, learner), [SPLIT, ROW], _answer(problem, learner.name) | _size(learner))
+    return publish(problem.classes.with_classes(answers, "prediction", "prediction") if problem.classes else answers)
 
 
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +75,10 @@ def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every queue for every test ticket, from a multinomial logistic regression."""
     problem, learner = routing(spark, data_dir), catalog.LOGISTIC_MULTICLASS
     shares = project(_refit(problem, learner), [ROW], {"shares": _class_shares(problem, learner.name)})
-    return publish(
-        shares.selectExpr("*", "posexplode(shares) AS (code, probability)").selectExpr(
-            ROW,
-            f"{problem.classes.class_of('code')} AS {problem.domain.target}",
-            "probability",
-            "code + 1 = array_position(shares, array_max(shares)) AS is_predicted",
-        )
-    )
+    cells = shares.selectExpr("*", "posexplode(shares) AS (code, probability)")
+    named = problem.classes.with_classes(cells, "code", problem.domain.target)
+    is_predicted = "code + 1 = array_position(shares, array_max(shares))"
+    return publish(project(named, [ROW, problem.domain.target, "probability"], {"is_predicted": is_predicted}))
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,24 +86,43 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear(rents(spark, data_dir), catalog.RIDGE)
 
 
-def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes = DEEPER) -> DataFrame:
+def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Queues from randomised trees, each grown on all fitted tickets."""
-    return _trees(routing(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_CLASSIFIER.within(sizes))
+    return _trees(routing(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_CLASSIFIER, sizes)
 
 
-def extra_trees_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def extra_trees_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Rents from randomised trees, each grown on all fitted listings."""
-    return _trees(rents(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_REGRESSOR.within(sizes))
+    return _trees(rents(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_REGRESSOR, sizes)
 
 
-def random_forest_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def extra_trees_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes | None = None
+) -> DataFrame:
+    """Every node of randomised trees for cancellations, with the fitted bookings that reach it.
+
+    The nodes go to ``<output>/nodes``, and the test bookings' probabilities to ``<output>/probabilities``.
+    """
+    output = output or new_folder(spark, "extra-trees")
+    learner = catalog.EXTRA_TREES_CLASSIFIER.within(job_sizes(sizes))
+    fitted = cancellations(spark, data_dir, hold_out=True).training_only()
+    predictor = fitted.experiment(for_new_rows=True).predictor(learner)
+    counts = {"row_count": "bigint(sums[0])", "positive_count": "bigint(sums[2])"}
+    limit = {"depth_limit": f"int({literal(learner.max_depth)})"}
+    nodes = project(predictor.models[learner.name].nodes, ["tree_no", "node_path", "slot", "threshold"], counts | limit)
+    nodes.write.parquet(f"{output}/nodes")
+    publish(predictor.transform(BOOKING.test(spark, data_dir), "probability")).write.parquet(f"{output}/probabilities")
+    return nodes
+
+
+def random_forest_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Cancellations from trees grown on resampled bookings."""
-    return _trees(cancellations(spark, data_dir, hold_out=True), catalog.RANDOM_FOREST.within(sizes))
+    return _trees(cancellations(spark, data_dir, hold_out=True), catalog.RANDOM_FOREST, sizes)
 
 
-def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Cancellations from deep boosted trees in two settings, ``main`` and ``alt``, trained together."""
-    problem = cancellations(spark, data_dir, hold_out=True)
+    problem, sizes = cancellations(spark, data_dir, hold_out=True), job_sizes(sizes)
     settings = {"main": catalog.HIST_BOOST_BINARY.within(sizes), "alt": catalog.HIST_BOOST_BINARY_ALT.within(sizes)}
     scores = _refit(problem, *settings.values())
     parts = []
@@ -117,29 +132,29 @@ def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = CO
     return publish(reduce(DataFrame.union, parts))
 
 
-def hist_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def hist_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Queues from boosted trees of at most 31 leaves."""
-    return _trees(routing(spark, data_dir, hold_out=True), catalog.HIST_BOOST_MULTICLASS.within(sizes))
+    return _trees(routing(spark, data_dir, hold_out=True), catalog.HIST_BOOST_MULTICLASS, sizes)
 
 
-def hist_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def hist_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Rents from boosted trees of at most 31 leaves."""
-    return _trees(rents(spark, data_dir, hold_out=True), catalog.HIST_BOOST_REGRESSOR.within(sizes))
+    return _trees(rents(spark, data_dir, hold_out=True), catalog.HIST_BOOST_REGRESSOR, sizes)
 
 
-def gradient_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def gradient_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Cancellations from shallow boosted trees."""
-    return _trees(cancellations(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_BINARY.within(sizes))
+    return _trees(cancellations(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_BINARY, sizes)
 
 
-def gradient_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def gradient_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Queues from shallow boosted trees."""
-    return _trees(routing(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_MULTICLASS.within(sizes))
+    return _trees(routing(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_MULTICLASS, sizes)
 
 
-def gradient_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def gradient_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Rents from shallow boosted trees."""
-    return _trees(rents(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_REGRESSOR.within(sizes))
+    return _trees(rents(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_REGRESSOR, sizes)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +171,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes | None = None
 ) -> DataFrame:
     """All cancellation candidates ranked by accuracy. Fold scores, sizes and times go to ``output``."""
     problem = cancellations(spark, data_dir).training_only()
@@ -174,22 +189,23 @@ def model_leaderboard(
 
 
 def rank_candidates(
-    problem: Problem, sizes: ModelSizes, *other_fold_counts: int
+    problem: Problem, sizes: ModelSizes | None, *other_fold_counts: int
 ) -> tuple[Experiment, leaderboard.Leaderboard, int]:
     """Cross-validate the candidates for a two-class problem. Also returns the fold count."""
     row_count = problem.count_fitted_rows()
     fold_count = default_fold_count(row_count)
     experiment = problem.experiment([fold_count, *other_fold_counts])
-    learners = catalog.standard_candidates(BINARY, row_count, problem.domain.inputs.width)
-    board = leaderboard.cross_validate(experiment, [learner.within(sizes) for learner in learners], fold_count)
+    is_medium = catalog.MEDIUM_TABLE.admits(row_count, problem.domain.inputs.width)
+    learners = [learner.within(job_sizes(sizes)) for learner in catalog.standard_candidates(BINARY, is_medium)]
+    board = leaderboard.cross_validate(experiment, learners, fold_count)
     return experiment, board, fold_count
 
 
-def oof_predictions(spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
     """Each labelled booking scored by a linear and a boosted model that never saw it."""
     problem = cancellations(spark, data_dir).training_only()
     fold_count = default_fold_count(problem.count_fitted_rows())
-    members = [catalog.LOGISTIC_BINARY, catalog.GRADIENT_BOOST_BINARY.within(sizes)]
+    members = [catalog.LOGISTIC_BINARY, catalog.GRADIENT_BOOST_BINARY.within(job_sizes(sizes))]
     scores = problem.experiment([fold_count]).out_of_fold(members, fold_count).table
     outputs = {member.name: member.name for member in members}
     rows = unpivot(scores, [ROW, LABEL, FOLD], "member", "probability", outputs, "double")

@@ -28,8 +28,9 @@ class Problem:
     def count_fitted_rows(self) -> int:
         return self.rows.where(f"{SPLIT} = '{TRAIN}'").count()
 
-    def experiment(self, fold_counts: Sequence[int] = ()) -> Experiment:
-        return Experiment(self.domain.inputs.gather(self.rows), self.class_count, fold_counts)
+    def experiment(self, fold_counts: Sequence[int] = (), *, for_new_rows: bool = False) -> Experiment:
+        gathered = self.domain.inputs.gather(self.rows)
+        return Experiment(gathered, self.class_count, fold_counts, for_new_rows=for_new_rows)
 
     def training_only(self) -> "Problem":
         return Problem(self.domain, self.rows.where(f"{SPLIT} = '{TRAIN}'"), self.class_count, self.classes)
@@ -56,7 +57,7 @@ def routing(spark: SparkSession, data_dir: str, *, hold_out: bool = False) -> Pr
     """Which queue gets a ticket?"""
     train = TICKET.train(spark, data_dir).where(f"{TICKET.target} IS NOT NULL")
     target = ClassTarget.fit(_fitted(train, hold_out), TICKET.target)
-    labelled = with_columns(train, {LABEL: target.label}).drop(TICKET.target)
+    labelled = target.with_labels(train).drop(TICKET.target)
     return Problem(TICKET, _pooled(labelled, TICKET.test(spark, data_dir), hold_out), target.class_count, target)
 
 
@@ -64,5 +65,5 @@ def rents(spark: SparkSession, data_dir: str, *, hold_out: bool = False) -> Prob
     """What rent will a home fetch?"""
     train = LISTING.train(spark, data_dir)
     target = NumericTarget.fit(_fitted(train, hold_out), LISTING.target)
-    labelled = with_columns(train, {LABEL: target.label}).drop(LISTING.target)
+    labelled = target.with_labels(train).drop(LISTING.target)
     return Problem(LISTING, _pooled(labelled, LISTING.test(spark, data_dir), hold_out), 0)

@@ -12,8 +12,8 @@ from foldwright.operators import blending, consensus, metrics, thresholds
 from foldwright.operators.frames import local_table, project, with_columns
 from foldwright.operators.labels import NumericTarget
 from foldwright.operators.submission import ANSWER, ANSWER_ID, Template
-from foldwright.plans.auto_predict import deliver
 from foldwright.schema import LABEL, POSITION, ROW
+from foldwright.sources.csv_writer import write_submission
 from foldwright.workspace import materialize, new_folder
 
 _MEMBERS = {name: name for name in RISK_SCORES}
@@ -133,7 +133,9 @@ def group_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(adjusted.selectExpr(ROW, "group_size", "group_mean", "adjusted"))
 
 
-def scores_to_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scores_to_submission(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write a submission from the bureaus' scores alone, and return it with the probabilities."""
     test = BOOKING.test(spark, data_dir)
     template, scores, coverage = run_together(
@@ -154,5 +156,5 @@ def scores_to_submission(spark: SparkSession, data_dir: str, output: str | None
     filled = materialize(filled)
     submission = filled.drop("probability")
     template.require_valid(submission)
-    deliver(submission, template, output or new_folder(spark, "submission"))
+    write_submission(submission, output or new_folder(spark, "submission"), single_file=single_file)
     return publish(filled.selectExpr(POSITION, "booking_id", "probability", BOOKING.target))

@@ -11,7 +11,7 @@ from foldwright.functions.flags import true_false_text
 from foldwright.jobs.problems import cancellations
 from foldwright.jobs.tables import BOOKING, ORDER_COLUMN, publish, stream_table, with_cancellation_label
 from foldwright.models.catalog import LOGISTIC_BINARY
-from foldwright.models.experiment import Experiment, Predictor
+from foldwright.models.experiment import Predictor
 from foldwright.operators.frames import with_columns
 from foldwright.sources.datasets import with_row_order
 from foldwright.streaming.answering import RequestDesk
@@ -28,8 +28,7 @@ def score_stream(spark: SparkSession, data_dir: str, state: str | None = None) -
     """Score each arriving test booking once, with a logistic model that is fitted once and saved."""
 
     def fit() -> Predictor:
-        labelled = cancellations(spark, data_dir).training_only().rows
-        return Experiment(BOOKING.inputs.gather(labelled), 2, for_new_rows=True).predictor(LOGISTIC_BINARY)
+        return cancellations(spark, data_dir).training_only().experiment(for_new_rows=True).predictor(LOGISTIC_BINARY)
 
     scorer = StreamScorer(spark, state or new_folder(spark, "scoring"), fit)
     arriving = with_row_order(stream_table(spark, data_dir, "booking_test", SCORED_BOOKING_SCHEMA), ORDER_COLUMN)

@@ -7,11 +7,10 @@ so a whole cross-validation takes as many scans as its deepest model.
 """
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import Any
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.concurrency import map_together
-from foldwright.models.training import Labels, ModelSizes, TrainingSet
-from foldwright.models.trees import Binning, Sapling, Tree, TreeShape, histograms, merge_sketches, quantile_sketch
-from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, as_lists
-from foldwright.operators.partial_sums import Summaries, sum_by_key
+from foldwright.models.training import Labels, ModelSizes, TrainingSet, estimates_of
+from foldwright.models.trees import Binning, Sapling, Tree, TreeShape, histograms
+from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, as_lists, as_matrix, output_type, to_output
+from foldwright.operators.vector_sums import Summaries, sum_by_key
 from foldwright.schema import LABEL
 from foldwright.workspace import materialize
 
@@ -31,8 +30,9 @@ ROUNDS_PER_CHECKPOINT = 12
 # The histograms requested in one scan take at most about this many bytes.
 HISTOGRAM_BYTES = 64 * 2**20
 
-_SKETCH_POINTS_PER_BIN = 8
-_BLOCK_SCHEMA = "block binary"
+_QUANTILES_PER_BIN = 4
+# ``bins`` has a byte per input, and ``margins`` a value per learner and output.
+_BINNED_ROWS = "set_no int, label double, bins binary, margins array<double>"
 
 # The trees of one round: one for two classes or a number, otherwise one per class.
 Round = list[Tree]
@@ -50,7 +50,7 @@ class Boosting:
 
     def within(self, sizes: ModelSizes) -> "Boosting":
         shape = replace(self.shape, max_depth=min(self.shape.max_depth, sizes.boost_depth))
-        return replace(self, rounds=min(self.rounds, sizes.rounds), shape=shape, bins=min(self.bins, sizes.bins))
+        return replace(self, rounds=min(self.rounds, sizes.rounds), shape=shape)
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,10 @@ class BoostedModel:
     def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
         def predict(numbers: pa.Array, ordinals: pa.Array) -> pa.Array:
             columns = np.ascontiguousarray(packer.ordinal_matrix(numbers, ordinals).T)
-            estimates = _estimates(_add_rounds(_start(self.base, columns), self.rounds, columns), self.class_count)
-            return as_lists(estimates.T) if self.class_count > 2 else pa.array(estimates[0])
+            margins = _add_rounds(_start(self.base, columns.shape[1]), self.rounds, columns)
+            return to_output(estimates_of(margins, self.class_count).T, self.class_count)
 
-        return {output: F.arrow_udf(predict, "array<double>" if self.class_count > 2 else "double")(NUMBERS, ORDINALS)}
+        return {output: F.arrow_udf(predict, output_type(self.class_count))(NUMBERS, ORDINALS)}
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return rows
@@ -76,56 +76,72 @@ def fit_boosting(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> l
     spark = sets[0].rows.sparkSession
     bins = max(learner.bins for learner in learners)
     binnings = map_together(spark, lambda training: _fit_binning(training, bins), sets)
-    runs = [[_Run(learner, n, sets[n].labels, binnings[n]) for learner in learners] for n in range(len(sets))]
+    runs = [
+        [_Run(learner, place, set_no, training.labels, binnings[set_no]) for place, learner in enumerate(learners)]
+        for set_no, training in enumerate(sets)
+    ]
     all_runs = [run for set_runs in runs for run in set_runs]
 
-    partitions = sum(training.partitions for training in sets)
-    tasks = min(spark.sparkContext.defaultParallelism, partitions)
-    binned = (_bin_rows(training, set_no, binnings[set_no]) for set_no, training in enumerate(sets))
-    blocks = materialize(reduce(DataFrame.union, binned).coalesce(partitions)).persist()
+    rows = materialize(reduce(DataFrame.union, map(_binned_rows, sets, runs))).persist()
     try:
         while growing := [run for run in all_runs if run.saplings]:
             if any(len(run.unstored_rounds) >= ROUNDS_PER_CHECKPOINT for run in growing):
-                previous, blocks = blocks, _store_margins(blocks, growing).persist()
+                previous, rows = rows, _store_margins(rows, growing).persist()
                 previous.unpersist()
-            # One task per core, since each returns whole histograms however few rows it saw.
-            _grow_one_level(blocks.coalesce(tasks), tasks, growing)
+            _grow_one_level(rows, growing)
     finally:
-        blocks.unpersist()
+        rows.unpersist()
     return [[run.model() for run in set_runs] for set_runs in runs]
 
 
+class _Rows(NamedTuple):
+    """A batch's rows of one training set, and their bins and margins with one column per row."""
+
+    set_no: int
+    batch: pa.RecordBatch
+    bins: np.ndarray
+    margins: np.ndarray
+
+    @classmethod
+    def by_set(cls, batch: pa.RecordBatch) -> Iterator["_Rows"]:
+        set_numbers = batch["set_no"].to_numpy()
+        for set_no in np.unique(set_numbers):
+            own = batch.filter(set_numbers == set_no)
+            width = len(own["bins"][0].as_py())
+            bins = np.frombuffer(own["bins"].buffers()[2], np.uint8, len(own) * width).reshape(-1, width)
+            yield cls(set_no, own, bins.T.copy(), as_matrix(own["margins"], -1).T.copy())
+
+
 @dataclass(frozen=True)
 class _Request:
     """What tasks need to know about one model: how to get its margins, and what to measure."""
 
-    name: str
     set_no: int
+    outputs: slice
     class_count: int
-    base: list[float]
+    bin_counts: np.ndarray
     unstored_rounds: list[Round]
     wanted: dict[int, tuple[int, Tree, list[int]]] = field(default_factory=dict)
 
-    def margins(self, block: dict[str, Any]) -> np.ndarray:
-        stored = block["margins"].get(self.name)
-        start = _start(self.base, block["binned"]) if stored is None else stored
-        return _add_rounds(start, self.unstored_rounds, block["binned"])
+    def margins(self, rows: _Rows) -> np.ndarray:
+        return _add_rounds(rows.margins[self.outputs], self.unstored_rounds, rows.bins)
 
-    def measure(self, block: dict[str, Any]) -> Summaries:
-        gradient, hessian = _derivatives(self.margins(block), block["labels"], self.class_count)
+    def measure(self, rows: _Rows) -> Summaries:
+        gradient, hessian = _derivatives(self.margins(rows), rows.batch["label"].to_numpy(), self.class_count)
         for key, (output, tree, nodes) in self.wanted.items():
-            yield key, histograms(block["binned"], block["bin_counts"], tree, nodes, gradient[output], hessian[output])
+            yield key, histograms(rows.bins, self.bin_counts, tree, nodes, gradient[output], hessian[output])
 
 
 class _Run:
     """One model in training."""
 
-    def __init__(self, learner: Boosting, set_no: int, labels: Labels, binning: Binning) -> None:
+    def __init__(self, learner: Boosting, place: int, set_no: int, labels: Labels, binning: Binning) -> None:
         self.learner = learner
         self.binning = binning
         self.set_no = set_no
         self.class_count = labels.class_count
         self.base = _base_margins(labels)
+        self.outputs = slice(place * len(self.base), (place + 1) * len(self.base))
         self.rounds: list[Round] = []
         self.unstored_rounds: list[Round] = []
         self.saplings = self._plant()
@@ -136,7 +152,7 @@ class _Run:
         return [Sapling(self.learner.shape, self.learner.rate, self.binning.bin_counts) for _ in self.base]
 
     def request(self) -> _Request:
-        return _Request(self.learner.name, self.set_no, self.class_count, self.base, self.unstored_rounds)
+        return _Request(self.set_no, self.outputs, self.class_count, self.binning.bin_counts, self.unstored_rounds)
 
     def advance_if_grown(self) -> None:
         if not any(sapling.nodes for sapling in self.saplings):
@@ -151,46 +167,50 @@ class _Run:
 
 
 def _fit_binning(training: TrainingSet, bins: int) -> Binning:
-    packer = training.packer
-
-    def sketch(batch: pa.RecordBatch) -> Summaries:
-        columns = packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T
-        yield 0, quantile_sketch(columns, _SKETCH_POINTS_PER_BIN * bins)
+    count = _QUANTILES_PER_BIN * bins
+    shares = f"from_json('{[(place + 0.5) / count for place in range(count)]}', 'array<double>')"
+    cells = training.rows.selectExpr(f"posexplode({training.packer.ordinal_values}) AS (input, value)")
+    found = cells.groupBy("input").agg(F.expr(f"percentile_approx(value, {shares}, {2 * count}) AS quantiles"))
+    return Binning.of(as_matrix(found.toArrow().sort_by("input")["quantiles"].combine_chunks(), count), bins)
 
-    rows = training.rows.selectExpr(NUMBERS, ORDINALS).coalesce(training.partitions)
-    return Binning.of(sum_by_key(rows, training.partitions, sketch, merge_sketches)[0], bins)
 
+def _binned_rows(training: TrainingSet, runs: Sequence[_Run]) -> DataFrame:
+    packer, set_no, binning = training.packer, runs[0].set_no, runs[0].binning
+    base = [margin for run in runs for margin in run.base]
 
-def _bin_rows(training: TrainingSet, set_no: int, binning: Binning) -> DataFrame:
-    packer = training.packer
-
-    def to_blocks(batch: pa.RecordBatch) -> Iterable[dict[str, Any]]:
-        yield {
-            "set_no": set_no,
-            "binned": binning.apply(packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T),
-            "bin_counts": binning.bin_counts,
-            "labels": batch[LABEL].to_numpy(),
-            "margins": {},
-        }
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = binning.apply(packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T)
+            yield pa.record_batch(
+                {
+                    "set_no": np.full(len(batch), set_no, np.int32),
+                    "label": batch[LABEL].cast(pa.float64()),
+                    "bins": pa.array(map(np.ndarray.tobytes, bins.T), pa.binary()),
+                    "margins": as_lists(_start(base, len(batch)).T),
+                }
+            )
 
-    return _map_to_blocks(training.rows.selectExpr(LABEL, NUMBERS, ORDINALS), to_blocks)
+    inputs = training.rows.selectExpr(LABEL, NUMBERS, ORDINALS).coalesce(training.partitions)
+    return inputs.mapInArrow(to_bins, _BINNED_ROWS)
 
 
-def _store_margins(blocks: DataFrame, runs: Sequence[_Run]) -> DataFrame:
+def _store_margins(table: DataFrame, runs: Sequence[_Run]) -> DataFrame:
     requests = [run.request() for run in runs]
 
-    def update(batch: pa.RecordBatch) -> Iterable[dict[str, Any]]:
-        for block in _read_blocks(batch):
-            own = [request for request in requests if request.set_no == block["set_no"]]
-            yield block | {"margins": {request.name: request.margins(block) for request in own}}
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in _Rows.by_set(batch)):
+            for request in requests:
+                if request.set_no == rows.set_no:
+                    rows.margins[request.outputs] = request.margins(rows)
+            yield rows.batch.drop_columns("margins").append_column("margins", as_lists(rows.margins.T))
 
-    stored = materialize(_map_to_blocks(blocks, update))
+    stored = materialize(table.mapInArrow(update, _BINNED_ROWS))
     for run in runs:
         run.unstored_rounds = []
     return stored
 
 
-def _grow_one_level(blocks: DataFrame, tasks: int, runs: Sequence[_Run]) -> None:
+def _grow_one_level(table: DataFrame, runs: Sequence[_Run]) -> None:
     budget = HISTOGRAM_BYTES
     requests = [run.request() for run in runs]
     saplings: list[Sapling] = []
@@ -202,30 +222,17 @@ def _grow_one_level(blocks: DataFrame, tasks: int, runs: Sequence[_Run]) -> None
                 saplings.append(sapling)
 
     def measure(batch: pa.RecordBatch) -> Summaries:
-        for block in _read_blocks(batch):
+        for rows in _Rows.by_set(batch):
             for request in requests:
-                if request.wanted and request.set_no == block["set_no"]:
-                    yield from request.measure(block)
+                if request.wanted and request.set_no == rows.set_no:
+                    yield from request.measure(rows)
 
-    for key, measured in sum_by_key(blocks, tasks, measure).items():
+    for key, measured in sum_by_key(table, measure).items():
         saplings[key].grow(measured)
     for run in runs:
         run.advance_if_grown()
 
 
-def _map_to_blocks(table: DataFrame, make: Callable[[pa.RecordBatch], Iterable[dict[str, Any]]]) -> DataFrame:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in make(batch):
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    return table.mapInArrow(write, _BLOCK_SCHEMA)
-
-
-def _read_blocks(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
-    return (pickle.loads(block.as_buffer()) for block in batch["block"])
-
-
 def _base_margins(labels: Labels) -> list[float]:
     """The best constant prediction, with half a row added so that an absent class stays finite."""
     if not labels.class_count:
@@ -234,8 +241,8 @@ def _base_margins(labels: Labels) -> list[float]:
     return [log_sizes[1] - log_sizes[0]] if labels.class_count == 2 else log_sizes
 
 
-def _start(base: list[float], columns: np.ndarray) -> np.ndarray:
-    return np.repeat(np.array(base)[:, None], columns.shape[1], axis=1)
+def _start(base: list[float], row_count: int) -> np.ndarray:
+    return np.repeat(np.array(base)[:, None], row_count, axis=1)
 
 
 def _add_rounds(start: np.ndarray, rounds: Sequence[Round], columns: np.ndarray) -> np.ndarray:
@@ -246,16 +253,7 @@ def _add_rounds(start: np.ndarray, rounds: Sequence[Round], columns: np.ndarray)
     return margins
 
 
-def _estimates(margins: np.ndarray, class_count: int) -> np.ndarray:
-    if class_count == 0:
-        return margins
-    if class_count == 2:
-        return 0.5 + 0.5 * np.tanh(margins / 2)
-    weights = np.exp(margins - margins.max(axis=0))
-    return weights / weights.sum(axis=0)
-
-
 def _derivatives(margins: np.ndarray, labels: np.ndarray, class_count: int) -> tuple[np.ndarray, np.ndarray]:
-    estimates = _estimates(margins, class_count)
+    estimates = estimates_of(margins, class_count)
     truth = labels == np.arange(class_count)[:, None] if class_count > 2 else labels
     return estimates - truth, estimates * (1 - estimates) if class_count else np.ones_like(estimates)

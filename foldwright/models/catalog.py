@@ -1,13 +1,14 @@
 """The learners that are tried for each task, with their settings."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from foldwright.models.boosting import Boosting
-from foldwright.models.mllib import Forest, Logistic, MllibLearner, Ridge
+from foldwright.models.extra_trees import ExtraTrees
+from foldwright.models.mllib import Forest, Logistic, Ridge
 from foldwright.models.trees import TreeShape
 from foldwright.operators.labels import BINARY, MULTICLASS, REGRESSION
 
-Learner = MllibLearner | Boosting
+Learner = Logistic | Ridge | Forest | ExtraTrees | Boosting
 
 _LEAFY = TreeShape(max_depth=30)
 _SHALLOW = TreeShape(max_depth=3, min_leaf_rows=1)
@@ -16,9 +17,9 @@ LOGISTIC_BINARY = Logistic("logistic_binary", c=1.2, max_iterations=2000)
 LOGISTIC_BALANCED = Logistic("logistic_balanced", c=0.9, max_iterations=2200, balanced=True)
 LOGISTIC_MULTICLASS = Logistic("logistic_multiclass", c=1.0, max_iterations=2000)
 RIDGE = Ridge("ridge_regression", alpha=1.0)
-EXTRA_TREES_CLASSIFIER = Forest("extra_trees_classifier", trees=500, resample=False)
-EXTRA_TREES_REGRESSOR = Forest("extra_trees_regressor", trees=500, resample=False)
-RANDOM_FOREST = Forest("random_forest_binary", trees=480, resample=True, max_depth=18, min_leaf_rows=2)
+EXTRA_TREES_CLASSIFIER = ExtraTrees("extra_trees_classifier", trees=500)
+EXTRA_TREES_REGRESSOR = ExtraTrees("extra_trees_regressor", trees=500)
+RANDOM_FOREST = Forest("random_forest_binary", trees=480, max_depth=18, min_leaf_rows=2)
 HIST_BOOST_BINARY = Boosting("hist_boost_binary", 0.06, 320, TreeShape(max_depth=8, leaf_penalty=0.05))
 HIST_BOOST_BINARY_ALT = Boosting("hist_boost_binary_alt", 0.045, 380, TreeShape(max_depth=10, leaf_penalty=0.08))
 HIST_BOOST_MULTICLASS = Boosting("hist_boost_multiclass", 0.1, 320, _LEAFY)
@@ -36,8 +37,6 @@ _CANDIDATES = {
     MULTICLASS: ([LOGISTIC_MULTICLASS, EXTRA_TREES_CLASSIFIER, HIST_BOOST_MULTICLASS], [GRADIENT_BOOST_MULTICLASS]),
     REGRESSION: ([RIDGE, EXTRA_TREES_REGRESSOR, HIST_BOOST_REGRESSOR], [GRADIENT_BOOST_REGRESSOR]),
 }
-MEDIUM_ROWS = 50_000
-MEDIUM_COLUMNS = 1_200
 
 # Tree and round counts in fast mode.
 _FAST_TREES = 260
@@ -52,22 +51,36 @@ _FAST_ROUNDS = {
 }
 
 
-def standard_candidates(task: str, row_count: int, column_count: int) -> list[Learner]:
+@dataclass(frozen=True)
+class SizeGate:
+    """The largest training table for which something optional is still tried."""
+
+    rows: int
+    columns: int
+
+    def admits(self, row_count: int, column_count: int) -> bool:
+        return row_count <= self.rows and column_count <= self.columns
+
+
+MEDIUM_TABLE = SizeGate(rows=50_000, columns=1_200)
+
+
+def standard_candidates(task: str, is_medium: bool) -> list[Learner]:
     always, if_medium = _CANDIDATES[task]
-    return always + (if_medium if row_count <= MEDIUM_ROWS and column_count <= MEDIUM_COLUMNS else [])
+    return always + (if_medium if is_medium else [])
 
 
-def fast_candidates(task: str, row_count: int, column_count: int) -> list[Learner]:
-    return [_shortened(learner) for learner in standard_candidates(task, row_count, column_count)]
+def fast_candidates(task: str, is_medium: bool) -> list[Learner]:
+    return [_shortened(learner) for learner in standard_candidates(task, is_medium)]
 
 
-def safe_candidates(task: str, row_count: int, column_count: int) -> list[Learner]:
+def safe_candidates(task: str, is_medium: bool) -> list[Learner]:
     """Just a linear model of strength 1."""
-    linear = standard_candidates(task, row_count, column_count)[0]
+    linear = standard_candidates(task, is_medium)[0]
     return [replace(linear, c=1.0, max_iterations=1500) if isinstance(linear, Logistic) else linear]
 
 
 def _shortened(learner: Learner) -> Learner:
     if isinstance(learner, Boosting):
         return replace(learner, rounds=_FAST_ROUNDS[learner])
-    return replace(learner, trees=_FAST_TREES) if isinstance(learner, Forest) else learner
+    return replace(learner, trees=_FAST_TREES) if isinstance(learner, Forest | ExtraTrees) else learner

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from foldwright.errors import ModellingError, describe, summarise
 from foldwright.functions.sql import quote
 from foldwright.models.catalog import Learner
-from foldwright.models.experiment import Experiment, prediction
+from foldwright.models.experiment import Experiment, Predictor, prediction
 from foldwright.models.leaderboard import Candidate, Leaderboard
 from foldwright.models.stacking import Stack, fit_stack
 from foldwright.operators import blending
@@ -84,23 +84,39 @@ class Ensemble:
         return vars(self) | {"members": self.scores, "weights": weights}
 
 
-def best_model(experiment: Experiment, leaderboard: Leaderboard, tuning_folds: int = TUNING_FOLDS) -> Ensemble:
+@dataclass(frozen=True)
+class Decision:
+    """How an ensemble's ``output`` becomes a ``prediction``."""
+
+    class_count: int
+    threshold: float
+    consensus: Grouping | None
+
+    def apply(self, combined: DataFrame, raw: DataFrame) -> DataFrame:
+        if self.consensus is not None:
+            combined = _with_consensus(combined, raw, self.consensus)
+        is_binary = self.class_count == 2
+        predicted = decide("output", self.threshold) if is_binary else prediction("output", self.class_count)
+        return project(combined, [SPLIT, ROW, "output"], {"prediction": predicted})
+
+
+def best_model(experiment: Experiment, leaderboard: Leaderboard) -> Ensemble:
     """The top candidate alone, at a threshold tuned on out-of-fold scores."""
-    return _tuned(experiment, Ensemble(leaderboard.ranked[:1]), SINGLE_MODEL_RULE, tuning_folds)
+    return _tuned(experiment, Ensemble(leaderboard.ranked[:1]), SINGLE_MODEL_RULE)
 
 
-def fast_blend(experiment: Experiment, leaderboard: Leaderboard, tuning_folds: int = TUNING_FOLDS) -> Ensemble:
+def fast_blend(experiment: Experiment, leaderboard: Leaderboard) -> Ensemble:
     """The top candidates averaged by their accuracy, at a threshold tuned on out-of-fold scores."""
     members = leaderboard.ranked[:FAST_BLEND_MEMBERS]
     if len(members) < 2:
-        return best_model(experiment, leaderboard, tuning_folds)
-    return _tuned(experiment, Ensemble(members, FAST_BLEND), FAST_BLEND_RULE, tuning_folds)
+        return best_model(experiment, leaderboard)
+    return _tuned(experiment, Ensemble(members, FAST_BLEND), FAST_BLEND_RULE)
 
 
-def _tuned(experiment: Experiment, ensemble: Ensemble, rule: TuningRule, fold_count: int) -> Ensemble:
+def _tuned(experiment: Experiment, ensemble: Ensemble, rule: TuningRule) -> Ensemble:
     if experiment.labelled_rows < rule.min_labelled:
         return ensemble
-    scores = experiment.out_of_fold(ensemble.learners, fold_count)
+    scores = experiment.out_of_fold(ensemble.learners, TUNING_FOLDS)
     (sweep,) = collect_sweeps(scores.table, {ensemble.config: ensemble.output}).values()
     tuned = rule.tune_with_evidence(sweep, experiment.labelled_rows)
     return replace(ensemble, threshold=tuned.threshold, accuracy=tuned.accuracy)
@@ -147,13 +163,16 @@ def predict(experiment: Experiment, ensemble: Ensemble, raw: DataFrame) -> tuple
     if ensemble.config == SINGLE and scores.errors:
         raise ModellingError(f"refitting failed: {summarise(scores.errors)}")
 
-    key = [SPLIT, ROW]
-    combined = project(scores.table, key, {"output": ensemble.output})
-    if ensemble.consensus is not None:
-        combined = _with_consensus(combined, raw, ensemble.consensus)
-    class_count = experiment.class_count
-    predicted = decide("output", ensemble.threshold) if class_count == 2 else prediction("output", class_count)
-    return project(combined, [*key, "output"], {"prediction": predicted}), ensemble
+    ensemble = replace(ensemble, notes=[*ensemble.notes, *filter(None, [summarise(scores.warnings)])])
+    combined = project(scores.table, [SPLIT, ROW], {"output": ensemble.output})
+    return Decision(experiment.class_count, ensemble.threshold, ensemble.consensus).apply(combined, raw), ensemble
+
+
+def train(experiment: Experiment, ensemble: Ensemble) -> tuple[Predictor, Ensemble]:
+    """Refit the members to keep them. Returns them combined, and the ensemble as used."""
+    predictor = experiment.predictor(*ensemble.learners)
+    ensemble = _reduced(ensemble, list(predictor.models))
+    return replace(predictor, combined=ensemble.output), ensemble
 
 
 def _reduced(ensemble: Ensemble, survivors: Sequence[str]) -> Ensemble:

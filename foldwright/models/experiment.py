@@ -50,26 +50,29 @@ class _Subset:
 class Scores:
     """Stored rows with ``_split``, ``_row``, ``_label``, ``_fold`` and a column per learner.
 
-    A failed fit leaves nulls in its column and its reason in ``errors``.
+    A failed fit leaves nulls in its column and its reason in ``errors``. One that ran out of
+    iterations is used, and named in ``warnings``.
     """
 
     table: DataFrame
     seconds: dict[str, float]
     errors: dict[str, str]
+    warnings: dict[str, str]
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """A fitted model with its preprocessing. It also scores streams, and can be saved."""
+    """Named models, their preprocessing, and SQL that combines them. It also scores streams, and can be saved."""
 
     preprocessor: Preprocessor
-    model: FittedModel
+    models: dict[str, FittedModel]
+    combined: str
 
     def transform(self, rows: DataFrame, output: str, *carried: str) -> DataFrame:
-        """The row key, the carried columns and the model's output."""
+        """The row key, the carried columns and the models' combined output."""
         encoded = self.preprocessor.transform(rows, *carried)
-        scored = score_rows(encoded, self.preprocessor.packer(), {"_output": self.model})
-        return project(scored, [*row_key(rows), *carried], {output: "_output"})
+        scored = score_rows(encoded, self.preprocessor.packer(), self.models)
+        return project(scored, [*row_key(rows), *carried], {output: self.combined})
 
 
 def prediction(output: str, class_count: int) -> str:
@@ -137,12 +140,16 @@ class Experiment:
         """Score the rows to predict with models fitted on all training rows."""
         return self._fit_and_score(learners, [_Subset()])
 
-    def predictor(self, learner: Learner) -> Predictor:
-        """A model of all training rows to keep. The experiment must be ``for_new_rows``."""
-        (fits,) = fit_all([self._training_set(_Subset(), 1)], [learner])
-        if fits[learner.name].model is None:
-            raise ModellingError(fits[learner.name].error)
-        return Predictor(self._preprocessor, fits[learner.name].model)
+    def predictor(self, *learners: Learner) -> Predictor:
+        """Models of all training rows to keep, the first as the output. Only total failure is an error.
+
+        The experiment must be ``for_new_rows``.
+        """
+        (fits,) = fit_all([self._training_set(_Subset(), 1)], learners)
+        models = {learner.name: fits[learner.name].model for learner in learners if fits[learner.name].model}
+        if not models:
+            raise ModellingError(f"refitting failed: {summarise({name: fit.error for name, fit in fits.items()})}")
+        return Predictor(self._preprocessor, models, quote(next(iter(models))))
 
     def _with_slices(self, rows: DataFrame, fold_counts: Sequence[int], seed: int) -> DataFrame:
         used = rows.where(f"{SPLIT} != '{TRAIN}' OR {LABEL} IS NOT NULL")
@@ -170,7 +177,8 @@ class Experiment:
         parts = map_together(self._spark, lambda pair: self._score(*pair), zip(subsets, fits))
         seconds = {learner.name: max(fold[learner.name].seconds for fold in fits) for learner in learners}
         errors = {name: fit.error for fold in fits for name, fit in fold.items() if fit.error}
-        return Scores(reduce(DataFrame.unionByName, parts), seconds, errors)
+        warnings = {name: fit.warning for fold in fits for name, fit in fold.items() if fit.warning}
+        return Scores(reduce(DataFrame.unionByName, parts), seconds, errors, warnings)
 
     def _score(self, subset: _Subset, fits: Mapping[str, Fit]) -> DataFrame:
         number = self._subsets.index(subset)

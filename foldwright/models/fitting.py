@@ -2,25 +2,28 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.concurrency import map_together, run_together
 from foldwright.errors import ModellingError, describe
 from foldwright.models.boosting import BoostedModel, Boosting, fit_boosting
 from foldwright.models.catalog import Learner
-from foldwright.models.mllib import MllibLearner, MllibModel
+from foldwright.models.extra_trees import ExtraTrees, ExtraTreesModel
+from foldwright.models.mllib import Forest, ForestModel, LinearModel, Logistic, Ridge
+from foldwright.models.principal_axes import PrincipalAxes
 from foldwright.models.training import TrainingSet
-from foldwright.models.vectors import Packer
+from foldwright.models.vectors import ONE_HOT, Packer
 from foldwright.schema import LABEL
+from foldwright.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-FittedModel = MllibModel | BoostedModel
+FittedModel = LinearModel | ForestModel | ExtraTreesModel | BoostedModel
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,9 @@ class Fit:
     """A model, or why there is none. Fits overlap in time, so their seconds do not add up."""
 
     model: FittedModel | None
-    seconds: float
+    seconds: float = 0.0
     error: str | None = None
+    warning: str | None = None
 
 
 def fit_all(sets: Sequence[TrainingSet], learners: Sequence[Learner]) -> list[dict[str, Fit]]:
@@ -48,56 +52,91 @@ def fit_all(sets: Sequence[TrainingSet], learners: Sequence[Learner]) -> list[di
     spark = sets[0].rows.sparkSession
     usable_sets, outcomes = zip(*usable)
     boosters = [learner for learner in learners if isinstance(learner, Boosting)]
-    others = [learner for learner in learners if not isinstance(learner, Boosting)]
+    linear = [learner for learner in learners if isinstance(learner, Logistic | Ridge)]
+    forests = [learner for learner in learners if isinstance(learner, Forest | ExtraTrees)]
     for family in run_together(
         spark,
         lambda: _fit_boosters(usable_sets, boosters),
-        lambda: map_together(spark, partial(_fit_with_mllib, others), usable_sets),
+        lambda: map_together(spark, partial(_fit_linear, linear), usable_sets if linear else []),
+        *(partial(map_together, spark, partial(_fit_forest, learner), usable_sets) for learner in forests),
     ):
         for outcome, fitted in zip(outcomes, family):
             outcome |= fitted
     return fits
 
 
+def _attempt(name: str, fit: Callable[[], Fit]) -> Fit:
+    started = time.monotonic()
+    try:
+        outcome = fit()
+    except Exception as error:
+        logger.warning("Fitting %s failed", name, exc_info=True)
+        outcome = Fit(None, error=describe(error))
+    return replace(outcome, seconds=time.monotonic() - started)
+
+
 def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[dict[str, Fit]]:
+    """All in shared scans, whose time is divided by the splits made. If that fails, each one alone."""
     if not learners:
         return []
+
+    def alone(training: TrainingSet, learner: Boosting) -> Fit:
+        return _attempt(learner.name, lambda: Fit(fit_boosting([training], [learner])[0][0]))
+
     started = time.monotonic()
     try:
         models = fit_boosting(sets, learners)
-    except Exception as error:
-        logger.warning("Boosting failed", exc_info=True)
-        failure = Fit(None, time.monotonic() - started, describe(error))
-        return [{learner.name: failure for learner in learners} for _ in sets]
+    except Exception:
+        logger.warning("Boosting in shared scans failed", exc_info=True)
+        return [{learner.name: alone(training, learner) for learner in learners} for training in sets]
     seconds = time.monotonic() - started
-    return [{learner.name: Fit(model, seconds) for learner, model in zip(learners, row)} for row in models]
 
+    def timed(row: list[BoostedModel]) -> dict[str, Fit]:
+        work = [1 + sum(len(tree.splits) for trees in model.rounds for tree in trees) for model in row]
+        return {one.name: Fit(model, seconds * own / sum(work)) for one, model, own in zip(learners, row, work)}
 
-def _fit_with_mllib(learners: Sequence[MllibLearner], training: TrainingSet) -> dict[str, Fit]:
-    """Pack the set once per layout, and keep it in memory while its learners read it."""
-    matrices = {
-        layout: training.rows.coalesce(training.partitions)
-        .select(F.expr(f"double({LABEL})"), training.packer.vectors(layout))
-        .toDF("label", "features")
-        .persist()
-        for layout in {learner.layout for learner in learners}
-    }
+    return list(map(timed, models))
 
-    def fit(learner: MllibLearner) -> tuple[str, Fit]:
-        started = time.monotonic()
-        try:
-            model = learner.fit(matrices[learner.layout], training.labels)
-        except Exception as error:
-            logger.warning("Fitting %s failed", learner.name, exc_info=True)
-            return learner.name, Fit(None, time.monotonic() - started, describe(error))
-        fitted = MllibModel(model, learner.layout, training.labels.class_count)
-        return learner.name, Fit(fitted, time.monotonic() - started)
 
+def _fit_linear(learners: Sequence[Logistic | Ridge], training: TrainingSet) -> dict[str, Fit]:
+    """The set is packed once for all its learners."""
     try:
-        return dict(map_together(training.rows.sparkSession, fit, learners))
-    finally:
-        for matrix in matrices.values():
-            matrix.unpersist()
+        axes = PrincipalAxes.fit(training)
+        matrix = _packed(training, axes.vectors(training.packer))
+    except Exception as error:
+        logger.warning("Preparing the linear models' inputs failed", exc_info=True)
+        return {learner.name: Fit(None, error=describe(error)) for learner in learners}
+
+    def fit(learner: Logistic | Ridge) -> Fit:
+        solved = learner.fit(matrix, training.labels)
+        coefficients, intercepts = learner.parameters(solved)
+        model = LinearModel(axes.turned_back(coefficients).tolist(), intercepts.tolist(), training.labels.class_count)
+        iterations = solved.summary.totalIterations
+        stopped = iterations >= solved.getMaxIter()
+        return Fit(model, warning=f"not converged after {iterations} iterations" if stopped else None)
+
+    attempts = [partial(_attempt, learner.name, partial(fit, learner)) for learner in learners]
+    return dict(zip((learner.name for learner in learners), run_together(matrix.sparkSession, *attempts)))
+
+
+def _fit_forest(learner: Forest | ExtraTrees, training: TrainingSet) -> dict[str, Fit]:
+    def fit() -> Fit:
+        if isinstance(learner, ExtraTrees):
+            return Fit(learner.fit(training))
+        packer = training.packer
+        # Declaring the indicators spares MLlib a search for their thresholds.
+        indicators = [{"idx": slot} for slot in range(packer.width - packer.slot_counts.sum(), packer.width)]
+        attributes = {"ml_attr": {"num_attrs": packer.width, "attrs": {"binary": indicators} if indicators else {}}}
+        matrix = _packed(training, packer.vectors(ONE_HOT)).withMetadata("features", attributes)
+        return Fit(ForestModel(learner.fit(matrix, training.labels), training.labels.class_count))
+
+    return {learner.name: _attempt(learner.name, fit)}
+
+
+def _packed(training: TrainingSet, vectors: Column) -> DataFrame:
+    """Stored, so that the solver's many jobs do not each carry the plan that packs the rows."""
+    rows = training.rows.coalesce(training.partitions)
+    return materialize(rows.select(F.expr(f"double({LABEL}) AS label"), vectors.alias("features")))
 
 
 def score_rows(encoded: DataFrame, packer: Packer, models: Mapping[str, FittedModel]) -> DataFrame:

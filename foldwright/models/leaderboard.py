@@ -22,6 +22,7 @@ class Candidate:
     fold_scores: list[float | None]
     seconds: float
     error: str | None
+    warning: str | None = None
 
     @property
     def name(self) -> str:
@@ -55,5 +56,6 @@ def cross_validate(experiment: Experiment, learners: Sequence[Learner], fold_cou
         fold_scores = [fold[learner.name] for fold in folds]
         error = scores.errors.get(learner.name)
         score = None if error else fmean(fold_scores)
-        candidates.append(Candidate(learner, score, fold_scores, scores.seconds[learner.name], error))
+        seconds, warning = scores.seconds[learner.name], scores.warnings.get(learner.name)
+        candidates.append(Candidate(learner, score, fold_scores, seconds, error, warning))
     return Leaderboard(candidates, {fold[FOLD]: fold["_size"] for fold in folds})

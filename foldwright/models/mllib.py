@@ -7,15 +7,18 @@ are translated here into MLlib's terms.
 import math
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from foldwright.functions.sql import array, literal, quote
-from foldwright.models.training import Labels, ModelSizes
-from foldwright.models.vectors import NARROW_ONE_HOT, ONE_HOT, Packer
+from foldwright.functions.sql import array, literal
+from foldwright.models.training import Labels, ModelSizes, estimates_of
+from foldwright.models.vectors import NUMBERS, ONE_HOT, SLOTS, Packer, output_type, to_output
 from foldwright.operators.folds import DEFAULT_SEED
 from foldwright.operators.frames import project
 
@@ -36,10 +39,8 @@ class Logistic:
     balanced: bool = False
     tolerance: float = 1e-10
 
-    layout = ONE_HOT
-
     def within(self, sizes: ModelSizes) -> "Logistic":
-        return _stopped_earlier(self, sizes)
+        return self
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
         estimator = LogisticRegression(
@@ -55,6 +56,10 @@ class Logistic:
         weighted = matrix.selectExpr("*", f"{literal(weights)}[int(label)] AS weight")
         return estimator.setWeightCol("weight").fit(weighted)
 
+    @staticmethod
+    def parameters(model: Model) -> tuple[np.ndarray, np.ndarray]:
+        return model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -65,10 +70,8 @@ class Ridge:
     max_iterations: int = 2000
     tolerance: float = 1e-10
 
-    layout = ONE_HOT
-
     def within(self, sizes: ModelSizes) -> "Ridge":
-        return _stopped_earlier(self, sizes)
+        return self
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
         # MLlib divides the penalty by the label's deviation: that of the population when it solves
@@ -82,45 +85,52 @@ class Ridge:
             solver = {"solver": "l-bfgs", "regParam": penalty, "maxIter": self.max_iterations, "tol": self.tolerance}
         return LinearRegression(standardization=False, **solver).fit(matrix)
 
+    @staticmethod
+    def parameters(model: Model) -> tuple[np.ndarray, np.ndarray]:
+        return model.coefficients.toArray()[None], np.array([model.intercept])
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Coefficients by one-hot slot and an intercept: once for two classes or a number, else per class."""
+
+    coefficients: list[list[float]]
+    intercepts: list[float]
+    class_count: int
+
+    def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
+        weights, intercepts, class_count = np.array(self.coefficients).T, np.array(self.intercepts), self.class_count
+
+        def predict(numbers: pa.Array, slots: pa.Array) -> pa.Array:
+            margins = packer.design(numbers, slots).times(weights) + intercepts
+            # MLlib's classes end at the highest that the training rows held.
+            absent = class_count - len(intercepts) if class_count > 2 else 0
+            return to_output(np.pad(estimates_of(margins.T, class_count).T, [(0, 0), (0, absent)]), class_count)
+
+        return {output: F.arrow_udf(predict, output_type(class_count))(NUMBERS, SLOTS)}
 
-def _stopped_earlier[Linear: (Logistic, Ridge)](learner: Linear, sizes: ModelSizes) -> Linear:
-    return replace(
-        learner,
-        max_iterations=min(learner.max_iterations, sizes.iterations),
-        tolerance=max(learner.tolerance, sizes.tolerance),
-    )
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        return rows
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Averaged trees that try a random subset of the inputs at each split.
-
-    Without ``resample``, every tree is grown on all rows.
-    """
+    """Averaged trees, each grown on resampled rows, that try a random subset of the inputs at each split."""
 
     name: str
     trees: int
-    resample: bool
     max_depth: int = 30
     min_leaf_rows: int = 1
     bins: int = 64
     seed: int = DEFAULT_SEED
 
-    layout = NARROW_ONE_HOT
-
     def within(self, sizes: ModelSizes) -> "Forest":
-        return replace(
-            self,
-            trees=min(self.trees, sizes.trees),
-            max_depth=min(self.max_depth, sizes.forest_depth),
-            bins=min(self.bins, sizes.bins),
-        )
+        return replace(self, trees=min(self.trees, sizes.trees), max_depth=min(self.max_depth, sizes.forest_depth))
 
     def fit(self, matrix: DataFrame, labels: Labels) -> Model:
         estimator = RandomForestClassifier if labels.class_count else RandomForestRegressor
         return estimator(
             numTrees=self.trees,
-            bootstrap=self.resample,
             featureSubsetStrategy="sqrt" if labels.class_count else "onethird",
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -129,22 +139,16 @@ class Forest:
         ).fit(matrix)
 
 
-MllibLearner = Logistic | Ridge | Forest
-
-
 @dataclass(frozen=True)
-class MllibModel:
-    """A fitted MLlib model that reads packed vectors of the given layout."""
-
+class ForestModel:
     model: Model
-    layout: str
     class_count: int
 
     def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
-        return {f"_{self.layout}": packer.vectors(self.layout)}
+        return {"_vector": packer.vectors(ONE_HOT)}
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(rows.selectExpr("*", f"{quote(f'_{self.layout}')} AS features"))
+        scored = self.model.transform(rows.selectExpr("*", "_vector AS features"))
         if not self.class_count:
             return project(scored, rows.columns, {output: "prediction"})
         scored = scored.withColumn("probability", vector_to_array("probability"))

@@ -1,0 +1,86 @@
+"""A change of inputs that lets MLlib's linear solvers converge in tens of scans rather than thousands.
+
+Derived numbers and common categories are strongly correlated, which is what slows those solvers.
+Turning them onto their principal axes removes the correlation. A rotation keeps lengths, so the
+L2 penalty and hence the fitted model stay exactly the same.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from foldwright.models.training import TrainingSet
+from foldwright.models.vectors import NUMBERS, SLOTS, Design, Packer
+from foldwright.operators.vector_sums import Summaries, sum_by_key
+
+ROTATED_SLOTS = 192
+ROTATED_NUMBERS = 1_024
+
+_SAMPLE_ROWS = 2_048
+_ROUNDING_NOISE = 1e-12
+_FAINT_SPREAD = 10.0
+
+
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """The ``rotated`` slots in ascending order, and as columns the ``axes`` along which they vary at all."""
+
+    rotated: np.ndarray
+    axes: np.ndarray
+    width: int
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> "PrincipalAxes":
+        """A few rows choose the common slots, which affects only speed. The axes come from all rows."""
+        packer, rows = training.packer, training.rows.selectExpr(NUMBERS, SLOTS)
+        some = rows.limit(_SAMPLE_ROWS).toArrow().combine_chunks().to_batches()[0]
+        numbers, slots, _ = packer.design(some[NUMBERS], some[SLOTS])
+        seen, counts = np.unique(slots[slots >= 0], return_counts=True)
+        common = seen[np.argsort(-counts, kind="stable")[:ROTATED_SLOTS]]
+        rotated = np.union1d(np.arange(min(numbers.shape[1], ROTATED_NUMBERS)), common)
+
+        def products(batch: pa.RecordBatch) -> Summaries:
+            block = np.column_stack([np.ones(len(batch)), packer.design(batch[NUMBERS], batch[SLOTS]).columns(rotated)])
+            yield 0, block.T @ block
+
+        sums = sum_by_key(rows.coalesce(training.partitions), products)[0].reshape(len(rotated) + 1, -1)
+        spreads, axes = np.linalg.eigh(sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0])
+        varies = spreads > _ROUNDING_NOISE * np.trace(sums)
+        return cls(rotated, _faint_axes_blended(axes[:, varies], spreads[varies]), packer.width)
+
+    def vectors(self, packer: Packer) -> Column:
+        """The coordinates along the axes, followed by the other slots in their order."""
+
+        def pack(numbers: pa.Array, slots: pa.Array) -> pa.Array:
+            design = packer.design(numbers, slots)
+            dense = np.hstack([design.columns(self.rotated) @ self.axes, design.numbers[:, ROTATED_NUMBERS:]])
+            places = np.full(self.width + 1, -1)
+            places[self._others] = self.axes.shape[1] + np.arange(len(self._others))
+            return Design(dense, places[design.slots], max(self.axes.shape[1] + len(self._others), 1)).to_vectors()
+
+        return F.arrow_udf(pack, VectorUDT())(NUMBERS, SLOTS)
+
+    def turned_back(self, coefficients: np.ndarray) -> np.ndarray:
+        """Rows of coefficients for ``vectors`` as coefficients of the original slots."""
+        original = np.zeros((len(coefficients), self.width))
+        original[:, self.rotated] = coefficients[:, : self.axes.shape[1]] @ self.axes.T
+        original[:, self._others] = coefficients[:, self.axes.shape[1] :][:, : len(self._others)]
+        return original
+
+    @property
+    def _others(self) -> np.ndarray:
+        return np.delete(np.arange(self.width), self.rotated)
+
+
+def _faint_axes_blended(axes: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """Turn the axes of almost no spread among themselves until they have about the same.
+
+    MLlib scales every input to unit variance, which would blow up their penalties very unevenly.
+    """
+    count = np.count_nonzero(spreads < _FAINT_SPREAD)
+    blend, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(count, count)))
+    return np.hstack([axes[:, :count] @ blend, axes[:, count:]])

@@ -1,0 +1,198 @@
+"""The arithmetic of extremely randomised trees, for all nodes of a level at once."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+
+from foldwright.hashing import mix
+from foldwright.models.vectors import Design
+
+LEAF = -1
+
+_CHILD_SEED, _THRESHOLD_SEED, _ORDER_SEED = range(3)
+_CELLS_PER_BLOCK = 2**16
+
+
+class Routes(NamedTuple):
+    """Nodes in breadth-first order, roots first. The right child follows the left one."""
+
+    slots: np.ndarray
+    thresholds: np.ndarray
+    left_children: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray, thresholds: np.ndarray, first_child: int) -> "Routes":
+        return cls(slots, thresholds, first_child + 2 * (np.cumsum(slots != LEAF) - 1))
+
+    def step(self, nodes: np.ndarray, design: Design, rows: np.ndarray) -> np.ndarray:
+        return self.left_children[nodes] + (design.cells(rows, self.slots[nodes]) > self.thresholds[nodes])
+
+    def descend(self, root: int, design: Design) -> np.ndarray:
+        """The leaf that each row reaches."""
+        rows = np.arange(len(design.numbers))
+        nodes = np.full(len(rows), root)
+        while len(rows := rows[self.slots[nodes[rows]] != LEAF]):
+            nodes[rows] = self.step(nodes[rows], design, rows)
+        return nodes
+
+
+@dataclass
+class Level:
+    """Nodes with the ``sums`` of their rows, the first being the count, and those of the rows that go right."""
+
+    trees: np.ndarray
+    paths: np.ndarray
+    depths: np.ndarray
+    keys: np.ndarray
+    sums: np.ndarray
+    slots: np.ndarray
+    thresholds: np.ndarray
+    right_sums: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, trees: np.ndarray, paths: np.ndarray, depths: np.ndarray, keys: np.ndarray, sums: np.ndarray):
+        return cls(trees, paths, depths, keys, sums, np.full(len(keys), LEAF), np.zeros(len(keys)), np.zeros_like(sums))
+
+    @classmethod
+    def of_roots(cls, count: int, seed: int, sums: list[float]) -> "Level":
+        trees, paths = np.arange(count), np.full(count, "", object)
+        return cls.of_leaves(trees, paths, np.zeros(count, int), mix(trees, seed), np.outer(np.ones(count), sums))
+
+    @classmethod
+    def joined(cls, levels: list["Level"]) -> "Level":
+        return cls(*map(np.concatenate, zip(*(vars(level).values() for level in levels))))
+
+    @property
+    def row_counts(self) -> np.ndarray:
+        return self.sums[:, 0]
+
+    def is_open(self, max_depth: int | None) -> np.ndarray:
+        return (self.row_counts > 1) & (self.depths < (np.inf if max_depth is None else max_depth))
+
+    def take(self, nodes: np.ndarray) -> "Level":
+        return Level(*(values[nodes] for values in vars(self).values()))
+
+    def routes(self) -> Routes:
+        return Routes.of(self.slots, self.thresholds, np.count_nonzero(self.depths == 0))
+
+    def children(self) -> "Level":
+        parents = self.take(np.repeat(np.flatnonzero(self.slots != LEAF), 2))
+        sides = np.arange(len(parents.keys)) % 2
+        paths = parents.paths + np.array(["L", "R"], object)[sides]
+        sums = np.where(sides[:, None], parents.right_sums, parents.sums - parents.right_sums)
+        return Level.of_leaves(parents.trees, paths, parents.depths + 1, _draw(parents.keys, sides, _CHILD_SEED), sums)
+
+
+class Measurable(Protocol):
+    def extremes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places that have rows, and for each the least of its numbers and label, then of their negatives."""
+
+    def sums_above(self, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cells ``place * width + slot``, and the sums of the rows that exceed the threshold or set the slot."""
+
+
+class Sample(NamedTuple):
+    """Some ``rows`` of a design in memory, sorted by the ``places`` of the nodes that they are in.
+
+    The design's numbers should be stored by column. ``addends`` has what is summed, an array each.
+    """
+
+    design: Design
+    labels: np.ndarray
+    addends: list[np.ndarray]
+    rows: np.ndarray
+    places: np.ndarray
+
+    def moved_to(self, places: np.ndarray) -> "Sample":
+        """The rows in new places; those given -1 are left out."""
+        order = np.argsort(places, kind="stable")[np.count_nonzero(places < 0) :]
+        return self._replace(rows=self.rows[order], places=places[order])
+
+    def extremes(self) -> tuple[np.ndarray, np.ndarray]:
+        places, starts = np.unique(self.places, return_index=True)
+        lows, highs = [], []
+        for block in chain((block for _, block in self._blocks()), [self.labels[None, self.rows]]):
+            lows.append(np.minimum.reduceat(block, starts, 1))
+            highs.append(-np.maximum.reduceat(block, starts, 1))
+        return places, np.vstack(lows + highs).T
+
+    def sums_above(self, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places, starts, counts = np.unique(self.places, return_index=True, return_counts=True)
+        addends, width = [addend[self.rows] for addend in self.addends], self.design.width
+        slots = self.design.slots[self.rows]
+        rows = np.nonzero(slots >= 0)[0]
+        set_cells = pa.array(self.places[rows] * width + slots[slots >= 0]).dictionary_encode()
+        cells, cell_of = [set_cells.dictionary.to_numpy()], set_cells.indices.to_numpy()
+        sums = [[np.bincount(cell_of, addend[rows], len(cells[0])) for addend in addends]]
+        for numbers, block in self._blocks():
+            above = block > thresholds[places[:, None], numbers].T.repeat(counts, axis=1)
+            cells.append((places * width + numbers[:, None]).ravel())
+            sums.append([np.add.reduceat(above * addend, starts, 1).ravel() for addend in addends])
+        return np.concatenate(cells), np.hstack(sums, dtype=float).T
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few numbers at a time with the rows' values, so that the work stays in the processor's cache."""
+        columns, step = self.design.numbers.T, max(1, _CELLS_PER_BLOCK // len(self.rows))
+        for start in range(0, len(columns), step):
+            block = columns[start : start + step].take(self.rows, axis=1)
+            yield start + np.arange(len(block)), block
+
+
+def split_nodes(level: Level, nodes: np.ndarray, rows: Measurable, draws: int, width: int) -> None:
+    """Give each of the nodes its best draw, unless it has one label only or no varying slot."""
+    keys = level.keys[nodes]
+    lows, negated_highs = np.hsplit(rows.extremes()[1], 2)
+    is_mixed, lows, highs = lows[:, -1] < -negated_highs[:, -1], lows[:, :-1], -negated_highs[:, :-1]
+    thresholds = lows + _uniform(keys[:, None], np.arange(lows.shape[1])) * (highs - lows)
+    thresholds = np.where(thresholds < highs, thresholds, lows)
+
+    cells, right = rows.sums_above(thresholds)
+    places, slots = np.divmod(cells, max(width, 1))
+    drawn = np.flatnonzero(is_mixed[places] & (0 < right[:, 0]) & (right[:, 0] < level.row_counts[nodes][places]))
+    turns = (_draw(keys[places[drawn]], slots[drawn], _ORDER_SEED) >> np.uint64(28)).astype(np.int64)
+    drawn = drawn[np.argsort(places[drawn] << 36 | turns)]
+    _, starts, counts = np.unique(places[drawn], return_index=True, return_counts=True)
+    drawn = drawn[np.arange(len(drawn)) - np.repeat(starts, counts) < draws]
+    places, slots, right = places[drawn], slots[drawn], right[drawn]
+
+    # The gain is rounded so that draws with the same split tie, in whatever order their sums were taken.
+    left = level.sums[nodes[places]] - right
+    apart = left[:, 1:] / left[:, :1] - right[:, 1:] / right[:, :1]
+    gains = np.float32(np.sqrt(left[:, 0] * right[:, 0] * (apart**2).sum(axis=1)))
+    _, starts, counts = np.unique(places, return_index=True, return_counts=True)
+    best = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), counts))
+    best = best[np.unique(places[best], return_index=True)[1]]
+
+    places, slots = places[best], slots[best]
+    chosen, is_number = _uniform(keys[places], slots), slots < lows.shape[1]
+    chosen[is_number] = thresholds[places[is_number], slots[is_number]]
+    level.slots[nodes[places]], level.thresholds[nodes[places]] = slots, chosen
+    level.right_sums[nodes[places]] = right[best]
+
+
+def grow_subtrees(crown: Level, sample: Sample, draws: int, max_depth: int | None) -> Level:
+    """The nodes of the crown that the sample's rows are in, and everything below them."""
+    roots, places = np.unique(sample.places, return_inverse=True)
+    levels = [crown.take(roots)]
+    while (is_open := levels[-1].is_open(max_depth)).any():
+        level, nodes = levels[-1], np.flatnonzero(is_open)
+        sample = sample.moved_to(np.where((places >= 0) & is_open[places], np.cumsum(is_open)[places] - 1, -1))
+        split_nodes(level, nodes, sample, draws, sample.design.width)
+        places = np.full(len(sample.places), -1)
+        moving = level.slots[nodes[sample.places]] != LEAF
+        routes = Routes.of(level.slots, level.thresholds, first_child=0)
+        places[moving] = routes.step(nodes[sample.places[moving]], sample.design, sample.rows[moving])
+        levels.append(level.children())
+    return Level.joined(levels)
+
+
+def _draw(keys: np.ndarray, numbers: np.ndarray, seed: int) -> np.ndarray:
+    return mix(keys + numbers.astype(np.uint64), seed)
+
+
+def _uniform(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (_draw(keys, slots, _THRESHOLD_SEED) >> np.uint64(11)) / 2**53

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwright.errors import ModellingError
@@ -10,19 +11,22 @@ from foldwright.models.vectors import Packer
 
 @dataclass(frozen=True)
 class ModelSizes:
-    """Upper bounds on the learners' own settings. The defaults bind nothing."""
+    """Upper bounds on the number and depth of trees. The defaults bind nothing."""
 
     trees: int = 10_000
     forest_depth: int = 30
+    extra_depth: int | None = None
     rounds: int = 10_000
     boost_depth: int = 30
-    bins: int = 255
-    iterations: int = 10_000
-    tolerance: float = 0.0
+
+    @classmethod
+    def parse(cls, text: str) -> "ModelSizes":
+        """Bounds written like ``trees=50,rounds=80``."""
+        pairs = (item.partition("=") for item in text.split(",") if item.strip())
+        return cls(**{name.strip(): int(bound) for name, _, bound in pairs})
 
 
 FULL_SIZE = ModelSizes()
-COMPACT = ModelSizes(trees=20, forest_depth=8, rounds=20, boost_depth=4, bins=32, iterations=50, tolerance=1e-4)
 
 
 @dataclass(frozen=True)
@@ -53,3 +57,13 @@ class TrainingSet:
     partitions: int
     packer: Packer
     labels: Labels
+
+
+def estimates_of(margins: np.ndarray, class_count: int) -> np.ndarray:
+    """Margins with one row per output as estimates or probabilities."""
+    if class_count == 0:
+        return margins
+    if class_count == 2:
+        return np.exp(-np.logaddexp(0, -margins))
+    weights = np.exp(margins - margins.max(axis=0))
+    return weights / weights.sum(axis=0)

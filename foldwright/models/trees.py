@@ -13,26 +13,6 @@ _GRADIENT, _HESSIAN, _ROWS = range(3)
 _MIN_HESSIAN = 1e-3
 _CELLS_PER_CHUNK = 2**15
 
-# A row count, and a fixed number of evenly spaced order statistics of every input.
-Sketch = tuple[int, np.ndarray]
-
-
-def quantile_sketch(columns: np.ndarray, size: int) -> Sketch:
-    row_count = columns.shape[1]
-    return row_count, np.sort(columns, axis=1)[:, _midpoints(size, row_count).astype(int)]
-
-
-def merge_sketches(*sketches: Sketch) -> Sketch:
-    row_counts, points = zip(*sketches)
-    size = points[0].shape[1]
-    weights = np.repeat(row_counts, size) / size
-    ranks = _midpoints(size, sum(row_counts))
-    merged = np.empty_like(points[0])
-    for index, values in enumerate(np.hstack(points)):
-        order = np.argsort(values, kind="stable")
-        merged[index] = values[order[np.searchsorted(np.cumsum(weights[order]), ranks)]]
-    return sum(row_counts), merged
-
 
 @dataclass(frozen=True)
 class Binning:
@@ -42,8 +22,9 @@ class Binning:
     edges: list[np.ndarray]
 
     @classmethod
-    def of(cls, sketch: Sketch, bins: int) -> "Binning":
-        edges = [_edges(points, bins) for points in sketch[1]]
+    def of(cls, quantiles: np.ndarray, bins: int) -> "Binning":
+        """From a row of evenly spaced quantiles per input, more of them than there are bins."""
+        edges = [_edges(points, bins) for points in quantiles]
         inputs = [index for index, ends in enumerate(edges) if len(ends)] or [0]
         return cls(inputs, [edges[index] for index in inputs])
 
@@ -67,10 +48,6 @@ def _without_repeats(ascending: np.ndarray) -> np.ndarray:
     return ascending[np.append(True, ascending[1:] > ascending[:-1])]
 
 
-def _midpoints(size: int, row_count: int) -> np.ndarray:
-    return (np.arange(size) + 0.5) * row_count / size
-
-
 @dataclass
 class Tree:
     """Split ``i`` sends the rows of its node to node ``2i + 1``, or to ``2i + 2`` if above the cut."""
@@ -151,6 +128,8 @@ class Sapling:
 
     def grow(self, measured: np.ndarray) -> None:
         nodes = self.nodes
+        measured = measured.reshape(3, len(nodes), -1).copy()
+        measured[_ROWS] = measured[_ROWS].round()
         if self._parents is not None:
             nodes = nodes + [node + 1 if node % 2 else node - 1 for node in nodes]
             measured = np.concatenate([measured, self._parents - measured], axis=1)

@@ -6,6 +6,7 @@ query plan, which does not suit vocabularies of many thousands.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from foldwright.functions.sql import array, literal
 from foldwright.models.scaling import NumberScale
 from foldwright.models.vocabulary import UNSEEN, CategoryCodes
 
@@ -21,17 +23,11 @@ NUMBERS = "_numbers"
 ORDINALS = "_ordinals"
 SLOTS = "_slots"
 
-# Standardised numbers and one-hot categories, for linear models.
+# Standardised numbers and one-hot categories, for linear models and forests.
 ONE_HOT = "one_hot"
-# The same for forests, which hold every row densely: a wide column is one ordinal slot instead.
-NARROW_ONE_HOT = "narrow_one_hot"
 # Plain numbers and ordinal categories, for boosting.
 ORDINAL = "ordinal"
 
-MAX_NARROW_SLOTS = 64
-# Coefficients are sent to every task, so further slots of a column wrap around and are shared.
-MAX_SLOTS = 2**18
-
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Arrow lists of equal length as the rows of a matrix, with null as NaN."""
@@ -43,6 +39,72 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def output_type(class_count: int) -> str:
+    return "array<double>" if class_count > 2 else "double"
+
+
+def to_output(estimates: np.ndarray, class_count: int) -> pa.Array:
+    """A model's column from a matrix: all its class probabilities, else just its last column."""
+    return as_lists(estimates) if class_count > 2 else pa.array(estimates[:, -1])
+
+
+class Design(NamedTuple):
+    """One-hot rows of ``width`` slots: the leading ``numbers``, and the slot that each category sets or -1."""
+
+    numbers: np.ndarray
+    slots: np.ndarray
+    width: int
+
+    def take(self, rows: np.ndarray | slice) -> "Design":
+        return Design(self.numbers[rows], self.slots[rows], self.width)
+
+    def cells(self, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The value of one slot in each of the rows."""
+        is_number = slots < self.numbers.shape[1]
+        values = np.empty(len(rows))
+        values[is_number] = self.numbers[rows[is_number], slots[is_number]]
+        values[~is_number] = (self.slots[rows[~is_number]] == slots[~is_number, None]).any(axis=1)
+        return values
+
+    def columns(self, wanted: np.ndarray) -> np.ndarray:
+        """Some slots, given in ascending order, as a dense matrix."""
+        places = np.full(self.width + 1, len(wanted))
+        places[wanted] = np.arange(len(wanted))
+        dense = np.zeros((len(self.numbers), len(wanted) + 1))
+        np.put_along_axis(dense, places[self.slots], 1, axis=1)
+        numbers = wanted[wanted < self.numbers.shape[1]]
+        dense[:, : len(numbers)] = self.numbers[:, numbers]
+        return dense[:, :-1]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row per slot. Equal rows give equal results, to the last bit."""
+        padded = np.vstack([weights, np.zeros(weights.shape[1])])
+        leading = np.ascontiguousarray(weights[: self.numbers.shape[1]].T)
+        of_numbers = np.einsum("rs,os->ro", np.ascontiguousarray(self.numbers), leading)
+        return sum(padded.take(self.slots.T, axis=0), of_numbers)
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        """The transpose's product with a matrix that has a row per row."""
+        places, repeats = self.slots.ravel() + 1, self.slots.shape[1]
+        sums = [np.bincount(places, column.repeat(repeats), self.width + 1)[1:] for column in values.T]
+        product = np.column_stack(sums).astype(float)
+        product[: self.numbers.shape[1]] = self.numbers.T @ values
+        return product
+
+    def to_vectors(self) -> pa.Array:
+        indices = np.hstack([np.broadcast_to(np.arange(self.numbers.shape[1]), self.numbers.shape), self.slots])
+        values, is_set = np.hstack([self.numbers, np.ones(self.slots.shape)]), indices >= 0
+        offsets = np.concatenate([[0], np.cumsum(is_set.sum(axis=1))]).astype(np.int32)
+        children = [
+            np.zeros(len(values), dtype=np.int8),
+            pa.repeat(pa.scalar(self.width, pa.int32()), len(values)),
+            pa.ListArray.from_arrays(offsets, indices[is_set].astype(np.int32)),
+            pa.ListArray.from_arrays(offsets, values[is_set]),
+        ]
+        vector_type = to_arrow_type(VectorUDT())
+        return pa.StructArray.from_arrays(children, names=vector_type.names).cast(vector_type)
+
+
 @dataclass(frozen=True)
 class Packer:
     """The statistics of one training subset as arrays. Columns without values are left out."""
@@ -66,45 +128,33 @@ class Packer:
         categories = as_matrix(ordinals, len(self.slot_counts))[:, self.slot_counts > 0]
         return np.hstack([self._filled(numbers)[:, ~np.isnan(self.fill)], categories])
 
-    def pack(self, layout: str, numbers: pa.Array, ordinals: pa.Array, slots: pa.Array) -> pa.Array:
-        """Sparse vectors: the numbers, then for each categorical column its slot or slots."""
-        values = self._filled(numbers)
-        if layout != ORDINAL:
-            # A column whose variance overflows cannot be scaled, and is read as constant.
-            values = np.nan_to_num((values - self.mean) / self.deviation, posinf=0, neginf=0)
+    @property
+    def ordinal_values(self) -> str:
+        """SQL for a row of ``ordinal_matrix``."""
+        known = np.flatnonzero(~np.isnan(self.fill))
+        numbers = [f"coalesce(get({NUMBERS}, {place}), {literal(self.fill[place])})" for place in known]
+        return array([*numbers, *(f"get({ORDINALS}, {place})" for place in np.flatnonzero(self.slot_counts))], "double")
+
+    @property
+    def width(self) -> int:
+        """The number of slots in the one-hot layout."""
+        return int(np.count_nonzero(~np.isnan(self.fill)) + self.slot_counts.sum())
+
+    def design(self, numbers: pa.Array, slots: pa.Array) -> Design:
+        # A column whose variance overflows cannot be scaled, and is read as constant.
+        values = np.nan_to_num((self._filled(numbers) - self.mean) / self.deviation, posinf=0, neginf=0)
         values = values[:, ~np.isnan(self.fill)]
-
-        used = self.slot_counts > 0
-        ordinal, slot = (as_matrix(codes, len(used))[:, used] for codes in (ordinals, slots))
-        widest_one_hot = {ONE_HOT: np.inf, NARROW_ONE_HOT: MAX_NARROW_SLOTS, ORDINAL: 0}[layout]
-        one_hot = self.slot_counts[used] <= widest_one_hot
-        widths = np.where(one_hot, np.minimum(self.slot_counts[used], MAX_SLOTS), 1)
-        starts = values.shape[1] + np.cumsum(widths) - widths
-
-        number_indices = np.broadcast_to(np.arange(values.shape[1]), values.shape)
-        return _sparse_vectors(
-            size=values.shape[1] + widths.sum(),
-            indices=np.hstack([number_indices, starts + np.where(one_hot, slot % MAX_SLOTS, 0)]),
-            values=np.hstack([values, np.where(one_hot, 1.0, ordinal)]),
-            is_set=np.hstack([np.ones(values.shape, dtype=bool), ~one_hot | (slot != UNSEEN)]),
-        )
+        own = as_matrix(slots, len(self.slot_counts))
+        starts = values.shape[1] + np.cumsum(self.slot_counts) - self.slot_counts
+        return Design(values, np.where(own == UNSEEN, -1, starts + own)[:, self.slot_counts > 0], self.width)
 
     def vectors(self, layout: str) -> Column:
-        """A vector column over ``_numbers``, ``_ordinals`` and ``_slots``."""
-
-        def pack(numbers: pa.Array, ordinals: pa.Array, slots: pa.Array) -> pa.Array:
-            return self.pack(layout, numbers, ordinals, slots)
-
-        return F.arrow_udf(pack, VectorUDT())(NUMBERS, ORDINALS, SLOTS)
+        """A column of sparse vectors: the numbers, then for each categorical column its slot or slots."""
 
+        def pack(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            if layout == ONE_HOT:
+                return self.design(numbers, codes).to_vectors()
+            matrix = self.ordinal_matrix(numbers, codes)
+            return Design(matrix, np.zeros((len(matrix), 0), int), matrix.shape[1]).to_vectors()
 
-def _sparse_vectors(size: int, indices: np.ndarray, values: np.ndarray, is_set: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(is_set.sum(axis=1))]).astype(np.int32)
-    children = [
-        np.zeros(len(values), dtype=np.int8),
-        np.full(len(values), size, dtype=np.int32),
-        pa.ListArray.from_arrays(offsets, indices[is_set].astype(np.int32)),
-        pa.ListArray.from_arrays(offsets, values[is_set]),
-    ]
-    vector_type = to_arrow_type(VectorUDT())
-    return pa.StructArray.from_arrays(children, names=vector_type.names).cast(vector_type)
+        return F.arrow_udf(pack, VectorUDT())(NUMBERS, SLOTS if layout == ONE_HOT else ORDINALS)

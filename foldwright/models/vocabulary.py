@@ -5,7 +5,7 @@ few numbers per column are ever gathered.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -68,14 +68,14 @@ class Vocabulary:
             return total([f"if({_occurs(n, min_count)}, {1 << n}L, 0L)" for n in numbers])
 
         entry = {"ordinal": "seen - 1", "slot": "common - 1", "seen_in": mask(1), "common_in": mask(MIN_COMMON_COUNT)}
-        stored = LookupTable.of(project(ranked, counts.columns, entry))
+        stored = LookupTable.of(project(ranked, counts.columns, entry)).with_hot_entries("size_0")
         summaries = aggregate(stored.entries, ["key_no"], {"subsets": array(map(_column_summary, numbers))})
         by_column = dict(summaries.collect())
         codes = [
             [_codes(by_column[key_no][n]) if key_no in by_column else CategoryCodes() for key_no in range(len(keys))]
             for n in numbers
         ]
-        return cls(LookupTable(stored.entries.selectExpr("key_no", "key", *entry), stored.large_keys), codes)
+        return cls(replace(stored, entries=stored.entries.selectExpr("key_no", "key", *entry)), codes)
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_codes``, from which ``ordinals`` and ``slots`` are read for any subset."""

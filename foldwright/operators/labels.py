@@ -2,22 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.errors import DatasetError
-from foldwright.functions.flags import TRUE_FALSE, ZERO_ONE, true_false_text, truth_value
+from foldwright.functions.flags import OTHER, TRUE_FALSE, ZERO_ONE, true_false_text, truth_value
 from foldwright.functions.numbers import finite, number, parse_number
 from foldwright.functions.sql import literal, quote
-from foldwright.operators.frames import aggregate
+from foldwright.operators.frames import aggregate, local_table, project, with_columns
+from foldwright.operators.lookup import FOUND, LookupTable, found
+from foldwright.operators.ordering import with_running_sums
 from foldwright.operators.quantiles import exact_quantiles
+from foldwright.schema import LABEL
+from foldwright.workspace import materialize_and_measure
 
 BINARY = "binary"
 MULTICLASS = "multiclass"
 REGRESSION = "regression"
 
-# The class list travels with every plan, so its length is checked.
-MAX_CLASSES = 10_000
-
 
 def stored_value(table: DataFrame, column: str) -> str:
     """A column as stored, except that NaN is null."""
@@ -29,55 +29,58 @@ class ClassTarget:
     """Integer codes for a class column.
 
     A true/false target is coded 1 and 0 whatever its case and padding. Other classes are the values
-    as stored, numbered in the order of their text, so that 10 precedes 2.
+    as stored, numbered in the order of their text, so that 10 precedes 2. Their ``dictionary`` is a
+    table that is looked up in both directions, so there may be any number of them.
     """
 
     value: str
     data_type: str
-    classes: list[str]
-    is_true_false: bool
+    class_count: int
+    dictionary: LookupTable | None
     unlabelled_rows: int
 
     @classmethod
     def fit(cls, table: DataFrame, column: str) -> "ClassTarget":
-        value = stored_value(table, column)
-        sizes = aggregate(table, [f"CAST({value} AS STRING) AS text"], {"size": "count(*)"})
-        found = sizes.selectExpr("*", f"{truth_value('text')} AS truth").take(MAX_CLASSES + 2)
-        labelled = sorted(row for row in found if row.text is not None)
-        if len(labelled) > MAX_CLASSES:
-            raise DatasetError(f"{column} has more than {MAX_CLASSES} classes; is it a numeric target?")
-
-        is_true_false = all(row.truth is not None for row in labelled)
-        classes = ["False", "True"] if is_true_false else [row.text for row in labelled]
-        unlabelled_rows = sum(row.size for row in found if row.text is None)
-        return cls(value, dict(table.dtypes)[column], classes, is_true_false, unlabelled_rows)
-
-    @property
-    def class_count(self) -> int:
-        return len(self.classes)
+        value, data_type = stored_value(table, column), dict(table.dtypes)[column]
+        sizes, measured = materialize_and_measure(
+            aggregate(table, [f"CAST({value} AS STRING) AS text"], {"size": "count(*)"}),
+            classes="count(text)",
+            truths=f"count({truth_value('text')})",
+            unlabelled="coalesce(sum(size) FILTER (WHERE text IS NULL), 0)",
+        )
+        if measured["classes"] == measured["truths"]:
+            return cls(value, data_type, 2, None, measured["unlabelled"])
+        classes = sizes.where("text IS NOT NULL").selectExpr("0 AS key_no", "text")
+        ranked = with_running_sums(classes, "key_no", ["text"], {"rank": "1"})
+        keys = "explode(array('text ' || text, 'code ' || (rank - 1))) AS key"
+        dictionary = LookupTable.of(ranked.selectExpr("key_no", keys, "int(rank - 1) AS code", "text"))
+        return cls(value, data_type, measured["classes"], dictionary, measured["unlabelled"])
 
     @property
     def task(self) -> str:
         return BINARY if self.class_count == 2 else MULTICLASS
 
-    @property
-    def label(self) -> str:
-        """The row's class code; null for an unlabelled row."""
-        if self.is_true_false:
-            return truth_value(self.value)
-        return f"int(nullif(array_position({literal(self.classes)}, CAST({self.value} AS STRING)), 0) - 1)"
-
-    def class_of(self, code: str) -> str:
-        """The training label of a code; null for a code that no class has."""
-        if self.is_true_false:
-            return true_false_text(f"{code} = 1")
-        return f"CAST(get({literal(self.classes)}, int({code})) AS {self.data_type})"
-
-    def decode(self, code: str, template_format: str) -> str:
-        """A predicted code as the template wants it, or else as a training label."""
-        if template_format == TRUE_FALSE:
-            return true_false_text(f"{code} = 1")
-        return f"bigint({code})" if template_format == ZERO_ONE else self.class_of(code)
+    def classes(self, spark: SparkSession) -> DataFrame:
+        """Each ``code`` with the text of its ``label``."""
+        if self.dictionary is None:
+            return local_table(spark, enumerate(["False", "True"]), "code int, label string")
+        return self.dictionary.entries.where("startswith(key, 'code ')").selectExpr("code", "text AS label")
+
+    def with_labels(self, table: DataFrame) -> DataFrame:
+        """Add ``_label``: the row's class code, or null for an unlabelled row."""
+        if self.dictionary is None:
+            return with_columns(table, {LABEL: truth_value(self.value)})
+        attached = self.dictionary.attach(table, [f"'text ' || CAST({self.value} AS STRING)"])
+        return project(attached, table.columns, {LABEL: found(0, "code")})
+
+    def with_classes(self, table: DataFrame, code: str, output: str, template_format: str = OTHER) -> DataFrame:
+        """Add a code as a flag template wants it, or else its training label, which is null if no class has it."""
+        if template_format == ZERO_ONE:
+            return with_columns(table, {output: f"bigint({code})"})
+        if template_format == TRUE_FALSE or self.dictionary is None:
+            return with_columns(table, {output: true_false_text(f"{code} = 1")})
+        attached = self.dictionary.attach(table, [f"'code ' || int({code})"])
+        return with_columns(attached, {output: f"CAST({found(0, 'text')} AS {self.data_type})"}).drop(FOUND)
 
 
 @dataclass(frozen=True)
@@ -102,5 +105,8 @@ class NumericTarget:
     def label(self) -> str:
         return f"coalesce({self.value}, {literal(self.median)})"
 
+    def with_labels(self, table: DataFrame) -> DataFrame:
+        return with_columns(table, {LABEL: self.label})
+
 
 Target = ClassTarget | NumericTarget

@@ -4,28 +4,32 @@ Frequencies, group statistics, target encodings and vocabularies all aggregate b
 result back to the rows. One ``LookupTable`` holds the entries of all key columns, and its measured
 size decides how they reach the rows:
 
-* the columns whose entries fit Spark's broadcast threshold are joined without a shuffle;
+* the columns whose entries fit Spark's broadcast threshold are looked up without a shuffle;
 * the others go through a shuffle join in which hot keys are salted;
 * however many columns there are, the rows themselves are shuffled at most once.
 """
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from foldwright.functions.sql import array, is_in, quote
-from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions
+from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions, with_columns
 from foldwright.schema import row_key
 from foldwright.workspace import materialize
 
 FOUND = "_found"
 ENTRY = "_entry"
 
-MAX_DIRECT_JOINS = 8
+# Planning a chain of more broadcast joins than this takes longer than probing an Arrow table.
+MAX_CHAINED_JOINS = 8
 HOT_KEY_SAMPLE = 0.01
 _ENTRY_OVERHEAD_BYTES = 48
 
@@ -42,10 +46,14 @@ def found(key_no: int, field: str, entries: str = FOUND) -> str:
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Stored entries ``(key_no, key, fields...)`` with scalar fields. Null is a key like any other."""
+    """Stored entries ``(key_no, key, fields...)`` with scalar fields. Null is a key like any other.
+
+    ``hot_entries`` are pairs as from ``hot_keys``, for the rows of a stream, which cannot be sampled.
+    """
 
     entries: DataFrame
     large_keys: list[int]
+    hot_entries: Sequence[Sequence[int]] = ()
 
     @classmethod
     def of(cls, entries: DataFrame) -> "LookupTable":
@@ -66,47 +74,72 @@ class LookupTable:
         """Aggregate ``keyed_cells`` per key. Hot keys shrink to one row per task before the shuffle."""
         return cls.of(aggregate(cells, ["key_no", "key"], measures))
 
+    def with_hot_entries(self, size: str) -> "LookupTable":
+        """Expect a stream's keys to be as common as the entries' field ``size`` says."""
+        if not self.large_keys:
+            return self
+        sizes = self._addressed(large=True).selectExpr("xxhash64(_address) AS key_hash", f"{ENTRY}.{size} AS size")
+        return replace(self, hot_entries=list(_ways_to_split(sizes).items()))
+
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_found``: an array with each key's entry, or null where there is none."""
         if not keys:
             entry_type = self._addressed(large=False).schema[ENTRY].dataType.simpleString()
             return rows.selectExpr("*", f"{array([], entry_type)} AS {FOUND}")
-        if rows.isStreaming or (len(keys) <= MAX_DIRECT_JOINS and len(self.large_keys) <= 1):
-            return self._join_each(rows, keys)
-        identity = row_key(rows)
-        in_key_order = f"sort_array(collect_list(struct(key_no, {ENTRY}))).{ENTRY}"
-        gathered = aggregate(self.cells(rows, keys), identity, {FOUND: in_key_order})
-        # Both sides are as long as the table, whatever the optimizer estimates.
-        return project(rows.join(gathered.hint("merge"), identity), [*rows.columns, FOUND])
+        large = [key_no for key_no in range(len(keys)) if key_no in self.large_keys]
+        small = {key_no: key for key_no, key in enumerate(keys) if key_no not in large}
+        # Small keys come last, so that a shuffle does not carry their entries.
+        joined = self._attach_small(self._join_large(rows, keys, large), small)
+        return project(joined, rows.columns, {FOUND: array(f"{ENTRY}_{key_no}" for key_no in range(len(keys)))})
 
     def cells(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One narrow row per input row and key: the row key, ``key_no``, ``key`` and ``_entry``."""
-        parts = []
-        for large in (False, True):
-            cells = [
-                f"struct({key_no} AS key_no, string({key}) AS key)"
-                for key_no, key in enumerate(keys)
-                if (key_no in self.large_keys) == large
-            ]
-            if cells:
-                exploded = rows.selectExpr(*row_key(rows), f"inline({array(cells)})")
-                parts.append(self._join(exploded, "key_no", "key", large))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _join_each(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        joined = rows
-        for key_no, key in enumerate(keys):
-            joined = self._join(joined, str(key_no), key, key_no in self.large_keys)
-            joined = joined.withColumnRenamed(ENTRY, f"{ENTRY}_{key_no}")
-        return project(joined, rows.columns, {FOUND: array(f"{ENTRY}_{key_no}" for key_no in range(len(keys)))})
+        kinds = sorted({key_no in self.large_keys for key_no in range(len(keys))})
+        return reduce(DataFrame.unionByName, (self._cells(rows, keys, large) for large in kinds))
+
+    def _cells(self, rows: DataFrame, keys: Sequence[str], large: bool) -> DataFrame:
+        cells = [
+            f"struct({key_no} AS key_no, string({key}) AS key)"
+            for key_no, key in enumerate(keys)
+            if (key_no in self.large_keys) == large
+        ]
+        return self._join(rows.selectExpr(*row_key(rows), f"inline({array(cells)})"), "key_no", "key", large)
+
+    def _attach_small(self, rows: DataFrame, keys: Mapping[int, str]) -> DataFrame:
+        if len(keys) <= MAX_CHAINED_JOINS:
+            for key_no, key in keys.items():
+                rows = self._join(rows, str(key_no), key, False).withColumnRenamed(ENTRY, f"{ENTRY}_{key_no}")
+            return rows
+        entries = self._addressed(large=False)
+        shared = rows.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in entries.toArrow().columns])
+
+        @F.arrow_udf(ArrayType(entries.schema[ENTRY].dataType.toNullable()))
+        def probe(addresses: pa.Array) -> pa.Array:
+            known, fields = shared.value
+            offsets = pc.subtract(addresses.offsets, addresses.offsets[0])
+            return pa.ListArray.from_arrays(offsets, fields.take(pc.index_in(addresses.flatten(), known)))
+
+        probed = rows.withColumn(FOUND, probe(F.expr(array(_address(str(no), key) for no, key in keys.items()))))
+        return with_columns(probed, {f"{ENTRY}_{no}": f"get({FOUND}, {place})" for place, no in enumerate(keys)})
+
+    def _join_large(self, rows: DataFrame, keys: Sequence[str], large: Sequence[int]) -> DataFrame:
+        if len(large) < 2 or rows.isStreaming:
+            for key_no in large:
+                rows = self._join(rows, str(key_no), keys[key_no], True).withColumnRenamed(ENTRY, f"{ENTRY}_{key_no}")
+            return rows
+        identity = row_key(rows)
+        in_key_order = f"sort_array(collect_list(struct(key_no, {ENTRY}))).{ENTRY}"
+        gathered = aggregate(self._cells(rows, keys, True), identity, {FOUND: in_key_order})
+        entries = {f"{ENTRY}_{key_no}": f"get({FOUND}, {place})" for place, key_no in enumerate(large)}
+        # Both sides are as long as the table, whatever the optimizer estimates.
+        return project(rows.join(gathered.hint("merge"), identity), rows.columns, entries)
 
     def _join(self, rows: DataFrame, key_no: str, key: str, large: bool) -> DataFrame:
         probe = rows.selectExpr("*", f"{_address(key_no, key)} AS _address")
-        entries = self._addressed(large)
-        # The size of a micro-batch already bounds the rows of any one key.
-        if large and not rows.isStreaming:
-            return salted_left_join(probe, entries, "_address").drop("_address")
-        return probe.join(entries if large else F.broadcast(entries), "_address", "left").drop("_address")
+        if not large:
+            return probe.join(F.broadcast(self._addressed(large)), "_address", "left").drop("_address")
+        hot = dict(self.hot_entries) if rows.isStreaming else None
+        return salted_left_join(probe, self._addressed(large), "_address", hot).drop("_address")
 
     def _addressed(self, large: bool) -> DataFrame:
         is_large = is_in("key_no", self.large_keys) if self.large_keys else "false"
@@ -128,9 +161,9 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def salted_left_join(probe: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+def salted_left_join(probe: DataFrame, entries: DataFrame, key: str, hot: dict[int, int] | None = None) -> DataFrame:
     """Left join on a key that is unique in ``entries``, spreading each hot key over several tasks."""
-    hot = hot_keys(probe, key)
+    hot = hot_keys(probe, key) if hot is None else hot
     if not hot:
         return probe.join(entries.hint("merge"), key, "left")
     fan_out = F.broadcast(local_table(probe.sparkSession, hot.items(), "_key_hash bigint, _ways int"))
@@ -151,9 +184,13 @@ def hot_keys(probe: DataFrame, key: str) -> dict[int, int]:
     A sample estimates the shares. It steers only where rows are sent, never which rows are kept.
     Each way holds a quarter of a partition's fair share, which also bounds the number of hot keys.
     """
-    quarters = 4 * shuffle_partitions(probe.sparkSession)
-    hashes = probe.sample(HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({key}) AS key_hash")
-    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(quarters + 1))
+    sample = probe.sample(HOT_KEY_SAMPLE, seed=0)
+    return _ways_to_split(sample.selectExpr(f"xxhash64({key}) AS key_hash", "1 AS size"))
+
+
+def _ways_to_split(sizes: DataFrame) -> dict[int, int]:
+    quarters = 4 * shuffle_partitions(sizes.sparkSession)
+    counts = dict(sizes.rollup("key_hash").agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(quarters + 1))
     sampled = counts.pop(None, 0)
     ways = {key_hash: count * quarters // sampled for key_hash, count in counts.items()}
     return {key_hash: count for key_hash, count in ways.items() if count > 1}

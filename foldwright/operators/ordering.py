@@ -8,7 +8,6 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwright.functions.sql import expressions
 from foldwright.operators.frames import aggregate, local_table, project
@@ -25,8 +24,8 @@ _NUMBER_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 def block_offsets(blocks: DataFrame, weights: Mapping[str, str]) -> tuple[DataFrame, dict[int, list[int]]]:
     """Per ``_group`` and ``_block``, the summed weights of the group's earlier blocks.
 
-    Returns that table, marked for broadcast, and the totals of each group. Its size is set by the
-    number of blocks and groups, not of rows.
+    Returns that table and the totals of each group. Its size is set by the number of blocks and
+    groups, not of rows, and Spark knows it exactly when it decides whether to broadcast.
     """
     sums = aggregate(blocks, [GROUP, BLOCK], {name: f"sum({sql})" for name, sql in weights.items()})
     totals: dict[int, list[int]] = defaultdict(lambda: [0] * len(weights))
@@ -35,7 +34,7 @@ def block_offsets(blocks: DataFrame, weights: Mapping[str, str]) -> tuple[DataFr
         offsets.append((group, block, *totals[group]))
         totals[group] = [before + amount for before, amount in zip(totals[group], amounts)]
     schema = ", ".join([f"{GROUP} int", f"{BLOCK} int", *(f"{name} bigint" for name in weights)])
-    return F.broadcast(local_table(blocks.sparkSession, offsets, schema)), dict(totals)
+    return local_table(blocks.sparkSession, offsets, schema), dict(totals)
 
 
 def with_position(table: DataFrame) -> DataFrame:

@@ -1,0 +1,33 @@
+"""Summing fixed-size NumPy summaries over a table, with MLlib's vector aggregate."""
+
+import gc
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Summaries = Iterable[tuple[int, np.ndarray]]
+
+
+def sum_by_key(table: DataFrame, summarise: Callable[[pa.RecordBatch], Summaries]) -> dict[int, np.ndarray]:
+    """Add up the (key, array) pairs of all batches, first within each task. The sums come back flat."""
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task. Going through the objects of pandas and Arrow
+        # again and again would cost an iterative job more than its sums do.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        sums = {}
+        for key, summary in (pair for batch in filter(len, batches) for pair in summarise(batch)):
+            sums[key] = sums.get(key, 0.0) + summary.ravel()
+        for key, values in sums.items():
+            yield pa.record_batch({"key": [key], "values": pa.ListArray.from_arrays([0, len(values)], values)})
+
+    partial_sums = table.mapInArrow(sum_task, "key long, values array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
+    keys, totals = partial_sums.groupBy("key").agg(total).toArrow().columns
+    return {key.as_py(): values.values.to_numpy() for key, values in zip(keys, totals)}

@@ -108,7 +108,8 @@ def multinomial(design, labels, unseen):
         p = softmax(design @ weights.T)
         gradient = ((p - np.eye(len(classes))[labels]).T @ design).ravel() + penalty @ weights.ravel()
         hessian = np.block([[(design.T * p[:, a] * ((a == b) - p[:, b])) @ design for b in classes] for a in classes])
-        weights -= np.linalg.lstsq(hessian + penalty, gradient)[0].reshape(weights.shape)
+        # Shifting all intercepts alike changes nothing, so the matrix needs a nudge to be regular.
+        weights -= np.linalg.solve(hessian + penalty + 1e-6 * np.eye(len(penalty)), gradient).reshape(weights.shape)
     return softmax(unseen @ weights.T)
 
 

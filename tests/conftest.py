@@ -1,14 +1,19 @@
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from foldwright.jobs.sizes import SIZES_VARIABLE
+from foldwright.models.mllib import Logistic
 from foldwright.session import build_session
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+os.environ[SIZES_VARIABLE] = "trees=20,forest_depth=8,extra_depth=14,rounds=20,boost_depth=3"
+
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "3g",
@@ -41,3 +46,9 @@ def odd_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(tiny_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def hasty_solvers(monkeypatch: pytest.MonkeyPatch) -> None:
+    """For tests of how a search proceeds, which make dozens of fits and do not need them to converge."""
+    monkeypatch.setattr(Logistic, "within", lambda learner, sizes: replace(learner, max_iterations=8))

@@ -7,15 +7,22 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from foldwright import Dataset, Settings, auto_predict
+from foldwright import Dataset, ModelSizes, Settings, SizeGate, auto_predict
 from foldwright.__main__ import main
 from foldwright.errors import DatasetError, InvalidSubmission
 from foldwright.jobs import prediction
+from foldwright.jobs.tables import BOOKING, TICKET
+from foldwright.models.experiment import Experiment
+from foldwright.models.preprocessing import Inputs
+from foldwright.operators.folds import assign_folds
+from foldwright.operators.frames import local_table
 from foldwright.plans import search
-from foldwright.plans.recipes import FAST, STANDARD
-from foldwright.schema import ROW
-from tests.brute_force import finite, rented_listings
-from tests.support import column, read_rows, table
+from foldwright.plans.recipes import FAST, SAFE, STANDARD
+from foldwright.schema import FOLD, LABEL, ROW, data_columns, text_columns
+from tests import brute_force
+from tests.brute_force import finite, one_hot_design, rented_listings
+from tests.brute_force_features import Text, synthesize
+from tests.support import column, in_order, read_rows, table
 from tests.test_ensembles import SMALLEST
 
 QUICK = Settings(sizes=SMALLEST, time_budget=0)
@@ -47,6 +54,7 @@ def test_the_command_line_turns_a_folder_into_a_submission(spark, tmp_path, caps
     assert "safe_baseline" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("hasty_solvers")
 def test_fast_mode_tries_all_its_recipes(spark, odd_dir, tmp_path):
     rows = prediction.strategy_search(
         spark, odd_dir, str(tmp_path), Settings("fast", sizes=SMALLEST, time_budget=1e6)
@@ -61,6 +69,7 @@ def test_fast_mode_tries_all_its_recipes(spark, odd_dir, tmp_path):
     assert (tmp_path / "submission.csv").exists()
 
 
+@pytest.mark.usefixtures("hasty_solvers")
 def test_a_failed_recipe_gives_way_and_a_spent_budget_skips_the_rest(spark, tiny_dir, tmp_path, monkeypatch):
     def fail(*arguments, **options):
         raise RuntimeError("made-up failure")
@@ -76,6 +85,7 @@ def test_a_failed_recipe_gives_way_and_a_spent_budget_skips_the_rest(spark, tiny
     assert np.mean([row.cancelled == str(test["risk_a"] >= 0.5) for row, test in zip(rows, tests)]) > 0.7
 
 
+@pytest.mark.usefixtures("hasty_solvers")
 def test_tickets_are_routed_to_their_products_queue(spark, data_dir):
     queues = defaultdict(Counter)
     for row in read_rows(data_dir, "ticket_train"):
@@ -98,6 +108,30 @@ def test_rents_follow_the_area(spark, data_dir):
     assert np.mean([row.rent for row in rows]) == pytest.approx(mean_rent, rel=0.1)
 
 
+def safe_features(spark, folder, domain):
+    """Safe mode's features of the training and the test rows, by brute force, and their kinds."""
+    tables = [domain.features(spark, folder), domain.test(spark, folder)]
+    train, test = read_rows(folder, f"{domain.name}_train"), read_rows(folder, f"{domain.name}_test")
+    kinds = {name: Text if name in text_columns(part) else list for part in tables for name in data_columns(part)}
+    columns = synthesize({n: kind(row.get(n) for row in train + test) for n, kind in kinds.items()}, SAFE.features)
+    rows = [row | dict(zip(columns, values)) for row, values in zip(train + test, zip(*columns.values()))]
+    texts = [name for name, values in columns.items() if isinstance(values, Text)]
+    return rows[: len(train)], rows[len(train) :], Inputs([name for name in columns if name not in texts], texts)
+
+
+def test_safe_mode_reaches_the_minimum_of_its_model(spark, tiny_dir):
+    train, test, inputs = safe_features(spark, tiny_dir, BOOKING)
+    fitted = brute_force.labelled_bookings(train)
+    labels = np.array([row["label"] for row in fitted])
+    unseen = one_hot_design(fitted, test, inputs)
+    expected = brute_force.logistic(one_hot_design(fitted, fitted, inputs), labels, unseen)
+
+    dataset = BOOKING.dataset(spark, tiny_dir)
+    target = search.fit_target(dataset.train, BOOKING.target, "other")
+    predictions = search.Search(dataset.train, dataset.test, BOOKING.target, target, Settings("safe")).run()
+    assert in_order(predictions, "output") == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_run_report(spark, odd_dir):
     (row,) = prediction.run_report(spark, odd_dir).collect()
     tickets = read_rows(odd_dir, "ticket_train")
@@ -105,6 +139,63 @@ def test_the_run_report(spark, odd_dir):
     assert row[:9] == ("queue_no", "ticket_id", "routed_to", "multiclass", len(tickets), 15, 83, 14, unlabelled)
     assert (row.recipe, row.model, row.used_fallback) == ("safe_baseline", "logistic_multiclass", False)
 
+    train, _, inputs = safe_features(spark, odd_dir, TICKET)
+    train = np.array([ticket for ticket in train if ticket["queue_no"] is not None])
+    codes = np.unique([str(ticket["queue_no"]) for ticket in train], return_inverse=True)[1]
+    keyed = local_table(spark, zip([ticket["row_no"] for ticket in train], codes), f"{ROW} bigint, {LABEL} int")
+    folds = np.array(in_order(assign_folds(keyed, 2, stratified=True)[0], FOLD))
+
+    def accuracy(held):
+        known, unseen = (one_hot_design(train[~held], part, inputs) for part in (train[~held], train[held]))
+        return np.mean(brute_force.multinomial(known, codes[~held], unseen).argmax(axis=1) == codes[held])
+
+    assert row.score == pytest.approx(np.mean([accuracy(folds == fold) for fold in (0, 1)]))
+
+
+def shops(spark, target, placeholder):
+    """A small data set whose target is an expression of ``n``, and whose template holds a placeholder."""
+    columns = ["id AS seq", "id AS line_id", "id % 10 AS n", "'shop' || id % 5 AS shop", f"{target} AS answer"]
+    train = spark.range(400).selectExpr(*columns)
+    template = spark.range(10).selectExpr("id AS seq", "id AS line_id", f"{placeholder} AS answer")
+    return Dataset.of(train, train.where("seq < 10").drop("answer"), template, order_by="seq")
+
+
+@pytest.mark.parametrize("placeholder", ["0", "double(NULL)"])
+@pytest.mark.usefixtures("hasty_solvers")
+def test_many_classes_survive_a_template_that_looks_like_flags(spark, tmp_path, placeholder):
+    auto_predict(shops(spark, "array(2, 3, 7, 10, 25)[int(id % 5)]", placeholder), str(tmp_path), Settings("safe"))
+    answers = [line.split(",")[1] for line in (tmp_path / "submission.csv").read_text().splitlines()]
+    assert answers == ["answer", *["2", "3", "7", "10", "25"] * 2]
+
+
+@pytest.mark.parametrize(
+    ("task", "target", "expected", "fold_counts"),
+    [
+        ("binary", "int(n > 4)", [0] * 5 + [1] * 5, [4, 3, 4, 3, 4, 4]),
+        ("multiclass", "n DIV 4", [n // 4 for n in range(10)], [4] * 3),
+        ("regression", "n + id / 40000", list(range(10)), [4] * 3),
+    ],
+)
+@pytest.mark.usefixtures("hasty_solvers")
+def test_standard_mode_finishes_all_recipes(spark, tmp_path, monkeypatch, task, target, expected, fold_counts):
+    asked, out_of_fold = [], Experiment.out_of_fold
+    monkeypatch.setattr(Experiment, "out_of_fold", lambda *given: asked.append(given[2]) or out_of_fold(*given))
+    settings = Settings(sizes=SMALLEST, time_budget=1e6, single_file=False, all_candidates_up_to=SizeGate(399, 1000))
+    outcome = auto_predict(shops(spark, target, "-1D"), str(tmp_path), settings)
+
+    assert (outcome.report.task, [recipe.status for recipe in outcome.report.recipes]) == (task, ["done"] * 3)
+    assert not [entry.error for recipe in outcome.report.recipes for entry in recipe.candidates if entry.error]
+    assert [round(row.answer) for row in sorted(outcome.submission.collect())] == expected
+    assert asked == fold_counts
+    assert outcome.report.left_out_by_size[-1].startswith("full_blend: gradient_boost")
+    assert (tmp_path / "submission").is_dir()
+
+
+def test_models_have_full_size_unless_told_otherwise():
+    assert Settings().sizes == ModelSizes.parse("") == ModelSizes()
+    assert all(learner.within(ModelSizes()) == learner for learner in STANDARD.candidates("binary", True))
+    assert ModelSizes.parse("trees=5, rounds=7") == ModelSizes(trees=5, rounds=7)
+
 
 def hopeless(spark, example):
     train = table(spark, "id bigint, remark string", [(n, f"text {n}") for n in range(30)])

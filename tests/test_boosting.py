@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from foldwright.models import boosting
+from foldwright.models import boosting, fitting
 from foldwright.models.boosting import Boosting
 from foldwright.models.experiment import Experiment
 from foldwright.models.preprocessing import Inputs
-from foldwright.models.trees import Binning, Sapling, TreeShape, histograms, merge_sketches, quantile_sketch
-from foldwright.operators.partial_sums import sum_by_key
+from foldwright.models.trees import Binning, Sapling, TreeShape, histograms
+from foldwright.operators.vector_sums import sum_by_key
 from foldwright.schema import FOLD, LABEL, SPLIT
 from tests.support import in_order, table
 
@@ -83,7 +83,7 @@ def test_losing_the_cached_rows_between_scans_changes_nothing(spark, monkeypatch
 def test_a_tree_stops_at_its_leaf_limit():
     rng = np.random.default_rng(0)
     columns = np.vstack([np.zeros(5000), rng.normal(size=(3, 5000))])
-    binning = Binning.of(quantile_sketch(columns, 512), 64)
+    binning = Binning.of(np.sort(columns)[:, 5::10], 64)
     binned = binning.apply(columns)
     sapling = Sapling(TreeShape(max_depth=30, max_leaves=31, min_leaf_rows=20), 1.0, binning.bin_counts)
     while sapling.nodes:
@@ -97,10 +97,23 @@ def test_a_tree_stops_at_its_leaf_limit():
     assert (sapling.tree.unbinned(binning).predict(columns) == sapling.tree.predict(binned)).all()
 
 
-def test_merged_sketches_weigh_their_parts():
-    values = np.arange(10_000.0)[None]
-    _, points = merge_sketches(quantile_sketch(values[:, :1000], 100), quantile_sketch(values[:, 1000:], 100))
-    assert points[0] == pytest.approx(np.arange(50, 10_000, 100), abs=100)
+def test_one_failing_learner_and_fold_leaves_the_other_fits(spark, monkeypatch):
+    fit_together = fitting.fit_boosting
+
+    def fragile(sets, learners):
+        if "fragile" in [learner.name for learner in learners] and 100 in [one.labels.row_count for one in sets]:
+            raise MemoryError("made-up failure")
+        return fit_together(sets, learners)
+
+    monkeypatch.setattr(fitting, "fit_boosting", fragile)
+    folds = [int(n < 100) for n in range(300)]
+    rows = [(float(n % 7), float(n % 7), fold, "train") for n, fold in enumerate(folds)]
+    gathered = Inputs("x", []).gather(table(spark, f"x double, {LABEL} double, {FOLD} int, {SPLIT} string", rows))
+    learners = [Boosting(name, 0.5, 1, TreeShape(1)) for name in ("sound", "fragile")]
+    scores = Experiment(gathered, 0, [2]).out_of_fold(learners, 2)
+    assert list(scores.errors) == ["fragile"]
+    assert None not in in_order(scores.table, "sound")
+    assert [int(score is not None) for score in in_order(scores.table, "fragile")] == folds
 
 
 def test_sums_of_many_partitions_are_merged_on_the_executors(spark):
@@ -108,4 +121,5 @@ def test_sums_of_many_partitions_are_merged_on_the_executors(spark):
         values = batch["id"].to_numpy()
         return [(parity, np.array([values[values % 2 == parity].sum()])) for parity in (0, 1)]
 
-    assert sum_by_key(spark.range(1000, numPartitions=40), 40, by_parity) == {0: 249_500, 1: 250_000}
+    sums = sum_by_key(spark.range(1000, numPartitions=40), by_parity)
+    assert [*sums[0], *sums[1]] == pytest.approx([249_500, 250_000], rel=1e-12)

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from foldwright import Settings, predict_folder
 from foldwright.bundles import linear
 from foldwright.bundles.features import bundle_features
 from foldwright.bundles.reading import read_bundles, with_roles
@@ -86,16 +87,17 @@ def test_the_small_models_reach_their_minima():
     ]
     inputs = Inputs("abc", ["word", "d"])
     numbers, texts = ([[row[name] for row in rows] for name in names] for names in (inputs.numbers, inputs.categories))
-    design = linear.design_matrix(np.array(numbers, dtype=float), np.array(texts, dtype=object), np.arange(90))
+    design = linear.design_of(np.array(numbers, dtype=float), np.array(texts, dtype=object), np.arange(90))
     plain = brute_force.one_hot_design(rows[:90], rows, inputs)
-    labels = rng.integers(0, 3, 90)
+    labels, known = rng.integers(0, 3, 90), design.take(slice(90))
 
-    assert design @ linear.fit_ridge(design[:90], labels) == pytest.approx(brute_force.ridge(plain[:90], labels, plain))
-    shares = np.exp(design @ linear.fit_logistic(design[:90], labels, 3))
+    estimates = design.times(linear.fit_ridge(known, labels))[:, 0]
+    assert estimates == pytest.approx(brute_force.ridge(plain[:90], labels, plain))
+    shares = np.exp(design.times(linear.fit_logistic(known, labels, 3)))
     assert shares / shares.sum(axis=1)[:, None] == pytest.approx(
         brute_force.multinomial(plain[:90], labels, plain), rel=1e-4
     )
-    shares = np.exp(design @ linear.fit_logistic(design[:90], labels % 2, 2))
+    shares = np.exp(design.times(linear.fit_logistic(known, labels % 2, 2)))
     assert shares[:, 1] / shares.sum(axis=1) == pytest.approx(
         brute_force.logistic(plain[:90], labels % 2, plain), rel=1e-4
     )
@@ -123,13 +125,23 @@ def test_awkward_bundles_do_not_affect_each_other(spark):
     ]
 
 
-def test_a_large_bundle_gets_the_distributed_search(spark):
-    short = GOOD_BUNDLE | {"data/train.csv": b"\n".join(GOOD_BUNDLE["data/train.csv"].split(b"\n")[:20])}
-    solved = solve_bundles(stored(spark, GOOD_BUNDLE, short), max_design_cells=100_000)
-    assert sorted(solved.select("is_small", "predictions").collect()) == [
-        (False, ["small", "big"]),
-        (True, ["small", "big"]),
-    ]
+def test_a_large_bundle_gets_the_predictions_of_a_run_on_its_tables(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    sizes, shops = rng.normal(size=9000).round(1), rng.integers(700, size=9000)
+    labels = np.where(sizes + shops % 3 - 1 + rng.normal(0, 1.5, 9000) > 0, "big", "small")
+    records = [f"{n},{size},shop{shop}" for n, (size, shop) in enumerate(zip(sizes, shops))]
+    lines = {
+        "train.csv": ["id,size,shop,label", *map(",".join, zip(records[:8000], labels))],
+        "test.csv": ["id,size,shop", *records[8000:]],
+        "sample_submission.csv": ["id,label", *["0,big"] * 1000],
+    }
+    contents = {name: "\n".join(own).encode() for name, own in lines.items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    run = predict_folder(spark, str(tmp_path), f"{tmp_path}/out", Settings("safe"))
+    (solved,) = solve_bundles(stored(spark, contents)).select("predictions").collect()
+    assert set(solved.predictions) == {"big", "small"}
+    assert solved.predictions == [row.label for row in sorted(run.submission.collect())]
 
 
 def must_fall_back(bundle):

@@ -8,7 +8,7 @@ from foldwright.jobs import files
 from foldwright.schema import ROW
 from foldwright.sources.csv_blobs import parse_csv
 from foldwright.sources.csv_reader import column_names, read_csv, read_records
-from foldwright.sources.csv_writer import write_csv_file, write_csv_parts
+from foldwright.sources.csv_writer import write_csv_file, write_csv_parts, write_submission
 from foldwright.sources.datasets import Dataset
 from tests import brute_force
 from tests.odd_tables import ODD_TEXTS
@@ -47,7 +47,8 @@ def test_a_large_file_is_read_in_splits_that_start_anywhere(spark, tmp_path, enc
     content = (header + "".join(readable)).encode(encoding)
     (tmp_path / "big [1].csv").write_bytes(content)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)} | small_batches):
         rows = read_records(spark, f"{tmp_path}/big [1].csv").as_text().collect()
 
     assert sorted(rows) == [(place, *record) for place, record in enumerate(brute_force.parse_csv(content)[1], 1)]
@@ -108,6 +109,12 @@ def test_a_rerun_replaces_the_records_and_leaves_other_files(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("_*")] == ["_notes.txt"]
 
 
+def test_a_rerun_in_the_other_layout_leaves_no_old_record(spark, tmp_path):
+    for value, single_file in enumerate([True, False, True]):
+        write_submission(column(spark, "bigint", [value]), str(tmp_path), single_file=single_file)
+        assert [line for path in tmp_path.rglob("*.csv") for line in path.read_text().splitlines()[1:]] == [str(value)]
+
+
 def test_a_single_file_is_replaced_even_by_an_empty_table(spark, tmp_path):
     for values in [1, 2], []:
         write_csv_file(column(spark, "bigint", values), f"{tmp_path}/out.csv")

@@ -4,12 +4,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pytest
 
-from foldwright import COMPACT
+from foldwright import ModelSizes
 from foldwright.errors import ModellingError
 from foldwright.jobs import models, prediction
 from foldwright.jobs.tables import BOOKING
 from foldwright.models import ensembles
-from foldwright.models.catalog import fast_candidates, safe_candidates, standard_candidates
+from foldwright.models.catalog import MEDIUM_TABLE, fast_candidates, safe_candidates, standard_candidates
 from foldwright.models.experiment import Experiment
 from foldwright.models.leaderboard import cross_validate
 from foldwright.models.mllib import Logistic
@@ -19,7 +19,7 @@ from tests.support import in_order, table
 from tests.test_models import bookings, held_out_pairs, lead_over_majority
 
 TRAIN_ROWS = 400
-SMALLEST = replace(COMPACT, trees=3, forest_depth=3, rounds=2, boost_depth=2, iterations=8)
+SMALLEST = ModelSizes(trees=3, forest_depth=3, extra_depth=3, rounds=2, boost_depth=2)
 
 
 @dataclass(frozen=True)
@@ -74,6 +74,12 @@ def test_a_failing_candidate_is_reported_and_skipped(experiment, leaderboard):
         cross_validate(experiment, [BROKEN], 4)
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(experiment):
+    learners = [Logistic("hasty", 1.0, 1), Logistic("patient", 1.0, 500)]
+    hasty, patient = cross_validate(experiment, learners, 3).candidates
+    assert (hasty.warning, patient.warning) == ("not converged after 1 iterations", None)
+
+
 def test_the_full_blend_compares_all_configs_and_finds_the_parties(blend):
     assert list(blend.configs) == ["blend_sq", "blend_cube", "stack", "stack_blend"]
     assert blend.accuracy == max(tuned.accuracy for tuned in blend.configs.values()) > 0.9
@@ -101,9 +107,9 @@ def test_one_candidate_is_not_blended(experiment, leaderboard, parties):
 
 def test_the_candidate_lists():
     shapes = [(50_000, 1200), (50_001, 1), (1, 1201)]
-    assert [len(standard_candidates("binary", *shape)) for shape in shapes] == [7, 5, 5]
-    assert [learner.rounds for learner in fast_candidates("multiclass", 1, 1)[2:]] == [180, 240]
-    assert [(learner.c, learner.max_iterations) for learner in safe_candidates("binary", 1, 1)] == [(1.0, 1500)]
+    assert [len(standard_candidates("binary", MEDIUM_TABLE.admits(*shape))) for shape in shapes] == [7, 5, 5]
+    assert [learner.rounds for learner in fast_candidates("multiclass", True)[2:]] == [180, 240]
+    assert [(learner.c, learner.max_iterations) for learner in safe_candidates("binary", True)] == [(1.0, 1500)]
 
 
 def test_every_booking_candidate_beats_the_majority(spark, data_dir, tmp_path):
@@ -118,6 +124,7 @@ def test_every_booking_candidate_beats_the_majority(spark, data_dir, tmp_path):
 @pytest.mark.parametrize(
     "job", [prediction.predict_best_model, prediction.predict_fast_blend, prediction.predict_full_blend]
 )
+@pytest.mark.usefixtures("hasty_solvers")
 def test_ensembles_beat_the_majority_on_held_out_bookings(spark, data_dir, tmp_path, job):
     rows = job(spark, data_dir, str(tmp_path), SMALLEST).collect()
     recorded = json.loads((tmp_path / "report.json").read_text())

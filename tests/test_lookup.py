@@ -1,9 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
 
 from foldwright.operators.lookup import FOUND, LookupTable, broadcast_budget, keyed_cells, salted_left_join
 from foldwright.schema import ROW
+from foldwright.streaming.files import catch_up
 from tests.support import NO_BROADCAST, column, in_order, settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -27,6 +29,25 @@ def test_every_join_strategy_finds_the_same_entries(spark, threshold, key_count,
     assert sizes == [[expected[length].get(value and value[:length]) for length in lengths] for value in probes]
 
 
+def test_any_number_of_small_keys_is_attached_without_a_shuffle(spark):
+    rows, keys = column(spark, "string", VALUES), [f"left(x, {length})" for length in range(20)]
+    attached = LookupTable.summarising(keyed_cells(rows, keys), {"size": "count(*)"}).attach(rows, keys)
+    assert not re.search(r"(?<!Broadcast)Exchange", attached._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_stream_splits_the_keys_that_were_hot_when_fitted(spark, tmp_path):
+    rows = column(spark, "string", VALUES)
+    rows.write.parquet(f"{tmp_path}/in")
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "16"}):
+        counts = LookupTable.summarising(keyed_cells(rows, ["x"]), {"size": "count(*)"}).with_hot_entries("size")
+        attached = counts.attach(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), ["x"])
+        placed = attached.selectExpr("x", f"{FOUND}[0].size AS size", "spark_partition_id() AS task")
+        catch_up(placed.writeStream.options(path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state"))
+    hot = spark.read.parquet(f"{tmp_path}/out").where("x = 'hot'").collect()
+    assert [row.size for row in hot] == [300] * 300
+    assert max(Counter(row.task for row in hot).values()) < 150
+
+
 @pytest.mark.parametrize("hot_key", ["'7'", "'absent from the entries'"])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     probe = spark.range(300_000).selectExpr(f"id AS {ROW}", f"if(id % 3 = 0, {hot_key}, string(id % 5000)) AS key")

@@ -8,9 +8,12 @@ import pytest
 from foldwright.jobs import models, scoring, streams
 from foldwright.jobs.tables import BOOKING, LISTING, RISK_SCORES, TICKET
 from foldwright.models import mllib
+from foldwright.operators.folds import assign_folds
+from foldwright.operators.frames import local_table
+from foldwright.schema import FOLD, LABEL, ROW
 from tests import brute_force
 from tests.brute_force import finite, one_hot_design, to_number
-from tests.support import read_rows
+from tests.support import in_order, read_rows
 
 
 def designs(fitted, unseen, domain):
@@ -88,14 +91,22 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir):
     assert lead_over_majority([(int(row.probability >= 0.5), row.label) for row in boosted]) > 0.05
 
 
-def test_the_stack_is_the_minimiser_for_its_penalty(spark, odd_dir):
+def test_the_stack_is_the_minimiser_for_the_best_penalty(spark, odd_dir):
     def design(rows):
         return np.array([[1, *(finite(row[name]) for name in RISK_SCORES)] for row in rows], dtype=float)
 
     complete = [row for row in bookings(odd_dir) if not np.isnan(design([row])).any()]
     rows = sorted(scoring.stack_models(spark, odd_dir).collect())
     labels, unseen = np.array([row["label"] for row in complete]), design(read_rows(odd_dir, "booking_test"))
-    expected = brute_force.logistic(design(complete), labels, unseen, rows[0].chosen_c)
+    keyed = local_table(spark, [(row["row_no"], row["label"]) for row in complete], f"{ROW} bigint, {LABEL} int")
+    folds, known = np.array(in_order(assign_folds(keyed, 4, seed=43, stratified=True)[0], FOLD)), design(complete)
+
+    def accuracy(c, held):
+        return np.mean((brute_force.logistic(known[~held], labels[~held], known[held], c) >= 0.5) == labels[held])
+
+    best = max((0.5, 1.0, 2.0), key=lambda c: np.mean([accuracy(c, folds == fold) for fold in range(4)]))
+    assert {row.chosen_c for row in rows} == {best}
+    expected = brute_force.logistic(known, labels, unseen, best)
     assert np.array([row.probability for row in rows], dtype=float) == pytest.approx(expected, rel=1e-4, nan_ok=True)
 
 

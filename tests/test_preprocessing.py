@@ -44,14 +44,13 @@ def test_each_fold_gets_the_inputs_that_a_separate_fit_would_give(spark):
         assert actual @ actual.T == pytest.approx(expected @ expected.T, abs=1e-5)
 
 
-def test_wide_columns_keep_vectors_bounded(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_SLOTS", 80)
-    rows = column(spark, "string", [f"{n % 100:03}" for n in range(300)])
+def test_every_common_category_has_its_own_slot_at_any_width(spark):
+    count = 2**18 + 1000
+    rows = spark.range(3 * count).selectExpr(f"id AS {ROW}", f"lpad(string(id % {count}), 6, '0') AS x")
     preprocessor = Preprocessor.fit(Inputs([], ["x"]).gather(rows))
-    assert packed(preprocessor, rows, vectors.NARROW_ONE_HOT).tolist() == [[n % 100] for n in range(300)]
-    assert packed(preprocessor, rows, vectors.ONE_HOT).tolist() == [
-        np.eye(80)[n % 100 % 80].tolist() for n in range(300)
-    ]
+    probes = column(spark, "string", ["000005", str(2**18 + 5), str(count - 1)])
+    found = preprocessor.transform(probes).select(ROW, preprocessor.packer().vectors(vectors.ONE_HOT)).collect()
+    assert [(v.size, *v.indices) for _, v in sorted(found)] == [(count, 5), (count, 2**18 + 5), (count, count - 1)]
 
 
 def test_a_table_of_numbers_only(spark):

@@ -1,18 +1,19 @@
 import pytest
 
 from foldwright.errors import DatasetError, InvalidSubmission
-from foldwright.operators import labels
 from foldwright.operators.labels import ClassTarget, NumericTarget
 from foldwright.operators.submission import ANSWER, ANSWER_ID, Template
-from tests.support import column, evaluate, in_order, table
+from foldwright.schema import LABEL, ROW
+from tests.support import column, in_order, table
 
 
 def test_classes_are_numbered_as_text_and_decoded_as_stored(spark):
     rows = column(spark, "bigint", [1, 2, 10, None])
     target = ClassTarget.fit(rows, "x")
-    assert (in_order(rows, target.label), target.task, target.unlabelled_rows) == ([0, 2, 1, None], "multiclass", 1)
+    assert in_order(target.with_labels(rows), LABEL) == [0, 2, 1, None]
+    assert (target.task, target.unlabelled_rows) == ("multiclass", 1)
     decoded = {
-        wanted: evaluate(spark, target.decode("x", wanted), "int", [1, 2, 3])
+        wanted: in_order(target.with_classes(column(spark, "int", [1, 2, 3]), "x", "class", wanted), "class")
         for wanted in ("other", "true_false", "zero_one")
     }
     assert decoded == {"other": [10, 2, None], "true_false": ["True", "False", "False"], "zero_one": [1, 2, 3]}
@@ -25,13 +26,14 @@ def test_classes_are_numbered_as_text_and_decoded_as_stored(spark):
 def test_two_classes_in_any_form(spark, data_type, values):
     rows = column(spark, data_type, values)
     target = ClassTarget.fit(rows, "x")
-    assert (in_order(rows, target.label), target.task) == ([1, 0, None], "binary")
+    assert (in_order(target.with_labels(rows), LABEL), target.task) == ([1, 0, None], "binary")
 
 
-def test_endless_classes_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(labels, "MAX_CLASSES", 5)
-    with pytest.raises(DatasetError, match="numeric target"):
-        ClassTarget.fit(column(spark, "bigint", [None, *range(6)]), "x")
+def test_any_number_of_classes_is_coded_and_decoded(spark):
+    rows = spark.range(30_000).selectExpr(f"id AS {ROW}", "100000 + id AS x")
+    target = ClassTarget.fit(rows, "x")
+    decoded = target.with_classes(target.with_labels(rows), LABEL, "class")
+    assert decoded.where(f"{LABEL} = {ROW} AND class = x").count() == target.class_count == 30_000
 
 
 def test_a_target_without_numbers_stays_null(spark):

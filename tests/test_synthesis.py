@@ -54,6 +54,49 @@ def test_every_feature_matches_its_plain_statement(orders, order_features):
     assert_same_columns(as_columns(order_features.transform(orders)), synthesize(as_columns(orders), ALL_FEATURES))
 
 
+def test_derived_numbers_fill_the_six_places_of_group_statistics_and_interactions(spark):
+    rows = [("a_1", 2.0, 0.0, "y"), ("a_2", None, 4.0, "y"), ("b_1", 2.0, 4.0, None), ("b_2", 2.0, 4.0, None)]
+    few = table(spark, "code string, x double, y double, flag string", rows)
+    found = as_columns(fit_features(few).transform(few))
+    six = ["x", "y", "x__is_missing", "y__is_missing", "__row_missing_count", "__row_missing_ratio"]
+    assert [name for name in found if name.endswith("__mean")] == [f"code__groupkey__{name}__mean" for name in six]
+    assert [name for name in found if name.startswith("flag__x__") and name.endswith("__zero")] == [
+        f"flag__x__{name}__zero" for name in six
+    ]
+    assert found["code__groupkey__x__is_missing__mean"] == [0.5, 0.5, 0, 0]
+    assert found["code__groupkey____row_missing_ratio__max"] == [1 / 7] * 4
+    assert found["flag__x____row_missing_count__zero"] == [1, 0, 0, 0]
+
+
+def test_groups_of_a_table_without_numbers_summarise_its_counts(spark):
+    codes = table(spark, "code string", zip(["a_1", "a_2", "a_2", "b_x"]))
+    settings = replace(ALL_FEATURES, profiled_columns=0)
+    found = as_columns(fit_features(codes, settings).transform(codes))
+    assert found["code__groupkey__code__split_part0_freq__mean"] == [3, 3, 3, 1]
+    assert_same_columns(found, synthesize(as_columns(codes), settings))
+
+
+def test_the_features_of_bookings_with_two_numbers(spark, odd_dir):
+    rows = read_rows(odd_dir, "booking_train") + read_rows(odd_dir, "booking_test")
+    kinds = {"booking_id": Text, "age": list, "meal_spend": list, "insured": Text}
+    expected = synthesize({name: kind(row[name] for row in rows) for name, kind in kinds.items()}, ALL_FEATURES)
+    result = features.derived_number_features(spark, odd_dir).toArrow()
+    found = result.sort_by([("split", "descending"), ("row_no", "ascending")]).drop_columns(["split", "row_no"])
+    assert found.num_columns == 32
+    nulls = [None] * len(rows)
+    assert_same_columns(found.to_pydict(), {name: expected.get(name, nulls) for name in found.column_names})
+
+
+def test_saved_features_describe_test_rows_by_training_statistics(spark, tiny_dir, tmp_path):
+    described = {row.feature: row for row in features.apply_saved_synthesis(spark, tiny_dir, str(tmp_path)).collect()}
+    parties = Counter(row["booking_id"].split("_")[0] for row in read_rows(tiny_dir, "booking_train"))
+    sizes = [parties[row["booking_id"].split("_")[0]] for row in read_rows(tiny_dir, "booking_test")]
+    assert 0 in sizes
+    mean = pytest.approx(statistics.fmean(sizes))
+    assert described["booking_id__groupkey__size"][1:] == (True, len(sizes), mean, None)
+    assert set(spark.read.parquet(f"{tmp_path}/features").columns) == {"row_no", *described}
+
+
 def test_leaving_out_the_expensive_features_gives_the_lean_ones(orders, order_features):
     kept = [name for name in data_columns(order_features.transform(orders)) if name not in order_features.expensive]
     assert kept == list(synthesize(as_columns(orders), ALL_FEATURES.lean()))
