@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+from foldwright.hashing import GOLDEN_RATIO, mix
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -120,18 +120,6 @@ def binary_to_matrix(rows: pa.Array, dtype: type | str) -> np.ndarray:
     return Ragged.of_bytes(rows).values.view(dtype).reshape(len(rows), -1)
 
 
-def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """SplitMix64's output function: for each seed, a random-looking bijection of 64-bit integers."""
-    mixed = values.astype(np.uint64)
-    mixed += np.uint64((seed + 1) * int(GOLDEN_RATIO) % 2**64)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

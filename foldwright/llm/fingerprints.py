@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.arrays import Ragged, is_among, matrix_to_binary, mix, offsets_of, portions, ranges
+from foldwright.hashing import mix
+from foldwright.llm.arrays import Ragged, is_among, matrix_to_binary, offsets_of, portions, ranges
 from foldwright.llm.tables import text_of, unused_name, with_findings, write_table
 from foldwright.llm.tasks import PORTION_BYTES, per_worker, row_weights, text_portions, with_computed
 from foldwright.llm.words import split_terms
@@ -120,7 +121,8 @@ def _signed_by_join(docs: DataFrame, held: str, name: str, lexicon: Lexicon) ->
     @F.arrow_udf("binary")
     def sign(kept: pa.Array, fallbacks: pa.Array) -> pa.Array:
         values, offsets = Ragged.of_lists(kept)
-        return _fingerprints(Ragged(values.view(np.uint64), offsets).distinct()[0], fallbacks.to_numpy().view(np.uint64))
+        ascending = Ragged(values.view(np.uint64), offsets).distinct()[0]
+        return _fingerprints(ascending, fallbacks.to_numpy().view(np.uint64))
 
     text = F.col(held)[name]
     texts = docs.select(F.md5(text).alias("key"), text.alias("text")).dropDuplicates(["key"])

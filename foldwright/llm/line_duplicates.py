@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.arrays import GOLDEN_RATIO, Ragged
+from foldwright.hashing import GOLDEN_RATIO
+from foldwright.llm.arrays import Ragged
 from foldwright.llm.tables import Store, column, document_key, keyed_texts, scratch_tables, with_findings
 from foldwright.workspace import materialize
 

@@ -19,16 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwright.llm.arrays import (
-    Ragged,
-    binary_to_matrix,
-    is_among,
-    matrix_to_binary,
-    mix,
-    portions,
-    ranges,
-    run_offsets,
-)
+from foldwright.hashing import mix
+from foldwright.llm.arrays import Ragged, binary_to_matrix, is_among, matrix_to_binary, portions, ranges, run_offsets
 from foldwright.llm.components import connected_components
 from foldwright.llm.hyperminhash import (
     BUCKETS,

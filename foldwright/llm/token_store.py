@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.llm.arrays import Ragged, mix, offsets_of, portions, run_offsets
+from foldwright.hashing import mix
+from foldwright.llm.arrays import Ragged, offsets_of, portions, run_offsets
 from foldwright.llm.perfect_hash import PerfectHash
 from foldwright.llm.tables import column, text_of, write_table
 from foldwright.llm.tasks import PORTION_BYTES, text_portions

@@ -81,7 +81,8 @@ def declared_links(pages: DataFrame, url_column: str = "url", html_column: str =
 def _best_rules(locations: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
     """``key, rule`` for the locations that a rule fits. No rule's host has more than ``depth`` labels."""
     host = F.col("key.host")
-    domains = F.transform(F.sequence(F.lit(1), F.lit(depth)), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    depths = F.sequence(F.lit(1), F.lit(depth))
+    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
     fitting = locations.withColumn("domain", F.explode(F.array_distinct(domains))).join(rules, "domain")
     name = F.concat("domain", "prefix")
     rule = F.struct(F.col("action"), name.alias("name"))

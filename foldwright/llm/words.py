@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwright.llm.arrays import GOLDEN_RATIO, Ragged, hash_spans, mix, offsets_of, ranges
+from foldwright.hashing import GOLDEN_RATIO, mix
+from foldwright.llm.arrays import Ragged, hash_spans, offsets_of, ranges
 
 _SPACE = ord(" ")
 _LOWER_CASE = bytes(range(256)).lower()

@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from foldwright.hashing import mix
 from foldwright.llm import jobs, jobs_sql
-from foldwright.llm.arrays import Ragged, mix
+from foldwright.llm.arrays import Ragged
 from foldwright.llm.components import connected_components
 from foldwright.llm.hyperminhash import band_width, densified, estimate_jaccard, expected_collisions, sketch
 from foldwright.llm.near_duplicates import Likeness, drop_near_duplicates, mark_near_duplicates
@@ -40,7 +41,8 @@ def test_a_register_holds_leading_zeros_and_the_bits_after_the_first_one():
 @pytest.mark.parametrize(("size", "shift"), [(45, 5), (900, 100), (3000, 1000)])
 def test_jaccard_estimates_are_unbiased(size, shift):
     starts, sizes = np.arange(200) * 10_000, np.full(200, size)
-    estimates = estimate_jaccard(sketches_of_ranges(starts, size), sketches_of_ranges(starts + shift, size), sizes, sizes)
+    shifted = sketches_of_ranges(starts + shift, size)
+    estimates = estimate_jaccard(sketches_of_ranges(starts, size), shifted, sizes, sizes)
     assert estimates.mean() == pytest.approx((size - shift) / (size + shift), abs=0.006)
 
 
@@ -59,7 +61,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, likeness):
     texts += [prose(4, 60) + " " + prose(100 + seed, 20) for seed in range(30)]
     rows = list(zip(random.Random(0).sample(range(-50, 10**12), len(texts)), texts))
     sets = {doc_id: shingles(text, likeness.shingle_words) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
     expected = [(one, len(sets[one]), least, one == least) for one, least in least_reachable(sets, links).items()]
     assert_same_rows(mark_near_duplicates(documents(spark, rows), likeness).collect(), expected)
 

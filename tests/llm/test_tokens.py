@@ -94,7 +94,8 @@ def test_a_store_holds_raw_ids_in_order_and_finds_them_by_key(spark, tmp_path):
     expected = [[*ids, 0] for ids in library_ids(text for _, text in rows)]
     folder = tmp_path / "a store%20"
     with support.settings(spark, support.NO_BROADCAST):
-        written = write_token_store(documents(spark, rows), str(folder), tokenizer_file(jobs.TOKENIZER), 0, keys_per_part=2)
+        docs = documents(spark, rows)
+        written = write_token_store(docs, str(folder), tokenizer_file(jobs.TOKENIZER), 0, keys_per_part=2)
 
     shards = sorted(folder.glob("shards/*.ids"))
     assert len(shards) > 1
@@ -105,7 +106,8 @@ def test_a_store_holds_raw_ids_in_order_and_finds_them_by_key(spark, tmp_path):
 
     keys = written.keys(spark).union(local_table(spark, zip(range(200)), "doc_id long"))
     starts = accumulate(map(len, expected), initial=0)
-    wanted = [(row[0], start, len(ids), np.array(ids, ID_TYPE).tobytes()) for row, start, ids in zip(rows, starts, expected)]
+    arrays = [np.array(ids, ID_TYPE) for ids in expected]
+    wanted = [(row[0], start, len(ids), ids.tobytes()) for row, start, ids in zip(rows, starts, arrays)]
     support.assert_same_rows(written.fetch(keys).collect(), wanted[:fetchable])
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, rows), str(folder), tokenizer_file(jobs.TOKENIZER), 0)

@@ -18,7 +18,8 @@ def test_the_machine_sums_over_all_pairs():
     random = np.random.default_rng(0)
     weights, factors, x = random.normal(size=5), random.normal(size=(5, 3)), random.normal(size=5)
     pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(5), 2))
-    assert FactorizationMachine(np.array(1.0), weights, factors).log_odds(x[None]) == pytest.approx(1 + weights @ x + pairs)
+    machine = FactorizationMachine(np.array(1.0), weights, factors)
+    assert machine.log_odds(x[None]) == pytest.approx(1 + weights @ x + pairs)
 
 
 def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
@@ -59,5 +60,6 @@ def test_odd_texts_and_labels(spark):
 
 def test_without_labels_or_documents(spark):
     model = fit_toxicity(documents(spark, []), local_table(spark, [], LABELS))
-    assert [row.score for row in score_toxicity(documents(spark, [(1, "text"), (2, None)]), model).collect()] == [0.5] * 2
+    docs = documents(spark, [(1, "text"), (2, None)])
+    assert [row.score for row in score_toxicity(docs, model).collect()] == [0.5] * 2
     assert score_toxicity(documents(spark, []), model).collect() == []

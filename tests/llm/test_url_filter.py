@@ -16,7 +16,7 @@ def judged(spark, urls, rules, links=()):
 
 
 def test_the_longest_fitting_rule_wins(spark):
-    rules = [*jobs.URL_RULES, *jobs.URL_RULES, ("block", "Tie.test", None), ("allow", "tie.test", ""), ("?", "net", "/")]
+    rules = [*jobs.URL_RULES * 2, ("block", "Tie.test", None), ("allow", "tie.test", ""), ("?", "net", "/")]
     expected = [
         ("https://M.Example.ORG/es/1?x#y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("https://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
