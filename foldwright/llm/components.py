@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.arrays import smallest_reachable
+from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.tables import with_group_totals
 from foldwright.workspace import materialize
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     if count:
         names = remaining.repartition(1).mapInArrow(_join_up, names.schema)
     for step in reversed(steps):
-        renamed = step.join(names.toDF("component", "final"), "component", "left")
+        renamed = join_salted(step, names.toDF("component", "final"), ["component"], "node", "left")
         names = renamed.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(names)
 

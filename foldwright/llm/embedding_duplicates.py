@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from foldwright.llm.arrays import Ragged, offsets_of, ranges, smallest_reachable
 from foldwright.llm.clustering import fit_codebooks, nearest_cells
 from foldwright.llm.components import connected_components
+from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.proximity_graph import build_graph, expand_range, greedy_search, medoid
 from foldwright.llm.tables import Store, column, scratch_tables, with_group_totals
 from foldwright.llm.tasks import map_groups, per_worker, text_portions
@@ -92,7 +93,7 @@ def mark_near_duplicate_vectors(
         linked = nodes.drop("vector").join(_link_counts(findings), "node", "left").join(components, "node", "left")
         linked = linked.withColumn("component", F.coalesce("component", "node"))
         named = with_group_totals(linked, "component", "node", {"component_id": (F.min, F.col("least_id"))})
-        result = rows.select("id", "digest").join(named, "digest", "left")
+        result = join_salted(store(rows.select("id", "digest")), named, ["digest"], "id", "left")
         return materialize(
             result.select(
                 F.col("id").alias(id_column),
@@ -164,7 +165,8 @@ def _indexed(nodes: DataFrame, similarity: float, index: GraphIndex, store: Stor
     members = nodes.select("node", "draw", "space", "copies", "vector", _router(nodes, index)("vector").alias("cells"))
     members = store(members.withColumn("cell", F.explode_outer("cells")))
     sizes = members.groupBy("space", "cell").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("parts"))
-    placed = members.join(materialize(sizes), ["space", "cell"]).withColumn("part", F.pmod("draw", "parts"))
+    sized = join_salted(members, materialize(sizes), ["space", "cell"], "node")
+    placed = sized.withColumn("part", F.pmod("draw", "parts"))
 
     shards = placed.selectExpr("xxhash64(space, cell, part) AS tile", "draw", "node", "vector")
     schema = "node long, neighbours array<long>, close array<long>"

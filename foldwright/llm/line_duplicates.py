@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from foldwright.hashing import GOLDEN_RATIO
 from foldwright.llm.arrays import Ragged
+from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.tables import Store, column, document_key, keyed_texts, scratch_tables, with_findings
 from foldwright.workspace import materialize
 
@@ -98,7 +99,8 @@ def _removals(texts: DataFrame, max_edits: int, min_length: int, store: Store) -
 
     near = _near_repeats(store(_suspects(distinct, texts, store)), max_edits, store).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line_id", "left").where("near OR count > 1")
-    judged = occurrences.join(repeated.select("digest", "checksum", "first", "near"), ["digest", "checksum"])
+    verdicts = repeated.select("digest", "checksum", "first", "near")
+    judged = join_salted(occurrences, verdicts, ["digest", "checksum"], "place")
     by_document = judged.where("near OR place != first").groupBy(F.struct("place.rank", "place.version").alias("key"))
     return by_document.agg(
         F.collect_set("place.number").alias("numbers"),
@@ -126,7 +128,7 @@ def _suspects(distinct: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """``line_id, first, line`` for the distinct lines that share a segment with another."""
     segments = distinct.select("line_id", F.explode("segments").alias("segment"))
     shared = store(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    chosen = distinct.join(segments.join(shared, "segment", "left_semi"), "line_id", "left_semi")
+    chosen = distinct.join(join_salted(segments, shared, ["segment"], "line_id", "left_semi"), "line_id", "left_semi")
     wanted = chosen.groupBy(F.struct("first.rank", "first.version").alias("key")).agg(
         F.collect_list(F.struct("line_id", "first")).alias("wanted")
     )
@@ -143,8 +145,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
     schema = "line_id long, variant long, gaps array<int>"
     variants = store(suspects.select("line_id", "line").mapInArrow(partial(_emit_variants, max_edits), schema))
     shared = variants.groupBy("variant").agg((F.min("line_id") != F.max("line_id")).alias("shared")).where("shared")
-    meeting = variants.join(store(shared), "variant", "left_semi").join(suspects.select("line_id", "first"), "line_id")
-    pairs = _candidate_pairs(materialize(meeting), max_edits)
+    meeting = join_salted(variants, store(shared), ["variant"], "line_id", "left_semi")
+    pairs = _candidate_pairs(materialize(meeting.join(suspects.select("line_id", "first"), "line_id")), max_edits)
 
     @F.arrow_udf("boolean")
     def close(lines: pa.Array, others: pa.Array) -> pa.Array:
@@ -168,8 +170,8 @@ def _candidate_pairs(variants: DataFrame, max_edits: int) -> DataFrame:
         F.min(F.struct("first", "line_id")).alias("earliest")
     )
     requests = readings.selectExpr("*", f"explode(sequence(0, {max_edits} - size(gaps))) AS further")
-    matches = requests.join(materialize(offers), ["variant", "substituted", "further"]).where("earliest.first < first")
-    return matches.selectExpr("line_id", "earliest.line_id AS other_id").distinct()
+    matches = join_salted(requests, materialize(offers), ["variant", "substituted", "further"], "line_id")
+    return matches.where("earliest.first < first").selectExpr("line_id", "earliest.line_id AS other_id").distinct()
 
 
 def _emit_variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

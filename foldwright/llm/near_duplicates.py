@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from foldwright.hashing import mix
 from foldwright.llm.arrays import Ragged, binary_to_matrix, is_among, matrix_to_binary, portions, ranges, run_offsets
 from foldwright.llm.components import connected_components
+from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.hyperminhash import (
     BUCKETS,
     REGISTER_BYTES,
@@ -116,7 +117,7 @@ def _groups(docs: DataFrame, likeness: Likeness, id_column: str, text_column: st
 
         placed = _with_component(nodes.select("node", "digest", "key"), _components(nodes, texts, likeness, store))
         firsts = with_group_totals(placed, "component", "node", {"first": (F.min, F.col("key"))})
-        groups = sketches.join(firsts.select("digest", "first"), "digest", "left")
+        groups = join_salted(sketches, firsts.select("digest", "first"), ["digest"], "key", "left")
         return materialize(groups.select("key", "size", F.coalesce("first", "key").alias("first")))
 
 
@@ -124,7 +125,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, store: S
     banded = _banded(nodes, likeness.band_width)
     loads = banded.groupBy("bucket").agg(F.count("*").alias("count"), F.sum("places").alias("load"))
     buckets = store(loads.where("count > 1").select("bucket", _cell_count(F.col("load"), likeness).alias("cells")))
-    entries = store(banded.join(buckets, "bucket"))
+    entries = store(join_salted(banded, buckets, ["bucket"], "node"))
     wanted = nodes.drop("digest").join(entries, "node", "left_semi")
     members = store(wanted.join(texts, "key").hint("rebalance", "node").dropDuplicates(["node"]))
 
@@ -164,7 +165,7 @@ def _stray_tiles(crowded: DataFrame, likeness: Likeness) -> DataFrame:
         _cell_count(F.max("load"), likeness).alias("main_cells"),
         _cell_count(F.sum("load") - F.max("load"), likeness).alias("stray_cells"),
     )
-    celled = crowded.join(materialize(layouts.where("stray_cells > 0")), "bucket").selectExpr(
+    celled = join_salted(crowded, materialize(layouts.where("stray_cells > 0")), ["bucket"], "node").selectExpr(
         "*",
         "IF(component = largest, stray_cells + pmod(xxhash64(node), main_cells), pmod(xxhash64(node), stray_cells))"
         " AS cell",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.components import connected_components
+from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.tables import text_of, with_findings, with_group_totals
 from foldwright.workspace import materialize
 
@@ -83,7 +84,8 @@ def _best_rules(locations: DataFrame, rules: DataFrame, depth: int) -> DataFrame
     host = F.col("key.host")
     depths = F.sequence(F.lit(1), F.lit(depth))
     domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
-    fitting = locations.withColumn("domain", F.explode(F.array_distinct(domains))).join(rules, "domain")
+    by_domain = locations.withColumn("domain", F.explode(F.array_distinct(domains)))
+    fitting = join_salted(by_domain, rules, ["domain"], "key")
     name = F.concat("domain", "prefix")
     rule = F.struct(F.col("action"), name.alias("name"))
     preference = F.struct(-F.length(name), rule)
