@@ -107,9 +107,11 @@ def mark_near_duplicate_vectors(
 
 def _digested(table: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
     """``id, vector``, the ``space`` of the rows it is comparable with, and a ``digest`` if it is usable."""
+    # Single-precision vectors are stored and shuffled as they are, and widened exactly within the tasks.
+    ((_, given_type),) = table.select(column(vector_column)).dtypes
     rows = table.select(
         column(id_column).cast("long").alias("id"),
-        column(vector_column).cast("array<double>").alias("vector"),
+        column(vector_column).cast(given_type if given_type == "array<float>" else "array<double>").alias("vector"),
         (column(label_column) if label_column else F.lit(0)).alias("label"),
     )
     usable = "label IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"

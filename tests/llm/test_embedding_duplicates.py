@@ -85,3 +85,14 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert marked(spark, []) == []
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Two neighbouring floats whose cosines with (1, 0) lie on either side of the threshold.
+    edge = math.tan(math.acos(0.98))
+    nearest = np.float32(edge)
+    inside, outside = sorted([nearest, np.nextafter(nearest, np.float32(float(nearest) < edge))])
+    rows = [(1, [1, 0], 0), (2, [1, float(inside)], 0), (3, [1, 0], 1), (4, [1, float(outside)], 1)]
+    table = local_table(spark, rows, "vec_id long, embedding array<float>, label int")
+    found = mark_near_duplicate_vectors(table, label_column="label").collect()
+    assert {row.vec_id: row.component_id for row in found} == {1: 1, 2: 1, 3: 3, 4: 4}
