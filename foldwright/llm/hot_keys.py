@@ -1,10 +1,11 @@
 """Joins in which one key, such as a boilerplate line or a group of copies, may hold much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.llm.tables import unused_name
 from foldwright.operators.frames import shuffle_partitions
 from foldwright.workspace import materialize
 
@@ -13,7 +14,7 @@ SAMPLED_SHARE = 0.01
 
 
 def join_salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner, left or semi join, with the hot keys of ``rows`` split.
 
@@ -35,6 +36,18 @@ def join_salted(
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_shared_findings(
+    table: DataFrame, key: Column, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Like ``tables.with_findings``, for a key that any number of different rows may share."""
+    held = unused_name(table)
+    keyed = table.select(key.alias("key"), F.struct("*").alias("row"))
+    found = findings.select("key", F.struct("*").alias(held))
+    # Maps cannot be hashed, but a row of any type can be spelled out.
+    joined = join_salted(keyed, found, ["key"], F.col("row").cast("string"), "left").select("row.*", held)
+    return joined.withColumns(dict(columns(F.col(held)))).drop(held)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The commonest keys with the number of ``_salts`` for each, or None if no key needs several.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.components import connected_components
-from foldwright.llm.hot_keys import join_salted
+from foldwright.llm.hot_keys import join_salted, with_shared_findings
 from foldwright.llm.tables import text_of, with_findings, with_group_totals
 from foldwright.workspace import materialize
 
@@ -43,10 +43,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column:
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     url = text_of(url_column)
-    own = _best_rules(pages.select(_location(url).alias("key")), rules, depth)
+    urls = materialize(pages.select(url.alias("key")).distinct())
+    own = _best_rules(urls.select(_location(F.col("key")).alias("key")), rules, depth)
     inherited = _alias_rules(links, rules, depth)
-    urls = pages.select(url.alias("key")).distinct()
-    ruled = with_findings(urls, _location(F.col("key")), own, lambda found: {"own": found["rule"]})
+    ruled = with_shared_findings(urls, _location(F.col("key")), own, lambda found: {"own": found["rule"]})
     ruled = with_findings(ruled, _address(F.col("key")), inherited, lambda found: {"inherited": found["rule"]})
 
     def judgement(found: Column) -> dict[str, Column]:
@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column:
             "alias_rule": F.when(found["own"].isNull(), found["inherited"]["name"]),
         }
 
-    return with_findings(pages, url, materialize(ruled.dropna(how="all", subset=["own", "inherited"])), judgement)
+    decided = materialize(ruled.dropna(how="all", subset=["own", "inherited"]))
+    return with_shared_findings(pages, url, decided, judgement)
 
 
 def declared_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:

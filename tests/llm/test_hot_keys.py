@@ -7,6 +7,8 @@ from foldwright.llm import hot_keys
 from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.line_duplicates import drop_repeated_lines
 from foldwright.llm.near_duplicates import Likeness, mark_near_duplicates
+from foldwright.llm.url_filter import judge_urls
+from foldwright.operators.frames import local_table
 from tests.llm.support import documents, prose
 
 
@@ -46,3 +48,14 @@ def test_splitting_hot_groups_loses_no_copy(spark, every_repeat_is_hot):
     groups = mark_near_duplicates(docs, Likeness(tile_places=4)).collect()
     assert {row.doc_id: row.component_id for row in groups} == dict.fromkeys(range(30), 0) | {30: 30}
     assert {row.doc_id for row in drop_repeated_lines(docs).collect() if row.text} == {0, 30}
+
+
+def test_hot_urls_and_paths_keep_their_verdicts(spark, every_repeat_is_hot):
+    urls = "array('http://a.test/x', concat('http://a.test/x?page=', id), 'http://b.test/', 'http://c.test/', NULL)"
+    pages = spark.range(50).selectExpr("id AS key", f"{urls}[int(id % 5)] AS url", "map(id, id) AS row", "1 AS _salt")
+    rules = local_table(spark, [("block", "a.test", "/")], "action string, host string, path string")
+    links = local_table(spark, [("http://b.test/", "http://a.test/x")], "source string, target string")
+
+    judged = judge_urls(pages, rules, links).orderBy("key").collect()
+    assert [page.verdict for page in judged] == ["block", "block", "block", "allow", "allow"] * 10
+    assert [tuple(page)[:4] for page in judged] == list(map(tuple, pages.collect()))
