@@ -64,7 +64,8 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that ``labels`` marks 0 or 1, and from nothing else.
 
     Null ids and other labels are ignored. An id labelled both ways counts as toxic, and one with
-    several texts counts once. Without labelled documents every score is 0.5.
+    several texts counts once, by the text with the most words. Without labelled documents every
+    score is 0.5.
     """
     marks = labels.select(column(id_column).alias("id"), column(label_column).try_cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -73,7 +74,8 @@ def fit_toxicity(
 
     with scratch_tables(docs.sparkSession) as store:
         counted = with_computed(texts, "text", _count_terms, "terms array<int>, counts array<int>, words long")
-        examples = store(counted.drop("text").dropDuplicates(["id"]))
+        longest = counted.groupBy("id", "label").agg(F.max(F.struct("words", "terms", "counts")).alias("text"))
+        examples = store(longest.select("id", "label", "text.*"))
         terms, evidence = _choose_terms(examples, training)
         schema = "draw long, label int, places array<short>, inputs array<float>"
         narrowed = examples.withColumn("draw", F.xxhash64("id")).mapInArrow(partial(_narrow, terms), schema)

@@ -63,3 +63,12 @@ def test_without_labels_or_documents(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     assert [row.score for row in score_toxicity(docs, model).collect()] == [0.5] * 2
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_of_several_texts_under_one_id_the_longest_is_learned_from(spark):
+    rows = [(n, f"{prose(n, 30, 300)} {'dolt' * (n % 2)}") for n in range(60)]
+    labels = local_table(spark, [(n, n % 2) for n in range(60)], LABELS)
+    with_stubs = [(n, "page moved") for n in range(60)] + rows + [(n, None) for n in range(60)]
+    expected, found = (fit_toxicity(documents(spark, texts), labels) for texts in (rows, with_stubs))
+    assert found.terms.tolist() == expected.terms.tolist()
+    assert found.machine.weights == pytest.approx(expected.machine.weights)
