@@ -98,6 +98,11 @@ def test_losing_every_member_is_an_error(experiment, blend, parties):
         ensembles.predict(experiment, doomed, parties)
 
 
+def test_keeping_only_failed_models_is_an_error_with_their_reason(experiment):
+    with pytest.raises(ModellingError, match=r"refitting failed: MemoryError: made-up failure \(broken\)"):
+        experiment.predictor(BROKEN)
+
+
 def test_one_candidate_is_not_blended(experiment, leaderboard, parties):
     lonely = replace(leaderboard, candidates=leaderboard.candidates[:2])
     fast, full = ensembles.fast_blend(experiment, lonely), ensembles.full_blend(experiment, lonely, parties)
