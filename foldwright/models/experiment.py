@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -28,14 +29,18 @@ _MAX_PARTITION_CELLS = 2**24
 
 @dataclass(frozen=True)
 class _Subset:
-    """The rows outside one of ``fold_count`` folds; all training rows if that is 0."""
+    """The rows outside one of ``fold_count`` folds; all training rows if that is 0.
+
+    ``_fold`` has one digit for each seed's slices, and ``place_value`` picks the digit.
+    """
 
     fold_count: int = 0
     held_out: int = 0
+    place_value: int = 1
 
     @property
     def fold(self) -> str:
-        return f"{FOLD} % {self.fold_count}" if self.fold_count else FOLD
+        return f"int({FOLD} DIV {self.place_value} % {self.fold_count})" if self.fold_count else FOLD
 
     @property
     def fitted(self) -> str:
@@ -89,6 +94,9 @@ class Experiment:
     slices as their least common multiple, so one shuffle and one set of preprocessing scans serve
     them all, while each fold still gets statistics from its own training rows only. A table that
     already has ``_fold`` keeps it. ``class_count`` is 0 for a numeric target.
+
+    ``other_seeds`` maps further seeds to their fold counts. Their cross-validations are reached
+    through ``with_seed``, and share the scans, the vocabulary and the stored rows.
     """
 
     def __init__(
@@ -99,17 +107,26 @@ class Experiment:
         seed: int = DEFAULT_SEED,
         *,
         for_new_rows: bool = False,
+        other_seeds: Mapping[int, Sequence[int]] | None = None,
     ) -> None:
+        if other_seeds and FOLD in gathered.rows.columns:
+            raise ValueError("A table that brings its own folds cannot be dealt by further seeds")
         self.class_count = class_count
         self._spark = gathered.rows.sparkSession
         self._width = gathered.inputs.width
-        self._subsets = [
-            _Subset(),
-            *(_Subset(count, fold) for count in sorted(set(fold_counts)) for fold in range(count)),
-        ]
-        self._out_of_fold: dict[int, Scores] = {}
-
-        gathered = replace(gathered, rows=materialize(self._with_slices(gathered.rows, fold_counts, seed)))
+        self._seed = seed
+        self._folds: dict[tuple[int, int], list[_Subset]] = {}
+        slice_counts: dict[int, int] = {}
+        for dealer, counts in {**(other_seeds or {}), seed: fold_counts}.items():
+            place_value = math.prod(slice_counts.values())
+            for count in sorted(counts):
+                self._folds[dealer, count] = [_Subset(count, fold, place_value) for fold in range(count)]
+            if counts:
+                slice_counts[dealer] = math.lcm(*counts)
+        self._subsets = [_Subset(), *(subset for folds in self._folds.values() for subset in folds)]
+        self._out_of_fold: dict[tuple[int, int], Scores] = {}
+
+        gathered = replace(gathered, rows=materialize(self._with_slices(gathered.rows, slice_counts)))
         conditions = [subset.fitted for subset in self._subsets]
         self._preprocessor, self._labels, row_count = run_together(
             self._spark,
@@ -128,13 +145,19 @@ class Experiment:
     def labelled_rows(self) -> int:
         return self._labels[0].row_count
 
+    def with_seed(self, seed: int) -> "Experiment":
+        """The same experiment with the folds of another of its seeds. Nothing is computed."""
+        other = copy(self)
+        other._seed = seed
+        return other
+
     def out_of_fold(self, learners: Sequence[Learner], fold_count: int) -> Scores:
         """Score every training row with models fitted on the other folds. Earlier scores are reused."""
-        known = self._out_of_fold.get(fold_count)
+        key = self._seed, fold_count
+        known = self._out_of_fold.get(key)
         if known is None or any(learner.name not in known.seconds for learner in learners):
-            subsets = [_Subset(fold_count, fold) for fold in range(fold_count)]
-            self._out_of_fold[fold_count] = self._fit_and_score(learners, subsets)
-        return self._out_of_fold[fold_count]
+            self._out_of_fold[key] = self._fit_and_score(learners, self._folds[key])
+        return self._out_of_fold[key]
 
     def refit(self, learners: Sequence[Learner]) -> Scores:
         """Score the rows to predict with models fitted on all training rows."""
@@ -151,14 +174,16 @@ class Experiment:
             raise ModellingError(f"refitting failed: {summarise({name: fit.error for name, fit in fits.items()})}")
         return Predictor(self._preprocessor, models, quote(next(iter(models))))
 
-    def _with_slices(self, rows: DataFrame, fold_counts: Sequence[int], seed: int) -> DataFrame:
+    def _with_slices(self, rows: DataFrame, slice_counts: Mapping[int, int]) -> DataFrame:
+        """Only keys and labels are dealt, so the wide rows move at most once however many seeds there are."""
         used = rows.where(f"{SPLIT} != '{TRAIN}' OR {LABEL} IS NOT NULL")
-        if FOLD in used.columns or not fold_counts:
+        if FOLD in used.columns or not slice_counts:
             return with_columns(used, {FOLD: f"if({SPLIT} = '{TRAIN}', {FOLD if FOLD in used.columns else 0}, NULL)"})
-        sliced, _ = assign_folds(
-            used.where(f"{SPLIT} = '{TRAIN}'"), math.lcm(*fold_counts), seed=seed, stratified=self.class_count > 0
-        )
-        return sliced.unionByName(used.where(f"{SPLIT} != '{TRAIN}'"), allowMissingColumns=True)
+        keys = project(used.where(f"{SPLIT} = '{TRAIN}'"), [SPLIT, ROW, LABEL], {"_digits": "0"})
+        for seed, count in reversed(slice_counts.items()):
+            dealt, _ = assign_folds(keys, count, seed=seed, stratified=self.class_count > 0)
+            keys = project(dealt, [SPLIT, ROW, LABEL], {"_digits": f"_digits * {count} + {FOLD}"})
+        return used.join(project(keys, [SPLIT, ROW], {FOLD: "_digits"}), [SPLIT, ROW], "left")
 
     def _partitions(self, row_count: int, concurrent_sets: int) -> int:
         """Enough partitions to fit in memory, and more only while cores would otherwise idle."""

@@ -14,7 +14,7 @@ from foldwright.models.experiment import Experiment
 from foldwright.models.leaderboard import cross_validate
 from foldwright.models.mllib import Logistic
 from foldwright.models.preprocessing import Inputs
-from foldwright.schema import LABEL, SPLIT
+from foldwright.schema import FOLD, LABEL, SPLIT
 from tests.support import in_order, table
 from tests.test_models import bookings, held_out_pairs, lead_over_majority
 
@@ -80,6 +80,17 @@ def test_a_fit_that_runs_out_of_iterations_says_so(experiment):
     assert (hasty.warning, patient.warning) == ("not converged after 1 iterations", None)
 
 
+def test_seeds_that_share_an_experiment_score_as_they_do_alone(parties):
+    gathered = Inputs(["reading"], ["party"]).gather(parties.selectExpr("*", "left(code, 2) AS party"))
+    fold_counts, learner = {7: [4, 3], 8: [2]}, Logistic("linear", 1.0, 500)
+    shared = Experiment(gathered, 2, fold_counts[7], 7, other_seeds={8: fold_counts[8]})
+    for seed, counts in fold_counts.items():
+        together = shared.with_seed(seed).out_of_fold([learner], counts[-1]).table
+        alone = Experiment(gathered, 2, counts, seed).out_of_fold([learner], counts[-1]).table
+        assert in_order(together, FOLD) == in_order(alone, FOLD)
+        assert in_order(together, "linear") == pytest.approx(in_order(alone, "linear"), abs=1e-4)
+
+
 def test_the_full_blend_compares_all_configs_and_finds_the_parties(blend):
     assert list(blend.configs) == ["blend_sq", "blend_cube", "stack", "stack_blend"]
     assert blend.accuracy == max(tuned.accuracy for tuned in blend.configs.values()) > 0.9
