@@ -153,7 +153,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
         return pa.array([within_edits(*pair, max_edits) for pair in zip(lines.to_pylist(), others.to_pylist())])
 
     lines = suspects.select("line_id", "line")
-    compared = pairs.join(lines.toDF("other_id", "other"), "other_id").join(lines, "line_id")
+    # All near copies of a boilerplate line point at the same earliest one.
+    with_earlier = join_salted(materialize(pairs), lines.toDF("other_id", "other"), ["other_id"], "line_id")
+    compared = with_earlier.join(lines, "line_id")
     return compared.groupBy("line_id").agg(F.bool_or(close("line", "other")).alias("ok")).where("ok").select("line_id")
 
 
