@@ -2,8 +2,8 @@
 
 Equal vectors collapse into one node. Every node joins several nearby cluster shards, a robustly
 pruned graph is built on each, and a node's adjacency lists are united. Each node then searches the
-united graph from the medoids of its shards. What it finds is verified in double precision, and a
-sample of nodes is compared with all others to audit the recall.
+united graph from the medoids of its shards. What it finds is verified in double precision, and
+nodes are compared with all others to audit the recall, until enough of them have links or none is left.
 
 A shard too large for one task is cut into parts with graphs of their own, and each pair of parts
 is searched once. Tasks return link counts and spanning edges, not the pairs of a group.
@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.arrays import Ragged, offsets_of, ranges, smallest_reachable
@@ -28,11 +28,16 @@ from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.proximity_graph import build_graph, expand_range, greedy_search, medoid
 from foldwright.llm.tables import Store, column, scratch_tables, with_group_totals
 from foldwright.llm.tasks import map_groups, per_worker, text_portions
+from foldwright.operators.frames import local_table
 from foldwright.workspace import materialize
 
 _ATTEMPTS = 3
 _SAMPLE_PER_CELL = 64
 _RADIUS_SLACK = 1.5
+_GROWTH_PER_OVERLAP = 16
+_AUDIT_BLOCKS_AT_ONCE = 8
+_QUERIES_AT_ONCE = 1_024
+_STANDARD_ERRORS = 2.0
 
 
 class RecallError(RuntimeError):
@@ -43,10 +48,14 @@ class RecallError(RuntimeError):
 class GraphIndex:
     """How the index is built, searched and audited.
 
-    A node joins ``overlap`` shards of about ``shard_size`` nodes and keeps up to ``degree`` edges in
-    each. Searches keep a beam of ``beam_width`` nodes. Shards are fitted on at most ``sample_size``
-    nodes, and ``audit_size`` nodes are checked by brute force. If those find less than ``min_recall``
-    of their links on average, the index is rebuilt with more overlap, edges and beam.
+    A node joins ``overlap`` shards of about ``shard_size`` nodes, and one more for each factor of 16
+    by which the largest label exceeds a shard. It keeps up to ``degree`` edges in each. Searches keep
+    a beam of ``beam_width`` nodes. Shards are fitted on at most ``sample_size`` nodes.
+
+    Blocks of about ``audit_size`` nodes are checked by brute force, until ``audit_linked`` of them have
+    links or all are checked. So the rarer links are, the closer the audit comes to quadratic work.
+    Unless it shows with confidence that nodes find ``min_recall`` of their links on average, the index
+    is rebuilt with more overlap, edges and beam.
     """
 
     shard_size: int = 768
@@ -56,6 +65,7 @@ class GraphIndex:
     sample_size: int = 16_384
     audit_size: int = 2_048
     min_recall: float = 0.95
+    audit_linked: int = 400
 
     def widened(self) -> "GraphIndex":
         return replace(self, overlap=2 * self.overlap, degree=2 * self.degree, beam_width=2 * self.beam_width)
@@ -73,7 +83,7 @@ def mark_near_duplicate_vectors(
 
     Rows are linked if their cosine is at least ``similarity`` and, given ``label_column``, their
     labels are equal. ``component_id`` is the smallest id reachable by links, and that row is kept.
-    ``audited_recall`` is the same in all rows, and null if no audited node has a link.
+    ``audited_recall`` is the same in all rows, and null only if no two different vectors are linked.
 
     Vectors that are null, empty or zero, hold a null or non-finite component or have a null label
     link with nothing, and neither do vectors of different lengths. Repeated rows count as links of
@@ -124,25 +134,50 @@ def _digested(table: DataFrame, id_column: str, vector_column: str, label_column
 def _audited_findings(
     nodes: DataFrame, similarity: float, index: GraphIndex, store: Store
 ) -> tuple[DataFrame, float | None]:
-    truth = materialize(_true_link_counts(nodes, similarity, index.audit_size))
+    truth, is_complete = _audit(nodes, similarity, index)
     for _ in range(_ATTEMPTS):
         findings = materialize(_search(_indexed(nodes, similarity, index, store), similarity, index))
         audit = truth.join(_link_counts(findings), "node", "left")
-        recall = audit.selectExpr("avg(coalesce(links, 0) / true_links)").first()[0]
-        if recall is None or recall >= index.min_recall:
+        recall, linked = audit.selectExpr("avg(coalesce(links, 0) / true_links)", "count(*)").first()
+        if is_complete and not linked:
+            return findings, None
+        assured = recall if is_complete else recall_lower_bound(recall, linked)
+        if assured >= index.min_recall:
             return findings, recall
         index = index.widened()
-    raise RecallError(f"Audited recall is {recall:.3f} after {_ATTEMPTS} attempts; use larger shards")
+    raise RecallError(f"The audit assures a recall of only {assured:.3f} after {_ATTEMPTS} attempts; use larger shards")
+
+
+def recall_lower_bound(recall: float, count: int) -> float:
+    """Wilson's bound for a mean of ``count`` shares, which vary no more than coin flips of that mean do."""
+    slack = _STANDARD_ERRORS**2 / count
+    return (recall + slack / 2 - math.sqrt(slack * recall * (1 - recall) + slack**2 / 4)) / (1 + slack)
 
 
 def _link_counts(findings: DataFrame) -> DataFrame:
     return findings.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _true_link_counts(nodes: DataFrame, similarity: float, audit_size: int) -> DataFrame:
-    """``node, true_links`` for the audited nodes that have links, comparing them with all nodes in blocks."""
-    narrow = nodes.select("node", "space", "copies", "vector")
-    sample = narrow.orderBy(F.xxhash64("vector"), "space").limit(audit_size).toArrow()
+def _audit(nodes: DataFrame, similarity: float, index: GraphIndex) -> tuple[DataFrame, bool]:
+    """``node, true_links`` for the audited nodes that have links, and whether all nodes were audited."""
+    blocks = max(1, math.ceil(nodes.count() / index.audit_size))
+    block = F.pmod("digest.checksum", F.lit(blocks))
+    truth, done = [], 0
+
+    def suffices(linked: int) -> bool:
+        return linked >= max(index.audit_linked, 1) and recall_lower_bound(1, linked) > index.min_recall
+
+    while done < blocks and not suffices(len(truth)):
+        end = done + (_AUDIT_BLOCKS_AT_ONCE if done else 1)
+        truth += _true_link_counts(nodes, block.between(done, end - 1), similarity).collect()
+        done = end
+    return local_table(nodes.sparkSession, truth, "node long, true_links long"), done >= blocks
+
+
+def _true_link_counts(nodes: DataFrame, is_audited: Column, similarity: float) -> DataFrame:
+    """``node, links`` for the audited nodes that have links, comparing them with all nodes in blocks."""
+    names = ["node", "space", "copies", "vector"]
+    sample = nodes.where(is_audited).select(names).toArrow()
     audited = per_worker(nodes.sparkSession, sample, _by_space)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +185,12 @@ def _true_link_counts(nodes: DataFrame, similarity: float, audit_size: int) -> D
             for space, (ids, copies, vectors) in _by_space(rows).items():
                 if space in audited():
                     askers, _, queries = audited()[space]
-                    links = ((queries @ vectors.T >= similarity) & (askers[:, None] != ids)) @ copies
-                    yield pa.record_batch({"node": askers[links > 0], "links": links[links > 0]})
+                    for start in range(0, len(askers), _QUERIES_AT_ONCE):
+                        some = slice(start, start + _QUERIES_AT_ONCE)
+                        links = ((queries[some] @ vectors.T >= similarity) & (askers[some, None] != ids)) @ copies
+                        yield pa.record_batch({"node": askers[some][links > 0], "links": links[links > 0]})
 
-    return _link_counts(narrow.mapInArrow(count, "node long, links long")).toDF("node", "true_links")
+    return _link_counts(nodes.select(names).mapInArrow(count, "node long, links long"))
 
 
 def _by_space(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -182,13 +219,15 @@ def _router(nodes: DataFrame, index: GraphIndex) -> Callable:
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     if largest <= 2 * index.shard_size:
         return lambda _: F.array(F.lit(0).cast("long"))
-    cells = math.ceil(largest * index.overlap / index.shard_size)
+    # The more cells there are, the more borders can part two close vectors.
+    overlap = index.overlap + math.ceil(math.log(largest / index.shard_size, _GROWTH_PER_OVERLAP))
+    cells = math.ceil(largest * overlap / index.shard_size)
     sample = nodes.orderBy("draw").limit(min(index.sample_size, _SAMPLE_PER_CELL * cells)).select("vector").toArrow()
     codebooks = fit_codebooks(_unit_vectors(sample["vector"]), cells)
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        near = nearest_cells(_unit_vectors(vectors, codebooks[0].shape[1]), codebooks, index.overlap)
+        near = nearest_cells(_unit_vectors(vectors, codebooks[0].shape[1]), codebooks, overlap)
         return Ragged(near.ravel(), np.arange(len(near) + 1) * near.shape[1]).to_lists()
 
     return cells_of

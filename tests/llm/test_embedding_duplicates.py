@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from foldwright.llm.clustering import fit_codebooks, nearest_cells
-from foldwright.llm.embedding_duplicates import GraphIndex, mark_near_duplicate_vectors
+from foldwright.llm.embedding_duplicates import GraphIndex, mark_near_duplicate_vectors, recall_lower_bound
 from foldwright.llm.proximity_graph import build_graph, edge_matrix, greedy_search, medoid, robust_prune
 from foldwright.operators.frames import local_table
 from tests.llm.support import least_reachable, with_clashing_columns
@@ -96,3 +96,28 @@ def test_single_precision_vectors_are_compared_in_double_precision(spark):
     table = local_table(spark, rows, "vec_id long, embedding array<float>, label int")
     found = mark_near_duplicate_vectors(table, label_column="label").collect()
     assert {row.vec_id: row.component_id for row in found} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def scattered_with_pairs(count: int, pairs: int) -> list[tuple]:
+    """Scattered vectors of one label. The first ``pairs`` have one partner each, at a cosine of 0.981."""
+    random = np.random.default_rng(3)
+    base, aside = unit(random.normal(size=(count, 64))), random.normal(size=(pairs, 64))
+    aside = unit(aside - (aside * base[:pairs]).sum(axis=1, keepdims=True) * base[:pairs])
+    vectors = np.concatenate([base, 0.981 * base[:pairs] + math.sqrt(1 - 0.981**2) * aside])
+    return [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+
+
+def test_the_audit_grows_until_it_meets_rare_links(spark):
+    rows = marked(spark, scattered_with_pairs(600, 1), index=GraphIndex(audit_size=32))
+    assert {row.audited_recall for row in rows} == {1.0}
+    assert [row.vec_id for row in rows if not row.kept] == [600]
+
+
+def test_isolated_pairs_meet_among_many_cells_without_a_rebuild(spark):
+    index = GraphIndex(shard_size=30, sample_size=500, min_recall=0)
+    rows = marked(spark, scattered_with_pairs(3000, 600), index=index)
+    assert sum(not row.kept for row in rows) >= 0.99 * 600
+
+
+def test_few_audited_links_assure_little():
+    assert recall_lower_bound(1, 10) < recall_lower_bound(0.96, 400) < 0.95 < recall_lower_bound(0.99, 400) < 0.99
