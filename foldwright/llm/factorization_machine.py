@@ -1,13 +1,27 @@
-"""A second-order factorization machine for two classes (Rendle, 2010)."""
+"""A second-order factorization machine for two classes (Rendle, 2010), on sparse inputs."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from foldwright.llm.optimizing import minimize, sigmoid
+from foldwright.llm.arrays import Ragged, offsets_of
+from foldwright.llm.optimizing import minimize_rows, sigmoid
 
-_BATCH_ROWS = 256
+
+class SparseRows(NamedTuple):
+    """For each row the distinct ``places`` of its inputs, and all their ``values`` end to end."""
+
+    places: Ragged
+    values: np.ndarray
+
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "SparseRows":
+        rows, places = np.nonzero(matrix)
+        return cls(Ragged(places, offsets_of(np.count_nonzero(matrix, axis=1))), matrix[rows, places])
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        return SparseRows(self.places.take(rows), Ragged(self.values, self.places.offsets).take(rows).values)
 
 
 class FactorizationMachine(NamedTuple):
@@ -17,41 +31,66 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, inputs: np.ndarray) -> np.ndarray:
-        pairs = ((inputs @ self.factors) ** 2).sum(axis=1) - inputs**2 @ (self.factors**2).sum(axis=1)
-        return self.bias + inputs @ self.weights + pairs / 2
+    def log_odds(self, inputs: SparseRows | np.ndarray) -> np.ndarray:
+        return self.evaluate(inputs if isinstance(inputs, SparseRows) else SparseRows.of_matrix(inputs))[0]
+
+    def probabilities(self, inputs: SparseRows | np.ndarray) -> np.ndarray:
+        return sigmoid(self.log_odds(inputs))
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return sigmoid(self.log_odds(inputs).astype(np.float64))
+    def evaluate(self, inputs: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's log odds, and its sum of factors."""
+        alone, sums = np.zeros(inputs.places.row_count), np.zeros((inputs.places.row_count, self.factors.shape[1]))
+        values_by_row = Ragged(inputs.values, inputs.places.offsets).rows()
+        for row, (places, values) in enumerate(zip(inputs.places.rows(), values_by_row)):
+            factors = self.factors.take(places, axis=0)
+            sums[row] = values @ factors
+            alone[row] = values @ self.weights.take(places) - (values**2 @ factors**2).sum() / 2
+        return self.bias + alone + (sums**2).sum(axis=1) / 2, sums
 
 
 def fit_machine(
-    inputs_of: Callable[[np.ndarray], np.ndarray],
-    labels: np.ndarray,
+    batches: Iterator[tuple[SparseRows, np.ndarray]],
+    prior_odds: float,
+    seen: np.ndarray,
     weight_scales: np.ndarray,
-    factor_scale: float,
+    factor_scales: np.ndarray,
     rank: int,
     steps: int,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss over random batches of rows, whose inputs ``inputs_of`` gives as a matrix.
+    """Minimise the logistic loss over batches of rows and labels. ``seen`` counts the rows that have each input.
 
-    Parameters have zero-mean normal priors, with the given scales as standard deviations.
+    Parameters have zero-mean normal priors, with the given scales as standard deviations. A step moves
+    only the inputs of its batch, so each prior is shared out among the rows that have its input.
     """
-    random = np.random.default_rng(0)
-    count, width = len(labels), len(weight_scales)
-    weight_scales = weight_scales.astype(np.float32)
-
-    def scaled(bias: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> FactorizationMachine:
-        return FactorizationMachine(bias, weights * weight_scales, factors * factor_scale)
-
-    def gradients(bias: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> list[np.ndarray]:
-        rows = random.choice(count, min(count, _BATCH_ROWS), replace=False)
-        inputs, machine = inputs_of(rows), scaled(bias, weights, factors)
-        errors = ((machine.probabilities(inputs) - labels[rows]) / len(rows)).astype(np.float32)
-        pulls = inputs.T @ (errors[:, None] * (inputs @ machine.factors))
-        pulls -= (errors @ inputs**2)[:, None] * machine.factors
-        return [errors.sum(), errors @ inputs * weight_scales + weights / count, pulls * factor_scale + factors / count]
-
-    prior_odds = np.log((labels.sum() + 1) / (count - labels.sum() + 1))
-    start = [np.array(prior_odds), np.zeros(width), random.normal(0, 0.1, (width, rank))]
-    return scaled(*minimize(gradients, [part.astype(np.float32) for part in start], steps if count else 0, rate=0.1))
+    width = len(seen)
+    # A row per input with its weight and factors, in units of their scales. The last row has the bias.
+    table = 0.1 * np.random.default_rng(0).standard_normal((width + 1, 1 + rank), np.float32)
+    table[:, 0], table[-1, 0] = 0, prior_odds
+    weight_scales, factor_scales = (np.float32(np.append(scales, 1)) for scales in (weight_scales, factor_scales))
+    prior_shares = np.append(1 / seen, 0)
+
+    def scaled(rows: np.ndarray, places: np.ndarray | slice) -> FactorizationMachine:
+        weights, factors = rows[:, 0] * weight_scales[places], rows[:, 1:] * factor_scales[places, None]
+        return FactorizationMachine(table[-1, 0], weights, factors)
+
+    def gradient(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs, labels = next(batches)
+        used, places = np.unique(np.append(inputs.places.values, width), return_inverse=True)
+        places, values, rows = Ragged(places[:-1], inputs.places.offsets), inputs.values, table.take(used, axis=0)
+        machine = scaled(rows, used)
+        log_odds, sums = machine.evaluate(SparseRows(places, values))
+        errors = ((sigmoid(log_odds) - labels) / len(labels)).repeat(places.lengths) * values
+
+        def by_input(addends: np.ndarray | None) -> np.ndarray:
+            return np.bincount(places.values, addends, len(used)).astype(np.float32)
+
+        slopes = np.column_stack([by_input(errors), *(by_input(errors * one.repeat(places.lengths)) for one in sums.T)])
+        slopes[:, 0] *= weight_scales[used]
+        slopes[:, 1:] -= by_input(errors * values)[:, None] * machine.factors
+        slopes[:, 1:] *= factor_scales[used, None]
+        slopes += rows * np.float32(by_input(None) * prior_shares[used] / len(labels))[:, None]
+        slopes[-1, 0] = (sigmoid(log_odds) - labels).mean()
+        return used, slopes
+
+    minimize_rows(gradient, table, steps, rate=0.1)
+    return scaled(table[:width], slice(width))

@@ -20,9 +20,25 @@ def minimize(
     parameters = [part.copy() for part in start]
     means, squares = [np.zeros_like(part) for part in start], [np.zeros_like(part) for part in start]
     for step in range(1, steps + 1):
-        pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        pace = _pace(step, steps, rate)
         for part, mean, square, gradient in zip(parameters, means, squares, gradients(*parameters)):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             part -= pace * mean / (np.sqrt(square) + 1e-8)
     return parameters
+
+
+def minimize_rows(
+    gradient: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], table: np.ndarray, steps: int, rate: float
+) -> None:
+    """Like ``minimize``, in place, for a large table. ``gradient`` gives some distinct rows and their slopes."""
+    means, squares = np.zeros_like(table), np.zeros_like(table)
+    for step in range(1, steps + 1):
+        rows, slopes = gradient(table)
+        means[rows] = mean = 0.9 * means.take(rows, axis=0) + 0.1 * slopes
+        squares[rows] = square = 0.99 * squares.take(rows, axis=0) + 0.01 * slopes**2
+        table[rows] = table.take(rows, axis=0) - _pace(step, steps, rate) * mean / (np.sqrt(square) + 1e-8)
+
+
+def _pace(step: int, steps: int, rate: float) -> float:
+    return rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)

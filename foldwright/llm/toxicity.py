@@ -2,12 +2,14 @@
 
 Besides a weight for each term, the machine learns one for every pair of terms, so it can tell an
 insult aimed at a group from either word alone. A text's terms are its words and their first four and
-six bytes, which lets evidence carry over between inflections.
+six bytes, which lets evidence carry over between inflections. Every term is hashed into a fixed table
+of buckets, and each bucket that training meets gets a weight and factors.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,31 +19,32 @@ from pyspark.sql import functions as F
 
 from foldwright.hashing import mix
 from foldwright.llm.arrays import Ragged
-from foldwright.llm.factorization_machine import FactorizationMachine, fit_machine
+from foldwright.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
 from foldwright.llm.tables import column, scratch_tables, text_of
-from foldwright.llm.tasks import text_portions, with_computed
+from foldwright.llm.tasks import with_computed
 from foldwright.llm.words import split_terms
 
-HASH_BITS = 24
+HASH_BITS = 20
 
 _STEM_BYTES = (4, 6)
 _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _LENGTH_POWER = 0.25
 _CHANCE_SURPRISE = 5.0
+# A term in this many documents gets half the factor scale. Rarer ones would mostly memorise their documents.
+_HALF_SCALE_DOCUMENTS = 20
+_BATCH_ROWS = 256
+_INPUTS_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_rows`` labelled documents are drawn, by a hash of their id. The machine reads the
-    ``telling_terms`` that depend most on the label and the ``common_terms`` that occur most, as
-    those may matter only in pairs. Together these bound what is gathered for the fit.
+    At most ``max_rows`` labelled documents are drawn, by a hash of their id. The machine reads all
+    of their terms.
     """
 
     max_rows: int = 20_000
-    telling_terms: int = 1_536
-    common_terms: int = 256
     rank: int = 8
     steps: int = 400
     weight_scale: float = 12.0
@@ -76,20 +79,17 @@ def fit_toxicity(
         counted = with_computed(texts, "text", _count_terms, "terms array<int>, counts array<int>, words long")
         longest = counted.groupBy("id", "label").agg(F.max(F.struct("words", "terms", "counts")).alias("text"))
         examples = store(longest.select("id", "label", "text.*"))
-        terms, evidence = _choose_terms(examples, training)
-        schema = "draw long, label int, places array<short>, inputs array<float>"
-        narrowed = examples.withColumn("draw", F.xxhash64("id")).mapInArrow(partial(_narrow, terms), schema)
-        sample = narrowed.toArrow().sort_by("draw")
-
-    places, inputs = (Ragged.of_lists(sample[name].combine_chunks()) for name in ("places", "inputs"))
-    machine = fit_machine(
-        lambda rows: _matrix(places.take(rows), inputs.take(rows).values, len(terms)),
-        sample["label"].to_numpy(),
-        training.weight_scale * evidence,
-        training.factor_scale,
-        training.rank,
-        training.steps,
-    )
+        total, toxic = examples.selectExpr("count(*) + 2", "coalesce(sum(label), 0) + 1").first()
+        terms, seen, evidence = _weigh_terms(examples, toxic / total)
+        machine = fit_machine(
+            _batches(examples, _PlaceTable(terms), max(1, math.ceil(seen.sum() / _INPUTS_AT_ONCE))),
+            math.log(toxic / (total - toxic)),
+            seen,
+            training.weight_scale * evidence,
+            training.factor_scale * seen / (seen + _HALF_SCALE_DOCUMENTS),
+            training.rank,
+            training.steps if len(terms) else 0,
+        )
     return ToxicityModel(terms, machine)
 
 
@@ -104,9 +104,9 @@ def score_toxicity(
 
     def score(texts: pa.Array) -> list:
         terms = _hashed_terms(texts)
-        places, counts = place_of(terms)[0].distinct()
+        places, counts = place_of(terms).distinct()
         inputs = _strengths(counts, terms.lengths[places.owners()] // _TERMS_PER_WORD)
-        return [model.machine.probabilities(_matrix(places, inputs, len(model.terms), np.float64))]
+        return [model.machine.probabilities(SparseRows(places, inputs))]
 
     return with_computed(docs, text_column, score, f"`{score_column}` double")
 
@@ -117,12 +117,12 @@ class _PlaceTable:
     def __init__(self, terms: np.ndarray) -> None:
         self._terms, self._table = terms, None
 
-    def __call__(self, hashed: Ragged) -> tuple[Ragged, np.ndarray]:
+    def __call__(self, hashed: Ragged) -> Ragged:
         if self._table is None:
-            self._table = np.zeros(2**HASH_BITS, np.int16)
+            self._table = np.zeros(2**HASH_BITS, np.int32)
             self._table[self._terms] = np.arange(len(self._terms)) + 1
         places = self._table[hashed.values] - 1
-        return Ragged(places, hashed.offsets).where(places >= 0), places >= 0
+        return Ragged(places, hashed.offsets).where(places >= 0)
 
 
 def _hashed_terms(texts: pa.Array) -> Ragged:
@@ -137,12 +137,6 @@ def _strengths(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.sqrt(counts) / words**_LENGTH_POWER
 
 
-def _matrix(places: Ragged, inputs: np.ndarray, width: int, dtype: type = np.float32) -> np.ndarray:
-    matrix = np.zeros((places.row_count, width), dtype)
-    matrix[places.owners(), places.values] = inputs
-    return matrix
-
-
 def _count_terms(texts: pa.Array) -> list:
     hashed = _hashed_terms(texts)
     terms, counts = hashed.distinct()
@@ -150,28 +144,31 @@ def _count_terms(texts: pa.Array) -> list:
     return [terms.to_lists(), counts.to_lists(), hashed.lengths // _TERMS_PER_WORD]
 
 
-def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The machine's terms, and how far each shifts the log odds alone, discounted if that may be chance."""
-    total, toxic = examples.selectExpr("count(*) + 2", "coalesce(sum(label), 0) + 1").first()
-    base_rate = toxic / total
+def _weigh_terms(examples: DataFrame, base_rate: float) -> list[np.ndarray]:
+    """All terms, their document counts, and how far each shifts the log odds alone, discounted for chance."""
     terms = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-    counts = terms.agg(F.count("*").alias("seen"), F.sum("label").alias("toxic")).where("seen > 1")
+    counts = terms.agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
     rate = (F.col("toxic") + 2 * base_rate) / (F.col("seen") + 2)
     surprise = F.col("seen") * (rate * F.log(rate / base_rate) + (1 - rate) * F.log((1 - rate) / (1 - base_rate)))
     shift = F.abs(F.log(rate / (1 - rate) * (1 - base_rate) / base_rate))
-    ranked = counts.withColumn("evidence", shift * surprise / (surprise + _CHANCE_SURPRISE))
-
-    telling = ranked.orderBy(surprise.desc(), "term").limit(training.telling_terms)
-    common = ranked.orderBy(F.desc("seen"), "term").limit(training.common_terms)
-    chosen = telling.union(common).select("term", "evidence").toArrow()
-    terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["evidence"].to_numpy()[first]
-
-
-def _narrow(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place_of = _PlaceTable(terms)
-    for rows in text_portions(batches):
-        places, known = place_of(Ragged.of_lists(rows["terms"]))
-        inputs = _strengths(Ragged.of_lists(rows["counts"]).values[known], rows["words"].to_numpy()[places.owners()])
-        lists = {"places": places.to_lists(), "inputs": Ragged(inputs.astype(np.float32), places.offsets).to_lists()}
-        yield pa.record_batch({"draw": rows["draw"], "label": rows["label"]} | lists)
+    weighed = counts.select("term", "seen", (shift * surprise / (surprise + _CHANCE_SURPRISE)).alias("evidence"))
+    return [values.to_numpy() for values in weighed.toArrow().sort_by("term").columns]
+
+
+def _batches(examples: DataFrame, place_of: _PlaceTable, parts: int) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """Shuffled batches and their labels, pass after pass. Only one of the examples' ``parts`` is gathered at a time."""
+    random = np.random.default_rng(0)
+
+    @lru_cache(maxsize=1)
+    def gathered(part: int) -> tuple[SparseRows, np.ndarray]:
+        own = examples.withColumn("draw", F.xxhash64("id")).where(f"pmod(draw, {parts}) = {part}")
+        sample = own.toArrow().sort_by("draw")
+        terms, counts = (Ragged.of_lists(sample[name].combine_chunks()) for name in ("terms", "counts"))
+        inputs = _strengths(counts.values, sample["words"].to_numpy()[terms.owners()])
+        return SparseRows(place_of(terms), inputs.astype(np.float32)), sample["label"].to_numpy()
+
+    while True:
+        for inputs, labels in map(gathered, range(parts)):
+            if len(labels):
+                for rows in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / _BATCH_ROWS)):
+                    yield inputs.take(rows), labels[rows]

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from foldwright.llm import jobs
+from foldwright.llm import jobs, toxicity
 from foldwright.llm.factorization_machine import FactorizationMachine
 from foldwright.llm.toxicity import Training, fit_toxicity, score_toxicity
 from foldwright.operators.frames import local_table
@@ -36,6 +36,23 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     assert accuracy(Training(rank=0)) <= 0.65
 
 
+def test_a_pair_of_mid_frequency_words_is_learned_in_a_large_vocabulary(spark):
+    # Made up: the paired words tell nothing alone, and each is rarer than 150 filler words.
+    pairs = ["rotten martians", "rotten apples", "peel apples", "peel martians"]
+    endings = [pairs[n % 4] if n % 24 < 4 or n >= 4800 else ["dolt", ""][n % 2] for n in range(5200)]
+    texts = [(n, f"{prose(n, 20, 150)} {prose(n + 5200, 10, 50_000)} {end}") for n, end in enumerate(endings)]
+    model = fit_toxicity(documents(spark, texts), local_table(spark, [(n, 1 - n % 2) for n in range(4800)], LABELS))
+    scored = score_toxicity(documents(spark, texts[4800:]), model).collect()
+    assert np.mean([(row.score >= 0.5) == (row.doc_id % 2 == 0) for row in scored]) >= 0.95
+
+
+def test_examples_gathered_in_parts_are_all_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_INPUTS_AT_ONCE", 30)
+    docs = documents(spark, [(n, f"w{n}") for n in range(40)])
+    model = fit_toxicity(docs, local_table(spark, [(n, n % 2) for n in range(40)], LABELS), Training(steps=8))
+    assert len(model.terms) == 120 and model.machine.weights.all()
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
     folder = data_dir.replace("sf0.01", "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
