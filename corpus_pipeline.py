@@ -32,6 +32,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the earliest of lines within one edit of each other, and bring ``n_chars`` up to date.
 
+    Two lines both under 10 characters match only exactly, as one edit makes another word or number.
     A document that loses all of its lines goes. Null, empty and blank texts have none to lose and
     stay. Repeated rows are cleaned alike.
     """

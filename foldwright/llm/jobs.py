@@ -72,7 +72,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line, and how many went."""
+    """Each document without the lines that are within one edit of an earlier line, and how many went.
+
+    Two lines both under 10 characters match only exactly, as one edit makes another word or number.
+    """
     cleaned = drop_repeated_lines(read_texts(spark, data_dir))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -27,27 +27,36 @@ from foldwright.llm.tables import Store, column, document_key, keyed_texts, scra
 from foldwright.workspace import materialize
 
 _VARIANTS_AT_ONCE = 2**16
+_MIN_UNTOUCHED = 9
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_length: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_length: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Rewrite the texts without repeated lines, and add ``n_exact_lines`` and ``n_near_lines`` removed.
 
     Lines end at line feeds and are compared without surrounding ASCII white space, in the order of
     document id and line number. A line goes if any earlier line, of its own document too, equals
-    it or lies within ``max_edits`` insertions, deletions or substitutions of code points. Lines
-    shorter than ``min_length`` only match exactly, as one edit can turn them into anything. A line
+    it or lies within ``max_edits`` insertions, deletions or substitutions of code points. A line
     of ``n`` characters may emit about ``n ** max_edits`` variants.
 
+    One edit can turn a short line into anything, so the edits must leave 9 characters untouched: with
+    one edit, the longer line has at least 10. Given ``min_length``, both must be that long instead.
+
     Blank lines stay, and null and empty texts are unchanged. A null id ranks after all others. Of
     different texts under one id, a hash decides which is earlier. Repeated rows are one document
     and get equal results.
     """
+    min_length, untouched = (_MIN_UNTOUCHED, _MIN_UNTOUCHED) if min_length is None else (min_length, 0)
     if max_edits < 0 or min_length <= max_edits:
         raise ValueError("max_edits must be at least 0 and less than min_length")
     with scratch_tables(docs.sparkSession) as store:
-        removals = materialize(_removals(keyed_texts(docs, id_column, text_column), max_edits, min_length, store))
+        texts = keyed_texts(docs, id_column, text_column)
+        removals = materialize(_removals(texts, max_edits, min_length, untouched, store))
 
     def rewritten(removal: Column) -> dict[str, Column]:
         text = column(text_column).cast("string")
@@ -81,7 +90,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), remaining)[0]
 
 
-def _removals(texts: DataFrame, max_edits: int, min_length: int, store: Store) -> DataFrame:
+def _removals(texts: DataFrame, max_edits: int, min_length: int, untouched: int, store: Store) -> DataFrame:
     """Per affected document ``key``, the ``numbers`` of its lines that go and how many are ``near`` matches."""
     lines = texts.select("key", F.posexplode(_lines()).alias("number", "line")).where("line != ''")
     occurrences = store(
@@ -97,7 +106,8 @@ def _removals(texts: DataFrame, max_edits: int, min_length: int, store: Store) -
     )
     distinct = store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
 
-    near = _near_repeats(store(_suspects(distinct, texts, store)), max_edits, store).withColumn("near", F.lit(True))
+    suspects = store(_suspects(distinct, texts, store))
+    near = _near_repeats(suspects, max_edits, untouched, store).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line_id", "left").where("near OR count > 1")
     verdicts = repeated.select("digest", "checksum", "first", "near")
     judged = join_salted(occurrences, verdicts, ["digest", "checksum"], "place")
@@ -140,10 +150,11 @@ def _suspects(distinct: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return found.dropDuplicates(["line_id"])
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, untouched: int, store: Store) -> DataFrame:
     """The ``line_id`` of each line that has an earlier, different line within the bound."""
     schema = "line_id long, variant long, gaps array<int>"
-    variants = store(suspects.select("line_id", "line").mapInArrow(partial(_emit_variants, max_edits), schema))
+    emit = partial(_emit_variants, max_edits, untouched)
+    variants = store(suspects.select("line_id", "line").mapInArrow(emit, schema))
     shared = variants.groupBy("variant").agg((F.min("line_id") != F.max("line_id")).alias("shared")).where("shared")
     meeting = join_salted(variants, store(shared), ["variant"], "line_id", "left_semi")
     pairs = _candidate_pairs(materialize(meeting.join(suspects.select("line_id", "first"), "line_id")), max_edits)
@@ -176,11 +187,11 @@ def _candidate_pairs(variants: DataFrame, max_edits: int) -> DataFrame:
     return matches.where("earliest.first < first").selectExpr("line_id", "earliest.line_id AS other_id").distinct()
 
 
-def _emit_variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_variants(max_edits: int, untouched: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, count = [], 0
     for rows in batches:
         for line_id, line in zip(rows["line_id"].to_pylist(), rows["line"].to_pylist()):
-            for hashes, gaps in _deletion_variants(line, max_edits):
+            for hashes, gaps in _deletion_variants(line, min(max_edits, len(line) - untouched)):
                 gaps = Ragged(gaps.ravel().astype(np.int32), np.arange(len(gaps) + 1) * gaps.shape[1])
                 columns = [np.full(len(hashes), line_id), hashes.view(np.int64), gaps.to_lists()]
                 pending.append(pa.record_batch(columns, ["line_id", "variant", "gaps"]))

@@ -68,3 +68,13 @@ def test_odd_rows_long_lines_and_a_line_that_everyone_has(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_near_copies_go_from_ten_characters_on(spark):
+    # Made up for the test: each line of the second text is one edit from a line of the first.
+    rows = [
+        (1, "Yes, we ship abroad.\nRead more!\nThank you\nSubscribe!\nChapter 1"),
+        (2, "Yes we ship abroad.\nRead more.\nThank you!\nSubscribe\nChapter 2"),
+    ]
+    cleaned = drop_repeated_lines(documents(spark, rows)).select(RESULT)
+    assert_same_rows(cleaned.collect(), [(*rows[0], 0, 0), (2, "Chapter 2", 0, 4)])
