@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.sql import quote
+from foldwright.models.leaf_values import by_broadcast, by_subtree, packed_design, unpack_design
 from foldwright.models.random_splits import LEAF, Level, Routes, Sample, grow_subtrees, split_nodes
 from foldwright.models.training import Labels, ModelSizes, TrainingSet
-from foldwright.models.vectors import NUMBERS, SLOTS, Packer, as_lists, as_matrix, output_type, to_output
+from foldwright.models.vectors import NUMBERS, SLOTS, Packer, as_lists
 from foldwright.operators.folds import DEFAULT_SEED
 from foldwright.operators.frames import aggregate
 from foldwright.schema import LABEL
@@ -28,6 +30,8 @@ from foldwright.workspace import materialize
 TASK_CELLS = 2**23
 # One aggregation measures at most about this many sums.
 AGGREGATE_CELLS = 2**24
+# Prediction holds nodes with at most this many values in one place, be they all trees or one subtree.
+NODE_CELLS = 2**23
 
 _TREES_PER_TASK = 5
 _NODES = "tree_no int, node_path string, slot int, threshold double, sums array<double>"
@@ -39,29 +43,34 @@ class ExtraTreesModel:
 
     A path is the turns from the root, ``L`` for values up to the threshold and else ``R``. Leaves
     have no slot. ``sums`` is the row count, then the count of each class or the sum of the target.
+
+    A small model is broadcast. The nodes of a large one stay a table, and rows are sent to their
+    subtrees, with equal results. A stream cannot be regrouped like that, so it always gets a broadcast.
     """
 
     nodes: DataFrame
     tree_count: int
     class_count: int
 
-    def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
-        order = [(name, "ascending") for name in ("depth", "tree_no", "node_path")]
-        nodes = self.nodes.selectExpr("*", "length(node_path) AS depth").toArrow().sort_by(order)
-        sums = as_matrix(nodes["sums"].combine_chunks(), 1 + max(self.class_count, 1))
-        arrays = nodes["slot"].fill_null(LEAF).to_numpy(), nodes["threshold"].to_numpy(), sums[:, 1:] / sums[:, :1]
-        shared = self.nodes.sparkSession.sparkContext.broadcast(arrays)
-        trees, class_count = range(self.tree_count), self.class_count
-
-        def predict(numbers: pa.Array, slots: pa.Array) -> pa.Array:
-            split_slots, thresholds, means = shared.value
-            routes, design = Routes.of(split_slots, thresholds, len(trees)), packer.design(numbers, slots)
-            return to_output(sum(means[routes.descend(tree, design)] for tree in trees) / len(trees), class_count)
+    @property
+    def _nodes_at_once(self) -> int:
+        return NODE_CELLS // (len(self.nodes.columns) + max(self.class_count, 1))
 
-        return {output: F.arrow_udf(predict, output_type(class_count))(NUMBERS, SLOTS)}
+    def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
+        if self.nodes.count() > self._nodes_at_once:
+            return {f"_design_{output}": packed_design(packer)}
+        predict = by_broadcast(self.nodes, self.tree_count, self.class_count, packer.design)
+        return {output: predict(NUMBERS, SLOTS)}
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        return rows
+        if (packed := f"_design_{output}") not in rows.columns:
+            return rows
+        design = F.col(quote(packed))
+        if rows.isStreaming:
+            predict = by_broadcast(self.nodes, self.tree_count, self.class_count, unpack_design)
+            return rows.withColumn(output, predict(design["numbers"], design["slots"])).drop(packed)
+        scored = by_subtree(self.nodes, self.tree_count, self.class_count, self._nodes_at_once, rows, design, output)
+        return scored.drop(packed)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from foldwright.jobs import models
-from foldwright.models import extra_trees
+from foldwright.models import extra_trees, leaf_values
 from foldwright.models.experiment import Experiment
 from foldwright.models.extra_trees import ExtraTrees
 from foldwright.models.preprocessing import Inputs
@@ -66,6 +66,24 @@ def test_the_trees_are_the_same_when_no_task_can_hold_the_rows(spark, monkeypatc
     assert_same_rows(nodes(), in_single_tasks)
 
 
+@pytest.mark.parametrize("class_count", [3, 0])
+def test_a_large_model_predicts_the_same_without_gathering_its_nodes(spark, monkeypatch, class_count):
+    rows, _, _ = planted(spark, class_count)
+    predictor = fitted(rows, class_count, ExtraTrees("trees", 3))
+    expected = in_order(predictor.transform(rows, "output"), "output")
+    gathered, to_arrow = [], type(rows).toArrow
+
+    def recorded(frame):
+        gathered.append(to_arrow(frame))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    monkeypatch.setattr(extra_trees, "NODE_CELLS", 1000)
+    monkeypatch.setattr(leaf_values, "PART_CELLS", 100)
+    assert in_order(predictor.transform(rows, "output"), "output") == expected
+    assert 3 < max(map(len, gathered)) < predictor.models["trees"].nodes.count() / 5
+
+
 def test_thresholds_of_booking_trees_are_uniform(spark, tiny_dir, tmp_path):
     nodes = models.extra_trees_nodes(spark, tiny_dir, str(tmp_path)).collect()
     on_indicators = [node.threshold for node in nodes if (node.slot or 0) >= 5]
