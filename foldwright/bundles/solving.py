@@ -92,7 +92,7 @@ def _solve_group(task: pa.Table, features: pa.Table) -> pa.Table:
     (bundle,) = task.to_pylist()
     try:
         solution = {"estimates": _estimate(features, np.array(bundle["labels"], dtype=float), bundle["class_count"])}
-    except (ArithmeticError, ValueError, MemoryError) as error:
+    except (ArithmeticError, ValueError) as error:
         solution = {"failure": describe(error)}
     return pa.Table.from_pylist([{BUNDLE: bundle[BUNDLE]} | solution], _SOLUTION)
 

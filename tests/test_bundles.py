@@ -1,10 +1,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldwright import Settings, predict_folder
-from foldwright.bundles import linear
+from foldwright.bundles import linear, solving
 from foldwright.bundles.features import bundle_features
 from foldwright.bundles.reading import read_bundles, with_roles
 from foldwright.bundles.solving import solve_bundles
@@ -144,6 +145,15 @@ def test_a_large_bundle_gets_the_predictions_of_a_run_on_its_tables(spark, tmp_p
     assert solved.predictions == [row.label for row in sorted(run.submission.collect())]
 
 
+def test_running_out_of_memory_fails_instead_of_falling_back(monkeypatch):
+    def exhausted(*_):
+        raise MemoryError("made-up shortage")
+
+    monkeypatch.setattr(solving, "_estimate", exhausted)
+    with pytest.raises(MemoryError):
+        solving._solve_group(pa.table({"bundle_id": [1], "labels": [[0.0, 1.0]], "class_count": [2]}), pa.table({}))
+
+
 def must_fall_back(bundle):
     _, _, target, task = bundle.roles
     targets = present(bundle.train.get(target, []))
