@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.errors import DatasetError
 from foldwright.llm.byte_bpe import encode_texts
 from foldwright.llm.embedding_duplicates import mark_near_duplicate_vectors
 from foldwright.llm.html_extraction import extract_main_text, fit_content_model
@@ -10,11 +11,14 @@ from foldwright.llm.line_duplicates import drop_repeated_lines
 from foldwright.llm.near_duplicates import Likeness, mark_near_duplicates
 from foldwright.llm.packing import pack_documents, pieces_of
 from foldwright.llm.page_labels import self_labelled_pages
+from foldwright.llm.tables import write_table
 from foldwright.llm.token_store import write_token_store
 from foldwright.llm.tokenizing import tokenizer_file
 from foldwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from foldwright.llm.url_filter import ALLOW, BLOCK, declared_links, judge_urls
+from foldwright.llm.warc import normalise_archives, read_index, read_records, with_originals, write_archives
 from foldwright.operators.frames import local_table, spread
+from foldwright.sources.files import Files
 from foldwright.workspace import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -108,3 +112,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pieces_of(pack_documents(read_texts(spark, data_dir), tokenizer_file(TOKENIZER), PACKING_END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable in ``<output>/archives``, and describe what is read back."""
+    output = output or new_folder(spark, "web-archive")
+    folder = f"{output}/archives"
+    with Files(spark).staging(output) as streams:
+        # These streams are inflated again at once, so the fastest compression does.
+        written = write_archives(read_table(spark, data_dir, "pages"), streams, level=1)
+        if damaged := normalise_archives(written, folder).where("error IS NOT NULL").head():
+            raise DatasetError(f"{damaged.source}: {damaged.error}")
+    payload = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = read_records(read_index(spark, folder), folder).withColumns(payload)
+    described = records.select("page_id", "record_id", "record_type", "refers_to", *payload)
+    return with_originals(write_table(described, f"{output}/records"), "page_id", *payload).select(
+        "page_id",
+        *(f"original.{name}" for name in payload),
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), F.col("original.page_id")).alias("refers_to"),
+    )

@@ -38,3 +38,13 @@ SELECT page_id, host, path, domain || prefix AS rule, coalesce(action, 'allow')
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+grouped AS (
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM grouped
+"""

@@ -11,18 +11,14 @@ A store is a folder:
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +27,7 @@ from foldwright.hashing import mix
 from foldwright.llm.arrays import Ragged, offsets_of, portions, run_offsets
 from foldwright.llm.perfect_hash import PerfectHash
 from foldwright.llm.tables import column, text_of, write_table
+from foldwright.llm.task_files import publishing, reading
 from foldwright.llm.tasks import PORTION_BYTES, text_portions
 from foldwright.llm.tokenizing import ID_TYPE, Encoder, largest_id, shared_encoder
 from foldwright.sources.files import Files, escape_glob
@@ -52,7 +49,7 @@ class TokenStore:
     @classmethod
     def open(cls, uri: str) -> "TokenStore":
         """Open a finished store by its URI or absolute path. This and ``get`` need no Spark session."""
-        with _reading(uri, "manifest.json") as file:
+        with reading(f"{uri}/manifest.json") as file:
             return cls(uri, **json.loads(file.read()))
 
     def get(self, doc_id: int) -> np.ndarray | None:
@@ -84,7 +81,7 @@ class TokenStore:
                 yield self._probe(parts[start], keys[start:end])
 
     def _probe(self, part: int, keys: np.ndarray) -> pa.RecordBatch:
-        with _reading(self.folder, _index_name(part)) as file:
+        with reading(_index_path(self.folder, part)) as file:
             hash_bytes = int.from_bytes(file.read(8), "little")
             slots = PerfectHash.from_bytes(file.read(hash_bytes)).slots(keys)
             keys, slots = keys[slots >= 0], slots[slots >= 0]
@@ -115,7 +112,7 @@ class TokenStore:
 
     def _read(self, shard: int, offset: int, count: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
-        with _reading(self.folder, _shard_name(shard)) as file:
+        with reading(_shard_path(self.folder, shard)) as file:
             return np.frombuffer(file.read_at(count * width, offset * width), self.id_type, count).astype(ID_TYPE)
 
 
@@ -165,7 +162,7 @@ def _write_shard(
     if (first := next(batches, None)) is None:
         return
     shard, written = TaskContext.get().partitionId(), 0
-    with _publishing(folder, _shard_name(shard)) as file:
+    with publishing(_shard_path(folder, shard)) as file:
         for rows in text_portions(chain([first], batches)):
             ids = encoder()(rows["text"]).ended_with(end_id)
             file.write(ids.values.astype(id_type).tobytes())
@@ -183,7 +180,7 @@ def _write_index(locations: DataFrame, folder: str, parts: int) -> None:
         for name in _ENTRY.names[1:]:
             entries[name][slots] = rows[name].to_numpy()
         described = perfect_hash.to_bytes()
-        with _publishing(folder, _index_name(numbers["part"][0].as_py())) as file:
+        with publishing(_index_path(folder, numbers["part"][0].as_py())) as file:
             file.write(len(described).to_bytes(8, "little") + described + entries.tobytes())
         return numbers
 
@@ -197,30 +194,9 @@ def _with_part(keys: DataFrame, parts: int) -> DataFrame:
     return keys.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(max(parts, 1))))
 
 
-def _shard_name(shard: int) -> str:
-    return f"shards/{shard:07d}.ids"
+def _shard_path(folder: str, shard: int) -> str:
+    return f"{folder}/shards/{shard:07d}.ids"
 
 
-def _index_name(part: int) -> str:
-    return f"index/{part:07d}.idx"
-
-
-def _resolve(folder: str) -> tuple[FileSystem, str]:
-    """Hadoop leaves the special characters of a URI as they are, while PyArrow wants them escaped."""
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe="/:@"))
-
-
-def _reading(folder: str, name: str) -> pa.NativeFile:
-    system, root = _resolve(folder)
-    return system.open_input_file(f"{root}/{name}")
-
-
-@contextmanager
-def _publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    system, root = _resolve(folder)
-    parent = f"{root}/{name}".rpartition("/")[0]
-    system.create_dir(parent)
-    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as file:
-        yield file
-    system.move(draft, f"{root}/{name}")
+def _index_path(folder: str, part: int) -> str:
+    return f"{folder}/index/{part:07d}.idx"
