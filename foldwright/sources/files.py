@@ -4,13 +4,15 @@ import dataclasses
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
@@ -88,6 +90,25 @@ class Files:
         context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._configuration)
         context.rename(system.makeQualified(self._path(draft)), system.makeQualified(location), options)
 
+    def concatenate(self, parts: Sequence[str], path: str) -> None:
+        """Publish the parts of one staging folder, end to end, as a single file.
+
+        A file system that can relink blocks, as HDFS does, moves no bytes. On any other they are streamed.
+        """
+        draft = f"{parts[0].rpartition('/')[0]}/joined-{uuid.uuid4().hex}"
+        system, location = self._resolve(draft)
+        sources = [source for source in map(self._path, parts) if system.getFileStatus(source).getLen()]
+        relinks = bool(sources) and system.hasPathCapability(location, _CAN_CONCATENATE)
+        with closing(system.create(location, False)) as stream:
+            for source in [] if relinks else sources:
+                with closing(system.open(source)) as part:
+                    part.transferTo(stream)
+        if relinks:
+            in_order = self._gateway.new_array(self._path, len(sources))
+            in_order[:] = sources
+            system.concat(location, in_order)
+        self.publish(draft, path)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder under ``parent``. It alone is removed afterwards."""

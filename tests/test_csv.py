@@ -10,6 +10,7 @@ from foldwright.sources.csv_blobs import parse_csv
 from foldwright.sources.csv_reader import column_names, read_csv, read_records
 from foldwright.sources.csv_writer import write_csv_file, write_csv_parts, write_submission
 from foldwright.sources.datasets import Dataset
+from foldwright.sources.files import Files
 from tests import brute_force
 from tests.odd_tables import ODD_TEXTS
 from tests.support import NO_BROADCAST, assert_same_rows, column, in_order, read_rows, settings, table
@@ -97,6 +98,25 @@ def test_written_text_reads_back_with_any_csv_reader(spark, tmp_path):
         assert list(csv.reader(stream)) == [["a,1", "b"], *([a or "", b or ""] for a, b in rows)]
 
 
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copied", "concatenated"])
+def test_one_file_joined_from_many_tasks_has_the_bytes_of_one_task(spark, tmp_path, monkeypatch, file_system):
+    def resolve(files, path):
+        system = files._java(f"org.apache.hadoop.fs.{file_system}")()
+        system.initialize(files._path("file:///").toUri(), files._configuration)
+        return system, files._path(path)
+
+    joined, concatenate = [], Files.concatenate
+    monkeypatch.setattr(Files, "concatenate", lambda *given: joined.append(len(given[1])) or concatenate(*given))
+    monkeypatch.setattr(Files, "_resolve", resolve)
+    rows = table(spark, "`a,1` string, b int", zip(ODD_TEXTS * 30, range(10_000))).repartition(3)
+    with settings(spark, NO_BROADCAST):
+        write_csv_file(rows, f"{tmp_path}/out.csv")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_csv_parts(rows, f"{tmp_path}/alone")
+    assert joined == [1 + 8]
+    assert (tmp_path / "out.csv").read_bytes() == (tmp_path / "alone/part-00000000.csv").read_bytes()
+
+
 def test_a_rerun_replaces_the_records_and_leaves_other_files(spark, tmp_path):
     (tmp_path / "_notes.txt").write_text("keep me")
     with settings(spark, NO_BROADCAST):
