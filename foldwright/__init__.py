@@ -5,21 +5,25 @@ import sys
 from pyspark import cloudpickle
 
 from foldwright.models.catalog import SizeGate
+from foldwright.models.early_stopping import EarlyStopping
 from foldwright.models.training import ModelSizes
 from foldwright.plans.auto_predict import Outcome, auto_predict, predict_folder
 from foldwright.plans.backtest import backtest
+from foldwright.plans.importance import explain_saved
 from foldwright.plans.recipes import Settings
 from foldwright.plans.saved_run import predict_saved, train_and_save
 from foldwright.sources.datasets import Dataset, with_row_order
 
 __all__ = [
     "Dataset",
+    "EarlyStopping",
     "ModelSizes",
     "Outcome",
     "Settings",
     "SizeGate",
     "auto_predict",
     "backtest",
+    "explain_saved",
     "predict_folder",
     "predict_saved",
     "train_and_save",

@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
-from foldwright import ModelSizes, Settings, predict_folder
+from foldwright import EarlyStopping, ModelSizes, Settings, predict_folder
 from foldwright.errors import DatasetError, InvalidSubmission
 from foldwright.operators.labels import REGRESSION
 from foldwright.operators.roles import CLASSIFICATION
@@ -20,7 +20,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--time-budget", type=float, default=Settings.time_budget, metavar="SECONDS")
     parser.add_argument("--task", choices=(CLASSIFICATION, REGRESSION), help="override the inferred task")
     parser.add_argument("--sizes", type=ModelSizes.parse, default="", help="smaller models, like trees=50,rounds=80")
-    parser.add_argument("--parts", action="store_true", help="write the submission in parallel, as a folder of parts")
+    parser.add_argument("--parts", action="store_true", help="leave the submission as a folder of parts")
+    parser.add_argument("--stop-early", action="store_true", help="end boosting once it stops improving")
+    parser.add_argument("--resume", action="store_true", help="keep finished recipes in the output, and reuse them")
     arguments = parser.parse_args(argv)
 
     settings = Settings(
@@ -30,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         task=arguments.task,
         sizes=arguments.sizes,
         single_file=not arguments.parts,
+        early_stopping=EarlyStopping() if arguments.stop_early else None,
+        resumable=arguments.resume,
     )
     try:
         report = predict_folder(build_session(), arguments.input, arguments.output, settings).report

@@ -24,8 +24,12 @@ BAD_TEMPLATE = "bad_template"
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its ``context``. Copies collapse in each task before the shuffle."""
+    return with_context(requests.dropDuplicates(["request_id"]))
+
+
+def with_context(requests: DataFrame) -> DataFrame:
     context = f"coalesce(nullif(context_id, ''), '{DEFAULT_CONTEXT}')"
-    return project(requests.dropDuplicates(["request_id"]), ["request_id", "sent_at", "payload"], {"context": context})
+    return project(requests, ["request_id", "sent_at", "payload"], {"context": context})
 
 
 def unpack_requests(distinct: DataFrame, max_bytes: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ from foldwright.functions.sql import array, quote, themselves
 from foldwright.functions.text import string_profile
 from foldwright.operators.cleaning import coerce_numeric, normalize_booleans, prune_features
 from foldwright.operators.frames import project, with_columns, without_rows
-from foldwright.operators.profiling import MAX_NON_NEGATIVE_COLUMNS, Measure, Profiles, profile_columns
+from foldwright.operators.profiling import MAX_NON_NEGATIVE_COLUMNS, Measure, Profiles, profile_columns, profile_numbers
 from foldwright.operators.sampling import TextSample, sample_text
 from foldwright.schema import data_columns, numeric_columns, text_columns
 
@@ -145,16 +145,24 @@ def _inspect(table: DataFrame, settings: FeatureSettings) -> _Inputs:
         parsed = coerce_numeric(samples)
         parsed_profiles, splits = run_together(
             table.sparkSession,
-            lambda: profile_columns(with_columns(table, parsed), list(parsed), settings.cardinality, Measure.SIGNS),
+            lambda: profile_columns(with_columns(table, parsed), list(parsed), Measure.FEW_DISTINCT, Measure.SIGNS),
             lambda: text.fit_splits(table, samples, settings.split_columns),
         )
         return samples, parsed, parsed_profiles, splits
 
-    raw_profiles, (samples, parsed, parsed_profiles, splits) = run_together(
+    def inspect_numbers() -> Profiles:
+        columns, measures = numeric_columns(table), (Measure.SIGNS, Measure.FLAG_TOKENS)
+        if settings.exact:
+            return profile_numbers(table, columns, *measures)
+        return profile_columns(table, columns, Measure.DISTINCT_ESTIMATE, *measures)
+
+    of_texts, of_numbers, (samples, parsed, parsed_profiles, splits) = run_together(
         table.sparkSession,
-        lambda: profile_columns(table, data_columns(table), settings.cardinality, Measure.SIGNS, Measure.FLAG_TOKENS),
+        lambda: profile_columns(table, text_columns(table), settings.cardinality, Measure.FLAG_TOKENS),
+        inspect_numbers,
         inspect_text,
     )
+    raw_profiles = {name: of_texts.get(name) or of_numbers[name] for name in data_columns(table)}
     profiles = raw_profiles | parsed_profiles
     flags = normalize_booleans(profiles)
     profiles |= {name: replace(profiles[name], distinct=2, non_negative=profiles[name].non_null) for name in flags}

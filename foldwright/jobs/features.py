@@ -58,7 +58,7 @@ def numeric_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = LISTING.features(spark, data_dir)
     columns = numeric_columns(listings)[: numeric.MAX_TRANSFORMED_COLUMNS]
     features = {}
-    for profile in profile_columns(listings, columns, Measure.DISTINCT, Measure.SIGNS).values():
+    for profile in profile_columns(listings, columns, Measure.FEW_DISTINCT, Measure.SIGNS).values():
         features |= numeric.power_features(profile)
     return _feature_rows(listings, features)
 
@@ -66,7 +66,8 @@ def numeric_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading numeric listing columns, scaled by their exact median and 95th percentile."""
     listings = LISTING.features(spark, data_dir)
-    profiles = profile_columns(listings, numeric_columns(listings)[: numeric.MAX_TRANSFORMED_COLUMNS], Measure.DISTINCT)
+    columns = numeric_columns(listings)[: numeric.MAX_TRANSFORMED_COLUMNS]
+    profiles = profile_columns(listings, columns, Measure.FEW_DISTINCT)
     return _feature_rows(listings, numeric.robust_features(listings, profiles))
 
 

@@ -4,29 +4,44 @@ Linear models are fitted to convergence. Tree models take ``sizes``, and also pr
 part of the training rows, so that their quality can be checked.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.concurrency import run_together
 from foldwright.errors import ModellingError, summarise
 from foldwright.functions.sql import literal
 from foldwright.jobs.problems import Problem, cancellations, rents, routing
-from foldwright.jobs.sizes import job_sizes
-from foldwright.jobs.tables import BOOKING, FIXED_FOLDS, LISTING, publish, with_fixed_folds, write_report
+from foldwright.jobs.sizes import FEW_TREES, SEARCH_SIZES
+from foldwright.jobs.tables import (
+    BOOKING,
+    FIXED_FOLDS,
+    LISTING,
+    TICKET,
+    WIDE_BOOKING,
+    publish,
+    with_fixed_folds,
+    write_report,
+)
 from foldwright.models import catalog, leaderboard
 from foldwright.models.boosting import Boosting
 from foldwright.models.catalog import Learner
-from foldwright.models.experiment import Experiment, prediction
+from foldwright.models.coefficient_tables import CoefficientTables
+from foldwright.models.early_stopping import EarlyStopping
+from foldwright.models.experiment import NO_FOLD, Experiment, Predictor, prediction
 from foldwright.models.extra_trees import ExtraTrees
-from foldwright.models.mllib import Forest
+from foldwright.models.random_forest import DRAWN_ROWS, NEGATIVE_DRAWS, POSITIVE_DRAWS, ROWS, RandomForest
 from foldwright.models.training import ModelSizes
 from foldwright.operators.folds import default_fold_count
-from foldwright.operators.frames import local_table, project, unpivot
+from foldwright.operators.frames import local_table, project, unpivot, with_columns
 from foldwright.operators.labels import BINARY
 from foldwright.operators.metrics import decide
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT
 from foldwright.workspace import new_folder
 
+COEFFICIENT_FOLDS = 5
+
 
 def _refit(problem: Problem, *learners: Learner) -> DataFrame:
     scores = problem.experiment().refit(learners)
@@ -47,7 +62,7 @@ def _answer(problem: Problem, output: str) -> dict[str, str]:
     return {"probability": output, "prediction": decide(output)} if problem.class_count else {"prediction": output}
 
 
-def _size(learner: Forest | ExtraTrees | Boosting) -> dict[str, str]:
+def _size(learner: RandomForest | ExtraTrees | Boosting) -> dict[str, str]:
     return {"round_count": str(learner.rounds)} if isinstance(learner, Boosting) else {"tree_count": str(learner.trees)}
 
 
@@ -55,12 +70,25 @@ def _linear(problem: Problem, learner: Learner) -> DataFrame:
     return publish(project(_refit(problem, learner), [ROW], _answer(problem, learner.name)))
 
 
-def _trees(problem: Problem, learner: Forest | ExtraTrees | Boosting, sizes: ModelSizes | None) -> DataFrame:
-    learner = learner.within(job_sizes(sizes))
+def _trees(problem: Problem, learner: RandomForest | ExtraTrees | Boosting, sizes: ModelSizes) -> DataFrame:
+    learner = learner.within(sizes)
     answers = project(_refit(problem, learner), [SPLIT, ROW], _answer(problem, learner.name) | _size(learner))
     return publish(problem.classes.with_classes(answers, "prediction", "prediction") if problem.classes else answers)
 
 
+def _cancellation_model(spark: SparkSession, data_dir: str, learner: Learner, *, wide: bool = False) -> Predictor:
+    fitted = cancellations(spark, data_dir, hold_out=True).training_only()
+    return replace(fitted, domain=WIDE_BOOKING if wide else BOOKING).experiment(for_new_rows=True).predictor(learner)
+
+
+def _write_nodes(nodes: DataFrame, predictor: Predictor, data_dir: str, output: str) -> DataFrame:
+    """The nodes go to ``<output>/nodes``, and the test bookings' probabilities to ``<output>/probabilities``."""
+    nodes.write.parquet(f"{output}/nodes")
+    probabilities = predictor.transform(BOOKING.test(nodes.sparkSession, data_dir), "probability")
+    publish(probabilities).write.parquet(f"{output}/probabilities")
+    return nodes
+
+
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation probabilities from an L2-penalised logistic regression."""
     return _linear(cancellations(spark, data_dir), catalog.LOGISTIC_BINARY)
@@ -71,6 +99,34 @@ def logistic_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear(cancellations(spark, data_dir), catalog.LOGISTIC_BALANCED)
 
 
+def logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every term of both logistic models on the wide inputs, for each fixed fold and, as fold -1, for all bookings.
+
+    ``output`` gets the models as tables, the out-of-fold and test probabilities that follow from
+    those tables alone, and a report of each fit's iterations and of any that stopped short.
+    """
+    output = output or new_folder(spark, "coefficients")
+    bookings = with_fixed_folds(cancellations(spark, data_dir).training_only().rows, COEFFICIENT_FOLDS)
+    experiment = Experiment(WIDE_BOOKING.inputs.gather(bookings), 2, [COEFFICIENT_FOLDS], for_new_rows=True)
+    tables, fits = experiment.coefficients([catalog.LOGISTIC_BINARY, catalog.LOGISTIC_BALANCED], COEFFICIENT_FOLDS)
+    tables.write(output)
+    report = [
+        {"model": name, "fold": fold, "iterations": fit.steps, "warning": fit.warning, "error": fit.error}
+        for fold, own in fits.items()
+        for name, fit in own.items()
+    ]
+    write_report(spark, output, report)
+
+    written = CoefficientTables.read(spark, output)
+    tests = with_columns(BOOKING.test(spark, data_dir), {FOLD: str(NO_FOLD)})
+    run_together(
+        spark,
+        lambda: publish(written.score(bookings)).write.parquet(f"{output}/out_of_fold"),
+        lambda: publish(written.score(tests)).write.parquet(f"{output}/probabilities"),
+    )
+    return written.terms
+
+
 def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every queue for every test ticket, from a multinomial logistic regression."""
     problem, learner = routing(spark, data_dir), catalog.LOGISTIC_MULTICLASS
@@ -86,43 +142,97 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear(rents(spark, data_dir), catalog.RIDGE)
 
 
-def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def extra_trees_classifier(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Queues from randomised trees, each grown on all fitted tickets."""
     return _trees(routing(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_CLASSIFIER, sizes)
 
 
-def extra_trees_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def extra_trees_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Rents from randomised trees, each grown on all fitted listings."""
     return _trees(rents(spark, data_dir, hold_out=True), catalog.EXTRA_TREES_REGRESSOR, sizes)
 
 
 def extra_trees_nodes(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = FEW_TREES
 ) -> DataFrame:
     """Every node of randomised trees for cancellations, with the fitted bookings that reach it.
 
-    The nodes go to ``<output>/nodes``, and the test bookings' probabilities to ``<output>/probabilities``.
+    ``output`` gets the ``nodes`` and the test bookings' ``probabilities``.
     """
-    output = output or new_folder(spark, "extra-trees")
-    learner = catalog.EXTRA_TREES_CLASSIFIER.within(job_sizes(sizes))
-    fitted = cancellations(spark, data_dir, hold_out=True).training_only()
-    predictor = fitted.experiment(for_new_rows=True).predictor(learner)
+    learner = catalog.EXTRA_TREES_CLASSIFIER.within(sizes)
+    predictor = _cancellation_model(spark, data_dir, learner)
     counts = {"row_count": "bigint(sums[0])", "positive_count": "bigint(sums[2])"}
     limit = {"depth_limit": f"int({literal(learner.max_depth)})"}
     nodes = project(predictor.models[learner.name].nodes, ["tree_no", "node_path", "slot", "threshold"], counts | limit)
-    nodes.write.parquet(f"{output}/nodes")
-    publish(predictor.transform(BOOKING.test(spark, data_dir), "probability")).write.parquet(f"{output}/probabilities")
-    return nodes
+    return _write_nodes(nodes, predictor, data_dir, output or new_folder(spark, "extra-trees"))
 
 
-def random_forest_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def random_forest_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Cancellations from trees grown on resampled bookings."""
     return _trees(cancellations(spark, data_dir, hold_out=True), catalog.RANDOM_FOREST, sizes)
 
 
-def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def random_forest_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = FEW_TREES
+) -> DataFrame:
+    """Every node of a random forest for cancellations on the wide inputs, with the bookings and draws that reach it.
+
+    ``output`` gets the ``nodes``, the meaning of their ``slots`` and the test bookings' ``probabilities``.
+    """
+    output, learner = output or new_folder(spark, "random-forest"), catalog.RANDOM_FOREST.within(sizes)
+    predictor = _cancellation_model(spark, data_dir, learner, wide=True)
+    predictor.preprocessor.slot_names().drop("subset").write.parquet(f"{output}/slots")
+    columns = {
+        "slot": "bigint(slot)",
+        "threshold": "threshold",
+        "row_count": f"bigint(sums[{ROWS}])",
+        "drawn_rows": f"bigint(sums[{DRAWN_ROWS}])",
+        "draw_count": f"bigint(sums[{NEGATIVE_DRAWS}] + sums[{POSITIVE_DRAWS}])",
+        "positive_draws": f"bigint(sums[{POSITIVE_DRAWS}])",
+    }
+    nodes = project(predictor.models[learner.name].nodes, ["tree_no", "node_path"], columns)
+    return _write_nodes(nodes, predictor, data_dir, output)
+
+
+def hist_boost_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = FEW_TREES
+) -> DataFrame:
+    """Every node of deep boosted trees for cancellations, with the order and gain of their splits.
+
+    ``output`` gets the ``nodes`` and the test bookings' ``probabilities``.
+    """
+    learner = catalog.HIST_BOOST_BINARY.within(sizes)
+    predictor = _cancellation_model(spark, data_dir, learner)
+    nodes = predictor.models[learner.name].nodes(spark)
+    return _write_nodes(nodes, predictor, data_dir, output or new_folder(spark, "boosted-trees"))
+
+
+def hist_boost_early_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The learning curve of full-size boosting for ticket routing, which ends when validation stops improving.
+
+    ``output`` gets the test tickets' ``predictions``, and a report of the rounds used.
+    """
+    output, problem = output or new_folder(spark, "early-stopping"), routing(spark, data_dir).training_only()
+    learner = replace(catalog.HIST_BOOST_MULTICLASS, stopping=EarlyStopping(above_rows=0))
+    predictor = problem.experiment(for_new_rows=True).predictor(learner)
+    answers = project(predictor.transform(TICKET.test(spark, data_dir), "output"), [ROW], _answer(problem, "output"))
+    named = problem.classes.with_classes(answers, "prediction", TICKET.target)
+    publish(project(named, [ROW, TICKET.target, "probability"])).write.parquet(f"{output}/predictions")
+
+    model = predictor.models[learner.name]
+    write_report(spark, output, {"rounds_used": len(model.rounds), "round_limit": learner.rounds})
+    sizes = model.curve.fitted_rows, model.curve.validation_rows
+    losses = zip(model.curve.fitted_losses, model.curve.validation_losses)
+    return local_table(
+        spark,
+        [(round_no, *sizes, *pair) for round_no, pair in enumerate(losses)],
+        "round_no int, fitted_rows bigint, validation_rows bigint, fitted_loss double, validation_loss double",
+    )
+
+
+def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Cancellations from deep boosted trees in two settings, ``main`` and ``alt``, trained together."""
-    problem, sizes = cancellations(spark, data_dir, hold_out=True), job_sizes(sizes)
+    problem = cancellations(spark, data_dir, hold_out=True)
     settings = {"main": catalog.HIST_BOOST_BINARY.within(sizes), "alt": catalog.HIST_BOOST_BINARY_ALT.within(sizes)}
     scores = _refit(problem, *settings.values())
     parts = []
@@ -132,27 +242,27 @@ def hist_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | No
     return publish(reduce(DataFrame.union, parts))
 
 
-def hist_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def hist_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Queues from boosted trees of at most 31 leaves."""
     return _trees(routing(spark, data_dir, hold_out=True), catalog.HIST_BOOST_MULTICLASS, sizes)
 
 
-def hist_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def hist_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Rents from boosted trees of at most 31 leaves."""
     return _trees(rents(spark, data_dir, hold_out=True), catalog.HIST_BOOST_REGRESSOR, sizes)
 
 
-def gradient_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def gradient_boost_binary(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Cancellations from shallow boosted trees."""
     return _trees(cancellations(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_BINARY, sizes)
 
 
-def gradient_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def gradient_boost_multiclass(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Queues from shallow boosted trees."""
     return _trees(routing(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_MULTICLASS, sizes)
 
 
-def gradient_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def gradient_boost_regressor(spark: SparkSession, data_dir: str, sizes: ModelSizes = FEW_TREES) -> DataFrame:
     """Rents from shallow boosted trees."""
     return _trees(rents(spark, data_dir, hold_out=True), catalog.GRADIENT_BOOST_REGRESSOR, sizes)
 
@@ -171,7 +281,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = SEARCH_SIZES
 ) -> DataFrame:
     """All cancellation candidates ranked by accuracy. Fold scores, sizes and times go to ``output``."""
     problem = cancellations(spark, data_dir).training_only()
@@ -189,23 +299,23 @@ def model_leaderboard(
 
 
 def rank_candidates(
-    problem: Problem, sizes: ModelSizes | None, *other_fold_counts: int
+    problem: Problem, sizes: ModelSizes, *other_fold_counts: int
 ) -> tuple[Experiment, leaderboard.Leaderboard, int]:
     """Cross-validate the candidates for a two-class problem. Also returns the fold count."""
     row_count = problem.count_fitted_rows()
     fold_count = default_fold_count(row_count)
     experiment = problem.experiment([fold_count, *other_fold_counts])
     is_medium = catalog.MEDIUM_TABLE.admits(row_count, problem.domain.inputs.width)
-    learners = [learner.within(job_sizes(sizes)) for learner in catalog.standard_candidates(BINARY, is_medium)]
+    learners = [learner.within(sizes) for learner in catalog.standard_candidates(BINARY, is_medium)]
     board = leaderboard.cross_validate(experiment, learners, fold_count)
     return experiment, board, fold_count
 
 
-def oof_predictions(spark: SparkSession, data_dir: str, sizes: ModelSizes | None = None) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, sizes: ModelSizes = SEARCH_SIZES) -> DataFrame:
     """Each labelled booking scored by a linear and a boosted model that never saw it."""
     problem = cancellations(spark, data_dir).training_only()
     fold_count = default_fold_count(problem.count_fitted_rows())
-    members = [catalog.LOGISTIC_BINARY, catalog.GRADIENT_BOOST_BINARY.within(job_sizes(sizes))]
+    members = [catalog.LOGISTIC_BINARY, catalog.GRADIENT_BOOST_BINARY.within(sizes)]
     scores = problem.experiment([fold_count]).out_of_fold(members, fold_count).table
     outputs = {member.name: member.name for member in members}
     rows = unpivot(scores, [ROW, LABEL, FOLD], "member", "probability", outputs, "double")

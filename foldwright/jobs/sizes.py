@@ -1,17 +1,14 @@
-"""The model sizes of jobs that are started with nothing but a session and a data folder."""
+"""The model sizes of jobs that are given none. Pass ``ModelSizes()`` or ``Settings()`` for full-size models."""
 
-import os
+from dataclasses import replace
 
 from foldwright.models.training import ModelSizes
 from foldwright.plans.recipes import Settings
 
-SIZES_VARIABLE = "FOLDWRIGHT_JOB_SIZES"
+FEW_TREES = ModelSizes(trees=20, extra_depth=14, rounds=20)
+# Jobs that compare candidates boost dozens of models, so their trees are also less deep.
+SEARCH_SIZES = replace(FEW_TREES, boost_depth=4)
 
-
-def job_sizes(given: ModelSizes | None = None) -> ModelSizes:
-    """The given sizes, else those in the environment, written like ``trees=50,rounds=80``, else full size."""
-    return given or ModelSizes.parse(os.environ.get(SIZES_VARIABLE, ""))
-
-
-def job_settings(given: Settings | None, mode: str = "standard") -> Settings:
-    return given or Settings(mode, sizes=job_sizes())
+SAFE_RUN = Settings("safe")
+FAST_RUN = Settings("fast", sizes=SEARCH_SIZES)
+STANDARD_RUN = Settings("standard", sizes=SEARCH_SIZES)

@@ -82,6 +82,12 @@ LISTING = Domain(
     Inputs(("area", "rooms", "built_year", "center_km", "yield_ratio"), ("district", "home_type", "heating")),
 )
 DOMAINS = (BOOKING, TICKET, LISTING)
+# With three more categories, whose number of values grows with the table.
+WIDE_BOOKING = Domain(
+    BOOKING.name,
+    BOOKING.target,
+    Inputs(BOOKING.inputs.numbers, (*BOOKING.inputs.categories, "seller_code", "berth", "guest_name")),
+)
 
 
 def with_cancellation_label(bookings: DataFrame) -> DataFrame:
@@ -93,6 +99,6 @@ def labelled_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cancellation_label(BOOKING.train(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
 
 
-def with_fixed_folds(table: DataFrame) -> DataFrame:
+def with_fixed_folds(table: DataFrame, fold_count: int = FIXED_FOLDS) -> DataFrame:
     """Add folds that follow from the row number alone, so that any other system can reproduce them."""
-    return with_columns(table, {FOLD: f"int(pmod({ROW}, {FIXED_FOLDS}))"})
+    return with_columns(table, {FOLD: f"int(pmod({ROW}, {fold_count}))"})

@@ -2,37 +2,40 @@
 
 MLlib's boosting knows neither many classes, nor a leaf limit, nor a leaf penalty, and it scans the
 rows once per tree level of every single model. Here the rows are binned to one byte per input and
-stay on the executors. One scan sums the histograms for the next level of *all* unfinished trees,
+stay on the executors. One scan sums the histograms that *all* unfinished trees are waiting for,
 so a whole cross-validation takes as many scans as its deepest model.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.concurrency import map_together
-from foldwright.models.training import Labels, ModelSizes, TrainingSet, estimates_of
-from foldwright.models.trees import Binning, Sapling, Tree, TreeShape, histograms
-from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, as_lists, as_matrix, output_type, to_output
-from foldwright.operators.vector_sums import Summaries, sum_by_key
-from foldwright.schema import LABEL
-from foldwright.workspace import materialize
+from foldwright.models.binning import SKETCH_POINTS, Binning, merge_sketches, sketches_of
+from foldwright.models.early_stopping import EarlyStopping, Validation, choose_validation
+from foldwright.models.fitted_rows import SubsetReader
+from foldwright.models.losses import derivatives, estimates_of, losses
+from foldwright.models.training import ModelSizes, TrainingSet
+from foldwright.models.trees import Sapling, Tree, TreeShape, histograms
+from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, output_type, to_output
+from foldwright.operators.blocks import BLOCK_BYTES, Block, Blocks, Summaries, joined
+from foldwright.operators.frames import local_table
 
 # Tasks replay the latest trees; after this many rounds their sums are stored with the rows.
 ROUNDS_PER_CHECKPOINT = 12
 # The histograms requested in one scan take at most about this many bytes.
 HISTOGRAM_BYTES = 64 * 2**20
 
-_QUANTILES_PER_BIN = 4
-# ``bins`` has a byte per input, and ``margins`` a value per learner and output.
-_BINNED_ROWS = "set_no int, label double, bins binary, margins array<double>"
+# Binning shrinks rows, so several blocks of them make one.
+_PORTION_BYTES = 4 * BLOCK_BYTES
+_LOSSES = -1
+_NODES = """tree_no int, node_path string, split_no int, slot int, threshold double, gain double,
+            row_count bigint, node_value double"""
 
 # The trees of one round: one for two classes or a number, otherwise one per class.
 Round = list[Tree]
@@ -47,198 +50,238 @@ class Boosting:
     rounds: int
     shape: TreeShape
     bins: int = 255
+    stopping: EarlyStopping | None = None
 
     def within(self, sizes: ModelSizes) -> "Boosting":
         shape = replace(self.shape, max_depth=min(self.shape.max_depth, sizes.boost_depth))
         return replace(self, rounds=min(self.rounds, sizes.rounds), shape=shape)
 
+    def stops_early_on(self, training: TrainingSet) -> bool:
+        return self.stopping is not None and training.labels.row_count > self.stopping.above_rows
+
+
+@dataclass(frozen=True)
+class LearningCurve:
+    """The mean loss before the first round and after each one; None without rows."""
+
+    fitted_rows: int
+    validation_rows: int
+    fitted_losses: list[float] = field(default_factory=list)
+    validation_losses: list[float | None] = field(default_factory=list)
+
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """``curve`` is there if rows were set aside for early stopping."""
+
     class_count: int
     base: list[float]
     rounds: list[Round]
+    curve: LearningCurve | None = None
 
     def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
+        class_count, base, rounds = self.class_count, self.base, self.rounds
+
         def predict(numbers: pa.Array, ordinals: pa.Array) -> pa.Array:
             columns = np.ascontiguousarray(packer.ordinal_matrix(numbers, ordinals).T)
-            margins = _add_rounds(_start(self.base, columns.shape[1]), self.rounds, columns)
-            return to_output(estimates_of(margins, self.class_count).T, self.class_count)
+            margins = _add_rounds(_start(base, columns.shape[1]), rounds, columns)
+            return to_output(estimates_of(margins, class_count).T, class_count)
 
-        return {output: F.arrow_udf(predict, output_type(self.class_count))(NUMBERS, ORDINALS)}
+        return {output: F.arrow_udf(predict, output_type(class_count))(NUMBERS, ORDINALS)}
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return rows
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """A row per node, as ``Tree.nodes`` describes it. With many classes, trees count through each round."""
+        trees = (tree for trees in self.rounds for tree in trees)
+        return local_table(spark, [(no, *node) for no, tree in enumerate(trees) for node in tree.nodes()], _NODES)
+
 
 def fit_boosting(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[BoostedModel]]:
     """Fit every learner on every training set. They share the finest binning that any asks for."""
-    spark = sets[0].rows.sparkSession
-    bins = max(learner.bins for learner in learners)
-    binnings = map_together(spark, lambda training: _fit_binning(training, bins), sets)
-    runs = [
-        [_Run(learner, place, set_no, training.labels, binnings[set_no]) for place, learner in enumerate(learners)]
-        for set_no, training in enumerate(sets)
-    ]
-    all_runs = [run for set_runs in runs for run in set_runs]
-
-    rows = materialize(reduce(DataFrame.union, map(_binned_rows, sets, runs))).persist()
-    try:
-        while growing := [run for run in all_runs if run.saplings]:
-            if any(len(run.unstored_rounds) >= ROUNDS_PER_CHECKPOINT for run in growing):
-                previous, rows = rows, _store_margins(rows, growing).persist()
-                previous.unpersist()
-            _grow_one_level(rows, growing)
-    finally:
-        rows.unpersist()
+    binnings = _fit_binnings(sets, max(learner.bins for learner in learners))
+    stopped = [no for no, training in enumerate(sets) if any(one.stops_early_on(training) for one in learners)]
+    validations = dict(zip(stopped, choose_validation([sets[no] for no in stopped])))
+    runs, parts = [], []
+    for set_no, (training, binning) in enumerate(zip(sets, binnings)):
+        validation = validations.get(set_no)
+        runs.append([_Run(one, place, set_no, training, binning, validation) for place, one in enumerate(learners)])
+        base = [margin for run in runs[-1] for margin in run.base]
+        to_bins = partial(_binned, set_no, training.reader, binning, validation, base)
+        parts.append((training.blocks.coalesce(training.partitions), to_bins))
+
+    blocks, growing = Blocks.derive(parts), [run for set_runs in runs for run in set_runs]
+    while growing := _grow_until_checkpoint(blocks, growing):
+        blocks = _store_margins(blocks, growing)
     return [[run.model() for run in set_runs] for set_runs in runs]
 
 
-class _Rows(NamedTuple):
-    """A batch's rows of one training set, and their bins and margins with one column per row."""
-
-    set_no: int
-    batch: pa.RecordBatch
-    bins: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def by_set(cls, batch: pa.RecordBatch) -> Iterator["_Rows"]:
-        set_numbers = batch["set_no"].to_numpy()
-        for set_no in np.unique(set_numbers):
-            own = batch.filter(set_numbers == set_no)
-            width = len(own["bins"][0].as_py())
-            bins = np.frombuffer(own["bins"].buffers()[2], np.uint8, len(own) * width).reshape(-1, width)
-            yield cls(set_no, own, bins.T.copy(), as_matrix(own["margins"], -1).T.copy())
-
-
-@dataclass(frozen=True)
-class _Request:
-    """What tasks need to know about one model: how to get its margins, and what to measure."""
+class _Request(NamedTuple):
+    """What tasks need to know about one model: how to get its margins, and what to measure by output."""
 
     set_no: int
     outputs: slice
     class_count: int
     bin_counts: np.ndarray
     unstored_rounds: list[Round]
-    wanted: dict[int, tuple[int, Tree, list[int]]] = field(default_factory=dict)
+    sets_rows_aside: bool
+    wants_losses: bool
+    wanted: dict[int, tuple[Tree, list[int]]]
 
-    def margins(self, rows: _Rows) -> np.ndarray:
-        return _add_rounds(rows.margins[self.outputs], self.unstored_rounds, rows.bins)
+    def margins(self, block: Block) -> np.ndarray:
+        return _add_rounds(block["margins"][self.outputs], self.unstored_rounds, block["bins"])
 
-    def measure(self, rows: _Rows) -> Summaries:
-        gradient, hessian = _derivatives(self.margins(rows), rows.batch["label"].to_numpy(), self.class_count)
-        for key, (output, tree, nodes) in self.wanted.items():
-            yield key, histograms(rows.bins, self.bin_counts, tree, nodes, gradient[output], hessian[output])
+    def measure(self, block: Block) -> Summaries:
+        margins, set_aside = self.margins(block), block["set_aside"] & self.sets_rows_aside
+        if self.wants_losses:
+            yield _LOSSES, np.bincount(set_aside, losses(margins, block["labels"], self.class_count), 2)
+        gradient, hessian = derivatives(margins, block["labels"], self.class_count)
+        for output, (tree, nodes) in self.wanted.items():
+            places = np.where(set_aside, -1, tree.places(block["bins"], nodes))
+            sums = histograms(block["bins"], self.bin_counts, places, len(nodes), gradient[output], hessian[output])
+            yield output, sums
 
 
 class _Run:
     """One model in training."""
 
-    def __init__(self, learner: Boosting, place: int, set_no: int, labels: Labels, binning: Binning) -> None:
-        self.learner = learner
-        self.binning = binning
-        self.set_no = set_no
-        self.class_count = labels.class_count
-        self.base = _base_margins(labels)
-        self.outputs = slice(place * len(self.base), (place + 1) * len(self.base))
-        self.rounds: list[Round] = []
+    def __init__(
+        self,
+        learner: Boosting,
+        place: int,
+        set_no: int,
+        training: TrainingSet,
+        binning: Binning,
+        validation: Validation | None,
+    ) -> None:
+        self._learner, self._binning, self._set_no = learner, binning, set_no
+        self._labels, self._curve = training.labels, None
+        if learner.stops_early_on(training):
+            self._labels = validation.fitted_labels
+            self._curve = LearningCurve(self._labels.row_count, training.labels.row_count - self._labels.row_count)
+        self.base = self._labels.base_margins
+        self._outputs = slice(place * len(self.base), (place + 1) * len(self.base))
+        self._rounds: list[Round] = []
         self.unstored_rounds: list[Round] = []
         self.saplings = self._plant()
 
+    @property
+    def is_finished(self) -> bool:
+        return not (self.saplings or self._wants_losses)
+
+    @property
+    def _wants_losses(self) -> bool:
+        """A round's losses are summed in the scan that measures the roots of the next."""
+        return self._curve is not None and len(self._curve.fitted_losses) == len(self._rounds)
+
     def _plant(self) -> list[Sapling]:
-        if len(self.rounds) >= self.learner.rounds:
+        if len(self._rounds) >= self._learner.rounds:
             return []
-        return [Sapling(self.learner.shape, self.learner.rate, self.binning.bin_counts) for _ in self.base]
+        return [Sapling(self._learner.shape, self._learner.rate, self._binning.bin_counts) for _ in self.base]
 
     def request(self) -> _Request:
-        return _Request(self.set_no, self.outputs, self.class_count, self.binning.bin_counts, self.unstored_rounds)
-
-    def advance_if_grown(self) -> None:
+        model = self._set_no, self._outputs, self._labels.class_count, self._binning.bin_counts, self.unstored_rounds
+        return _Request(*model, sets_rows_aside=self._curve is not None, wants_losses=self._wants_losses, wanted={})
+
+    def advance(self, measured: dict[int, np.ndarray]) -> None:
+        if _LOSSES in measured:
+            curve, (fitted, set_aside) = self._curve, measured.pop(_LOSSES).tolist()
+            curve.fitted_losses.append(fitted / curve.fitted_rows)
+            curve.validation_losses.append(set_aside / curve.validation_rows if curve.validation_rows else None)
+            if self._learner.stopping.is_due(curve.validation_losses) or not self.saplings:
+                self.saplings = []
+                return
+        for output, sums in measured.items():
+            self.saplings[output].grow(sums)
         if not any(sapling.nodes for sapling in self.saplings):
-            trees = [sapling.tree for sapling in self.saplings]
-            self.rounds.append(trees)
-            self.unstored_rounds.append(trees)
+            self._rounds.append([sapling.tree for sapling in self.saplings])
+            self.unstored_rounds.append(self._rounds[-1])
             self.saplings = self._plant()
 
     def model(self) -> BoostedModel:
-        rounds = [[tree.unbinned(self.binning) for tree in trees] for trees in self.rounds]
-        return BoostedModel(self.class_count, self.base, rounds)
-
-
-def _fit_binning(training: TrainingSet, bins: int) -> Binning:
-    count = _QUANTILES_PER_BIN * bins
-    shares = f"from_json('{[(place + 0.5) / count for place in range(count)]}', 'array<double>')"
-    cells = training.rows.selectExpr(f"posexplode({training.packer.ordinal_values}) AS (input, value)")
-    found = cells.groupBy("input").agg(F.expr(f"percentile_approx(value, {shares}, {2 * count}) AS quantiles"))
-    return Binning.of(as_matrix(found.toArrow().sort_by("input")["quantiles"].combine_chunks(), count), bins)
-
-
-def _binned_rows(training: TrainingSet, runs: Sequence[_Run]) -> DataFrame:
-    packer, set_no, binning = training.packer, runs[0].set_no, runs[0].binning
-    base = [margin for run in runs for margin in run.base]
-
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = binning.apply(packer.ordinal_matrix(batch[NUMBERS], batch[ORDINALS]).T)
-            yield pa.record_batch(
-                {
-                    "set_no": np.full(len(batch), set_no, np.int32),
-                    "label": batch[LABEL].cast(pa.float64()),
-                    "bins": pa.array(map(np.ndarray.tobytes, bins.T), pa.binary()),
-                    "margins": as_lists(_start(base, len(batch)).T),
-                }
-            )
-
-    inputs = training.rows.selectExpr(LABEL, NUMBERS, ORDINALS).coalesce(training.partitions)
-    return inputs.mapInArrow(to_bins, _BINNED_ROWS)
-
-
-def _store_margins(table: DataFrame, runs: Sequence[_Run]) -> DataFrame:
+        rounds = [[tree.unbinned(self._binning) for tree in trees] for trees in self._rounds]
+        return BoostedModel(self._labels.class_count, self.base, rounds, self._curve)
+
+
+def _fit_binnings(sets: Sequence[TrainingSet], bins: int) -> list[Binning]:
+    readers = [training.reader for training in sets]
+
+    def sketch(blocks: Iterator[Block]) -> Summaries:
+        for portion in joined(blocks, _PORTION_BYTES):
+            for set_no, reader in enumerate(readers):
+                yield from ((set_no, sketches_of(reader.ordinal_matrix(own).T)) for own in reader.own([portion]))
+
+    inputs = sum(len(reader.packer.fill) + len(reader.packer.slot_counts) for reader in readers)
+    sketches = sets[0].blocks.summarise(sketch, merge_sketches, inputs * SKETCH_POINTS)
+    return [Binning.of(sketches[set_no], bins) for set_no in range(len(sets))]
+
+
+def _binned(
+    set_no: int,
+    reader: SubsetReader,
+    binning: Binning,
+    validation: Validation | None,
+    base: list[float],
+    blocks: Iterator[Block],
+) -> Iterator[Block]:
+    """``bins`` has a row per input, and ``margins`` one per learner and output."""
+    for own in joined(reader.own(blocks), _PORTION_BYTES):
+        yield {
+            "set_no": np.array(set_no),
+            "labels": own["labels"],
+            "set_aside": validation.holds(own) if validation else np.zeros(len(own["labels"]), bool),
+            "bins": binning.apply(reader.ordinal_matrix(own).T),
+            "margins": _start(base, len(own["labels"])),
+        }
+
+
+def _grow_until_checkpoint(blocks: Blocks, runs: list[_Run]) -> list[_Run]:
+    """Returns the runs that are still unfinished."""
+    with blocks.cached():
+        while runs := [run for run in runs if not run.is_finished]:
+            if any(len(run.unstored_rounds) >= ROUNDS_PER_CHECKPOINT for run in runs):
+                break
+            _scan(blocks, runs)
+    return runs
+
+
+def _store_margins(blocks: Blocks, runs: Sequence[_Run]) -> Blocks:
     requests = [run.request() for run in runs]
 
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in _Rows.by_set(batch)):
+    def update(own_blocks: Iterator[Block]) -> Iterator[Block]:
+        for block in own_blocks:
             for request in requests:
-                if request.set_no == rows.set_no:
-                    rows.margins[request.outputs] = request.margins(rows)
-            yield rows.batch.drop_columns("margins").append_column("margins", as_lists(rows.margins.T))
+                if request.set_no == block["set_no"]:
+                    block["margins"][request.outputs] = request.margins(block)
+            yield block
 
-    stored = materialize(table.mapInArrow(update, _BINNED_ROWS))
+    stored = Blocks.derive([(blocks, update)])
     for run in runs:
         run.unstored_rounds = []
     return stored
 
 
-def _grow_one_level(table: DataFrame, runs: Sequence[_Run]) -> None:
-    budget = HISTOGRAM_BYTES
-    requests = [run.request() for run in runs]
-    saplings: list[Sapling] = []
+def _scan(blocks: Blocks, runs: Sequence[_Run]) -> None:
+    size, requests = 0, [run.request() for run in runs]
     for run, request in zip(runs, requests):
         for output, sapling in enumerate(run.saplings):
-            if sapling.nodes and budget > 0:
-                budget -= sapling.histogram_bytes
-                request.wanted[len(saplings)] = output, sapling.tree, sapling.nodes
-                saplings.append(sapling)
-
-    def measure(batch: pa.RecordBatch) -> Summaries:
-        for rows in _Rows.by_set(batch):
-            for request in requests:
-                if request.wanted and request.set_no == rows.set_no:
-                    yield from request.measure(rows)
-
-    for key, measured in sum_by_key(table, measure).items():
-        saplings[key].grow(measured)
-    for run in runs:
-        run.advance_if_grown()
+            if sapling.nodes and size < HISTOGRAM_BYTES:
+                size += sapling.histogram_bytes
+                request.wanted[output] = sapling.tree, sapling.nodes
 
+    def measure(own_blocks: Iterator[Block]) -> Summaries:
+        for block in own_blocks:
+            for place, request in enumerate(requests):
+                if request.set_no == block["set_no"] and (request.wanted or request.wants_losses):
+                    yield from (((place, output), sums) for output, sums in request.measure(block))
 
-def _base_margins(labels: Labels) -> list[float]:
-    """The best constant prediction, with half a row added so that an absent class stays finite."""
-    if not labels.class_count:
-        return [labels.mean]
-    log_sizes = [math.log(size + 0.5) for size in labels.class_sizes]
-    return [log_sizes[1] - log_sizes[0]] if labels.class_count == 2 else log_sizes
+    measured: dict[int, dict] = {}
+    set_count = len({request.set_no for request in requests})
+    for (place, output), sums in blocks.summarise(measure, task_bytes=size // set_count).items():
+        measured.setdefault(place, {})[output] = sums
+    for place, own in measured.items():
+        runs[place].advance(own)
 
 
 def _start(base: list[float], row_count: int) -> np.ndarray:
@@ -251,9 +294,3 @@ def _add_rounds(start: np.ndarray, rounds: Sequence[Round], columns: np.ndarray)
         for margin, tree in zip(margins, trees):
             margin += tree.predict(columns)
     return margins
-
-
-def _derivatives(margins: np.ndarray, labels: np.ndarray, class_count: int) -> tuple[np.ndarray, np.ndarray]:
-    estimates = estimates_of(margins, class_count)
-    truth = labels == np.arange(class_count)[:, None] if class_count > 2 else labels
-    return estimates - truth, estimates * (1 - estimates) if class_count else np.ones_like(estimates)

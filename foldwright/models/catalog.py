@@ -4,11 +4,12 @@ from dataclasses import dataclass, replace
 
 from foldwright.models.boosting import Boosting
 from foldwright.models.extra_trees import ExtraTrees
-from foldwright.models.mllib import Forest, Logistic, Ridge
+from foldwright.models.linear import Logistic, Ridge
+from foldwright.models.random_forest import RandomForest
 from foldwright.models.trees import TreeShape
 from foldwright.operators.labels import BINARY, MULTICLASS, REGRESSION
 
-Learner = Logistic | Ridge | Forest | ExtraTrees | Boosting
+Learner = Logistic | Ridge | RandomForest | ExtraTrees | Boosting
 
 _LEAFY = TreeShape(max_depth=30)
 _SHALLOW = TreeShape(max_depth=3, min_leaf_rows=1)
@@ -19,7 +20,7 @@ LOGISTIC_MULTICLASS = Logistic("logistic_multiclass", c=1.0, max_iterations=2000
 RIDGE = Ridge("ridge_regression", alpha=1.0)
 EXTRA_TREES_CLASSIFIER = ExtraTrees("extra_trees_classifier", trees=500)
 EXTRA_TREES_REGRESSOR = ExtraTrees("extra_trees_regressor", trees=500)
-RANDOM_FOREST = Forest("random_forest_binary", trees=480, max_depth=18, min_leaf_rows=2)
+RANDOM_FOREST = RandomForest("random_forest_binary", trees=480, max_depth=18, min_leaf_rows=2)
 HIST_BOOST_BINARY = Boosting("hist_boost_binary", 0.06, 320, TreeShape(max_depth=8, leaf_penalty=0.05))
 HIST_BOOST_BINARY_ALT = Boosting("hist_boost_binary_alt", 0.045, 380, TreeShape(max_depth=10, leaf_penalty=0.08))
 HIST_BOOST_MULTICLASS = Boosting("hist_boost_multiclass", 0.1, 320, _LEAFY)
@@ -28,6 +29,11 @@ GRADIENT_BOOST_BINARY = Boosting("gradient_boost_binary", 0.05, 360, _SHALLOW)
 GRADIENT_BOOST_MULTICLASS = Boosting("gradient_boost_multiclass", 0.05, 340, _SHALLOW)
 GRADIENT_BOOST_REGRESSOR = Boosting("gradient_boost_regressor", 0.05, 360, _SHALLOW)
 
+# The candidates that a search may stop early.
+HISTOGRAM_BOOSTERS = {
+    learner.name for learner in (HIST_BOOST_BINARY, HIST_BOOST_BINARY_ALT, HIST_BOOST_MULTICLASS, HIST_BOOST_REGRESSOR)
+}
+
 # Per task: the learners that are always tried, and those added for tables of medium size.
 _CANDIDATES = {
     BINARY: (
@@ -83,4 +89,4 @@ def safe_candidates(task: str, is_medium: bool) -> list[Learner]:
 def _shortened(learner: Learner) -> Learner:
     if isinstance(learner, Boosting):
         return replace(learner, rounds=_FAST_ROUNDS[learner])
-    return replace(learner, trees=_FAST_TREES) if isinstance(learner, Forest | ExtraTrees) else learner
+    return replace(learner, trees=_FAST_TREES) if isinstance(learner, RandomForest | ExtraTrees) else learner

@@ -57,6 +57,7 @@ class Ensemble:
     configs: dict[str, Tuned] = field(default_factory=dict)
     consensus: Grouping | None = None
     notes: list[str] = field(default_factory=list)
+    refit_steps: dict[str, int | None] = field(default_factory=dict)
 
     @property
     def learners(self) -> list[Learner]:
@@ -163,7 +164,8 @@ def predict(experiment: Experiment, ensemble: Ensemble, raw: DataFrame) -> tuple
     if ensemble.config == SINGLE and scores.errors:
         raise ModellingError(f"refitting failed: {summarise(scores.errors)}")
 
-    ensemble = replace(ensemble, notes=[*ensemble.notes, *filter(None, [summarise(scores.warnings)])])
+    notes = [*ensemble.notes, *filter(None, [summarise(scores.warnings)])]
+    ensemble = replace(ensemble, notes=notes, refit_steps={name: steps for name, (steps,) in scores.steps.items()})
     combined = project(scores.table, [SPLIT, ROW], {"output": ensemble.output})
     return Decision(experiment.class_count, ensemble.threshold, ensemble.consensus).apply(combined, raw), ensemble
 

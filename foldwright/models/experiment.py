@@ -1,7 +1,7 @@
 """A table prepared once for all the cross-validation and refitting that will be done on it."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -12,19 +12,21 @@ from foldwright.concurrency import map_together, run_together
 from foldwright.errors import ModellingError, summarise
 from foldwright.functions.sql import array, quote, struct
 from foldwright.models.catalog import Learner
+from foldwright.models.coefficient_tables import CoefficientTables
+from foldwright.models.fitted_rows import pack_fitted_rows
 from foldwright.models.fitting import Fit, FittedModel, fit_all, score_rows
-from foldwright.models.preprocessing import Gathered, Preprocessor
-from foldwright.models.training import Labels, TrainingSet
+from foldwright.models.forests import ForestModel
+from foldwright.models.linear import Logistic
+from foldwright.models.preprocessing import Gathered, Inputs, Preprocessor
+from foldwright.models.training import Labels, TrainingSet, partition_count
 from foldwright.operators.folds import DEFAULT_SEED, assign_folds
 from foldwright.operators.frames import aggregate, project, with_columns
 from foldwright.operators.metrics import decide
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT, TRAIN, row_key
 from foldwright.workspace import materialize
 
-# Training partitions are sized by cells; a row also costs about as much as this many cells.
-_ROW_OVERHEAD_CELLS = 40
-_MIN_PARTITION_CELLS = 2**20
-_MAX_PARTITION_CELLS = 2**24
+# Stands for the fit on all training rows where fits are listed by the fold that they leave out.
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,15 @@ class _Subset:
 class Scores:
     """Stored rows with ``_split``, ``_row``, ``_label``, ``_fold`` and a column per learner.
 
-    A failed fit leaves nulls in its column and its reason in ``errors``. One that ran out of
-    iterations is used, and named in ``warnings``.
+    A failed fit leaves nulls in its column and its reason in ``errors``. One that stopped short
+    of its minimum is used, and named in ``warnings``. ``steps`` has each fit's iterations or rounds.
     """
 
     table: DataFrame
     seconds: dict[str, float]
     errors: dict[str, str]
     warnings: dict[str, str]
+    steps: dict[str, list[int | None]]
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,11 @@ class Predictor:
     models: dict[str, FittedModel]
     combined: str
 
+    @property
+    def regroups_rows(self) -> bool:
+        """If so, it can score a stream only batch by batch."""
+        return any(isinstance(model, ForestModel) and model.is_large for model in self.models.values())
+
     def transform(self, rows: DataFrame, output: str, *carried: str) -> DataFrame:
         """The row key, the carried columns and the models' combined output."""
         encoded = self.preprocessor.transform(rows, *carried)
@@ -97,6 +105,10 @@ class Experiment:
 
     ``other_seeds`` maps further seeds to their fold counts. Their cross-validations are reached
     through ``with_seed``, and share the scans, the vocabulary and the stored rows.
+
+    Rows are checkpointed unless a ``store`` is given. One that keeps them bucketed as they came spares
+    them every shuffle. With ``refit_with_folds``, for when the winner is known in advance, a
+    cross-validation also fits all training rows in the same scans.
     """
 
     def __init__(
@@ -108,12 +120,15 @@ class Experiment:
         *,
         for_new_rows: bool = False,
         other_seeds: Mapping[int, Sequence[int]] | None = None,
+        store: Callable[[DataFrame], DataFrame] | None = None,
+        refit_with_folds: bool = False,
     ) -> None:
         if other_seeds and FOLD in gathered.rows.columns:
             raise ValueError("A table that brings its own folds cannot be dealt by further seeds")
         self.class_count = class_count
         self._spark = gathered.rows.sparkSession
-        self._width = gathered.inputs.width
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self._refit_with_folds = refit_with_folds
         self._seed = seed
         self._folds: dict[tuple[int, int], list[_Subset]] = {}
         slice_counts: dict[int, int] = {}
@@ -125,8 +140,9 @@ class Experiment:
                 slice_counts[dealer] = math.lcm(*counts)
         self._subsets = [_Subset(), *(subset for folds in self._folds.values() for subset in folds)]
         self._out_of_fold: dict[tuple[int, int], Scores] = {}
+        self._refits: dict[Learner, Fit] = {}
 
-        gathered = replace(gathered, rows=materialize(self._with_slices(gathered.rows, slice_counts)))
+        gathered = replace(gathered, rows=(store or materialize)(self._with_slices(gathered.rows, slice_counts)))
         conditions = [subset.fitted for subset in self._subsets]
         self._preprocessor, self._labels, row_count = run_together(
             self._spark,
@@ -134,12 +150,19 @@ class Experiment:
             lambda: summarise_labels(gathered.rows, class_count, conditions),
             gathered.rows.count,
         )
-        # A fixed order makes resampling repeatable, also when a lost partition is recomputed.
-        self._rows = materialize(
-            self._preprocessor.look_up(gathered)
-            .repartition(self._partitions(row_count, concurrent_sets=1), SPLIT, ROW)
-            .sortWithinPartitions(SPLIT, ROW)
-        )
+        rows = self._preprocessor.look_up(gathered)
+        if store is None:
+            # A fixed order makes sums repeatable to the last bit.
+            dealt = rows.repartition(partition_count(row_count, gathered.inputs.width, self._cores), SPLIT, ROW)
+            self._rows = materialize(dealt.sortWithinPartitions(SPLIT, ROW))
+        else:
+            self._rows = store(rows)
+        partitions = partition_count(self.labelled_rows, gathered.inputs.width, self._cores)
+        self._blocks = pack_fitted_rows(self._rows.where(f"{SPLIT} = '{TRAIN}'").coalesce(partitions), conditions)
+
+    @property
+    def inputs(self) -> Inputs:
+        return self._preprocessor.inputs
 
     @property
     def labelled_rows(self) -> int:
@@ -156,24 +179,37 @@ class Experiment:
         key = self._seed, fold_count
         known = self._out_of_fold.get(key)
         if known is None or any(learner.name not in known.seconds for learner in learners):
-            self._out_of_fold[key] = self._fit_and_score(learners, self._folds[key])
+            fits = self._fit(learners, self._folds[key] + [_Subset()] * self._refit_with_folds)
+            if self._refit_with_folds:
+                self._refits |= {learner: fits[-1][learner.name] for learner in learners}
+            self._out_of_fold[key] = self._score_all(self._folds[key], fits[:fold_count])
         return self._out_of_fold[key]
 
     def refit(self, learners: Sequence[Learner]) -> Scores:
         """Score the rows to predict with models fitted on all training rows."""
-        return self._fit_and_score(learners, [_Subset()])
+        return self._score_all([_Subset()], [self._refitted(learners)])
 
     def predictor(self, *learners: Learner) -> Predictor:
         """Models of all training rows to keep, the first as the output. Only total failure is an error.
 
         The experiment must be ``for_new_rows``.
         """
-        (fits,) = fit_all([self._training_set(_Subset(), 1)], learners)
+        fits = self._refitted(learners)
         models = {learner.name: fits[learner.name].model for learner in learners if fits[learner.name].model}
         if not models:
             raise ModellingError(f"refitting failed: {summarise({name: fit.error for name, fit in fits.items()})}")
         return Predictor(self._preprocessor, models, quote(next(iter(models))))
 
+    def coefficients(
+        self, learners: Sequence[Logistic], fold_count: int
+    ) -> tuple[CoefficientTables, dict[int, dict[str, Fit]]]:
+        """Two-class models of the rows outside each fold and of all rows, as tables, and how each fit went."""
+        subsets = {NO_FOLD: _Subset()} | dict(enumerate(self._folds[self._seed, fold_count]))
+        fits = dict(zip(subsets, self._fit(learners, list(subsets.values()))))
+        folds = {self._subsets.index(subset): fold for fold, subset in subsets.items()}
+        solved = {(name, no): fit.solution for no in folds for name, fit in fits[folds[no]].items() if fit.model}
+        return CoefficientTables.of(self._preprocessor, folds, solved), fits
+
     def _with_slices(self, rows: DataFrame, slice_counts: Mapping[int, int]) -> DataFrame:
         """Only keys and labels are dealt, so the wide rows move at most once however many seeds there are."""
         used = rows.where(f"{SPLIT} != '{TRAIN}' OR {LABEL} IS NOT NULL")
@@ -185,25 +221,23 @@ class Experiment:
             keys = project(dealt, [SPLIT, ROW, LABEL], {"_digits": f"_digits * {count} + {FOLD}"})
         return used.join(project(keys, [SPLIT, ROW], {FOLD: "_digits"}), [SPLIT, ROW], "left")
 
-    def _partitions(self, row_count: int, concurrent_sets: int) -> int:
-        """Enough partitions to fit in memory, and more only while cores would otherwise idle."""
-        cells = max(row_count, 1) * (self._width + _ROW_OVERHEAD_CELLS)
-        cores = self._spark.sparkContext.defaultParallelism // concurrent_sets
-        return max(math.ceil(cells / _MAX_PARTITION_CELLS), min(math.ceil(cells / _MIN_PARTITION_CELLS), cores))
+    def _fit(self, learners: Sequence[Learner], subsets: Sequence[_Subset]) -> list[dict[str, Fit]]:
+        numbers, cores = map(self._subsets.index, subsets), max(self._cores // len(subsets), 1)
+        sets = [TrainingSet(self._blocks, self._preprocessor.reader(no), self._labels[no], cores) for no in numbers]
+        return fit_all(sets, learners)
 
-    def _training_set(self, subset: _Subset, concurrent_sets: int) -> TrainingSet:
-        number = self._subsets.index(subset)
-        partitions = self._partitions(self._labels[number].row_count, concurrent_sets)
-        rows = self._preprocessor.encode(self._rows.where(subset.fitted), number)
-        return TrainingSet(rows, partitions, self._preprocessor.packer(number), self._labels[number])
+    def _refitted(self, learners: Sequence[Learner]) -> dict[str, Fit]:
+        if all(learner in self._refits for learner in learners):
+            return {learner.name: self._refits[learner] for learner in learners}
+        return self._fit(learners, [_Subset()])[0]
 
-    def _fit_and_score(self, learners: Sequence[Learner], subsets: Sequence[_Subset]) -> Scores:
-        fits = fit_all([self._training_set(subset, len(subsets)) for subset in subsets], learners)
+    def _score_all(self, subsets: Sequence[_Subset], fits: Sequence[Mapping[str, Fit]]) -> Scores:
         parts = map_together(self._spark, lambda pair: self._score(*pair), zip(subsets, fits))
-        seconds = {learner.name: max(fold[learner.name].seconds for fold in fits) for learner in learners}
+        seconds = {name: max(fold[name].seconds for fold in fits) for name in fits[0]}
+        steps = {name: [fold[name].steps for fold in fits] for name in fits[0]}
         errors = {name: fit.error for fold in fits for name, fit in fold.items() if fit.error}
         warnings = {name: fit.warning for fold in fits for name, fit in fold.items() if fit.warning}
-        return Scores(reduce(DataFrame.unionByName, parts), seconds, errors, warnings)
+        return Scores(reduce(DataFrame.unionByName, parts), seconds, errors, warnings, steps)
 
     def _score(self, subset: _Subset, fits: Mapping[str, Fit]) -> DataFrame:
         number = self._subsets.index(subset)

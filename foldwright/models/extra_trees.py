@@ -1,76 +1,23 @@
 """Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006) on sparse one-hot rows of any width.
 
 MLlib's forests search for the best threshold and hold every row densely, so they are neither.
-Large nodes are split level by level from two aggregations over all rows. Once a node's rows fit a
-task, they are sent to one that finishes its subtree. Every draw is a hash of the node's path, so
-the trees do not depend on where that happens.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from foldwright.functions.sql import quote
-from foldwright.models.leaf_values import by_broadcast, by_subtree, packed_design, unpack_design
-from foldwright.models.random_splits import LEAF, Level, Routes, Sample, grow_subtrees, split_nodes
-from foldwright.models.training import Labels, ModelSizes, TrainingSet
-from foldwright.models.vectors import NUMBERS, SLOTS, Packer, as_lists
-from foldwright.operators.folds import DEFAULT_SEED
-from foldwright.operators.frames import aggregate
-from foldwright.schema import LABEL
-from foldwright.workspace import materialize
-
-# A task that finishes subtrees is given rows with at most about twice this many inputs in all.
-TASK_CELLS = 2**23
-# One aggregation measures at most about this many sums.
-AGGREGATE_CELLS = 2**24
-# Prediction holds nodes with at most this many values in one place, be they all trees or one subtree.
-NODE_CELLS = 2**23
-
-_TREES_PER_TASK = 5
-_NODES = "tree_no int, node_path string, slot int, threshold double, sums array<double>"
-
-
-@dataclass(frozen=True)
-class ExtraTreesModel:
-    """``nodes`` has ``tree_no``, ``node_path``, ``slot``, ``threshold`` and ``sums``.
 
-    A path is the turns from the root, ``L`` for values up to the threshold and else ``R``. Leaves
-    have no slot. ``sums`` is the row count, then the count of each class or the sum of the target.
-
-    A small model is broadcast. The nodes of a large one stay a table, and rows are sent to their
-    subtrees, with equal results. A stream cannot be regrouped like that, so it always gets a broadcast.
-    """
-
-    nodes: DataFrame
-    tree_count: int
-    class_count: int
-
-    @property
-    def _nodes_at_once(self) -> int:
-        return NODE_CELLS // (len(self.nodes.columns) + max(self.class_count, 1))
-
-    def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
-        if self.nodes.count() > self._nodes_at_once:
-            return {f"_design_{output}": packed_design(packer)}
-        predict = by_broadcast(self.nodes, self.tree_count, self.class_count, packer.design)
-        return {output: predict(NUMBERS, SLOTS)}
+from foldwright.models.levels import Keyed, Level, Measurable, Sample, draw, least, summed
+from foldwright.models.training import ModelSizes
+from foldwright.operators.folds import DEFAULT_SEED
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        if (packed := f"_design_{output}") not in rows.columns:
-            return rows
-        design = F.col(quote(packed))
-        if rows.isStreaming:
-            predict = by_broadcast(self.nodes, self.tree_count, self.class_count, unpack_design)
-            return rows.withColumn(output, predict(design["numbers"], design["slots"])).drop(packed)
-        scored = by_subtree(self.nodes, self.tree_count, self.class_count, self._nodes_at_once, rows, design, output)
-        return scored.drop(packed)
+_THRESHOLD_SEED, _ORDER_SEED = 1, 2
+_CELLS_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)
@@ -91,114 +38,85 @@ class ExtraTrees:
         depths = [depth for depth in (self.max_depth, sizes.extra_depth) if depth is not None]
         return replace(self, trees=min(self.trees, sizes.trees), max_depth=min(depths, default=None))
 
-    def fit(self, training: TrainingSet) -> ExtraTreesModel:
-        packer, labels = training.packer, training.labels
-        rows = training.rows.selectExpr(f"double({LABEL}) AS {LABEL}", NUMBERS, SLOTS)
-        draws = max(1, math.isqrt(packer.width)) if labels.class_count else packer.width
-        task_rows = max(1, TASK_CELLS // (1 + len(packer.fill) + len(packer.slot_counts)))
-        read = partial(_read, packer, labels.class_count)
-
-        levels = [Level.of_roots(self.trees, self.seed, _sums_of(labels))]
-        at_once = max(1, AGGREGATE_CELLS // (max(packer.width, 1) * levels[0].sums.shape[1]))
-        while len(large := np.flatnonzero(levels[-1].is_open(self.max_depth) & (levels[-1].row_counts > task_rows))):
-            for nodes in np.split(large, range(at_once, len(large), at_once)):
-                split_nodes(levels[-1], nodes, _AllRows(rows, read, levels, nodes), draws, packer.width)
-            levels.append(levels[-1].children())
-
-        crown = Level.joined(levels)
-        small = crown.is_open(self.max_depth) & (crown.row_counts <= task_rows)
-        tasks = np.full(len(small), -1, np.int32)
-        if labels.row_count <= task_rows:
-            tasks[small] = np.arange(small.sum()) // _TREES_PER_TASK % rows.sparkSession.sparkContext.defaultParallelism
-        else:
-            tasks[small] = np.cumsum(crown.row_counts[small]) // task_rows
-        grow = partial(grow_subtrees, draws=draws, max_depth=self.max_depth)
-        finished = rows.sparkSession.createDataFrame(_to_table(crown.take(~small)), _NODES)
-        nodes = materialize(finished.union(_subtrees(rows, read, crown, tasks, grow)))
-        return ExtraTreesModel(nodes, self.trees, labels.class_count)
-
-
-class _AllRows:
-    """Measures some nodes of the last level as ``Sample`` does, but by aggregating over a table."""
-
-    def __init__(self, rows: DataFrame, read: Callable, levels: list[Level], nodes: np.ndarray) -> None:
-        crown = Level.joined(levels)
-        places = np.full(len(crown.trees), -1)
-        places[len(places) - len(levels[-1].trees) + nodes] = np.arange(len(nodes))
-        self._rows = rows
-        self._samples = partial(_samples_by_tree, read, crown.routes(), places, np.unique(levels[-1].trees[nodes]))
-
-    def extremes(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._merged(Sample.extremes, "min")
-
-    def sums_above(self, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._merged(partial(Sample.sums_above, thresholds=thresholds), "sum")
-
-    def _merged(self, measure: Callable, function: str) -> tuple[np.ndarray, np.ndarray]:
-        samples = self._samples
-
-        def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, values in (measure(sample) for batch in batches for sample in samples(batch)):
-                yield pa.record_batch({"key": keys, "values": as_lists(values)})
-
-        measured = self._rows.mapInArrow(measure_all, "key long, values array<double>")
-        cells = measured.selectExpr("key", "posexplode(values) AS (place, value)")
-        merged = aggregate(cells, ["key", "place"], {"value": f"{function}(value)"}).toArrow()
-        merged = merged.sort_by([("key", "ascending"), ("place", "ascending")])
-        keys = np.unique(merged["key"].to_numpy())
-        return keys, merged["value"].to_numpy().reshape(len(keys), len(merged) // max(len(keys), 1) or 1)
-
-
-def _samples_by_tree(
-    read: Callable, routes: Routes, places: np.ndarray, trees: np.ndarray, batch: pa.RecordBatch
-) -> Iterator[Sample]:
-    """For each tree, the batch's rows that reach a node with a place."""
-    sample = read(batch)
-    for tree in trees:
-        if len((reaching := sample.moved_to(places[routes.descend(tree, sample.design)])).places):
-            yield reaching
-
-
-def _subtrees(rows: DataFrame, read: Callable, crown: Level, tasks: np.ndarray, grow: Callable) -> DataFrame:
-    """Finish the crown's nodes that have a task. A row goes once to each task that has one of its nodes."""
-    routes, tree_count = crown.routes(), crown.trees.max() + 1
-
-    @F.arrow_udf("array<int>")
-    def tasks_of(columns: pa.Array) -> pa.Array:
-        design = read(pa.RecordBatch.from_struct_array(columns)).design
-        return as_lists(np.column_stack([tasks[routes.descend(tree, design)] for tree in range(tree_count)]))
-
-    def finish(group: pa.Table) -> pa.Table:
-        own = tasks == group["task"][0].as_py()
-        places = np.where(own, np.arange(len(own)), -1)
-        (batch,) = group.combine_chunks().to_batches()
-        samples = _samples_by_tree(read, routes, places, np.unique(crown.trees[own]), batch)
-        return pa.concat_tables(_to_table(grow(crown, sample)) for sample in samples)
-
-    routed = rows.withColumn("task", F.explode(F.array_except(tasks_of(F.struct("*")), F.lit([-1]))))
-    one_each = routed.repartitionById(max(int(tasks.max()), 0) + 1, "task")
-    return one_each.groupBy("task").applyInArrow(finish, _NODES)
-
-
-def _read(packer: Packer, class_count: int, batch: pa.RecordBatch) -> Sample:
-    labels, design = batch[LABEL].to_numpy(), packer.design(batch[NUMBERS], batch[SLOTS])
-    addends = [np.ones(len(labels), bool), *([labels == code for code in range(class_count)] or [labels])]
-    by_column = design._replace(numbers=np.asfortranarray(design.numbers))
-    return Sample(by_column, labels, addends, np.arange(len(labels)), np.zeros(len(labels), np.int64))
-
-
-def _sums_of(labels: Labels) -> list[float]:
-    return [labels.row_count, *(labels.class_sizes or [labels.mean * labels.row_count])]
-
-
-def _to_table(nodes: Level) -> pa.Table:
-    is_leaf = nodes.slots == LEAF
-    return pa.table(
-        {
-            "tree_no": pa.array(nodes.trees, pa.int32()),
-            "node_path": pa.array(nodes.paths, pa.string()),
-            "slot": pa.array(nodes.slots, pa.int32(), mask=is_leaf),
-            "threshold": pa.array(nodes.thresholds, mask=is_leaf),
-            "sums": as_lists(nodes.sums),
-        }
-    )
+    def addends(self, labels: np.ndarray, row_keys: np.ndarray, tree: int, class_count: int) -> list[np.ndarray]:
+        """The row count, then the count of each class or the sum of the target."""
+        return [np.ones(len(labels), bool), *([labels == code for code in range(class_count)] or [labels])]
+
+    def is_open(self, level: Level) -> np.ndarray:
+        return (level.row_counts > 1) & (level.depths < (np.inf if self.max_depth is None else self.max_depth))
+
+    def means(self, sums: np.ndarray) -> np.ndarray:
+        return sums[:, 1:] / sums[:, :1]
+
+    def split(self, level: Level, nodes: np.ndarray, rows: Measurable, width: int, class_count: int) -> None:
+        _split_nodes(level, nodes, rows, max(1, math.isqrt(width)) if class_count else width, width)
+
+
+def _split_nodes(level: Level, nodes: np.ndarray, rows: Measurable, draws: int, width: int) -> None:
+    """Give each of the nodes its best draw, unless it has one label only or no varying slot."""
+    keys = level.keys[nodes]
+    lows, negated_highs = np.hsplit(rows.gather(_extremes, least)[1], 2)
+    is_mixed, lows, highs = lows[:, -1] < -negated_highs[:, -1], lows[:, :-1], -negated_highs[:, :-1]
+    thresholds = lows + _uniform(keys[:, None], np.arange(lows.shape[1])) * (highs - lows)
+    thresholds = np.where(thresholds < highs, thresholds, lows)
+
+    cells, right = rows.gather(partial(_sums_above, thresholds), summed)
+    places, slots = np.divmod(cells, max(width, 1))
+    drawn = np.flatnonzero(is_mixed[places] & (0 < right[:, 0]) & (right[:, 0] < level.row_counts[nodes][places]))
+    turns = (draw(keys[places[drawn]], slots[drawn], _ORDER_SEED) >> np.uint64(28)).astype(np.int64)
+    drawn = drawn[np.argsort(places[drawn] << 36 | turns)]
+    _, starts, counts = np.unique(places[drawn], return_index=True, return_counts=True)
+    drawn = drawn[np.arange(len(drawn)) - np.repeat(starts, counts) < draws]
+    places, slots, right = places[drawn], slots[drawn], right[drawn]
+
+    # The gain is rounded so that draws with the same split tie, in whatever order their sums were taken.
+    left = level.sums[nodes[places]] - right
+    apart = left[:, 1:] / left[:, :1] - right[:, 1:] / right[:, :1]
+    gains = np.float32(np.sqrt(left[:, 0] * right[:, 0] * (apart**2).sum(axis=1)))
+    _, starts, counts = np.unique(places, return_index=True, return_counts=True)
+    best = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), counts))
+    best = best[np.unique(places[best], return_index=True)[1]]
+
+    places, slots = places[best], slots[best]
+    chosen, is_number = _uniform(keys[places], slots), slots < lows.shape[1]
+    chosen[is_number] = thresholds[places[is_number], slots[is_number]]
+    level.slots[nodes[places]], level.thresholds[nodes[places]] = slots, chosen
+    level.right_sums[nodes[places]] = right[best]
+
+
+def _extremes(sample: Sample) -> Keyed:
+    """The places that have rows, and for each the least of its numbers and label, then of their negatives."""
+    places, starts = np.unique(sample.places, return_index=True)
+    lows, highs = [], []
+    for block in chain((block for _, block in _blocks(sample)), [sample.labels[None, sample.rows]]):
+        lows.append(np.minimum.reduceat(block, starts, 1))
+        highs.append(-np.maximum.reduceat(block, starts, 1))
+    return places, np.vstack(lows + highs).T
+
+
+def _sums_above(thresholds: np.ndarray, sample: Sample) -> Keyed:
+    """Cells ``place * width + slot``, and the sums of the rows that exceed the threshold or set the slot."""
+    places, starts, counts = np.unique(sample.places, return_index=True, return_counts=True)
+    addends, width = [addend[sample.rows] for addend in sample.addends], sample.design.width
+    slots = sample.design.slots[sample.rows]
+    rows = np.nonzero(slots >= 0)[0]
+    set_cells = pa.array(sample.places[rows] * width + slots[slots >= 0]).dictionary_encode()
+    cells, cell_of = [set_cells.dictionary.to_numpy()], set_cells.indices.to_numpy()
+    sums = [[np.bincount(cell_of, addend[rows], len(cells[0])) for addend in addends]]
+    for numbers, block in _blocks(sample):
+        above = block > thresholds[places[:, None], numbers].T.repeat(counts, axis=1)
+        cells.append((places * width + numbers[:, None]).ravel())
+        sums.append([np.add.reduceat(above * addend, starts, 1).ravel() for addend in addends])
+    return np.concatenate(cells), np.hstack(sums, dtype=float).T
+
+
+def _blocks(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few numbers at a time with the rows' values, so that the work stays in the processor's cache."""
+    columns, step = sample.design.numbers.T, max(1, _CELLS_PER_BLOCK // len(sample.rows))
+    for start in range(0, len(columns), step):
+        block = columns[start : start + step].take(sample.rows, axis=1)
+        yield start + np.arange(len(block)), block
+
+
+def _uniform(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (draw(keys, slots, _THRESHOLD_SEED) >> np.uint64(11)) / 2**53

@@ -6,38 +6,42 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from foldwright.concurrency import map_together, run_together
 from foldwright.errors import ModellingError, describe
 from foldwright.models.boosting import BoostedModel, Boosting, fit_boosting
 from foldwright.models.catalog import Learner
-from foldwright.models.extra_trees import ExtraTrees, ExtraTreesModel
-from foldwright.models.mllib import Forest, ForestModel, LinearModel, Logistic, Ridge
-from foldwright.models.principal_axes import PrincipalAxes
+from foldwright.models.extra_trees import ExtraTrees
+from foldwright.models.forests import ForestModel, grow_forest
+from foldwright.models.linear import LinearModel, Logistic, Ridge, WideLinearModel, linear_model
+from foldwright.models.linear_solver import Solution, solve
+from foldwright.models.random_forest import RandomForest
 from foldwright.models.training import TrainingSet
-from foldwright.models.vectors import ONE_HOT, Packer
-from foldwright.schema import LABEL
-from foldwright.workspace import materialize
+from foldwright.models.vectors import Packer
 
 logger = logging.getLogger(__name__)
 
-FittedModel = LinearModel | ForestModel | ExtraTreesModel | BoostedModel
+FittedModel = LinearModel | WideLinearModel | ForestModel | BoostedModel
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, or why there is none. Fits overlap in time, so their seconds do not add up."""
+    """A model, or why there is none. Fits overlap in time, so their seconds do not add up.
+
+    ``steps`` counts a linear model's iterations or a boosted model's rounds.
+    """
 
     model: FittedModel | None
     seconds: float = 0.0
     error: str | None = None
     warning: str | None = None
+    steps: int | None = None
+    solution: Solution | None = None
 
 
 def fit_all(sets: Sequence[TrainingSet], learners: Sequence[Learner]) -> list[dict[str, Fit]]:
-    """Per training set, the fit of each learner by name."""
+    """Per training set, the fit of each learner by name. The sets must be views of the same blocks."""
     fits: list[dict[str, Fit]] = [{} for _ in sets]
     usable = []
     for training, outcome in zip(sets, fits):
@@ -49,17 +53,19 @@ def fit_all(sets: Sequence[TrainingSet], learners: Sequence[Learner]) -> list[di
     if not usable:
         return fits
 
-    spark = sets[0].rows.sparkSession
+    spark = sets[0].spark
     usable_sets, outcomes = zip(*usable)
     boosters = [learner for learner in learners if isinstance(learner, Boosting)]
     linear = [learner for learner in learners if isinstance(learner, Logistic | Ridge)]
-    forests = [learner for learner in learners if isinstance(learner, Forest | ExtraTrees)]
-    for family in run_together(
-        spark,
-        lambda: _fit_boosters(usable_sets, boosters),
-        lambda: map_together(spark, partial(_fit_linear, linear), usable_sets if linear else []),
-        *(partial(map_together, spark, partial(_fit_forest, learner), usable_sets) for learner in forests),
-    ):
+    forests = [learner for learner in learners if isinstance(learner, RandomForest | ExtraTrees)]
+    with sets[0].blocks.cached():
+        families = run_together(
+            spark,
+            partial(_in_shared_scans, _fit_boosters, usable_sets, boosters),
+            partial(_in_shared_scans, _fit_linear, usable_sets, linear),
+            *(partial(map_together, spark, partial(_fit_forest, learner), usable_sets) for learner in forests),
+        )
+    for family in families:
         for outcome, fitted in zip(outcomes, family):
             outcome |= fitted
     return fits
@@ -75,68 +81,46 @@ def _attempt(name: str, fit: Callable[[], Fit]) -> Fit:
     return replace(outcome, seconds=time.monotonic() - started)
 
 
-def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[dict[str, Fit]]:
-    """All in shared scans, whose time is divided by the splits made. If that fails, each one alone."""
+def _in_shared_scans(
+    fit: Callable[..., list[list[Fit]]], sets: Sequence[TrainingSet], learners: Sequence[Learner]
+) -> list[dict[str, Fit]]:
+    """All at once, with the time divided by the steps taken. If that fails, each one alone."""
     if not learners:
         return []
 
-    def alone(training: TrainingSet, learner: Boosting) -> Fit:
-        return _attempt(learner.name, lambda: Fit(fit_boosting([training], [learner])[0][0]))
+    def alone(training: TrainingSet, learner: Learner) -> Fit:
+        return _attempt(learner.name, lambda: fit([training], [learner])[0][0])
 
     started = time.monotonic()
     try:
-        models = fit_boosting(sets, learners)
+        fits = fit(sets, learners)
     except Exception:
-        logger.warning("Boosting in shared scans failed", exc_info=True)
-        return [{learner.name: alone(training, learner) for learner in learners} for training in sets]
+        logger.warning("Fitting in shared scans failed", exc_info=True)
+        return map_together(sets[0].spark, lambda own: {one.name: alone(own, one) for one in learners}, sets)
     seconds = time.monotonic() - started
 
-    def timed(row: list[BoostedModel]) -> dict[str, Fit]:
-        work = [1 + sum(len(tree.splits) for trees in model.rounds for tree in trees) for model in row]
-        return {one.name: Fit(model, seconds * own / sum(work)) for one, model, own in zip(learners, row, work)}
+    def timed(row: list[Fit]) -> dict[str, Fit]:
+        pace = seconds / sum(1 + own.steps for own in row)
+        return {one.name: replace(own, seconds=pace * (1 + own.steps)) for one, own in zip(learners, row)}
 
-    return list(map(timed, models))
+    return list(map(timed, fits))
 
 
-def _fit_linear(learners: Sequence[Logistic | Ridge], training: TrainingSet) -> dict[str, Fit]:
-    """The set is packed once for all its learners."""
-    try:
-        axes = PrincipalAxes.fit(training)
-        matrix = _packed(training, axes.vectors(training.packer))
-    except Exception as error:
-        logger.warning("Preparing the linear models' inputs failed", exc_info=True)
-        return {learner.name: Fit(None, error=describe(error)) for learner in learners}
-
-    def fit(learner: Logistic | Ridge) -> Fit:
-        solved = learner.fit(matrix, training.labels)
-        coefficients, intercepts = learner.parameters(solved)
-        model = LinearModel(axes.turned_back(coefficients).tolist(), intercepts.tolist(), training.labels.class_count)
-        iterations = solved.summary.totalIterations
-        stopped = iterations >= solved.getMaxIter()
-        return Fit(model, warning=f"not converged after {iterations} iterations" if stopped else None)
-
-    attempts = [partial(_attempt, learner.name, partial(fit, learner)) for learner in learners]
-    return dict(zip((learner.name for learner in learners), run_together(matrix.sparkSession, *attempts)))
-
-
-def _fit_forest(learner: Forest | ExtraTrees, training: TrainingSet) -> dict[str, Fit]:
-    def fit() -> Fit:
-        if isinstance(learner, ExtraTrees):
-            return Fit(learner.fit(training))
-        packer = training.packer
-        # Declaring the indicators spares MLlib a search for their thresholds.
-        indicators = [{"idx": slot} for slot in range(packer.width - packer.slot_counts.sum(), packer.width)]
-        attributes = {"ml_attr": {"num_attrs": packer.width, "attrs": {"binary": indicators} if indicators else {}}}
-        matrix = _packed(training, packer.vectors(ONE_HOT)).withMetadata("features", attributes)
-        return Fit(ForestModel(learner.fit(matrix, training.labels), training.labels.class_count))
-
-    return {learner.name: _attempt(learner.name, fit)}
-
-
-def _packed(training: TrainingSet, vectors: Column) -> DataFrame:
-    """Stored, so that the solver's many jobs do not each carry the plan that packs the rows."""
-    rows = training.rows.coalesce(training.partitions)
-    return materialize(rows.select(F.expr(f"double({LABEL}) AS label"), vectors.alias("features")))
+def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[Fit]]:
+    return [[Fit(model, steps=len(model.rounds)) for model in row] for row in fit_boosting(sets, learners)]
+
+
+def _fit_linear(sets: Sequence[TrainingSet], learners: Sequence[Logistic | Ridge]) -> list[list[Fit]]:
+    def fit(training: TrainingSet, solution: Solution) -> Fit:
+        warning = None if solution.converged else f"not converged after {solution.iterations} iterations"
+        return Fit(linear_model(training, solution), warning=warning, steps=solution.iterations, solution=solution)
+
+    solutions = iter(solve([learner.objective(training) for training in sets for learner in learners]))
+    return [[fit(training, next(solutions)) for _ in learners] for training in sets]
+
+
+def _fit_forest(learner: RandomForest | ExtraTrees, training: TrainingSet) -> dict[str, Fit]:
+    return {learner.name: _attempt(learner.name, lambda: Fit(grow_forest(learner, training)))}
 
 
 def score_rows(encoded: DataFrame, packer: Packer, models: Mapping[str, FittedModel]) -> DataFrame:

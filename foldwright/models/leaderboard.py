@@ -15,14 +15,18 @@ from foldwright.schema import FOLD
 
 @dataclass(frozen=True)
 class Candidate:
-    """A learner's results. ``score`` is the unweighted mean of its fold scores; None if it failed."""
+    """A learner's results. ``score`` is the unweighted mean of its fold scores; None if it failed.
+
+    ``steps`` has, per fold, the iterations that a linear model took or the rounds that a boosted one used.
+    """
 
     learner: Learner
     score: float | None
     fold_scores: list[float | None]
     seconds: float
     error: str | None
-    warning: str | None = None
+    warning: str | None
+    steps: list[int | None]
 
     @property
     def name(self) -> str:
@@ -57,5 +61,5 @@ def cross_validate(experiment: Experiment, learners: Sequence[Learner], fold_cou
         error = scores.errors.get(learner.name)
         score = None if error else fmean(fold_scores)
         seconds, warning = scores.seconds[learner.name], scores.warnings.get(learner.name)
-        candidates.append(Candidate(learner, score, fold_scores, seconds, error, warning))
+        candidates.append(Candidate(learner, score, fold_scores, seconds, error, warning, scores.steps[learner.name]))
     return Leaderboard(candidates, {fold[FOLD]: fold["_size"] for fold in folds})

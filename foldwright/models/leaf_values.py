@@ -1,4 +1,4 @@
-"""Averaging the leaves that rows reach in a table of extra trees' nodes."""
+"""Averaging the leaves that rows reach in a forest's table of nodes."""
 
 from collections.abc import Callable
 
@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.models.random_splits import LEAF, Routes
+from foldwright.models.levels import LEAF, Routes
 from foldwright.models.vectors import NUMBERS, SLOTS, Design, Packer, as_lists, as_matrix, output_type, to_output
 from foldwright.operators.frames import aggregate
 from foldwright.workspace import materialize
@@ -36,7 +36,7 @@ def unpack_design(numbers: pa.Array, slots: pa.Array) -> Design:
 
 def by_broadcast(nodes: DataFrame, tree_count: int, class_count: int, design_of: Callable) -> Callable:
     """A column function from numbers and slots to the prediction. Every worker holds all nodes."""
-    shared = nodes.sparkSession.sparkContext.broadcast(_routes_and_means(nodes.toArrow(), tree_count))
+    shared = nodes.sparkSession.sparkContext.broadcast(_routes_and_means(nodes.drop("sums").toArrow(), tree_count))
 
     def predict(numbers: pa.Array, slots: pa.Array) -> pa.Array:
         (routes, means), design = shared.value, design_of(numbers, slots)
@@ -84,7 +84,7 @@ def by_subtree(
 
 def _crown(nodes: DataFrame, tree_count: int, subtree_rows: int) -> Routes:
     """The splits of more than ``subtree_rows`` training rows. Each leaf of these routes stands for a subtree."""
-    splits = nodes.where(f"slot IS NOT NULL AND sums[0] > {subtree_rows}").drop("sums")
+    splits = nodes.where(f"slot IS NOT NULL AND sums[0] > {subtree_rows}").drop("sums", "means")
     children = splits.selectExpr("tree_no", "explode(array(node_path || 'L', node_path || 'R')) AS node_path")
     members = nodes.where("node_path = ''").select("tree_no", "node_path").union(children)
     return _routes(_breadth_first(members.join(splits, ["tree_no", "node_path"], "left").toArrow()), tree_count)
@@ -107,8 +107,7 @@ def _leaves(rows: pa.Table, subtree: pa.Table) -> pa.Table:
 
 def _routes_and_means(nodes: pa.Table, root_count: int) -> tuple[Routes, np.ndarray]:
     nodes = _breadth_first(nodes)
-    sums = as_matrix(nodes["sums"].combine_chunks(), len(nodes["sums"][0]))
-    return _routes(nodes, root_count), sums[:, 1:] / sums[:, :1]
+    return _routes(nodes, root_count), as_matrix(nodes["means"].combine_chunks(), len(nodes["means"][0]))
 
 
 def _breadth_first(nodes: pa.Table) -> pa.Table:

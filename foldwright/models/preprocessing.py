@@ -1,20 +1,23 @@
 """From named columns to model inputs: imputation, scaling and category codes together."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from foldwright.concurrency import run_together
 from foldwright.functions.numbers import finite
-from foldwright.functions.sql import array, quote
+from foldwright.functions.sql import array, literal, quote
+from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.scaling import NumberScale, fit_number_scales
 from foldwright.models.vectors import NUMBERS, ORDINALS, SLOTS, Packer
 from foldwright.models.vocabulary import CODES, Vocabulary
-from foldwright.operators.frames import project, with_columns
+from foldwright.operators.frames import local_table, project, with_columns
 from foldwright.schema import bookkeeping_columns, numeric_columns, text_columns
 
 CATEGORIES = "_categories"
+# What a one-hot slot stands for: a standardised number, one category, or all the rare ones of a column.
+NUMBER, CATEGORY, RARE = "number", "category", "rare"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class Inputs:
 
     def gather(self, table: DataFrame, *carried: str) -> "Gathered":
         arrays = {
-            NUMBERS: _finite_numbers(self.numbers),
+            NUMBERS: array((finite(quote(name)) for name in self.numbers), "double"),
             CATEGORIES: array(map(quote, self.categories), "string"),
         }
         return Gathered(self, project(table, [*bookkeeping_columns(table), *carried], arrays))
@@ -55,24 +58,6 @@ class Gathered:
     def categories(self) -> dict[str, str]:
         return {name: f"get({CATEGORIES}, {index})" for index, name in enumerate(self.inputs.categories)}
 
-    def without(self, names: Collection[str]) -> "Gathered":
-        numbers, categories = (
-            {name: sql for name, sql in elements.items() if name not in names}
-            for elements in (self.numbers, self.categories)
-        )
-        arrays = {NUMBERS: array(numbers.values(), "double"), CATEGORIES: array(categories.values(), "string")}
-        return Gathered(Inputs(list(numbers), list(categories)), with_columns(self.rows, arrays))
-
-    def with_numbers(self, columns: Sequence[str]) -> "Gathered":
-        """Move further columns of the rows into the inputs, and drop any others."""
-        inputs = Inputs([*self.inputs.numbers, *columns], self.inputs.categories)
-        numbers = f"concat({NUMBERS}, {_finite_numbers(columns)})"
-        return Gathered(inputs, project(self.rows, [*bookkeeping_columns(self.rows), CATEGORIES], {NUMBERS: numbers}))
-
-
-def _finite_numbers(columns: Sequence[str]) -> str:
-    return array((finite(quote(name)) for name in columns), "double")
-
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -110,3 +95,28 @@ class Preprocessor:
 
     def packer(self, subset: int = 0) -> Packer:
         return Packer.of(self.scales[subset], self.vocabulary.codes[subset])
+
+    def reader(self, subset: int) -> SubsetReader:
+        return SubsetReader.of(subset, self.packer(subset), self.vocabulary.codes[subset])
+
+    def categories(self) -> DataFrame:
+        """Per ``subset``, ``column_name`` and ``category`` seen: the one-hot ``slot``, ``is_rare`` and ``is_mode``."""
+        firsts = array(array(map(str, self.packer(subset).first_slots), "bigint") for subset in range(len(self.scales)))
+        columns = {
+            "column_name": f"{array(map(literal, self.inputs.categories), 'string')}[key_no]",
+            "category": "key",
+            "slot": f"{firsts}[subset][key_no] + slot",
+        }
+        return project(self.vocabulary.categories(), ["subset", "is_rare", "is_mode"], columns)
+
+    def slot_names(self) -> DataFrame:
+        """Per ``subset`` and one-hot ``slot`` in use: its ``kind``, ``column_name`` and ``category``, if any."""
+        numbers = [
+            (subset, slot, name, NUMBER, None)
+            for subset, scales in enumerate(self.scales)
+            for slot, name in enumerate(name for name, scale in zip(self.inputs.numbers, scales) if scale)
+        ]
+        meaning = {"kind": f"if(is_rare, '{RARE}', '{CATEGORY}')", "category": "if(is_rare, NULL, category)"}
+        indicators = project(self.categories(), ["subset", "slot", "column_name"], meaning).distinct()
+        schema = "subset int, slot bigint, column_name string, kind string, category string"
+        return local_table(indicators.sparkSession, numbers, schema).union(indicators)

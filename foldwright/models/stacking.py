@@ -5,17 +5,20 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwright.concurrency import map_together
+from foldwright.errors import ModellingError
 from foldwright.functions.numbers import finite
 from foldwright.functions.sql import array, literal, quote, total
 from foldwright.models.experiment import summarise_labels
-from foldwright.models.mllib import Logistic
+from foldwright.models.fitted_rows import SubsetReader, pack_fitted_rows
+from foldwright.models.fitting import fit_all
+from foldwright.models.linear import Logistic
+from foldwright.models.scaling import NumberScale
+from foldwright.models.training import TrainingSet
+from foldwright.models.vectors import NUMBERS, Packer
 from foldwright.operators.folds import assign_folds
-from foldwright.operators.frames import project
+from foldwright.operators.frames import project, with_columns
 from foldwright.operators.metrics import accuracy, decide
 from foldwright.schema import FOLD, LABEL, ROW
 from foldwright.workspace import materialize
@@ -39,25 +42,27 @@ class Stack:
 
 
 def fit_stack(complete: DataFrame, members: Sequence[str]) -> Stack:
-    """Choose the penalty by cross-validated accuracy, then refit on all the complete rows."""
+    """Choose the penalty by cross-validated accuracy, for a fit on all the complete rows. Fits share their scans."""
     folded, _ = assign_folds(project(complete, [ROW, LABEL, *members]), FOLD_COUNT, seed=FOLD_SEED, stratified=True)
-    features = array_to_vector(F.expr(array(map(quote, members))))
-    matrix = materialize(folded.withColumns({"label": F.expr(f"double({LABEL})"), "features": features}))
-    subsets = [*(f"{FOLD} != {fold}" for fold in range(FOLD_COUNT)), "true"]
+    matrix = materialize(folded)
+    subsets = ["true", *(f"{FOLD} != {fold}" for fold in range(FOLD_COUNT))]
+    blocks = pack_fitted_rows(with_columns(matrix, {NUMBERS: array(map(quote, members), "double")}), subsets)
+    unscaled = Packer.of([NumberScale(0.0, 0.0, 1.0)] * len(members), [])
     labels = summarise_labels(matrix, 2, subsets)
+    sets = [TrainingSet(blocks, SubsetReader.of(number, unscaled, []), own) for number, own in enumerate(labels)]
+    fits = fit_all(sets, [Logistic(str(c), c, max_iterations=5000) for c in C_CHOICES])
 
-    def fit(c: float, subset: int) -> Stack:
-        labels[subset].require_learnable()
-        learner = Logistic("stack", c, max_iterations=5000, tolerance=1e-7)
-        model = learner.fit(matrix.where(subsets[subset]), labels[subset])
-        return Stack(c, model.intercept, dict(zip(members, model.coefficients.toArray().tolist())))
+    def stack(c: float, subset: int) -> Stack:
+        if (fit := fits[subset][str(c)]).error:
+            raise ModellingError(fit.error)
+        return Stack(c, fit.model.intercepts[0], dict(zip(members, fit.model.coefficients[0])))
 
     trials = list(product(C_CHOICES, range(FOLD_COUNT)))
-    stacks = map_together(complete.sparkSession, lambda trial: fit(*trial), trials)
+    stacks = [stack(c, 1 + fold) for c, fold in trials]
     held_out = [
         f"{accuracy(decide(stack.probability))} FILTER (WHERE {FOLD} = {fold})"
         for stack, (_, fold) in zip(stacks, trials)
     ]
     scores = list(zip(trials, matrix.selectExpr(*held_out).first()))
     means = {c: fmean(score for (tried, _), score in scores if tried == c and score is not None) for c in C_CHOICES}
-    return fit(max(means, key=means.get), FOLD_COUNT)
+    return stack(max(means, key=means.get), 0)

@@ -1,12 +1,21 @@
 """What every learner is given, and the limits that scale all of them up or down."""
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from foldwright.errors import ModellingError
+from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.vectors import Packer
+from foldwright.operators.blocks import Blocks
+
+# Training partitions are sized by cells; a row also costs about as much as this many cells.
+_ROW_OVERHEAD_CELLS = 40
+_MIN_PARTITION_CELLS = 2**20
+_MAX_PARTITION_CELLS = 2**24
+# The margin of a class without rows, whose probability rounds to zero.
+_ABSENT = -1000.0
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,18 @@ class Labels:
     def class_count(self) -> int:
         return len(self.class_sizes)
 
+    @property
+    def output_count(self) -> int:
+        return self.class_count if self.class_count > 2 else 1
+
+    @property
+    def base_margins(self) -> list[float]:
+        """The best constant prediction: the mean, the log odds, or the logarithms of the class shares."""
+        if not self.class_count:
+            return [self.mean]
+        log_shares = [math.log(size / self.row_count) if size else _ABSENT for size in self.class_sizes]
+        return [log_shares[1] - log_shares[0]] if self.class_count == 2 else log_shares
+
     def require_learnable(self) -> None:
         if self.row_count == 0:
             raise ModellingError("no labelled rows")
@@ -51,19 +72,27 @@ class Labels:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled, encoded rows, the number of partitions to train in, and the means to pack them."""
+    """One subset of stored training rows, and the share of the cluster's ``cores`` that it may keep busy."""
 
-    rows: DataFrame
-    partitions: int
-    packer: Packer
+    blocks: Blocks
+    reader: SubsetReader
     labels: Labels
+    cores: int = 1
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.blocks.table.sparkSession
+
+    @property
+    def packer(self) -> Packer:
+        return self.reader.packer
+
+    @property
+    def partitions(self) -> int:
+        return partition_count(self.labels.row_count, len(self.packer.fill) + len(self.packer.slot_counts), self.cores)
 
 
-def estimates_of(margins: np.ndarray, class_count: int) -> np.ndarray:
-    """Margins with one row per output as estimates or probabilities."""
-    if class_count == 0:
-        return margins
-    if class_count == 2:
-        return np.exp(-np.logaddexp(0, -margins))
-    weights = np.exp(margins - margins.max(axis=0))
-    return weights / weights.sum(axis=0)
+def partition_count(row_count: int, column_count: int, cores: int) -> int:
+    """Enough partitions to fit in memory, and more only while cores would otherwise idle."""
+    cells = max(row_count, 1) * (column_count + _ROW_OVERHEAD_CELLS)
+    return max(math.ceil(cells / _MAX_PARTITION_CELLS), min(math.ceil(cells / _MIN_PARTITION_CELLS), cores))

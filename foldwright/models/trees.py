@@ -1,59 +1,31 @@
-"""The arithmetic of one boosted tree: binning, routing rows, histograms and choosing splits.
+"""The arithmetic of one boosted tree: routing rows, histograms, and growing the best split first.
 
 The method is the second-order histogram algorithm of Chen and Guestrin (2016) and Ke et al. (2017).
 Matrices have one row per input and one column per table row.
 """
 
-from dataclasses import dataclass, field
-from functools import cached_property
+import heapq
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
+from foldwright.models.binning import Binning
+
 _GRADIENT, _HESSIAN, _ROWS = range(3)
 _MIN_HESSIAN = 1e-3
+_ROUNDING_NOISE = 1e-10
 _CELLS_PER_CHUNK = 2**15
 
 
-@dataclass(frozen=True)
-class Binning:
-    """The inputs that vary, and for each the inclusive upper ends of all its bins but the last."""
-
-    inputs: list[int]
-    edges: list[np.ndarray]
-
-    @classmethod
-    def of(cls, quantiles: np.ndarray, bins: int) -> "Binning":
-        """From a row of evenly spaced quantiles per input, more of them than there are bins."""
-        edges = [_edges(points, bins) for points in quantiles]
-        inputs = [index for index, ends in enumerate(edges) if len(ends)] or [0]
-        return cls(inputs, [edges[index] for index in inputs])
-
-    @cached_property
-    def bin_counts(self) -> np.ndarray:
-        return np.array([len(ends) + 1 for ends in self.edges])
-
-    def apply(self, columns: np.ndarray) -> np.ndarray:
-        binned = [np.searchsorted(ends, columns[index]) for index, ends in zip(self.inputs, self.edges)]
-        return np.array(binned, dtype=np.uint8)
-
-
-def _edges(points: np.ndarray, bins: int) -> np.ndarray:
-    values = _without_repeats(points)
-    if len(values) <= bins:
-        return values[:-1] / 2 + values[1:] / 2
-    return _without_repeats(np.minimum(points[np.arange(1, bins) * len(points) // bins], values[-2]))
-
-
-def _without_repeats(ascending: np.ndarray) -> np.ndarray:
-    return ascending[np.append(True, ascending[1:] > ascending[:-1])]
-
-
 @dataclass
 class Tree:
     """Split ``i`` sends the rows of its node to node ``2i + 1``, or to ``2i + 2`` if above the cut."""
 
-    splits: list[tuple[int, int, float]] = field(default_factory=list)
     values: list[float] = field(default_factory=lambda: [0.0])
+    row_counts: list[int] = field(default_factory=lambda: [0])
+    splits: list[tuple[int, int, float]] = field(default_factory=list)
+    gains: list[float] = field(default_factory=list)
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         node = np.zeros(columns.shape[1], dtype=np.int16)
@@ -61,40 +33,54 @@ class Tree:
             node += (node == parent) * (np.int16(2 * index + 1 - parent) + (columns[feature] > cut))
         return node
 
+    def places(self, columns: np.ndarray, leaves: list[int]) -> np.ndarray:
+        """The place of each row's leaf among some leaves, or -1."""
+        places = np.full(len(self.values), -1)
+        places[leaves] = np.arange(len(leaves))
+        return places.take(self.leaves(columns))
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaves(columns))
 
     def unbinned(self, binning: Binning) -> "Tree":
         """The same tree for the original inputs instead of their bins."""
         splits = [(node, binning.inputs[row], float(binning.edges[row][cut])) for node, row, cut in self.splits]
-        return Tree(splits, self.values)
+        return replace(self, splits=splits)
+
+    def nodes(self) -> Iterator[tuple]:
+        """Each node's path, its split's number from 1, input, cut and gain, and its row count and value."""
+        paths, splits = [""], {}
+        for number, ((node, feature, cut), gain) in enumerate(zip(self.splits, self.gains), 1):
+            paths += [paths[node] + "L", paths[node] + "R"]
+            splits[node] = number, feature, cut, gain
+        for node, path in enumerate(paths):
+            yield path, *splits.get(node, [None] * 4), self.row_counts[node], self.values[node]
 
 
 def histograms(
-    binned: np.ndarray, bin_counts: np.ndarray, tree: Tree, nodes: list[int], gradient: np.ndarray, hessian: np.ndarray
+    binned: np.ndarray,
+    bin_counts: np.ndarray,
+    places: np.ndarray,
+    count: int,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
 ) -> np.ndarray:
-    """Summed gradient, summed hessian and row count, shaped (3, nodes, the bins of all inputs in turn)."""
-    places = np.full(len(tree.values), -1)
-    places[nodes] = np.arange(len(nodes))
-    place = places.take(tree.leaves(binned))
-    rows = np.flatnonzero(place >= 0)
-
+    """Summed gradient, summed hessian and rows of ``count`` places, shaped (3, places, the bins of all inputs)."""
+    rows = np.flatnonzero(places >= 0)
     # Inputs are counted a few at a time, so that the working set stays in the processor's cache.
     step = int(np.clip(_CELLS_PER_CHUNK // max(len(rows), 1), 1, len(binned)))
     first_bins = np.cumsum(bin_counts) - bin_counts
-    node_start = place[rows] * bin_counts.sum()
-    # One complex addition yields all three sums. The real part holds the gradient. The imaginary
-    # part holds the hessian, which is at most 1, and counts rows in a unit that hessians cannot reach.
-    row_unit = 2.0 ** len(rows).bit_length()
-    addends = np.tile(gradient[rows] + 1j * (hessian[rows] + row_unit), step)
-    sums = np.zeros(len(nodes) * bin_counts.sum(), dtype=complex)
+    place_start = places[rows] * bin_counts.sum()
+    # One complex addition yields two sums.
+    addends = np.tile(gradient[rows] + 1j * hessian[rows], step)
+    sums, sizes = np.zeros(count * bin_counts.sum(), complex), np.zeros(count * bin_counts.sum(), np.int64)
     for start in range(0, len(binned), step):
         chunk = binned[start : start + step]
-        cells = first_bins[start : start + step, None] + node_start
-        cells += chunk.take(rows, axis=1) if tree.splits else chunk
+        cells = first_bins[start : start + step, None] + place_start
+        cells += chunk.take(rows, axis=1) if len(rows) < len(places) else chunk
         np.add.at(sums, cells.ravel(), addends[: cells.size])
-    counts, hessians = np.divmod(sums.imag, row_unit)
-    return np.stack([sums.real, hessians, counts]).reshape(3, len(nodes), -1)
+        np.add.at(sizes, cells.ravel(), 1)
+    return np.stack([sums.real, sums.imag, sizes]).reshape(3, count, -1)
 
 
 @dataclass(frozen=True)
@@ -105,10 +91,31 @@ class TreeShape:
     leaf_penalty: float = 0.0
 
 
+@dataclass
+class _Bud:
+    """A node that a tree may come to have. It keeps its ``histogram`` while its children await theirs."""
+
+    sums: np.ndarray
+    depth: int
+    value: float
+    gain: float = 0.0
+    split: tuple[int, int] = (0, 0)
+    children: tuple["_Bud", ...] = ()
+    histogram: np.ndarray | None = None
+
+    @property
+    def smaller_side(self) -> int:
+        return int(self.children[1].sums[_ROWS] < self.children[0].sums[_ROWS])
+
+
 class Sapling:
-    """A tree that grows by one level for each set of histograms it is given.
+    """A tree that always splits the leaf with the highest gain, in about as many scans as it is deep.
 
-    ``nodes`` are the nodes to measure next, and none once the tree is finished. Of two siblings
+    Measuring one split's children per scan would take a scan per leaf. Instead the tree is grown
+    afresh after every scan, from the gains known so far, and the next scan measures the children of
+    all its splits that lack them. When none is missing, this is exactly the best-first tree.
+
+    ``nodes`` are the leaves of ``tree`` to measure next, and none once it is finished. Of two siblings
     only the smaller is measured; the other is its parent minus it.
     """
 
@@ -119,51 +126,70 @@ class Sapling:
         self._rate = rate
         self._bin_counts = bin_counts
         self._first_bins = np.cumsum(bin_counts) - bin_counts
-        self._depth = 0
-        self._parents: np.ndarray | None = None
+        self._root: _Bud | None = None
+        self._parents: list[_Bud] = []
 
     @property
     def histogram_bytes(self) -> int:
         return 3 * 8 * len(self.nodes) * self._bin_counts.sum()
 
     def grow(self, measured: np.ndarray) -> None:
-        nodes = self.nodes
-        measured = measured.reshape(3, len(nodes), -1).copy()
-        measured[_ROWS] = measured[_ROWS].round()
-        if self._parents is not None:
-            nodes = nodes + [node + 1 if node % 2 else node - 1 for node in nodes]
-            measured = np.concatenate([measured, self._parents - measured], axis=1)
-        left = self._running_sums(measured)
-        whole = left[..., -1:]
-        right = whole - left
-        if self._depth == 0:
-            self.tree.values[0] = self._value(whole[:, 0, 0])
-
+        if self._root is None:
+            self._root = self._bud(measured[:, 0, : self._bin_counts[0]].sum(axis=1), 0)
+            self._find_split(self._root, measured[:, 0])
+        for parent, smaller in zip(self._parents, measured.swapaxes(0, 1)):
+            self._find_split(parent.children[parent.smaller_side], smaller.copy())
+            self._find_split(parent.children[1 - parent.smaller_side], parent.histogram - smaller)
+            parent.histogram = None
+        self._grow_afresh()
+
+    def _grow_afresh(self) -> None:
+        self.tree, self.nodes, self._parents = Tree([], []), [], []
+        queue: list[tuple[float, int, _Bud]] = []
+
+        def add_leaves(*buds: _Bud) -> None:
+            for bud in buds:
+                if bud.children:
+                    heapq.heappush(queue, (-bud.gain, len(self.tree.values), bud))
+                self.tree.values.append(bud.value)
+                self.tree.row_counts.append(int(bud.sums[_ROWS]))
+
+        add_leaves(self._root)
+        while queue and len(self.tree.splits) + 1 < self._shape.max_leaves:
+            _, node, best = heapq.heappop(queue)
+            self.tree.splits.append((node, *best.split))
+            self.tree.gains.append(best.gain)
+            if best.histogram is not None and len(self.tree.splits) + 1 < self._shape.max_leaves:
+                self._parents.append(best)
+                self.nodes.append(len(self.tree.values) + best.smaller_side)
+            add_leaves(*best.children)
+        # Further gains can only push these leaves back, so they will never be split.
+        for _, _, bud in queue:
+            bud.histogram = None
+
+    def _find_split(self, bud: _Bud, histogram: np.ndarray) -> None:
+        if not self._may_split(bud):
+            return
+        # Every input's bins add up to the node, so taking that off makes the running sum start again.
+        left = histogram.copy()
+        left[:, self._first_bins[1:]] -= bud.sums[:, None]
+        left.cumsum(axis=1, out=left)
+        right = bud.sums[:, None] - left
         merits = self._merit(left) + self._merit(right)
-        gain = merits.max(axis=1) - np.maximum(self._merit(whole)[:, 0], 0)
-        room = self._shape.max_leaves - 1 - len(self.tree.splits)
-        chosen = [place for place in np.argsort(-gain, kind="stable")[:room] if gain[place] > 0]
-
-        self.nodes = []
-        for place in chosen:
-            best = merits[place].argmax()
-            self._split(nodes[place], best, left[:, place, best], right[:, place, best])
-        self._depth += 1
-        if self._depth == self._shape.max_depth or len(chosen) == room:
-            self.nodes = []
-        self._parents = measured[:, chosen] if self.nodes else None
-
-    def _running_sums(self, measured: np.ndarray) -> np.ndarray:
-        """Per bin, the sums over it and the lower bins of its input."""
-        running = measured.cumsum(axis=2)
-        earlier_inputs = running[..., self._first_bins] - measured[..., self._first_bins]
-        return running - np.repeat(earlier_inputs, self._bin_counts, axis=2)
-
-    def _split(self, node: int, flat_bin: int, left: np.ndarray, right: np.ndarray) -> None:
-        feature = int(np.searchsorted(self._first_bins, flat_bin, side="right")) - 1
-        self.nodes.append(len(self.tree.values) + int(right[_ROWS] < left[_ROWS]))
-        self.tree.splits.append((node, feature, int(flat_bin - self._first_bins[feature])))
-        self.tree.values += [self._value(left), self._value(right)]
+        merits[histogram[_ROWS] == 0] = -np.inf
+        best = merits.argmax()
+        gain = float(merits[best] - max(self._merit(bud.sums), 0))
+        if gain > _ROUNDING_NOISE * abs(merits[best]):
+            feature = int(np.searchsorted(self._first_bins, best, side="right")) - 1
+            bud.gain, bud.split = gain, (feature, int(best - self._first_bins[feature]))
+            bud.children = tuple(self._bud(side[:, best].copy(), bud.depth + 1) for side in (left, right))
+            bud.histogram = histogram if any(map(self._may_split, bud.children)) else None
+
+    def _may_split(self, bud: _Bud) -> bool:
+        return bud.depth < self._shape.max_depth and bud.sums[_ROWS] >= 2 * self._shape.min_leaf_rows
+
+    def _bud(self, sums: np.ndarray, depth: int) -> _Bud:
+        return _Bud(sums, depth, float(-self._rate * sums[_GRADIENT] / self._curvature(sums)))
 
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums[_HESSIAN], _MIN_HESSIAN) + self._shape.leaf_penalty
@@ -172,6 +198,3 @@ class Sapling:
         """Twice the loss that a leaf with these sums removes; minus infinity if it is too small."""
         allowed = (sums[_ROWS] >= self._shape.min_leaf_rows) & (sums[_HESSIAN] >= _MIN_HESSIAN)
         return np.where(allowed, sums[_GRADIENT] ** 2 / self._curvature(sums), -np.inf)
-
-    def _value(self, sums: np.ndarray) -> float:
-        return float(-self._rate * sums[_GRADIENT] / self._curvature(sums))

@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from foldwright.functions.sql import array, literal
 from foldwright.models.scaling import NumberScale
 from foldwright.models.vocabulary import UNSEEN, CategoryCodes
 
@@ -55,6 +54,10 @@ class Design(NamedTuple):
     slots: np.ndarray
     width: int
 
+    @classmethod
+    def dense(cls, numbers: np.ndarray) -> "Design":
+        return cls(numbers, np.zeros((len(numbers), 0), int), numbers.shape[1])
+
     def take(self, rows: np.ndarray | slice) -> "Design":
         return Design(self.numbers[rows], self.slots[rows], self.width)
 
@@ -66,16 +69,6 @@ class Design(NamedTuple):
         values[~is_number] = (self.slots[rows[~is_number]] == slots[~is_number, None]).any(axis=1)
         return values
 
-    def columns(self, wanted: np.ndarray) -> np.ndarray:
-        """Some slots, given in ascending order, as a dense matrix."""
-        places = np.full(self.width + 1, len(wanted))
-        places[wanted] = np.arange(len(wanted))
-        dense = np.zeros((len(self.numbers), len(wanted) + 1))
-        np.put_along_axis(dense, places[self.slots], 1, axis=1)
-        numbers = wanted[wanted < self.numbers.shape[1]]
-        dense[:, : len(numbers)] = self.numbers[:, numbers]
-        return dense[:, :-1]
-
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per slot. Equal rows give equal results, to the last bit."""
         padded = np.vstack([weights, np.zeros(weights.shape[1])])
@@ -120,33 +113,42 @@ class Packer:
         fill, mean, deviation = np.array(rows).reshape(-1, 3).T
         return cls(fill, mean, deviation, np.array([column.slot_count for column in codes], dtype=np.int64))
 
-    def _filled(self, numbers: pa.Array) -> np.ndarray:
-        values = as_matrix(numbers, len(self.fill))
-        return np.where(np.isnan(values), self.fill, values)
-
-    def ordinal_matrix(self, numbers: pa.Array, ordinals: pa.Array) -> np.ndarray:
-        categories = as_matrix(ordinals, len(self.slot_counts))[:, self.slot_counts > 0]
-        return np.hstack([self._filled(numbers)[:, ~np.isnan(self.fill)], categories])
-
     @property
-    def ordinal_values(self) -> str:
-        """SQL for a row of ``ordinal_matrix``."""
-        known = np.flatnonzero(~np.isnan(self.fill))
-        numbers = [f"coalesce(get({NUMBERS}, {place}), {literal(self.fill[place])})" for place in known]
-        return array([*numbers, *(f"get({ORDINALS}, {place})" for place in np.flatnonzero(self.slot_counts))], "double")
+    def number_count(self) -> int:
+        return int(np.count_nonzero(~np.isnan(self.fill)))
 
     @property
     def width(self) -> int:
         """The number of slots in the one-hot layout."""
-        return int(np.count_nonzero(~np.isnan(self.fill)) + self.slot_counts.sum())
+        return self.number_count + int(self.slot_counts.sum())
+
+    @property
+    def first_slots(self) -> np.ndarray:
+        """Where each categorical column starts in the one-hot layout."""
+        return self.number_count + np.cumsum(self.slot_counts) - self.slot_counts
+
+    def ordinal_matrix(self, numbers: pa.Array, ordinals: pa.Array) -> np.ndarray:
+        return self.ordinal_matrix_of(as_matrix(numbers, len(self.fill)), as_matrix(ordinals, len(self.slot_counts)))
+
+    def ordinal_matrix_of(self, numbers: np.ndarray, ordinals: np.ndarray) -> np.ndarray:
+        filled = np.where(np.isnan(numbers), self.fill, numbers)
+        return np.hstack([_kept(filled, ~np.isnan(self.fill)), _kept(ordinals, self.slot_counts > 0)])
+
+    def standardised(self, numbers: np.ndarray) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            values = numbers - self.mean
+            values /= self.deviation
+            # A column whose variance overflows cannot be scaled, and is read as constant.
+            fills = np.nan_to_num((self.fill - self.mean) / self.deviation, posinf=0, neginf=0)
+        np.copyto(values, fills, where=~np.isfinite(values))
+        return _kept(values, ~np.isnan(self.fill))
 
     def design(self, numbers: pa.Array, slots: pa.Array) -> Design:
-        # A column whose variance overflows cannot be scaled, and is read as constant.
-        values = np.nan_to_num((self._filled(numbers) - self.mean) / self.deviation, posinf=0, neginf=0)
-        values = values[:, ~np.isnan(self.fill)]
-        own = as_matrix(slots, len(self.slot_counts))
-        starts = values.shape[1] + np.cumsum(self.slot_counts) - self.slot_counts
-        return Design(values, np.where(own == UNSEEN, -1, starts + own)[:, self.slot_counts > 0], self.width)
+        return self.design_of(as_matrix(numbers, len(self.fill)), as_matrix(slots, len(self.slot_counts)))
+
+    def design_of(self, numbers: np.ndarray, slots: np.ndarray) -> Design:
+        placed = np.where(slots == UNSEEN, -1, self.first_slots + slots)
+        return Design(self.standardised(numbers), _kept(placed, self.slot_counts > 0), self.width)
 
     def vectors(self, layout: str) -> Column:
         """A column of sparse vectors: the numbers, then for each categorical column its slot or slots."""
@@ -154,7 +156,10 @@ class Packer:
         def pack(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             if layout == ONE_HOT:
                 return self.design(numbers, codes).to_vectors()
-            matrix = self.ordinal_matrix(numbers, codes)
-            return Design(matrix, np.zeros((len(matrix), 0), int), matrix.shape[1]).to_vectors()
+            return Design.dense(self.ordinal_matrix(numbers, codes)).to_vectors()
 
         return F.arrow_udf(pack, VectorUDT())(NUMBERS, SLOTS if layout == ONE_HOT else ORDINALS)
+
+
+def _kept(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return matrix if columns.all() else matrix.compress(columns, axis=1)

@@ -103,6 +103,18 @@ class Vocabulary:
                      ELSE {UNSEEN} END""",
         )
 
+    def categories(self) -> DataFrame:
+        """Per ``subset`` and category seen in it: ``key_no, key``, its own ``slot``, ``is_rare`` and ``is_mode``."""
+        codes = [[asdict(column) for column in own or [CategoryCodes()]] for own in self.codes]
+        entries = self.table.entries.selectExpr("*", f"explode(sequence(0, {len(codes) - 1})) AS subset")
+        fitted = f"{literal(codes)}[subset][key_no] AS fitted"
+        seen = entries.where("getbit(seen_in, subset) = 1").selectExpr("*", fitted)
+        slot = """CASE WHEN getbit(common_in, subset) = 1 THEN slot
+                       WHEN ordinal = fitted.mode_ordinal THEN fitted.mode_slot
+                       ELSE fitted.rare_slot END"""
+        facts = {"slot": slot, "is_rare": f"{slot} = fitted.rare_slot", "is_mode": "ordinal = fitted.mode_ordinal"}
+        return project(seen, ["subset", "key_no", "key"], facts)
+
     def _per_column(self, subset: int, code: str) -> str:
         if not self.codes[subset]:
             return array([], "bigint")

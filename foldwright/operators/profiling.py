@@ -25,12 +25,17 @@ NON_NEGATIVE_SHARE = Fraction("0.9")
 FILLED_FLAG_SHARE = Fraction("0.8")
 MAX_FLAG_SPELLINGS = 5
 MAX_NON_NEGATIVE_COLUMNS = 12
+# ``FEW_DISTINCT`` counts exactly up to this many values, in a set that stops growing there.
+FEW_VALUES = 32
+# Estimates are off by less than 1% as a rule, so one this far from a threshold lies on its right side.
+_DOUBTFUL_SHARE = 0.06
 
 
 class Measure(Enum):
     """The optional parts of a profile. A scan computes only those it is asked for."""
 
     DISTINCT = auto()
+    FEW_DISTINCT = auto()
     DISTINCT_ESTIMATE = auto()
     MEDIAN_ESTIMATE = auto()
     SIGNS = auto()
@@ -129,6 +134,20 @@ def profile_columns(table: DataFrame, columns: Sequence[str], *measures: Measure
     return profiles
 
 
+def profile_numbers(table: DataFrame, columns: Sequence[str], *measures: Measure) -> dict[str, ColumnProfile]:
+    """Profiles that tell whether a column has few values or is nearly unique, as a rule without shuffling values.
+
+    ``distinct`` is exact below ``FEW_VALUES`` and near the share that makes an identifier, and else an estimate.
+    """
+    profiles = profile_columns(table, columns, Measure.DISTINCT_ESTIMATE, *measures)
+    doubtful = [
+        name
+        for name, profile in profiles.items()
+        if profile.distinct >= FEW_VALUES and abs(profile.distinct / profile.non_null - UNIQUE_SHARE) < _DOUBTFUL_SHARE
+    ]
+    return profiles | profile_columns(table, doubtful, Measure.DISTINCT, *measures)
+
+
 def _aggregates(measure: Measure, data_type: str) -> dict[str, str]:
     """The profile fields that a measure fills for one data type, as aggregates over ``value``."""
     is_text = data_type == "string"
@@ -137,13 +156,17 @@ def _aggregates(measure: Measure, data_type: str) -> dict[str, str]:
         "mean_length": "avg(length(value))",
         "holds_null_category": f"bool_or(value = {literal(NULL_CATEGORY)})",
     }
+    hashed = "if(value IS NULL, NULL, xxhash64(value))"
+    few = f"theta_sketch_estimate(theta_sketch_agg({hashed}, {FEW_VALUES.bit_length() - 1}))"
     match measure:
         case Measure.DISTINCT:
             return {"distinct": "count(DISTINCT value)"} | (text_shape if is_text else {})
+        case Measure.FEW_DISTINCT:
+            return {"distinct": f"least({few}, {FEW_VALUES})"}
         case Measure.DISTINCT_ESTIMATE:
             # 2^14 registers give a standard error under 1%.
-            sketch = "hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14)"
-            estimate = f"least(hll_sketch_estimate({sketch}), count(value))"
+            many = f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, 14)), count(value))"
+            estimate = f"if({few} < {FEW_VALUES}, {few}, {many})"
             return {"distinct": estimate} | (text_shape if is_text else {})
         case Measure.MEDIAN_ESTIMATE if not is_text and data_type != "boolean":
             return {"median_estimate": "percentile_approx(double(value), 0.5, 1000)"}

@@ -12,8 +12,7 @@ from foldwright.operators.frames import aggregate, project, with_columns
 from foldwright.operators.lookup import LookupTable, found
 from foldwright.schema import ROW
 from foldwright.sources.csv_writer import SUBMISSION_FILE
-from foldwright.streaming.commits import CommitLog
-from foldwright.streaming.keyed_table import BUCKETS, KeyedTable
+from foldwright.streaming.updates import BATCH, Updates
 from foldwright.workspace import materialize
 
 _LEDGER_SCHEMA = "request_id bigint, context string, status string, reason string"
@@ -23,20 +22,21 @@ _FINISHED_SCHEMA = "context string, request_id bigint, submission_rows bigint, p
 class RequestDesk:
     """Keeps in ``folder`` a ledger of all requests, the finished contexts and their submissions.
 
-    The three are committed together per batch. Repeats are recognised from the ledger rather than
-    within a watermark, so a request may arrive arbitrarily late. ``max_bytes`` limits what one
-    request may unpack to.
+    Spark's state remembers every request id, without a watermark, so a request or its repeat may
+    arrive arbitrarily late. A batch sees only what earlier batches finished, so repeating it after
+    a failure gives the same answers. ``max_bytes`` limits what one request may unpack to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS, max_bytes: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_bytes: int | None = None) -> None:
+        self._folder = folder
         self._max_bytes = max_bytes
-        self._log = CommitLog(spark, folder)
-        self.ledger = KeyedTable(self._log, "requests", "request_id", _LEDGER_SCHEMA, buckets)
-        self.finished = KeyedTable(self._log, "finished_contexts", "context", _FINISHED_SCHEMA, buckets)
+        self.ledger = Updates(spark, f"{folder}/requests", "request_id", _LEDGER_SCHEMA)
+        self.finished = Updates(spark, f"{folder}/finished_contexts", "context", _FINISHED_SCHEMA)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that handles a stream with ``REQUEST_SCHEMA``."""
-        return self._log.writer(stream, self._handle)
+        writer = stream.dropDuplicates(["request_id"]).writeStream.foreachBatch(self._handle)
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoint")
 
     def contexts(self) -> DataFrame:
         """Per context: its number of requests, and the one that was answered, if any."""
@@ -45,10 +45,9 @@ class RequestDesk:
             "context", "request_count", "request_id IS NOT NULL AS answered", "request_id", "submission_rows"
         )
 
-    def _handle(self, batch: DataFrame, folder: str) -> None:
-        known = self.ledger.keys_among(batch)
-        new = materialize(requests.distinct_requests(batch).join(known, "request_id", "left_anti"))
-        marked = self._mark_finished(new)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        folder = self._folder
+        marked = self._mark_finished(materialize(requests.with_context(batch)), batch_id)
         unpacked = requests.unpack_requests(marked.where("NOT is_finished"), self._max_bytes)
         bundles = requests.request_bundles(unpacked)
         statuses = materialize(requests.triage(unpacked, bundles))
@@ -70,14 +69,15 @@ class RequestDesk:
         run_together(
             batch.sparkSession,
             lambda: write_submissions(answers, f"{folder}/submissions"),
-            lambda: self.finished.upsert(finished, folder),
-            lambda: self.ledger.upsert(statuses.unionByName(skipped), folder),
+            lambda: self.finished.write(finished, batch_id),
+            lambda: self.ledger.write(statuses.unionByName(skipped), batch_id),
         )
 
-    def _mark_finished(self, new: DataFrame) -> DataFrame:
+    def _mark_finished(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Add ``is_finished``, so that requests of closed contexts are not even unpacked."""
         contexts = new.select("context").distinct()
-        closed = self.finished.keys_among(new).join(contexts, "context", "left_semi").distinct()
+        earlier = self.finished.history().where(f"{BATCH} < {batch_id}").select("context")
+        closed = earlier.join(contexts, "context", "left_semi").distinct()
         table = LookupTable.of(closed.selectExpr("0 AS key_no", "context AS key", "true AS closed"))
         attached = table.attach(with_columns(new, {ROW: "request_id"}), ["context"])
         return project(attached, new.columns, {"is_finished": f"{found(0, 'closed')} IS NOT NULL"})

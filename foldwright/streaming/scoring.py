@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwright.models.experiment import Predictor
+from foldwright.schema import row_key
 from foldwright.sources.artifacts import has_artifact, load_artifact, save_artifact
 
 
@@ -18,16 +19,28 @@ class StreamScorer:
     def __init__(self, spark: SparkSession, folder: str, fit: Callable[[], Predictor]) -> None:
         self._spark = spark
         self._folder = folder
+        self._predictions = f"{folder}/predictions"
         if not has_artifact(spark, f"{folder}/model"):
             save_artifact(spark, fit(), f"{folder}/model")
         self._predictor: Predictor = load_artifact(spark, f"{folder}/model")
 
     def follow(self, stream: DataFrame, output: str, *carried: str) -> DataStreamWriter:
-        """A writer that appends each row's score. Spark's file sink makes that exactly-once."""
-        scored = self._predictor.transform(stream, output, *carried)
-        return scored.writeStream.format("parquet").options(
-            path=f"{self._folder}/predictions", checkpointLocation=f"{self._folder}/checkpoint"
-        )
+        """A writer that appends each row's score. Spark's file sink makes that exactly-once.
+
+        A forest too large to broadcast regroups the rows, which a stream allows only batch by batch.
+        """
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self._predictor.transform(batch, output, *carried).write.parquet(self._predictions, mode="append")
+
+        if self._predictor.regroups_rows:
+            writer = stream.writeStream.foreachBatch(append)
+        else:
+            scored = self._predictor.transform(stream, output, *carried)
+            writer = scored.writeStream.format("parquet").option("path", self._predictions)
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/predictions")
+        """A score per row. Outside the file sink, a repeated batch leaves copies, which collapse here."""
+        predictions = self._spark.read.parquet(self._predictions)
+        return predictions.dropDuplicates(row_key(predictions)) if self._predictor.regroups_rows else predictions

@@ -14,8 +14,8 @@ from foldwright.functions.sql import quote
 from foldwright.functions.text import category
 from foldwright.operators.frames import aggregate, project, with_columns
 from foldwright.schema import LABEL
-from foldwright.streaming.commits import CommitLog
-from foldwright.streaming.keyed_table import BUCKETS, KeyedTable
+from foldwright.sources.artifacts import has_artifact, load_artifact, save_artifact
+from foldwright.streaming.updates import Updates
 
 
 class EncodingStatistics:
@@ -23,17 +23,17 @@ class EncodingStatistics:
 
     _SCHEMA = "category string, row_count bigint, label_sum bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, column: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
         self._column = column
-        self._log = CommitLog(spark, folder)
-        self._counts = KeyedTable(self._log, "counts", "category", self._SCHEMA, buckets)
+        self._checkpoint = f"{folder}/checkpoint"
+        self._counts = Updates(spark, f"{folder}/counts", "category", self._SCHEMA)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that adds the stream's rows that have a ``_label``."""
         key = f"{category(quote(self._column))} AS category"
         measures = {"row_count": "count(*)", "label_sum": f"sum({LABEL})"}
         counts = aggregate(stream.where(f"{LABEL} IS NOT NULL"), [key], measures)
-        return self._log.writer(counts, self._counts.upsert).outputMode("update")
+        return self._counts.writer(counts, self._checkpoint)
 
     def read(self) -> DataFrame:
         """The counts and ``encoded`` value per category, smoothed toward the current overall mean."""
@@ -51,27 +51,29 @@ class GroupStatistics:
     _SCHEMA = "groupkey string, group_size bigint, value_count bigint, total double, high double, low double"
     _COMBINE = {"group_size": "sum", "value_count": "sum", "total": "sum", "high": "max", "low": "min"}
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, column: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: str, column: str) -> None:
+        self._spark = spark
         self._key = key
         self._column = column
-        self._log = CommitLog(spark, folder)
-        self._start = CommitLog(spark, f"{folder}/start")
-        self._groups = KeyedTable(self._log, "groups", "groupkey", self._SCHEMA, buckets)
+        self._checkpoint = f"{folder}/checkpoint"
+        self._start = f"{folder}/start"
+        self._groups = Updates(spark, f"{folder}/groups", "groupkey", self._SCHEMA)
 
     def start_from(self, table: DataFrame) -> None:
         """Store the statistics of existing rows, which those of the stream add to. Later calls do nothing."""
-        self._start.commit(0, self._sums(table).write.parquet)
+        if not has_artifact(self._spark, self._start):
+            save_artifact(self._spark, self._sums(table), self._start)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that updates known groups and inserts new ones."""
-        return self._log.writer(self._sums(stream), self._groups.upsert).outputMode("update")
+        return self._groups.writer(self._sums(stream), self._checkpoint)
 
     def read(self) -> DataFrame:
         statistics = {"mean": "try_divide(total, value_count)", "max": "high", "min": "low"}
         named = {f"{self._column}_{name}": sql for name, sql in statistics.items()}
         sums = self._groups.read()
-        if (start := self._start.latest()) is not None:
-            both = sums.unionByName(self._log.spark.read.schema(self._SCHEMA).parquet(start))
+        if has_artifact(self._spark, self._start):
+            both = sums.unionByName(load_artifact(self._spark, self._start))
             sums = aggregate(both, ["groupkey"], {name: f"{merge}({name})" for name, merge in self._COMBINE.items()})
         return project(sums, ["groupkey", "group_size"], named)
 

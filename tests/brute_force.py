@@ -58,22 +58,44 @@ def is_id(name, values):
 
 def one_hot_design(fitted, rows, inputs):
     """An intercept, standardised numbers and indicators for ``rows``, with statistics of ``fitted``."""
-    columns = [[1.0] * len(rows)]
+    return np.array(list(one_hot_terms(fitted, rows, inputs).values()), dtype=float).T
+
+
+def one_hot_terms(fitted, rows, inputs):
+    """The columns of ``one_hot_design`` by kind, column name and category."""
+    columns = {("intercept", "", ""): [1.0] * len(rows)}
     for name in inputs.numbers:
         known = present(finite(row[name]) for row in fitted)
         if known:
             fill = statistics.median(known)
             filled = known + [fill] * (len(fitted) - len(known))
             mean, deviation = np.mean(filled), np.std(filled) if len(set(filled)) > 1 else 1
-            columns.append([((fill if finite(row[name]) is None else row[name]) - mean) / deviation for row in rows])
+            values = [fill if finite(row[name]) is None else row[name] for row in rows]
+            columns["number", name, ""] = [(value - mean) / deviation for value in values]
     for name in inputs.categories:
         seen = Counter(present(row[name] for row in fitted))
         if seen:
             mode = min(seen, key=lambda value: (-seen[value], value))
             seen[mode] += len(fitted) - seen.total()
             values = [mode if row[name] is None else row[name] for row in rows]
-            columns += [[value == common for value in values] for common in seen if seen[common] >= 3]
-            columns.append([0 < seen[value] < 3 for value in values])
+            for common in sorted(value for value in seen if seen[value] >= 3):
+                columns["category", name, common] = [value == common for value in values]
+            if min(seen.values()) < 3:
+                columns["rare", name, ""] = [0 < seen[value] < 3 for value in values]
+    return columns
+
+
+def ordinal_design(fitted, rows, inputs):
+    """Filled numbers and each category's place in the sorted values of ``fitted``, or -1."""
+    columns = []
+    for name in inputs.numbers:
+        fill = statistics.median(present(finite(row[name]) for row in fitted))
+        columns.append([fill if finite(row[name]) is None else row[name] for row in rows])
+    for name in inputs.categories:
+        seen = Counter(present(row[name] for row in fitted))
+        places = {value: place for place, value in enumerate(sorted(seen))}
+        places[None] = places[min(seen, key=lambda value: (-seen[value], value))]
+        columns.append([places.get(row[name], -1) for row in rows])
     return np.array(columns, dtype=float).T
 
 

@@ -5,15 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import SparkSession
 
-from foldwright.jobs.sizes import SIZES_VARIABLE
-from foldwright.models.mllib import Logistic
+from foldwright.models.linear import Logistic
 from foldwright.session import build_session
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
-os.environ[SIZES_VARIABLE] = "trees=20,forest_depth=8,extra_depth=14,rounds=20,boost_depth=3"
-
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "3g",

@@ -11,6 +11,7 @@ from foldwright import Dataset, ModelSizes, Settings, SizeGate, auto_predict
 from foldwright.__main__ import main
 from foldwright.errors import DatasetError, InvalidSubmission
 from foldwright.jobs import prediction
+from foldwright.jobs.sizes import STANDARD_RUN
 from foldwright.jobs.tables import BOOKING, TICKET
 from foldwright.models.experiment import Experiment
 from foldwright.models.preprocessing import Inputs
@@ -71,10 +72,13 @@ def test_fast_mode_tries_all_its_recipes(spark, odd_dir, tmp_path):
 
 @pytest.mark.usefixtures("hasty_solvers")
 def test_a_failed_recipe_gives_way_and_a_spent_budget_skips_the_rest(spark, tiny_dir, tmp_path, monkeypatch):
-    def fail(*arguments, **options):
-        raise RuntimeError("made-up failure")
+    def fail_if_lean(store, expensive, encoded_columns):
+        if not expensive:
+            raise RuntimeError("made-up failure")
+        return inputs(store, expensive, encoded_columns)
 
-    monkeypatch.setattr(search.Gathered, "without", fail)
+    inputs = search.FeatureStore.inputs
+    monkeypatch.setattr(search.FeatureStore, "inputs", fail_if_lean)
     rows = sorted(prediction.auto_predict_binary(spark, tiny_dir, str(tmp_path), QUICK).collect())
 
     report = json.loads((tmp_path / "report.json").read_text())
@@ -85,6 +89,16 @@ def test_a_failed_recipe_gives_way_and_a_spent_budget_skips_the_rest(spark, tiny
     assert np.mean([row.cancelled == str(test["risk_a"] >= 0.5) for row, test in zip(rows, tests)]) > 0.7
 
 
+def test_the_standard_run_converges_in_every_recipe_and_agrees_with_the_first_bureau(spark, data_dir, tmp_path):
+    unhurried = replace(STANDARD_RUN, time_budget=1e6)
+    rows = sorted(prediction.auto_predict_binary(spark, data_dir, str(tmp_path), unhurried).collect())
+    recipes = json.loads((tmp_path / "report.json").read_text())["recipes"]
+    assert [(recipe["status"], len(recipe["candidates"])) for recipe in recipes] == [("done", 7)] * 3
+    assert {(one["error"], one["warning"]) for recipe in recipes for one in recipe["candidates"]} == {(None, None)}
+    tests = read_rows(data_dir, "booking_test")
+    assert np.mean([row.cancelled == str(test["risk_a"] >= 0.5) for row, test in zip(rows, tests)]) > 0.7
+
+
 @pytest.mark.usefixtures("hasty_solvers")
 def test_tickets_are_routed_to_their_products_queue(spark, data_dir):
     queues = defaultdict(Counter)

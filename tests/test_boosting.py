@@ -1,35 +1,74 @@
+import json
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from foldwright import EarlyStopping, ModelSizes, Settings
+from foldwright.jobs import models
+from foldwright.jobs.tables import BOOKING
 from foldwright.models import boosting, fitting
+from foldwright.models.binning import Binning, merge_sketches, sketches_of
 from foldwright.models.boosting import Boosting
+from foldwright.models.catalog import standard_candidates
 from foldwright.models.experiment import Experiment
 from foldwright.models.preprocessing import Inputs
-from foldwright.models.trees import Binning, Sapling, TreeShape, histograms
-from foldwright.operators.vector_sums import sum_by_key
+from foldwright.models.trees import Sapling, TreeShape, histograms
+from foldwright.operators.blocks import Blocks
 from foldwright.schema import FOLD, LABEL, SPLIT
-from tests.support import in_order, table
+from tests.brute_force import ordinal_design
+from tests.support import in_order, read_rows, table
+from tests.test_models import bookings
+
 
+def exhaustive_tree(inputs, gradient, hessian, fitted, shape):
+    """Leaf values for all rows, from trying every cut of every leaf on the ``fitted`` ones before each split."""
 
-def exhaustive_tree(inputs, gradient, hessian, fitted, shape, depth=0):
-    """Leaf values for all rows, from trying every cut on the ``fitted`` ones."""
+    def step(rows):
+        return -gradient[rows & fitted].sum() / (hessian[rows & fitted].sum() + shape.leaf_penalty)
 
     def merit(rows):
-        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + shape.leaf_penalty)
+        return -step(rows) * gradient[rows & fitted].sum()
+
+    def leaf(rows, depth):
+        halves = [(rows & (values <= cut), rows & (values > cut)) for values in inputs.T for cut in np.unique(values)]
+        options = [
+            (merit(left) + merit(right) - merit(rows), left, right)
+            for left, right in halves
+            if depth < shape.max_depth and min((fitted & left).sum(), (fitted & right).sum()) >= shape.min_leaf_rows
+        ]
+        return *max(options, key=lambda option: option[0], default=(0, None, None)), rows, depth
+
+    leaves = [leaf(np.ones(len(inputs), bool), 0)]
+    while len(leaves) < shape.max_leaves and leaves[-1][0] > 1e-9:
+        _, left, right, _, depth = leaves.pop()
+        leaves = sorted([*leaves, leaf(left, depth + 1), leaf(right, depth + 1)], key=lambda one: one[0])
+    return sum(rows * step(rows) for *_, rows, _ in leaves)
+
+
+def grown(columns, gradient, shape):
+    """A tree for squared error, and the number of scans it took."""
+    binning = Binning.of(sketches_of(columns), 255)
+    binned, sapling, scans = binning.apply(columns), Sapling(shape, 1.0, binning.bin_counts), 0
+    while nodes := sapling.nodes:
+        places, scans = sapling.tree.places(binned, nodes), scans + 1
+        sapling.grow(histograms(binned, binning.bin_counts, places, len(nodes), gradient, np.ones(len(gradient))))
+    assert (sapling.tree.unbinned(binning).predict(columns) == sapling.tree.predict(binned)).all()
+    return sapling.tree.unbinned(binning), scans
+
 
-    sides = [values <= cut for values in inputs.T for cut in np.unique(values)]
-    allowed = [left for left in sides if min((fitted & left).sum(), (fitted & ~left).sum()) >= shape.min_leaf_rows]
-    gains = [merit(fitted & left) + merit(fitted & ~left) - merit(fitted) for left in allowed]
-    if depth == shape.max_depth or max(gains, default=0) <= 0:
-        return np.full(len(inputs), -gradient[fitted].sum() / (hessian[fitted].sum() + shape.leaf_penalty))
-    left = allowed[np.argmax(gains)]
-    return np.where(
-        left, *(exhaustive_tree(inputs, gradient, hessian, fitted & side, shape, depth + 1) for side in (left, ~left))
-    )
+def planted(spark, class_count):
+    rng = np.random.default_rng(class_count)
+    inputs = rng.integers(0, 8, (900, 3)).astype(float)
+    signal = inputs[:, 0] * (inputs[:, 1] > 3) + inputs[:, 2] / 2 + rng.normal(0, 2, 900)
+    labels = np.digitize(signal, [2.5, 5][: class_count - 1]).astype(float) if class_count else signal
+    folds = np.arange(900) % 2
+    schema = f"a double, b double, c double, {LABEL} double, {FOLD} int, {SPLIT} string"
+    return table(spark, schema, zip(*inputs.T, labels, folds, ["train"] * 900)), inputs, labels, folds
 
 
 def exhaustive_boosting(inputs, labels, fitted, class_count, learner):
-    sizes = np.log(np.bincount(labels[fitted].astype(int)) + 0.5) if class_count else None
+    sizes = np.log(np.bincount(labels[fitted].astype(int))) if class_count else None
     base, truth, link = {
         0: lambda: ([labels[fitted].mean()], labels[None], lambda m: m),
         2: lambda: ([sizes[1] - sizes[0]], labels[None], lambda m: 1 / (1 + np.exp(-m))),
@@ -48,14 +87,9 @@ def exhaustive_boosting(inputs, labels, fitted, class_count, learner):
 def test_shared_scans_give_the_models_of_an_exhaustive_search(spark, monkeypatch, class_count):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 4000)
-    rng = np.random.default_rng(class_count)
-    inputs = rng.integers(0, 8, (900, 3)).astype(float)
-    signal = inputs[:, 0] * (inputs[:, 1] > 3) + inputs[:, 2] / 2 + rng.normal(0, 2, 900)
-    labels = np.digitize(signal, [2.5, 5][: class_count - 1]).astype(float) if class_count else signal
-    folds = np.arange(900) % 2
-    schema = f"a double, b double, c double, {LABEL} double, {FOLD} int, {SPLIT} string"
-    rows = table(spark, schema, zip(*inputs.T, labels, folds, ["train"] * 900))
+    rows, inputs, labels, folds = planted(spark, class_count)
     learners = [Boosting("deep", 0.3, 3, TreeShape(3, leaf_penalty=2.0)), Boosting("shallow", 0.1, 4, TreeShape(1))]
+    learners.append(Boosting("leafy", 0.2, 3, TreeShape(30, max_leaves=6)))
 
     scores = Experiment(Inputs("abc", []).gather(rows), class_count, [2]).out_of_fold(learners, 2)
 
@@ -72,29 +106,119 @@ def test_losing_the_cached_rows_between_scans_changes_nothing(spark, monkeypatch
     learners = [Boosting("estimate", 0.5, 3, TreeShape(2))]
     undisturbed = in_order(experiment.refit(learners).table, "estimate")
 
-    def scan_after_loss(*arguments):
+    def scan_after_loss(*arguments, **options):
         spark.catalog.clearCache()
-        return sum_by_key(*arguments)
+        return summarise(*arguments, **options)
 
-    monkeypatch.setattr(boosting, "sum_by_key", scan_after_loss)
+    summarise = Blocks.summarise
+    monkeypatch.setattr(Blocks, "summarise", scan_after_loss)
     assert in_order(experiment.refit(learners).table, "estimate") == undisturbed
 
 
 def test_a_tree_stops_at_its_leaf_limit():
     rng = np.random.default_rng(0)
     columns = np.vstack([np.zeros(5000), rng.normal(size=(3, 5000))])
-    binning = Binning.of(np.sort(columns)[:, 5::10], 64)
-    binned = binning.apply(columns)
-    sapling = Sapling(TreeShape(max_depth=30, max_leaves=31, min_leaf_rows=20), 1.0, binning.bin_counts)
-    while sapling.nodes:
-        sapling.grow(
-            histograms(binned, binning.bin_counts, sapling.tree, sapling.nodes, columns.sum(axis=0), np.ones(5000))
-        )
-
-    _, leaf_sizes = np.unique(sapling.tree.leaves(binned), return_counts=True)
+    tree, scans = grown(columns, columns.sum(axis=0), TreeShape(max_depth=30, max_leaves=31, min_leaf_rows=20))
+    _, leaf_sizes = np.unique(tree.leaves(columns), return_counts=True)
     assert len(leaf_sizes) == 31
     assert leaf_sizes.min() >= 20
-    assert (sapling.tree.unbinned(binning).predict(columns) == sapling.tree.predict(binned)).all()
+    assert scans <= 1 + max(len(path) for path, *_ in tree.nodes()) < 10
+
+
+@pytest.mark.parametrize(("max_depth", "max_leaves"), [(30, 12), (8, 31), (30, 31)])
+def test_the_leaves_go_to_one_deep_valuable_branch(max_depth, max_leaves):
+    rng = np.random.default_rng(max_leaves)
+    columns = np.vstack([rng.random((11, 4000)) < 0.85, rng.integers(0, 9, (2, 4000))]).astype(float)
+    gradient = columns[:11].cumprod(axis=0).sum(axis=0) ** 2 + rng.normal(size=4000)
+    shape = TreeShape(max_depth, max_leaves, min_leaf_rows=5, leaf_penalty=0.05)
+    tree, scans = grown(columns, gradient, shape)
+    expected = exhaustive_tree(columns.T, gradient, np.ones(4000), np.ones(4000, bool), shape)
+    assert tree.predict(columns) == pytest.approx(expected)
+    assert 8 <= (depth := max(len(path) for path, *_ in tree.nodes())) <= max_depth
+    assert scans <= depth + 1
+
+
+def test_bins_offer_every_cut_of_few_values_and_quantiles_of_many():
+    rng = np.random.default_rng(0)
+    rare = np.append(np.zeros(200_000 - 254), 1 + np.arange(254))
+    columns = np.vstack([rare, np.sort(rng.lognormal(0, 3, 200_000)), np.ones(200_000)])
+    merged, *others = (sketches_of(part) for part in np.split(columns, 40, axis=1))
+    for sketches in others:
+        merged = merge_sketches(merged, sketches)
+    binning = Binning.of(merged, 255)
+    assert (binning.inputs, binning.edges[0].tolist()) == ([0, 1], (np.arange(254) + 0.5).tolist())
+    assert np.searchsorted(columns[1], binning.edges[1]) / 200_000 == pytest.approx(np.arange(1, 255) / 255, abs=0.002)
+
+
+def test_the_listed_booking_nodes_follow_from_their_rows(spark, tiny_dir, tmp_path):
+    nodes = sorted(models.hist_boost_nodes(spark, tiny_dir, str(tmp_path), ModelSizes(rounds=3)).collect())
+    fitted = [row for row in bookings(tiny_dir) if row["row_no"] % 7]
+    matrix = ordinal_design(fitted, fitted + read_rows(tiny_dir, "booking_test"), BOOKING.inputs)
+    labels = np.array([row["label"] for row in fitted])
+    scores = np.full(len(matrix), np.log(labels.mean() / (1 - labels.mean())))
+    for node in nodes:
+        if not node.node_path:
+            reach, shares = {"": np.ones(len(matrix), bool)}, 1 / (1 + np.exp(-scores[: len(labels)]))
+        rows = reach[node.node_path]
+        own = rows[: len(labels)]
+        value = -0.06 * (shares - labels)[own].sum() / ((shares * (1 - shares))[own].sum() + 0.05)
+        assert (node.row_count, node.node_value) == (own.sum(), pytest.approx(value, abs=1e-9))
+        if node.slot is None:
+            scores[rows] += value
+        else:
+            goes_left = matrix[:, node.slot] <= node.threshold
+            reach |= {node.node_path + "L": rows & goes_left, node.node_path + "R": rows & ~goes_left}
+    written = sorted(spark.read.parquet(f"{tmp_path}/probabilities").collect())
+    assert [row.probability for row in written] == pytest.approx(1 / (1 + np.exp(-scores[len(labels) :])))
+    assert {node.split_no for node in nodes if not node.node_path} == {1}
+
+
+@pytest.mark.parametrize("class_count", [0, 2, 3])
+def test_early_stopping_fits_nine_tenths_and_ends_by_the_loss_of_the_rest(spark, monkeypatch, class_count):
+    chosen, choose = [], boosting.choose_validation
+    monkeypatch.setattr(boosting, "choose_validation", lambda sets: chosen.extend(choose(sets)) or chosen)
+    rows, inputs, labels, _ = planted(spark, class_count)
+    learner = Boosting("stopped", 0.6, 100, TreeShape(2), stopping=EarlyStopping(above_rows=899, patience=3))
+    too_small = replace(learner, name="too_small", rounds=2, stopping=EarlyStopping(above_rows=900))
+    cut_short = replace(learner, name="cut_short", rounds=2)
+    experiment = Experiment(Inputs("abc", []).gather(rows), class_count, for_new_rows=True)
+    predictor = experiment.predictor(learner, too_small, cut_short)
+    model, unstopped, short = predictor.models.values()
+
+    set_aside, strata = chosen[0].holds({"keys": 3 * np.arange(900), "labels": labels}), labels * (class_count > 0)
+    assert all(set_aside[strata == one].sum() == (strata == one).sum() // 10 for one in np.unique(strata))
+    assert (model.curve.fitted_rows, model.curve.validation_rows) == ((~set_aside).sum(), set_aside.sum())
+    expected = exhaustive_boosting(inputs, labels, ~set_aside, class_count, replace(learner, rounds=len(model.rounds)))
+    assert np.array(in_order(predictor.transform(rows, "output"), "output")) == pytest.approx(expected)
+
+    if class_count:
+        shares = expected if class_count > 2 else np.column_stack([1 - expected, expected])
+        losses = -np.log(shares[np.arange(900), labels.astype(int)])
+    else:
+        losses = (expected - labels) ** 2 / 2
+    curve = model.curve.validation_losses
+    assert model.curve.fitted_losses[-1] == pytest.approx(losses[~set_aside].mean())
+    assert curve[-1] == pytest.approx(losses[set_aside].mean())
+    stalled = [last for last in range(3, len(curve)) if min(curve[last - 2 : last + 1]) >= curve[last - 3] - 1e-7]
+    assert stalled == [len(model.rounds)] == [len(curve) - 1]
+    assert (unstopped.curve, len(short.rounds), short.curve.validation_losses) == (None, 2, curve[:3])
+
+
+def test_ticket_boosting_stops_long_before_its_limit(spark, tiny_dir, tmp_path):
+    curve = sorted(models.hist_boost_early_stop(spark, tiny_dir, str(tmp_path)).collect())
+    queues = [row["queue_no"] for row in read_rows(tiny_dir, "ticket_train") if row["queue_no"] is not None]
+    sizes = np.unique(queues, return_counts=True)[1]
+    shares = (sizes - sizes // 10) / curve[0].fitted_rows
+    assert curve[0].validation_rows == sum(sizes // 10)
+    assert curve[0].fitted_loss == pytest.approx(-shares @ np.log(shares))
+    assert 10 <= json.loads((tmp_path / "report.json").read_text())["rounds_used"] == len(curve) - 1 < 320
+    assert spark.read.parquet(f"{tmp_path}/predictions").dropna().count() == len(read_rows(tiny_dir, "ticket_test"))
+
+
+def test_a_search_stops_only_its_histogram_boosters_early_and_only_if_asked():
+    for stopping, expected in (None, []), (EarlyStopping(), ["hist_boost_binary", "hist_boost_binary_alt"]):
+        learners = map(Settings(early_stopping=stopping).sized, standard_candidates("binary", True))
+        assert [learner.name for learner in learners if getattr(learner, "stopping", None)] == expected
 
 
 def test_one_failing_learner_and_fold_leaves_the_other_fits(spark, monkeypatch):
@@ -114,12 +238,3 @@ def test_one_failing_learner_and_fold_leaves_the_other_fits(spark, monkeypatch):
     assert list(scores.errors) == ["fragile"]
     assert None not in in_order(scores.table, "sound")
     assert [int(score is not None) for score in in_order(scores.table, "fragile")] == folds
-
-
-def test_sums_of_many_partitions_are_merged_on_the_executors(spark):
-    def by_parity(batch):
-        values = batch["id"].to_numpy()
-        return [(parity, np.array([values[values % 2 == parity].sum()])) for parity in (0, 1)]
-
-    sums = sum_by_key(spark.range(1000, numPartitions=40), by_parity)
-    assert [*sums[0], *sums[1]] == pytest.approx([249_500, 250_000], rel=1e-12)

@@ -12,7 +12,7 @@ from foldwright.models import ensembles
 from foldwright.models.catalog import MEDIUM_TABLE, fast_candidates, safe_candidates, standard_candidates
 from foldwright.models.experiment import Experiment
 from foldwright.models.leaderboard import cross_validate
-from foldwright.models.mllib import Logistic
+from foldwright.models.linear import Logistic
 from foldwright.models.preprocessing import Inputs
 from foldwright.schema import FOLD, LABEL, SPLIT
 from tests.support import in_order, table
@@ -28,10 +28,10 @@ class Fragile(Logistic):
 
     breaks_at: int = 0
 
-    def fit(self, matrix, labels):
-        if labels.row_count >= self.breaks_at:
+    def objective(self, training):
+        if training.labels.row_count >= self.breaks_at:
             raise MemoryError("made-up failure")
-        return super().fit(matrix, labels)
+        return super().objective(training)
 
 
 SOUND = Logistic("sound", 1.0, 10)

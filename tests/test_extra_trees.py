@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from foldwright.jobs import models
-from foldwright.models import extra_trees, leaf_values
+from foldwright.models import forests, leaf_values
 from foldwright.models.experiment import Experiment
 from foldwright.models.extra_trees import ExtraTrees
 from foldwright.models.preprocessing import Inputs
@@ -61,8 +61,9 @@ def test_the_trees_are_the_same_when_no_task_can_hold_the_rows(spark, monkeypatc
         return grown.selectExpr("tree_no", "node_path", "slot", "threshold", "sums[0]", "sums[1]").collect()
 
     in_single_tasks = nodes()
-    monkeypatch.setattr(extra_trees, "TASK_CELLS", 4 * 100)
-    monkeypatch.setattr(extra_trees, "AGGREGATE_CELLS", 100)
+    monkeypatch.setattr(forests, "TASK_CELLS", 4 * 100)
+    monkeypatch.setattr(forests, "AGGREGATE_CELLS", 100)
+    monkeypatch.setattr(forests, "WAVE_COPIES", 1)
     assert_same_rows(nodes(), in_single_tasks)
 
 
@@ -78,7 +79,7 @@ def test_a_large_model_predicts_the_same_without_gathering_its_nodes(spark, monk
         return gathered[-1]
 
     monkeypatch.setattr(type(rows), "toArrow", recorded)
-    monkeypatch.setattr(extra_trees, "NODE_CELLS", 1000)
+    monkeypatch.setattr(forests, "NODE_CELLS", 1000)
     monkeypatch.setattr(leaf_values, "PART_CELLS", 100)
     assert in_order(predictor.transform(rows, "output"), "output") == expected
     assert 3 < max(map(len, gathered)) < predictor.models["trees"].nodes.count() / 5

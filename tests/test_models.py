@@ -7,7 +7,7 @@ import pytest
 
 from foldwright.jobs import models, scoring, streams
 from foldwright.jobs.tables import BOOKING, LISTING, RISK_SCORES, TICKET
-from foldwright.models import mllib
+from foldwright.models import linear_solver
 from foldwright.operators.folds import assign_folds
 from foldwright.operators.frames import local_table
 from foldwright.schema import FOLD, LABEL, ROW
@@ -55,9 +55,9 @@ def test_multinomial_regression_reaches_the_minimum(spark, data_dir):
     assert [row.queue_no for row in rows if row.is_predicted] == [queues[code] for code in expected.argmax(axis=1)]
 
 
-@pytest.mark.parametrize("direct_width", [mllib.MAX_NORMAL_EQUATION_WIDTH, 0])
-def test_ridge_regression_reaches_the_minimum_with_both_solvers(spark, odd_dir, monkeypatch, direct_width):
-    monkeypatch.setattr(mllib, "MAX_NORMAL_EQUATION_WIDTH", direct_width)
+@pytest.mark.parametrize("head_cells", [linear_solver.HEAD_CELLS, 16])
+def test_ridge_regression_reaches_the_minimum_however_small_its_head(spark, odd_dir, monkeypatch, head_cells):
+    monkeypatch.setattr(linear_solver, "HEAD_CELLS", head_cells)
     expected = brute_force.ridge(*designs(listings(odd_dir), read_rows(odd_dir, "listing_test"), LISTING))
     rows = sorted(models.ridge_regression(spark, odd_dir).collect())
     assert [row.prediction for row in rows] == pytest.approx(expected, rel=1e-6)

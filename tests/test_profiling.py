@@ -1,11 +1,13 @@
 import datetime
+import re
 from decimal import Decimal
 
 import pytest
 
 from foldwright.errors import DatasetError
+from foldwright.operators import profiling
 from foldwright.operators.cleaning import plain_types, stack_train_test
-from foldwright.operators.profiling import Measure, is_id_name, profile_columns
+from foldwright.operators.profiling import FEW_VALUES, Measure, is_id_name, profile_columns, profile_numbers
 from foldwright.operators.roles import Roles, infer_roles, infer_task
 from foldwright.operators.sampling import sample_text
 from foldwright.schema import ROW
@@ -65,6 +67,43 @@ def test_numbers_are_distinct_by_exact_value(spark):
     assert (whole.distinct, real.distinct, real.non_null) == (2, 1, 2)
 
 
+@pytest.mark.parametrize("value", ["id % {}", "string(id % {})", "if(id % 97 = 0, NULL, (id % {} - 1) * -0.5D)"])
+def test_few_values_are_counted_exactly_on_both_sides_of_each_threshold(spark, value):
+    counts = [1, 9, 10, 20, 21, 31, 32, 33, 65, 20_000]
+    rows = spark.range(20_000, numPartitions=7).selectExpr(*(f"{value.format(n)} AS c{n}" for n in counts))
+    profiles = profile_columns(rows, rows.columns, Measure.FEW_DISTINCT)
+    assert [profile.distinct for profile in profiles.values()] == [min(count, FEW_VALUES) for count in counts]
+
+
+def test_counting_few_values_shuffles_no_more_for_many(spark, monkeypatch):
+    shuffled, collect = [], type(spark.range(0)).collect
+
+    def recorded(frame):
+        rows = collect(frame)
+        explained = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        shuffled.extend(re.findall(r"ShuffleQueryStage.*sizeInBytes=[\d.]+ (\w+), rowCount=([^)]+)", explained))
+        return rows
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", recorded)
+    for count in 10_000, 1_000_000:
+        profile_columns(spark.range(count, numPartitions=2), ["id"], Measure.FEW_DISTINCT)
+    assert shuffled == [("B", "2")] * 2
+
+
+def test_only_numbers_close_to_being_identifiers_are_counted_in_full(spark, monkeypatch):
+    counted = []
+
+    def recorded(table, columns, *measures):
+        counted.extend(columns if Measure.DISTINCT in measures else [])
+        return profile_columns(table, columns, *measures)
+
+    monkeypatch.setattr(profiling, "profile_columns", recorded)
+    rows = spark.range(100_000).selectExpr(*(f"id % {n} AS c{n}" for n in (9, 50_000, 89_999, 90_000, 100_000)))
+    profiles = profile_numbers(rows, rows.columns)
+    assert [profile.is_id for profile in profiles.values()] == [False, False, False, True, True]
+    assert (counted, profiles["c9"].distinct) == (["c89999", "c90000"], 9)
+
+
 def test_an_empty_table_has_empty_profiles(spark):
     profile = profile_columns(column(spark, "string", []), ["x"], *set(Measure) - {Measure.DISTINCT_ESTIMATE})["x"]
     assert not (profile.rows or profile.is_id or profile.is_flag)

@@ -1,7 +1,6 @@
 """Streams are stopped, fed and restarted, and must end as if they had seen everything once."""
 
 import datetime
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foldwright.jobs import streams, streams_sql
+from foldwright.models import forests
+from foldwright.models.extra_trees import ExtraTrees
 from foldwright.operators.frames import local_table
-from foldwright.sources.files import Files
 from foldwright.streaming.answering import RequestDesk
-from foldwright.streaming.commits import CommitLog
-from foldwright.streaming.keyed_table import KeyedTable
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from foldwright.streaming.files import catch_up
+from foldwright.streaming.scoring import StreamScorer
+from foldwright.streaming.updates import Updates
+from tests.support import NO_BROADCAST, assert_matches_sql, in_order, settings
+from tests.test_extra_trees import fitted, planted
 from tests.uploads import GOOD_BUNDLE, GOOD_SUBMISSION, pack
 
 
@@ -25,18 +27,18 @@ def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def crash_at_commit(monkeypatch, *, committed: bool) -> None:
-    """Fail once a batch's tables are written: just before its marker, or just after."""
-    write_text = Files.write_text
+def crash_at_write(monkeypatch, *, written: bool) -> None:
+    """Fail before Spark has noted a batch as done: just before its rows are written, or just after."""
+    write = Updates.write
 
-    def failing(files, path, text):
-        is_marker = "/commits/" in path
-        if committed or not is_marker:
-            write_text(files, path, text)
-        if is_marker:
-            raise OSError("made-up outage")
+    def failing(table, rows, batch_id):
+        if written:
+            write(table, rows, batch_id)
+        else:
+            rows.count()
+        raise OSError("made-up outage")
 
-    monkeypatch.setattr(Files, "write_text", failing)
+    monkeypatch.setattr(Updates, "write", failing)
 
 
 @pytest.fixture
@@ -58,10 +60,10 @@ def test_statistics_count_each_row_once_through_crashes(spark, tmp_path, monkeyp
     deliver(inbox, *bookings.popitem())
     deliver(inbox, streamed, arriving[200:])
     job(spark, str(inbox), state)
-    for committed, late in (False, arriving[:100]), (True, arriving[100:200]):
+    for written, late in (False, arriving[:100]), (True, arriving[100:200]):
         deliver(inbox, streamed, late)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            crash_at_commit(patch, committed=committed)
+            crash_at_write(patch, written=written)
             job(spark, str(inbox), state)
     assert_matches_sql(job(spark, str(inbox), state), sql, str(inbox))
 
@@ -81,22 +83,28 @@ def test_a_restarted_scorer_keeps_its_model(spark, tmp_path, bookings):
     assert [row[1:] for row in scored[:50]] == [row[1:] for row in scored[50:]]
 
 
-def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
-    totals = KeyedTable(log, "totals", "name", "name string, amount bigint", buckets=8, max_folders=2)
-    batches = [[(str(n), 0) for n in range(200)], *([("7", amount)] for amount in (1, 2, 3))]
-    for batch_id, rows in enumerate(batches):
-        log.commit(batch_id, partial(totals.upsert, local_table(spark, rows, totals.schema)))
+def test_a_forest_too_large_to_broadcast_scores_a_stream_batch_by_batch(spark, tmp_path, monkeypatch):
+    rows, _, _ = planted(spark, 0)
+    predictor = fitted(rows, 0, ExtraTrees("trees", 3))
+    expected = in_order(predictor.transform(rows, "output"), "output")
+    monkeypatch.setattr(forests, "NODE_CELLS", 1000)
+    monkeypatch.setattr(forests, "by_broadcast", None)
+    rows.write.parquet(f"{tmp_path}/in")
+    scorer = StreamScorer(spark, f"{tmp_path}/state", lambda: predictor)
+    catch_up(scorer.follow(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), "output"))
+    assert in_order(scorer.read(), "output") == expected
 
-    assert dict(totals.read().collect()) == dict(batches[0]) | {"7": 3}
-    assert [len(list(tmp_path.glob(f"data/batch-{n}-*/totals/bucket=*"))) for n in range(4)] == [8, 1, 1, 1]
-    one_key = local_table(spark, batches[1], totals.schema)
-    looked_up = [Path(file).parts for file in totals.keys_among(one_key).inputFiles()]
-    assert len({parts[-2] for parts in looked_up}) == 1
-    assert sorted(parts[-4].split("-")[1] for parts in looked_up) == ["2", "3"]
 
+def test_the_latest_batch_counts_however_often_one_is_written(spark, tmp_path):
+    totals = Updates(spark, f"{tmp_path}/totals", "name", "name string, amount bigint")
+    assert totals.read().collect() == []
+    batches = {0: [("a", 1), ("b", 1), ("c", 1)], 2: [("a", 2), ("b", 2)], 10: [("a", None)]}
+    for batch_id in 0, 2, 2, 10, 10:
+        totals.write(local_table(spark, batches[batch_id], totals.schema), batch_id)
+    assert sorted(totals.read().collect()) == [("a", None), ("b", 2), ("c", 1)]
 
-def test_a_context_is_answered_once_across_restarts(spark, tmp_path):
+
+def test_a_context_is_answered_once_across_restarts(spark, tmp_path, monkeypatch):
     def send(*requests):
         ids, contexts, days, payloads = zip(*requests)
         times = [datetime.datetime(2024, 1, day, tzinfo=datetime.UTC) for day in days]
@@ -109,6 +117,9 @@ def test_a_context_is_answered_once_across_restarts(spark, tmp_path):
 
     good = pack(GOOD_BUNDLE.items())
     first = [(1, None, 9, good), (1, None, 9, good), (2, "chat", 9, b"no archive")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_at_write(patch, written=True)
+        send(*first)
     assert send(*first) == [("chat", 1, False, None, None), ("default", 1, True, 1, 3)]
     assert send(*first, (3, "", 1, good), (4, "chat", 1, good)) == [("chat", 2, True, 4, 3), ("default", 2, True, 1, 3)]
     assert send((5, "chat", 20, good), (6, "new", 20, pack([])))[::2] == [
