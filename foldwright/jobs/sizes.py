@@ -6,8 +6,8 @@ from foldwright.models.training import ModelSizes
 from foldwright.plans.recipes import Settings
 
 FEW_TREES = ModelSizes(trees=20, extra_depth=14, rounds=20)
-# Jobs that compare candidates boost dozens of models, so their trees are also less deep.
-SEARCH_SIZES = replace(FEW_TREES, boost_depth=4)
+# Jobs that compare candidates fit dozens of models, so their trees are also less deep.
+SEARCH_SIZES = replace(FEW_TREES, forest_depth=8, boost_depth=4)
 
 SAFE_RUN = Settings("safe")
 FAST_RUN = Settings("fast", sizes=SEARCH_SIZES)

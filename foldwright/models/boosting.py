@@ -3,12 +3,14 @@
 MLlib's boosting knows neither many classes, nor a leaf limit, nor a leaf penalty, and it scans the
 rows once per tree level of every single model. Here the rows are binned to one byte per input and
 stay on the executors. One scan sums the histograms that *all* unfinished trees are waiting for,
-so a whole cross-validation takes as many scans as its deepest model.
+so a whole cross-validation takes as many scans as its deepest model. The sums of a set that fills
+only one partition need no merging, so its scan goes on to the end of the round, with the same trees.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,7 @@ from foldwright.models.early_stopping import EarlyStopping, Validation, choose_v
 from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.losses import derivatives, estimates_of, losses
 from foldwright.models.training import ModelSizes, TrainingSet
-from foldwright.models.trees import Sapling, Tree, TreeShape, histograms
+from foldwright.models.trees import Sapling, Tree, TreeShape
 from foldwright.models.vectors import NUMBERS, ORDINALS, Packer, output_type, to_output
 from foldwright.operators.blocks import BLOCK_BYTES, Block, Blocks, Summaries, joined
 from foldwright.operators.frames import local_table
@@ -123,24 +125,31 @@ class _Request(NamedTuple):
     set_no: int
     outputs: slice
     class_count: int
-    bin_counts: np.ndarray
     unstored_rounds: list[Round]
     sets_rows_aside: bool
     wants_losses: bool
-    wanted: dict[int, tuple[Tree, list[int]]]
+    saplings: dict[int, Sapling]
+    holds_all_rows: bool
 
     def margins(self, block: Block) -> np.ndarray:
         return _add_rounds(block["margins"][self.outputs], self.unstored_rounds, block["bins"])
 
-    def measure(self, block: Block) -> Summaries:
-        margins, set_aside = self.margins(block), block["set_aside"] & self.sets_rows_aside
-        if self.wants_losses:
-            yield _LOSSES, np.bincount(set_aside, losses(margins, block["labels"], self.class_count), 2)
-        gradient, hessian = derivatives(margins, block["labels"], self.class_count)
-        for output, (tree, nodes) in self.wanted.items():
-            places = np.where(set_aside, -1, tree.places(block["bins"], nodes))
-            sums = histograms(block["bins"], self.bin_counts, places, len(nodes), gradient[output], hessian[output])
-            yield output, sums
+    def answer(self, blocks: Sequence[Block]) -> Summaries:
+        """The losses, and by output the histograms or, if these need no merging, the finished tree."""
+        measured = []
+        for block in blocks:
+            margins, set_aside = self.margins(block), block["set_aside"] & self.sets_rows_aside
+            measured.append((block["bins"], set_aside, *derivatives(margins, block["labels"], self.class_count)))
+            if self.wants_losses:
+                yield _LOSSES, np.bincount(set_aside, losses(margins, block["labels"], self.class_count), 2)
+
+        def summed(sapling: Sapling, output: int) -> np.ndarray:
+            return sum(sapling.measure(*rows, slopes[output], bends[output]) for *rows, slopes, bends in measured)
+
+        for output, sapling in self.saplings.items():
+            while self.holds_all_rows and sapling.nodes:
+                sapling.grow(summed(sapling, output))
+            yield output, summed(sapling, output) if sapling.nodes else vars(sapling.tree)
 
 
 class _Run:
@@ -157,6 +166,7 @@ class _Run:
     ) -> None:
         self._learner, self._binning, self._set_no = learner, binning, set_no
         self._labels, self._curve = training.labels, None
+        self._is_in_one_partition = training.partitions == 1
         if learner.stops_early_on(training):
             self._labels = validation.fitted_labels
             self._curve = LearningCurve(self._labels.row_count, training.labels.row_count - self._labels.row_count)
@@ -181,10 +191,10 @@ class _Run:
         return [Sapling(self._learner.shape, self._learner.rate, self._binning.bin_counts) for _ in self.base]
 
     def request(self) -> _Request:
-        model = self._set_no, self._outputs, self._labels.class_count, self._binning.bin_counts, self.unstored_rounds
-        return _Request(*model, sets_rows_aside=self._curve is not None, wants_losses=self._wants_losses, wanted={})
+        model = self._set_no, self._outputs, self._labels.class_count, self.unstored_rounds
+        return _Request(*model, self._curve is not None, self._wants_losses, {}, self._is_in_one_partition)
 
-    def advance(self, measured: dict[int, np.ndarray]) -> None:
+    def advance(self, measured: dict[int, np.ndarray | dict]) -> None:
         if _LOSSES in measured:
             curve, (fitted, set_aside) = self._curve, measured.pop(_LOSSES).tolist()
             curve.fitted_losses.append(fitted / curve.fitted_rows)
@@ -192,8 +202,11 @@ class _Run:
             if self._learner.stopping.is_due(curve.validation_losses) or not self.saplings:
                 self.saplings = []
                 return
-        for output, sums in measured.items():
-            self.saplings[output].grow(sums)
+        for output, answer in measured.items():
+            if self._is_in_one_partition:
+                self.saplings[output].tree, self.saplings[output].nodes = Tree(**answer), []
+            else:
+                self.saplings[output].grow(answer)
         if not any(sapling.nodes for sapling in self.saplings):
             self._rounds.append([sapling.tree for sapling in self.saplings])
             self.unstored_rounds.append(self._rounds[-1])
@@ -268,13 +281,16 @@ def _scan(blocks: Blocks, runs: Sequence[_Run]) -> None:
         for output, sapling in enumerate(run.saplings):
             if sapling.nodes and size < HISTOGRAM_BYTES:
                 size += sapling.histogram_bytes
-                request.wanted[output] = sapling.tree, sapling.nodes
+                request.saplings[output] = sapling.without_histograms()
 
     def measure(own_blocks: Iterator[Block]) -> Summaries:
-        for block in own_blocks:
-            for place, request in enumerate(requests):
-                if request.set_no == block["set_no"] and (request.wanted or request.wants_losses):
-                    yield from (((place, output), sums) for output, sums in request.measure(block))
+        for set_no, of_set in groupby(own_blocks, lambda block: int(block["set_no"])):
+            asking = {place: request for place, request in enumerate(requests) if request.set_no == set_no}
+            is_whole = any(request.holds_all_rows for request in asking.values())
+            for portion in [list(of_set)] if is_whole else batched(of_set, 1):
+                for place, request in asking.items():
+                    if request.saplings or request.wants_losses:
+                        yield from (((place, output), answer) for output, answer in request.answer(portion))
 
     measured: dict[int, dict] = {}
     set_count = len({request.set_no for request in requests})

@@ -7,16 +7,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from foldwright.models.levels import Keyed, Level, Measurable, Sample, draw, least, summed
+from foldwright.models.levels import Keyed, Level, Measurable, Sample, draw, least, runs, summed
 from foldwright.models.training import ModelSizes
 from foldwright.operators.folds import DEFAULT_SEED
 
 _THRESHOLD_SEED, _ORDER_SEED = 1, 2
+_TURN_BITS = 36
+_PREVIEW_STEP = 8
+_ROWS_PER_BLOCK = 512
 _CELLS_PER_BLOCK = 2**16
 
 
@@ -54,28 +56,26 @@ class ExtraTrees:
 
 def _split_nodes(level: Level, nodes: np.ndarray, rows: Measurable, draws: int, width: int) -> None:
     """Give each of the nodes its best draw, unless it has one label only or no varying slot."""
-    keys = level.keys[nodes]
-    lows, negated_highs = np.hsplit(rows.gather(_extremes, least)[1], 2)
+    keys, row_counts = level.keys[nodes], level.row_counts[nodes]
+    # Indicators come first. Where enough of them vary, most numbers have too late a turn to be measured at all.
+    cells, right = rows.gather(partial(_indicator_sums, keys, draws), summed)
+    *indicators, last_turns = _first_draws(keys, row_counts, draws, *np.divmod(cells, max(width, 1)), right)
+
+    lows, negated_highs = np.hsplit(rows.gather(partial(_extremes, keys, last_turns), least)[1], 2)
     is_mixed, lows, highs = lows[:, -1] < -negated_highs[:, -1], lows[:, :-1], -negated_highs[:, :-1]
     thresholds = lows + _uniform(keys[:, None], np.arange(lows.shape[1])) * (highs - lows)
-    thresholds = np.where(thresholds < highs, thresholds, lows)
-
-    cells, right = rows.gather(partial(_sums_above, thresholds), summed)
-    places, slots = np.divmod(cells, max(width, 1))
-    drawn = np.flatnonzero(is_mixed[places] & (0 < right[:, 0]) & (right[:, 0] < level.row_counts[nodes][places]))
-    turns = (draw(keys[places[drawn]], slots[drawn], _ORDER_SEED) >> np.uint64(28)).astype(np.int64)
-    drawn = drawn[np.argsort(places[drawn] << 36 | turns)]
-    _, starts, counts = np.unique(places[drawn], return_index=True, return_counts=True)
-    drawn = drawn[np.arange(len(drawn)) - np.repeat(starts, counts) < draws]
-    places, slots, right = places[drawn], slots[drawn], right[drawn]
+    thresholds, varies = np.where(thresholds < highs, thresholds, lows), (lows < highs) & is_mixed[:, None]
+    numbers = *np.nonzero(varies), rows.gather(partial(_sums_above, thresholds, varies), summed)[1][varies]
+    indicators = [values[is_mixed[indicators[0]]] for values in indicators]
+    places, slots, right, _ = _first_draws(keys, row_counts, draws, *map(np.concatenate, zip(indicators, numbers)))
 
     # The gain is rounded so that draws with the same split tie, in whatever order their sums were taken.
     left = level.sums[nodes[places]] - right
     apart = left[:, 1:] / left[:, :1] - right[:, 1:] / right[:, :1]
     gains = np.float32(np.sqrt(left[:, 0] * right[:, 0] * (apart**2).sum(axis=1)))
-    _, starts, counts = np.unique(places, return_index=True, return_counts=True)
+    _, starts, counts = runs(places)
     best = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), counts))
-    best = best[np.unique(places[best], return_index=True)[1]]
+    best = best[runs(places[best])[1]]
 
     places, slots = places[best], slots[best]
     chosen, is_number = _uniform(keys[places], slots), slots < lows.shape[1]
@@ -84,38 +84,74 @@ def _split_nodes(level: Level, nodes: np.ndarray, rows: Measurable, draws: int,
     level.right_sums[nodes[places]] = right[best]
 
 
-def _extremes(sample: Sample) -> Keyed:
-    """The places that have rows, and for each the least of its numbers and label, then of their negatives."""
-    places, starts = np.unique(sample.places, return_index=True)
-    lows, highs = [], []
-    for block in chain((block for _, block in _blocks(sample)), [sample.labels[None, sample.rows]]):
-        lows.append(np.minimum.reduceat(block, starts, 1))
-        highs.append(-np.maximum.reduceat(block, starts, 1))
-    return places, np.vstack(lows + highs).T
-
-
-def _sums_above(thresholds: np.ndarray, sample: Sample) -> Keyed:
-    """Cells ``place * width + slot``, and the sums of the rows that exceed the threshold or set the slot."""
-    places, starts, counts = np.unique(sample.places, return_index=True, return_counts=True)
-    addends, width = [addend[sample.rows] for addend in sample.addends], sample.design.width
-    slots = sample.design.slots[sample.rows]
-    rows = np.nonzero(slots >= 0)[0]
-    set_cells = pa.array(sample.places[rows] * width + slots[slots >= 0]).dictionary_encode()
-    cells, cell_of = [set_cells.dictionary.to_numpy()], set_cells.indices.to_numpy()
-    sums = [[np.bincount(cell_of, addend[rows], len(cells[0])) for addend in addends]]
-    for numbers, block in _blocks(sample):
-        above = block > thresholds[places[:, None], numbers].T.repeat(counts, axis=1)
-        cells.append((places * width + numbers[:, None]).ravel())
-        sums.append([np.add.reduceat(above * addend, starts, 1).ravel() for addend in addends])
-    return np.concatenate(cells), np.hstack(sums, dtype=float).T
-
-
-def _blocks(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few numbers at a time with the rows' values, so that the work stays in the processor's cache."""
-    columns, step = sample.design.numbers.T, max(1, _CELLS_PER_BLOCK // len(sample.rows))
-    for start in range(0, len(columns), step):
-        block = columns[start : start + step].take(sample.rows, axis=1)
-        yield start + np.arange(len(block)), block
+def _first_draws(
+    keys: np.ndarray, row_counts: np.ndarray, draws: int, places: np.ndarray, slots: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each node's first varying slots in turn, and the last turn that it draws if it has enough of them."""
+    drawn = np.flatnonzero((0 < right[:, 0]) & (right[:, 0] < row_counts[places]))
+    drawn = drawn[np.argsort(places[drawn] << _TURN_BITS | _turns(keys[places[drawn]], slots[drawn]))]
+    _, starts, counts = runs(places[drawn])
+    last, last_turns = drawn[starts[counts >= draws] + draws - 1], np.full(len(keys), 2**_TURN_BITS)
+    last_turns[places[last]] = _turns(keys[places[last]], slots[last])
+    drawn = drawn[np.arange(len(drawn)) - np.repeat(starts, counts) < draws]
+    return places[drawn], slots[drawn], right[drawn], last_turns
+
+
+def _indicator_sums(keys: np.ndarray, draws: int, sample: Sample) -> Keyed:
+    """Cells ``place * width + slot``, and the sums of the rows that set the slot, for all that can be drawn.
+
+    What varies among a few of a node's rows varies in the node, so those few rule out most later turns.
+    """
+    slots, width = sample.design.slots.take(sample.rows, axis=0), max(sample.design.width, 1)
+    cells = slots + sample.places[:, None] * width
+    seen, counts = np.unique(cells[::_PREVIEW_STEP], return_counts=True)
+    previewed = np.bincount(sample.places[::_PREVIEW_STEP])
+    *_, last_turns = _first_draws(keys, previewed, draws, *np.divmod(seen, width), counts[:, None])
+
+    counted = np.flatnonzero(_turns(keys[sample.places, None], slots) <= last_turns[sample.places, None])
+    coded, rows = pa.array(cells.take(counted)).dictionary_encode(), sample.rows[counted // max(slots.shape[1], 1)]
+    cell_of = coded.indices.to_numpy().astype(np.intp)
+    sums = [np.bincount(cell_of, addend.take(rows)) for addend in sample.addends]
+    return coded.dictionary.to_numpy(), np.column_stack(sums)
+
+
+def _extremes(keys: np.ndarray, last_turns: np.ndarray, sample: Sample) -> Keyed:
+    """By place, the least of its numbers and label, then of their negatives. Numbers whose turn is too late get 0."""
+    (places, starts, _), count = runs(sample.places), sample.design.numbers.shape[1]
+    wanted = _turns(keys[places, None], np.arange(count)) <= last_turns[places, None]
+    ends = np.zeros((2, len(places), count + 1))
+    for end, extreme in zip(ends, (np.minimum, np.maximum)):
+        end[:, -1] = extreme.reduceat(sample.labels[sample.rows], starts)
+    for nodes, span, numbers, block in _blocks(sample, wanted):
+        for end, extreme in zip(ends, (np.minimum, np.maximum)):
+            end[nodes, numbers] = extreme.reduceat(block, starts[nodes] - span.start, 1).T * wanted[nodes, numbers]
+    return places, np.hstack([ends[0], -ends[1]])
+
+
+def _sums_above(thresholds: np.ndarray, wanted: np.ndarray, sample: Sample) -> Keyed:
+    """By place and wanted number, the sums of the rows that exceed the threshold."""
+    places, starts, counts = runs(sample.places)
+    addends = np.array([addend[sample.rows] for addend in sample.addends])
+    sums = np.zeros((len(places), thresholds.shape[1], len(addends)))
+    for nodes, span, numbers, block in _blocks(sample, wanted[places]):
+        above = block > thresholds[places[nodes], numbers[:, None]].repeat(counts[nodes], axis=1)
+        sums[nodes, numbers] = np.add.reduceat(above * addends[:, None, span], starts[nodes] - span.start, 2).T
+    return places, sums
+
+
+def _blocks(sample: Sample, wanted: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+    """Some neighbouring nodes, their rows, a few numbers that any of them wants, and the values of those."""
+    _, starts, counts = runs(sample.places)
+    cells, ends = sample.design.numbers.ravel(order="F"), starts + counts
+    for _, first, size in zip(*runs(starts // _ROWS_PER_BLOCK + ends // _ROWS_PER_BLOCK)):
+        nodes, span = slice(first, first + size), slice(starts[first], ends[first + size - 1])
+        numbers, step = np.flatnonzero(wanted[nodes].any(axis=0)), _CELLS_PER_BLOCK // (span.stop - span.start) + 1
+        for some in (numbers[start : start + step] for start in range(0, len(numbers), step)):
+            yield nodes, span, some, cells.take(some[:, None] * len(sample.labels) + sample.rows[span])
+
+
+def _turns(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (draw(keys, slots, _ORDER_SEED) >> np.uint64(64 - _TURN_BITS)).astype(np.int64)
 
 
 def _uniform(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:

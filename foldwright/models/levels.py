@@ -158,3 +158,11 @@ def grow_subtrees(rule: SplitRule, class_count: int, crown: Level, sample: Sampl
 
 def draw(keys: np.ndarray, numbers: np.ndarray, seed: int) -> np.ndarray:
     return mix(keys + numbers.astype(np.uint64), seed)
+
+
+def runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The value, start and length of each run of equal numbers."""
+    changes = np.ones(len(ascending) + 1, bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=changes[1:-1])
+    (bounds,) = changes.nonzero()
+    return ascending[bounds[:-1]], bounds[:-1], bounds[1:] - bounds[:-1]

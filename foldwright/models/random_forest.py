@@ -19,7 +19,7 @@ import numpy as np
 from foldwright.errors import ModellingError
 from foldwright.hashing import mix
 from foldwright.models.binning import midpoints
-from foldwright.models.levels import LEAF, Keyed, Level, Measurable, Sample, draw, summed
+from foldwright.models.levels import LEAF, Keyed, Level, Measurable, Sample, draw, runs, summed
 from foldwright.models.training import ModelSizes
 from foldwright.operators.folds import DEFAULT_SEED
 
@@ -77,11 +77,11 @@ class RandomForest:
         buckets = _tried_buckets(rows, order, totals, ignored_bits)
         while len(buckets.trials):
             merits, bounds = _judge(buckets, totals[buckets.trials // order.width], self.min_leaf_rows)
-            places, starts, sizes = _runs(buckets.trials // order.width)
+            places, starts, sizes = runs(buckets.trials // order.width)
             best = np.repeat(np.maximum.reduceat(merits, starts), sizes)
             if not (unsure := bounds > best * (1 - _ROUNDING_NOISE)).any():
                 winners = np.flatnonzero((merits == best) & np.isfinite(merits))
-                places, firsts, _ = _runs(np.repeat(places, sizes)[winners])
+                places, firsts, _ = runs(np.repeat(places, sizes)[winners])
                 cuts = winners[firsts]
                 level.slots[nodes[places]] = buckets.slots[cuts]
                 # An undrawn row often lies exactly halfway, and the rounding of its scaling must not pick its side.
@@ -146,12 +146,12 @@ class _Buckets(NamedTuple):
 def _tried_buckets(rows: Measurable, order: SlotOrder, totals: np.ndarray, ignored_bits: int) -> _Buckets:
     def varying(limits: np.ndarray) -> _Buckets:
         found = with_zeros(_Buckets(*rows.gather(partial(_count, order, limits, ignored_bits, None), _merged)))
-        _, starts, sizes = _runs(found.trials)
+        _, starts, sizes = runs(found.trials)
         return found.take(np.repeat(found.lows[starts] < found.highs[starts + sizes - 1], sizes))
 
     def with_zeros(found: _Buckets) -> _Buckets:
         """The rows that do not set an indicator are whatever its node has left."""
-        trials, starts, _ = _runs(found.trials)
+        trials, starts, _ = runs(found.trials)
         rest = totals[trials // order.width] - np.add.reduceat(found.sums, starts)
         starts, rest = starts[rest[:, 0] > 0], rest[rest[:, 0] > 0]
         zeros = found.trials[starts], 0, found.slots[starts], 0.0, 0.0, rest
@@ -163,7 +163,7 @@ def _tried_buckets(rows: Measurable, order: SlotOrder, totals: np.ndarray, ignor
     if not limits.any():
         return buckets
     further = varying(limits)
-    _, starts, sizes = _runs(further.trials // order.width)
+    _, starts, sizes = runs(further.trials // order.width)
     return _Buckets(*_merged(buckets, further.take(further.trials == np.repeat(further.trials[starts], sizes))))
 
 
@@ -171,12 +171,12 @@ def _count(order: SlotOrder, limits: np.ndarray, ignored_bits: int, within: np.n
     """The buckets of the slots whose turn is below their node's limit, if given only ``within`` coarser ones."""
     counted = (sample.addends[DRAWN_ROWS][sample.rows] > 0) & (limits[sample.places] > 0)
     design, rows, places = sample.design, sample.rows[counted], sample.places[counted]
-    set_slots = design.slots[rows]
+    set_slots = design.slots.take(rows, axis=0)
     turns = order.turns(places, set_slots)
-    setters, columns = np.nonzero(turns < limits[places, None])
-    indicators = setters, turns[setters, columns], set_slots[setters, columns], np.ones(len(setters))
+    tried = np.flatnonzero(turns < limits[places, None])
+    indicators = tried // max(turns.shape[1], 1), turns.take(tried), set_slots.take(tried), np.ones(len(tried))
 
-    present, starts, sizes = _runs(places)
+    present, starts, sizes = runs(places)
     turns = order.turns(present, np.arange(design.numbers.shape[1]))
     owners, numbers = np.nonzero(turns < limits[present, None])
     turns, starts, sizes = turns[owners, numbers], starts[owners], sizes[owners]
@@ -205,7 +205,7 @@ def _merged(*parts: tuple) -> tuple:
 
 def _judge(buckets: _Buckets, totals: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The merit of the cut after each bucket, and the most that a cut inside it could have; else minus infinity."""
-    _, starts, sizes = _runs(buckets.trials)
+    _, starts, sizes = runs(buckets.trials)
     running = buckets.sums.cumsum(axis=0)
     after = running - np.repeat(running[starts] - buckets.sums[starts], sizes, axis=0)
     is_allowed = np.minimum(after[:, 0], totals[:, 0] - after[:, 0]) >= min_leaf_rows
@@ -226,16 +226,10 @@ def _merit(negatives: np.ndarray, positives: np.ndarray, totals: np.ndarray) ->
 def _sums_to_the_right(slots: np.ndarray, thresholds: np.ndarray, sample: Sample) -> Keyed:
     rows, places = (values[slots[sample.places] != LEAF] for values in (sample.rows, sample.places))
     goes_right = sample.design.cells(rows, slots[places]) > thresholds[places]
-    present, starts, _ = _runs(places[goes_right])
+    present, starts, _ = runs(places[goes_right])
     return present, np.add.reduceat(np.column_stack([addend[rows[goes_right]] for addend in sample.addends]), starts)
 
 
-def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The value, start and length of each run of equal non-negative numbers."""
-    starts = np.flatnonzero(np.diff(ascending, prepend=-1))
-    return ascending[starts], starts, np.diff(starts, append=len(ascending))
-
-
 def _leading(bits: np.ndarray, ignored: int) -> np.ndarray:
     return bits >> ignored << ignored
 

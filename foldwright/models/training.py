@@ -14,6 +14,7 @@ from foldwright.operators.blocks import Blocks
 _ROW_OVERHEAD_CELLS = 40
 _MIN_PARTITION_CELLS = 2**20
 _MAX_PARTITION_CELLS = 2**24
+MIN_BINNED_PARTITION_CELLS = 2**23
 # The margin of a class without rows, whose probability rounds to zero.
 _ABSENT = -1000.0
 
@@ -89,10 +90,12 @@ class TrainingSet:
 
     @property
     def partitions(self) -> int:
-        return partition_count(self.labels.row_count, len(self.packer.fill) + len(self.packer.slot_counts), self.cores)
+        """For the set once it is binned, when a cell is just a byte."""
+        columns = len(self.packer.fill) + len(self.packer.slot_counts)
+        return partition_count(self.labels.row_count, columns, self.cores, MIN_BINNED_PARTITION_CELLS)
 
 
-def partition_count(row_count: int, column_count: int, cores: int) -> int:
+def partition_count(row_count: int, column_count: int, cores: int, least_cells: int = _MIN_PARTITION_CELLS) -> int:
     """Enough partitions to fit in memory, and more only while cores would otherwise idle."""
     cells = max(row_count, 1) * (column_count + _ROW_OVERHEAD_CELLS)
-    return max(math.ceil(cells / _MAX_PARTITION_CELLS), min(math.ceil(cells / _MIN_PARTITION_CELLS), cores))
+    return max(math.ceil(cells / _MAX_PARTITION_CELLS), min(math.ceil(cells / least_cells), cores))

@@ -33,12 +33,6 @@ class Tree:
             node += (node == parent) * (np.int16(2 * index + 1 - parent) + (columns[feature] > cut))
         return node
 
-    def places(self, columns: np.ndarray, leaves: list[int]) -> np.ndarray:
-        """The place of each row's leaf among some leaves, or -1."""
-        places = np.full(len(self.values), -1)
-        places[leaves] = np.arange(len(leaves))
-        return places.take(self.leaves(columns))
-
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaves(columns))
 
@@ -57,32 +51,6 @@ class Tree:
             yield path, *splits.get(node, [None] * 4), self.row_counts[node], self.values[node]
 
 
-def histograms(
-    binned: np.ndarray,
-    bin_counts: np.ndarray,
-    places: np.ndarray,
-    count: int,
-    gradient: np.ndarray,
-    hessian: np.ndarray,
-) -> np.ndarray:
-    """Summed gradient, summed hessian and rows of ``count`` places, shaped (3, places, the bins of all inputs)."""
-    rows = np.flatnonzero(places >= 0)
-    # Inputs are counted a few at a time, so that the working set stays in the processor's cache.
-    step = int(np.clip(_CELLS_PER_CHUNK // max(len(rows), 1), 1, len(binned)))
-    first_bins = np.cumsum(bin_counts) - bin_counts
-    place_start = places[rows] * bin_counts.sum()
-    # One complex addition yields two sums.
-    addends = np.tile(gradient[rows] + 1j * hessian[rows], step)
-    sums, sizes = np.zeros(count * bin_counts.sum(), complex), np.zeros(count * bin_counts.sum(), np.int64)
-    for start in range(0, len(binned), step):
-        chunk = binned[start : start + step]
-        cells = first_bins[start : start + step, None] + place_start
-        cells += chunk.take(rows, axis=1) if len(rows) < len(places) else chunk
-        np.add.at(sums, cells.ravel(), addends[: cells.size])
-        np.add.at(sizes, cells.ravel(), 1)
-    return np.stack([sums.real, sums.imag, sizes]).reshape(3, count, -1)
-
-
 @dataclass(frozen=True)
 class TreeShape:
     max_depth: int
@@ -133,6 +101,31 @@ class Sapling:
     def histogram_bytes(self) -> int:
         return 3 * 8 * len(self.nodes) * self._bin_counts.sum()
 
+    def without_histograms(self) -> "Sapling":
+        """A light copy for tasks to ``measure``."""
+        light = Sapling(self._shape, self._rate, self._bin_counts)
+        light.tree, light.nodes = self.tree, self.nodes
+        return light
+
+    def measure(self, binned: np.ndarray, skipped: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """Summed gradient, summed hessian and row count, shaped (3, nodes, the bins of all inputs in turn)."""
+        places = np.full(len(self.tree.values), -1)
+        places[self.nodes] = np.arange(len(self.nodes))
+        places = places.take(self.tree.leaves(binned))
+        rows, size = np.flatnonzero((places >= 0) & ~skipped), self._bin_counts.sum()
+        # Inputs are counted a few at a time, so that the working set stays in the processor's cache.
+        step = int(np.clip(_CELLS_PER_CHUNK // max(len(rows), 1), 1, len(binned)))
+        # One complex addition yields two sums.
+        addends, node_starts = np.tile(gradient[rows] + 1j * hessian[rows], step), places[rows] * size
+        sums, counts = np.zeros(len(self.nodes) * size, complex), np.zeros(len(self.nodes) * size, np.int64)
+        for start in range(0, len(binned), step):
+            chunk = binned[start : start + step]
+            cells = self._first_bins[start : start + step, None] + node_starts
+            cells += chunk.take(rows, axis=1) if len(rows) < len(places) else chunk
+            np.add.at(sums, cells.ravel(), addends[: cells.size])
+            np.add.at(counts, cells.ravel(), 1)
+        return np.stack([sums.real, sums.imag, counts]).reshape(3, len(self.nodes), -1)
+
     def grow(self, measured: np.ndarray) -> None:
         if self._root is None:
             self._root = self._bud(measured[:, 0, : self._bin_counts[0]].sum(axis=1), 0)

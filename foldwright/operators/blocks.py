@@ -9,15 +9,15 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwright.workspace import materialize
@@ -32,6 +32,7 @@ Block = dict[str, np.ndarray]
 Summaries = Iterable[tuple[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
 
+_OBJECTS_OF_A_TASK = 20_000
 _SUMMARIES = StructType().add("key", "string").add("source", "integer").add("summary", "binary")
 
 
@@ -92,13 +93,15 @@ class Blocks:
         """
         gathered = 1 if finish else min(FAN_IN, max(GATHERED_BYTES // max(task_bytes, 1), 1))
         sources = self.partitions
-        in_tasks = partial(_summarise_task, measure, merge, finish if sources == 1 else None)
-        summaries = self.table.mapInArrow(in_tasks, _SUMMARIES)
-        while sources > gathered:
-            sources = math.ceil(sources / FAN_IN)
-            grouped = summaries.selectExpr("*", f"source DIV {FAN_IN} AS group").groupBy("key", "group")
-            summaries = grouped.applyInArrow(_group_merger(merge, finish if sources == 1 else None), _SUMMARIES)
-        return _merged(_in_order(summaries.toArrow()), merge)
+        with _shipping(self.table.sparkSession) as ship:
+            in_tasks = partial(_summarise_task, measure, merge, finish if sources == 1 else None)
+            summaries = self.table.mapInArrow(ship(in_tasks), _SUMMARIES)
+            while sources > gathered:
+                sources = math.ceil(sources / FAN_IN)
+                grouped = summaries.selectExpr("*", f"source DIV {FAN_IN} AS group").groupBy("key", "group")
+                in_groups = partial(_merge_group, merge, finish if sources == 1 else None)
+                summaries = grouped.applyInArrow(ship(in_groups), _SUMMARIES)
+            return _merged(_in_order(summaries.toArrow()), merge)
 
 
 def joined(blocks: Iterable[Block], size: int) -> Iterator[Block]:
@@ -112,6 +115,19 @@ def joined(blocks: Iterable[Block], size: int) -> Iterator[Block]:
         yield {name: np.concatenate([part[name] for part in parts]) for name in first}
 
 
+@contextmanager
+def _shipping(spark: SparkSession) -> Iterator[Callable[[Callable], Callable]]:
+    """Broadcasts functions for a while. Inside a plan, the models in them would be hashed over and over."""
+    with ExitStack() as cleanup:
+
+        def ship(function: Callable) -> Callable:
+            shipped = spark.sparkContext.broadcast(cloudpickle.dumps(function))
+            cleanup.callback(shipped.destroy)
+            return lambda argument: pickle.loads(shipped.value)(argument)
+
+        yield ship
+
+
 def _size_of(block: Block) -> int:
     return sum(values.nbytes for values in block.values())
 
@@ -123,7 +139,7 @@ def _packed(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     # A worker collects garbage after every task. Going through the objects of pandas and Arrow
     # again and again would cost an iterative job more than its sums do.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _OBJECTS_OF_A_TASK:
         gc.freeze()
     return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
@@ -139,12 +155,9 @@ def _summarise_task(
         yield _summary_row(TaskContext.get().partitionId(), key, summary, finish)
 
 
-def _group_merger(merge: Merge, finish: Callable | None) -> Callable[[pa.Table], pa.Table]:
-    def merge_group(group: pa.Table) -> pa.Table:
-        ((key, summary),) = _merged(_in_order(group), merge).items()
-        return pa.table(_summary_row(group["group"][0].as_py(), key, summary, finish))
-
-    return merge_group
+def _merge_group(merge: Merge, finish: Callable | None, group: pa.Table) -> pa.Table:
+    ((key, summary),) = _merged(_in_order(group), merge).items()
+    return pa.table(_summary_row(group["group"][0].as_py(), key, summary, finish))
 
 
 def _summary_row(source: int, key: Hashable, summary: Any, finish: Callable | None) -> pa.RecordBatch:

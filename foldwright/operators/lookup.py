@@ -14,22 +14,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from foldwright.functions.sql import array, is_in, quote
-from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions, with_columns
+from foldwright.operators.frames import aggregate, local_table, project, shuffle_partitions
 from foldwright.schema import row_key
 from foldwright.workspace import materialize
 
 FOUND = "_found"
 ENTRY = "_entry"
 
-# Planning a chain of more broadcast joins than this takes longer than probing an Arrow table.
-MAX_CHAINED_JOINS = 8
 HOT_KEY_SAMPLE = 0.01
 _ENTRY_OVERHEAD_BYTES = 48
 
@@ -106,21 +101,19 @@ class LookupTable:
         return self._join(rows.selectExpr(*row_key(rows), f"inline({array(cells)})"), "key_no", "key", large)
 
     def _attach_small(self, rows: DataFrame, keys: Mapping[int, str]) -> DataFrame:
-        if len(keys) <= MAX_CHAINED_JOINS:
-            for key_no, key in keys.items():
-                rows = self._join(rows, str(key_no), key, False).withColumnRenamed(ENTRY, f"{ENTRY}_{key_no}")
+        """A join per key, all against one broadcast. As a single statement, the chain is analysed only once."""
+        if not keys:
             return rows
-        entries = self._addressed(large=False)
-        shared = rows.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in entries.toArrow().columns])
-
-        @F.arrow_udf(ArrayType(entries.schema[ENTRY].dataType.toNullable()))
-        def probe(addresses: pa.Array) -> pa.Array:
-            known, fields = shared.value
-            offsets = pc.subtract(addresses.offsets, addresses.offsets[0])
-            return pa.ListArray.from_arrays(offsets, fields.take(pc.index_in(addresses.flatten(), known)))
-
-        probed = rows.withColumn(FOUND, probe(F.expr(array(_address(str(no), key) for no, key in keys.items()))))
-        return with_columns(probed, {f"{ENTRY}_{no}": f"get({FOUND}, {place})" for place, no in enumerate(keys)})
+        # Packed in a struct, the rows' own columns add nothing to the code that is generated for each join.
+        addresses = array(_address(str(no), key) for no, key in keys.items())
+        addressed = project(rows, [], {"own": "struct(*)", "addresses": addresses})
+        joins = (
+            f"LEFT JOIN {{entries}} AS side_{no} ON side_{no}._address = addresses[{place}]"
+            for place, no in enumerate(keys)
+        )
+        entries = ", ".join(f"side_{no}.{ENTRY} AS {ENTRY}_{no}" for no in keys)
+        statement = f"SELECT own.*, {entries} FROM {{probe}} AS probe {' '.join(joins)}"
+        return rows.sparkSession.sql(statement, probe=addressed, entries=F.broadcast(self._addressed(large=False)))
 
     def _join_large(self, rows: DataFrame, keys: Sequence[str], large: Sequence[int]) -> DataFrame:
         if len(large) < 2 or rows.isStreaming:

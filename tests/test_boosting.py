@@ -7,13 +7,13 @@ import pytest
 from foldwright import EarlyStopping, ModelSizes, Settings
 from foldwright.jobs import models
 from foldwright.jobs.tables import BOOKING
-from foldwright.models import boosting, fitting
+from foldwright.models import boosting, experiment, fitting, training
 from foldwright.models.binning import Binning, merge_sketches, sketches_of
 from foldwright.models.boosting import Boosting
 from foldwright.models.catalog import standard_candidates
 from foldwright.models.experiment import Experiment
 from foldwright.models.preprocessing import Inputs
-from foldwright.models.trees import Sapling, TreeShape, histograms
+from foldwright.models.trees import Sapling, TreeShape
 from foldwright.operators.blocks import Blocks
 from foldwright.schema import FOLD, LABEL, SPLIT
 from tests.brute_force import ordinal_design
@@ -50,13 +50,20 @@ def grown(columns, gradient, shape):
     """A tree for squared error, and the number of scans it took."""
     binning = Binning.of(sketches_of(columns), 255)
     binned, sapling, scans = binning.apply(columns), Sapling(shape, 1.0, binning.bin_counts), 0
-    while nodes := sapling.nodes:
-        places, scans = sapling.tree.places(binned, nodes), scans + 1
-        sapling.grow(histograms(binned, binning.bin_counts, places, len(nodes), gradient, np.ones(len(gradient))))
+    while sapling.nodes:
+        sapling.grow(sapling.measure(binned, np.zeros(len(gradient), bool), gradient, np.ones(len(gradient))))
+        scans += 1
     assert (sapling.tree.unbinned(binning).predict(columns) == sapling.tree.predict(binned)).all()
     return sapling.tree.unbinned(binning), scans
 
 
+@pytest.fixture(params=["one partition", "many partitions"])
+def layout(request, monkeypatch):
+    if request.param == "many partitions":
+        monkeypatch.setattr(experiment, "partition_count", lambda *sizes: 3)
+        monkeypatch.setattr(training, "partition_count", lambda *sizes: 3)
+
+
 def planted(spark, class_count):
     rng = np.random.default_rng(class_count)
     inputs = rng.integers(0, 8, (900, 3)).astype(float)
@@ -84,6 +91,7 @@ def exhaustive_boosting(inputs, labels, fitted, class_count, learner):
 
 
 @pytest.mark.parametrize("class_count", [0, 2, 3])
+@pytest.mark.usefixtures("layout")
 def test_shared_scans_give_the_models_of_an_exhaustive_search(spark, monkeypatch, class_count):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 4000)
@@ -102,9 +110,9 @@ def test_shared_scans_give_the_models_of_an_exhaustive_search(spark, monkeypatch
 
 def test_losing_the_cached_rows_between_scans_changes_nothing(spark, monkeypatch):
     rows = [(float(n % 11), float(n % 11 > 4) + n % 3, "train" if n % 5 else "test") for n in range(300)]
-    experiment = Experiment(Inputs("x", []).gather(table(spark, f"x double, {LABEL} double, {SPLIT} string", rows)), 0)
+    prepared = Experiment(Inputs("x", []).gather(table(spark, f"x double, {LABEL} double, {SPLIT} string", rows)), 0)
     learners = [Boosting("estimate", 0.5, 3, TreeShape(2))]
-    undisturbed = in_order(experiment.refit(learners).table, "estimate")
+    undisturbed = in_order(prepared.refit(learners).table, "estimate")
 
     def scan_after_loss(*arguments, **options):
         spark.catalog.clearCache()
@@ -112,7 +120,7 @@ def test_losing_the_cached_rows_between_scans_changes_nothing(spark, monkeypatch
 
     summarise = Blocks.summarise
     monkeypatch.setattr(Blocks, "summarise", scan_after_loss)
-    assert in_order(experiment.refit(learners).table, "estimate") == undisturbed
+    assert in_order(prepared.refit(learners).table, "estimate") == undisturbed
 
 
 def test_a_tree_stops_at_its_leaf_limit():
@@ -174,6 +182,7 @@ def test_the_listed_booking_nodes_follow_from_their_rows(spark, tiny_dir, tmp_pa
 
 
 @pytest.mark.parametrize("class_count", [0, 2, 3])
+@pytest.mark.usefixtures("layout")
 def test_early_stopping_fits_nine_tenths_and_ends_by_the_loss_of_the_rest(spark, monkeypatch, class_count):
     chosen, choose = [], boosting.choose_validation
     monkeypatch.setattr(boosting, "choose_validation", lambda sets: chosen.extend(choose(sets)) or chosen)
@@ -181,8 +190,8 @@ def test_early_stopping_fits_nine_tenths_and_ends_by_the_loss_of_the_rest(spark,
     learner = Boosting("stopped", 0.6, 100, TreeShape(2), stopping=EarlyStopping(above_rows=899, patience=3))
     too_small = replace(learner, name="too_small", rounds=2, stopping=EarlyStopping(above_rows=900))
     cut_short = replace(learner, name="cut_short", rounds=2)
-    experiment = Experiment(Inputs("abc", []).gather(rows), class_count, for_new_rows=True)
-    predictor = experiment.predictor(learner, too_small, cut_short)
+    prepared = Experiment(Inputs("abc", []).gather(rows), class_count, for_new_rows=True)
+    predictor = prepared.predictor(learner, too_small, cut_short)
     model, unstopped, short = predictor.models.values()
 
     set_aside, strata = chosen[0].holds({"keys": 3 * np.arange(900), "labels": labels}), labels * (class_count > 0)

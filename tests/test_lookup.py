@@ -29,10 +29,12 @@ def test_every_join_strategy_finds_the_same_entries(spark, threshold, key_count,
     assert sizes == [[expected[length].get(value and value[:length]) for length in lengths] for value in probes]
 
 
-def test_any_number_of_small_keys_is_attached_without_a_shuffle(spark):
+def test_any_number_of_small_keys_is_attached_from_one_broadcast_without_a_shuffle_or_python(spark):
     rows, keys = column(spark, "string", VALUES), [f"left(x, {length})" for length in range(20)]
     attached = LookupTable.summarising(keyed_cells(rows, keys), {"size": "count(*)"}).attach(rows, keys)
-    assert not re.search(r"(?<!Broadcast)Exchange", attached._jdf.queryExecution().executedPlan().toString())
+    attached.collect()
+    plan = attached._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert Counter(re.findall(r"- (\w*Exchange|\w*Python)", plan)) == {"BroadcastExchange": 1, "ReusedExchange": 19}
 
 
 def test_a_stream_splits_the_keys_that_were_hot_when_fitted(spark, tmp_path):
