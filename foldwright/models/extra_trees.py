@@ -11,12 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
+from foldwright.hashing import mix
 from foldwright.models.levels import Keyed, Level, Measurable, Sample, draw, least, runs, summed
 from foldwright.models.training import ModelSizes
 from foldwright.operators.folds import DEFAULT_SEED
 
 _THRESHOLD_SEED, _ORDER_SEED = 1, 2
-_TURN_BITS = 36
+_TURN_BITS = 32
+# The first two primes of the 32-bit xxHash.
+_SCRAMBLERS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 _PREVIEW_STEP = 8
 _ROWS_PER_BLOCK = 512
 _CELLS_PER_BLOCK = 2**16
@@ -151,7 +154,12 @@ def _blocks(sample: Sample, wanted: np.ndarray) -> Iterator[tuple[slice, slice,
 
 
 def _turns(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (draw(keys, slots, _ORDER_SEED) >> np.uint64(64 - _TURN_BITS)).astype(np.int64)
+    """A short hash, since every set cell needs one. For each node it is a bijection, so turns never tie."""
+    turns = slots.astype(np.uint32) + mix(keys, _ORDER_SEED).astype(np.uint32)
+    turns *= _SCRAMBLERS[0]
+    turns ^= turns >> 15
+    turns *= _SCRAMBLERS[1]
+    return turns
 
 
 def _uniform(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:

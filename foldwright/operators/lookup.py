@@ -113,7 +113,9 @@ class LookupTable:
         )
         entries = ", ".join(f"side_{no}.{ENTRY} AS {ENTRY}_{no}" for no in keys)
         statement = f"SELECT own.*, {entries} FROM {{probe}} AS probe {' '.join(joins)}"
-        return rows.sparkSession.sql(statement, probe=addressed, entries=F.broadcast(self._addressed(large=False)))
+        # A statement sees only tables of its own session, and each batch of a stream comes in another.
+        small = rows.sparkSession.range(0).select().unionByName(self._addressed(large=False), allowMissingColumns=True)
+        return rows.sparkSession.sql(statement, probe=addressed, entries=F.broadcast(small))
 
     def _join_large(self, rows: DataFrame, keys: Sequence[str], large: Sequence[int]) -> DataFrame:
         if len(large) < 2 or rows.isStreaming:
