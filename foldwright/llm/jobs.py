@@ -50,7 +50,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_digests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all documents to a token store, then fetch each through the index and checksum what comes back."""
+    """Write all documents to a token store, then fetch each through the index and checksum what comes back.
+
+    Ids should be unique. Every row is stored, but a null id cannot be fetched and a repeated one is fetched once.
+    """
     folder = output or new_folder(spark, "token-store")
     store = write_token_store(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), STORE_END_ID)
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -76,10 +79,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line, and how many went.
-
-    Two lines both under 10 characters match only exactly, as one edit makes another word or number.
-    """
+    """Each document without the lines that are within one edit of an earlier line, and how many went."""
     cleaned = drop_repeated_lines(read_texts(spark, data_dir))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

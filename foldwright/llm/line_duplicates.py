@@ -27,13 +27,12 @@ from foldwright.llm.tables import Store, column, document_key, keyed_texts, scra
 from foldwright.workspace import materialize
 
 _VARIANTS_AT_ONCE = 2**16
-_MIN_UNTOUCHED = 9
 
 
 def drop_repeated_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_length: int | None = None,
+    min_untouched: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -44,19 +43,18 @@ def drop_repeated_lines(
     it or lies within ``max_edits`` insertions, deletions or substitutions of code points. A line
     of ``n`` characters may emit about ``n ** max_edits`` variants.
 
-    One edit can turn a short line into anything, so the edits must leave 9 characters untouched: with
-    one edit, the longer line has at least 10. Given ``min_length``, both must be that long instead.
+    Lines of every length are compared. One edit can turn a short line into anything, so a caller
+    may ask that the edits leave ``min_untouched`` characters alone; equal lines go in any case.
 
     Blank lines stay, and null and empty texts are unchanged. A null id ranks after all others. Of
     different texts under one id, a hash decides which is earlier. Repeated rows are one document
-    and get equal results.
+    and get equal results. The two counts replace columns of their names, and an empty table stays empty.
     """
-    min_length, untouched = (_MIN_UNTOUCHED, _MIN_UNTOUCHED) if min_length is None else (min_length, 0)
-    if max_edits < 0 or min_length <= max_edits:
-        raise ValueError("max_edits must be at least 0 and less than min_length")
+    if min(max_edits, min_untouched) < 0:
+        raise ValueError("max_edits and min_untouched must be at least 0")
     with scratch_tables(docs.sparkSession) as store:
         texts = keyed_texts(docs, id_column, text_column)
-        removals = materialize(_removals(texts, max_edits, min_length, untouched, store))
+        removals = materialize(_removals(texts, max_edits, min_untouched, store))
 
     def rewritten(removal: Column) -> dict[str, Column]:
         text = column(text_column).cast("string")
@@ -90,7 +88,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), remaining)[0]
 
 
-def _removals(texts: DataFrame, max_edits: int, min_length: int, untouched: int, store: Store) -> DataFrame:
+def _removals(texts: DataFrame, max_edits: int, untouched: int, store: Store) -> DataFrame:
     """Per affected document ``key``, the ``numbers`` of its lines that go and how many are ``near`` matches."""
     lines = texts.select("key", F.posexplode(_lines()).alias("number", "line")).where("line != ''")
     occurrences = store(
@@ -98,7 +96,7 @@ def _removals(texts: DataFrame, max_edits: int, min_length: int, untouched: int,
             "struct(key.rank, key.version, number) AS place",
             "xxhash64(line) AS digest",
             "xxhash64(length, line) AS checksum",
-            f"IF(length >= {min_length}, array({', '.join(_segment_keys(max_edits))}), NULL) AS segments",
+            f"IF(length >= {untouched}, array({', '.join(_segment_keys(max_edits))}), NULL) AS segments",
         )
     )
     distinct = occurrences.groupBy("digest", "checksum").agg(

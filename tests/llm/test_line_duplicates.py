@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from foldwright.llm import jobs
 from foldwright.llm.line_duplicates import drop_repeated_lines, within_edits
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows
@@ -20,13 +21,13 @@ def levenshtein(first: str, second: str) -> int:
     return row[-1]
 
 
-def cleaned_by_brute_force(rows: list[tuple], max_edits: int, min_length: int) -> list[tuple]:
+def cleaned_by_brute_force(rows: list[tuple], max_edits: int, untouched: int = 0) -> list[tuple]:
     earlier, result = set(), []
     for doc_id, text in sorted(rows):
         kept, exact, near = [], 0, 0
         for raw in text.split("\n"):
             line = raw.strip()
-            comparable = [other for other in earlier if min(len(line), len(other)) >= min_length]
+            comparable = [other for other in earlier if line and other and max(len(line), len(other)) > untouched]
             if line and line in earlier:
                 exact += 1
             elif any(levenshtein(line, other) <= max_edits for other in comparable):
@@ -43,14 +44,15 @@ def test_the_bounded_distance_agrees_with_the_full_table(first, second, bound):
     assert within_edits(first, second, bound) == (levenshtein(first, second) <= bound)
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "untouched"), [(0, 0), (1, 0), (1, 3), (2, 0)])
+def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, max_edits, untouched):
     draw = random.Random(max_edits)
     lines = ["".join(draw.choices("ab🙂 ", [4, 4, 3, 1], k=draw.randint(0, 6 + 2 * max_edits))) for _ in range(500)]
     rows = [(doc_id, "\n".join(lines[at::50])) for at, doc_id in enumerate(draw.sample(range(-20, 500), 50))]
-    expected = cleaned_by_brute_force(rows, max_edits, 4)
+    expected = cleaned_by_brute_force(rows, max_edits, untouched)
     assert sum(row[3] for row in expected) >= 50 * min(max_edits, 1)
-    assert_same_rows(drop_repeated_lines(documents(spark, rows), max_edits, 4).select(RESULT).collect(), expected)
+    cleaned = drop_repeated_lines(documents(spark, rows), max_edits, untouched)
+    assert_same_rows(cleaned.select(RESULT).collect(), expected)
 
 
 def test_odd_rows_long_lines_and_a_line_that_everyone_has(spark):
@@ -61,7 +63,7 @@ def test_odd_rows_long_lines_and_a_line_that_everyone_has(spark):
     expected = [(*row, 0, 0) for row in [*rows[:5], rows[6], rows[8]]] + [(None, "last", 1, 0), (6, "\nend", 0, 1)]
     expected += [(10 + n, f"story {n}", int(n > 9), int(n <= 9)) for n in range(1, 300)]
     docs = documents(spark, rows)
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, min_untouched=9)
     assert cleaned.columns == docs.columns + RESULT[2:]
     assert_same_rows(cleaned.select(RESULT).collect(), expected)
 
@@ -70,11 +72,13 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_near_copies_go_from_ten_characters_on(spark):
+def test_short_near_copies_go_unless_they_are_spared(spark, tmp_path):
     # Made up for the test: each line of the second text is one edit from a line of the first.
     rows = [
         (1, "Yes, we ship abroad.\nRead more!\nThank you\nSubscribe!\nChapter 1"),
         (2, "Yes we ship abroad.\nRead more.\nThank you!\nSubscribe\nChapter 2"),
     ]
-    cleaned = drop_repeated_lines(documents(spark, rows)).select(RESULT)
+    cleaned = drop_repeated_lines(documents(spark, rows), min_untouched=9).select(RESULT)
     assert_same_rows(cleaned.collect(), [(*rows[0], 0, 0), (2, "Chapter 2", 0, 4)])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert max(jobs.texts_without_repeated_lines(spark, str(tmp_path)).collect()) == (2, "", 0, 5, 0)
