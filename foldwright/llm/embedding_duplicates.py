@@ -3,7 +3,7 @@
 Equal vectors collapse into one node. Every node joins several nearby cluster shards, a robustly
 pruned graph is built on each, and a node's adjacency lists are united. Each node then searches the
 united graph from the medoids of its shards. What it finds is verified in double precision, and
-nodes are compared with all others to audit the recall, until enough of them have links or none is left.
+a bounded set of queries is compared with all nodes to audit the recall.
 
 A shard too large for one task is cut into parts with graphs of their own, and each pair of parts
 is searched once. Tasks return link counts and spanning edges, not the pairs of a group.
@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.arrays import Ragged, offsets_of, ranges, smallest_reachable
@@ -28,20 +28,15 @@ from foldwright.llm.hot_keys import join_salted
 from foldwright.llm.proximity_graph import build_graph, expand_range, greedy_search, medoid
 from foldwright.llm.tables import Store, column, scratch_tables, with_group_totals
 from foldwright.llm.tasks import map_groups, per_worker, text_portions
-from foldwright.operators.frames import local_table
 from foldwright.workspace import materialize
 
-_ATTEMPTS = 3
 _SAMPLE_PER_CELL = 64
 _RADIUS_SLACK = 1.5
 _GROWTH_PER_OVERLAP = 16
-_AUDIT_BLOCKS_AT_ONCE = 8
+_PLANTED_ANGLE_SHARE = 0.99
 _QUERIES_AT_ONCE = 1_024
 _STANDARD_ERRORS = 2.0
-
-
-class RecallError(RuntimeError):
-    """The index kept missing too many of the audited links."""
+_NODE_COLUMNS = ["node", "draw", "space", "copies", "vector"]
 
 
 @dataclass(frozen=True)
@@ -52,10 +47,11 @@ class GraphIndex:
     by which the largest label exceeds a shard. It keeps up to ``degree`` edges in each. Searches keep
     a beam of ``beam_width`` nodes. Shards are fitted on at most ``sample_size`` nodes.
 
-    Blocks of about ``audit_size`` nodes are checked by brute force, until ``audit_linked`` of them have
-    links or all are checked. So the rarer links are, the closer the audit comes to quadratic work.
+    Up to ``audit_size`` nodes are checked by brute force. If fewer than ``audit_linked`` of a larger
+    table's have links, as many neighbours are planted right at the threshold, for the audit alone.
     Unless it shows with confidence that nodes find ``min_recall`` of their links on average, the index
-    is rebuilt with more overlap, edges and beam.
+    is rebuilt with more overlap, edges and beam. After ``attempts`` indexes, or at once if that is 0,
+    all nodes are compared in tiles of bounded size, which is exact but takes quadratic time.
     """
 
     shard_size: int = 768
@@ -66,9 +62,15 @@ class GraphIndex:
     audit_size: int = 2_048
     min_recall: float = 0.95
     audit_linked: int = 400
+    attempts: int = 3
+
+    @property
+    def is_exact(self) -> bool:
+        return self.attempts <= 0
 
     def widened(self) -> "GraphIndex":
-        return replace(self, overlap=2 * self.overlap, degree=2 * self.degree, beam_width=2 * self.beam_width)
+        doubled = {name: 2 * getattr(self, name) for name in ("overlap", "degree", "beam_width")}
+        return replace(self, attempts=self.attempts - 1, **doubled)
 
 
 def mark_near_duplicate_vectors(
@@ -87,7 +89,8 @@ def mark_near_duplicate_vectors(
 
     Vectors that are null, empty or zero, hold a null or non-finite component or have a null label
     link with nothing, and neither do vectors of different lengths. Repeated rows count as links of
-    each other and get equal results. A null id is kept only if its component has no other.
+    each other and get equal results. A null id is kept only if its component has no other. An empty
+    table gives an empty one.
     """
     if not -1 < similarity <= 1:
         raise ValueError("similarity must be above -1 and at most 1")
@@ -134,18 +137,21 @@ def _digested(table: DataFrame, id_column: str, vector_column: str, label_column
 def _audited_findings(
     nodes: DataFrame, similarity: float, index: GraphIndex, store: Store
 ) -> tuple[DataFrame, float | None]:
-    truth, is_complete = _audit(nodes, similarity, index)
-    for _ in range(_ATTEMPTS):
+    sample = nodes.orderBy("digest.checksum").limit(index.audit_size).select(_NODE_COLUMNS).toArrow()
+    nodes, is_complete = nodes.select(_NODE_COLUMNS), len(sample) == nodes.count()
+    truth = _true_link_counts(nodes, sample, similarity)
+    if not is_complete and truth.count() < index.audit_linked:
+        planted = _planted_neighbours(sample, index.audit_linked, similarity)
+        truth = truth.union(_true_link_counts(nodes, planted, similarity))
+        nodes = nodes.union(nodes.sparkSession.createDataFrame(planted, nodes.schema))
+    while True:
         findings = materialize(_search(_indexed(nodes, similarity, index, store), similarity, index))
         audit = truth.join(_link_counts(findings), "node", "left")
         recall, linked = audit.selectExpr("avg(coalesce(links, 0) / true_links)", "count(*)").first()
-        if is_complete and not linked:
-            return findings, None
-        assured = recall if is_complete else recall_lower_bound(recall, linked)
-        if assured >= index.min_recall:
-            return findings, recall
+        assured = 1 if not linked else recall if is_complete else recall_lower_bound(recall, linked)
+        if index.is_exact or assured >= index.min_recall:
+            return findings.where("node >= 0 AND other >= 0"), recall
         index = index.widened()
-    raise RecallError(f"The audit assures a recall of only {assured:.3f} after {_ATTEMPTS} attempts; use larger shards")
 
 
 def recall_lower_bound(recall: float, count: int) -> float:
@@ -158,26 +164,22 @@ def _link_counts(findings: DataFrame) -> DataFrame:
     return findings.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _audit(nodes: DataFrame, similarity: float, index: GraphIndex) -> tuple[DataFrame, bool]:
-    """``node, true_links`` for the audited nodes that have links, and whether all nodes were audited."""
-    blocks = max(1, math.ceil(nodes.count() / index.audit_size))
-    block = F.pmod("digest.checksum", F.lit(blocks))
-    truth, done = [], 0
-
-    def suffices(linked: int) -> bool:
-        return linked >= max(index.audit_linked, 1) and recall_lower_bound(1, linked) > index.min_recall
-
-    while done < blocks and not suffices(len(truth)):
-        end = done + (_AUDIT_BLOCKS_AT_ONCE if done else 1)
-        truth += _true_link_counts(nodes, block.between(done, end - 1), similarity).collect()
-        done = end
-    return local_table(nodes.sparkSession, truth, "node long, true_links long"), done >= blocks
+def _planted_neighbours(sample: pa.Table, count: int, similarity: float) -> pa.Table:
+    """Nodes just within a link's reach of sampled ones. They have negative ids and stand for no rows."""
+    sources, random = sample.take(np.arange(count) % len(sample)), np.random.default_rng(0)
+    lengths, angle = pc.list_value_length(sources["vector"]).to_numpy(), _PLANTED_ANGLE_SHARE * math.acos(similarity)
+    along = _unit_vectors(sources["vector"])
+    in_use = np.arange(along.shape[1]) < lengths[:, None]
+    aside = random.normal(size=along.shape) * in_use
+    aside -= (aside * along).sum(axis=1, keepdims=True) * along
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-9)
+    vectors = Ragged((math.cos(angle) * along + math.sin(angle) * aside)[in_use], offsets_of(lengths))
+    columns = -1 - np.arange(count), random.integers(-(2**63), 2**63, count), sources["space"], np.zeros(count, int)
+    return pa.table([*columns, vectors.to_lists()], _NODE_COLUMNS).cast(sample.schema)
 
 
-def _true_link_counts(nodes: DataFrame, is_audited: Column, similarity: float) -> DataFrame:
-    """``node, links`` for the audited nodes that have links, comparing them with all nodes in blocks."""
-    names = ["node", "space", "copies", "vector"]
-    sample = nodes.where(is_audited).select(names).toArrow()
+def _true_link_counts(nodes: DataFrame, sample: pa.Table, similarity: float) -> DataFrame:
+    """``node, true_links`` for those of the sample that have links, comparing them with all nodes in blocks."""
     audited = per_worker(nodes.sparkSession, sample, _by_space)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,7 @@ def _true_link_counts(nodes: DataFrame, is_audited: Column, similarity: float) -
                         links = ((queries[some] @ vectors.T >= similarity) & (askers[some, None] != ids)) @ copies
                         yield pa.record_batch({"node": askers[some][links > 0], "links": links[links > 0]})
 
-    return _link_counts(nodes.select(names).mapInArrow(count, "node long, links long"))
+    return materialize(_link_counts(nodes.mapInArrow(count, "node long, links long")).toDF("node", "true_links"))
 
 
 def _by_space(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -206,6 +208,8 @@ def _indexed(nodes: DataFrame, similarity: float, index: GraphIndex, store: Stor
     sizes = members.groupBy("space", "cell").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("parts"))
     sized = join_salted(members, materialize(sizes), ["space", "cell"], "node")
     placed = sized.withColumn("part", F.pmod("draw", "parts"))
+    if index.is_exact:
+        return store(placed.selectExpr("*", "array_repeat(0L, 0) AS neighbours", "array_repeat(0L, 0) AS close"))
 
     shards = placed.selectExpr("xxhash64(space, cell, part) AS tile", "draw", "node", "vector")
     schema = "node long, neighbours array<long>, close array<long>"
@@ -217,7 +221,7 @@ def _indexed(nodes: DataFrame, similarity: float, index: GraphIndex, store: Stor
 def _router(nodes: DataFrame, index: GraphIndex) -> Callable:
     """A column function from a vector to its cells, which are as many as the largest space needs."""
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    if largest <= 2 * index.shard_size:
+    if index.is_exact or largest <= 2 * index.shard_size:
         return lambda _: F.array(F.lit(0).cast("long"))
     # The more cells there are, the more borders can part two close vectors.
     overlap = index.overlap + math.ceil(math.log(largest / index.shard_size, _GROWTH_PER_OVERLAP))
@@ -293,8 +297,27 @@ def _verified_pairs(similarity: float, index: GraphIndex, tile: pa.RecordBatch)
     if not len(askers) or not len(targets):
         return askers[:0], targets[:0]
     exact = _unit_vectors(tile["vector"])
-    queries, vectors = exact[askers].astype(np.float32), exact[targets].astype(np.float32)
+    found = askers[:, None] != targets
+    if not index.is_exact:
+        found &= _reached(similarity, index, tile, exact, askers, targets)
+
+    finders, met = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+    linked = np.zeros((len(tile), len(tile)), bool)
+    verified = exact[askers[finders]] @ exact[targets[met]].T >= similarity
+    linked[np.ix_(askers[finders], targets[met])] = found[np.ix_(finders, met)] & verified
+    return np.nonzero(np.triu(linked | linked.T))
+
 
+def _reached(
+    similarity: float,
+    index: GraphIndex,
+    tile: pa.RecordBatch,
+    exact: np.ndarray,
+    askers: np.ndarray,
+    targets: np.ndarray,
+) -> np.ndarray:
+    """Which targets the graph search of each asker finds in range."""
+    queries, vectors = exact[askers].astype(np.float32), exact[targets].astype(np.float32)
     neighbours = Ragged.of_lists(tile["neighbours"].take(targets))
     places = pc.index_in(pa.array(neighbours.values), tile["node"].take(targets)).fill_null(-1).to_numpy()
     edges = np.zeros((len(targets), len(targets)), bool)
@@ -303,14 +326,7 @@ def _verified_pairs(similarity: float, index: GraphIndex, tile: pa.RecordBatch)
     beams = greedy_search(queries, vectors, edges, medoid(vectors), index.beam_width)
     # A query that is itself in the graph is in its own range, even if no edge leads there.
     own_places = np.searchsorted(targets, askers).clip(max=len(targets) - 1)
-    found = expand_range(queries, vectors, edges, np.column_stack([beams, own_places]), _search_radius(similarity))
-    found &= askers[:, None] != targets
-
-    finders, met = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-    linked = np.zeros((len(tile), len(tile)), bool)
-    verified = exact[askers[finders]] @ exact[targets[met]].T >= similarity
-    linked[np.ix_(askers[finders], targets[met])] = found[np.ix_(finders, met)] & verified
-    return np.nonzero(np.triu(linked | linked.T))
+    return expand_range(queries, vectors, edges, np.column_stack([beams, own_places]), _search_radius(similarity))
 
 
 def _summarised(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -331,7 +347,8 @@ def _summarised(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) ->
     for one, other in ((first, second), (second, first)):
         np.add.at(links, one[here], copies[other[here]])
         yield _findings(ids[one[across]], ids[other[across]], copies[other[across]], None)
-    roots = smallest_reachable(len(tile), first[here], second[here])
+    real = here & (copies[first] > 0) & (copies[second] > 0)
+    roots = smallest_reachable(len(tile), first[real], second[real])
     yield _findings(ids[links > 0], ids[roots[links > 0]], links[links > 0], tile["tile"][0].as_py())
 
 

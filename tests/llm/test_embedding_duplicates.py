@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from foldwright.llm import jobs
 from foldwright.llm.clustering import fit_codebooks, nearest_cells
 from foldwright.llm.embedding_duplicates import GraphIndex, mark_near_duplicate_vectors, recall_lower_bound
 from foldwright.llm.proximity_graph import build_graph, edge_matrix, greedy_search, medoid, robust_prune
@@ -107,10 +108,27 @@ def scattered_with_pairs(count: int, pairs: int) -> list[tuple]:
     return [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
 
 
-def test_the_audit_grows_until_it_meets_rare_links(spark):
+def test_a_small_audit_of_rare_links_plants_neighbours_that_leave_no_trace(spark):
     rows = marked(spark, scattered_with_pairs(600, 1), index=GraphIndex(audit_size=32))
     assert {row.audited_recall for row in rows} == {1.0}
-    assert [row.vec_id for row in rows if not row.kept] == [600]
+    assert sorted(row[:4] for row in rows if row.n_links or not row.kept) == [(0, 1, 0, True), (600, 1, 0, False)]
+    assert len(rows) == 601
+
+
+def test_an_index_that_keeps_missing_links_ends_in_the_exact_search(spark):
+    vectors, labels = planted_vectors()
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    hopeless = GraphIndex(shard_size=60, overlap=0, degree=1, beam_width=1, min_recall=1, attempts=1)
+    rows = sorted(marked(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), index=hopeless))
+    assert [row.n_links for row in rows] == (linked.sum(axis=1) - 1).tolist()
+
+
+def test_the_job_groups_within_labels(spark, tmp_path):
+    rows = [(1, [1.0, 0.1], 7), (2, [2.0, 0.3], 7), (3, [1.0, 0.1], 8)]
+    table = local_table(spark, rows, "vec_id long, embedding array<float>, label int")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.embedding_groups(spark, str(tmp_path)).collect()
+    assert sorted(row[:4] for row in found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
 def test_isolated_pairs_meet_among_many_cells_without_a_rebuild(spark):
