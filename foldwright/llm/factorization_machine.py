@@ -6,7 +6,10 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwright.llm.arrays import Ragged, offsets_of
-from foldwright.llm.optimizing import minimize_rows, sigmoid
+from foldwright.llm.optimizing import log_sigmoid, minimize_rows, sigmoid
+
+_FIRST_RATE = 0.1
+_RATE_DECAY = 0.5
 
 
 class SparseRows(NamedTuple):
@@ -56,11 +59,15 @@ def fit_machine(
     factor_scales: np.ndarray,
     rank: int,
     steps: int,
+    tolerance: float,
 ) -> FactorizationMachine:
     """Minimise the logistic loss over batches of rows and labels. ``seen`` counts the rows that have each input.
 
     Parameters have zero-mean normal priors, with the given scales as standard deviations. A step moves
     only the inputs of its batch, so each prior is shared out among the rows that have its input.
+
+    Training goes in cycles of ``steps`` batches, which should make whole passes. Each cycle starts at a
+    lower rate, and the last is the one that lowers the objective by less than the share ``tolerance``.
     """
     width = len(seen)
     # A row per input with its weight and factors, in units of their scales. The last row has the bias.
@@ -88,9 +95,15 @@ def fit_machine(
         slopes[:, 0] *= weight_scales[used]
         slopes[:, 1:] -= by_input(errors * values)[:, None] * machine.factors
         slopes[:, 1:] *= factor_scales[used, None]
-        slopes += rows * np.float32(by_input(None) * prior_shares[used] / len(labels))[:, None]
+        pull = rows * np.float32(by_input(None) * prior_shares[used] / len(labels))[:, None]
+        objectives[-1] += (pull * rows).sum() / 2 - log_sigmoid(log_odds * (2 * labels - 1)).mean()
+        slopes += pull
         slopes[-1, 0] = (sigmoid(log_odds) - labels).mean()
         return used, slopes
 
-    minimize_rows(gradient, table, steps, rate=0.1)
+    objectives, rate = [], _FIRST_RATE
+    while len(objectives) < 2 or objectives[-1] < (1 - tolerance) * objectives[-2]:
+        objectives.append(0.0)
+        minimize_rows(gradient, table, steps, rate)
+        rate *= _RATE_DECAY
     return scaled(table[:width], slice(width))

@@ -21,7 +21,7 @@ from foldwright.hashing import mix
 from foldwright.llm.arrays import Ragged
 from foldwright.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
 from foldwright.llm.tables import column, scratch_tables, text_of
-from foldwright.llm.tasks import with_computed
+from foldwright.llm.tasks import per_worker, with_computed
 from foldwright.llm.words import split_terms
 
 HASH_BITS = 20
@@ -33,7 +33,7 @@ _CHANCE_SURPRISE = 5.0
 # A term in this many documents gets half the factor scale. Rarer ones would mostly memorise their documents.
 _HALF_SCALE_DOCUMENTS = 20
 _BATCH_ROWS = 256
-_INPUTS_AT_ONCE = 2**22
+_INPUTS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,14 @@ class Training:
     """The bounds and settings of a fit.
 
     At most ``max_rows`` labelled documents are drawn, by a hash of their id. The machine reads all
-    of their terms.
+    of their terms, in cycles of whole passes with at least ``cycle_steps`` batches, until a cycle
+    improves the objective by less than the share ``tolerance``.
     """
 
     max_rows: int = 20_000
     rank: int = 8
-    steps: int = 400
+    cycle_steps: int = 100
+    tolerance: float = 0.05
     weight_scale: float = 12.0
     factor_scale: float = 0.25
 
@@ -81,14 +83,19 @@ def fit_toxicity(
         examples = store(longest.select("id", "label", "text.*"))
         total, toxic = examples.selectExpr("count(*) + 2", "coalesce(sum(label), 0) + 1").first()
         terms, seen, evidence = _weigh_terms(examples, toxic / total)
+        parts = max(1, math.ceil(seen.sum() / _INPUTS_AT_ONCE))
+        examples = examples.withColumn("draw", F.xxhash64("id")).withColumn("part", F.pmod("draw", F.lit(parts)))
+        examples = store(examples.repartitionByRange(parts, "part"))
+        per_pass = sum(math.ceil(size / _BATCH_ROWS) for _, size in examples.groupBy("part").count().collect())
         machine = fit_machine(
-            _batches(examples, _PlaceTable(terms), max(1, math.ceil(seen.sum() / _INPUTS_AT_ONCE))),
+            _batches(examples, _PlaceTable(terms), parts),
             math.log(toxic / (total - toxic)),
             seen,
             training.weight_scale * evidence,
             training.factor_scale * seen / (seen + _HALF_SCALE_DOCUMENTS),
             training.rank,
-            training.steps if len(terms) else 0,
+            per_pass * math.ceil(training.cycle_steps / per_pass) if len(terms) else 0,
+            training.tolerance,
         )
     return ToxicityModel(terms, machine)
 
@@ -98,15 +105,20 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the probability that the whole text is toxic, without a shuffle.
 
-    Null and empty texts get the score of a text without known terms. Repeated rows score alike.
+    Null and empty texts get the score of a text without known terms. Repeated rows score alike. The
+    score replaces a column of its name, and an empty table stays empty.
     """
-    place_of = _PlaceTable(model.terms)
+
+    def build(arrays: tuple) -> tuple[_PlaceTable, FactorizationMachine]:
+        return _PlaceTable(arrays[0]), FactorizationMachine(*arrays[1:])
+
+    built = per_worker(docs.sparkSession, (model.terms, *model.machine), build)
 
     def score(texts: pa.Array) -> list:
-        terms = _hashed_terms(texts)
+        (place_of, machine), terms = built(), _hashed_terms(texts)
         places, counts = place_of(terms).distinct()
         inputs = _strengths(counts, terms.lengths[places.owners()] // _TERMS_PER_WORD)
-        return [model.machine.probabilities(SparseRows(places, inputs))]
+        return [machine.probabilities(SparseRows(places, inputs))]
 
     return with_computed(docs, text_column, score, f"`{score_column}` double")
 
@@ -161,8 +173,7 @@ def _batches(examples: DataFrame, place_of: _PlaceTable, parts: int) -> Iterator
 
     @lru_cache(maxsize=1)
     def gathered(part: int) -> tuple[SparseRows, np.ndarray]:
-        own = examples.withColumn("draw", F.xxhash64("id")).where(f"pmod(draw, {parts}) = {part}")
-        sample = own.toArrow().sort_by("draw")
+        sample = examples.where(f"part = {part}").toArrow().sort_by("draw")
         terms, counts = (Ragged.of_lists(sample[name].combine_chunks()) for name in ("terms", "counts"))
         inputs = _strengths(counts.values, sample["words"].to_numpy()[terms.owners()])
         return SparseRows(place_of(terms), inputs.astype(np.float32)), sample["label"].to_numpy()
