@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 TEXT = "#text"
-FEATURES_PER_NODE = 10
+FEATURES_PER_NODE = 14
+MAX_DEPTH = 256
 
 # Element names by how HTML lays them out.
 _BLOCKS = frozenset(
@@ -19,9 +20,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
-# What element names, roles and the words of classes and ids suggest, in order of precedence.
+# What element names, roles and the words of classes and ids suggest. An element may have several hints.
 HINT_WORDS = {
-    "discussion": "comment comments reply replies responses discussion disqus related recommended teaser".split(),
+    "discussion": """comment comments reply replies responses discussion disqus reader readers feedback related
+        recommended teaser""".split(),
     "furniture": """nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo copyright aside
         sidebar complementary widget ad ads advert advertisement adsense sponsor sponsored promo cookie cookies
         consent gdpr notice alert dialog modal popup form search login signup subscribe newsletter share sharing
@@ -29,13 +31,13 @@ HINT_WORDS = {
     "heading": "header masthead banner topbar".split(),
     "content": "article main content post entry story text".split(),
 }
+UNWANTED = frozenset({"discussion", "furniture"})
 
-_HINTS = {word: (rank, hint) for rank, (hint, words) in enumerate(HINT_WORDS.items()) for word in words}
+_HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_SWITCH = re.compile(r"(?<!\S)(has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
-_DEEPEST = 256
 
 
 @dataclass(slots=True)
@@ -45,20 +47,22 @@ class Node:
     tag: str
     parent: int
     depth: int
-    hint: str = ""
+    hints: frozenset[str] = frozenset()
     text: str = ""
     chars: int = 0
     linked_chars: int = 0
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, max_depth: int) -> None:
         super().__init__()
+        self._max_depth = max_depth
         self.nodes = [Node("body", -1, 0)]
-        # Each open element, the node that its text belongs to, and whether that text is visible.
-        self._open = [("", 0, True)]
+        # Each open element, the node that its text belongs to, whether that is visible, and its inline hints.
+        self._open = [("", 0, True, frozenset())]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._inline_hints: list[frozenset[str]] = []
         self._linked_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -68,15 +72,16 @@ class _TreeBuilder(HTMLParser):
             return
         while tag in _ENDED_BY.get(current := self.nodes[self._open[-1][1]].tag, ()) and self._open_counts[current]:
             self.handle_endtag(current)
-        _, node, visible = self._open[-1]
+        _, node, visible, inline = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        hints = _hints(tag, attributes)
         if tag in _BLOCKS:
-            # As in browsers, elements nested too deeply become siblings; their text is kept.
-            parent = node if self.nodes[node].depth < _DEEPEST else self.nodes[node].parent
+            parent = node if self.nodes[node].depth < self._max_depth else self.nodes[node].parent
             node = len(self.nodes)
-            self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, _hint(tag, attributes)))
-        self._open.append((tag, node, visible and not hidden and tag not in _NOT_TEXT))
+            self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, hints))
+        inline = frozenset() if tag in _BLOCKS or tag in ("html", "body") else inline | hints
+        self._open.append((tag, node, visible and not hidden and tag not in _NOT_TEXT, inline))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,24 +100,31 @@ class _TreeBuilder(HTMLParser):
         if self._open[-1][2]:
             self._pieces.append(data)
             self._linked_chars += len(data) if self._open_counts["a"] else 0
+            if not data.isspace():
+                self._inline_hints.append(self._open[-1][3])
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             parent = self._open[-1][1]
             depth, linked = self.nodes[parent].depth + 1, min(self._linked_chars, len(text))
-            self.nodes.append(Node(TEXT, parent, depth, "", text, len(text), linked))
-        self._pieces, self._linked_chars = [], 0
+            # An inline element speaks for a block only if it holds all of its text.
+            hints = frozenset.intersection(*self._inline_hints) & UNWANTED
+            self.nodes.append(Node(TEXT, parent, depth, hints, text, len(text), linked))
+        self._pieces, self._inline_hints, self._linked_chars = [], [], 0
 
 
-def _hint(tag: str, attributes: dict[str, str]) -> str:
+def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
     words = [tag, *map(str.lower, _NAME_WORDS.findall(_LAYOUT_SWITCH.sub("", names)))] if names else [tag]
-    return min((_HINTS[word] for word in words if word in _HINTS), default=(0, ""))[1]
+    return frozenset(_HINTS[word] for word in words if word in _HINTS)
 
 
-def parse_page(html: str) -> list[Node]:
-    """The nodes in page order, starting with the root. Any text parses, however malformed or cut off."""
-    builder = _TreeBuilder()
+def parse_page(html: str, max_depth: int = MAX_DEPTH) -> list[Node]:
+    """The nodes in page order, starting with the root. Any text parses, however malformed or cut off.
+
+    Elements below ``max_depth`` become siblings, which bounds the passes over the tree and loses no text.
+    """
+    builder = _TreeBuilder(max_depth)
     # Marked sections are comments to a browser, but some of them make the standard parser raise.
     builder.feed(html.replace("<![", "<!-["))
     if not _UNFINISHED_MARKUP.match(builder.rawdata):
@@ -131,15 +143,43 @@ def article_relations(nodes: list[Node]) -> list[str]:
     Those are the ``article`` elements that are no comments or teasers, else the ``main`` elements.
     On a page without either, all nodes are ``undeclared``.
     """
-    beside = [False] * len(nodes)
-    for place, node in enumerate(nodes[1:], 1):
-        beside[place] = beside[node.parent] or node.hint == "discussion" or node.tag in ("aside", "nav", "footer")
+    beside = _beside_the_article(nodes)
     for tag in ("article", "main"):
         if declared := {place for place, node in enumerate(nodes) if node.tag == tag and not beside[place]}:
             break
-    else:
-        return ["undeclared"] * len(nodes)
+    return _relations(nodes, declared)
+
 
+def _named_body_relations(nodes: list[Node]) -> list[str]:
+    """The same for the element with the most prose among those named as content, a weaker kind of declaration."""
+    beside = _beside_the_article(nodes)
+    named = [place for place, node in enumerate(nodes) if node.hints == {"content"} and not beside[place]]
+    titled = holds_title(nodes)
+    best = sorted(named, key=lambda place: (titled[place], nodes[place].chars - nodes[place].linked_chars))[-1:]
+    return _relations(nodes, set(best))
+
+
+def holds_title(nodes: list[Node]) -> list[bool]:
+    titled = [node.tag == "h1" for node in nodes]
+    for place in range(len(nodes) - 1, 0, -1):
+        titled[nodes[place].parent] |= titled[place]
+    return titled
+
+
+def _beside_the_article(nodes: list[Node]) -> list[bool]:
+    """In a sidebar, menu, footer or discussion. What holds the title, or opens an untitled page, is no discussion."""
+    beside, titled, content_so_far = [False] * len(nodes), holds_title(nodes), 0
+    for place, node in enumerate(nodes[1:], 1):
+        leads = titled[place] or ("content" in node.hints and node.chars > 4 * content_so_far and not titled[0])
+        is_discussion = "discussion" in node.hints and not leads
+        beside[place] = beside[node.parent] or is_discussion or node.tag in ("aside", "nav", "footer")
+        content_so_far += 0 if beside[place] or not node.text else node.chars - node.linked_chars
+    return beside
+
+
+def _relations(nodes: list[Node], declared: set[int]) -> list[str]:
+    if not declared:
+        return ["undeclared"] * len(nodes)
     relations = ["outside"] * len(nodes)
     for place, node in enumerate(nodes[1:], 1):
         if node.parent in declared or relations[node.parent] == "inside":
@@ -153,26 +193,28 @@ def article_relations(nodes: list[Node]) -> list[str]:
 def describe(nodes: list[Node]) -> list[tuple[str, ...]]:
     """The same number of features for each node: its markup, its place and the kind of text under it."""
     page_prose = max(1, nodes[0].chars - nodes[0].linked_chars)
-    titled = [node.tag == "h1" for node in nodes]
-    for place in range(len(nodes) - 1, 0, -1):
-        titled[nodes[place].parent] |= titled[place]
+    names = ["+".join(sorted(node.hints)) for node in nodes]
 
-    def features(node: Node, relation: str, has_title: bool) -> tuple[str, ...]:
+    def features(node: Node, name: str, relation: str, to_named: str, has_title: bool) -> tuple[str, ...]:
         links = 3 * node.linked_chars // max(1, node.chars)
         share = 4 * (node.chars - node.linked_chars) // page_prose
-        above = nodes[max(node.parent, 0)]
-        kind = node.hint or ("leaf" if node.tag == TEXT else "box" if node.tag in ("div", "section", "td") else "flow")
+        above = max(node.parent, 0)
+        kind = name or ("leaf" if node.tag == TEXT else "box" if node.tag in ("div", "section", "td") else "flow")
+        # A name counts for little on an element that wraps what the page itself puts forward.
+        wraps = has_title or relation == "holds" or (relation, to_named) == ("undeclared", "holds")
         return (
-            f"tag {node.tag}",
-            f"{node.tag} in {above.tag}",
-            f"kind {kind}",
-            f"{kind} in {above.hint}",
+            f"tag {node.tag} {wraps}",
+            f"{node.tag} in {nodes[above].tag}",
+            f"kind {kind} {wraps}",
+            *(f"{hint} {hint in node.hints} {wraps}" for hint in ("discussion", "furniture", "content")),
+            f"{kind} in {names[above]}",
             f"relation {relation}",
             f"{kind} {relation}",
+            f"{kind} {relation} named {to_named}",
             f"{kind} title {has_title}",
             f"{kind} links {links} {relation}",
             f"{kind} share {share} {relation}",
             f"{kind} length {min(node.chars.bit_length() // 2, 5)} {relation}",
         )
 
-    return list(map(features, nodes, article_relations(nodes), titled))
+    return list(map(features, nodes, names, article_relations(nodes), _named_body_relations(nodes), holds_title(nodes)))

@@ -24,7 +24,7 @@ class ContentModel(NamedTuple):
     weights: np.ndarray
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 1_000) -> ContentModel:
+def fit_content_model(labelled: DataFrame, max_pages: int = 1_500) -> ContentModel:
     """Train on at most ``max_pages`` rows of ``html`` and ``main_text``, drawn by hash.
 
     A block counts as content if it is a line of ``main_text``, and so does every element around it.
@@ -46,7 +46,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, html_column: str =
 
     Character references are decoded and each block's white space collapses to single spaces.
     ``<br>`` ends a block. Null, empty and textless pages give the empty text; malformed or cut-off
-    markup is read as far as it goes. Pages are independent and nothing is shuffled.
+    markup is read as far as it goes. Pages are independent, so repeated ones get equal texts, and
+    nothing is shuffled. ``text`` replaces a column of that name, and an empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> list:

@@ -2,7 +2,8 @@
 
 A page that declares its article in its markup labels itself. That teaches only the layouts that do
 so, so each page's text is also set in a random one of many common layouts, with and without such
-markup, where the main text is known by construction.
+markup, where the main text is known by construction. Names there mislead as they do on real sites:
+wrappers of the article are called after sidebars or comments, and furniture has names that no list knows.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,61 +14,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.dom import HINT_WORDS, Node, article_relations, parse_page
+from foldwright.llm.dom import HINT_WORDS, UNWANTED, Node, article_relations, holds_title, parse_page
 from foldwright.llm.tables import text_of
 
-_PARAGRAPHS = 8
-_PARAGRAPH_CHARS = 1_200
 _NEUTRAL_NAMES = ("wrapper", "container", "row", "inner", "page", "box", "layout has-sidebar")
 
 
 def self_labelled_pages(
-    pages: DataFrame, max_pages: int = 200, layouts: int = 600, html_column: str = "html"
+    pages: DataFrame, max_pages: int = 200, layouts: int = 900, paragraphs: int = 8, html_column: str = "html"
 ) -> DataFrame:
-    """``html, main_text`` for up to ``max_pages`` pages drawn by hash, and their text in about ``layouts`` layouts."""
+    """``html, main_text`` for up to ``max_pages`` pages drawn by hash, and their text in about ``layouts`` layouts.
+
+    A layout's article has up to ``paragraphs`` of the page's blocks, each whole.
+    """
     drawn = pages.select(text_of(html_column).alias("html")).where("html != ''")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = sorted({html for rows in batches for html in rows["html"].to_pylist()})
         for html in sample:
-            if labelled := list(_labelled(html, -(-layouts // len(sample)))):
+            if labelled := list(_labelled(html, -(-layouts // len(sample)), paragraphs)):
                 yield pa.record_batch(list(map(list, zip(*labelled))), ["html", "main_text"])
 
     return drawn.orderBy(F.xxhash64("html")).limit(max_pages).mapInArrow(label, "html string, main_text string")
 
 
-def _labelled(html: str, layouts: int) -> Iterator[tuple[str, str]]:
+def _labelled(html: str, layouts: int, paragraphs: int) -> Iterator[tuple[str, str]]:
     nodes = parse_page(html)
     if declared := _declared_blocks(nodes):
         yield html, "\n".join(declared)
     if blocks := declared or [node.text for node in nodes if node.text]:
         random = Random(html)
         for _ in range(layouts):
-            yield _Layout(random, [block[:_PARAGRAPH_CHARS].strip() for block in blocks]).page()
+            yield _Layout(random, random.sample(blocks, random.randint(1, min(len(blocks), paragraphs)))).page()
 
 
 def _declared_blocks(nodes: list[Node]) -> list[str]:
     wanted = [False] * len(nodes)
-    relations = article_relations(nodes)
+    relations, titled = article_relations(nodes), holds_title(nodes)
     for place, node in enumerate(nodes):
         continues = relations[place] == "inside" and (wanted[node.parent] or relations[node.parent] == "holds")
-        wanted[place] = continues and node.hint not in ("discussion", "furniture")
+        wanted[place] = continues and (titled[place] or not node.hints & UNWANTED)
     return [node.text for node, keep in zip(nodes, wanted) if keep and node.text]
 
 
 class _Layout:
-    """One random page around some of the given blocks. All other text is shuffled words, each piece numbered."""
+    """One random page around the given blocks. All other text is shuffled words, each piece numbered."""
 
     def __init__(self, random: Random, blocks: list[str]) -> None:
         self._random = random
-        self._paragraphs = random.sample(blocks, random.randint(1, min(len(blocks), _PARAGRAPHS)))
+        self._paragraphs = blocks
         self._words = " ".join(self._paragraphs).split()
         self._semantic = random.random() < 0.55
         self._phrases = 0
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        middle = self._article() + self._some(0.4, self._comments, self._furniture)
+        middle = self._misnamed(self._misnamed(self._article()) + self._some(0.4, self._comments, self._furniture))
         if self._random.random() < 0.4:
             middle = self._region("main", "content", middle)
         if not self._semantic and self._random.random() < 0.15:
@@ -75,7 +77,8 @@ class _Layout:
         middle = self._some(0.2, self._sidebar) + middle + self._some(0.4, self._sidebar)
         top = self._some(0.5, self._masthead, self._menu, self._furniture) + self._some(0.15, self._stray)
         bottom = self._some(0.15, self._stray) + self._some(0.5, self._furniture, self._footer)
-        return f"<body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body>", "\n".join(self._main_text)
+        body = self._misnamed(self._wrapped(top + self._misnamed(self._wrapped(middle)) + bottom))
+        return f"<body>{body}</body>", "\n".join(self._main_text)
 
     def _article(self) -> str:
         title = f"<h1>{self._content(self._phrase(8))}</h1>" if self._random.random() < 0.85 else ""
@@ -85,8 +88,21 @@ class _Layout:
         ending = self._some(0.15, self._footer, self._comments, self._furniture)
         tag = self._random.choice(["article", "article", "article", "main"])
         inner = title + self._wrapped("".join(parts), (*_NEUTRAL_NAMES, *HINT_WORDS["content"])) + ending
+        if self._random.random() < 0.12:
+            tag = tag if self._semantic else "div"
+            return f"<{tag} class='{self._word('content')} {self._word(*sorted(UNWANTED))}-open'>{inner}</{tag}>"
         return self._region(tag, "content", inner, unnamed=0.3)
 
+    def _misnamed(self, inner: str) -> str:
+        if self._random.random() >= 0.1:
+            return inner
+        name = self._word("furniture", "furniture", "discussion")
+        names = self._random.choice([name, f"{self._word('content')}-{name}"])
+        return self._random.choice([f"<form>{inner}</form>", *[f"<div class='{names}-wrap'>{inner}</div>"] * 3])
+
+    def _word(self, *hints: str) -> str:
+        return self._random.choice(HINT_WORDS[self._random.choice(hints)])
+
     def _paragraph(self, text: str) -> str:
         shapes = {
             "<p>{}</p>": 20,
@@ -115,12 +131,15 @@ class _Layout:
 
     def _sidebar(self) -> str:
         inner = f"<h3>{self._filler(4)}</h3>" + self._some(0.6, self._links, self._prose)
-        return self._region("aside", "furniture", inner)
+        return self._region("aside", "furniture", self._wrapped(inner, ("content", "box", "inner")))
 
     def _footer(self) -> str:
         return self._region("footer", "furniture", self._filler(20) + self._some(0.4, self._links, self._prose))
 
     def _furniture(self) -> str:
+        if self._random.random() < 0.2:
+            tag = self._random.choice(["ins", "span", "a"])
+            return f"<br><{tag} class={self._word('furniture')}>{self._filler(40)}</{tag}><br>"
         inner = self._prose(self._random.choice([40, 600])) if self._random.random() < 0.5 else self._filler(40)
         return f"<form>{inner}</form>" if self._random.random() < 0.15 else self._region(None, "furniture", inner)
 
@@ -131,6 +150,7 @@ class _Layout:
 
     def _comments(self) -> str:
         shape = self._random.choice(["<div class=comment>{}</div>", "<article>{}</article>", "<div>{}</div>", "{}"])
+        shape = shape.format(self._wrapped("{}", ("content", "text", "comment-content")))
         longest = self._random.choice([30, 90, 1500])
         entries = "".join(shape.format(self._prose(longest)) for _ in range(self._random.randint(1, 5)))
         return self._region(None, "discussion", f"<h3>{self._filler(3)}</h3>{entries}")
