@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from foldwright.llm import jobs
 from foldwright.llm.line_duplicates import drop_repeated_lines
-from foldwright.llm.near_duplicates import drop_near_duplicates
+from foldwright.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
 from foldwright.llm.packing import pack_documents
-from foldwright.llm.tables import unused_name, write_table
+from foldwright.llm.tables import scratch_tables, unused_name, write_table
 from foldwright.llm.tokenizing import tokenizer_file
 from foldwright.llm.toxicity import score_toxicity
 from foldwright.operators.frames import spread
 from foldwright.workspace import new_folder
 
+UNTOUCHED_CHARACTERS = 9
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below 0.7, by a model trained on the folder's labelled documents.
@@ -36,7 +38,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all of its lines goes. Null, empty and blank texts have none to lose and
     stay. Repeated rows are cleaned alike.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    texts = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    cleaned = drop_repeated_lines(texts, min_untouched=UNTOUCHED_CHARACTERS)
     changed = F.col("n_exact_lines") + F.col("n_near_lines") > 0
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -47,9 +50,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles.
 
-    Texts without words are in no group and stay. Of repeated rows, one stays.
+    Near copies have by now lost the lines that they shared, so they are first grouped by the texts
+    that the folder holds for them, where what is left comes from those. Then the rest are grouped
+    as they stand. Texts without words are in no group and stay. Of repeated rows, one stays.
     """
-    return drop_near_duplicates(docs)
+    remains = docs.select("doc_id", F.regexp_extract("text", r"\S.*", 0).alias("line")).where("line != ''").distinct()
+    uncut = jobs.read_table(spark, sf_dir, "documents").select("doc_id", "text").join(remains, "doc_id")
+    with scratch_tables(spark) as store:
+        groups = mark_near_duplicates(store(uncut.where("contains(text, line)").drop("line")))
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return drop_near_duplicates(docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
