@@ -37,6 +37,17 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir, tmp
     assert sorted(packed_ids(corpus_pipeline.pack_sequences(spark, docs, data_dir))) == [0, 4, 5, 6, 7]
 
 
+def test_a_near_copy_goes_although_it_has_lost_the_lines_it_shared(spark, tmp_path):
+    lines = [prose(seed, 40) for seed in range(20)]
+    texts = ["\n".join(lines), "\n".join([*lines[:-1], prose(99, 40)]), f"{prose(50, 60_000)}\n{lines[0]}"]
+    docs = local_table(spark, [(n, texts[n], None, None, len(texts[n])) for n in (0, 1, 2, 2)], DOCUMENTS)
+    docs = write_table(docs, f"{tmp_path}/documents.parquet")
+    cleaned = write_table(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), f"{tmp_path}/lines")
+    assert cleaned.where("doc_id = 1").first().text == prose(99, 40)
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, str(tmp_path))
+    assert sorted(row[:2] for row in kept.collect()) == [(0, texts[0]), (2, prose(50, 60_000))]
+
+
 def test_a_run_packs_exactly_the_texts_that_are_left(spark, tiny_dir, tmp_path):
     sequences = corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
     left = spark.read.parquet(f"{tmp_path}/near_dedup").collect()
