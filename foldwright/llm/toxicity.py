@@ -33,7 +33,7 @@ _CHANCE_SURPRISE = 5.0
 # A term in this many documents gets half the factor scale. Rarer ones would mostly memorise their documents.
 _HALF_SCALE_DOCUMENTS = 20
 _BATCH_ROWS = 256
-_INPUTS_AT_ONCE = 2**21
+_INPUTS_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,14 @@ class Training:
     """The bounds and settings of a fit.
 
     At most ``max_rows`` labelled documents are drawn, by a hash of their id. The machine reads all
-    of their terms, in cycles of whole passes with at least ``cycle_steps`` batches, until a cycle
-    improves the objective by less than the share ``tolerance``.
+    of their terms. Its rate falls to zero over whole passes: at least ``passes``, and enough for
+    ``steps`` batches. So every drawn document is fitted equally often, however many there are.
     """
 
     max_rows: int = 20_000
     rank: int = 8
-    cycle_steps: int = 100
-    tolerance: float = 0.05
+    steps: int = 400
+    passes: int = 4
     weight_scale: float = 12.0
     factor_scale: float = 0.25
 
@@ -85,7 +85,6 @@ def fit_toxicity(
         terms, seen, evidence = _weigh_terms(examples, toxic / total)
         parts = max(1, math.ceil(seen.sum() / _INPUTS_AT_ONCE))
         examples = examples.withColumn("draw", F.xxhash64("id")).withColumn("part", F.pmod("draw", F.lit(parts)))
-        examples = store(examples.repartitionByRange(parts, "part"))
         per_pass = sum(math.ceil(size / _BATCH_ROWS) for _, size in examples.groupBy("part").count().collect())
         machine = fit_machine(
             _batches(examples, _PlaceTable(terms), parts),
@@ -94,8 +93,7 @@ def fit_toxicity(
             training.weight_scale * evidence,
             training.factor_scale * seen / (seen + _HALF_SCALE_DOCUMENTS),
             training.rank,
-            per_pass * math.ceil(training.cycle_steps / per_pass) if len(terms) else 0,
-            training.tolerance,
+            per_pass * max(training.passes, math.ceil(training.steps / per_pass)) if len(terms) else 0,
         )
     return ToxicityModel(terms, machine)
 

@@ -49,7 +49,7 @@ def test_a_pair_of_mid_frequency_words_is_learned_in_a_large_vocabulary(spark):
 def test_examples_gathered_in_parts_are_all_learned_from(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_INPUTS_AT_ONCE", 30)
     docs = documents(spark, [(n, f"w{n}") for n in range(40)])
-    model = fit_toxicity(docs, local_table(spark, [(n, n % 2) for n in range(40)], LABELS), Training(cycle_steps=1))
+    model = fit_toxicity(docs, local_table(spark, [(n, n % 2) for n in range(40)], LABELS), Training(steps=1))
     assert len(model.terms) == 120 and model.machine.weights.all()
 
 
