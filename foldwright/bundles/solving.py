@@ -1,25 +1,39 @@
 """Predicting for every bundle in safe mode.
 
-All bundles share one set of feature jobs and are then fitted side by side, one per group. A
-bundle's files are single values, and its sparse inputs grow only in proportion to them.
+All bundles share one set of feature jobs, and the linear solver of large tables. Small bundles are
+fitted side by side, each within a task. A large one is spread over the cluster as a table of its
+own, with its statistics and gradients aggregated like any other's. Both ways give the same model.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwright.bundles.features import bundle_features
-from foldwright.bundles.linear import design_of, fit_logistic, fit_ridge
 from foldwright.bundles.reading import BUNDLE, cells_of, with_roles
+from foldwright.bundles.small_fit import fitted_margins
+from foldwright.concurrency import map_together
 from foldwright.errors import describe
 from foldwright.functions.flags import OTHER, truth_value
 from foldwright.functions.numbers import parse_number
+from foldwright.functions.sql import literal
+from foldwright.models.experiment import Experiment, prediction
+from foldwright.models.preprocessing import CATEGORIES, Gathered, Inputs
+from foldwright.models.vectors import NUMBERS
 from foldwright.operators.frames import aggregate, project, shuffle_partitions, with_columns
-from foldwright.operators.labels import REGRESSION
+from foldwright.operators.labels import BINARY, REGRESSION, NumericTarget
 from foldwright.plans.recipes import SAFE
+from foldwright.schema import LABEL, ROW, SPLIT, TEST, TRAIN
 from foldwright.workspace import materialize
 
+# A bundle whose two tables have more cells than this is fitted by many tasks.
+TASK_CELLS = 2**18
+
+(_CLASSIFIER,), (_REGRESSOR,) = SAFE.candidates(BINARY, False), SAFE.candidates(REGRESSION, False)
+_CLASS_COUNT = "coalesce(array_size(classes), 0)"
 _SOLUTION = pa.schema({BUNDLE: pa.int64(), "estimates": pa.list_(pa.float64()), "failure": pa.string()})
 
 
@@ -79,20 +93,46 @@ def _classes(bundles: DataFrame) -> DataFrame:
 
 
 def _solutions(bundles: DataFrame) -> DataFrame:
-    partitions = shuffle_partitions(bundles.sparkSession)
-    features = bundle_features(bundles.repartition(partitions, BUNDLE), SAFE.features)
+    spark, partitions = bundles.sparkSession, shuffle_partitions(bundles.sparkSession)
+    is_large = f"bigint(size(train.records) + size(test.records)) * size(train.header) > {TASK_CELLS}"
+    large = [row[BUNDLE] for row in bundles.where(is_large).select(BUNDLE).collect()]
+    small = bundles.where(f"NOT ({is_large})")
+    features = bundle_features(small.repartition(partitions, BUNDLE), SAFE.features)
     # The id is given a new alias because both sides of the cogroup stem from the same table.
-    labels = project(bundles, ["labels"], {BUNDLE: BUNDLE, "class_count": "coalesce(array_size(classes), 0)"})
+    labels = project(small, ["labels"], {BUNDLE: BUNDLE, "class_count": _CLASS_COUNT})
     # Fitting is costly for its size in bytes, so the partition count is fixed rather than coalesced.
     groups = [table.repartition(partitions, BUNDLE).groupBy(BUNDLE) for table in (labels, features)]
-    return groups[0].cogroup(groups[1]).applyInArrow(_solve_group, from_arrow_schema(_SOLUTION))
+    in_tasks = groups[0].cogroup(groups[1]).applyInArrow(_solve_group, from_arrow_schema(_SOLUTION))
+    return reduce(DataFrame.union, map_together(spark, partial(_solve_as_table, bundles), large), in_tasks)
+
+
+def _solve_as_table(bundles: DataFrame, bundle_id: int) -> DataFrame:
+    bundle = bundles.where(f"{BUNDLE} = {bundle_id}")
+    class_count, train_rows = bundle.selectExpr(_CLASS_COUNT, "size(labels)").first()
+    labels = bundle.selectExpr(f"posexplode(labels) AS ({ROW}, {LABEL})")
+    if not class_count:
+        labels = NumericTarget.fit(labels, LABEL).with_labels(labels)
+
+    def in_order(value: str, kind: str) -> str:
+        return f"sort_array(collect_list(struct(feature, {value})) FILTER (WHERE {kind})).{value}"
+
+    arrays = {NUMBERS: in_order("number", "NOT is_text"), CATEGORIES: in_order("text", "is_text")}
+    records = aggregate(bundle_features(bundle, SAFE.features), [f"row_no AS {ROW}"], arrays).join(labels, ROW, "left")
+    rows = materialize(with_columns(records, {SPLIT: f"if({ROW} < {train_rows}, '{TRAIN}', '{TEST}')"}))
+    inputs = Inputs(*(list(map(str, range(len(values)))) for values in rows.select(NUMBERS, CATEGORIES).first()))
+    learner = _CLASSIFIER if class_count else _REGRESSOR
+    scores = Experiment(Gathered(inputs, rows), class_count).refit([learner])
+
+    estimate, failure = f"double({prediction(learner.name, class_count)})", literal(scores.errors.get(learner.name))
+    estimates = f"if({failure} IS NULL, sort_array(collect_list(struct({ROW}, {estimate} AS value))).value, NULL)"
+    return scores.table.selectExpr(f"bigint({bundle_id})", estimates, f"string({failure})")
 
 
 def _solve_group(task: pa.Table, features: pa.Table) -> pa.Table:
     (bundle,) = task.to_pylist()
     try:
         solution = {"estimates": _estimate(features, np.array(bundle["labels"], dtype=float), bundle["class_count"])}
-    except (ArithmeticError, ValueError) as error:
+    except ArithmeticError as error:
         solution = {"failure": describe(error)}
     return pa.Table.from_pylist([{BUNDLE: bundle[BUNDLE]} | solution], _SOLUTION)
 
@@ -102,14 +142,14 @@ def _estimate(features: pa.Table, labels: np.ndarray, class_count: int) -> np.nd
     features = features.sort_by([(name, "ascending") for name in ("is_text", "feature", "row_no")])
     row_count = features["row_no"][-1].as_py() + 1
     first_text = len(features) - features["is_text"].to_numpy().sum()
-    numbers = features["number"][:first_text].to_numpy().reshape(-1, row_count)
-    texts = features["text"][first_text:].to_numpy().reshape(-1, row_count)
+    numbers = features["number"][:first_text].to_numpy().reshape(-1, row_count).T
+    texts = features["text"][first_text:].to_numpy().reshape(-1, row_count).T
 
     if not class_count:
         labels = np.where(np.isnan(labels), np.nanmedian(labels), labels)
-    fitted = np.flatnonzero(~np.isnan(labels))
-    design = design_of(numbers, texts, fitted)
-    known, unknown = design.take(fitted), design.take(slice(len(labels), None))
-    if class_count:
-        return unknown.times(fit_logistic(known, labels[fitted], class_count)).argmax(axis=1).astype(float)
-    return np.asarray_chkfinite(unknown.times(fit_ridge(known, labels))[:, 0])
+    padded = np.pad(labels, (0, row_count - len(labels)), constant_values=np.nan)
+    learner = _CLASSIFIER if class_count else _REGRESSOR
+    margins = fitted_margins(learner, numbers, texts, padded, class_count)[len(labels) :]
+    if not class_count:
+        return np.nan_to_num(margins[:, 0])
+    return (margins.argmax(axis=1) if class_count > 2 else margins[:, 0] >= 0).astype(float)

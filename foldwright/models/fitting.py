@@ -115,7 +115,8 @@ def _fit_linear(sets: Sequence[TrainingSet], learners: Sequence[Logistic | Ridge
         warning = None if solution.converged else f"not converged after {solution.iterations} iterations"
         return Fit(linear_model(training, solution), warning=warning, steps=solution.iterations, solution=solution)
 
-    solutions = iter(solve([learner.objective(training) for training in sets for learner in learners]))
+    objectives = [learner.objective(training.reader, training.labels) for training in sets for learner in learners]
+    solutions = iter(solve(sets[0].blocks.summarise, objectives))
     return [[fit(training, next(solutions)) for _ in learners] for training in sets]
 
 

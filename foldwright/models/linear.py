@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import array, quote
+from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.linear_solver import Objective, Solution
 from foldwright.models.losses import estimates_of
-from foldwright.models.training import ModelSizes, TrainingSet
+from foldwright.models.training import Labels, ModelSizes, TrainingSet
 from foldwright.models.vectors import NUMBERS, SLOTS, Design, Packer, as_lists, as_matrix, output_type, to_output
 from foldwright.operators.frames import project, with_columns
 from foldwright.operators.lookup import FOUND, LookupTable
@@ -38,11 +39,10 @@ class Logistic:
     def within(self, sizes: ModelSizes) -> "Logistic":
         return self
 
-    def objective(self, training: TrainingSet) -> Objective:
-        labels = training.labels
+    def objective(self, reader: SubsetReader, labels: Labels) -> Objective:
         even = [labels.row_count / (labels.class_count * max(size, 1)) for size in labels.class_sizes]
         weights = [self.c * (weight if self.balanced else 1) for weight in even]
-        return Objective(training, weights, self.tolerance, self.max_iterations)
+        return Objective(reader, labels, weights, self.tolerance, self.max_iterations)
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,10 @@ class Ridge:
     def within(self, sizes: ModelSizes) -> "Ridge":
         return self
 
-    def objective(self, training: TrainingSet) -> Objective:
+    def objective(self, reader: SubsetReader, labels: Labels) -> Objective:
         # Errors cannot be told apart more finely than the target's own digits allow.
-        scale = max(training.labels.deviation, 1e-4 * abs(training.labels.mean))
-        return Objective(training, [1 / self.alpha], self.tolerance * scale, self.max_iterations)
+        scale = max(labels.deviation, 1e-4 * abs(labels.mean))
+        return Objective(reader, labels, [1 / self.alpha], self.tolerance * scale, self.max_iterations)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ among a *head* of bounded size, and only each slot's own for the long tail of ra
 """
 
 import math
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -19,8 +19,8 @@ import numpy as np
 from foldwright.hashing import mix
 from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.losses import derivatives, losses
-from foldwright.models.quasi_newton import REMEMBERED_STEPS, Finding, Minimum, Probe, dot, minimise
-from foldwright.models.training import TrainingSet
+from foldwright.models.quasi_newton import REMEMBERED_STEPS, Finding, dot, minimise
+from foldwright.models.training import Labels
 from foldwright.models.vectors import Design, Packer
 from foldwright.operators.blocks import Block, Summaries
 
@@ -43,7 +43,8 @@ class Objective:
     The intercept is not penalised. A numeric target has a single weight.
     """
 
-    training: TrainingSet
+    reader: SubsetReader
+    labels: Labels
     class_weights: Sequence[float]
     tolerance: float
     max_iterations: int
@@ -61,28 +62,26 @@ class Solution(NamedTuple):
     converged: bool
 
 
-def solve(objectives: Sequence[Objective]) -> list[Solution]:
-    """Minimise objectives whose training sets are views of the same blocks."""
-    largest = max((one.training.packer.width + 1) * one.training.labels.output_count for one in objectives)
+def solve(summarise: Callable[..., dict], objectives: Sequence[Objective]) -> list[Solution]:
+    """Minimise objectives over subsets of the blocks that ``summarise`` scans, as ``Blocks.summarise`` does."""
+    largest = max((one.reader.packer.width + 1) * one.labels.output_count for one in objectives)
     at_once = max(1, SOLVER_BYTES // (8 * largest * (2 * REMEMBERED_STEPS + 8)))
-    return [solution for wave in batched(objectives, at_once) for solution in _solve_together(wave)]
+    return [solution for wave in batched(objectives, at_once) for solution in _solve_together(summarise, wave)]
 
 
-def _solve_together(objectives: Sequence[Objective]) -> list[Solution]:
-    blocks = objectives[0].training.blocks
-    counted = _count_slots([objective.training for objective in objectives])
-    runs = [_Run(objective, *counted[objective.training.reader.number]) for objective in objectives]
+def _solve_together(summarise: Callable[..., dict], objectives: Sequence[Objective]) -> list[Solution]:
+    counted = _count_slots(summarise, {objective.reader.number: objective.reader for objective in objectives})
+    runs = [_Run(objective, *counted[objective.reader.number]) for objective in objectives]
     while requests := {key: run.request() for key, run in enumerate(runs) if run.solution is None}:
         scan, size = _Scan(requests), sum(request.answer_bytes for request in requests.values())
         finish = scan.invert if any(request.head is not None for request in requests.values()) else None
-        for key, sums in blocks.summarise(scan.measure, _added, size, finish).items():
+        for key, sums in summarise(scan.measure, _added, size, finish).items():
             runs[key].advance(*sums)
     return [run.solution for run in runs]
 
 
-def _count_slots(sets: Sequence[TrainingSet]) -> dict[int, np.ndarray]:
+def _count_slots(summarise: Callable[..., dict], readers: dict[int, SubsetReader]) -> dict[int, np.ndarray]:
     """Per subset, how many of its rows set each indicator, and a checksum of which rows those are."""
-    readers = {training.reader.number: training.reader for training in sets}
 
     def count(blocks: Iterator[Block]) -> Summaries:
         sums = {number: np.zeros((2, reader.packer.width), np.int64) for number, reader in readers.items()}
@@ -94,7 +93,7 @@ def _count_slots(sets: Sequence[TrainingSet]) -> dict[int, np.ndarray]:
                     np.add.at(sums[number][1], slots.ravel(), mix(own["keys"]).view(np.int64).repeat(slots.shape[1]))
         return sums.items()
 
-    return sets[0].blocks.summarise(count, task_bytes=sum(16 * reader.packer.width for reader in readers.values()))
+    return summarise(count, task_bytes=sum(16 * reader.packer.width for reader in readers.values()))
 
 
 class _Request(NamedTuple):
@@ -202,7 +201,7 @@ class _Run:
 
     def __init__(self, objective: Objective, slot_rows: np.ndarray, checksums: np.ndarray) -> None:
         self.solution: Solution | None = None
-        packer, labels = objective.training.packer, objective.training.labels
+        packer, labels = objective.reader.packer, objective.labels
         self._objective, self._row_counts = objective, np.append(slot_rows, labels.row_count)
         self._row_counts[: packer.number_count] = labels.row_count
         alike = np.unique_all(np.where(slot_rows > 0, checksums, np.arange(packer.width)))
@@ -213,15 +212,14 @@ class _Run:
         self._penalty = np.append(np.ones(packer.width), 0)
         self._outputs = np.flatnonzero(labels.class_sizes) if labels.class_count > 2 else np.zeros(1, int)
         start = np.column_stack([np.zeros((labels.output_count, packer.width)), labels.base_margins])
-        self._descent: Generator[Probe, Finding, Minimum] = minimise(
-            start, objective.tolerance, objective.max_iterations, curvature_is_exact=not self._in_tail.any()
-        )
+        is_exact = labels.output_count == 1 and not self._in_tail.any()
+        self._descent = minimise(start, objective.tolerance, objective.max_iterations, curvature_is_exact=is_exact)
         self._probe = next(self._descent)
 
     def request(self) -> _Request:
-        training, head = self._objective.training, self._head if self._probe.wants_curvature else None
-        class_weights = np.array(self._objective.class_weights)
-        return _Request(training.reader, training.labels.class_count, class_weights, self._probe.point, head)
+        objective, head = self._objective, self._head if self._probe.wants_curvature else None
+        class_weights = np.array(objective.class_weights)
+        return _Request(objective.reader, objective.labels.class_count, class_weights, self._probe.point, head)
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, *curvature: np.ndarray) -> None:
         penalised = self._penalty * self._probe.point

@@ -58,9 +58,6 @@ class Design(NamedTuple):
     def dense(cls, numbers: np.ndarray) -> "Design":
         return cls(numbers, np.zeros((len(numbers), 0), int), numbers.shape[1])
 
-    def take(self, rows: np.ndarray | slice) -> "Design":
-        return Design(self.numbers[rows], self.slots[rows], self.width)
-
     def cells(self, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The value of one slot in each of the rows."""
         is_number = slots < self.numbers.shape[1]
@@ -77,14 +74,6 @@ class Design(NamedTuple):
         of_numbers = np.einsum("rs,os->ro", np.ascontiguousarray(self.numbers), leading)
         return sum(padded.take(self.slots.T, axis=0), of_numbers)
 
-    def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        """The transpose's product with a matrix that has a row per row."""
-        places, repeats = self.slots.ravel() + 1, self.slots.shape[1]
-        sums = [np.bincount(places, column.repeat(repeats), self.width + 1)[1:] for column in values.T]
-        product = np.column_stack(sums).astype(float)
-        product[: self.numbers.shape[1]] = self.numbers.T @ values
-        return product
-
     def to_vectors(self) -> pa.Array:
         indices = np.hstack([np.broadcast_to(np.arange(self.numbers.shape[1]), self.numbers.shape), self.slots])
         values, is_set = np.hstack([self.numbers, np.ones(self.slots.shape)]), indices >= 0

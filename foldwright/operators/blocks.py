@@ -104,6 +104,18 @@ class Blocks:
             return _merged(_in_order(summaries.toArrow()), merge)
 
 
+def summarise_in_memory(
+    blocks: Sequence[Block],
+    measure: Callable[[Iterator[Block]], Summaries],
+    merge: Merge = np.add,
+    task_bytes: int = 0,
+    finish: Callable[[Hashable, Any], Any] | None = None,
+) -> dict:
+    """``Blocks.summarise`` for blocks that a task already holds."""
+    totals = _merged(measure(iter(blocks)), merge)
+    return {key: finish(key, summary) for key, summary in totals.items()} if finish else totals
+
+
 def joined(blocks: Iterable[Block], size: int) -> Iterator[Block]:
     """The same rows in blocks of at least ``size`` bytes, but for the last."""
     blocks = iter(blocks)

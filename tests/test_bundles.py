@@ -5,13 +5,17 @@ import pyarrow as pa
 import pytest
 
 from foldwright import Settings, predict_folder
-from foldwright.bundles import linear, solving
+from foldwright.bundles import solving
 from foldwright.bundles.features import bundle_features
 from foldwright.bundles.reading import read_bundles, with_roles
+from foldwright.bundles.small_fit import fitted_margins
 from foldwright.bundles.solving import solve_bundles
 from foldwright.jobs import files
 from foldwright.jobs.tables import read_table
+from foldwright.models import experiment
+from foldwright.models.linear import Logistic, Ridge
 from foldwright.models.preprocessing import Inputs
+from foldwright.operators.blocks import Blocks
 from foldwright.operators.frames import local_table
 from foldwright.plans.recipes import SAFE
 from tests import brute_force
@@ -88,20 +92,19 @@ def test_the_small_models_reach_their_minima():
     ]
     inputs = Inputs("abc", ["word", "d"])
     numbers, texts = ([[row[name] for row in rows] for name in names] for names in (inputs.numbers, inputs.categories))
-    design = linear.design_of(np.array(numbers, dtype=float), np.array(texts, dtype=object), np.arange(90))
-    plain = brute_force.one_hot_design(rows[:90], rows, inputs)
-    labels, known = rng.integers(0, 3, 90), design.take(slice(90))
+    plain, labels = brute_force.one_hot_design(rows[:90], rows, inputs), rng.integers(0, 3, 90)
 
-    estimates = design.times(linear.fit_ridge(known, labels))[:, 0]
-    assert estimates == pytest.approx(brute_force.ridge(plain[:90], labels, plain))
-    shares = np.exp(design.times(linear.fit_logistic(known, labels, 3)))
+    def margins(learner, known, class_count):
+        inputs = np.array(numbers, dtype=float).T, np.array(texts, dtype=object).T
+        return fitted_margins(learner, *inputs, np.append(known, [np.nan] * 30), class_count)
+
+    assert margins(Ridge("ridge", 1.0), labels, 0)[:, 0] == pytest.approx(brute_force.ridge(plain[:90], labels, plain))
+    shares = np.exp(margins(Logistic("many", 1.0, 1500), labels, 3))
     assert shares / shares.sum(axis=1)[:, None] == pytest.approx(
         brute_force.multinomial(plain[:90], labels, plain), rel=1e-4
     )
-    shares = np.exp(design.times(linear.fit_logistic(known, labels % 2, 2)))
-    assert shares[:, 1] / shares.sum(axis=1) == pytest.approx(
-        brute_force.logistic(plain[:90], labels % 2, plain), rel=1e-4
-    )
+    odds = np.exp(margins(Logistic("two", 1.0, 1500), labels % 2, 2))[:, 0]
+    assert odds / (1 + odds) == pytest.approx(brute_force.logistic(plain[:90], labels % 2, plain), rel=1e-4)
 
 
 def test_awkward_bundles_do_not_affect_each_other(spark):
@@ -145,6 +148,28 @@ def test_a_large_bundle_gets_the_predictions_of_a_run_on_its_tables(spark, tmp_p
     assert solved.predictions == [row.label for row in sorted(run.submission.collect())]
 
 
+@pytest.mark.parametrize("labels", ["abc" * 80, [n % 3 + n / 100 for n in range(240)]], ids=["classes", "numbers"])
+def test_a_bundle_spread_over_several_tasks_predicts_the_same(spark, monkeypatch, labels):
+    records = [f"{n},{n % 7 or ''},shop{n % 3}/{n % 4}" for n in range(300)]
+    lines = {
+        "train.csv": ["id,size,shop,label", *(f"{record},{label}" for record, label in zip(records, [*labels, ""]))],
+        "test.csv": ["id,size,shop", *records[250:]],
+        "sample_submission.csv": ["id,label", *["0,2.5"] * 50],
+    }
+    bundles = stored(spark, GOOD_BUNDLE, {name: "\n".join(own).encode() for name, own in lines.items()})
+
+    def predicted():
+        rows = sorted(solve_bundles(bundles).select("bundle_id", "predictions").collect())
+        return [to_number(answer) or answer for row in rows for answer in row.predictions]
+
+    in_one_task, partitions, summarise = predicted(), set(), Blocks.summarise
+    monkeypatch.setattr(solving, "TASK_CELLS", 1000)
+    monkeypatch.setattr(experiment, "partition_count", lambda *sizes: 3)
+    monkeypatch.setattr(Blocks, "summarise", lambda *a, **k: partitions.add(a[0].partitions) or summarise(*a, **k))
+    assert predicted() == pytest.approx(in_one_task)
+    assert (len(in_one_task), partitions) == (52, {3})
+
+
 def test_running_out_of_memory_fails_instead_of_falling_back(monkeypatch):
     def exhausted(*_):
         raise MemoryError("made-up shortage")

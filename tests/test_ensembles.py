@@ -28,10 +28,10 @@ class Fragile(Logistic):
 
     breaks_at: int = 0
 
-    def objective(self, training):
-        if training.labels.row_count >= self.breaks_at:
+    def objective(self, reader, labels):
+        if labels.row_count >= self.breaks_at:
             raise MemoryError("made-up failure")
-        return super().objective(training)
+        return super().objective(reader, labels)
 
 
 SOUND = Logistic("sound", 1.0, 10)

@@ -33,9 +33,9 @@ def work(monkeypatch):
 @pytest.mark.usefixtures("hasty_solvers")
 def test_the_second_run_does_only_what_the_first_left(spark, tiny_dir, tmp_path, work):
     rows = prediction.resume_search(spark, tiny_dir, str(tmp_path)).collect()
-    assert work == ["features", "quick_baseline", "data_first", "fast_full_blend"]
+    assert work == ["quick_baseline", "features", "data_first", "fast_full_blend"]
     tests = [row["row_no"] for row in read_rows(tiny_dir, "booking_test")]
-    runs = zip(work[1:], [1, 2, 2])
+    runs = [("quick_baseline", 1), ("data_first", 2), ("fast_full_blend", 2)]
     assert sorted(row[:3] for row in rows) == sorted((name, row_no, run) for name, run in runs for row_no in tests)
     assert {row.score for row in rows if row.chosen} == {max(row.score for row in rows)}
     assert all(row.cancelled == str(row.probability >= row.threshold) for row in rows)
@@ -62,7 +62,7 @@ def test_a_recipe_cut_off_while_being_stored_is_redone_with_the_same_result(spar
     again = auto_predict(dataset, str(tmp_path), UNHURRIED)
     assert [result.status for result in first.recipes] == ["failed", "done"]
     assert [(result.finished_in_run, result.reused) for result in resumed.report.recipes] == [(2, False), (1, True)]
-    assert work == ["features", "quick_baseline", "data_first", "quick_baseline"]
+    assert work == ["quick_baseline", "features", "data_first", "quick_baseline"]
 
     plain = auto_predict(dataset, f"{tmp_path}/plain", replace(UNHURRIED, resumable=False))
     for outcome in resumed, again:
