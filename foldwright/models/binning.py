@@ -67,5 +67,5 @@ def _quantiles(values: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> n
 
 def midpoints(lower: np.ndarray, upper: np.ndarray, slack: float = 0.0) -> np.ndarray:
     """Cuts that part the values, even neighbouring doubles. ``slack`` keeps a third, halfway value on the left."""
-    middle = lower / 2 + upper / 2 + slack
+    middle = lower / 2 + upper / 2 + np.minimum(slack, upper / 4 - lower / 4)
     return np.where(middle < upper, middle, lower)

@@ -19,7 +19,7 @@ import numpy as np
 from foldwright.hashing import mix
 from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.losses import derivatives, losses
-from foldwright.models.quasi_newton import REMEMBERED_STEPS, Finding, dot, minimise
+from foldwright.models.quasi_newton import Finding, dot, minimise
 from foldwright.models.training import Labels
 from foldwright.models.vectors import Design, Packer
 from foldwright.operators.blocks import Block, Summaries
@@ -28,12 +28,16 @@ HEAD_SLOTS = 384
 HEAD_NUMBERS = 1024
 # A model's matrices of second derivatives, one per output, hold about this many values at most.
 HEAD_CELLS = 2**22
-# Models share scans while their remembered steps take at most this much of the driver's memory.
+# Models share scans while their weights and remembered steps take at most this much of the caller's
+# memory. One that is too wide for that by itself remembers fewer steps.
 SOLVER_BYTES = 2**30
+REMEMBERED_STEPS = 24
 
 # A row sets several slots of the tail, and each would correct its whole error, so their steps are shortened.
 _TAIL_DAMPING = 2
 _LEAST_CURVATURE = 1e-9
+_FEWEST_STEPS = 3
+_WORKING_VECTORS = 8
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,7 @@ class Solution(NamedTuple):
 def solve(summarise: Callable[..., dict], objectives: Sequence[Objective]) -> list[Solution]:
     """Minimise objectives over subsets of the blocks that ``summarise`` scans, as ``Blocks.summarise`` does."""
     largest = max((one.reader.packer.width + 1) * one.labels.output_count for one in objectives)
-    at_once = max(1, SOLVER_BYTES // (8 * largest * (2 * REMEMBERED_STEPS + 8)))
+    at_once = max(1, SOLVER_BYTES // (8 * largest * (2 * REMEMBERED_STEPS + _WORKING_VECTORS)))
     return [solution for wave in batched(objectives, at_once) for solution in _solve_together(summarise, wave)]
 
 
@@ -213,7 +217,8 @@ class _Run:
         self._outputs = np.flatnonzero(labels.class_sizes) if labels.class_count > 2 else np.zeros(1, int)
         start = np.column_stack([np.zeros((labels.output_count, packer.width)), labels.base_margins])
         is_exact = labels.output_count == 1 and not self._in_tail.any()
-        self._descent = minimise(start, objective.tolerance, objective.max_iterations, curvature_is_exact=is_exact)
+        steps = min(max((SOLVER_BYTES // start.nbytes - _WORKING_VECTORS) // 2, _FEWEST_STEPS), REMEMBERED_STEPS)
+        self._descent = minimise(start, objective.tolerance, objective.max_iterations, steps, is_exact)
         self._probe = next(self._descent)
 
     def request(self) -> _Request:

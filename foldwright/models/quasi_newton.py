@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-REMEMBERED_STEPS = 24
-
 # The curvature changes ever more slowly, so it is measured at the start and in iterations 4, 16, 64 and so on.
 _REMEASURING_RATIO = 4
 _SUFFICIENT_DECREASE = 1e-4
@@ -34,7 +32,7 @@ class Minimum(NamedTuple):
 
 
 def minimise(
-    start: np.ndarray, tolerance: float, max_iterations: int, *, curvature_is_exact: bool = False
+    start: np.ndarray, tolerance: float, max_iterations: int, remembered_steps: int, curvature_is_exact: bool
 ) -> Generator[Probe, Finding, Minimum]:
     """Minimise a strictly convex function, whose value and gradient are sent in for each probe.
 
@@ -42,7 +40,7 @@ def minimise(
     must fall to ``tolerance``. Each probe after the first counts as an iteration. If the
     curvature is exact, it is asked for at every probe, which makes this Newton's method.
     """
-    point, steps = start, deque(maxlen=REMEMBERED_STEPS)
+    point, steps = start, deque(maxlen=remembered_steps)
     value, gradient, precondition = yield Probe(point, True)
     length, iterations, due = 1.0, 0, _REMEASURING_RATIO
     while not dot(gradient, precondition(gradient)) <= tolerance**2 * gradient.size:

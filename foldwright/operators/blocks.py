@@ -1,7 +1,7 @@
 """Rows packed into blocks of NumPy arrays, for training that scans a table many times.
 
 A block is one binary value, so a scan converts nothing row by row. Each task sums up its own
-blocks, and only those summaries travel: straight to the driver while they are few, and otherwise
+blocks, and only those summaries travel: straight to the caller while they are few, and otherwise
 through as many levels of shuffles as it takes. They are always merged in the order of the partitions.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from foldwright.workspace import materialize
 
 BLOCK_BYTES = 2**21
-# The driver takes summaries from the tasks themselves only up to this size in all.
+# The caller takes summaries from the tasks themselves only up to this size in all.
 GATHERED_BYTES = 2**27
 FAN_IN = 32
 

@@ -6,7 +6,7 @@ from foldwright.operators.blocks import Blocks, joined
 
 
 @pytest.mark.parametrize(("fan_in", "task_bytes", "gathered"), [(32, 8, 2 * 20), (3, 8, 2 * 3), (3, 2**40, 2)])
-def test_summaries_merge_in_order_and_reach_the_driver_only_when_few(spark, monkeypatch, fan_in, task_bytes, gathered):
+def test_summaries_merge_in_order_and_reach_the_caller_only_when_few(spark, monkeypatch, fan_in, task_bytes, gathered):
     def by_parity(own_blocks):
         return [(odd, block["ids"][block["ids"] % 2 == odd].tolist()) for block in own_blocks for odd in (0, 1)]
 
