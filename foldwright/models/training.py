@@ -12,7 +12,7 @@ from foldwright.operators.blocks import Blocks
 
 # Training partitions are sized by cells; a row also costs about as much as this many cells.
 _ROW_OVERHEAD_CELLS = 40
-_MIN_PARTITION_CELLS = 2**20
+_MIN_PARTITION_CELLS = 2**19
 _MAX_PARTITION_CELLS = 2**24
 MIN_BINNED_PARTITION_CELLS = 2**23
 # The margin of a class without rows, whose probability rounds to zero.

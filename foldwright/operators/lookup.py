@@ -13,6 +13,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ ENTRY = "_entry"
 
 HOT_KEY_SAMPLE = 0.01
 _ENTRY_OVERHEAD_BYTES = 48
+# After this many joins their entries go into one array, since Spark fuses only operators with few fields.
+_JOINS_PER_STEP = 6
 
 
 def keyed_cells(table: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
@@ -83,9 +86,15 @@ class LookupTable:
             return rows.selectExpr("*", f"{array([], entry_type)} AS {FOUND}")
         large = [key_no for key_no in range(len(keys)) if key_no in self.large_keys]
         small = {key_no: key for key_no, key in enumerate(keys) if key_no not in large}
-        # Small keys come last, so that a shuffle does not carry their entries.
-        joined = self._attach_small(self._join_large(rows, keys, large), small)
-        return project(joined, rows.columns, {FOUND: array(f"{ENTRY}_{key_no}" for key_no in range(len(keys)))})
+        if not large:
+            return self._attach_small(rows, small)
+        joined = self._join_large(rows, keys, large)
+        entries = {key_no: f"{ENTRY}_{key_no}" for key_no in large}
+        if small:
+            # Small keys come last, so that a shuffle does not carry their entries.
+            joined = self._attach_small(joined, small)
+            entries |= {key_no: f"get({FOUND}, {place})" for place, key_no in enumerate(small)}
+        return project(joined, rows.columns, {FOUND: array(entries[key_no] for key_no in range(len(keys)))})
 
     def cells(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One narrow row per input row and key: the row key, ``key_no``, ``key`` and ``_entry``."""
@@ -102,20 +111,18 @@ class LookupTable:
 
     def _attach_small(self, rows: DataFrame, keys: Mapping[int, str]) -> DataFrame:
         """A join per key, all against one broadcast. As a single statement, the chain is analysed only once."""
-        if not keys:
-            return rows
         # Packed in a struct, the rows' own columns add nothing to the code that is generated for each join.
         addresses = array(_address(str(no), key) for no, key in keys.items())
         addressed = project(rows, [], {"own": "struct(*)", "addresses": addresses})
-        joins = (
-            f"LEFT JOIN {{entries}} AS side_{no} ON side_{no}._address = addresses[{place}]"
-            for place, no in enumerate(keys)
-        )
-        entries = ", ".join(f"side_{no}.{ENTRY} AS {ENTRY}_{no}" for no in keys)
-        statement = f"SELECT own.*, {entries} FROM {{probe}} AS probe {' '.join(joins)}"
+        statement = "SELECT *, array() AS found FROM {probe}"
+        for places in batched(range(len(keys)), _JOINS_PER_STEP):
+            joins = " ".join(f"LEFT JOIN {{entries}} AS side_{n} ON side_{n}._address = addresses[{n}]" for n in places)
+            entries = array(f"side_{n}.{ENTRY}" for n in places)
+            statement = f"SELECT own, addresses, concat(found, {entries}) AS found FROM ({statement}) {joins}"
         # A statement sees only tables of its own session, and each batch of a stream comes in another.
         small = rows.sparkSession.range(0).select().unionByName(self._addressed(large=False), allowMissingColumns=True)
-        return rows.sparkSession.sql(statement, probe=addressed, entries=F.broadcast(small))
+        joined = rows.sparkSession.sql(statement, probe=addressed, entries=F.broadcast(small))
+        return joined.selectExpr("own.*", f"found AS {FOUND}")
 
     def _join_large(self, rows: DataFrame, keys: Sequence[str], large: Sequence[int]) -> DataFrame:
         if len(large) < 2 or rows.isStreaming:
