@@ -102,7 +102,8 @@ def encode_texts(docs: DataFrame, rank_path: str, text_column: str = "text", dec
     """Add ``ids`` and ``n_tokens``, without a shuffle; with ``decode`` also the ``decoded`` bytes of those ids.
 
     Null and empty texts have no ids. The names of special tokens are ordinary text. Rows are
-    independent, so repeated rows get equal results and other columns may hold anything.
+    independent, so repeated rows get equal results and other columns may hold anything. Added
+    columns replace those of their names, and an empty table stays empty.
     """
     codec = _shared_codec(docs, rank_path)
 

@@ -71,7 +71,7 @@ def with_fingerprints(
     Equal texts get equal fingerprints, and null is the empty text. A text without lexicon terms
     gets a first signature of all its terms, so that such texts do not all look alike. A lexicon of
     up to ``broadcast_terms`` is broadcast and nothing is shuffled; a larger one is joined, with the
-    same result.
+    same result. Fingerprints replace columns of their names, and an empty table stays empty.
     """
     columns = columns or {"fingerprint": "text"}
     texts = F.struct(*(text_of(source).alias(name) for name, source in columns.items()))

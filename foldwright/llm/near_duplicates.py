@@ -83,7 +83,7 @@ def mark_near_duplicates(
 
     Null, empty and blank texts have no shingles and link with nothing. A null id ranks after all
     others. Of different texts under one id, a hash decides which ranks first. Repeated rows get
-    equal results.
+    equal results, and an empty table gives an empty one.
     """
     return _groups(docs, likeness, id_column, text_column).select(
         document_id(F.col("key")).alias(id_column),

@@ -73,7 +73,10 @@ class Window:
 
 
 def best_fit(pieces: Iterable[Piece], packing: Packing) -> Iterator[Window]:
-    """Pack non-empty pieces in their order. The windows still open at the end come last, as leftovers."""
+    """Pack non-empty pieces in their order. The windows still open at the end come last, as leftovers.
+
+    Of equally full windows, the one that has been so for longest takes a piece, or leaves, first.
+    """
     fullest_first: list[Window] = []
     room = attrgetter("room")
     for piece in pieces:

@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column:
 
     A null URL, or one without ``://``, has an empty host and path and no aliases, and is allowed.
     Rules without a host or a known action are ignored; a null path fits every path. Repeated pages
-    get equal results, and repeated rules and links count once.
+    get equal results, and repeated rules and links count once. Added columns replace those of their
+    names, and an empty table stays empty.
     """
     usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     rules = usable.select("action", _lower_case(F.col("host")).alias("domain"), text_of("path").alias("prefix"))

@@ -2,10 +2,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.hashing import mix
 from foldwright.llm.fingerprints import IdfBand, fit_lexicon, likeness, with_fingerprints
 from foldwright.llm.words import split_terms
 from foldwright.operators.frames import local_table
@@ -30,6 +32,20 @@ def test_terms_ignore_case_and_punctuation_in_any_script():
     assert len(first) == 5 and first.tolist() == second.tolist()
 
 
+def test_signatures_are_hashes_of_the_sorted_terms_of_each_subset(spark, lexicon):
+    def mixed(value, seed=0):
+        return int(mix(np.array([value % 2**64], np.uint64), seed)[0])
+
+    def signature(terms):
+        return sum(mixed(term + place) for place, term in enumerate(sorted(terms)))
+
+    known = {row.term % 2**64 for row in lexicon.table.collect()}
+    for text, found in zip(TEXTS[:5], fingerprints(spark, lexicon, TEXTS[:5])):
+        terms = known.intersection(split_terms(pa.array(text.split())).hashes().values.tolist())
+        subsets = [[t for t in terms if mixed(t, n // 8 + 1) % (8 << n // 8) == n % 8] for n in range(64)]
+        assert found == f"{mixed(signature(terms)):016x}" + "".join(f"{signature(own) % 2**32:08x}" for own in subsets)
+
+
 def test_the_lexicon_is_the_band_of_exact_document_frequencies(spark):
     counts = Counter(term for text in TEXTS for term in set(re.findall(r"\w+", text)))
     expected = [term for term, count in counts.items() if 3.5 <= math.log(300 / count) <= 4.5]

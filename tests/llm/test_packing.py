@@ -2,6 +2,8 @@ import zlib
 from itertools import accumulate, groupby
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from foldwright.llm import jobs
 from foldwright.llm.packing import Packing, Piece, best_fit, merge_leftovers, pack_documents, pieces_of
@@ -20,6 +22,18 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_leaves_when_none_fits
     assert layout(best_fit, [5, 7, 2, 6, 23], never_cut) == [[7, 2], [10], [10], [6, 3], [5]]
 
 
+@given(st.lists(st.integers(1, 11), max_size=60), st.integers(1, 5))
+def test_placement_is_that_of_trying_every_open_window(lengths, open_windows):
+    windows, emitted = [], []
+    for length in lengths:
+        fitting = [window for window in windows if sum(window) + length <= 12]
+        if not fitting and len(windows) == open_windows:
+            emitted.append(windows.pop(windows.index(max(windows, key=sum))))
+        chosen = [*(windows.pop(windows.index(max(fitting, key=sum))) if fitting else []), length]
+        (emitted if sum(chosen) == 12 else windows).append(chosen)
+    assert layout(best_fit, lengths, Packing(12, open_windows, 12)) == emitted + sorted(windows, key=lambda w: -sum(w))
+
+
 def test_a_leaving_window_is_filled_if_it_would_need_much_padding():
     assert layout(best_fit, [6, 7, 8], Packing(length=10, open_windows=2, max_padding=2)) == [[7, 3], [6], [5]]
 

@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
@@ -125,3 +126,12 @@ def test_the_store_job_digests_what_the_library_encodes(spark, tiny_dir):
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row["doc_id"], start, len(own), zlib.crc32(own)) for row, start, own in zip(docs, starts, ids)]
     support.assert_same_rows(jobs.stored_token_digests(spark, tiny_dir).collect(), expected)
+
+
+def test_the_byte_pair_job_digests_the_ids_and_the_bytes_that_come_back(spark, tiny_dir):
+    rows = support.read_rows(tiny_dir, "documents")
+    expected = []
+    for row, ids in zip(rows, library_ids(row["text"] for row in rows)):
+        contents = np.array(ids, "<u4").tobytes(), (row["text"] or "").encode()
+        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
+    assert sorted(jobs.byte_pair_digests(spark, tiny_dir).collect()) == expected

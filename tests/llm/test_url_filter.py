@@ -1,9 +1,10 @@
+import random
 from urllib.parse import urljoin
 
 from foldwright.llm import jobs, jobs_sql
 from foldwright.llm.url_filter import declared_links, judge_urls
 from foldwright.operators.frames import local_table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows
 
 RULES = "action string, host string, path string"
@@ -34,6 +35,22 @@ def test_the_longest_fitting_rule_wins(spark):
     assert_same_rows(result.select("url", "host", "path", "rule", "verdict").collect(), expected)
 
 
+def test_verdicts_over_random_links_are_those_of_a_plain_search(spark):
+    draw, ruled = random.Random(0), {"bad": "block", "good": "allow"}
+    sites = draw.choices(["bad", "good", "plain"], [3, 1, 12], k=200)
+    urls = [f"https://n{number}.{site}.test/" for number, site in enumerate(sites)]
+    links = [draw.sample(range(200), 2) for _ in range(90)]
+    group = least_reachable(range(200), links)
+
+    def verdict(number):
+        aliases = {ruled.get(site) for other, site in enumerate(sites) if group[other] == group[number]}
+        return ruled.get(sites[number]) or ("block" if aliases - {None} == {"block"} else "allow")
+
+    rules = [(action, f"{site}.test", "/") for site, action in ruled.items()]
+    result = judged(spark, urls, rules, [(urls[a], urls[b]) for a, b in links])
+    assert dict(result.select("url", "verdict").collect()) == {url: verdict(n) for n, url in enumerate(urls)}
+
+
 def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/")]
     links = [(f"http://hop{n}.test/", f"http://hop{n + 1}.test/") for n in range(5)]
