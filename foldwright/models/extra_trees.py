@@ -50,6 +50,9 @@ class ExtraTrees:
     def is_open(self, level: Level) -> np.ndarray:
         return (level.row_counts > 1) & (level.depths < (np.inf if self.max_depth is None else self.max_depth))
 
+    def measured_per_node(self, width: int) -> int:
+        return max(width, 1)
+
     def means(self, sums: np.ndarray) -> np.ndarray:
         return sums[:, 1:] / sums[:, :1]
 

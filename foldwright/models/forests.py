@@ -95,7 +95,7 @@ def grow_forest(rule: SplitRule, training: TrainingSet) -> ForestModel:
 
 def _grow_wave(grower: "_Grower", training: TrainingSet, roots: Level, task_rows: int) -> DataFrame:
     rule, width, levels = grower.rule, training.packer.width, [roots]
-    at_once = max(1, AGGREGATE_CELLS // (max(width, 1) * roots.sums.shape[1]))
+    at_once = max(1, AGGREGATE_CELLS // (rule.measured_per_node(width) * roots.sums.shape[1]))
     while len(large := np.flatnonzero(rule.is_open(levels[-1]) & (levels[-1].row_counts > task_rows))):
         for nodes in np.split(large, range(at_once, len(large), at_once)):
             rule.split(levels[-1], nodes, _AllRows(training.blocks, grower, levels, nodes), width, grower.class_count)
@@ -198,7 +198,7 @@ class _AllRows:
         places[nodes] = np.arange(len(nodes))
         self._blocks, self._grower = blocks, grower
         self._whereabouts = crown.routes(), places, _roots(crown, nodes)
-        self._answer_bytes = crown.sums[nodes].nbytes * grower.reader.packer.width
+        self._answer_bytes = crown.sums[nodes].nbytes * grower.rule.measured_per_node(grower.reader.packer.width)
 
     def gather(self, measure: Callable[[Sample], Any], merge: Callable) -> Any:
         grower, whereabouts = self._grower, self._whereabouts

@@ -125,6 +125,9 @@ class SplitRule(Protocol):
     def split(self, level: Level, nodes: np.ndarray, rows: Measurable, width: int, class_count: int) -> None:
         """Fill in the slot, threshold and right sums of those of the nodes that have a split."""
 
+    def measured_per_node(self, width: int) -> int:
+        """About how many sets of sums a scan yields for one node at most."""
+
     def means(self, sums: np.ndarray) -> np.ndarray:
         """What nodes predict: the share of each class, or the mean target."""
 

@@ -67,6 +67,10 @@ class RandomForest:
         is_mixed = level.sums[:, NEGATIVE_DRAWS:].all(axis=1)
         return is_mixed & (level.sums[:, DRAWN_ROWS] >= 2 * self.min_leaf_rows) & (level.depths < self.max_depth)
 
+    def measured_per_node(self, width: int) -> int:
+        """Were every tried slot a number, each would fill about one scan's buckets."""
+        return max(math.isqrt(width), 1) << _BITS_PER_SCAN
+
     def means(self, sums: np.ndarray) -> np.ndarray:
         draws = sums[:, NEGATIVE_DRAWS:] + (sums[:, [DRAWN_ROWS]] == 0)
         return draws / draws.sum(axis=1, keepdims=True)

@@ -53,7 +53,11 @@ class Blocks:
     @classmethod
     def derive(cls, parts: Sequence[tuple["Blocks", Callable[[Iterator[Block]], Iterable[Block]]]]) -> "Blocks":
         """Store together what each function makes of its own source's blocks, task by task."""
-        tables = [source.table.mapInArrow(partial(_converted, convert), "block binary") for source, convert in parts]
+        # Spark unites tables known to have one partition into one again. This coalesce only makes it forget that.
+        tables = [
+            source.table.mapInArrow(partial(_converted, convert), "block binary").coalesce(source.partitions + 1)
+            for source, convert in parts
+        ]
         return cls._stored(reduce(DataFrame.union, tables))
 
     @classmethod

@@ -22,6 +22,11 @@ def test_summaries_merge_in_order_and_reach_the_caller_only_when_few(spark, monk
     assert list(map(len, tables)) == [gathered]
 
 
+def test_derived_parts_keep_partitions_of_their_own(spark):
+    packed = Blocks.pack(spark.range(100, numPartitions=4), lambda rows: {"ids": rows["id"].to_numpy()})
+    assert Blocks.derive([(packed.coalesce(1), iter)] * 3).partitions == 3
+
+
 def test_small_blocks_are_joined_up_to_a_size():
     parts = ({"ids": np.arange(start, start + 2)} for start in range(0, 10, 2))
     assert [block["ids"].tolist() for block in joined(parts, 30)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
