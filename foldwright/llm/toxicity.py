@@ -170,14 +170,17 @@ def _batches(examples: DataFrame, place_of: _PlaceTable, parts: int) -> Iterator
     random = np.random.default_rng(0)
 
     @lru_cache(maxsize=1)
-    def gathered(part: int) -> tuple[SparseRows, np.ndarray]:
-        sample = examples.where(f"part = {part}").toArrow().sort_by("draw")
-        terms, counts = (Ragged.of_lists(sample[name].combine_chunks()) for name in ("terms", "counts"))
-        inputs = _strengths(counts.values, sample["words"].to_numpy()[terms.owners()])
-        return SparseRows(place_of(terms), inputs.astype(np.float32)), sample["label"].to_numpy()
+    def gathered(part: int) -> pa.Table:
+        return examples.where(f"part = {part}").toArrow().combine_chunks()
+
+    # Inputs are derived a batch at a time, since they take many times the memory of the counts.
+    def batch(rows: pa.Table) -> tuple[SparseRows, np.ndarray]:
+        terms, counts = (Ragged.of_lists(rows[name].combine_chunks()) for name in ("terms", "counts"))
+        inputs = _strengths(counts.values, rows["words"].to_numpy()[terms.owners()])
+        return SparseRows(place_of(terms), inputs.astype(np.float32)), rows["label"].to_numpy()
 
     while True:
-        for inputs, labels in map(gathered, range(parts)):
-            if len(labels):
-                for rows in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / _BATCH_ROWS)):
-                    yield inputs.take(rows), labels[rows]
+        for sample in filter(len, map(gathered, range(parts))):
+            shuffled = np.argsort(sample["draw"].to_numpy())[random.permutation(len(sample))]
+            for rows in np.array_split(shuffled, math.ceil(len(sample) / _BATCH_ROWS)):
+                yield batch(sample.take(rows))
