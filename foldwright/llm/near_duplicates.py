@@ -6,7 +6,8 @@ sketches alone, a second confirms the survivors on whole texts and emits a spann
 
 A bucket too large for one tile is first cut into independent tiles, which joins up a group of near
 copies in linear time. Members left outside its largest component then meet all the others in
-further tiles, so cutting a bucket loses no link.
+further tiles, so cutting a bucket loses no link. Where there are many such strays, as among texts
+that share a template, the members are first regrouped by their rarest shingles, which loses none either.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ from foldwright.llm.hyperminhash import (
     lowest_plausible_estimate,
     sketch,
 )
+from foldwright.llm.rare_shingles import rare_shingle_buckets
 from foldwright.llm.tables import (
     Store,
     document_id,
@@ -50,6 +52,10 @@ from foldwright.workspace import materialize
 _SKETCHES = "key struct<rank: long, version: long>, size long, digest binary, registers binary, filled binary"
 _SHINGLES_PER_PLACE = 4096
 _PAIRS_AT_ONCE = 4096
+# A bucket whose strays fill more cells than this is regrouped. That changes the work, not the groups.
+_FEW_STRAY_CELLS = 4
+# Stands for the band of a bucket that was made by regrouping.
+_ANY_BAND = -1
 
 
 @dataclass(frozen=True)
@@ -133,7 +139,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, store: S
     if buckets.where("cells > 1").isEmpty():
         return components
     crowded = store(_with_component(entries.where("cells > 1"), components))
-    return connected_components(components.union(_links(_stray_tiles(crowded, likeness), members, likeness)))
+    tiles = _crowded_tiles(crowded, members, likeness, store)
+    return connected_components(components.union(_links(tiles, members, likeness)))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -157,15 +164,41 @@ def _separate_tiles(entries: DataFrame) -> DataFrame:
     return entries.selectExpr(tile, "band", "node", "node AS side", "node AS component")
 
 
-def _stray_tiles(crowded: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tiles in which the members outside a bucket's largest component meet all of its members."""
-    shares = crowded.groupBy("bucket", "component").agg(F.sum("places").alias("load"))
+def _crowded_tiles(crowded: DataFrame, members: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """The tiles that large buckets still need. Those with many strays are regrouped if that is less work."""
+    layouts = _layouts(crowded, likeness)
+    is_tangled = F.col("stray_cells") > _FEW_STRAY_CELLS
+    if work := _work(layouts.where(is_tangled)):
+        tangled = join_salted(crowded, layouts.where(is_tangled).select("bucket"), ["bucket"], "node", "left_semi")
+        nodes = store(tangled.select("node", "places", "component").distinct())
+        texts = members.join(nodes, "node", "left_semi")
+        buckets = rare_shingle_buckets(texts, likeness.shingle_words, likeness.percent, store)
+        regrouped = store(buckets.join(nodes, "node").withColumn("band", F.lit(_ANY_BAND)))
+        if _work(finer := _layouts(regrouped, likeness)) < work:
+            return _stray_tiles(crowded, layouts.where(~is_tangled)).union(_stray_tiles(regrouped, finer))
+    return _stray_tiles(crowded, layouts)
+
+
+def _layouts(entries: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each bucket with strays: its ``largest`` component, the cells of both kinds, and the places in its tiles."""
+    shares = entries.groupBy("bucket", "component").agg(F.sum("places").alias("load"))
+    main, strays = F.max("load"), F.sum("load") - F.max("load")
     layouts = shares.groupBy("bucket").agg(
         F.max_by("component", "load").alias("largest"),
-        _cell_count(F.max("load"), likeness).alias("main_cells"),
-        _cell_count(F.sum("load") - F.max("load"), likeness).alias("stray_cells"),
+        _cell_count(main, likeness).alias("main_cells"),
+        _cell_count(strays, likeness).alias("stray_cells"),
+        (F.sum("load") * _cell_count(strays, likeness) + strays * _cell_count(main, likeness)).alias("work"),
     )
-    celled = join_salted(crowded, materialize(layouts.where("stray_cells > 0")), ["bucket"], "node").selectExpr(
+    return materialize(layouts.where("stray_cells > 0"))
+
+
+def _work(layouts: DataFrame) -> float:
+    return layouts.agg(F.sum(F.col("work").cast("double"))).first()[0] or 0.0
+
+
+def _stray_tiles(entries: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles in which the members outside a bucket's largest component meet all of its members."""
+    celled = join_salted(entries, layouts, ["bucket"], "node").selectExpr(
         "*",
         "IF(component = largest, stray_cells + pmod(xxhash64(node), main_cells), pmod(xxhash64(node), stray_cells))"
         " AS cell",
@@ -213,7 +246,7 @@ def _screen(likeness: Likeness, rows: pa.RecordBatch, tiles: np.ndarray) -> Iter
 def _plausible_pairs(
     likeness: Likeness, rows: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs whose sizes and sketches allow a link. A pair counts only in the first band that it shares."""
+    """Pairs whose sizes and sketches allow a link. Unless regrouped, they count only in their first shared band."""
     sizes, components, own_band = (rows[name].to_numpy() for name in ("size", "component", "band"))
     dense = binary_to_matrix(rows["registers"], "<u2")
     registers = dense * np.unpackbits(binary_to_matrix(rows["filled"], np.uint8), axis=1)
@@ -228,7 +261,8 @@ def _plausible_pairs(
         smaller, larger = np.minimum(sizes[first], sizes[second]), np.maximum(sizes[first], sizes[second])
         possible = (components[first] != components[second]) & (100 * smaller >= likeness.percent * larger)
         first, second = first[possible], second[possible]
-        owned = (bands[first] == bands[second]).argmax(axis=1) == own_band[first]
+        shared = bands[first] == bands[second]
+        owned = np.where(own_band[first] == _ANY_BAND, shared.any(axis=1), shared.argmax(axis=1) == own_band[first])
         first, second = first[owned], second[owned]
         estimates = estimate_jaccard(registers[first], registers[second], sizes[first], sizes[second])
         plausible = estimates >= lowest_plausible_estimate(likeness.percent / 100)

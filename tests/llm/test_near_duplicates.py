@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -6,13 +7,15 @@ import pyarrow as pa
 import pytest
 
 from foldwright.hashing import mix
-from foldwright.llm import jobs, jobs_sql
+from foldwright.llm import jobs, jobs_sql, near_duplicates
 from foldwright.llm.arrays import Ragged
 from foldwright.llm.components import connected_components
 from foldwright.llm.hyperminhash import band_width, densified, estimate_jaccard, expected_collisions, sketch
 from foldwright.llm.near_duplicates import Likeness, drop_near_duplicates, mark_near_duplicates
+from foldwright.llm.rare_shingles import rare_shingle_buckets
 from foldwright.llm.words import shingle_sets
 from foldwright.operators.frames import local_table
+from foldwright.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose, shingles, with_words_replaced
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -67,6 +70,34 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, likeness):
     assert_same_rows(mark_near_duplicates(documents(spark, rows), likeness).collect(), expected)
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_every_similar_pair_shares_a_bucket_of_rare_shingles(spark, percent):
+    texts = [prose(seed, seed % 23, vocabulary=14) for seed in range(400)]
+    table = local_table(spark, enumerate(texts), "node long, text string")
+    buckets = defaultdict(set)
+    for node, bucket in rare_shingle_buckets(table, 1, percent, materialize).collect():
+        buckets[node].add(bucket)
+    pairs = combinations(enumerate(shingles(text, 1) for text in texts), 2)
+    links = [(a, b) for (a, own), (b, other) in pairs if 100 * len(own & other) >= percent * len(own | other) > 0]
+    assert len(links) > 500
+    assert all(buckets[a] & buckets[b] for a, b in links)
+
+
+def test_texts_that_share_a_template_are_regrouped_and_keep_their_links(spark, monkeypatch):
+    texts = [f"{prose(5, 85)} {prose(1000 + seed, 15)}" for seed in range(600)]
+    texts += [f"{text.rsplit(' ', 11)[0]} {prose(2000 + seed, 11)}" for seed, text in enumerate(texts[:60])]
+    weighed, work = [], near_duplicates._work
+    monkeypatch.setattr(near_duplicates, "_work", lambda layouts: weighed.append(work(layouts)) or weighed[-1])
+    found = mark_near_duplicates(documents(spark, enumerate(texts)), Likeness(shingle_words=2, tile_places=4))
+
+    pairs = combinations(enumerate(shingles(text, 2) for text in texts), 2)
+    links = [(a, b) for (a, own), (b, other) in pairs if 100 * len(own & other) >= 80 * len(own | other)]
+    assert len(links) == 60
+    assert dict(found.select("doc_id", "component_id").collect()) == least_reachable(range(len(texts)), links)
+    by_bands, regrouped = weighed
+    assert regrouped < len(texts) < by_bands / 100
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     at_threshold, below = "a b c d", "p q r"
     rows = [(7, "same"), (7, "same"), (None, "same"), (7, "other"), (None, "alone"), (8, None), (9, None)]
