@@ -127,6 +127,24 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None
     return written.terms
 
 
+def sharded_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every term of a logistic model on the wide inputs, fitted without gathering or broadcasting its coefficients.
+
+    This is the way to fit when sellers, berths and guest names outgrow one machine. ``output`` gets
+    the model as tables, and a report of its iterations and of whether it stopped short.
+    """
+    output = output or new_folder(spark, "sharded-coefficients")
+    learner = replace(catalog.LOGISTIC_BINARY, max_broadcast=0)
+    problem = replace(cancellations(spark, data_dir).training_only(), domain=WIDE_BOOKING)
+    tables, fits = problem.experiment(for_new_rows=True).coefficients([learner])
+    fit = fits[NO_FOLD][learner.name]
+    if fit.error:
+        raise ModellingError(f"fitting failed: {fit.error}")
+    tables.write(output)
+    write_report(spark, output, {"model": learner.name, "iterations": fit.steps, "warning": fit.warning})
+    return CoefficientTables.read(spark, output).terms.drop("model", "fold")
+
+
 def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every queue for every test ticket, from a multinomial logistic regression."""
     problem, learner = routing(spark, data_dir), catalog.LOGISTIC_MULTICLASS

@@ -4,8 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from foldwright.functions.numbers import finite
 from foldwright.functions.sql import literal, quote
 from foldwright.models.linear_solver import Solution
 from foldwright.models.preprocessing import CATEGORY, NUMBER, RARE, Preprocessor
+from foldwright.models.sharded_solver import ShardedSolution
 from foldwright.operators.frames import aggregate, local_table, melt, project
 from foldwright.operators.lookup import salted_left_join
 from foldwright.schema import FOLD, ROW
@@ -41,12 +40,18 @@ class CoefficientTables:
 
     @classmethod
     def of(
-        cls, preprocessor: Preprocessor, folds: Mapping[int, int], solutions: Mapping[tuple[str, int], Solution]
+        cls,
+        preprocessor: Preprocessor,
+        folds: Mapping[int, int],
+        solutions: Mapping[tuple[str, int], Solution | ShardedSolution],
     ) -> "CoefficientTables":
         """From solutions by model name and subset of the preprocessor. ``folds`` names each subset."""
         spark = preprocessor.vocabulary.table.entries.sparkSession
         fold = {"fold": f"map_from_arrays({literal(list(folds))}, {literal(list(folds.values()))})[subset]"}
-        weights = [spark.createDataFrame(_weights(*key, solution), _WEIGHTS) for key, solution in solutions.items()]
+        weights = [
+            solution.table(spark).selectExpr(literal(model), f"int({subset})", "slot", "row_count", "weights[0]")
+            for (model, subset), solution in solutions.items()
+        ]
         weights = reduce(DataFrame.union, weights, local_table(spark, [], _WEIGHTS))
         named = weights.join(preprocessor.slot_names(), ["subset", "slot"], "left")
         names = {"kind": f"coalesce(kind, '{INTERCEPT}')"}
@@ -106,10 +111,3 @@ class CoefficientTables:
 
 def _term(category: str) -> str:
     return f"concat_ws(':', fold, length(column_name), column_name, {category})"
-
-
-def _weights(model: str, subset: int, solution: Solution) -> pa.Table:
-    """The intercept follows the last slot. Slots that no fitted row sets are no terms."""
-    (weights,), used = solution.weights, np.flatnonzero(solution.row_counts)
-    owner = {"model": pa.repeat(model, len(used)), "subset": np.full(len(used), subset, np.int32)}
-    return pa.table(owner | {"slot": used, "row_count": solution.row_counts[used], "coefficient": weights[used]})

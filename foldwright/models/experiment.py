@@ -201,10 +201,10 @@ class Experiment:
         return Predictor(self._preprocessor, models, quote(next(iter(models))))
 
     def coefficients(
-        self, learners: Sequence[Logistic], fold_count: int
+        self, learners: Sequence[Logistic], fold_count: int = 0
     ) -> tuple[CoefficientTables, dict[int, dict[str, Fit]]]:
-        """Two-class models of the rows outside each fold and of all rows, as tables, and how each fit went."""
-        subsets = {NO_FOLD: _Subset()} | dict(enumerate(self._folds[self._seed, fold_count]))
+        """Two-class models of all rows and of those outside each fold, if any, as tables, and how each fit went."""
+        subsets = {NO_FOLD: _Subset()} | dict(enumerate(self._folds[self._seed, fold_count] if fold_count else ()))
         fits = dict(zip(subsets, self._fit(learners, list(subsets.values()))))
         folds = {self._subsets.index(subset): fold for fold, subset in subsets.items()}
         solved = {(name, no): fit.solution for no in folds for name, fit in fits[folds[no]].items() if fit.model}

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress, cycle
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from foldwright.models.forests import ForestModel, grow_forest
 from foldwright.models.linear import LinearModel, Logistic, Ridge, WideLinearModel, linear_model
 from foldwright.models.linear_solver import Solution, solve
 from foldwright.models.random_forest import RandomForest
+from foldwright.models.sharded_solver import ShardedSolution, solve_sharded
 from foldwright.models.training import TrainingSet
 from foldwright.models.vectors import Packer
 
@@ -37,7 +39,7 @@ class Fit:
     error: str | None = None
     warning: str | None = None
     steps: int | None = None
-    solution: Solution | None = None
+    solution: Solution | ShardedSolution | None = None
 
 
 def fit_all(sets: Sequence[TrainingSet], learners: Sequence[Learner]) -> list[dict[str, Fit]]:
@@ -111,12 +113,17 @@ def _fit_boosters(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) ->
 
 
 def _fit_linear(sets: Sequence[TrainingSet], learners: Sequence[Logistic | Ridge]) -> list[list[Fit]]:
-    def fit(training: TrainingSet, solution: Solution) -> Fit:
+    """Models that are small enough to broadcast share their scans. The others are fitted in shards, one by one."""
+
+    def fit(training: TrainingSet, solution: Solution | ShardedSolution) -> Fit:
         warning = None if solution.converged else f"not converged after {solution.iterations} iterations"
         return Fit(linear_model(training, solution), warning=warning, steps=solution.iterations, solution=solution)
 
+    blocks = sets[0].blocks
     objectives = [learner.objective(training.reader, training.labels) for training in sets for learner in learners]
-    solutions = iter(solve(sets[0].blocks.summarise, objectives))
+    is_small = [objective.size <= learner.max_broadcast for objective, learner in zip(objectives, cycle(learners))]
+    shared = iter(solve(blocks.summarise, list(compress(objectives, is_small))) if any(is_small) else ())
+    solutions = (next(shared) if small else solve_sharded(blocks, one) for one, small in zip(objectives, is_small))
     return [[fit(training, next(solutions)) for _ in learners] for training in sets]
 
 

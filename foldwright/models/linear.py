@@ -1,6 +1,7 @@
 """Logistic and ridge regression, and their fitted models.
 
-Penalties are stated against the *summed* loss, so that they mean the same at any row count.
+Penalties are stated against the *summed* loss, so that they mean the same at any row count. A
+learner's ``max_broadcast`` decides where its coefficients are kept in training, not what they come to.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.sql import array, quote
+from foldwright.functions.sql import array, quote, total
 from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.linear_solver import Objective, Solution
 from foldwright.models.losses import estimates_of
+from foldwright.models.sharded_solver import ShardedSolution
 from foldwright.models.training import Labels, ModelSizes, TrainingSet
 from foldwright.models.vectors import NUMBERS, SLOTS, Design, Packer, as_lists, as_matrix, output_type, to_output
 from foldwright.operators.frames import project, with_columns
@@ -21,6 +23,8 @@ from foldwright.operators.lookup import FOUND, LookupTable
 
 # A model with more coefficients than this keeps those of its categories as a table.
 INLINE_COEFFICIENTS = 2**18
+# By default, one with more than this is not broadcast while it trains either, but dealt to shards.
+BROADCAST_COEFFICIENTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,7 @@ class Logistic:
     max_iterations: int
     balanced: bool = False
     tolerance: float = 1e-6
+    max_broadcast: int = BROADCAST_COEFFICIENTS
 
     def within(self, sizes: ModelSizes) -> "Logistic":
         return self
@@ -56,6 +61,7 @@ class Ridge:
     alpha: float
     max_iterations: int = 2000
     tolerance: float = 1e-7
+    max_broadcast: int = BROADCAST_COEFFICIENTS
 
     def within(self, sizes: ModelSizes) -> "Ridge":
         return self
@@ -100,16 +106,19 @@ class WideLinearModel:
     columns: list[int]
 
     @classmethod
-    def of(cls, training: TrainingSet, solution: Solution) -> "WideLinearModel":
-        packer, weights, class_count = training.packer, solution.weights, training.labels.class_count
-        number_count, columns = packer.number_count, np.flatnonzero(packer.slot_counts)
-        key_numbers = np.repeat(np.arange(len(columns), dtype=np.int32), packer.slot_counts[columns])
-        entries = {"key_no": key_numbers, "size": solution.row_counts[number_count:-1]}
-        entries["key"] = np.arange(number_count, packer.width) - packer.first_slots[columns][key_numbers]
-        entries |= {f"weight_{output}": row[number_count:-1] for output, row in enumerate(weights)}
-        table = with_columns(training.spark.createDataFrame(pa.table(entries)), {"key": "string(key)"})
-        numbers = LinearModel(weights[:, :number_count].tolist(), weights[:, -1].tolist(), class_count)
-        return cls(numbers, LookupTable.of(table).with_hot_entries("size"), columns.tolist())
+    def of(cls, weights: DataFrame, packer: Packer, class_count: int) -> "WideLinearModel":
+        """From a solution's table. Only the intercept and one row per numeric column are gathered."""
+        is_indicator = f"slot >= {packer.number_count} AND slot < {packer.width}"
+        leading = np.array([row.weights for row in sorted(weights.where(f"NOT ({is_indicator})").collect())]).T
+        numbers = LinearModel(leading[:, :-1].tolist(), leading[:, -1].tolist(), class_count)
+
+        columns = np.flatnonzero(packer.slot_counts)
+        firsts = packer.first_slots[columns]
+        key_no = total(["0", *(f"int(slot >= {first})" for first in firsts[1:])])
+        entry = {"key": f"string(slot - get({array(map(str, firsts), 'bigint')}, key_no))", "size": "row_count"}
+        entry |= {f"weight_{output}": f"weights[{output}]" for output in range(len(leading))}
+        entries = project(with_columns(weights.where(is_indicator), {"key_no": key_no}), ["key_no"], entry)
+        return cls(numbers, LookupTable.of(entries).with_hot_entries("size"), columns.tolist())
 
     def inputs(self, packer: Packer, output: str) -> dict[str, Column]:
         weights, intercepts = np.array(self.numbers.coefficients).T, np.array(self.numbers.intercepts)
@@ -130,10 +139,11 @@ class WideLinearModel:
         return project(with_columns(summed, {output: _estimate(quote(output), self.numbers.class_count)}), rows.columns)
 
 
-def linear_model(training: TrainingSet, solution: Solution) -> LinearModel | WideLinearModel:
-    if (weights := solution.weights).size > INLINE_COEFFICIENTS:
-        return WideLinearModel.of(training, solution)
-    return LinearModel(weights[:, :-1].tolist(), weights[:, -1].tolist(), training.labels.class_count)
+def linear_model(training: TrainingSet, solution: Solution | ShardedSolution) -> LinearModel | WideLinearModel:
+    weights, class_count = solution.weights, training.labels.class_count
+    if isinstance(solution, ShardedSolution) or weights.size > INLINE_COEFFICIENTS:
+        return WideLinearModel.of(solution.table(training.spark), training.packer, class_count)
+    return LinearModel(weights[:, :-1].tolist(), weights[:, -1].tolist(), class_count)
 
 
 def _estimate(margins: str, class_count: int) -> str:

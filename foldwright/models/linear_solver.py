@@ -15,13 +15,15 @@ from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.hashing import mix
 from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.losses import derivatives, losses
 from foldwright.models.quasi_newton import Finding, dot, minimise
 from foldwright.models.training import Labels
-from foldwright.models.vectors import Design, Packer
+from foldwright.models.vectors import Design, Packer, as_lists
 from foldwright.operators.blocks import Block, Summaries
 
 HEAD_SLOTS = 384
@@ -33,6 +35,9 @@ HEAD_CELLS = 2**22
 SOLVER_BYTES = 2**30
 REMEMBERED_STEPS = 24
 
+# A solution as a table: each slot that some fitted row sets, with a weight per output.
+WEIGHTS = "slot bigint, row_count bigint, weights array<double>"
+
 # A row sets several slots of the tail, and each would correct its whole error, so their steps are shortened.
 _TAIL_DAMPING = 2
 _LEAST_CURVATURE = 1e-9
@@ -53,6 +58,16 @@ class Objective:
     tolerance: float
     max_iterations: int
 
+    @property
+    def size(self) -> int:
+        """The number of coefficients, intercepts included."""
+        return (self.reader.packer.width + 1) * self.labels.output_count
+
+    @property
+    def outputs(self) -> np.ndarray:
+        """The outputs that are fitted: all but those of classes without rows."""
+        return np.flatnonzero(self.labels.class_sizes) if self.labels.class_count > 2 else np.zeros(1, int)
+
 
 class Solution(NamedTuple):
     """``weights`` has a row per output: the coefficient of each slot, then the intercept.
@@ -65,14 +80,41 @@ class Solution(NamedTuple):
     iterations: int
     converged: bool
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        used = np.flatnonzero(self.row_counts)
+        columns = {"slot": used, "row_count": self.row_counts[used], "weights": as_lists(self.weights.T[used])}
+        return spark.createDataFrame(pa.table(columns), WEIGHTS)
+
 
 def solve(summarise: Callable[..., dict], objectives: Sequence[Objective]) -> list[Solution]:
     """Minimise objectives over subsets of the blocks that ``summarise`` scans, as ``Blocks.summarise`` does."""
-    largest = max((one.reader.packer.width + 1) * one.labels.output_count for one in objectives)
+    largest = max(objective.size for objective in objectives)
     at_once = max(1, SOLVER_BYTES // (8 * largest * (2 * REMEMBERED_STEPS + _WORKING_VECTORS)))
     return [solution for wave in batched(objectives, at_once) for solution in _solve_together(summarise, wave)]
 
 
+def head_room(output_count: int) -> int:
+    """How many numbers, and as many indicators, the head has room for."""
+    return math.isqrt(HEAD_CELLS // output_count) // 2
+
+
+def head_inverses(matrices: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The inverses of the head's matrices, with each place's penalty. Place 0 is no part of the head."""
+    inverses = np.linalg.inv(matrices + np.diag(penalties + _LEAST_CURVATURE))
+    inverses[:, 0, 0] = 0
+    return inverses
+
+
+def tail_factors(curvatures: np.ndarray) -> np.ndarray:
+    """What turns the slopes of the tail into steps."""
+    return 1 / (_TAIL_DAMPING * curvatures + 1)
+
+
+def centred(values: np.ndarray) -> np.ndarray:
+    """Raising the margins of all classes alike changes nothing, so no step goes that way."""
+    return values - values.mean(axis=0) if len(values) > 1 else values
+
+
 def _solve_together(summarise: Callable[..., dict], objectives: Sequence[Objective]) -> list[Solution]:
     counted = _count_slots(summarise, {objective.reader.number: objective.reader for objective in objectives})
     runs = [_Run(objective, *counted[objective.reader.number]) for objective in objectives]
@@ -100,7 +142,7 @@ def _count_slots(summarise: Callable[..., dict], readers: dict[int, SubsetReader
     return summarise(count, task_bytes=sum(16 * reader.packer.width for reader in readers.values()))
 
 
-class _Request(NamedTuple):
+class Request(NamedTuple):
     """What a task needs to measure one model. ``head`` is given if second derivatives are wanted."""
 
     reader: SubsetReader
@@ -109,6 +151,10 @@ class _Request(NamedTuple):
     weights: np.ndarray
     head: np.ndarray | None
 
+    @classmethod
+    def of(cls, objective: Objective, weights: np.ndarray, head: np.ndarray | None) -> "Request":
+        return cls(objective.reader, objective.labels.class_count, np.array(objective.class_weights), weights, head)
+
     @property
     def shapes(self) -> list[tuple]:
         """Of the sums: loss, gradient, each weight's own curvature, and the head's matrices."""
@@ -138,7 +184,7 @@ class _Request(NamedTuple):
 
 @dataclass(frozen=True)
 class _Scan:
-    requests: dict[int, _Request]
+    requests: dict[int, Request]
 
     def measure(self, blocks: Iterator[Block]) -> Summaries:
         sums = {key: list(map(np.zeros, request.shapes)) for key, request in self.requests.items()}
@@ -153,13 +199,10 @@ class _Scan:
         return sums.items()
 
     def invert(self, key: int, sums: list[np.ndarray]) -> list[np.ndarray]:
-        """Replace the head's matrices by their inverses, penalty included. Place 0 is no part of the head."""
+        """Replace the head's matrices by their inverses."""
         if (head := self.requests[key].head) is None:
             return sums
-        penalties = np.bincount(head[:-1], minlength=head.max() + 1)
-        inverses = np.linalg.inv(sums[3] + np.diag(penalties + _LEAST_CURVATURE))
-        inverses[:, 0, 0] = 0
-        return [*sums[:3], inverses]
+        return [*sums[:3], head_inverses(sums[3], np.bincount(head[:-1], minlength=head.max() + 1))]
 
 
 def _added(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
@@ -190,7 +233,7 @@ def _choose_head(packer: Packer, row_counts: np.ndarray, twins: np.ndarray, outp
     they share a place. So do the rarer slots of a column: raising all slots of a column while lowering
     the intercept changes no prediction, and with that place the head knows how flat this direction is.
     """
-    room = math.isqrt(HEAD_CELLS // output_count) // 2
+    room = head_room(output_count)
     numbers = np.arange(min(packer.number_count, HEAD_NUMBERS, room))
     cells = np.bincount(twins, row_counts, packer.width)
     commonest = np.argsort(-cells, kind="stable")[: min(HEAD_SLOTS, room, np.count_nonzero(cells))]
@@ -214,17 +257,14 @@ class _Run:
         shares_a_place = (self._head == 0) | (np.bincount(self._head)[self._head] > self._twin_counts)
         self._in_tail = shares_a_place & (self._row_counts > 0)
         self._penalty = np.append(np.ones(packer.width), 0)
-        self._outputs = np.flatnonzero(labels.class_sizes) if labels.class_count > 2 else np.zeros(1, int)
         start = np.column_stack([np.zeros((labels.output_count, packer.width)), labels.base_margins])
         is_exact = labels.output_count == 1 and not self._in_tail.any()
         steps = min(max((SOLVER_BYTES // start.nbytes - _WORKING_VECTORS) // 2, _FEWEST_STEPS), REMEMBERED_STEPS)
         self._descent = minimise(start, objective.tolerance, objective.max_iterations, steps, is_exact)
         self._probe = next(self._descent)
 
-    def request(self) -> _Request:
-        objective, head = self._objective, self._head if self._probe.wants_curvature else None
-        class_weights = np.array(objective.class_weights)
-        return _Request(objective.reader, objective.labels.class_count, class_weights, self._probe.point, head)
+    def request(self) -> Request:
+        return Request.of(self._objective, self._probe.point, self._head if self._probe.wants_curvature else None)
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, *curvature: np.ndarray) -> None:
         penalised = self._penalty * self._probe.point
@@ -238,17 +278,13 @@ class _Run:
             self.solution = Solution(end.value.point, self._row_counts, end.value.iterations, end.value.converged)
 
     def _preconditioner(self, own: np.ndarray, inverses: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        head, outputs, inverses = self._head, self._outputs, inverses[self._outputs]
-        tail_factors = self._in_tail / (_TAIL_DAMPING * self._twin_counts * own[outputs] + 1)
-
-        def centred(values: np.ndarray) -> np.ndarray:
-            """Raising the margins of all classes alike changes nothing, so no step goes that way."""
-            return values - values.mean(axis=0) if len(outputs) > 1 else values
+        head, outputs = self._head, self._objective.outputs
+        inverses, factors = inverses[outputs], self._in_tail * tail_factors(self._twin_counts * own[outputs])
 
         def precondition(gradient: np.ndarray) -> np.ndarray:
             slopes, result = centred(gradient[outputs]), np.zeros_like(gradient)
             in_head = np.einsum("oij,oj->oi", inverses, [np.bincount(head, slope) for slope in slopes])
-            result[outputs] = centred(in_head.take(head, axis=1) + tail_factors * slopes)
+            result[outputs] = centred(in_head.take(head, axis=1) + factors * slopes)
             return result
 
         return precondition

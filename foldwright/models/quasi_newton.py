@@ -31,14 +31,25 @@ class Minimum(NamedTuple):
     converged: bool
 
 
+def dot(first: np.ndarray, second: np.ndarray) -> float:
+    """On one thread. BLAS would start several, which only wait for each other while tasks use the cores."""
+    return np.einsum("i,i", first.ravel(), second.ravel())
+
+
 def minimise(
-    start: np.ndarray, tolerance: float, max_iterations: int, remembered_steps: int, curvature_is_exact: bool
+    start: np.ndarray,
+    tolerance: float,
+    max_iterations: int,
+    remembered_steps: int,
+    curvature_is_exact: bool,
+    dot: Callable[[np.ndarray, np.ndarray], float] = dot,
 ) -> Generator[Probe, Finding, Minimum]:
     """Minimise a strictly convex function, whose value and gradient are sent in for each probe.
 
     Only the gradient decides on convergence: its root mean square, in the preconditioner's norm,
     must fall to ``tolerance``. Each probe after the first counts as an iteration. If the
     curvature is exact, it is asked for at every probe, which makes this Newton's method.
+    With a ``dot`` of the caller's own, the arrays can stand for vectors that are kept elsewhere.
     """
     point, steps = start, deque(maxlen=remembered_steps)
     value, gradient, precondition = yield Probe(point, True)
@@ -47,7 +58,7 @@ def minimise(
         if iterations == max_iterations:
             return Minimum(point, iterations, False)
         iterations += 1
-        step = -length * _divided_by_curvature(gradient, steps, precondition)
+        step = -length * _divided_by_curvature(gradient, steps, precondition, dot)
         found = yield Probe(point + step, curvature_is_exact or iterations >= due)
         slope, new_slope = dot(gradient, step), dot(found.gradient, step)
         if new_slope > slope and not curvature_is_exact:
@@ -65,12 +76,9 @@ def minimise(
     return Minimum(point, iterations, True)
 
 
-def dot(first: np.ndarray, second: np.ndarray) -> float:
-    """On one thread. BLAS would start several, which only wait for each other while tasks use the cores."""
-    return np.einsum("i,i", first.ravel(), second.ravel())
-
-
-def _divided_by_curvature(gradient: np.ndarray, steps: Sequence[tuple], precondition: Callable) -> np.ndarray:
+def _divided_by_curvature(
+    gradient: np.ndarray, steps: Sequence[tuple], precondition: Callable, dot: Callable
+) -> np.ndarray:
     """Nocedal's two-loop recursion over (step, change of the gradient, their product)."""
     rest, shares = gradient.copy(), []
     for step, change, product in reversed(steps):

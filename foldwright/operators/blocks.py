@@ -54,10 +54,7 @@ class Blocks:
     def derive(cls, parts: Sequence[tuple["Blocks", Callable[[Iterator[Block]], Iterable[Block]]]]) -> "Blocks":
         """Store together what each function makes of its own source's blocks, task by task."""
         # Spark unites tables known to have one partition into one again. This coalesce only makes it forget that.
-        tables = [
-            source.table.mapInArrow(partial(_converted, convert), "block binary").coalesce(source.partitions + 1)
-            for source, convert in parts
-        ]
+        tables = [source.map(convert).table.coalesce(source.partitions + 1) for source, convert in parts]
         return cls._stored(reduce(DataFrame.union, tables))
 
     @classmethod
@@ -65,6 +62,10 @@ class Blocks:
         stored = materialize(table)
         return cls(stored, stored.rdd.getNumPartitions())
 
+    def map(self, convert: Callable[[Iterator[Block]], Iterable[Block]]) -> "Blocks":
+        """What a function makes of each task's blocks. It is computed whenever it is read."""
+        return Blocks(self.table.mapInArrow(partial(_converted, convert), "block binary"), self.partitions)
+
     def coalesce(self, partitions: int) -> "Blocks":
         return Blocks(self.table.coalesce(partitions), partitions) if partitions < self.partitions else self
 
@@ -131,6 +132,15 @@ def joined(blocks: Iterable[Block], size: int) -> Iterator[Block]:
         yield {name: np.concatenate([part[name] for part in parts]) for name in first}
 
 
+def settle_worker() -> None:
+    """Exempt the objects of pandas and Arrow from the garbage collection that follows every task.
+
+    Going through them again and again would cost an iterative job more than its sums do.
+    """
+    if len(gc.get_objects()) > _OBJECTS_OF_A_TASK:
+        gc.freeze()
+
+
 @contextmanager
 def _shipping(spark: SparkSession) -> Iterator[Callable[[Callable], Callable]]:
     """Broadcasts functions for a while. Inside a plan, the models in them would be hashed over and over."""
@@ -153,10 +163,7 @@ def _packed(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    # A worker collects garbage after every task. Going through the objects of pandas and Arrow
-    # again and again would cost an iterative job more than its sums do.
-    if len(gc.get_objects()) > _OBJECTS_OF_A_TASK:
-        gc.freeze()
+    settle_worker()
     return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
 
