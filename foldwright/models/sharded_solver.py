@@ -111,7 +111,7 @@ class _Descent:
             if not np.isfinite(sums["loss"]):
                 raise ArithmeticError("the loss overflows")
             if known == 0:
-                inverses = head_inverses(sums["matrices"], sums["penalties"])[grid.objective.outputs]
+                inverses = sums["matrices"][grid.objective.outputs]
             memory, so_far = memory.union(gradient), slice(known + 1)
             head_steps[known] = np.einsum("oij,oj->oi", inverses, sums["head_slopes"])
             in_head = np.einsum("koi,oi->k", head_steps[so_far], sums["head_slopes"])
@@ -127,14 +127,15 @@ class _Descent:
         return materialize(self._blocks(self._origin).to_rows(_weight_rows, linear_solver.WEIGHTS))
 
     def _measure(self, memory: DataFrame, move: _Move) -> tuple[DataFrame, dict]:
-        """The shards' gradient at a point, and the sums that describe it."""
+        """The shards' gradient at a point, and the sums that describe it. The head's matrices come inverted."""
         memory = memory.coalesce(self._partitions)
         lent = deliver(memory.union(self._needs), partial(self._grid.lend, move), self._partitions)
         slopes = send(_beside_blocks(self._rows, lent), partial(self._grid.differentiate, not len(move.shares)))
         answers = self._stored_answers(memory.union(slopes), partial(self._grid.gather, move))
         sums = self._blocks(answers.where(f"address = {_CALLER}"))
         matrix_bytes = 0 if len(move.shares) else move.in_head.nbytes * self._grid.head_size
-        totals = sums.summarise(_named_sums, task_bytes=move.in_head.nbytes + matrix_bytes)
+        finish = _inverted if matrix_bytes else None
+        totals = sums.summarise(_named_sums, task_bytes=move.in_head.nbytes + matrix_bytes, finish=finish)
         return answers.where(f"address != {_CALLER}"), totals
 
     def _stored_answers(self, messages: DataFrame, answer: Callable) -> DataFrame:
@@ -234,7 +235,7 @@ class _Grid:
         if not memory:
             in_tail = ~np.isin(point["slots"], self.head_slots) & (point["row_counts"] > 0)
             found["tail_factors"] = in_tail * tail_factors(curvature[outputs])
-            sums["penalties"] = np.bincount(head[is_penalised], minlength=self.head_size)
+            sums["matrices"] += np.diag(np.bincount(head[is_penalised], minlength=self.head_size))
         memory.append(found)
         tail_step = memory[0]["tail_factors"] * found["slopes"]
         sums["tail_products"] = np.array([np.sum(tail_step * earlier["slopes"]) for earlier in memory])
@@ -287,6 +288,11 @@ def _named_sums(blocks: Iterator[Block]) -> Summaries:
     return (named for block in blocks for named in block.items())
 
 
+def _inverted(name: str, total: np.ndarray) -> np.ndarray:
+    """Done in a task, on one thread: a threaded inversion can hang in the process that forked the JVM."""
+    return head_inverses(total, np.zeros(total.shape[-1])) if name == "matrices" else total
+
+
 def _weight_rows(origin: Block) -> Iterator[pa.RecordBatch]:
     used = origin["row_counts"] > 0
     weights = as_lists(origin["weights"].T[used])
