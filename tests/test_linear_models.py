@@ -1,5 +1,9 @@
 import json
+import pickle
 import re
+import time
+import timeit
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,6 +15,7 @@ from foldwright.models import linear, linear_solver
 from foldwright.models.experiment import Experiment
 from foldwright.models.linear import Logistic, Ridge, WideLinearModel
 from foldwright.models.preprocessing import Inputs
+from foldwright.models.vectors import Design
 from foldwright.operators.blocks import Blocks
 from foldwright.schema import FOLD, LABEL, ROW, SPLIT
 from foldwright.sources.artifacts import load_artifact, save_artifact
@@ -129,3 +134,35 @@ def test_a_fit_that_lacks_a_label_has_no_terms(spark):
     assert {row.column_name for row in tables.terms.collect()} == {"", "reading", "twice", "town", "street"}
     assert "only one class" in fits[0]["plain"].error
     assert tables.score(rows).count() == rows.where(f"{FOLD} = 1").count()
+
+
+def test_second_derivatives_of_sparse_rows_are_exact_without_a_dense_copy():
+    rng, rows, width = np.random.default_rng(0), 10_000, 502
+    design = Design(rng.normal(size=(rows, 2)), rng.integers(0, 250, (rows, 2)) + [2, 252], width)
+    # One number lies outside the head, and slots of both columns share places in it.
+    head = np.concatenate([[1, 0], rng.integers(2, 300, width - 2), [300]])
+    request = linear_solver.Request(None, 0, np.array([0.5]), np.zeros((1, width + 1)), head)
+    sums = list(map(np.zeros, request.shapes))
+    tracemalloc.start()
+    try:
+        request.add(design, np.zeros(rows), sums)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    dense = np.eye(301)[head[design.slots]].sum(axis=1)
+    dense[:, 1], dense[:, 300] = design.numbers[:, 0], 1
+    np.testing.assert_allclose(sums[3][0], 0.5 * dense.T @ dense, atol=1e-9)
+    assert peak < dense.nbytes / 4
+
+
+def test_gradients_of_unpickled_rows_cost_no_more_than_those_of_fresh_ones():
+    fresh, slots = np.ones((1, 20_000)), np.random.default_rng(0).integers(0, 99, (20_000, 40))
+
+    def seconds(amounts):
+        def spread():
+            linear_solver._spread(amounts, np.zeros((len(slots), 0)), slots, np.zeros((1, 100)))
+
+        return min(timeit.repeat(spread, timer=time.thread_time, number=2, repeat=7))
+
+    assert seconds(pickle.loads(pickle.dumps(fresh, pickle.HIGHEST_PROTOCOL))) < 4 * seconds(fresh)
