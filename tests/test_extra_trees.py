@@ -6,6 +6,7 @@ from foldwright.models import forests, leaf_values
 from foldwright.models.experiment import Experiment
 from foldwright.models.extra_trees import ExtraTrees
 from foldwright.models.preprocessing import Inputs
+from foldwright.operators.blocks import Blocks
 from foldwright.schema import LABEL, SPLIT
 from tests.support import assert_same_rows, in_order, read_rows, table
 
@@ -92,3 +93,21 @@ def test_thresholds_of_booking_trees_are_uniform(spark, tiny_dir, tmp_path):
     assert np.histogram(on_indicators, 4, (0, 1))[0].min() > 0.2 * len(on_indicators)
     assert len({(node.row_count, node.positive_count, node.depth_limit) for node in nodes if not node.node_path}) == 1
     assert spark.read.parquet(f"{tmp_path}/probabilities").count() == len(read_rows(tiny_dir, "booking_test"))
+
+
+@pytest.mark.parametrize("class_count", [3, 0])
+def test_shallow_trees_of_a_large_table_share_their_scans_and_move_no_row(spark, monkeypatch, class_count):
+    rows, _, _ = planted(spark, class_count)
+    experiment = Experiment(Inputs("ab", ["word"]).gather(rows), class_count, for_new_rows=True)
+
+    def nodes():
+        grown = experiment.predictor(ExtraTrees("trees", 12, 3)).models["trees"].nodes
+        return grown.selectExpr("tree_no", "node_path", "slot", "threshold", "sums[0]", "sums[1]").collect()
+
+    in_single_tasks, scans, summarise = nodes(), [], Blocks.summarise
+    monkeypatch.setattr(forests, "TASK_CELLS", 4 * 100)
+    monkeypatch.setattr(forests, "MOVED_CELLS", 0)
+    monkeypatch.setattr(Blocks, "summarise", lambda *given, **options: scans.append(1) or summarise(*given, **options))
+    monkeypatch.delattr(Blocks, "to_rows")
+    assert_same_rows(nodes(), in_single_tasks)
+    assert len(scans) == 1 + 3 * 3
