@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from foldwright.operators import blocks
-from foldwright.operators.blocks import Blocks, joined
+from foldwright.operators.blocks import Blocks, Ledger, joined
 
 
 @pytest.mark.parametrize(("fan_in", "task_bytes", "gathered"), [(32, 8, 2 * 20), (3, 8, 2 * 3), (3, 2**40, 2)])
@@ -30,3 +30,18 @@ def test_derived_parts_keep_partitions_of_their_own(spark):
 def test_small_blocks_are_joined_up_to_a_size():
     parts = ({"ids": np.arange(start, start + 2)} for start in range(0, 10, 2))
     assert [block["ids"].tolist() for block in joined(parts, 30)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
+def test_a_ledger_keeps_each_state_until_it_is_advanced_or_dropped(spark):
+    def advance(key, state, total):
+        total = int(total) + (state or 0)
+        return None if total > 5000 else total, total
+
+    def update(*keys):
+        return ledger.update(packed, lambda own: [(key, block["ids"].sum()) for block in own for key in keys], advance)
+
+    packed = Blocks.pack(spark.range(100, numPartitions=4), lambda rows: {"ids": rows["id"].to_numpy()})
+    ledger = Ledger()
+    assert update("busy", "idle") == {"busy": 4950, "idle": 4950}
+    assert update("busy") == {"busy": 9900}
+    assert update("busy", "idle") == {"busy": 4950, "idle": 9900}

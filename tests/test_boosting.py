@@ -14,6 +14,7 @@ from foldwright.models.catalog import standard_candidates
 from foldwright.models.experiment import Experiment
 from foldwright.models.preprocessing import Inputs
 from foldwright.models.trees import Sapling, TreeShape
+from foldwright.operators import blocks
 from foldwright.operators.blocks import Blocks
 from foldwright.schema import FOLD, LABEL, SPLIT
 from tests.brute_force import ordinal_design
@@ -247,3 +248,30 @@ def test_one_failing_learner_and_fold_leaves_the_other_fits(spark, monkeypatch):
     assert list(scores.errors) == ["fragile"]
     assert None not in in_order(scores.table, "sound")
     assert [int(score is not None) for score in in_order(scores.table, "fragile")] == folds
+
+
+@pytest.mark.parametrize(("class_count", "stopping"), [(0, None), (2, None), (3, EarlyStopping(above_rows=0))])
+def test_the_caller_gets_no_histogram_however_many_partitions_there_are(spark, monkeypatch, class_count, stopping):
+    rng = np.random.default_rng(class_count)
+    inputs = rng.normal(size=(3, 1500))
+    signal = inputs.sum(axis=0) + rng.normal(size=1500)
+    labels = np.digitize(signal, [0, 1][: class_count - 1]).astype(float) if class_count else signal
+    schema = f"a double, b double, c double, {LABEL} double, {SPLIT} string"
+    monkeypatch.setattr(experiment, "partition_count", lambda *sizes: 4)
+    monkeypatch.setattr(training, "partition_count", lambda *sizes: 4)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    gathered = Inputs("abc", []).gather(table(spark, schema, zip(*inputs, labels, ["train"] * 1500)))
+    prepared = Experiment(gathered, class_count, for_new_rows=True)
+    received, scan, frame_type = [], boosting._scan, type(gathered.rows)
+
+    def watched_scan(*arguments):
+        to_arrow = frame_type.toArrow
+        with monkeypatch.context() as watch:
+            watch.setattr(frame_type, "toArrow", lambda frame: received.append(to_arrow(frame)) or received[-1])
+            scan(*arguments)
+
+    monkeypatch.setattr(boosting, "_scan", watched_scan)
+    model = prepared.predictor(Boosting("trees", 0.1, 1, TreeShape(2), stopping=stopping)).models["trees"]
+    assert {len(tree.splits) for tree in model.rounds[0]} == {3}
+    one_histogram = 3 * 8 * 255 * len(inputs)
+    assert 0 < sum(answers.nbytes for answers in received) < one_histogram
