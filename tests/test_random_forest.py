@@ -7,7 +7,7 @@ import pytest
 from foldwright.hashing import mix
 from foldwright.jobs import models
 from foldwright.jobs.tables import WIDE_BOOKING
-from foldwright.models import forests
+from foldwright.models import forests, random_forest
 from foldwright.models.experiment import Experiment
 from foldwright.models.levels import Level, Sample, draw, grow_subtrees
 from foldwright.models.preprocessing import Inputs
@@ -149,3 +149,14 @@ def test_the_listed_booking_forest_routes_its_rows_and_ranks_held_out_ones(spark
     assert np.mean(scores[labels == 1, None] > scores[labels == 0]) > 0.7
     written = sorted(spark.read.parquet(f"{tmp_path}/probabilities").collect())
     assert [row.probability for row in written] == pytest.approx(shares[len(labelled) :])
+
+
+@pytest.mark.parametrize(("count", "distinct"), [(0, 1), (5000, 3), (5000, 100), (5000, 2000)])
+def test_one_sort_key_orders_buckets_by_trial_and_then_by_prefix(count, distinct):
+    rng = np.random.default_rng(distinct)
+    trials = rng.choice(rng.integers(0, 2**62, distinct), count)
+    prefixes = rng.choice(rng.integers(-(2**63), 2**63 - 1, distinct), count)
+    in_order, starts = random_forest._sorted_into_buckets(trials, prefixes)
+    cells = list(zip(trials[in_order], prefixes[in_order]))
+    assert cells == sorted(zip(trials, prefixes))
+    assert [cells[start] for start in starts] == sorted(set(cells))
