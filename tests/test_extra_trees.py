@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from foldwright.jobs import models
-from foldwright.models import forests, leaf_values
+from foldwright.models import extra_trees, forests, leaf_values
 from foldwright.models.experiment import Experiment
 from foldwright.models.extra_trees import ExtraTrees
 from foldwright.models.preprocessing import Inputs
@@ -111,3 +111,38 @@ def test_shallow_trees_of_a_large_table_share_their_scans_and_move_no_row(spark,
     monkeypatch.delattr(Blocks, "to_rows")
     assert_same_rows(nodes(), in_single_tasks)
     assert len(scans) == 1 + 3 * 3
+
+
+def test_rows_reach_their_tasks_a_block_at_a_time(spark, monkeypatch):
+    sent, to_rows = [], Blocks.to_rows
+
+    def counted(blocks, *given):
+        routed = to_rows(blocks, *given)
+        sent.append((routed.count(), blocks.table.count()))
+        return routed
+
+    monkeypatch.setattr(Blocks, "to_rows", counted)
+    nodes = fitted(planted(spark, 0)[0], 0, ExtraTrees("trees", 1)).models["trees"].nodes
+    assert nodes.where("node_path = ''").first().sums[0] == ROWS
+    ((values, blocks),) = sent
+    assert values == blocks < ROWS
+
+
+def test_tasks_keep_to_their_bound_and_grow_the_same_trees_in_portions(spark, monkeypatch):
+    experiment = Experiment(Inputs("ab", ["word"]).gather(planted(spark, 3)[0]), 3, for_new_rows=True)
+    loads, deal = [], forests._deal_to_tasks
+
+    def nodes():
+        return sorted(experiment.predictor(ExtraTrees("trees", 2)).models["trees"].nodes.collect())
+
+    def watched_deal(row_counts, task_rows):
+        tasks = list(deal(row_counts, task_rows))
+        loads.extend(np.bincount(tasks, row_counts))
+        return tasks
+
+    at_once = nodes()
+    monkeypatch.setattr(forests, "TASK_CELLS", 4 * 250)
+    monkeypatch.setattr(forests, "_deal_to_tasks", watched_deal)
+    monkeypatch.setattr(extra_trees, "_ROWS_PER_PORTION", 37)
+    assert nodes() == at_once
+    assert 0 < max(loads) <= 250
