@@ -91,3 +91,14 @@ def test_ten_million_slots_are_scored_by_a_join(spark, monkeypatch):
     assert in_order(scored, "output") == [width % 1001 + (slot + 1) % 1001 for slot in range(-1, width - 1, 9973)]
     assert len(cloudpickle.dumps(shipped)) < 100_000
     assert re.search(r"SortMergeJoin[\s\S]*weight_0", scored._jdf.queryExecution().executedPlan().toString())
+
+
+def test_more_shards_get_fewer_row_blocks_whose_needs_are_only_places(spark, monkeypatch, tmp_path):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        experiment = Experiment(INPUTS.gather(addresses(spark, 2, 800)), 2)
+    objective = Logistic("wide", 1.0, 1).objective(experiment._preprocessor.reader(0), experiment._labels[0])
+    monkeypatch.setattr(sharded_solver, "ROW_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(sharded_solver, "SHARD_COEFFICIENTS", objective.size // 4)
+    needs = sharded_solver._Descent(experiment._blocks, objective, str(tmp_path))._needs.collect()
+    assert len({need.turn for need in needs}) <= experiment._blocks.table.count() / 2
+    assert {name for need in needs for name in cloudpickle.loads(need.block)} == {"places"}
