@@ -7,9 +7,10 @@ of buckets, and each bucket that training meets gets a weight and factors.
 """
 
 import math
+import mmap
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -85,9 +86,10 @@ def fit_toxicity(
         terms, seen, evidence = _weigh_terms(examples, toxic / total)
         parts = max(1, math.ceil(seen.sum() / _INPUTS_AT_ONCE))
         examples = examples.withColumn("draw", F.xxhash64("id")).withColumn("part", F.pmod("draw", F.lit(parts)))
-        per_pass = sum(math.ceil(size / _BATCH_ROWS) for _, size in examples.groupBy("part").count().collect())
+        samples = [_on_disk(examples.where(f"part = {part}")) for part in range(parts)]
+        per_pass = sum(math.ceil(len(sample) / _BATCH_ROWS) for sample in samples)
         machine = fit_machine(
-            _batches(examples, _PlaceTable(terms), parts),
+            _batches(samples, _PlaceTable(terms)),
             math.log(toxic / (total - toxic)),
             seen,
             training.weight_scale * evidence,
@@ -95,6 +97,7 @@ def fit_toxicity(
             training.rank,
             per_pass * max(training.passes, math.ceil(training.steps / per_pass)) if len(terms) else 0,
         )
+    _release_memory()
     return ToxicityModel(terms, machine)
 
 
@@ -165,13 +168,27 @@ def _weigh_terms(examples: DataFrame, base_rate: float) -> list[np.ndarray]:
     return [values.to_numpy() for values in weighed.toArrow().sort_by("term").columns]
 
 
-def _batches(examples: DataFrame, place_of: _PlaceTable, parts: int) -> Iterator[tuple[SparseRows, np.ndarray]]:
-    """Shuffled batches and their labels, pass after pass. Only one of the examples' ``parts`` is gathered at a time."""
-    random = np.random.default_rng(0)
+def _on_disk(examples: DataFrame) -> pa.Table:
+    """Gather rows once, into a nameless local file that is read as needed and goes with the returned table."""
+    with tempfile.TemporaryFile() as file:
+        rows = examples.toArrow().combine_chunks()
+        with pa.ipc.new_stream(file, rows.schema) as writer:
+            writer.write_table(rows)
+        file.flush()
+        del rows
+        _release_memory()
+        return pa.ipc.open_stream(pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))).read_all()
+
+
+def _release_memory() -> None:
+    """Allocators keep what was freed, and it would weigh on the process through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
-    @lru_cache(maxsize=1)
-    def gathered(part: int) -> pa.Table:
-        return examples.where(f"part = {part}").toArrow().combine_chunks()
+
+def _batches(samples: list[pa.Table], place_of: _PlaceTable) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """Shuffled batches and their labels, a sample at a time and pass after pass."""
+    random = np.random.default_rng(0)
 
     # Inputs are derived a batch at a time, since they take many times the memory of the counts.
     def batch(rows: pa.Table) -> tuple[SparseRows, np.ndarray]:
@@ -180,7 +197,7 @@ def _batches(examples: DataFrame, place_of: _PlaceTable, parts: int) -> Iterator
         return SparseRows(place_of(terms), inputs.astype(np.float32)), rows["label"].to_numpy()
 
     while True:
-        for sample in filter(len, map(gathered, range(parts))):
+        for sample in filter(len, samples):
             shuffled = np.argsort(sample["draw"].to_numpy())[random.permutation(len(sample))]
             for rows in np.array_split(shuffled, math.ceil(len(sample) / _BATCH_ROWS)):
                 yield batch(sample.take(rows))

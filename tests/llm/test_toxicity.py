@@ -2,6 +2,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldwright.llm import jobs, toxicity
@@ -89,3 +90,29 @@ def test_of_several_texts_under_one_id_the_longest_is_learned_from(spark):
     expected, found = (fit_toxicity(documents(spark, texts), labels) for texts in (rows, with_stubs))
     assert found.terms.tolist() == expected.terms.tolist()
     assert found.machine.weights == pytest.approx(expected.machine.weights)
+
+
+def test_examples_are_gathered_once_and_wait_on_disk(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 300, 50_000)) for n in range(60)])
+    received, held, to_arrow, fit = [], [], type(docs).toArrow, toxicity.fit_machine
+
+    def watched(frame):
+        rows = to_arrow(frame)
+        if "counts" in rows.column_names:
+            received.append((len(rows), rows.nbytes))
+        return rows
+
+    def measured(*given):
+        machine = fit(*given)
+        held.append(pa.total_allocated_bytes() - before)
+        return machine
+
+    monkeypatch.setattr(toxicity, "_INPUTS_AT_ONCE", 20_000)
+    monkeypatch.setattr(toxicity, "fit_machine", measured)
+    monkeypatch.setattr(type(docs), "toArrow", watched)
+    before = pa.total_allocated_bytes()
+    model = fit_toxicity(docs, local_table(spark, [(n, n % 2) for n in range(60)], LABELS), Training(steps=1))
+    row_counts, sizes = zip(*received)
+    assert len(row_counts) > 1 and sum(row_counts) == 60
+    term_statistics = 21 * len(model.terms)
+    assert held[0] - term_statistics < min(sizes) / 2
