@@ -152,3 +152,16 @@ def test_task_inference():
         "regression",
         "binary",
     ]
+
+
+def test_an_exact_profile_examines_each_distinct_value_once(spark, monkeypatch):
+    examined, flag_token = spark.sparkContext.accumulator(0), profiling.flag_token
+    spark.udf.register("examined", lambda value: examined.add(1) or value, "string")
+    monkeypatch.setattr(profiling, "flag_token", lambda value: flag_token(f"examined({value})"))
+    rows = column(spark, "string", ["Yes", "no", "12", "a/b", None] * 100 + ["12"] * 50)
+    measures = Measure.DISTINCT, Measure.FLAG_TOKENS, Measure.NUMERIC_TEXT, Measure.SEPARATORS
+    profile = profile_columns(rows, ["x"], *measures)["x"]
+    assert (profile.rows, profile.non_null, profile.distinct, profile.mean_length) == (550, 450, 4, 1100 / 450)
+    assert (profile.flag_spellings, profile.non_flags, profile.numeric_matches) == (2, 250, 150)
+    assert profile.separator_hits == [0, 100, 0, 0, 0]
+    assert examined.value == 5
