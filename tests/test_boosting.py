@@ -12,8 +12,10 @@ from foldwright.models.binning import Binning, merge_sketches, sketches_of
 from foldwright.models.boosting import Boosting
 from foldwright.models.catalog import standard_candidates
 from foldwright.models.experiment import Experiment
+from foldwright.models.fitted_rows import SubsetReader
 from foldwright.models.preprocessing import Inputs
 from foldwright.models.trees import Sapling, TreeShape
+from foldwright.models.vectors import Packer
 from foldwright.operators import blocks
 from foldwright.operators.blocks import Blocks
 from foldwright.schema import FOLD, LABEL, SPLIT
@@ -275,3 +277,14 @@ def test_the_caller_gets_no_histogram_however_many_partitions_there_are(spark, m
     assert {len(tree.splits) for tree in model.rounds[0]} == {3}
     one_histogram = 3 * 8 * 255 * len(inputs)
     assert 0 < sum(answers.nbytes for answers in received) < one_histogram
+
+
+def test_wide_rows_are_joined_into_long_blocks_once_they_are_binned():
+    numbers, no_codes = np.random.default_rng(0).integers(0, 9, (12_000, 400)).astype(float), np.zeros((12_000, 0), int)
+    rows = {"keys": np.arange(12_000), "labels": numbers[:, 0], "fitted_in": np.ones(12_000, int), "numbers": numbers}
+    rows |= dict.fromkeys(["ordinals", "slots", "common_in"], no_codes)
+    stored = ({name: values[start : start + 500] for name, values in rows.items()} for start in range(0, 12_000, 500))
+    reader = SubsetReader.of(0, Packer(*np.ones((3, 400)), np.zeros(0, int)), [])
+    (block,) = boosting._binned(0, reader, Binning.of(sketches_of(numbers.T), 255), None, [0.5], stored)
+    assert np.array_equal(block["bins"], numbers.T) and block["bins"].flags.c_contiguous
+    assert np.array_equal(block["labels"], numbers[:, 0]) and block["margins"].shape == (1, 12_000)
