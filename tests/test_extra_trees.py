@@ -5,7 +5,9 @@ from foldwright.jobs import models
 from foldwright.models import extra_trees, forests, leaf_values
 from foldwright.models.experiment import Experiment
 from foldwright.models.extra_trees import ExtraTrees
+from foldwright.models.levels import Level, Sample
 from foldwright.models.preprocessing import Inputs
+from foldwright.models.vectors import Design
 from foldwright.operators.blocks import Blocks
 from foldwright.schema import LABEL, SPLIT
 from tests.support import assert_same_rows, in_order, read_rows, table
@@ -146,3 +148,23 @@ def test_tasks_keep_to_their_bound_and_grow_the_same_trees_in_portions(spark, mo
     monkeypatch.setattr(extra_trees, "_ROWS_PER_PORTION", 37)
     assert nodes() == at_once
     assert 0 < max(loads) <= 250
+
+
+@pytest.mark.parametrize("class_count", [3, 0])
+def test_large_nodes_hash_no_cell_and_get_the_splits_of_small_portions(monkeypatch, class_count):
+    rng, rule, size = np.random.default_rng(class_count), ExtraTrees("trees", 3), 900
+    design = Design(np.asfortranarray(rng.random((size, 2))), rng.integers([2, 22], [22, 42], (size, 2)), 42)
+    labels, places = (design.slots.sum(axis=1) % 3).astype(float), np.arange(size) // 300
+    addends, hashed, turns = rule.addends(labels, np.arange(size), 0, class_count), [], extra_trees._turns
+
+    def splits():
+        sums = np.column_stack([np.bincount(places, addend) for addend in addends])
+        level = Level.of_roots(np.arange(3), rule.seed, sums)
+        rule.split(level, np.arange(3), Sample(design, labels, addends, np.arange(size), places), 42, class_count)
+        return level.slots.tolist(), level.thresholds.tolist(), level.right_sums.tolist()
+
+    monkeypatch.setattr(extra_trees, "_turns", lambda keys, slots: hashed.append(slots.size) or turns(keys, slots))
+    at_once = splits()
+    assert max(hashed) <= 3 * design.width
+    monkeypatch.setattr(extra_trees, "_ROWS_PER_PORTION", 37)
+    assert splits() == at_once
