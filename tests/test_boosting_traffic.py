@@ -1,8 +1,11 @@
 """What boosting gathers must not grow with the number of partitions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from foldwright.models import boosting, catalog
 from foldwright.models.early_stopping import choose_validation
 from foldwright.models.fitted_rows import SubsetReader, pack_fitted_rows
 from foldwright.models.training import Labels, TrainingSet
@@ -32,5 +35,13 @@ def growth(spark, monkeypatch):
     return lambda work, class_count: gathered(work, class_count, 8) / gathered(work, class_count, 2)
 
 
+def one_round(learner):
+    return lambda sets: boosting.fit_boosting(sets, [replace(learner, rounds=1)])
+
+
+def test_a_round_for_a_number(growth):
+    assert growth(one_round(catalog.HIST_BOOST_REGRESSOR), 0) < 1.1
+
+
 def test_choosing_the_validation_rows(growth):
     assert growth(choose_validation, 3) < 2.1
