@@ -45,3 +45,7 @@ def test_a_round_for_a_number(growth):
 
 def test_choosing_the_validation_rows(growth):
     assert growth(choose_validation, 3) < 2.1
+
+
+def test_a_round_for_two_classes(growth):
+    assert growth(one_round(catalog.HIST_BOOST_BINARY), 2) < 1.1
