@@ -49,3 +49,7 @@ def test_choosing_the_validation_rows(growth):
 
 def test_a_round_for_two_classes(growth):
     assert growth(one_round(catalog.HIST_BOOST_BINARY), 2) < 1.1
+
+
+def test_a_shallow_round_for_many_classes(growth):
+    assert growth(one_round(catalog.GRADIENT_BOOST_MULTICLASS), 3) < 1.1
