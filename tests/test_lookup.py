@@ -2,7 +2,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from foldwright.features.groups import fit_group_features
+from foldwright.features.steps import CountOf, FeatureModel, fit_counts
 from foldwright.operators.lookup import FOUND, LookupTable, broadcast_budget, keyed_cells, salted_left_join
 from foldwright.schema import ROW
 from foldwright.streaming.files import catch_up
@@ -66,3 +69,37 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
 def test_the_broadcast_budget_is_the_sessions(spark, setting, size):
     with settings(spark, {THRESHOLD: setting}):
         assert broadcast_budget(spark) == size
+
+
+def test_a_second_large_lookup_does_not_repeat_the_joins_of_the_first(spark):
+    rows, readings = column(spark, "string", VALUES), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def watched(value):
+        readings.add(1)
+        return value
+
+    with settings(spark, {THRESHOLD: "-1"}):
+        counting, counts = fit_counts(rows, {"same": CountOf("x"), "same_start": CountOf("left(x, 1)")})
+        grouping, groups = fit_group_features(rows, {"end": "right(x, 1)", "ending": "right(x, 2)"}, {})
+        model = FeatureModel([counting, grouping], counts | groups)
+        features = model.transform(rows.withColumn("x", watched("x")))
+        found = in_order(features, "array(same, same_start, end__size, ending__size)")
+
+    parts = slice(None), slice(1), slice(-1, None), slice(-2, None)
+    keys = [[value and value[part] for value in VALUES] for part in parts]
+    assert found == [[own.count(own[place]) for own in keys] for place in range(len(VALUES))]
+    assert features._jdf.queryExecution().analyzed().toString().count("- Aggregate ") == 2
+    assert readings.value <= 5 * len(VALUES)
+
+
+def test_large_entries_are_gathered_in_place_and_repeated_rows_get_their_own(spark):
+    rows, keys = column(spark, "string", ["ab", "ab", "ac", None]), ["x", "left(x, 1)"]
+    probes = column(spark, "string", ["ab", "az", "zz", None])
+    with settings(spark, {THRESHOLD: "-1"}):
+        counts = LookupTable.summarising(keyed_cells(rows, keys), {"size": "count(*)", "no value": "max(double(NULL))"})
+        attached = counts.attach(probes.union(probes), keys)
+        entries = in_order(attached, FOUND)
+    expected = [[(2, None), (3, None)], [None, (3, None)], [None, None], [(1, None), (1, None)]]
+    assert entries[::2] == entries[1::2] == expected
+    assert "ObjectHashAggregate" not in attached._jdf.queryExecution().executedPlan().toString()
