@@ -69,28 +69,29 @@ def _stacked_cells(bundles: DataFrame) -> DataFrame:
 
 def _column_choices(cells: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Per column: what it is, its statistics, and which features it gets."""
-    parsed = parse_number("cell")
+    # Aggregates share no subexpressions, so each would match the text anew.
+    read = with_columns(cells, {"parsed": parse_number("cell"), "token": flag_token("cell")})
     short_sample = f"cell IS NOT NULL AND value_no <= {sampling.SHORT_SAMPLE}"
     numeric_like = reaches_share(
         f"count_if({short_sample} AND {looks_numeric('cell')})", sampling.NUMERIC_SHARE, f"count_if({short_sample})"
     )
     is_flag = (
-        f"count_if({flag_token('cell')} = '') = 0 "
-        f"AND {count_flag_tokens(flag_token('cell'))} <= {profiling.MAX_FLAG_SPELLINGS} "
+        "count_if(token = '') = 0 "
+        f"AND {count_flag_tokens('token')} <= {profiling.MAX_FLAG_SPELLINGS} "
         f"AND {reaches_share('count(cell)', profiling.FILLED_FLAG_SHARE, 'count(*)')}"
     )
     profiles = aggregate(
-        cells,
+        read,
         [*_COLUMN_KEY, "name"],
         {
-            "is_id": f"{has_id_name('name')} OR {has_id_values('cell')}",
+            "is_id": f"{has_id_name('name')} OR {has_id_values('cell', 'parsed', 'token')}",
             "is_string": f"{csv.narrowest_type('cell')} = 'string'",
             "is_parsed": f"{csv.narrowest_type('cell')} IN ('bigint', 'double') OR {numeric_like}",
             "is_flag": is_flag,
-            "non_negative": reaches_share(f"count_if({parsed} >= 0)", profiling.NON_NEGATIVE_SHARE, f"count({parsed})"),
-            "many_valued": f"size(collect_set({parsed} + 0D)) >= {numeric.MANY_VALUES}",
-            "center": f"median({parsed})",
-            "spread": f"percentile(abs({parsed}), {numeric.SPREAD_QUANTILE})",
+            "non_negative": reaches_share("count_if(parsed >= 0)", profiling.NON_NEGATIVE_SHARE, "count(parsed)"),
+            "many_valued": f"size(collect_set(parsed + 0D)) >= {numeric.MANY_VALUES}",
+            "center": "median(parsed)",
+            "spread": f"percentile(abs(parsed), {numeric.SPREAD_QUANTILE})",
             "value_separator": _first_separator(f"cell IS NOT NULL AND value_no <= {sampling.LONG_SAMPLE}"),
             "separator": _first_separator(f"row_no < {sampling.LONG_SAMPLE}"),
         },

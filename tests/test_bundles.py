@@ -6,10 +6,11 @@ import pytest
 
 from foldwright import Settings, predict_folder
 from foldwright.bundles import solving
-from foldwright.bundles.features import bundle_features
+from foldwright.bundles.features import _column_choices, _stacked_cells, bundle_features
 from foldwright.bundles.reading import read_bundles, with_roles
 from foldwright.bundles.small_fit import fitted_margins
 from foldwright.bundles.solving import solve_bundles
+from foldwright.functions.numbers import DECIMAL
 from foldwright.jobs import files
 from foldwright.jobs.tables import read_table
 from foldwright.models import experiment
@@ -21,7 +22,7 @@ from foldwright.plans.recipes import SAFE
 from tests import brute_force
 from tests.brute_force import Bundle, present, to_number, token, typed_cells
 from tests.brute_force_features import Text, synthesize
-from tests.support import read_rows
+from tests.support import read_rows, settings
 from tests.uploads import GOOD_BUNDLE
 
 
@@ -216,3 +217,11 @@ def test_predicting_for_all_bundles(spark, data_dir, tmp_path, bundles, usable):
         header, records = brute_force.parse_csv(content)
         assert header == list(usable[number].template)
         assert [record[:2] for record in records] == [[row.id_value, row.prediction] for row in predicted[number]]
+
+
+def test_the_statistics_of_a_column_share_one_reading_of_its_numbers(spark):
+    choices = _column_choices(_stacked_cells(with_roles(stored(spark, GOOD_BUNDLE))).checkpoint(), SAFE.features)
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        steps = choices._jdf.queryExecution().sparkPlan().toString().splitlines()
+    (statistics,) = (step for step in steps if "partial_percentile(" in step)
+    assert [measure.partition("(")[0] for measure in statistics.split("partial_") if DECIMAL in measure] == ["bit_or"]
