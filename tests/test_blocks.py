@@ -45,3 +45,12 @@ def test_a_ledger_keeps_each_state_until_it_is_advanced_or_dropped(spark):
     assert update("busy", "idle") == {"busy": 4950, "idle": 4950}
     assert update("busy") == {"busy": 9900}
     assert update("busy", "idle") == {"busy": 4950, "idle": 9900}
+
+
+def test_blocks_travel_compressed_and_arrive_whole_and_writable(spark):
+    def doubled_sums(own_blocks):
+        return [(0, np.multiply(block["flags"], 2, out=block["flags"]).sum()) for block in own_blocks]
+
+    packed = Blocks.pack(spark.range(9000, numPartitions=2), lambda rows: {"flags": rows["id"].to_numpy() % 3 / 2})
+    assert packed.table.selectExpr("sum(length(block))").first()[0] < 8 * 9000 / 4
+    assert packed.summarise(doubled_sums) == {0: 9000}
