@@ -49,3 +49,14 @@ def test_only_the_smaller_of_two_large_siblings_has_its_categories_counted(monke
     monkeypatch.setattr(extra_trees, "_sums_by_bin", watched)
     nodes = RULE.grow(*rooted(2), 2)
     assert 0 < sum(counted) < nodes.row_counts[nodes.slots != LEAF].sum() / 2
+
+
+def test_no_cell_is_given_a_turn_when_all_slots_are_drawn(monkeypatch):
+    roots, sample = rooted(0, categories=10**8)
+    width, slots = sample.design.width, sample.design.slots[sample.rows]
+    monkeypatch.delattr(extra_trees, "_turns_from")
+
+    cells, sums = extra_trees._indicator_sums(roots.keys, width, 0, sample)
+
+    expected = np.unique_counts(slots + sample.places[:, None] * width)
+    assert dict(zip(cells, sums[:, 0])) == dict(zip(*expected))
