@@ -168,3 +168,17 @@ def test_large_nodes_hash_no_cell_and_get_the_splits_of_small_portions(monkeypat
     assert max(hashed) <= 3 * design.width
     monkeypatch.setattr(extra_trees, "_ROWS_PER_PORTION", 37)
     assert splits() == at_once
+
+
+def test_rows_reach_their_tasks_in_less_than_half_of_their_plain_size(spark, monkeypatch):
+    sent, to_rows = [], Blocks.to_rows
+
+    def weighed(blocks, *given):
+        routed = to_rows(blocks, *given)
+        sent.append(routed.selectExpr("sum(length(records))").first()[0])
+        return routed
+
+    monkeypatch.setattr(Blocks, "to_rows", weighed)
+    nodes = fitted(planted(spark, 3)[0], 3, ExtraTrees("trees", 1)).models["trees"].nodes
+    assert nodes.where("node_path = ''").first().sums[0] == ROWS
+    assert sum(sent) < ROWS * 5 * 8 / 2
