answer_requests_stream: keep a small bundle's cells in one partition

Symptom: answering 8 MB of uploads wrote and read 525 MB of shuffle.
Evidence: cells already partitioned by bundle were shuffled again for each join on bundle plus column or feature, and back for the fit (478 MB); parsed bundles lost their partitioning to an alias (21 MB).
Fix: small bundles are joined where they lie, hashing the few rows per column or feature, and parsing keeps the partitioning. Large bundles are still spread over tasks, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3197 -> 2405 s, shuffle 6.12 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 12284 -> 9754 s, shuffle 35.66 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3311 -> 2419 s, shuffle 6.12 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -5,6 +5,7 @@ Bundles differ in their columns, so the data is held as one row per cell, and ea
 shared with it, and so is the result: sorted by ``feature``, the features are the same.
 
 Windows and exact aggregates here span one bundle at most, whose files were single values.
+Every key starts with the bundle, so no step has to move cells that are partitioned by it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -44,8 +45,10 @@ def bundle_features(bundles: DataFrame, settings: FeatureSettings) -> DataFrame:
     ``row_no`` counts from 0 through the training records and then the test records.
     """
     cells = materialize(_stacked_cells(bundles))
+    # Hashing one row per column takes less memory than sorting the column's cells.
+    choices = materialize(_column_choices(cells, settings)).hint("shuffle_hash")
     typed = with_columns(
-        cells.join(materialize(_column_choices(cells, settings)), _COLUMN_KEY),
+        cells.join(choices, _COLUMN_KEY),
         {"value": f"if(is_parsed, {parse_number('cell')}, double({flag_value('cell')}))"},
     )
     values = _with_counts(_column_features(typed))
@@ -176,7 +179,9 @@ def _split_features(cells: DataFrame) -> DataFrame:
 
 def _crosses(values: DataFrame, settings: FeatureSettings) -> DataFrame:
     texts = values.where("is_text")
-    sizes = aggregate(texts, _FEATURE_KEY, {"categories": f"count(DISTINCT {category('text')})", "rows": "count(*)"})
+    # Counted in two steps, so that a task holds the hash tables of only one of them.
+    categories = materialize(aggregate(texts, [*_FEATURE_KEY, category("text")], {"size": "count(*)"}))
+    sizes = aggregate(categories, _FEATURE_KEY, {"categories": "count(*)", "rows": "sum(size)"})
     share = text.CATEGORY_SHARE
     most = f"greatest({text.CROSS_CATEGORIES}, rows * {share.numerator} DIV {share.denominator})"
     eligible = sizes.where(f"categories BETWEEN 2 AND {most}")
@@ -200,7 +205,9 @@ def _row_statistics(values: DataFrame, settings: FeatureSettings) -> DataFrame:
 def _leading_features(values: DataFrame, eligible: DataFrame, order: str, column: str, limit: int) -> DataFrame:
     """Per row, its bundle's first eligible features as the array ``chosen``."""
     place = f"row_number() OVER (PARTITION BY {BUNDLE} ORDER BY {order}) - 1"
-    chosen = project(eligible, _FEATURE_KEY, {"place": place}).where(f"place < {limit}")
+    # Stored first, so that a task does not hold the aggregates by feature and those by row at once.
+    ranked = project(materialize(eligible), _FEATURE_KEY, {"place": place})
+    chosen = ranked.where(f"place < {limit}").hint("shuffle_hash")
     by_place = array(f"max(if(place = {place}, {column}, NULL))" for place in range(limit))
     return aggregate(values.join(chosen, _FEATURE_KEY), _ROW_KEY, {"chosen": f"slice({by_place}, 1, int(count(*)))"})
 
@@ -241,7 +248,8 @@ def _with_counts(emitted: DataFrame) -> DataFrame:
     """Stored feature rows, with each counted text replaced by the number of rows that share it."""
     values = materialize(emitted)
     size = f"double(count(*) OVER (PARTITION BY {BUNDLE}, feature, text))"
-    counts = with_columns(values.where("is_counted"), {"is_text": "false", "number": size}).drop("text")
+    kept = [*_ROW_KEY, "feature", "is_dropped"]
+    counts = project(values.where("is_counted"), kept, {"is_text": "false", "number": size})
     return values.where("NOT is_counted").unionByName(materialize(counts), allowMissingColumns=True)
 
 

@@ -27,6 +27,7 @@ from foldwright.operators.frames import aggregate, project, shuffle_partitions,
 from foldwright.operators.labels import BINARY, REGRESSION, NumericTarget
 from foldwright.plans.recipes import SAFE
 from foldwright.schema import LABEL, ROW, SPLIT, TEST, TRAIN
+from foldwright.session import joins_in_place
 from foldwright.workspace import materialize
 
 # A bundle whose two tables have more cells than this is fitted by many tasks.
@@ -97,7 +98,9 @@ def _solutions(bundles: DataFrame) -> DataFrame:
     is_large = f"bigint(size(train.records) + size(test.records)) * size(train.header) > {TASK_CELLS}"
     large = [row[BUNDLE] for row in bundles.where(is_large).select(BUNDLE).collect()]
     small = bundles.where(f"NOT ({is_large})")
-    features = bundle_features(small.repartition(partitions, BUNDLE), SAFE.features)
+    # One task fits a small bundle anyway, so its cells can stay in that partition all the way.
+    with joins_in_place(spark):
+        features = bundle_features(small.repartition(partitions, BUNDLE), SAFE.features)
     # The id is given a new alias because both sides of the cogroup stem from the same table.
     labels = project(small, ["labels"], {BUNDLE: BUNDLE, "class_count": _CLASS_COUNT})
     # Fitting is costly for its size in bytes, so the partition count is fixed rather than coalesced.

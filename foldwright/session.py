@@ -1,5 +1,8 @@
 """A Spark session with settings that suit wide feature tables. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITION_BY_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -20,3 +25,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark does not shuffle tables that are already partitioned by some of a join's keys.
+
+    Use it only where no value of those keys can hold many rows.
+    """
+    before = spark.conf.get(_PARTITION_BY_ALL_JOIN_KEYS)
+    spark.conf.set(_PARTITION_BY_ALL_JOIN_KEYS, "false")
+    try:
+        yield
+    finally:
+        # Where uses overlap, only the first one saw the session's own value.
+        if before != "false":
+            spark.conf.set(_PARTITION_BY_ALL_JOIN_KEYS, before)

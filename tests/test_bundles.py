@@ -19,10 +19,11 @@ from foldwright.models.preprocessing import Inputs
 from foldwright.operators.blocks import Blocks
 from foldwright.operators.frames import local_table
 from foldwright.plans.recipes import SAFE
+from foldwright.session import joins_in_place
 from tests import brute_force
 from tests.brute_force import Bundle, present, to_number, token, typed_cells
 from tests.brute_force_features import Text, synthesize
-from tests.support import read_rows, settings
+from tests.support import NO_BROADCAST, read_rows, settings
 from tests.uploads import GOOD_BUNDLE
 
 
@@ -225,3 +226,23 @@ def test_the_statistics_of_a_column_share_one_reading_of_its_numbers(spark):
         steps = choices._jdf.queryExecution().sparkPlan().toString().splitlines()
     (statistics,) = (step for step in steps if "partial_percentile(" in step)
     assert [measure.partition("(")[0] for measure in statistics.split("partial_") if DECIMAL in measure] == ["bit_or"]
+
+
+def test_stored_bundles_are_still_partitioned_by_their_id(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = stored(spark, GOOD_BUNDLE, GOOD_BUNDLE).groupBy("bundle_id").count()
+        assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joins_stay_in_place_only_while_that_is_asked_for(spark):
+    keys = spark.range(100).selectExpr("id % 10 AS bundle_id", "id AS column_no")
+    cells = keys.repartition(8, "bundle_id").distinct()
+
+    def is_shuffled_again():
+        joined = cells.join(cells, ["bundle_id", "column_no"])
+        return "ENSURE_REQUIREMENTS" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with settings(spark, NO_BROADCAST):
+        with joins_in_place(spark):
+            assert not is_shuffled_again()
+        assert is_shuffled_again()

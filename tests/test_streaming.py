@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foldwright.bundles import features, solving
 from foldwright.jobs import streams, streams_sql
 from foldwright.models import forests
 from foldwright.models.extra_trees import ExtraTrees
@@ -16,6 +17,7 @@ from foldwright.streaming.answering import RequestDesk
 from foldwright.streaming.files import catch_up
 from foldwright.streaming.scoring import StreamScorer
 from foldwright.streaming.updates import Updates
+from foldwright.workspace import materialize
 from tests.support import NO_BROADCAST, assert_matches_sql, in_order, settings
 from tests.test_extra_trees import fitted, planted
 from tests.uploads import GOOD_BUNDLE, GOOD_SUBMISSION, pack
@@ -132,3 +134,35 @@ def test_a_context_is_answered_once_across_restarts(spark, tmp_path, monkeypatch
     assert statuses == ["accepted", "bad_archive", "skipped", "accepted", "skipped", "missing_files"]
     assert [Path(row.path).read_text() for row in desk.finished.read().collect()] == [GOOD_SUBMISSION] * 2
     assert len(list(tmp_path.rglob("submission.csv"))) == 2
+
+
+def test_only_large_bundles_shuffle_their_cells_and_both_ways_answer_alike(spark, tmp_path, monkeypatch):
+    # Uploads made up for the test: gaps, repeated ids and records, an empty column, and no test records.
+    records = [f"{n % 20},{n % 7 or ''},{['a/1', 'b/2/x', 'a/3', ''][n % 4]}," for n in range(60)]
+    lines = {
+        "train.csv": ["id,size,shop,gone,label", *(f"{record},{'pq'[n % 2]}" for n, record in enumerate(records * 2))],
+        "test.csv": ["id,size,shop,gone", *records[:4]],
+        "sample_submission.csv": ["id,label", *["0,p"] * 4],
+    }
+    awkward = {name: "\n".join(own).encode() for name, own in lines.items()}
+    payloads = [pack(awkward.items()), pack((GOOD_BUNDLE | {"data/test.csv": b"id,size\n"}).items()), None]
+    times = [datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)] * 3
+    arriving = {"request_id": [1, 2, 3], "context_id": [None, "a", "b"], "sent_at": times, "payload": payloads}
+    deliver(tmp_path, "bundle_requests", pa.table(arriving))
+
+    def answer(state):
+        plans = []
+
+        def watched(table):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return materialize(table)
+
+        monkeypatch.setattr(features, "materialize", watched)
+        streams.answer_requests_stream(spark, str(tmp_path), str(state))
+        written = {path.parent.name: path.read_text() for path in state.rglob("submission.csv")}
+        return written, any("Exchange" in plan for plan in plans)
+
+    expected = {"1": "id,label\n0,p\n1,q\n2,p\n3,q\n", "2": GOOD_BUNDLE["data/sample_submission.csv"].decode()}
+    assert answer(tmp_path / "small") == (expected, False)
+    monkeypatch.setattr(solving, "TASK_CELLS", 200)
+    assert answer(tmp_path / "large") == (expected, True)
