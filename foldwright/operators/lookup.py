derived_number_features: skip joining frequencies that nothing reads

Symptom: features of 1.4 million bookings (0.05 GB) wrote and read 510 MB of shuffle.
Evidence: 286 MB went into attaching six large frequency keys that no selected column reads; Spark could not prune them, because they came back to the rows through an inner join.
Fix: that join is now a left join on the unique row key, which Spark drops when no entry is read. All frequencies are still fitted, the rows are the same, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1623 -> 1119 s, shuffle 5.69 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.94 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 7237 -> 4204 s, shuffle 34.87 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 5.86 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1654 -> 1129 s, shuffle 5.69 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.94 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -138,8 +138,9 @@ class LookupTable:
             return rows
         identity = row_key(rows)
         gathered = _side_by_side(self._cells(source, keys, True), identity, large)
-        # Both sides are as long as the table, whatever the optimizer estimates.
-        return rows.join(gathered.hint("merge"), identity)
+        # Both sides are as long as the table, whatever the optimizer estimates. Every row with a row key has
+        # its match, but only a left join is left out of the plan when none of the entries is read.
+        return rows.dropna(subset=identity).join(gathered.hint("merge"), identity, "left")
 
     def _join(self, rows: DataFrame, key_no: str, key: str, sample: DataFrame | None) -> DataFrame:
         """Large keys come with a ``sample`` of the rows, which shows the hot ones."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from foldwright.features.groups import fit_group_features
 from foldwright.features.steps import CountOf, FeatureModel, fit_counts
+from foldwright.operators.frames import local_table
 from foldwright.operators.lookup import FOUND, LookupTable, broadcast_budget, keyed_cells, salted_left_join
 from foldwright.schema import ROW
 from foldwright.streaming.files import catch_up
@@ -103,3 +104,25 @@ def test_large_entries_are_gathered_in_place_and_repeated_rows_get_their_own(spa
     expected = [[(2, None), (3, None)], [None, (3, None)], [None, None], [(1, None), (1, None)]]
     assert entries[::2] == entries[1::2] == expected
     assert "ObjectHashAggregate" not in attached._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_entries_that_no_feature_reads_are_not_joined(spark):
+    rows = column(spark, "string", VALUES)
+    counted = {"same": CountOf("x"), "same_reversed": CountOf("reverse(x)"), "same_start": CountOf("left(x, 1)")}
+    with settings(spark, {THRESHOLD: "8k"}):
+        counting, counts = fit_counts(rows, counted)
+        lengths = FeatureModel([counting], counts | {"length": "length(x)"}).transform(rows).select(ROW, "length")
+        assert len(counting.table.large_keys) == 2
+        assert "hashpartitioning" not in lengths._jdf.queryExecution().executedPlan().toString()
+        assert in_order(lengths, "length") == [None if value is None else len(value) for value in VALUES]
+
+
+def test_several_large_keys_give_the_same_rows_whether_their_entries_are_read_or_not(spark):
+    rows = local_table(spark, [(1, "ab"), (1, "ab"), (2, None), (3, ""), (None, "ac")], f"{ROW} bigint, x string")
+    keys = ["x", "left(x, 1)"]
+    with settings(spark, {THRESHOLD: "-1"}):
+        counts = LookupTable.summarising(keyed_cells(rows, keys), {"size": "count(*)"})
+        attached = counts.attach(rows, keys)
+        assert in_order(attached, "x") == ["ab", "ab", None, ""]
+        assert in_order(attached, f"{FOUND}.size") == [[2, 3], [2, 3], [1, 1], [1, 1]]
+        assert counts.attach(rows.limit(0), keys).collect() == []
